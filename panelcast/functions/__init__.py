@@ -1 +1,5 @@
-"""Column expressions. All of them are built-in Spark functions and run inside the JVM."""
+"""Row-level expressions, all made of built-in Spark functions.
+
+Formulas over the library's own columns are Spark SQL text: they take expressions as text and
+return text. Whatever touches a caller's column names or values takes and returns Columns.
+"""

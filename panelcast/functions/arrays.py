@@ -1,48 +1,46 @@
-"""Expressions on a series held as an array in date order."""
+"""Formulas on a series held as an array in date order."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
-
-def ending_at(values: Column, last: Column, length: Column | int) -> Column:
+def ending_at(values: str, last: str, length: str) -> str:
     """The ``length`` values up to position ``last``, counted from 1."""
-    return F.slice(values, last - length + 1, length)
+    return f"slice({values}, {last} - ({length}) + 1, {length})"
 
 
-def tail(values: Column, length: Column | int) -> Column:
+def tail(values: str, length: str) -> str:
     """The last ``length`` values."""
-    return ending_at(values, F.array_size(values), length)
+    return ending_at(values, f"array_size({values})", length)
 
 
-def total(values: Column) -> Column:
+def total(values: str) -> str:
     """The sum of the values, added in array order."""
-    return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
+    return f"aggregate({values}, 0D, (so_far, term) -> so_far + term)"
 
 
-def mean(values: Column) -> Column:
+def mean(values: str) -> str:
     """The mean of an array without nulls; null if it is empty."""
-    return F.try_divide(total(values), F.array_size(values))
+    return f"try_divide({total(values)}, array_size({values}))"
 
 
-def difference(values: Column, lag: int = 1) -> Column:
+def difference(values: str, lag: int = 1) -> str:
     """Each value minus the one ``lag`` places before it; the first ``lag`` values drop out."""
-    length = F.greatest(F.array_size(values) - lag, F.lit(0))
-    later, earlier = F.slice(values, lag + 1, length), F.slice(values, 1, length)
-    return F.zip_with(later, earlier, lambda new, old: new - old)
+    length = f"greatest(array_size({values}) - {lag}, 0)"
+    return f"""zip_with(
+        slice({values}, {lag + 1}, {length}), slice({values}, 1, {length}),
+        (later, earlier) -> later - earlier)"""
 
 
-def mean_by_position(paths: Column) -> Column:
+def mean_by_position(paths: str) -> str:
     """Average arrays that end together, over the positions that all of them cover.
 
     A running mean is used, so equal arrays average to exactly themselves. No arrays give null.
     """
-    length = F.array_min(F.transform(paths, F.array_size))
-    start = F.struct(F.lit(0).alias("seen"), F.array_repeat(F.lit(0.0), length).alias("means"))
-
-    def include(state: Column, path: Column) -> Column:
-        seen = state["seen"] + 1
-        aligned = tail(path, F.array_size(state["means"]))
-        means = F.zip_with(state["means"], aligned, lambda old, new: old + (new - old) / seen)
-        return F.struct(seen.alias("seen"), means.alias("means"))
-
-    return F.aggregate(paths, start, include, lambda state: state["means"])
+    length = f"array_min(transform({paths}, path -> array_size(path)))"
+    return f"""aggregate(
+        {paths},
+        struct(1 AS turn, array_repeat(0D, {length}) AS means),
+        (state, path) -> struct(
+            state.turn + 1 AS turn,
+            zip_with(
+                state.means, {tail("path", "array_size(state.means)")},
+                (so_far, term) -> so_far + (term - so_far) / state.turn) AS means),
+        state -> state.means)"""

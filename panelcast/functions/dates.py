@@ -1,6 +1,5 @@
 """Posting days, calendar periods and month arithmetic."""
 
-from datetime import date
 from enum import StrEnum
 
 from pyspark.sql import Column
@@ -23,26 +22,26 @@ class Grain(StrEnum):
     WEEKLY = "Weekly"
     MONTHLY = "Monthly"
 
-    def period_end(self, day: Column) -> Column:
+    def period_end(self, day: str) -> str:
         """The last day of the period that holds ``day``."""
         if self is Grain.MONTHLY:
-            return F.last_day(day)
+            return f"last_day({day})"
         if self is Grain.WEEKLY:
-            return F.next_day(F.date_sub(day, 1), "SUN")
+            return f"next_day(date_sub({day}, 1), 'SUN')"
         return day
 
-    def shift(self, period_end: Column, periods: Column | int) -> Column:
+    def shift(self, period_end: str, periods: str) -> str:
         """The end of the period that lies ``periods`` later."""
         if self is Grain.MONTHLY:
-            return F.last_day(F.add_months(period_end, periods))
-        return F.date_add(period_end, periods * self._days)
+            return f"last_day(add_months({period_end}, {periods}))"
+        return f"date_add({period_end}, ({periods}) * {self._days})"
 
-    def distance(self, earlier: Column, later: Column) -> Column:
+    def distance(self, earlier: str, later: str) -> str:
         """How many periods the period of ``later`` lies after that of ``earlier``."""
         if self is Grain.MONTHLY:
-            return 12 * (F.year(later) - F.year(earlier)) + F.month(later) - F.month(earlier)
-        days = F.datediff(self.period_end(later), self.period_end(earlier))
-        return (days / self._days).cast("int")
+            return f"(12 * (year({later}) - year({earlier})) + month({later}) - month({earlier}))"
+        days = f"datediff({self.period_end(later)}, {self.period_end(earlier)})"
+        return f"int({days} div {self._days})"
 
     @property
     def seasons(self) -> tuple[int, int, int]:
@@ -67,23 +66,23 @@ def to_day(value: Column, data_type: DataType) -> Column:
     return parse_day(value) if isinstance(data_type, StringType) else _plausible(value.cast("date"))
 
 
-def month_label(day: Column) -> Column:
+def month_label(day: str) -> str:
     """The English name of a day's month, like ``March-2021``."""
-    return F.date_format(day, "MMMM-yyyy")
+    return f"date_format({day}, 'MMMM-yyyy')"
 
 
-def calendar_parts(day: Column) -> dict[str, Column]:
+def calendar_parts(day: str) -> dict[str, str]:
     """Month, year, day, weekday (Monday is 0), month label and ISO week of a day."""
     return {
-        "month_num": F.month(day),
-        "year_num": F.year(day),
-        "day_num": F.dayofmonth(day),
-        "weekday_num": F.weekday(day),
-        "month_year": F.concat_ws("-", F.month(day), F.year(day)),
-        "week_num": F.weekofyear(day),
+        "month_num": f"month({day})",
+        "year_num": f"year({day})",
+        "day_num": f"day({day})",
+        "weekday_num": f"weekday({day})",
+        "month_year": f"concat(month({day}), '-', year({day}))",
+        "week_num": f"weekofyear({day})",
     }
 
 
 def _plausible(day: Column) -> Column:
-    first, last = date(FIRST_YEAR, 1, 1).isoformat(), date(LAST_YEAR, 12, 31).isoformat()
-    return F.when(day.between(F.lit(first).cast("date"), F.lit(last).cast("date")), day)
+    first, last = F.expr(f"DATE'{FIRST_YEAR}-01-01'"), F.expr(f"DATE'{LAST_YEAR}-12-31'")
+    return F.when(day.between(first, last), day)

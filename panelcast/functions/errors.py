@@ -1,24 +1,17 @@
 """Percentage errors. An actual of 0 has no percentage error and is left out of every mean."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
-
-def ape(actual: Column, predicted: Column) -> Column:
+def ape(actual: str, predicted: str) -> str:
     """The absolute percentage error; null where the actual is 0 or either value is null."""
-    return F.try_divide(100 * F.abs(actual - predicted), F.abs(actual))
+    return f"try_divide(100 * abs({actual} - ({predicted})), abs({actual}))"
 
 
-def apes(actuals: Column, predictions: Column) -> Column:
+def apes(actuals: str, predictions: str) -> str:
     """The absolute percentage errors that exist between two arrays of one length."""
-    return F.array_compact(F.zip_with(actuals, predictions, ape))
+    error = ape("actual", "predicted")
+    return f"array_compact(zip_with({actuals}, {predictions}, (actual, predicted) -> {error}))"
 
 
-def to_two_places(value: Column) -> Column:
+def to_two_places(value: str) -> str:
     """Two decimal places, halves to even. Floating point noise does not tip a true half."""
-    return F.rint(F.rint(value * 1e10) / 1e8) / 100
-
-
-def blended_mape(train_mape: Column, n_train: Column, val_mape: Column, n_val: Column) -> Column:
-    """Training and validation error, weighted by the number of periods behind each."""
-    return F.try_divide(train_mape * n_train + val_mape * n_val, n_train + n_val)
+    return f"(rint(rint(({value}) * 1e10) / 1e8) / 100)"

@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, DoubleType, IntegralType
 
+from panelcast.functions.sql import quoted
+
 CENTS = "_cents"
 
 
@@ -29,10 +31,11 @@ def to_cents(amount: Column, data_type: DataType = DoubleType()) -> Column:
 
 def in_dollars(frame: DataFrame) -> DataFrame:
     """Turn every ``name_cents`` column into a double called ``name``."""
-    names = {name: name.removesuffix(CENTS) for name in frame.columns if name.endswith(CENTS)}
-    return frame.withColumns({name: column(name) / 100 for name in names}).withColumnsRenamed(names)
-
-
-def column(name: str) -> Column:
-    """The column with exactly this name, even if the name holds dots."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return frame.selectExpr(
+        *(
+            f"{quoted(name)} / 100 AS {quoted(name.removesuffix(CENTS))}"
+            if name.endswith(CENTS)
+            else quoted(name)
+            for name in frame.columns
+        )
+    )

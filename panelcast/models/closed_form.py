@@ -4,66 +4,43 @@ By ``(d, sd)`` they predict ``y[t]`` as 0, ``y[t-1]``, ``y[t-s]`` or ``y[t-1] +
 Panel values are whole cents, and so are these predictions.
 """
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from panelcast.functions.sql import exprs
 from panelcast.models.fitting import FIT_COLUMNS, Model
 
+_LOST_TO_DIFFERENCING = "params.d + params.sd * params.s"
+
 
 class ClosedForm(Model):
     """Takes ``params`` with ``d`` and ``sd`` in 0..1 and a season ``s``. It needs no shuffle."""
 
-    def obstacle(self) -> Column:
-        d, sd, s = _order()
-        return F.when(F.col("n_obs") <= d + sd * s, "too_short")
-
-    def burn_in(self) -> Column:
-        d, _, s = _order()
-        return s + d
+    obstacle = f"if(n_obs <= {_LOST_TO_DIFFERENCING}, 'too_short', NULL)"
+    burn_in = "params.s + params.d"
 
     def fit(self, tasks: DataFrame) -> DataFrame:
-        d, sd, s = _order()
-        n_obs, possible = F.col("n_obs"), self.obstacle().isNull()
-        fitted = F.transform(F.sequence(d + sd * s, n_obs - 1), next_value)
-        forecast = F.transform(F.sequence(F.lit(1), "steps"), lambda step: value_ahead(n_obs, step))
-        blank = {name: F.lit(None).cast(kind) for name, kind in FIT_COLUMNS.items()}
-        return tasks.drop("regressors").withColumns(
-            blank
-            | {
-                "fitted": F.when(possible, fitted),
-                "forecast": F.when(possible, forecast),
-                "error": self.obstacle(),
-            }
-        )
-
-
-def next_value(n_known: Column) -> Column:
-    """The prediction of the value that follows the first ``n_known`` values of ``y``."""
-    d, sd, s = _order()
-    last, season_ago = _value(n_known), _value(n_known + 1 - s)
-    both = _whole_cents(last + season_ago - _value(n_known - s))
-    return F.when(d + sd == 2, both).when(d == 1, last).when(sd == 1, season_ago).otherwise(0.0)
-
-
-def value_ahead(n_known: Column, step: Column) -> Column:
-    """The prediction ``step`` periods on, with earlier predictions standing in for unknown values.
-
-    Unrolled, that repeats the last known season; with ``d`` it also adds the latest change
-    between seasons once for every season entered.
+        known = f"sequence({_LOST_TO_DIFFERENCING}, n_obs - 1)"
+        results = {
+            "fitted": f"transform({known}, known -> {value_ahead('known', '1')})",
+            "forecast": f"transform(sequence(1, steps), step -> {value_ahead('n_obs', 'step')})",
+        }
+        columns = {name: f"CAST(NULL AS {kind})" for name, kind in FIT_COLUMNS.items()}
+        for name, result in results.items():
+            columns[name] = f"if(n_obs > {_LOST_TO_DIFFERENCING}, {result}, NULL)"
+        columns["error"] = self.obstacle
+        return tasks.drop("regressors").withColumns(exprs(**columns))
+
+
+def value_ahead(n_known: str, step: str) -> str:
+    """The prediction ``step`` periods after the first ``n_known`` values of ``y``.
+
+    Earlier predictions stand in for unknown values. Unrolled, that repeats the last known season;
+    with ``d`` it also adds the latest change between seasons, once for every season entered.
     """
-    d, sd, s = _order()
-    last, repeated = _value(n_known), _value(n_known - s + (step - 1) % s + 1)
-    both = _whole_cents(repeated + F.ceil(step / s) * (last - _value(n_known - s)))
-    return F.when(d + sd == 2, both).when(d == 1, last).when(sd == 1, repeated).otherwise(0.0)
-
-
-def _order() -> tuple[Column, Column, Column]:
-    return F.col("params.d"), F.col("params.sd"), F.col("params.s")
-
-
-def _value(position: Column) -> Column:
-    return F.get("y", position - 1)
-
-
-def _whole_cents(amount: Column) -> Column:
-    return F.rint(amount * 100) / 100 + 0.0
+    last = f"get(y, {n_known} - 1)"
+    repeated = f"get(y, {n_known} - params.s + ({step} - 1) % params.s)"
+    change = f"{last} - get(y, {n_known} - 1 - params.s)"
+    both = f"{repeated} + (({step} - 1) div params.s + 1) * ({change})"
+    return f"""CASE WHEN params.sd = 0 THEN if(params.d = 0, 0D, {last})
+                    WHEN params.d = 0 THEN {repeated}
+                    ELSE rint(({both}) * 100) / 100 + 0D END"""

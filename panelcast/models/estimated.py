@@ -4,9 +4,6 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 from panelcast.kernels.records import Fit, FitTask
 from panelcast.kernels.sarima import fit_sarima
 from panelcast.kernels.tbats import fit_tbats
@@ -20,7 +17,7 @@ class Sarima(ArrowModel):
     """Multiplicative SARIMA by exact maximum likelihood; ``params`` has ``p d q sp sd sq s``.
 
     ``coefficients`` lists the AR, MA, seasonal AR and seasonal MA terms, signed as in
-    ``1 - aL`` and ``1 + mL``.
+    ``1 - aL`` and ``1 + mL``. An order is invalid if a lag is both a plain and a seasonal term.
 
     Attributes:
         uses_holidays: Regress on the holiday counts (SARIMAX); their slopes are the ``effects``.
@@ -33,20 +30,18 @@ class Sarima(ArrowModel):
     screening: bool = False
 
     fits_per_task = 40_000
-
-    def obstacle(self) -> Column:
-        p, d, q, sp, sd, sq, s = (F.col("params")[name].cast("long") for name in ORDER_FIELDS)
-        is_complete = (p + d + q + sp + sd + sq + s).isNotNull()
-        lag_twice = ((p >= s) & (sp > 0)) | ((q >= s) & (sq > 0))
-        is_valid = is_complete & (F.least(p, d, q, sp, sd, sq) >= 0) & (s >= 2) & ~lag_twice
-        n_estimates = p + q + sp + sq + (len(HOLIDAY_COLUMNS) if self.uses_holidays else 0)
-        if self.optional_constant:
-            n_estimates += F.col("params.constant")
-        n_differenced = F.col("n_obs") - d - sd * s
-        return F.when(~is_valid, "invalid_order").when(n_differenced <= n_estimates, "too_short")
-
-    def burn_in(self) -> Column:
-        return F.col("params.s") + F.col("params.d")
+    burn_in = "params.s + params.d"
+
+    @property
+    def obstacle(self) -> str:
+        p, d, q, sp, sd, sq, s = (f"coalesce(params.{name}, -1L)" for name in ORDER_FIELDS)
+        n_effects = len(HOLIDAY_COLUMNS) if self.uses_holidays else 0
+        constant = "params.constant" if self.optional_constant else 0
+        return f"""CASE
+            WHEN least({p}, {d}, {q}, {sp}, {sd}, {sq}) < 0 OR {s} < 2 THEN 'invalid_order'
+            WHEN {p} >= {s} AND {sp} > 0 OR {q} >= {s} AND {sq} > 0 THEN 'invalid_order'
+            WHEN n_obs - {d} - {sd} * {s} <= {p} + {q} + {sp} + {sq} + {n_effects} + {constant}
+                THEN 'too_short' END"""
 
     def kernel(self) -> Kernel:
         if self.screening:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions.dates import Grain
+from panelcast.functions.sql import named
 from panelcast.models.closed_form import ClosedForm
 from panelcast.models.estimated import Sarima, Tbats
 from panelcast.models.fitting import candidate_array
@@ -71,7 +72,7 @@ def run_families(series: SeriesSet, families: Sequence[Family]) -> Forecast:
 
 def work_table(series: SeriesSet, searches: Sequence[GridSearch]) -> DataFrame:
     """Every fit that the searches would try, with ``ok`` or the reason it cannot be made."""
-    lengths = materialize(series.frame.select(*series.keys, series.n_train.alias("n_obs")))
+    lengths = materialize(series.frame.select(*series.keys, *named(n_obs=series.n_train)))
 
     def fits_of(search: GridSearch) -> DataFrame:
         pairs = lengths.select("*", F.inline(candidate_array(search.candidates)))
@@ -80,7 +81,7 @@ def work_table(series: SeriesSet, searches: Sequence[GridSearch]) -> DataFrame:
             F.lit(search.name).alias("model"),
             "candidate_id",
             F.concat_ws(",", "params.*").alias("params"),
-            F.coalesce(search.model.obstacle(), F.lit("ok")).alias("status"),
+            *named(status=f"coalesce({search.model.obstacle}, 'ok')"),
         )
 
     return stack([fits_of(search) for search in searches])

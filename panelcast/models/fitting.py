@@ -56,14 +56,10 @@ class Model(ABC):
     uses_holidays = False
     fits_per_task: int | None = None
     """How many fits make a task of about a minute; None for a model that is a plain expression."""
-
-    def obstacle(self) -> Column:
-        """Why a task cannot be fitted, as far as ``params`` and ``n_obs`` show; else null."""
-        return F.when(F.col("n_obs") < 1, "too_short")
-
-    def burn_in(self) -> Column:
-        """How many leading periods a grid search leaves out of the training error."""
-        return F.lit(0)
+    obstacle = "if(n_obs < 1, 'too_short', NULL)"
+    """Why a task cannot be fitted, as far as ``params`` and ``n_obs`` show; else null."""
+    burn_in = "0"
+    """How many leading periods a grid search leaves out of the training error."""
 
     @abstractmethod
     def fit(self, tasks: DataFrame) -> DataFrame:
@@ -81,13 +77,13 @@ class ArrowModel(Model):
 
     def fit(self, tasks: DataFrame) -> DataFrame:
         carried = [field for field in tasks.schema if field.name != "regressors"]
-        added = StructType.fromDDL(", ".join(f"{name} {kind}" for name, kind in FIT_COLUMNS.items()))
+        added = StructType.fromDDL(", ".join(map(" ".join, FIT_COLUMNS.items())))
         if not self.uses_holidays:
             tasks = tasks.drop("regressors")
         elif "regressors" not in tasks.columns:
             raise ValueError("This model needs series that were packed with holidays")
         stage = partial(_fit_batches, kernel=self.kernel(), added=to_arrow_schema(added))
-        return tasks.withColumn("obstacle", self.obstacle()).mapInArrow(
+        return tasks.withColumn("obstacle", F.expr(self.obstacle)).mapInArrow(
             stage, StructType([*carried, *added])
         )
 
@@ -112,7 +108,7 @@ def pair_with_candidates(series: SeriesSet, candidates: Candidates, model: Model
     n_shares = max(1, min(wanted, len(candidates) // _ROWS_PER_TASK))
     while math.gcd(n_shares, len(candidates)) > 1:
         n_shares += 1
-    shares = series.frame.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(n_shares - 1))))
+    shares = series.frame.selectExpr("*", f"explode(sequence(0, {n_shares - 1})) AS share")
     own = F.filter(grid, lambda _, index: index % n_shares == F.col("share"))
     return spread(shares, model, n_fits).select("*", F.inline(own)).drop("share")
 
@@ -155,7 +151,7 @@ def _sql_type(values: Sequence[Any]) -> str:
     for name, kinds in (("boolean", bool), ("int", int), ("double", (int, float)), ("string", str)):
         if all(isinstance(value, kinds) for value in present):
             return name
-    raise ValueError(f"A parameter must be all numbers, all text or all booleans, not {present[:5]}")
+    raise ValueError(f"A parameter must be numbers, text or booleans, not {present[:5]}")
 
 
 def _fit_batches(
@@ -170,7 +166,7 @@ def _fit_batches(
             for row, fit in zip(rows, _fit_isolating_errors(kernel, [tasks[row] for row in rows])):
                 fits[row] = fit
             seconds[rows] = (time.perf_counter() - started) / len(rows)
-        output = batch.drop_columns([n for n in ("obstacle", "regressors") if n in batch.schema.names])
+        output = batch.drop_columns(list({"obstacle", "regressors"} & set(batch.schema.names)))
         for field, values in zip(added, [*zip(*fits), seconds]):
             output = output.append_column(field, pa.array(values, field.type))
         yield output

@@ -11,37 +11,32 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.functions.arrays import mean, mean_by_position, tail
-from panelcast.functions.errors import ape, blended_mape, to_two_places
+from panelcast.functions.errors import ape, to_two_places
+from panelcast.functions.sql import exprs, named
 from panelcast.models.fitting import FIT_COLUMNS, Candidates, Model, pair_with_candidates, spread
 from panelcast.models.outcomes import Family, Forecast, as_outcomes, holdout_apes, training_apes
 from panelcast.operators.series import BACKTEST, REFIT, SeriesSet
 from panelcast.workspace import materialize
 
-_LEADERBOARD = (
-    *("rank", "n_scored", "n_val", "train_mape", "val_mape", "adj_mape", "holdout_yhat"),
-    *("coefficients", "effects", "estimates", "aic", "error", "seconds"),
-)
+_SCORES = ("rank", "n_scored", "n_val", "train_mape", "val_mape", "adj_mape", "holdout_yhat")
+_ESTIMATES = ("coefficients", "effects", "estimates", "aic", "error", "seconds")
 
 
-def comparable_score() -> Column:
-    """``adj_mape`` at nine decimals, so that floating point noise does not break ties."""
-    return F.rint(F.col("adj_mape") * 1e9)
+def by_score() -> Column:
+    """Lowest ``adj_mape`` first and unscored last; at nine decimals, so noise breaks no tie."""
+    return F.expr("rint(adj_mape * 1e9)").asc_nulls_last()
 
 
-def ranking_order() -> list[Column]:
-    """Lowest score first, unscored candidates last, ties to the lower id."""
-    return [comparable_score().asc_nulls_last(), F.col("candidate_id")]
-
-
-def with_scores(rows: DataFrame, train_mean: Column, n_train: Column, val_apes: Column) -> DataFrame:
-    """Add the rounded training and validation errors and their blend, ``adj_mape``."""
-    scores = {
-        "train_mape": to_two_places(train_mean),
-        "n_scored": n_train,
-        "val_mape": to_two_places(mean(val_apes)),
-        "n_val": F.array_size(val_apes),
-    }
-    return rows.withColumns(scores).withColumn("adj_mape", blended_mape(*map(F.col, scores)))
+def with_scores(rows: DataFrame, train_mean: str, n_train: str, val_apes: str) -> DataFrame:
+    """Add the rounded training and validation errors, and ``adj_mape``, their weighted blend."""
+    scores = exprs(
+        train_mape=to_two_places(train_mean),
+        n_scored=n_train,
+        val_mape=to_two_places(mean(val_apes)),
+        n_val=f"array_size({val_apes})",
+    )
+    blend = "try_divide(train_mape * n_scored + val_mape * n_val, n_scored + n_val)"
+    return rows.withColumns(scores).withColumns(exprs(adj_mape=blend))
 
 
 @dataclass(frozen=True)
@@ -53,41 +48,39 @@ class GridForecast(Forecast):
     members: DataFrame
     """The best candidates of each series, with their own holdout and future forecasts."""
 
+    @property
+    def scored_members(self) -> DataFrame:
+        """The members of the series that have a scored candidate."""
+        return self.members.where("n_with_score > 0")
+
     @property
     def member_predictions(self) -> DataFrame:
         """The holdout and future predictions, with ``member_ids`` and ``member_yhat`` by rank."""
         keys = list(self.series.keys)
-        member = F.struct("rank", "candidate_id", "holdout_yhat", "future_yhat")
-        ranked = self.members.where("n_with_score > 0").groupBy(*keys)
-        ranked = ranked.agg(F.sort_array(F.collect_list(member)).alias("members"))
-        paths = F.when(F.col("segment") == "future", F.col("members.future_yhat"))
-        paths = paths.otherwise(F.col("members.holdout_yhat"))
-        return (
-            self.predictions.where("segment != 'fitted'")
-            .join(ranked, keys, "left")
-            .withColumn("member_ids", F.col("members.candidate_id"))
-            .withColumn("member_yhat", F.transform(paths, lambda path: F.get(path, F.col("step") - 1)))
-            .drop("members")
+        ranked = "sort_array(collect_list(struct(rank, candidate_id, holdout_yhat, future_yhat)))"
+        paths = "if(segment = 'future', members.future_yhat, members.holdout_yhat)"
+        listed = exprs(
+            member_ids="members.candidate_id",
+            member_yhat=f"transform({paths}, path -> get(path, step - 1))",
         )
+        members = self.scored_members.groupBy(*keys).agg(*named(members=ranked))
+        steps = self.predictions.where("segment != 'fitted'")
+        return steps.join(members, keys, "left").withColumns(listed).drop("members")
 
     @property
     def holdout_ranges(self) -> DataFrame:
         """Per scored series and holdout step, the mean, lowest and highest member forecast."""
-        series, step = self.series, F.col("_index") + 1
-        ahead = step - series.spec.holdout
+        series = self.series
+        forecasts = named(
+            yhat="least(greatest(avg(yhat), min(yhat)), max(yhat))",
+            yhat_min="min(yhat)",
+            yhat_max="max(yhat)",
+        )
         return (
-            self.members.where("n_with_score > 0")
-            .select("*", F.posexplode("holdout_yhat").alias("_index", "yhat"))
-            .groupBy(
-                *series.keys,
-                step.alias("step"),
-                series.grain.shift(F.col("last_ds"), ahead).alias("ds"),
-                F.get("y", F.array_size("y") + ahead - 1).alias("y"),
-            )
-            .agg(F.avg("yhat").alias("mean"), F.min("yhat").alias("yhat_min"), F.max("yhat").alias("yhat_max"))
-            .withColumn("yhat", F.least(F.greatest("mean", "yhat_min"), "yhat_max"))
-            .withColumn("ape", ape(F.col("y"), F.col("yhat")))
-            .drop("mean")
+            series.unpack(self.scored_members, "holdout_yhat")
+            .groupBy(*series.keys, *named(step=f"ahead + {series.spec.holdout}"), "ds", "y")
+            .agg(*forecasts)
+            .withColumns(exprs(ape=ape("y", "yhat")))
         )
 
 
@@ -117,73 +110,57 @@ class GridSearch(Family):
         if self._is_costly:
             series = series.materialized()
         leaderboard = self.leaderboard(series)
-        members = self.refit(leaderboard.where(F.col("place") <= self._n_members), series)
-        candidates = leaderboard.select(
+        members = self.refit(leaderboard.where(f"place <= {self._n_members:d}"), series)
+        candidates = leaderboard.withColumn("model", F.lit(self.name)).selectExpr(
             *series.keys,
-            F.lit(self.name).alias("model"),
-            F.lit(BACKTEST).alias("stage"),
+            "model",
+            f"'{BACKTEST}' AS stage",
             "candidate_id",
-            F.to_json("params").alias("params"),
-            *_LEADERBOARD,
+            "to_json(params) AS params",
+            *_SCORES,
+            *_ESTIMATES,
         )
         outcomes = as_outcomes(self._ensembles(members, series.keys), series, self.name)
-        ranked_members = members.where(F.isnotnull("rank"))
+        ranked_members = members.where("rank IS NOT NULL")
         return GridForecast(series, outcomes, candidates, leaderboard, ranked_members)
 
     def backtest(self, series: SeriesSet) -> DataFrame:
         """Every candidate's fit to the training periods, with ``fitted`` cut after the burn-in."""
         tasks = pair_with_candidates(series, self.candidates, self.model)
-        fits = self.model.fit(tasks.withColumns(series.stage(BACKTEST)))
-        n_late = F.greatest(F.col("n_obs") - self.model.burn_in(), F.lit(0))
-        late = tail(F.col("fitted"), F.least(F.array_size("fitted"), n_late))
-        return fits.withColumn("fitted", late).withColumnRenamed("forecast", "holdout_yhat")
+        fits = self.model.fit(tasks.withColumns(exprs(**series.stage(BACKTEST))))
+        n_late = f"least(array_size(fitted), greatest(n_obs - ({self.model.burn_in}), 0))"
+        cut = exprs(fitted=tail("fitted", n_late), holdout_y="slice(y, n_obs + 1, steps)")
+        return fits.withColumns(cut).withColumnRenamed("forecast", "holdout_yhat")
 
     def backtest_points(self, series: SeriesSet) -> DataFrame:
         """The backtest as one row per candidate and ``fitted`` or ``holdout`` period."""
-        back = F.col("_from_end")
-        path = F.reverse(F.concat("fitted", "holdout_yhat"))
-        actual = F.get("y", F.array_size("y") - 1 - back)
-        return (
-            self.backtest(series)
-            .select("*", F.posexplode(path).alias("_from_end", "yhat"))
-            .select(
-                *series.keys,
-                "candidate_id",
-                series.grain.shift(F.col("last_ds"), -back).alias("ds"),
-                F.when(back < series.spec.holdout, "holdout").otherwise("fitted").alias("segment"),
-                actual.alias("y"),
-                "yhat",
-                ape(actual, F.col("yhat")).alias("ape"),
-            )
-        )
+        points = series.unpack(self.backtest(series), "concat(fitted, holdout_yhat)")
+        segment = f"if(ahead > -{series.spec.holdout}, 'holdout', 'fitted') AS segment"
+        return points.selectExpr(*series.keys, "candidate_id", "ds", segment, "y", "yhat", "ape")
 
     def leaderboard(self, series: SeriesSet) -> DataFrame:
         """The backtest, scored and ranked. Dropped fits have a ``place`` but no ``rank``."""
-        fits = self.backtest(series).withColumns(
-            {"_train": training_apes(F.col("fitted")), "_val": holdout_apes(F.col("holdout_yhat"))}
-        )
-        scored = with_scores(fits, mean(F.col("_train")), F.array_size("_train"), F.col("_val"))
-        is_dropped = F.isnotnull("error") & F.lit(not self.rank_failures)
-        in_order = Window.partitionBy(*series.keys).orderBy(is_dropped, *ranking_order())
+        errors = exprs(_train=training_apes("fitted"), _val=holdout_apes("holdout_yhat"))
+        fits = self.backtest(series).withColumns(errors)
+        scored = with_scores(fits, mean("_train"), "array_size(_train)", "_val").drop(*errors)
+        is_ranked = "true" if self.rank_failures else "error IS NULL"
+        order = (F.expr(is_ranked).desc(), by_score(), "candidate_id")
+        in_order = Window.partitionBy(*series.keys).orderBy(*order)
         whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        ranked = (
-            scored.drop("_train", "_val")
-            .withColumn("holdout_y", series.holdout_y)
-            .withColumns(
-                {
-                    "place": F.row_number().over(in_order),
-                    "n_candidates": F.count_if(~is_dropped).over(whole).cast("int"),
-                    "n_with_score": F.count("adj_mape").over(whole).cast("int"),
-                    "search_seconds": F.sum("seconds").over(whole),
-                }
-            )
-            .withColumn("rank", F.when(~is_dropped, F.col("place")))
+        totals = exprs(
+            n_candidates=f"count_if({is_ranked})",
+            n_with_score="count(adj_mape)",
+            search_seconds="sum(seconds)",
         )
+        ranked = scored.withColumns(
+            {name: total.over(whole) for name, total in totals.items()}
+            | {"place": F.row_number().over(in_order)}
+        ).withColumns(exprs(rank=f"if({is_ranked}, place, NULL)"))
         if not self._is_costly:
             return ranked
         if not self.keep_all_fitted:
-            is_member = F.col("place") <= self._n_members
-            ranked = ranked.withColumn("fitted", F.when(is_member, F.col("fitted")))
+            members_only = f"if(place <= {self._n_members:d}, fitted, NULL)"
+            ranked = ranked.withColumns(exprs(fitted=members_only))
         return materialize(ranked.drop("y", "last_ds"))
 
     def refit(self, chosen: DataFrame, series: SeriesSet) -> DataFrame:
@@ -193,8 +170,9 @@ class GridSearch(Family):
             chosen = chosen.join(series.frame, list(series.keys))
             chosen = spread(chosen, self.model, series.count * self._n_members)
         set_aside = {name: f"_backtest_{name}" for name in FIT_COLUMNS}
+        tasks = chosen.withColumnsRenamed(set_aside).withColumns(exprs(**series.stage(REFIT)))
         refits = (
-            self.model.fit(chosen.withColumnsRenamed(set_aside).withColumns(series.stage(REFIT)))
+            self.model.fit(tasks)
             .withColumnsRenamed({"forecast": "future_yhat", "seconds": "refit_seconds"})
             .drop(*FIT_COLUMNS, "n_obs", "steps")
             .withColumnsRenamed({aside: name for name, aside in set_aside.items()})
@@ -206,16 +184,13 @@ class GridSearch(Family):
 
         Unlike in the ranking, a tie goes to the higher id.
         """
-        tied = Window.partitionBy(*series.keys).orderBy(comparable_score().asc_nulls_last())
-        last_of_the_best = (F.col("_tier") == 1) & (F.col("rank") == F.col("n_tied"))
-        winners = (
-            self.leaderboard(series)
-            .withColumns(
-                {"_tier": F.rank().over(tied), "n_tied": F.count("adj_mape").over(tied).cast("int")}
-            )
-            .where(last_of_the_best)
-        )
-        return self.refit(winners.drop("_tier"), series)
+        with_peers = Window.partitionBy(*series.keys).orderBy(by_score())
+        ties = {
+            "tier": F.rank().over(with_peers),
+            "n_tied": F.count("adj_mape").over(with_peers).cast("int"),
+        }
+        winners = self.leaderboard(series).withColumns(ties).where("tier = 1 AND rank = n_tied")
+        return self.refit(winners.drop("tier"), series)
 
     @property
     def _is_costly(self) -> bool:
@@ -226,37 +201,32 @@ class GridSearch(Family):
         return max(self.backtest_members, self.forecast_members)
 
     def _ensembles(self, members: DataFrame, keys: Sequence[str]) -> DataFrame:
-        member = F.struct(
-            *("rank", "candidate_id", "params", "train_mape", "val_mape"),
-            *("fitted", "holdout_yhat", "future_yhat"),
-        )
-        gathered = members.groupBy(*keys, "last_ds", "n_candidates", "n_with_score").agg(
-            F.any_value("y").alias("y"),
-            F.sort_array(F.collect_list(member)).alias("members"),
-            (F.max("search_seconds") + F.sum("refit_seconds")).alias("seconds"),
-        )
-
-        def best(count: int, field: str) -> Column:
-            return F.array_compact(F.filter("members", lambda one: one["rank"] <= count)[field])
-
         tested = ("candidate_id", "params", "train_mape", "val_mape", "fitted", "holdout_yhat")
-        lists = {field: best(self.backtest_members, field) for field in tested}
-        lists["future_yhat"] = best(self.forecast_members, "future_yhat")
-        error = F.when(F.col("n_with_score") == 0, "no_scored_candidate").when(
-            F.array_size("future_yhat") == 0, "every_refit_failed"
+        sizes = dict.fromkeys(tested, self.backtest_members)
+        sizes["future_yhat"] = self.forecast_members
+        gathered = named(
+            y="any_value(y)",
+            members=f"sort_array(collect_list(struct(rank, {', '.join(sizes)})))",
+            seconds="max(search_seconds) + sum(refit_seconds)",
         )
-        return gathered.withColumns(lists).withColumns(
-            {
-                "fitted_yhat": mean_by_position(F.col("fitted")),
-                "holdout_yhat": mean_by_position(F.col("holdout_yhat")),
-                "future_yhat": mean_by_position(F.col("future_yhat")),
-                "train_mape": mean(F.col("train_mape")),
-                "test_mape": mean(F.col("val_mape")),
-                "train_params": F.to_json("params"),
-                "refit_params": F.to_json("params"),
-                "member_ids": F.col("candidate_id"),
-                "n_members": F.array_size("candidate_id"),
-                "n_unscored": F.col("n_candidates") - F.col("n_with_score"),
-                "error": error,
-            }
+        lists = {
+            field: f"array_compact(filter(members, one -> one.rank <= {size:d}).{field})"
+            for field, size in sizes.items()
+        }
+        results = exprs(
+            fitted_yhat=mean_by_position("fitted"),
+            holdout_yhat=mean_by_position("holdout_yhat"),
+            future_yhat=mean_by_position("future_yhat"),
+            train_mape=mean("train_mape"),
+            test_mape=mean("val_mape"),
+            train_params="to_json(params)",
+            refit_params="to_json(params)",
+            member_ids="candidate_id",
+            n_members="array_size(candidate_id)",
+            n_candidates="int(n_candidates)",
+            n_unscored="int(n_candidates - n_with_score)",
+            error="""CASE WHEN n_with_score = 0 THEN 'no_scored_candidate'
+                          WHEN array_size(future_yhat) = 0 THEN 'every_refit_failed' END""",
         )
+        by_series = members.groupBy(*keys, "last_ds", "n_candidates", "n_with_score")
+        return by_series.agg(*gathered).withColumns(exprs(**lists)).withColumns(results)

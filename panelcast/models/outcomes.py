@@ -7,17 +7,18 @@ An *outcome* is one row per series and family, with the series ``y`` and the arr
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions.arrays import ending_at, mean, tail
-from panelcast.functions.errors import ape, apes
+from panelcast.functions.errors import apes
+from panelcast.functions.sql import exprs, named
 from panelcast.models.fitting import Model
 from panelcast.operators.series import BACKTEST, REFIT, SeriesSet
 
 _RESULTS = ("fitted_yhat", "holdout_yhat", "future_yhat")
 _SCORES = ("train_mape", "test_mape", "train_params", "refit_params", "member_ids", "n_members")
-_BOOKKEEPING = ("n_candidates", "n_unscored", "status", "error", "seconds")
+_BOOKKEEPING = ("n_candidates", "n_unscored", "error", "seconds")
 
 
 @dataclass(frozen=True)
@@ -32,8 +33,10 @@ class Forecast:
     @property
     def metrics(self) -> DataFrame:
         """Per series and family: errors, chosen parameters, status and seconds spent fitting."""
-        n_train = self.series.n_train.alias("n_train")
-        return self.outcomes.select(*self.series.keys, "model", n_train, *_SCORES, *_BOOKKEEPING)
+        n_train = f"{self.series.n_train} AS n_train"
+        return self.outcomes.selectExpr(
+            *self.series.keys, "model", "status", n_train, *_SCORES, *_BOOKKEEPING
+        )
 
     @property
     def predictions(self) -> DataFrame:
@@ -41,29 +44,19 @@ class Forecast:
 
         A failed series keeps its holdout and future rows, with null predictions.
         """
-        spec, n = self.series.spec, F.array_size("y")
-        lengths = (0, spec.holdout, spec.horizon)
-        path = F.concat(
-            *(
-                F.coalesce(name, F.array_repeat(F.lit(None).cast("double"), length))
-                for name, length in zip(_RESULTS, lengths)
-            )
-        )
-        ahead = spec.horizon - F.col("_from_end")
-        held_out = ahead > -spec.holdout
-        segment = F.when(ahead > 0, "future").when(held_out, "holdout").otherwise("fitted")
-        actual = F.get("y", n + ahead - 1)
-        return self.outcomes.select(
-            "*", F.posexplode(F.reverse(path)).alias("_from_end", "yhat")
-        ).select(
+        holdout, horizon = self.series.spec.holdout, self.series.spec.horizon
+        unknown = f"array_repeat(double(NULL), {holdout + horizon})"
+        path = f"coalesce(concat(fitted_yhat, holdout_yhat, future_yhat), {unknown})"
+        held_out = f"ahead > -{holdout}"
+        return self.series.unpack(self.outcomes, path, horizon).selectExpr(
             *self.series.keys,
             "model",
-            self.series.grain.shift(F.col("last_ds"), ahead).alias("ds"),
-            segment.alias("segment"),
-            F.when(ahead > 0, ahead).when(held_out, ahead + spec.holdout).alias("step"),
-            actual.alias("y"),
+            "ds",
+            f"if(ahead > 0, 'future', if({held_out}, 'holdout', 'fitted')) AS segment",
+            f"if(ahead > 0, ahead, if({held_out}, ahead + {holdout}, NULL)) AS step",
+            "y",
             "yhat",
-            ape(actual, F.col("yhat")).alias("ape"),
+            "ape",
         )
 
     @property
@@ -85,25 +78,25 @@ class Family(ABC):
 
 def as_outcomes(rows: DataFrame, series: SeriesSet, family: str) -> DataFrame:
     """Give rows the layout of outcomes; a row with an ``error`` has failed and keeps no results."""
-    succeeded = F.isnull("error")
-    return rows.withColumn("status", F.when(succeeded, "ok").otherwise("failed")).select(
+    return rows.withColumn("model", F.lit(family)).selectExpr(
         *series.keys,
-        F.lit(family).alias("model"),
+        "model",
         "last_ds",
         "y",
-        *(F.when(succeeded, F.col(name)).alias(name) for name in (*_RESULTS, *_SCORES)),
+        "if(error IS NULL, 'ok', 'failed') AS status",
+        *(f"if(error IS NULL, {name}, NULL) AS {name}" for name in (*_RESULTS, *_SCORES)),
         *_BOOKKEEPING,
     )
 
 
-def training_apes(fitted: Column) -> Column:
+def training_apes(fitted: str) -> str:
     """The percentage errors of fitted values that end at position ``n_obs`` of ``y``."""
-    return apes(ending_at(F.col("y"), F.col("n_obs"), F.array_size(fitted)), fitted)
+    return apes(ending_at("y", "n_obs", f"array_size({fitted})"), fitted)
 
 
-def holdout_apes(forecast: Column) -> Column:
+def holdout_apes(forecast: str) -> str:
     """The percentage errors of a forecast of the last values of ``y``."""
-    return apes(tail(F.col("y"), F.array_size(forecast)), forecast)
+    return apes(tail("y", f"array_size({forecast})"), forecast)
 
 
 def single_model_outcomes(fits: DataFrame, series: SeriesSet, family: str) -> DataFrame:
@@ -113,26 +106,27 @@ def single_model_outcomes(fits: DataFrame, series: SeriesSet, family: str) -> Da
     ``n_candidates`` tried.
     """
 
-    def of_stage(stage: str, name: str) -> Column:
-        return F.max(F.when(F.col("stage") == stage, F.col(name)))
-
-    paired = fits.groupBy(*series.keys, "last_ds").agg(
-        of_stage(BACKTEST, "y").alias("y"),
-        of_stage(BACKTEST, "n_obs").alias("n_obs"),
-        of_stage(BACKTEST, "fitted").alias("fitted_yhat"),
-        of_stage(BACKTEST, "forecast").alias("holdout_yhat"),
-        of_stage(BACKTEST, "description").alias("train_params"),
-        of_stage(REFIT, "forecast").alias("future_yhat"),
-        of_stage(REFIT, "description").alias("refit_params"),
-        of_stage(BACKTEST, "n_candidates").cast("int").alias("n_candidates"),
-        F.min("error").alias("error"),
-        F.sum("seconds").alias("seconds"),
+    def of_stage(stage: str, name: str) -> str:
+        return f"first(if(stage = '{stage}', {name}, NULL), true)"
+
+    paired = named(
+        y=of_stage(BACKTEST, "y"),
+        n_obs=of_stage(BACKTEST, "n_obs"),
+        n_candidates=of_stage(BACKTEST, "int(n_candidates)"),
+        fitted_yhat=of_stage(BACKTEST, "fitted"),
+        holdout_yhat=of_stage(BACKTEST, "forecast"),
+        train_params=of_stage(BACKTEST, "description"),
+        future_yhat=of_stage(REFIT, "forecast"),
+        refit_params=of_stage(REFIT, "description"),
+        error="min(error)",
+        seconds="sum(seconds)",
+    )
+    scores = exprs(
+        train_mape=mean(training_apes("fitted_yhat")),
+        test_mape=mean(holdout_apes("holdout_yhat")),
+        member_ids="CAST(NULL AS array<int>)",
+        n_members="1",
+        n_unscored="int(NULL)",
     )
-    scores = {
-        "train_mape": mean(training_apes(F.col("fitted_yhat"))),
-        "test_mape": mean(holdout_apes(F.col("holdout_yhat"))),
-        "member_ids": F.lit(None).cast("array<int>"),
-        "n_members": F.lit(1),
-        "n_unscored": F.lit(None).cast("int"),
-    }
-    return as_outcomes(paired.withColumns(scores), series, family)
+    rows = fits.groupBy(*series.keys, "last_ds").agg(*paired).withColumns(scores)
+    return as_outcomes(rows, series, family)

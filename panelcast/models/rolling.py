@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.functions.errors import ape
-from panelcast.models.closed_form import ClosedForm, next_value, value_ahead
+from panelcast.functions.sql import exprs, named
+from panelcast.models.closed_form import ClosedForm, value_ahead
 from panelcast.models.fitting import pair_with_candidates
-from panelcast.models.grid_search import ranking_order, with_scores
+from panelcast.models.grid_search import by_score, with_scores
 from panelcast.models.grids import closed_form_grid
 from panelcast.operators.series import SeriesSet
 
@@ -18,61 +19,48 @@ def replay_closed_form(series: SeriesSet, first_origin: int, n_members: int = 6)
     same from every origin, so training errors are running means: the work is linear in the
     length of a series, where cutting it at each origin would be quadratic.
     """
-    keys, spec, model = series.keys, series.spec, ClosedForm()
-    n, n_obs = F.array_size("y"), F.col("n_obs")
-    n_known = n_obs + spec.holdout
+    keys = series.keys
+    so_far = Window.partitionBy(*keys, "candidate_id").orderBy("origin")
+    running = _cuts(series, first_origin).withColumns(
+        {"_mean": F.avg("latest_ape").over(so_far), "_count": F.count("latest_ape").over(so_far)}
+    )
+    scored = with_scores(running.where("takes_part"), "_mean", "_count", "array_compact(val_apes)")
+    contest = Window.partitionBy(*keys, "origin").orderBy(by_score(), "candidate_id")
+    places = {"rank": F.row_number().over(contest), "top": F.first("adj_mape").over(contest)}
+    return (
+        scored.withColumns(places)
+        .where(f"rank <= {n_members:d} AND top IS NOT NULL")
+        .selectExpr(*keys, "origin", "inline(future)")
+        .where("y IS NOT NULL")
+        .groupBy(*keys, "origin", "step", "y")
+        .agg(*named(yhat="least(greatest(avg(yhat), min(yhat)), max(yhat))"))
+        .withColumns(exprs(ds=series.grain.shift("origin", "step"), ape=ape("y", "yhat")))
+    )
 
-    def actual(position):
-        return F.get("y", position - 1)
 
-    latest_ape = F.when(n_obs > model.burn_in(), ape(actual(n_obs), next_value(n_obs - 1)))
-    held_out = map(F.lit, range(1, spec.holdout + 1))
-    val_apes = [ape(actual(n_obs + step), value_ahead(n_obs, step)) for step in held_out]
-    future = [
-        F.struct(
-            step.alias("step"),
-            actual(n_known + step).alias("y"),
-            value_ahead(n_known, step).alias("yhat"),
-        )
-        for step in map(F.lit, range(1, spec.horizon + 1))
-    ]
-    cuts = (
-        pair_with_candidates(series, closed_form_grid(series.grain.seasons), model)
-        .where(n > spec.holdout + 1)
-        .withColumn("n_obs", F.explode(F.sequence(F.lit(1), n - spec.holdout - 1)))
-        .select(
-            *keys,
-            "candidate_id",
-            series.grain.shift(F.col("last_ds"), n_known - n).alias("origin"),
-            ((n_known >= first_origin) & model.obstacle().isNull()).alias("takes_part"),
-            latest_ape.alias("latest_ape"),
-            F.array(*val_apes).alias("val_apes"),
-            F.array(*future).alias("future"),
-        )
+def _cuts(series: SeriesSet, first_origin: int) -> DataFrame:
+    """Per candidate and origin: the last training error, the holdout errors and the forecasts."""
+    model, holdout, horizon = ClosedForm(), series.spec.holdout, series.spec.horizon
+    n_known = f"n_obs + {holdout:d}"
+
+    def error(known: str, step: int) -> str:
+        return ape(f"get(y, {known} + {step - 1})", value_ahead(known, str(step)))
+
+    future = (
+        f"""struct({step} AS step, get(y, {n_known} + {step - 1}) AS y,
+                   {value_ahead(n_known, str(step))} AS yhat)"""
+        for step in range(1, horizon + 1)
     )
-    so_far = Window.partitionBy(*keys, "candidate_id").orderBy("origin")
-    scored = with_scores(
-        cuts,
-        F.avg("latest_ape").over(so_far),
-        F.count("latest_ape").over(so_far),
-        F.array_compact("val_apes"),
+    columns = named(
+        origin=series.grain.shift("last_ds", f"{n_known} - size(y)"),
+        takes_part=f"{n_known} >= {first_origin:d} AND {model.obstacle} IS NULL",
+        latest_ape=f"if(n_obs > {model.burn_in}, {error('n_obs - 1', 1)}, NULL)",
+        val_apes=f"array({', '.join(error('n_obs', step) for step in range(1, holdout + 1))})",
+        future=f"array({', '.join(future)})",
     )
-    contest = Window.partitionBy(*keys, "origin").orderBy(*ranking_order())
     return (
-        scored.where("takes_part")
-        .withColumns({"rank": F.row_number().over(contest), "top": F.first("adj_mape").over(contest)})
-        .where((F.col("rank") <= n_members) & F.isnotnull("top"))
-        .select(*keys, "origin", F.inline("future"))
-        .where(F.isnotnull("y"))
-        .groupBy(*keys, "origin", "step")
-        .agg(F.max("y").alias("y"), F.avg("yhat").alias("yhat"))
-        .select(
-            *keys,
-            "origin",
-            "step",
-            series.grain.shift(F.col("origin"), F.col("step")).alias("ds"),
-            "y",
-            "yhat",
-            ape(F.col("y"), F.col("yhat")).alias("ape"),
-        )
+        pair_with_candidates(series, closed_form_grid(series.grain.seasons), model)
+        .where(f"size(y) > {holdout + 1}")
+        .selectExpr("*", f"explode(sequence(1, size(y) - {holdout + 1})) AS n_obs")
+        .select(*series.keys, "candidate_id", *columns)
     )

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelcast.functions.sql import exprs
 from panelcast.models.estimated import Sarima
 from panelcast.models.fitting import ArrowModel, Candidates, pair_with_candidates, spread
 from panelcast.models.grids import ORDER_FIELDS
@@ -12,8 +13,6 @@ from panelcast.models.outcomes import Family, Forecast, single_model_outcomes
 from panelcast.operators.series import REFIT, SeriesSet
 from panelcast.workspace import materialize
 
-_MAX_ORDERS = 100_000
-
 
 @dataclass(frozen=True)
 class SingleFit(Family):
@@ -25,9 +24,8 @@ class SingleFit(Family):
     def run(self, series: SeriesSet) -> Forecast:
         series = series.materialized()
         fits = self.model.fit(spread(series.both_stages(), self.model, 2 * series.count))
-        fits = materialize(
-            fits.withColumns({"description": F.to_json("estimates"), "n_candidates": F.lit(1)})
-        )
+        described = exprs(description="to_json(estimates)", n_candidates="1")
+        fits = materialize(fits.withColumns(described))
         candidates = fits.select(
             *series.keys,
             F.lit(self.name).alias("model"),
@@ -42,7 +40,8 @@ class SingleFit(Family):
 
 def fit_candidates(series: SeriesSet, model: ArrowModel, candidates: Candidates) -> DataFrame:
     """Fit each candidate to the whole history of each series, and forecast with it."""
-    return model.fit(pair_with_candidates(series, candidates, model).withColumns(series.stage(REFIT)))
+    tasks = pair_with_candidates(series, candidates, model)
+    return model.fit(tasks.withColumns(exprs(**series.stage(REFIT))))
 
 
 def fit_order_table(series: SeriesSet, model: Sarima, orders: DataFrame) -> DataFrame:
@@ -52,15 +51,21 @@ def fit_order_table(series: SeriesSet, model: Sarima, orders: DataFrame) -> Data
     ``invalid_order``, ``too_short`` or, for any other error, ``failed``.
     """
     params = F.struct(*(F.col(name).cast("int").alias(name) for name in ORDER_FIELDS)).alias("params")
-    listed = orders.select("order_id", params)
-    distinct = listed.select("params").distinct().limit(_MAX_ORDERS + 1).collect()
-    if len(distinct) > _MAX_ORDERS:
-        raise ValueError(f"A list of over {_MAX_ORDERS} different orders is not a model setting")
-    # An empty list still needs one (invalid) candidate to give the result its schema.
-    candidates = [row.params.asDict() for row in distinct] + [dict.fromkeys(ORDER_FIELDS, 0)]
-    fits = fit_candidates(series, model, dict(enumerate(candidates)))
-    status = F.coalesce(model.obstacle(), F.when(F.isnull("error"), "ok").otherwise("failed"))
-    return materialize(fits.withColumn("status", status)).join(listed, "params").drop("candidate_id")
+    distinct = materialize(orders.select(params).distinct())
+    series, n_orders = series.materialized(), distinct.count()
+    # Every order is wanted on every series. Orders are hashed into shares and each series is
+    # repeated once per share, so that neither side has to be broadcast or held by one task.
+    n_shares = max(n_orders, 1)
+    shares = distinct.selectExpr("params", f"pmod(hash(params), {n_shares}) AS share")
+    tasks = (
+        series.frame.selectExpr("*", f"explode(sequence(0, {n_shares - 1})) AS share")
+        .join(shares, "share")
+        .withColumns(exprs(**series.stage(REFIT)))
+    )
+    fits = model.fit(spread(tasks.drop("share"), model, series.count * n_orders))
+    status = f"coalesce({model.obstacle}, if(error IS NULL, 'ok', 'failed'))"
+    judged = materialize(fits.withColumns(exprs(status=status)))
+    return judged.join(orders.select("order_id", params), "params")
 
 
 def lowest_aic(fits: DataFrame, series: SeriesSet) -> DataFrame:
@@ -68,12 +73,3 @@ def lowest_aic(fits: DataFrame, series: SeriesSet) -> DataFrame:
     order = (F.isnotnull("error"), F.asc_nulls_first("aic"), F.desc("candidate_id"))
     place = F.row_number().over(Window.partitionBy(*series.keys).orderBy(*order))
     return fits.withColumn("place", place).where("place = 1").drop("place")
-
-
-def fitted_by_period(fits: DataFrame, series: SeriesSet, *columns: str) -> DataFrame:
-    """The one-step fitted values of fits as rows: keys, ``columns``, ``ds``, ``y`` and ``yhat``."""
-    position = F.col("n_obs") - F.col("_from_end")
-    ds = series.grain.shift(F.col("last_ds"), position - F.array_size("y"))
-    return fits.select("*", F.posexplode(F.reverse("fitted")).alias("_from_end", "yhat")).select(
-        *series.keys, *columns, ds.alias("ds"), F.get("y", position - 1).alias("y"), "yhat"
-    )

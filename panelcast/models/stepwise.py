@@ -7,11 +7,12 @@ search's best order; a search that does not improve drops out, so passes keep ge
 from dataclasses import dataclass
 from itertools import count, product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelcast.functions.sql import exprs, named
 from panelcast.models.estimated import Sarima
-from panelcast.models.fitting import FIT_COLUMNS, candidate_array, spread
+from panelcast.models.fitting import FIT_COLUMNS, spread
 from panelcast.models.grids import ORDER_FIELDS
 from panelcast.models.outcomes import Family, Forecast, single_model_outcomes
 from panelcast.models.unit_roots import with_differencing_order, with_seasonal_differencing_order
@@ -19,7 +20,11 @@ from panelcast.operators.densify import stack
 from panelcast.operators.series import SeriesSet
 from panelcast.workspace import materialize
 
-_PERFECT = float("-inf")
+_PARAMS = (*ORDER_FIELDS, "constant")
+# A perfect fit has no AIC and beats everything; a failed fit has no score.
+_PERFECT = "double('-inf')"
+_SCORE = f"if(error IS NULL, coalesce(aic, {_PERFECT}), NULL)"
+_PREFERENCE = f"struct(error IS NOT NULL, {_SCORE}, search_pass, params)"
 
 
 @dataclass(frozen=True)
@@ -54,68 +59,62 @@ class StepwiseSearch(Family):
         series = series.materialized()
         search_keys = [*series.keys, "stage"]
         trials = stack(self._climb(series, search_keys))
-        fit = F.struct("y", "params", *(name for name in FIT_COLUMNS if name != "seconds"))
+        kept = ", ".join(name for name in ("y", "params", *FIT_COLUMNS) if name != "seconds")
+        winner = named(
+            fit=f"min_by(struct({kept}), {_PREFERENCE})",
+            n_candidates="count(*)",
+            seconds="sum(seconds)",
+        )
         chosen = (
             trials.groupBy(*search_keys, "last_ds", "n_obs")
-            .agg(
-                F.min_by(fit, _preference()).alias("fit"),
-                F.count("*").alias("n_candidates"),
-                F.sum("seconds").alias("seconds"),
-            )
-            .select("*", "fit.*", F.to_json("fit.params").alias("description"))
+            .agg(*winner)
+            .selectExpr("*", "fit.*", "to_json(fit.params) AS description")
             .drop("fit")
         )
         candidates = trials.select(
-            *search_keys,
-            F.lit(self.name).alias("model"),
-            F.to_json("params").alias("params"),
-            *("search_pass", "coefficients", "estimates", "aic", "error", "seconds"),
-        )
+            *search_keys, "search_pass", "params", "coefficients", "aic", "error", "seconds"
+        ).withColumns({"model": F.lit(self.name), "params": F.to_json("params")})
         outcomes = single_model_outcomes(chosen, series, self.name)
         return StepwiseForecast(series, outcomes, candidates, chosen)
 
     def _climb(self, series: SeriesSet, search_keys: list[str]) -> list[DataFrame]:
-        """The fits of each pass. Tasks carry their search's state, so a pass reads only the last."""
+        """The fits of each pass. Tasks carry their search's state, so no pass looks far back."""
         frontier, n_fits, passes = self._first_orders(series), 2 * series.count, []
-        improves = _score() < F.col("score_to_beat")
         for search_pass in count():
-            tasks = spread(frontier, self.model, n_fits).withColumn("search_pass", F.lit(search_pass))
-            passes.append(materialize(self.model.fit(tasks)))
-            n_fits = passes[-1].where(improves).count() * len(self._moves())
-            if not n_fits:
+            tasks = spread(frontier, self.model, n_fits)
+            fits = materialize(self.model.fit(tasks.withColumn("search_pass", F.lit(search_pass))))
+            passes.append(fits)
+            improved = fits.where(f"{_SCORE} < score_to_beat")
+            if not (n_fits := improved.count() * len(self._moves())):
                 return passes
-            frontier = (
-                passes[-1]
-                .where(improves)
-                .groupBy(*search_keys, "last_ds", "n_obs", "steps")
-                .agg(
-                    F.min_by(F.struct("y", "tried", "params"), _preference()).alias("best"),
-                    F.min(_score()).alias("score_to_beat"),
-                )
-                .where(F.col("score_to_beat") > _PERFECT)
-                .select("*", "best.*")
-                .withColumn("untried", F.array_except(self._neighbours(), "tried"))
-                .withColumn("tried", F.concat("tried", "untried"))
-                .withColumn("params", F.explode("untried"))
-                .drop("best", "untried")
-            )
+            frontier = self._next_orders(improved, search_keys)
 
     def _first_orders(self, series: SeriesSet) -> DataFrame:
         stages = series.both_stages().drop("regressors")
         if self.season:
             tested = with_seasonal_differencing_order(stages, self.season)
         else:
-            tested = stages.withColumn("sd", F.lit(0))
-        d, sd = F.col("d"), F.col("sd")
-        order = {name: F.lit(0) for name in ORDER_FIELDS}
-        order |= dict(zip(self._searched, map(F.lit, self.start)))
-        order |= {"d": d, "sd": sd, "s": F.lit(self.season or series.grain.seasons[-1])}
-        order["constant"] = (d + sd < 2).cast("int")
-        return with_differencing_order(tested, self.season).select(
-            *stages.columns,
-            _as_params(order).alias("params"),
-            F.array(_as_params(order)).alias("tried"),
-            F.lit(float("inf")).alias("score_to_beat"),
+            tested = stages.withColumns(exprs(sd="0"))
+        order = dict.fromkeys(_PARAMS, 0) | dict(zip(self._searched, self.start))
+        order |= {"d": "d", "sd": "sd", "constant": "int(d + sd < 2)"}
+        order["s"] = self.season or series.grain.seasons[-1]
+        params = _as_struct(order)
+        state = named(params=params, tried=f"array({params})", score_to_beat="double('inf')")
+        return with_differencing_order(tested, self.season).select(*stages.columns, *state)
+
+    def _next_orders(self, improved: DataFrame, search_keys: list[str]) -> DataFrame:
+        best = named(
+            best=f"min_by(struct(y, tried, params), {_PREFERENCE})", score_to_beat=f"min({_SCORE})"
+        )
+        return (
+            improved.groupBy(*search_keys, "last_ds", "n_obs", "steps")
+            .agg(*best)
+            .where(f"score_to_beat > {_PERFECT}")
+            .select("*", "best.*")
+            .withColumns(exprs(untried=f"array_except({self._neighbours()}, tried)"))
+            .withColumns(exprs(tried="concat(tried, untried)"))
+            .withColumn("params", F.explode("untried"))
+            .drop("best", "untried")
         )
 
     @property
@@ -123,35 +122,21 @@ class StepwiseSearch(Family):
         return ("p", "q", "sp", "sq") if self.season else ("p", "q")
 
     def _moves(self) -> list[dict[str, int]]:
-        stay = dict.fromkeys([*ORDER_FIELDS, "constant"], 0)
         pairs = zip(self._searched[::2], self._searched[1::2])
         changes = [change for change in product((-1, 0, 1), repeat=2) if any(change)]
         moves = [dict(zip(pair, change)) for pair in pairs for change in changes]
-        return [stay | move for move in (*moves, {"constant": -1}, {"constant": 1})]
-
-    def _neighbours(self) -> Column:
-        moves = self._moves()
-
-        def moved(move: Column) -> Column:
-            order = {name: F.col("params")[name] + move["params"][name] for name in moves[0]}
-            limits = dict(zip(self._searched, self.highest))
-            limits["constant"] = (order["d"] + order["sd"] < 2).cast("int")
-            allowed = F.lit(True)
-            for name, limit in limits.items():
-                allowed &= order[name].between(0, limit)
-            return F.when(allowed, _as_params(order))
-
-        return F.array_compact(F.transform(candidate_array(dict(enumerate(moves))), moved))
-
-
-def _as_params(order: dict[str, Column]) -> Column:
-    return F.struct(*(value.alias(name) for name, value in order.items()))
-
-
-def _score() -> Column:
-    """AIC; minus infinity for a perfect fit and null for a failed one."""
-    return F.when(F.isnull("error"), F.coalesce("aic", F.lit(_PERFECT)))
+        moves += [{"constant": -1}, {"constant": 1}]
+        return [dict.fromkeys(_PARAMS, 0) | move for move in moves]
+
+    def _neighbours(self) -> str:
+        moves = ", ".join(map(_as_struct, self._moves()))
+        moved = _as_struct({name: f"params.{name} + move.{name}" for name in _PARAMS})
+        limits = dict(zip(self._searched, self.highest), constant="int(near.d + near.sd < 2)")
+        allowed = " AND ".join(
+            f"near.{name} >= 0 AND near.{name} <= {limit}" for name, limit in limits.items()
+        )
+        return f"filter(transform(array({moves}), move -> {moved}), near -> {allowed})"
 
 
-def _preference() -> Column:
-    return F.struct(F.isnotnull("error"), _score(), "search_pass", "params")
+def _as_struct(fields: dict[str, int | str]) -> str:
+    return f"struct({', '.join(f'{value} AS {name}' for name, value in fields.items())})"

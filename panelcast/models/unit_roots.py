@@ -8,10 +8,11 @@ from collections.abc import Sequence
 from itertools import pairwise
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions.arrays import difference
+from panelcast.functions.sql import exprs, named
 from panelcast.kernels.regression import first_slope_tests
 from panelcast.models.fitting import as_arrays
 
@@ -20,6 +21,9 @@ ADF_CRITICAL_VALUES = ((25, -3.60), (50, -3.50), (100, -3.45), (250, -3.43), (50
 MAX_DIFFERENCES = 2
 OCSB_MAX_LAGS = 3
 
+# Whole cents difference exactly, so a straight line leaves no noise to be tested.
+_CENTS = "transform(slice(y, 1, n_obs), amount -> rint(amount * 100))"
+
 
 def with_differencing_order(stages: DataFrame, season: int | None = None) -> DataFrame:
     """Add ``d`` by repeated augmented Dickey-Fuller tests on the first ``n_obs`` values of ``y``.
@@ -28,29 +32,22 @@ def with_differencing_order(stages: DataFrame, season: int | None = None) -> Dat
     ``critical_value`` belong to the last test. Given a ``season``, rows whose ``sd`` is 1 are
     differenced seasonally first.
     """
-    values = _cents()
-    if season:
-        values = F.when(F.col("sd") == 1, difference(values, season)).otherwise(values)
+    values = f"if(sd = 1, {difference(_CENTS, season)}, {_CENTS})" if season else _CENTS
     levels = [f"_differenced_{d}" for d in range(MAX_DIFFERENCES + 1)]
     frame = stages
     for level in levels:
-        frame, values = frame.withColumn(level, values), difference(F.col(level))
-    frame = _with_regressions(frame, [_adf_table(F.col(level)) for level in levels])
-    tests = [
-        F.struct(
-            F.lit(d).alias("d"),
-            F.col("_regressions")[d]["ratio"].alias("statistic"),
-            _adf_critical_value(F.array_size(level) - 1).alias("critical_value"),
-        )
+        frame, values = frame.withColumn(level, F.expr(values)), difference(level)
+    tests = ", ".join(
+        f"""struct({d} AS d, _regressions[{d}].ratio AS statistic,
+                   {_adf_critical_value(f"size({level}) - 1")} AS critical_value)"""
         for d, level in enumerate(levels)
-    ]
-
-    def is_last(test: Column) -> Column:
-        has_unit_root = F.coalesce(test["statistic"] > test["critical_value"], F.lit(False))
-        return ~has_unit_root | (test["d"] == MAX_DIFFERENCES)
-
-    last = F.filter(F.array(*tests), is_last)[0]
-    return frame.withColumn("_last", last).select(*stages.columns, "_last.*")
+    )
+    goes_on = f"test.d < {MAX_DIFFERENCES} AND (test.statistic > test.critical_value) <=> true"
+    return (
+        _with_regressions(frame, [_adf_table(level) for level in levels])
+        .withColumns(exprs(_last=f"filter(array({tests}), test -> NOT ({goes_on}))[0]"))
+        .select(*stages.columns, "_last.*")
+    )
 
 
 def with_seasonal_differencing_order(stages: DataFrame, season: int) -> DataFrame:
@@ -59,69 +56,58 @@ def with_seasonal_differencing_order(stages: DataFrame, season: int) -> DataFram
     It is 1 if a seasonal unit root is not rejected, and 0 if it is or if the test is undefined,
     as it is with fewer than three full seasons. AIC chooses the ``n_lags`` of the regression.
     """
-    frame = stages.withColumn("_values", _cents()).withColumns(
-        {"_plain": difference(F.col("_values")), "_seasonal": difference(F.col("_values"), season)}
+    n_rows = f"if(n_obs >= {3 * season}, n_obs - {season + 1 + OCSB_MAX_LAGS}, 0)"
+    frame = (
+        stages.withColumns(exprs(_cents=_CENTS, _n_rows=n_rows))
+        .withColumns(exprs(_plain=difference("_cents"), _seasonal=difference("_cents", season)))
+        .withColumns(exprs(_both=difference("_seasonal")))
     )
-    frame = frame.withColumn("_both", difference(F.col("_seasonal")))
-    is_testable = F.col("n_obs") >= 3 * season
-    n_rows = F.when(is_testable, F.array_size("_both") - OCSB_MAX_LAGS).otherwise(0)
-    fixed = [
-        _lagged(F.col(name), lag, n_rows)
-        for name, lag in (("_both", 0), ("_plain", season), ("_seasonal", 1))
-    ]
-    lags = [_lagged(F.col("_both"), lag, n_rows) for lag in range(1, OCSB_MAX_LAGS + 1)]
-    frame = _with_regressions(frame, [F.array(*fixed, *lags[:n]) for n in range(len(lags) + 1)])
-
-    def with_aic(regression: Column, n_lags: Column) -> Column:
-        aic = n_rows * F.log(regression["rss"]) + 2 * n_lags
-        described = F.struct(aic, n_lags.alias("n_lags"), regression["ratio"].alias("ratio"))
-        return F.when(aic.isNotNull(), described)
-
-    critical_value = _ocsb_critical_value(season)
-    return frame.withColumn("_best", F.array_min(F.transform("_regressions", with_aic))).select(
-        *stages.columns,
-        F.when(F.col("_best.ratio") >= critical_value, 1).otherwise(0).alias("sd"),
-        F.col("_best.ratio").alias("seasonal_statistic"),
-        F.lit(critical_value).alias("seasonal_critical_value"),
-        F.col("_best.n_lags"),
+    terms = [("_both", 0), ("_plain", season), ("_seasonal", 1)]
+    tables = []
+    for n_lags in range(OCSB_MAX_LAGS + 1):
+        rows = (_lagged(name, str(lag), "_n_rows") for name, lag in terms)
+        tables.append(f"array({', '.join(rows)})")
+        terms.append(("_both", n_lags + 1))
+    best = """array_min(transform(_regressions, (fit, n_lags) -> if(
+        fit.rss IS NULL, NULL,
+        struct(_n_rows * ln(fit.rss) + 2 * n_lags AS aic, n_lags AS n_lags, fit.ratio AS ratio))))"""
+    critical_value = f"{_ocsb_critical_value(season)}D"
+    results = named(
+        sd=f"if(_best.ratio >= {critical_value}, 1, 0)",
+        seasonal_statistic="_best.ratio",
+        seasonal_critical_value=critical_value,
+        n_lags="_best.n_lags",
     )
+    tested = _with_regressions(frame, tables).withColumns(exprs(_best=best))
+    return tested.select(*stages.columns, *results)
 
 
-def _cents() -> Column:
-    """Whole cents difference exactly, so a straight line leaves no noise to be tested."""
-    return F.transform(F.slice("y", 1, F.col("n_obs")), lambda value: F.rint(value * 100))
-
-
-def _lagged(values: Column, lag: Column | int, length: Column) -> Column:
+def _lagged(values: str, lag: str, length: str) -> str:
     """The ``length`` values that end ``lag`` places before the end."""
-    length = F.greatest(length, F.lit(0))
-    return F.slice(values, F.greatest(F.array_size(values) - lag - length + 1, F.lit(1)), length)
+    return f"slice({values}, greatest(size({values}) - ({lag}) - {length} + 1, 1), {length})"
 
 
-def _adf_table(values: Column) -> Column:
+def _adf_table(values: str) -> str:
     """Changes, then their regressors: the previous value, a constant, a trend, earlier changes."""
-    n_changes = F.array_size(values) - 1
-    n_lags = F.greatest(F.floor(F.cbrt(n_changes + 0.5)).cast("int"), F.lit(1))
-    n_rows = n_changes - n_lags
-
-    def changes(lag: Column | int) -> Column:
-        later, earlier = _lagged(values, lag, n_rows), _lagged(values, lag + 1, n_rows)
-        return F.zip_with(later, earlier, lambda new, old: new - old)
-
-    previous = _lagged(values, 1, n_rows)
-    trend = F.transform(previous, lambda _, index: index.cast("double"))
-    return F.concat(
-        F.array(changes(0), previous, F.array_repeat(F.lit(1.0), n_rows), trend),
-        F.transform(F.sequence(F.lit(1), n_lags), changes),
+    n_lags = f"greatest(int(cbrt(size({values}) - 0.5D)), 1)"
+    n_rows = f"greatest(size({values}) - 1 - {n_lags}, 0)"
+    previous, changes = _lagged(values, "1", n_rows), difference(values)
+    return f"""concat(
+        array(
+            {_lagged(changes, "0", n_rows)},
+            {previous},
+            array_repeat(1D, {n_rows}),
+            transform({previous}, (level, time_index) -> double(time_index))),
+        transform(sequence(1, {n_lags}), back -> {_lagged(changes, "back", n_rows)}))"""
+
+
+def _adf_critical_value(sample_size: str) -> str:
+    rises = (
+        f"(least(greatest({sample_size}, {low}), {high}) - {low})"
+        f" / {high - low} * ({at_high}D - ({at_low}D))"
+        for (low, at_low), (high, at_high) in pairwise(ADF_CRITICAL_VALUES)
     )
-
-
-def _adf_critical_value(sample_size: Column) -> Column:
-    value = F.lit(ADF_CRITICAL_VALUES[0][1])
-    for (low, at_low), (high, at_high) in pairwise(ADF_CRITICAL_VALUES):
-        progress = (F.least(F.greatest(sample_size, F.lit(low)), F.lit(high)) - low) / (high - low)
-        value += progress * (at_high - at_low)
-    return value
+    return " + ".join([f"{ADF_CRITICAL_VALUES[0][1]}D", *rises])
 
 
 def _ocsb_critical_value(season: int) -> float:
@@ -130,7 +116,7 @@ def _ocsb_critical_value(season: int) -> float:
     return -0.2937411 * math.exp(-0.2850853 * x - 0.05983644 * x**2) - 1.652202
 
 
-def _with_regressions(frame: DataFrame, tables: Sequence[Column]) -> DataFrame:
+def _with_regressions(frame: DataFrame, tables: Sequence[str]) -> DataFrame:
     """Add ``_regressions``, the t-ratio and residual sum of squares of each table."""
 
     @F.arrow_udf("ratio double, rss double")
@@ -139,4 +125,4 @@ def _with_regressions(frame: DataFrame, tables: Sequence[Column]) -> DataFrame:
         columns = [pa.array(values, from_pandas=True) for values in results]
         return pa.StructArray.from_arrays(columns, ["ratio", "rss"])
 
-    return frame.withColumn("_regressions", F.array(*map(solve, tables)))
+    return frame.withColumn("_regressions", F.array(*(solve(F.expr(table)) for table in tables)))

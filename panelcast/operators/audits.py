@@ -6,9 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.functions.dates import Grain
-from panelcast.functions.money import column
+from panelcast.functions.sql import column
 from panelcast.operators.postings import (
-    USABLE,
     excluded_names,
     judge_postings,
     roll_up,
@@ -36,7 +35,7 @@ def reconcile(source: DataFrame, spec: PanelSpec, excluded: DataFrame) -> DataFr
     """
     rows = judge_postings(source, spec).select(
         F.coalesce(column(spec.entity_column).cast("string"), F.lit("")).alias("series_id"),
-        F.when(F.col("posting_status") == USABLE, F.col("posting_day")).alias("day"),
+        F.when(F.col("posting_status") == "usable", F.col("posting_day")).alias("day"),
         target_cents(source, spec),
         F.lit(1).alias("n_rows"),
     )

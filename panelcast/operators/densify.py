@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.functions.dates import Grain
-from panelcast.functions.money import column
+from panelcast.functions.sql import exprs, named, quoted
 from panelcast.operators.postings import measure_names, spans, sum_each
 from panelcast.settings import PanelSpec
 
@@ -26,22 +26,18 @@ def fill_gaps(
     Other columns are repeated from the row next to the gap.
     """
     in_order = Window.partitionBy(*keys).orderBy("ds")
-    ds = F.col("ds")
-    before, after = F.lit(0), F.lit(0)
+    before, after = "0", "0"
     if "start_date" in periods.columns:
-        is_first = F.lag(ds).over(in_order).isNull()
-        before = F.when(is_first, grain.distance(ds, F.col("start_date"))).otherwise(0)
-        after = grain.distance(ds, F.col("end_date"))
-    after = F.coalesce(grain.distance(ds, F.lead(ds).over(in_order)) - 1, after)
-    is_original = F.col("_offset") == 0
+        before = f"if(_previous IS NULL, {grain.distance('ds', 'start_date')}, 0)"
+        after = grain.distance("ds", "end_date")
+    offsets = f"sequence({before}, coalesce({grain.distance('ds', '_next')} - 1, {after}))"
+    values = {name: f"if(_offset = 0, coalesce({quoted(name)}, 0), 0)" for name in measures}
+    neighbours = {"_previous": F.lag("ds").over(in_order), "_next": F.lead("ds").over(in_order)}
     return (
-        periods.withColumns({"_before": before, "_after": after})
-        .withColumn("_offset", F.explode(F.sequence("_before", "_after")))
-        .withColumns(
-            {"ds": grain.shift(ds, F.col("_offset"))}
-            | {name: F.coalesce(F.when(is_original, column(name)), F.lit(0)) for name in measures}
-        )
-        .drop("_before", "_after", "_offset")
+        periods.withColumns(neighbours)
+        .selectExpr("*", f"explode({offsets}) AS _offset")
+        .withColumns(exprs(ds=grain.shift("ds", "_offset"), **values))
+        .drop(*neighbours, "_offset")
     )
 
 
@@ -62,22 +58,19 @@ def attach_sides(target: DataFrame, sides: Sequence[DataFrame], keys: Sequence[s
     all_measures = [name for names in measures for name in names]
     days = stack(sources).repartition(*keys).groupBy(*keys, "ds").agg(*sum_each(all_measures))
 
-    series = Window.partitionBy(*keys)
-    inside = []
+    series, limits, inside = Window.partitionBy(*keys), {}, []
     for index, names in enumerate(measures):
-        posted = F.when(column(names[0]).isNotNull(), F.col("ds"))
-        first, last = f"_first_{index}", f"_last_{index}"
-        days = days.withColumns({first: F.min(posted).over(series), last: F.max(posted).over(series)})
-        inside.append(F.col("ds").between(F.col(first), F.col(last)))
-    return fill_gaps(days.where(inside[0]), keys, Grain.DAILY, all_measures).select(
-        *keys,
-        "ds",
-        *(
-            F.when(covered, column(name)).alias(name)
-            for covered, names in zip(inside, measures)
-            for name in names
-        ),
-    )
+        posted = F.expr(f"if({quoted(names[0])} IS NULL, NULL, ds)")
+        limits[f"_first_{index}"] = F.min(posted).over(series)
+        limits[f"_last_{index}"] = F.max(posted).over(series)
+        inside.append(f"ds BETWEEN _first_{index} AND _last_{index}")
+    values = {
+        name: f"if({covered}, {quoted(name)}, NULL)"
+        for covered, names in zip(inside, measures)
+        for name in names
+    }
+    filled = fill_gaps(days.withColumns(limits).where(inside[0]), keys, Grain.DAILY, all_measures)
+    return filled.select(*keys, "ds", *named(**values))
 
 
 def densify_with_total(daily_sums: DataFrame, spec: PanelSpec) -> DataFrame:
@@ -87,11 +80,8 @@ def densify_with_total(daily_sums: DataFrame, spec: PanelSpec) -> DataFrame:
     openings and closings, not from the filled rows. ``daily_sums`` is read three times.
     """
     measures = measure_names(daily_sums, spec.keys)
-    openings = spans(daily_sums, spec.keys).select(
-        *spec.scope,
-        F.stack(F.lit(2), "first_day", F.lit(1), F.date_add("last_day", 1), F.lit(-1)).alias(
-            "ds", "_opened"
-        ),
+    openings = spans(daily_sums, spec.keys).selectExpr(
+        *spec.scope, "stack(2, first_day, 1, date_add(last_day, 1), -1) AS (ds, _opened)"
     )
     so_far = Window.partitionBy(*spec.keys).orderBy("ds")
     changes = (
@@ -102,6 +92,6 @@ def densify_with_total(daily_sums: DataFrame, spec: PanelSpec) -> DataFrame:
         .withColumn("n_entities", F.sum("_opened").over(so_far))
         .drop("_opened")
     )
-    total = fill_gaps(changes, spec.keys, Grain.DAILY, measures).where(F.col("n_entities") > 0)
+    total = fill_gaps(changes, spec.keys, Grain.DAILY, measures).where("n_entities > 0")
     members = densify(daily_sums.where(F.col("series_id") != spec.total_name), spec.keys)
     return members.withColumn("n_entities", F.lit(1).cast("long")).unionByName(total)

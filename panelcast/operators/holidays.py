@@ -1,9 +1,10 @@
 """US holidays, and how many of each class fall in a period."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.functions.dates import FIRST_YEAR, LAST_YEAR, Grain
+from panelcast.functions.sql import exprs, named
 
 # US federal holidays: name, class, month, day and weekday. Without a weekday the date is fixed;
 # with one, the holiday is the first such weekday on or after that day.
@@ -25,64 +26,50 @@ HOLIDAY_COLUMNS = tuple(f"{kind}_holiday" for kind in HOLIDAY_CLASSES)
 _YEARS_AHEAD = 100
 
 
-def holidays_in(years: DataFrame) -> DataFrame:
-    """``ds``, ``holiday_name`` and ``holiday_class`` for each value of the column ``year``.
+def all_holidays(spark: SparkSession) -> DataFrame:
+    """``ds``, ``holiday_name`` and ``holiday_class`` for every year that a series can reach.
 
-    A holiday on a weekend adds an ``observed`` row on the nearest weekday. For New Year that can
-    be 31 December of the year before.
+    A holiday on a weekend adds an ``observed`` row on the nearest weekday; for New Year that can
+    be 31 December. The range of years is fixed, so there are under 8,000 rows whatever the data.
     """
-    ds = F.col("ds")
-    stand_in = F.when(F.weekday(ds) == 5, F.date_sub(ds, 1)).when(
-        F.weekday(ds) == 6, F.date_add(ds, 1)
-    )
-    both = F.stack(F.lit(2), ds, "holiday_class", stand_in, F.lit("observed"))
+    rules = ", ".join(_holiday(*rule) for rule in HOLIDAYS)
+    stand_in = "CASE weekday(ds) WHEN 5 THEN date_sub(ds, 1) WHEN 6 THEN date_add(ds, 1) END"
+    both = f"stack(2, ds, holiday_class, {stand_in}, 'observed') AS (ds, holiday_class)"
     return (
-        years.select(F.inline(F.array(*(_holiday(*rule) for rule in HOLIDAYS))))
-        .select("holiday_name", both.alias("ds", "holiday_class"))
-        .where(ds.isNotNull())
+        spark.range(FIRST_YEAR - 1, LAST_YEAR + _YEARS_AHEAD, numPartitions=1)
+        .selectExpr("int(id) AS year")
+        .selectExpr(f"stack({len(HOLIDAYS)}, {rules}) AS (ds, holiday_name, holiday_class)")
+        .selectExpr("holiday_name", both)
+        .where("ds IS NOT NULL")
         .select("ds", "holiday_name", "holiday_class")
     )
 
 
 def calendar_for(bounds: DataFrame) -> DataFrame:
     """The holidays from the first kept year of any series through the year after the last."""
-    reach = bounds.agg(
-        F.year(F.min("start_date")).alias("first"), (F.year(F.max("end_date")) + 1).alias("last")
-    )
-    years = reach.select(F.struct("first", "last")).scalar()
-    return _all_holidays(bounds.sparkSession).where(
-        F.year("ds").between(years["first"], years["last"])
-    )
+    years = bounds.selectExpr("array(year(min(start_date)), year(max(end_date)) + 1)").scalar()
+    return all_holidays(bounds.sparkSession).where(F.year("ds").between(years[0], years[1]))
 
 
 def with_holiday_counts(periods: DataFrame, grain: Grain, count_observed: bool = True) -> DataFrame:
     """Add the number of minor, major and observed holidays in the period that ends on ``ds``."""
-    calendar = _all_holidays(periods.sparkSession)
+    calendar = all_holidays(periods.sparkSession)
     if not count_observed:
-        calendar = calendar.where(F.col("holiday_class") != "observed")
-    counts = calendar.groupBy(grain.period_end(F.col("ds")).alias("_holiday_period")).agg(
-        *(
-            F.count_if(F.col("holiday_class") == kind).cast("int").alias(name)
-            for kind, name in zip(HOLIDAY_CLASSES, HOLIDAY_COLUMNS)
-        )
-    )
-    # The calendar covers a fixed range of years: under 8,000 rows, whatever the data.
+        calendar = calendar.where("holiday_class != 'observed'")
+    tallies = {
+        name: f"int(count_if(holiday_class = '{kind}'))"
+        for kind, name in zip(HOLIDAY_CLASSES, HOLIDAY_COLUMNS)
+    }
+    counts = calendar.groupBy(*named(_period=grain.period_end("ds"))).agg(*named(**tallies))
     return (
-        periods.join(F.broadcast(counts), F.col("ds") == F.col("_holiday_period"), "left")
-        .withColumns({name: F.coalesce(name, F.lit(0)) for name in HOLIDAY_COLUMNS})
-        .drop("_holiday_period")
+        periods.join(F.broadcast(counts), F.expr("ds = _period"), "left")
+        .withColumns(exprs(**{name: f"coalesce({name}, 0)" for name in HOLIDAY_COLUMNS}))
+        .drop("_period")
     )
 
 
-def _all_holidays(spark: SparkSession) -> DataFrame:
-    years = spark.range(FIRST_YEAR - 1, LAST_YEAR + _YEARS_AHEAD, numPartitions=1)
-    return holidays_in(years.select(F.col("id").cast("int").alias("year")))
-
-
-def _holiday(name: str, kind: str, month: int, day: int, weekday: str | None) -> Column:
-    ds = F.make_date("year", F.lit(month), F.lit(day))
+def _holiday(name: str, kind: str, month: int, day: int, weekday: str | None) -> str:
+    ds = f"make_date(year, {month}, {day})"
     if weekday:
-        ds = F.next_day(F.date_sub(ds, 1), weekday)
-    return F.struct(
-        ds.alias("ds"), F.lit(name).alias("holiday_name"), F.lit(kind).alias("holiday_class")
-    )
+        ds = f"next_day(date_sub({ds}, 1), '{weekday}')"
+    return f"{ds}, '{name}', '{kind}'"

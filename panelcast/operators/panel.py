@@ -7,12 +7,13 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.functions.money import column, in_dollars
+from panelcast.functions.money import in_dollars
+from panelcast.functions.sql import column
 from panelcast.operators.holidays import with_holiday_counts
 from panelcast.operators.postings import measure_names, spans
 from panelcast.operators.profile import summarize
 from panelcast.operators.series import SeriesSet, pack_series
-from panelcast.operators.trimming import ELIGIBLE, kept_periods, series_bounds, with_eligibility
+from panelcast.operators.trimming import kept_periods, series_bounds, with_eligibility
 from panelcast.settings import EVERY, ForecastSpec, PanelSpec
 from panelcast.workspace import materialize
 
@@ -38,7 +39,7 @@ class Panel(ABC):
 
     def eligible(self, selection: str = EVERY) -> DataFrame:
         """The selected rows of the roster that have enough history and reach the latest month."""
-        return self.roster.where(F.col("eligible") & is_selected(selection))
+        return self.roster.where("eligible").where(is_selected(selection))
 
     def series(
         self,
@@ -48,7 +49,7 @@ class Panel(ABC):
     ) -> SeriesSet:
         """Some rows of the roster, by default the eligible ones, packed for modelling."""
         periods = self.history(self.eligible() if chosen is None else chosen)
-        return pack_series(periods, self.spec.saved_keys, self.spec, spec, holidays)
+        return pack_series(periods, self.spec, spec, holidays)
 
 
 @dataclass(frozen=True)
@@ -71,8 +72,8 @@ class Prepared(Panel):
 
     @property
     def roster(self) -> DataFrame:
-        kept = self.bounds.where(F.isnotnull("end_date"))
-        return kept.withColumn("eligible", F.col("status") == ELIGIBLE)
+        kept = self.bounds.where("end_date IS NOT NULL")
+        return kept.selectExpr("*", "status = 'eligible' AS eligible")
 
     def periods(self, chosen: DataFrame | None = None) -> DataFrame:
         """The gap-free periods, in cents, of some or all rows of the roster."""

@@ -12,44 +12,38 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, NumericType
 
 from panelcast.functions.dates import Grain, to_day
-from panelcast.functions.money import CENTS, column, to_cents
+from panelcast.functions.money import CENTS, to_cents
+from panelcast.functions.sql import column, named, quoted
 from panelcast.settings import PanelSpec
 
-USABLE = "usable"
-
 
 def judge_postings(source: DataFrame, spec: PanelSpec) -> DataFrame:
     """Add ``posting_day`` and ``posting_status``: ``no_entity``, ``bad_date`` or ``usable``."""
     day = to_day(column(spec.date_column), source.schema[spec.date_column].dataType)
-    named = F.lit(True)
-    for name in (spec.entity_column, *spec.split_columns):
-        named &= column(name).isNotNull() & (column(name).cast("string") != "")
-    status = (
-        F.when(~named, "no_entity").when(F.isnull("posting_day"), "bad_date").otherwise(USABLE)
-    )
+    entity = map(quoted, (spec.entity_column, *spec.split_columns))
+    unnamed = " OR ".join(f"{name} IS NULL OR string({name}) = ''" for name in entity)
+    status = f"""CASE WHEN {unnamed} THEN 'no_entity'
+                      WHEN posting_day IS NULL THEN 'bad_date'
+                      ELSE 'usable' END"""
     # As a generated column the day is parsed once; a plain one is parsed again by each filter.
     dated = source.withColumn("posting_day", F.explode(F.array(day)))
-    return dated.withColumn("posting_status", status)
+    return dated.withColumn("posting_status", F.expr(status))
 
 
 def rejected_postings(source: DataFrame, spec: PanelSpec) -> DataFrame:
     """The rows that cannot be used, unchanged, with the reason in ``posting_status``."""
-    return judge_postings(source, spec).where(F.col("posting_status") != USABLE).drop("posting_day")
+    return judge_postings(source, spec).where("posting_status != 'usable'").drop("posting_day")
 
 
 def usable_postings(source: DataFrame, spec: PanelSpec, *columns: Column | str) -> DataFrame:
     """The series keys, the ``day`` and the given columns of every usable row."""
-    return (
-        judge_postings(source, spec)
-        .where(F.col("posting_status") == USABLE)
-        .select(
-            *spec.scope,
-            column(spec.entity_column).cast("string").alias("series_id"),
-            *(column(name).cast("string") for name in spec.split_columns),
-            F.col("posting_day").alias("day"),
-            *columns,
-        )
+    roles = named(
+        series_id=f"string({quoted(spec.entity_column)})",
+        **{name: f"string({quoted(name)})" for name in spec.split_columns},
+        day="posting_day",
     )
+    usable = judge_postings(source, spec).where("posting_status = 'usable'")
+    return usable.select(*spec.scope, *roles, *columns)
 
 
 def target_cents(source: DataFrame, spec: PanelSpec) -> Column:
@@ -96,28 +90,23 @@ def measure_names(frame: DataFrame, keys: Sequence[str]) -> list[str]:
 
 def sum_each(names: Sequence[str]) -> list[Column]:
     """Aggregates that sum each column under its own name."""
-    return [F.sum(column(name)).alias(name) for name in names]
+    return named(**{name: f"sum({quoted(name)})" for name in names})
 
 
 def roll_up(rows: DataFrame, keys: Sequence[str], grain: Grain) -> DataFrame:
     """Sum postings, or finer sums, by period. ``ds`` ends the period or, if sooner, the month."""
-    first, last = _day_columns(rows)
-    end = grain.period_end(F.col(first))
+    day = "day" if "day" in rows.columns else "first_day"
+    end = grain.period_end(day)
     if grain is Grain.WEEKLY:
-        end = F.least(end, F.last_day(first))
-    return rows.groupBy(*keys, end.alias("ds")).agg(
-        F.min(first).alias("first_day"),
-        F.max(last).alias("last_day"),
-        *sum_each(measure_names(rows, keys)),
-    )
+        end = f"least({end}, last_day({day}))"
+    return spans(rows, [*keys, *named(ds=end)], *sum_each(measure_names(rows, keys)))
 
 
-def spans(rows: DataFrame, keys: Sequence[str], *more: Column) -> DataFrame:
-    """The ``first_day`` and ``last_day`` of each series in postings or sums."""
-    first, last = _day_columns(rows)
-    return rows.groupBy(*keys).agg(
-        *more, F.min(first).alias("first_day"), F.max(last).alias("last_day")
-    )
+def spans(rows: DataFrame, keys: Sequence[Column | str], *more: Column) -> DataFrame:
+    """The ``first_day`` and ``last_day`` of each group of postings or sums, and ``more``."""
+    first, last = ("day", "day") if "day" in rows.columns else ("first_day", "last_day")
+    extremes = named(first_day=f"min({first})", last_day=f"max({last})")
+    return rows.groupBy(*keys).agg(*more, *extremes)
 
 
 def within_spans(daily_sums: DataFrame, series_spans: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -125,14 +114,14 @@ def within_spans(daily_sums: DataFrame, series_spans: DataFrame, keys: Sequence[
     limits = series_spans.withColumnsRenamed({"first_day": "start_date", "last_day": "end_date"})
     return (
         daily_sums.join(limits, list(keys))
-        .where(F.col("ds").between(F.col("start_date"), F.col("end_date")))
+        .where("ds BETWEEN start_date AND end_date")
         .drop("start_date", "end_date")
     )
 
 
 def excluded_names(excluded: DataFrame, spec: PanelSpec) -> DataFrame:
     """The distinct entities of a table of exclusions, as ``series_id``."""
-    return excluded.select(column(spec.entity_column).cast("string").alias("series_id")).distinct()
+    return excluded.select(*named(series_id=f"string({quoted(spec.entity_column)})")).distinct()
 
 
 def without_excluded(sums: DataFrame, spec: PanelSpec, excluded: DataFrame | None) -> DataFrame:
@@ -144,10 +133,6 @@ def without_excluded(sums: DataFrame, spec: PanelSpec, excluded: DataFrame | Non
     return sums
 
 
-def _day_columns(rows: DataFrame) -> tuple[str, str]:
-    return ("day", "day") if "day" in rows.columns else ("first_day", "last_day")
-
-
 def _numeric_type(source: DataFrame, name: str) -> NumericType:
     data_type = source.schema[name].dataType
     if not isinstance(data_type, NumericType):

@@ -6,9 +6,10 @@ which doubles hold exactly, so a value on a fence is never pushed across it by r
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelcast.functions.sql import exprs, named
 from panelcast.operators.joins import join_group_facts
 from panelcast.operators.quantiles import exact_quantiles
 from panelcast.settings import PanelSpec
@@ -17,95 +18,82 @@ from panelcast.workspace import materialize
 QUARTILES = {"q25_cents": 0.25, "q75_cents": 0.75}
 FENCE_WIDTHS = {"1_5": 1.5, "2_0": 2.0}
 
-
-def fence_columns() -> dict[str, Column]:
-    """The interquartile range and both pairs of fences, from the two quartile columns."""
-    q25, q75 = map(F.col, QUARTILES)
-    columns = {"iqr_cents": q75 - q25}
-    for name, width in FENCE_WIDTHS.items():
-        columns[f"lower_{name}_cents"] = q25 - width * (q75 - q25)
-        columns[f"upper_{name}_cents"] = q75 + width * (q75 - q25)
-    return columns
+# Exact, and safe in one task: a series has at most one value per calendar period.
+_SERIES_QUARTILES = "percentile(y_cents, array(0.25D, 0.75D))"
 
 
 def with_fences(frame: DataFrame) -> DataFrame:
     """Replace the two-element array ``quartiles`` with named quartiles and their fences."""
-    named = {name: F.col("quartiles")[index] for index, name in enumerate(QUARTILES)}
-    return frame.withColumns(named).withColumns(fence_columns()).drop("quartiles")
+    fences = {}
+    for name, width in FENCE_WIDTHS.items():
+        fences[f"lower_{name}_cents"] = f"q25_cents - {width}D * iqr_cents"
+        fences[f"upper_{name}_cents"] = f"q75_cents + {width}D * iqr_cents"
+    quartiles = exprs(
+        q25_cents="quartiles[0]", q75_cents="quartiles[1]", iqr_cents="quartiles[1] - quartiles[0]"
+    )
+    return frame.withColumns(quartiles).withColumns(exprs(**fences)).drop("quartiles")
 
 
-def is_outside(cents: Column, fence: str) -> Column:
+def is_outside(cents: str, fence: str) -> str:
     """Whether a value lies strictly outside the pair of fences called ``fence``."""
-    return ~cents.between(F.col(f"lower_{fence}_cents"), F.col(f"upper_{fence}_cents"))
+    return f"({cents} < lower_{fence}_cents OR {cents} > upper_{fence}_cents)"
 
 
-def size_class(total_cents: Column) -> Column:
+def size_class(total_cents: str) -> str:
     """``Small`` up to the first quartile, else ``Large`` from the third, else ``Medium``."""
-    q25, q75 = map(F.col, QUARTILES)
-    return F.when(total_cents <= q25, "Small").when(total_cents >= q75, "Large").otherwise("Medium")
+    return f"""CASE WHEN {total_cents} <= q25_cents THEN 'Small'
+                    WHEN {total_cents} >= q75_cents THEN 'Large'
+                    ELSE 'Medium' END"""
 
 
 def series_fences(periods: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each series' number of periods, exact quartiles and outlier fences."""
-    return with_fences(
-        periods.groupBy(*keys).agg(F.count("*").alias("n_periods"), _quartiles().alias("quartiles"))
-    )
+    statistics = named(n_periods="count(*)", quartiles=_SERIES_QUARTILES)
+    return with_fences(periods.groupBy(*keys).agg(*statistics))
 
 
 def unusual_periods(periods: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The periods that are negative or outside their series' inner fences."""
-    y = F.col("y_cents")
-    side = F.when(y < F.col("lower_1_5_cents"), "low").when(y > F.col("upper_1_5_cents"), "high")
+    quartiles = F.expr(_SERIES_QUARTILES).over(Window.partitionBy(*keys))
+    flags = named(
+        side="""CASE WHEN y_cents < lower_1_5_cents THEN 'low'
+                     WHEN y_cents > upper_1_5_cents THEN 'high'
+                     ELSE 'inside' END""",
+        beyond_2_0=is_outside("y_cents", "2_0"),
+        is_negative="y_cents < 0",
+    )
     return (
-        with_fences(periods.withColumn("quartiles", _quartiles().over(Window.partitionBy(*keys))))
-        .where((y < 0) | is_outside(y, "1_5"))
-        .select(
-            *keys,
-            "ds",
-            y,
-            side.otherwise("inside").alias("side"),
-            is_outside(y, "2_0").alias("beyond_2_0"),
-            (y < 0).alias("is_negative"),
-        )
+        with_fences(periods.withColumn("quartiles", quartiles))
+        .select(*keys, "ds", "y_cents", *flags)
+        .where("is_negative OR side != 'inside'")
     )
 
 
 def summarize(periods: DataFrame, spec: PanelSpec) -> DataFrame:
     """One profile row per series. ``periods`` carries each series' dates and month counts."""
-    described = ["start_date", "end_date", "months_missing", "n_months"]
-    totals = periods.groupBy(*spec.saved_keys, *described).agg(
-        F.sum("y_cents").alias("total_cents"),
-        F.count_if(F.col("y_cents") < 0).alias("negative_count"),
-        _quartiles().alias("quartiles"),
-        F.collect_list("y_cents").alias("values"),
+    described = [*spec.saved_keys, "start_date", "end_date", "months_missing"]
+    statistics = named(
+        total_cents="sum(y_cents)",
+        negative_count="count_if(y_cents < 0)",
+        quartiles=_SERIES_QUARTILES,
+        amounts="collect_list(y_cents)",
     )
-    outliers = {f"outliers_{fence}": _count_outside(fence) for fence in FENCE_WIDTHS}
+    outliers = {
+        f"outliers_{fence}": f"bigint(size(filter(amounts, y -> {is_outside('y', fence)})))"
+        for fence in FENCE_WIDTHS
+    }
     series = materialize(
-        with_fences(totals)
-        .withColumns(outliers)
-        .select(*spec.saved_keys, *described, "total_cents", "negative_count", *outliers)
+        with_fences(periods.groupBy(*described, "n_months").agg(*statistics)).select(
+            *described, "n_months", "total_cents", "negative_count", *named(**outliers)
+        )
     )
     size_quartiles = exact_quantiles(series, "total_cents", QUARTILES, spec.scope)
-    total_value = F.col("total_cents") / 100
-    return join_group_facts(series, size_quartiles, spec.scope, "n_values").select(
-        *spec.saved_keys,
-        "start_date",
-        "end_date",
-        "months_missing",
-        total_value.alias("total_value"),
-        (total_value / (F.year("end_date") - F.year("start_date") + 1)).alias("yearly_mean"),
-        size_class(F.col("total_cents")).alias("size_class"),
-        "n_months",
-        (F.col("n_months") >= spec.min_months).alias("valid"),
-        "negative_count",
-        *outliers,
+    profile = named(
+        total_value="total_cents / 100",
+        yearly_mean="total_cents / 100 / (year(end_date) - year(start_date) + 1)",
+        size_class=size_class("total_cents"),
+        n_months="n_months",
+        valid=f"n_months >= {spec.min_months:d}",
     )
-
-
-def _quartiles() -> Column:
-    """Exact, and safe in one task: a series has at most one value per calendar period."""
-    return F.percentile("y_cents", list(QUARTILES.values()))
-
-
-def _count_outside(fence: str) -> Column:
-    return F.array_size(F.filter("values", lambda cents: is_outside(cents, fence))).cast("long")
+    sized = join_group_facts(series, size_quartiles, spec.scope, "n_values")
+    return sized.select(*described, *profile, "negative_count", *outliers)

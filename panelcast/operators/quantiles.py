@@ -2,9 +2,10 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelcast.functions.sql import named
 from panelcast.operators.joins import join_group_facts
 
 
@@ -22,42 +23,29 @@ def exact_quantiles(
     above it are skipped, so no more than about ``10 / accuracy`` of a group is ever sorted.
     ``rows`` is read twice; the result does not depend on ``accuracy``.
     """
-    rows = rows.select(*keys, F.col(value).alias("value")).where(F.col("value").isNotNull())
+    rows = rows.select(*keys, *named(value=value)).where("value IS NOT NULL")
     margin = 4 / accuracy
-    edges = [min(max(share + side * margin, 0.0), 1.0) for share in shares.values() for side in (-1, 1)]
-    sketch = rows.groupBy(*keys).agg(
-        F.count("*").alias("n_values"),
-        F.when(F.count("*") > accuracy, F.percentile_approx("value", edges, accuracy)).alias("edges"),
-    )
-    brackets = [
-        F.struct(
-            F.lit(name).alias("quantile"),
-            F.col("edges")[2 * index].alias("lower"),
-            F.col("edges")[2 * index + 1].alias("upper"),
-        )
-        for index, name in enumerate(shares)
-    ]
+    edges = ", ".join(f"{max(p - margin, 0)}D, {min(p + margin, 1)}D" for p in shares.values())
+    estimates = f"percentile_approx(value, array({edges}), {accuracy})"
+    sketch = named(n_values="count(*)", edges=f"if(count(*) > {accuracy}, {estimates}, NULL)")
+    brackets = ", ".join(f"{i}, edges[{2 * i}], edges[{2 * i + 1}]" for i in range(len(shares)))
+    so_far = Window.partitionBy(*keys, "wanted").orderBy("value")
     ranked = (
-        join_group_facts(rows, sketch, keys, "n_values")
-        .select(*keys, "n_values", "value", F.inline(F.array(*brackets)))
-        .where(F.col("upper").isNull() | (F.col("value") <= F.col("upper")))
-        .groupBy(*keys, "n_values", "quantile", F.greatest("value", "lower").alias("value"))
+        join_group_facts(rows, rows.groupBy(*keys).agg(*sketch), keys, "n_values")
+        .selectExpr("*", f"stack({len(shares)}, {brackets}) AS (wanted, low, high)")
+        .where("high IS NULL OR value <= high")
+        .groupBy(*keys, "n_values", "wanted", *named(value="greatest(value, low)"))
         .count()
-        .withColumn(
-            "rank", F.sum("count").over(Window.partitionBy(*keys, "quantile").orderBy("value"))
-        )
-    )
-    return ranked.groupBy(*keys, "n_values").agg(
-        *(_interpolate(name, share).alias(name) for name, share in shares.items())
+        .withColumn("rank", F.sum("count").over(so_far))
     )
+    quantiles = {name: _interpolated(i, shares[name]) for i, name in enumerate(shares)}
+    return ranked.groupBy(*keys, "n_values").agg(*named(**quantiles))
 
 
-def _interpolate(name: str, share: float) -> Column:
-    position = 1 + (F.col("n_values") - 1) * share
+def _interpolated(wanted: int, share: float) -> str:
+    position = f"(1 + (n_values - 1) * {share}D)"
     below, above = (
-        F.min(F.when((F.col("quantile") == name) & (F.col("rank") >= rank), F.col("value")))
-        for rank in (F.floor(position), F.ceil(position))
-    )
-    return F.when(below == above, below).otherwise(
-        below + (above - below) * (position - F.floor(position))
+        f"min(if(wanted = {wanted} AND rank >= {side}({position}), value, NULL))"
+        for side in ("floor", "ceil")
     )
+    return f"if({below} = {above}, {below}, {below} + ({above} - {below}) * ({position} % 1))"

@@ -6,11 +6,12 @@ A packed row is bounded by the calendar, not by the input: it has one value per
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelcast.functions.arrays import tail
 from panelcast.functions.dates import Grain
+from panelcast.functions.errors import ape
+from panelcast.functions.sql import exprs, named
 from panelcast.operators.holidays import HOLIDAY_COLUMNS, with_holiday_counts
 from panelcast.settings import ForecastSpec, PanelSpec
 from panelcast.workspace import materialize
@@ -42,69 +43,64 @@ class SeriesSet:
         return replace(self, frame=frame, count=frame.count())
 
     @property
-    def n_train(self) -> Column:
+    def n_train(self) -> str:
         """The number of periods before the holdout."""
-        return F.greatest(F.array_size("y") - self.spec.holdout, F.lit(0))
+        return f"greatest(array_size(y) - {self.spec.holdout:d}, 0)"
 
-    @property
-    def holdout_y(self) -> Column:
-        """The held-out actuals."""
-        return tail(F.col("y"), F.array_size("y") - self.n_train)
-
-    def stage(self, name: str) -> dict[str, Column]:
+    def stage(self, name: str) -> dict[str, str]:
         """How many values (``n_obs``) a stage fits and how many periods (``steps``) it predicts."""
         if name == BACKTEST:
-            return {"n_obs": self.n_train, "steps": F.lit(self.spec.holdout)}
-        return {"n_obs": F.array_size("y"), "steps": F.lit(self.spec.horizon)}
+            return {"n_obs": self.n_train, "steps": f"{self.spec.holdout:d}"}
+        return {"n_obs": "array_size(y)", "steps": f"{self.spec.horizon:d}"}
 
     def both_stages(self) -> DataFrame:
         """Two rows per series: the ``backtest`` on training periods and the ``refit`` on all."""
-        stages = [
-            F.struct(
-                F.lit(name).alias("stage"),
-                *(value.alias(field) for field, value in self.stage(name).items()),
+        rows = [f"'{name}', {', '.join(self.stage(name).values())}" for name in (BACKTEST, REFIT)]
+        return self.frame.selectExpr("*", f"stack(2, {', '.join(rows)}) AS (stage, n_obs, steps)")
+
+    def unpack(self, rows: DataFrame, predictions: str, last_ahead: int = 0) -> DataFrame:
+        """One row per element of an array that ends ``last_ahead`` periods after the series.
+
+        Adds ``yhat``, its period ``ds``, how far ``ahead`` of the series' end that is, and the
+        error ``ape``. ``y`` becomes that period's actual, null in the future.
+        """
+        return (
+            rows.selectExpr("*", f"posexplode(reverse({predictions})) AS (ahead, yhat)")
+            .withColumns(exprs(ahead=f"{last_ahead:d} - ahead"))
+            .withColumns(
+                exprs(ds=self.grain.shift("last_ds", "ahead"), y="get(y, size(y) + ahead - 1)")
             )
-            for name in (BACKTEST, REFIT)
-        ]
-        return self.frame.select("*", F.inline(F.array(*stages)))
+            .withColumns(exprs(ape=ape("y", "yhat")))
+        )
 
     def future_steps(self, rows: DataFrame, forecast: str) -> DataFrame:
         """Unpack the array ``forecast`` into rows with ``step``, ``ds`` and ``yhat``."""
-        step = F.col("_index") + 1
-        return (
-            rows.select("*", F.posexplode(forecast).alias("_index", "yhat"))
-            .withColumns({"step": step, "ds": self.grain.shift(F.col("last_ds"), step)})
-            .drop("_index")
-        )
+        return self.unpack(rows, forecast, self.spec.horizon).withColumnRenamed("ahead", "step")
 
 
 def pack_series(
-    periods: DataFrame,
-    keys: Sequence[str],
-    panel_spec: PanelSpec,
-    spec: ForecastSpec,
-    holidays: bool,
+    periods: DataFrame, panel_spec: PanelSpec, spec: ForecastSpec, holidays: bool
 ) -> SeriesSet:
     """Pack gap-free ``periods``, which have ``ds``, ``y`` and their series' ``end_date``."""
-    grain = panel_spec.grain
-    periods = periods.select(*keys, "ds", "y", grain.period_end(F.col("end_date")).alias("last_ds"))
-    fields = {"y": F.col("y")}
+    keys, grain = panel_spec.saved_keys, panel_spec.grain
+    periods = periods.select(*keys, "ds", "y", *named(last_ds=grain.period_end("end_date")))
+    fields = ["y"]
     if holidays:
-        ahead = F.when(F.col("ds") == F.col("last_ds"), spec.horizon).otherwise(0)
-        step = F.col("step")
-        periods = periods.withColumn("step", F.explode(F.sequence(F.lit(0), ahead))).withColumns(
-            {"ds": grain.shift(F.col("ds"), step), "y": F.when(step == 0, F.col("y"))}
+        steps = f"explode(sequence(0, if(ds = last_ds, {spec.horizon:d}, 0))) AS step"
+        extended = periods.selectExpr("*", steps).withColumns(
+            exprs(ds=grain.shift("ds", "step"), y="if(step = 0, y, NULL)")
+        )
+        periods = with_holiday_counts(extended, grain, panel_spec.count_observed).withColumn(
+            "regressors", F.array(*HOLIDAY_COLUMNS).cast("array<double>")
         )
-        periods = with_holiday_counts(periods, grain, panel_spec.count_observed)
-        fields["regressors"] = F.array(*HOLIDAY_COLUMNS).cast("array<double>")
-    period = F.struct("ds", *(value.alias(name) for name, value in fields.items()))
+        fields.append("regressors")
+    arrays = named(**{name: f"array_compact(periods.{name})" for name in fields})
     frame = (
         periods.groupBy(*keys, "last_ds")
-        .agg(F.sort_array(F.collect_list(period)).alias("periods"))
-        .withColumns({name: F.array_compact(F.col("periods")[name]) for name in fields})
-        .drop("periods")
+        .agg(*named(periods=f"sort_array(collect_list(struct(ds, {', '.join(fields)})))"))
+        .select(*keys, "last_ds", *arrays)
     )
-    return SeriesSet(frame, list(keys), grain, spec)
+    return SeriesSet(frame, keys, grain, spec)
 
 
 def split_holdout(periods: DataFrame, keys: Sequence[str], spec: ForecastSpec) -> DataFrame:
@@ -122,7 +118,7 @@ def split_holdout(periods: DataFrame, keys: Sequence[str], spec: ForecastSpec) -
 def future_periods(bounds: DataFrame, panel_spec: PanelSpec, spec: ForecastSpec) -> DataFrame:
     """The periods after each series' ``end_date``, by ``step``, with their holiday counts."""
     grain = panel_spec.grain
-    steps = bounds.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(spec.horizon))))
-    ds = grain.shift(grain.period_end(F.col("end_date")), F.col("step"))
-    periods = steps.select(*panel_spec.keys, "step", ds.alias("ds"))
+    steps = bounds.selectExpr("*", f"explode(sequence(1, {spec.horizon:d})) AS step")
+    ds = named(ds=grain.shift(grain.period_end("end_date"), "step"))
+    periods = steps.select(*panel_spec.keys, "step", *ds)
     return with_holiday_counts(periods, grain, panel_spec.count_observed)

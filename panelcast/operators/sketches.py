@@ -1,9 +1,12 @@
 """Approximate profiles from mergeable sketches, whose size does not grow with a group."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.functions.money import column, finite
+from panelcast.functions.money import finite
+from panelcast.functions.sql import column, named
 from panelcast.operators.joins import join_group_facts
 from panelcast.operators.postings import target_cents, usable_postings
 from panelcast.operators.profile import FENCE_WIDTHS, QUARTILES, is_outside, size_class, with_fences
@@ -17,10 +20,7 @@ def approximate_size_classes(totals: DataFrame, spec: PanelSpec) -> DataFrame:
     """Class series by ``total_value_cents`` against quartiles that are within 0.1% in rank."""
     quartiles = _sketch_quartiles(totals, "total_value_cents", spec.scope)
     return join_group_facts(totals, quartiles, spec.scope, "n_rows").select(
-        *spec.keys,
-        "total_value_cents",
-        *QUARTILES,
-        size_class(F.col("total_value_cents")).alias("size_class"),
+        *totals.columns, *QUARTILES, *named(size_class=size_class("total_value_cents"))
     )
 
 
@@ -31,17 +31,14 @@ def screen_postings(source: DataFrame, spec: PanelSpec) -> DataFrame:
     """
     priced = source.where(finite(column(spec.value_column)).isNotNull())
     amounts = usable_postings(priced, spec, target_cents(source, spec)).drop("day")
-    y = F.col("y_cents")
-    return (
-        join_group_facts(amounts, _sketch_quartiles(amounts, "y_cents", spec.keys), spec.keys, "n_rows")
-        .groupBy(*spec.keys)
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.count_if(y < 0).alias("n_negative"),
-            *(F.max(name).alias(name) for name in QUARTILES),
-            *(F.count_if(is_outside(y, name)).alias(f"outliers_{name}") for name in FENCE_WIDTHS),
-        )
+    fences = _sketch_quartiles(amounts, "y_cents", spec.keys)
+    counts = named(
+        n_rows="count(*)",
+        n_negative="count_if(y_cents < 0)",
+        **{name: f"max({name})" for name in QUARTILES},
+        **{f"outliers_{name}": f"count_if({is_outside('y_cents', name)})" for name in FENCE_WIDTHS},
     )
+    return join_group_facts(amounts, fences, spec.keys, "n_rows").groupBy(*spec.keys).agg(*counts)
 
 
 def estimate_series_counts(source: DataFrame, spec: PanelSpec, split_column: str) -> DataFrame:
@@ -67,7 +64,7 @@ def estimate_series_counts(source: DataFrame, spec: PanelSpec, split_column: str
     )
 
 
-def _sketch_quartiles(rows: DataFrame, value: str, keys) -> DataFrame:
+def _sketch_quartiles(rows: DataFrame, value: str, keys: Sequence[str]) -> DataFrame:
     quartiles = F.percentile_approx(value, list(QUARTILES.values()), _RANK_ACCURACY)
     return with_fences(
         rows.groupBy(*keys).agg(F.count("*").alias("n_rows"), quartiles.alias("quartiles"))

@@ -7,13 +7,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions.dates import Grain, month_label
-from panelcast.functions.money import column
+from panelcast.functions.sql import exprs, named, quoted
 from panelcast.operators.densify import fill_gaps
 from panelcast.operators.joins import join_group_facts
-from panelcast.operators.postings import measure_names, roll_up, sum_each
+from panelcast.operators.postings import measure_names, roll_up
 from panelcast.settings import PanelSpec
 
-ELIGIBLE = "eligible"
+_months_between = Grain.MONTHLY.distance
 
 
 def entity_bounds(entity_spans: DataFrame, spec: PanelSpec) -> DataFrame:
@@ -21,15 +21,14 @@ def entity_bounds(entity_spans: DataFrame, spec: PanelSpec) -> DataFrame:
 
     That is ``n_kept_days`` and, unless it is 0, ``start_date``, ``end_date`` and ``n_months``.
     """
-    first, last, lo, hi = map(F.col, ("first_day", "last_day", "lo", "hi"))
-    goes_on = (F.month(first) < 12) & (last > F.last_day(first))
+    goes_on = "month(first_day) < 12 AND last_day > last_day(first_day)"
     return entity_spans.withColumns(_limits(goes_on, spec)).withColumns(
-        {
-            "n_kept_days": F.greatest(F.datediff(hi, lo) + 1, F.lit(0)).cast("long"),
-            "start_date": F.when(lo <= hi, lo),
-            "end_date": F.when(lo <= hi, hi),
-            "n_months": F.when(lo <= hi, Grain.MONTHLY.distance(lo, hi) + 1).cast("long"),
-        }
+        exprs(
+            n_kept_days="greatest(datediff(hi, lo) + 1, 0L)",
+            start_date="if(lo <= hi, lo, NULL)",
+            end_date="if(lo <= hi, hi, NULL)",
+            n_months=f"if(lo <= hi, {_months_between('lo', 'hi')} + 1L, NULL)",
+        )
     )
 
 
@@ -38,27 +37,22 @@ def total_bounds(entity_spans: DataFrame, spec: PanelSpec) -> DataFrame:
 
     That union can have holes, so it is built month by month, as a bit mask of covered days.
     """
-    months, kept = F.col("months"), F.col("kept")
-    goes_on = F.year(F.get(months, 1)["first"]).eqNullSafe(F.year("first_day"))
-    n_kept_days = F.aggregate(kept["n_days"], F.lit(0), lambda so_far, days: so_far + days)
+    goes_on = "year(get(months, 1).opens) <=> year(first_day)"
+    covered = "sort_array(collect_list(struct(opens, closes, n_days)))"
     return (
         _covered_months(entity_spans, spec)
         .groupBy(*spec.scope)
-        .agg(
-            F.min("first").alias("first_day"),
-            F.max("last").alias("last_day"),
-            F.sort_array(F.collect_list(F.struct("first", "last", "n_days"))).alias("months"),
-        )
-        .where(F.isnotnull("first_day"))
+        .agg(*named(first_day="min(opens)", last_day="max(closes)", months=covered))
+        .where("first_day IS NOT NULL")
         .withColumns(_limits(goes_on, spec) | spec.total_keys)
-        .withColumn("kept", F.filter(months, lambda m: m["first"].between(F.col("lo"), F.col("hi"))))
+        .withColumns(exprs(kept="filter(months, one -> one.opens >= lo AND one.closes <= hi)"))
         .withColumns(
-            {
-                "n_kept_days": n_kept_days.cast("long"),
-                "start_date": F.array_min(kept["first"]),
-                "end_date": F.array_max(kept["last"]),
-                "n_months": F.nullif(F.array_size(kept), F.lit(0)).cast("long"),
-            }
+            exprs(
+                n_kept_days="aggregate(kept.n_days, 0L, (so_far, more) -> so_far + more)",
+                start_date="array_min(kept.opens)",
+                end_date="array_max(kept.closes)",
+                n_months="bigint(nullif(array_size(kept), 0))",
+            )
         )
         .drop("months", "kept")
     )
@@ -74,76 +68,61 @@ def series_bounds(entity_spans: DataFrame, spec: PanelSpec) -> DataFrame:
 
 
 def with_eligibility(bounds: DataFrame, spec: PanelSpec) -> DataFrame:
-    """Add the dataset's latest month ``as_of``, the series' ``months_missing`` and ``status``.
-
-    The status is the first of ``trimmed_away``, ``too_short``, ``stale`` and ``eligible``.
-    """
-    latest = bounds.groupBy(*spec.scope).agg(
-        F.max("end_date").alias("_latest"), F.count("*").alias("_n_series")
-    )
-    months_missing = Grain.MONTHLY.distance(F.col("end_date"), F.col("_latest"))
-    status = (
-        F.when(F.isnull("end_date"), "trimmed_away")
-        .when(F.col("n_months") < spec.min_months, "too_short")
-        .when(months_missing > 0, "stale")
-        .otherwise(ELIGIBLE)
-    )
-    added = {"as_of": month_label(F.col("_latest")), "months_missing": months_missing}
-    return (
-        join_group_facts(bounds, latest, spec.scope, "_n_series")
-        .withColumns(added | {"status": status})
-        .drop("_latest", "_n_series")
-    )
+    """Add the dataset's latest month ``as_of``, and the series' ``months_missing`` and ``status``."""
+    latest = bounds.groupBy(*spec.scope).agg(*named(_latest="max(end_date)", _n_series="count(*)"))
+    months_missing = _months_between("end_date", "_latest")
+    status = f"""CASE WHEN end_date IS NULL THEN 'trimmed_away'
+                      WHEN n_months < {spec.min_months:d} THEN 'too_short'
+                      WHEN {months_missing} > 0 THEN 'stale'
+                      ELSE 'eligible' END"""
+    added = exprs(as_of=month_label("_latest"), months_missing=months_missing, status=status)
+    joined = join_group_facts(bounds, latest, spec.scope, "_n_series")
+    return joined.withColumns(added).drop("_latest", "_n_series")
 
 
 def kept_periods(sums: DataFrame, bounds: DataFrame, spec: PanelSpec) -> DataFrame:
     """One row per series of ``bounds`` and period from its ``start_date`` to its ``end_date``.
 
     The total sums the entities before any of them is trimmed. Columns of ``bounds`` are kept.
+    The result is partitioned by series, which later per-series steps reuse.
     """
     keys, grain = spec.keys, spec.grain
     measures = measure_names(sums, keys)
     if spec.has_total:
-        total = roll_up(sums.drop(*spec.total_keys), spec.scope, grain).withColumns(spec.total_keys)
-        sums = sums.where(F.col("series_id") != spec.total_name).unionByName(total)
+        total = roll_up(sums.drop(*spec.entity_keys), spec.scope, grain)
+        members = sums.where(F.col("series_id") != spec.total_name)
+        sums = members.unionByName(total.withColumns(spec.total_keys))
     # Trimmed sums are blanked and folded into the first period, not dropped, so that a series
     # whose kept days hold no posting still gets its zeros.
-    is_kept = F.col("first_day").between(F.col("start_date"), F.col("end_date"))
-    day = F.when(is_kept, F.col("first_day")).otherwise(F.col("start_date"))
-    periods = (
-        sums.repartition(*keys)
-        .join(bounds.where(F.isnotnull("start_date")), keys)
-        .withColumns({name: F.when(is_kept, column(name)) for name in measures})
-        .groupBy(*bounds.columns, grain.period_end(day).alias("ds"))
-        .agg(*sum_each(measures))
-    )
-    return fill_gaps(periods, keys, grain, measures)
+    is_kept = "first_day >= start_date AND first_day <= end_date"
+    period = named(ds=grain.period_end(f"if({is_kept}, first_day, start_date)"))
+    values = named(**{name: f"sum(if({is_kept}, {quoted(name)}, NULL))" for name in measures})
+    joined = sums.repartition(*keys).join(bounds, keys)
+    return fill_gaps(joined.groupBy(*bounds.columns, *period).agg(*values), keys, grain, measures)
 
 
-def _limits(goes_on: Column, spec: PanelSpec) -> dict[str, Column]:
+def _limits(goes_on: str, spec: PanelSpec) -> dict[str, Column]:
     """A month that is alone in its calendar year is cut like a partial one."""
-    first, last = F.col("first_day"), F.col("last_day")
-    starts_whole = (F.dayofmonth(first) <= spec.start_cutoff) & goes_on
-    ends_whole = (F.dayofmonth(last) >= spec.end_cutoff) & (F.month(last) > 1)
-    return {
-        "lo": F.when(starts_whole, first).otherwise(F.date_add(F.last_day(first), 1)),
-        "hi": F.when(ends_whole, last).otherwise(F.date_sub(F.trunc(last, "month"), 1)),
-    }
+    starts_whole = f"day(first_day) <= {spec.start_cutoff:d} AND {goes_on}"
+    ends_whole = f"day(last_day) >= {spec.end_cutoff:d} AND month(last_day) > 1"
+    return exprs(
+        lo=f"if({starts_whole}, first_day, date_add(last_day(first_day), 1))",
+        hi=f"if({ends_whole}, last_day, date_sub(trunc(last_day, 'month'), 1))",
+    )
 
 
 def _covered_months(entity_spans: DataFrame, spec: PanelSpec) -> DataFrame:
     """Per month, the first day, last day and number of days inside any span."""
-    n_later = Grain.MONTHLY.distance(F.col("first_day"), F.col("last_day"))
-    days_mask = F.expr("shiftleft(2L, day(last)) - shiftleft(1L, day(first))")
+    offsets = f"sequence(0, {_months_between('first_day', 'last_day')})"
+    n_days = "bit_count(bit_or(shiftleft(2L, day(closes)) - shiftleft(1L, day(opens))))"
     return (
-        entity_spans.withColumn("offset", F.explode(F.sequence(F.lit(0), n_later)))
-        .withColumn("month", F.add_months(F.trunc("first_day", "month"), F.col("offset")))
-        .withColumn("first", F.greatest("first_day", "month"))
-        .withColumn("last", F.least("last_day", F.last_day("month")))
-        .groupBy(*spec.scope, "month")
-        .agg(
-            F.min("first").alias("first"),
-            F.max("last").alias("last"),
-            F.bit_count(F.bit_or(days_mask)).alias("n_days"),
+        entity_spans.selectExpr("*", f"explode({offsets}) AS months_in")
+        .selectExpr("*", "add_months(trunc(first_day, 'month'), months_in) AS month_start")
+        .selectExpr(
+            "*",
+            "greatest(first_day, month_start) AS opens",
+            "least(last_day, last_day(month_start)) AS closes",
         )
+        .groupBy(*spec.scope, "month_start")
+        .agg(*named(opens="min(opens)", closes="max(closes)", n_days=n_days))
     )

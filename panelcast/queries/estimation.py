@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from panelcast.functions.dates import Grain
 from panelcast.models.estimated import Sarima, Tbats
 from panelcast.models.families import standard_families
-from panelcast.models.grid_search import GridForecast
 from panelcast.models.grids import ORDER_FIELDS, reduced_grid, tbats_grid
 from panelcast.models.outcomes import Family, Forecast
-from panelcast.models.single_fit import fit_candidates, fit_order_table, fitted_by_period, lowest_aic
+from panelcast.models.single_fit import fit_candidates, fit_order_table, lowest_aic
 from panelcast.models.unit_roots import with_differencing_order, with_seasonal_differencing_order
 from panelcast.operators.holidays import HOLIDAY_CLASSES
 from panelcast.plans.forecasting import family_report, forecast_handoff, result_tables
@@ -64,13 +63,13 @@ def forecast_reduced_grid(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def sarima_search(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each series' best six of the 1,728 SARIMA orders, backtested and refitted."""
-    members = _members(_run_and_save(spark, sf_dir, standard_families()["sarima"]))
+    members = _run_and_save(spark, sf_dir, standard_families()["sarima"]).scored_members
     return members.select("series_id", "rank", "holdout_y", *_MEMBER_COLUMNS)
 
 
 def sarimax_search(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The same search with holiday regressors."""
-    members = _members(_run_and_save(spark, sf_dir, standard_families()["sarimax"]))
+    members = _run_and_save(spark, sf_dir, standard_families()["sarimax"]).scored_members
     return members.select("series_id", "rank", "holdout_y", "effects", *_MEMBER_COLUMNS)
 
 
@@ -116,7 +115,7 @@ def sarima_fit(spark: SparkSession, sf_dir: str) -> DataFrame:
     series = prepared_billing(spark, sf_dir).series()
     fits = fit_order_table(series, Sarima(), read_table(spark, sf_dir, "sarima_orders"))
     estimates = fits.select("series_id", "order_id", "status", *_FIT_STATISTICS, _yhat())
-    fitted = fitted_by_period(fits, series, "order_id")
+    fitted = series.unpack(fits, "fitted").select("series_id", "order_id", "ds", "y", "yhat")
     return save_tables(spark, "fits", estimates=estimates, fitted_values=fitted).read("estimates")
 
 
@@ -169,10 +168,6 @@ def _run_and_save(spark: SparkSession, sf_dir: str, family: Family) -> Forecast:
     return result
 
 
-def _members(result: GridForecast) -> DataFrame:
-    return result.members.where("n_with_score > 0")
-
-
 def _chosen_orders(spark: SparkSession, sf_dir: str, family: str, orders: tuple[str, ...]) -> DataFrame:
     return _run_and_save(spark, sf_dir, standard_families()[family]).chosen.select(
         *("series_id", "stage", "n_obs", *(f"params.{name}" for name in orders)),

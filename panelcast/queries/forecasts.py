@@ -95,7 +95,7 @@ def order_priority_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
 def year_ahead_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Twelve months of charges and their running sum, for budgeting."""
     steps = _closed_form(prepared_billing(spark, sf_dir), ForecastSpec(horizon=12))
-    so_far = total(F.slice("future_yhat", 1, F.col("step"))).alias("cumulative_yhat")
+    so_far = F.expr(total("slice(future_yhat, 1, step)")).alias("cumulative_yhat")
     return steps.select("series_id", "step", "ds", "yhat", so_far)
 
 

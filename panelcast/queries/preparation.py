@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.functions.dates import Grain, calendar_parts
-from panelcast.functions.money import column, in_dollars
+from panelcast.functions.money import in_dollars
+from panelcast.functions.sql import column, exprs
 from panelcast.operators.configs import judge_configs
 from panelcast.operators.densify import attach_sides, densify, densify_with_total, stack
 from panelcast.operators.holidays import HOLIDAY_COLUMNS, calendar_for
@@ -73,7 +74,7 @@ def add_total_series(spark: SparkSession, sf_dir: str) -> DataFrame:
 def calendar_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The daily series with month, year, day, weekday and week columns."""
     days = _daily_with_total(spark, sf_dir, CHARGES).drop("n_entities")
-    return days.withColumns(calendar_parts(F.col("ds")))
+    return days.withColumns(exprs(**calendar_parts("ds")))
 
 
 def trim_bounds(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -64,12 +64,17 @@ class PanelSpec:
         if repeated := {name for name in roles if roles.count(name) > 1}:
             raise ValueError(f"Columns with more than one role: {sorted(repeated)}")
         if reserved := _OWN_COLUMNS.intersection(carried):
-            raise ValueError(f"Rename these columns, the panel needs their names: {sorted(reserved)}")
+            raise ValueError(f"The panel needs these column names itself: {sorted(reserved)}")
+
+    @property
+    def entity_keys(self) -> list[str]:
+        """The columns that identify a series within its dataset."""
+        return ["series_id", *self.split_columns]
 
     @property
     def keys(self) -> list[str]:
         """The columns that identify a series."""
-        return [*self.scope, "series_id", *self.split_columns]
+        return [*self.scope, *self.entity_keys]
 
     @property
     def saved_keys(self) -> list[str]:
@@ -96,8 +101,8 @@ class PanelSpec:
 
     @property
     def total_keys(self) -> dict[str, Column]:
-        """The values of the key columns, apart from the scope, in the total series."""
-        return dict.fromkeys(["series_id", *self.split_columns], self.total_name)
+        """The values of the entity keys in the total series."""
+        return dict.fromkeys(self.entity_keys, self.total_name)
 
     def to_json(self) -> str:
         return json.dumps(asdict(self))

@@ -67,7 +67,7 @@ class CsvExports:
                 judged.where("status = 'ok'")
                 .drop("is_header", "text")
                 .withColumns({"dataset": folder_of(path), "stem": stem})
-                .withColumn("stem_folder", files.folder_name(F.col("stem")))
+                .withColumn("stem_folder", F.expr(files.folder_name("stem")))
             )
             tables = {POSTINGS: postings, QUARANTINE: _rejected_lines(judged)}
             return log.write(log.next_path(label), tables, {POSTINGS: ["stem_folder"]})

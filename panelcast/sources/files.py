@@ -3,8 +3,7 @@
 from collections.abc import Iterator
 from contextlib import closing
 
-from pyspark.sql import Column, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -42,10 +41,10 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
         raise OSError(f"Could not publish {path}")
 
 
-def folder_name(value: Column) -> Column:
-    """A short, portable folder name for any text: its plain letters, then a hash of all of it."""
-    letters = F.regexp_replace(F.substring(value, 1, 40), "[^A-Za-z0-9]+", "-")
-    return F.concat(letters, F.lit("."), F.substring(F.sha2(value, 256), 1, 16))
+def folder_name(text: str) -> str:
+    """SQL for a short, portable folder name: a text's plain letters, then a hash of all of it."""
+    letters = f"regexp_replace(left({text}, 40), '[^A-Za-z0-9]+', '-')"
+    return f"concat({letters}, '.', left(sha2({text}, 256), 16))"
 
 
 def _locate(spark: SparkSession, path: str):

@@ -6,6 +6,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from panelcast.functions.sql import exprs
 from panelcast.operators.densify import stack
 from panelcast.operators.joins import join_group_facts
 from panelcast.sources import files
@@ -40,13 +41,13 @@ class SlotStore:
         With ``many_slots``, rows are gathered by slot first, so that a slot gets few files; Spark
         splits a large slot across tasks. ``attachments`` are saved along, unpartitioned.
         """
-        folders = {f"{name}_folder": files.folder_name(F.col(name)) for name in self.slot}
-        slot_folder = F.concat_ws("/", *(F.concat(F.lit(f"{k}="), v) for k, v in folders.items()))
+        folders = {f"{name}_folder": files.folder_name(name) for name in self.slot}
+        slot_folder = " || '/' || ".join(f"'{key}=' || {value}" for key, value in folders.items())
         path = self.log.next_path(label)
-        location = {"commit_path": F.lit(path), "slot_folder": slot_folder}
+        location = {"commit_path": F.lit(path), "slot_folder": F.expr(slot_folder)}
         contents = {RECORDS: records.withColumns(location), **(attachments or {})}
         for name, table in tables.items():
-            table = table.withColumns(folders)
+            table = table.withColumns(exprs(**folders))
             contents[name] = table.hint("rebalance", *folders) if many_slots else table
         return self.log.write(path, contents, dict.fromkeys(tables, list(folders)), **info)
 

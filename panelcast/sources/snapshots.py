@@ -62,7 +62,7 @@ class SnapshotStore(SlotStore):
     ) -> Commit:
         """Save the panel, the summary and any attachments, and with them the hand-off records."""
         spec = prepared.spec
-        n_periods = spec.grain.distance(F.col("start_date"), F.col("end_date")) + 1
+        n_periods = F.expr(spec.grain.distance("start_date", "end_date")) + 1
         records = prepared.roster.groupBy(*SLOT).agg(
             F.max("end_date").alias("end_date"),
             F.count("*").alias("n_series"),

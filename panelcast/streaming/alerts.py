@@ -24,7 +24,7 @@ class OutlierAlerts(AggregateJob):
 
     def aggregates(self) -> DataFrame:
         postings = usable_postings(self.stream, self.spec, target_cents(self.stream, self.spec))
-        ds = self.spec.grain.period_end(F.col("day")).alias("ds")
+        ds = F.expr(self.spec.grain.period_end("day")).alias("ds")
         return postings.groupBy(*self.spec.keys, ds).agg(F.sum("y_cents").alias("y_cents"))
 
     def apply(self, changed: DataFrame, batch: int) -> None:

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from panelcast.functions.money import column, in_dollars
+from panelcast.functions.money import in_dollars
+from panelcast.functions.sql import column
 from panelcast.operators.densify import stack
 from panelcast.operators.postings import exact_measure, measure_names, sum_each
 from panelcast.sources.commits import CommitLog, read_across
