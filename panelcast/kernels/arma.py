@@ -1,13 +1,33 @@
-"""Exact one-step predictions of seasonal ARMA processes, one process per array column.
+"""Exact one-step prediction errors of seasonal ARMA processes, one process per array column.
 
 Arrays have time or lag first and the batch last, so every operation is a long contiguous run.
-A lag polynomial ``1 - a1*L - a2*L^2 ...`` is held as its coefficients ``a``.
+A lag polynomial ``1 - a1*L - a2*L^2 ...`` is held as its coefficients ``a``, padded with zeros.
+Padding only ever adds exact zeros, so a result does not depend on what else is in the batch.
 """
 
+from typing import NamedTuple
+
 import numpy as np
 
-# Past this ratio of process variance to shock variance, doubles no longer resolve the likelihood.
-_MAX_VARIANCE = 1e10
+
+class Process(NamedTuple):
+    """The AR and MA polynomials, and the number of lags in each."""
+
+    ar: np.ndarray
+    ma: np.ndarray
+    ar_lags: np.ndarray
+    ma_lags: np.ndarray
+
+
+class Innovations(NamedTuple):
+    """Prediction ``errors[time, column, batch]`` and their ``variance[time, batch]``.
+
+    ``persistence`` is the variance of the AR part alone. Both variances are for unit shocks.
+    """
+
+    errors: np.ndarray
+    variance: np.ndarray
+    persistence: np.ndarray
 
 
 def from_partials(partials: np.ndarray) -> np.ndarray:
@@ -26,28 +46,21 @@ def to_partials(terms: np.ndarray) -> np.ndarray:
     return partials
 
 
-def _step_down(terms: np.ndarray, lag: int) -> None:
-    terms[:lag] += terms[lag] * terms[:lag][::-1]
-    terms[:lag] *= 1 / (1 - terms[lag] ** 2)
-
-
-def multiply(
-    plain: np.ndarray, seasonal: np.ndarray, season: np.ndarray, degree: int
-) -> np.ndarray:
-    """Multiply a polynomial in L by one in L^season; the product has at most ``degree`` lags."""
+def multiply(plain: np.ndarray, seasonal: np.ndarray, season: np.ndarray, lags: int) -> np.ndarray:
+    """Multiply a polynomial in L by one in L^season; the product has at most ``lags`` lags."""
     batch = np.arange(len(season))
-    product = np.zeros((degree + len(plain) + 1, len(season)))
+    product = np.zeros((lags + len(plain) + 1, len(season)))
     product[: len(plain)] = plain
     shifted = np.vstack([np.ones(len(season)), -plain])
     for power, term in enumerate(seasonal, start=1):
         if term.any():
-            lags = np.minimum(power * season - 1, degree) + np.arange(len(shifted))[:, None]
-            product[lags, batch] += term * shifted
-    return product[:degree]
+            places = np.minimum(power * season - 1, lags) + np.arange(len(shifted))[:, None]
+            product[places, batch] += term * shifted
+    return product[:lags]
 
 
 def apply(terms: np.ndarray, data: np.ndarray) -> np.ndarray:
-    """Apply a lag polynomial to ``data[time, column, batch]``, with zeros before its start."""
+    """Apply a lag polynomial to ``data``, which has time first, with zeros before its start."""
     result = data.copy()
     for lag in np.flatnonzero(terms.any(axis=1)) + 1:
         result[lag:] -= terms[lag - 1] * data[:-lag]
@@ -63,43 +76,18 @@ def undo(terms: np.ndarray, data: np.ndarray) -> np.ndarray:
     return result
 
 
-def _covariance_numerator(ar: np.ndarray, ma: np.ndarray) -> np.ndarray:
-    """The AR polynomial times ``g0/2 + g1*L + g2*L^2 ...`` for autocovariances g (Wilson, 1979).
-
-    The product is a finite polynomial. It is NaN where the process is too near a unit root.
-    """
-    p, q, batch = len(ar), len(ma), ar.shape[1]
-    shocks = np.vstack([np.ones(batch), -ma])
-    result = np.zeros((max(p, q) + 1, batch))
-    for lag in range(q + 1):
-        np.einsum("ib,ib->b", shocks[lag:], shocks[: q + 1 - lag], out=result[lag])
-    terms = ar.copy()
-    for lag in range(len(result) - 2, 0, -1):
-        if lag < p:
-            _step_down(terms, lag)
-        used = min(lag, p)
-        result[lag + 1 - used : lag + 1] += result[lag + 1] * terms[:used][::-1]
-    result[0] /= 2
-    share = np.maximum(1 - terms**2, 0)
-    for lag in range(p):
-        result[: lag + 2] += terms[lag] * result[: lag + 2][::-1]
-        result[: lag + 2] *= 1 / share[lag]
-    return np.where(share.prod(axis=0) * _MAX_VARIANCE > 1, result, np.nan)
-
-
 def innovations(
-    ar: np.ndarray, ma: np.ndarray, data: np.ndarray, observed: np.ndarray | None = None
-) -> tuple[np.ndarray, np.ndarray]:
-    """One-step prediction errors of ``data[time, column, batch]``, and their relative variances.
-
-    This is the lattice form of the Kalman filter (Melard, 1984), whose work per period is linear
-    in the number of MA lags. Nothing is learned from periods where ``observed[time, batch]`` is
-    false. Column 0 of the state carries the filter's own covariance recursion, which has the
-    same shape as the update of the errors.
+    process: Process, data: np.ndarray, observed: np.ndarray | None = None
+) -> Innovations:
+    """Filter ``data[time, column, batch]``, learning nothing where ``observed`` is false.
+
+    This is the lattice form of the Kalman filter (Melard, 1984): once past the AR lags, its work
+    per period is linear in the number of MA lags. Column 0 of the state carries the filter's own
+    covariance recursion, which has the same shape as the update of the errors.
     """
     periods, columns, batch = data.shape
-    p, q = len(ar), len(ma)
-    gain = _covariance_numerator(ar, ma)
+    ar, p, q = process.ar, len(process.ar), len(process.ma)
+    gain, persistence = _covariance_numerator(ar, process.ma)
     lagged = gain[1:].copy()
     lagged[:p] += gain[0] * ar
     gain[1 : p + 1] -= gain[0] * ar
@@ -107,15 +95,46 @@ def innovations(
     state = np.zeros((periods, columns + 1, batch))
     state[: len(lagged), 0] = lagged[:periods]
     state[:, 1:] = apply(ar, data)
-    variance = np.ones((periods, batch))
-    for now in range(periods if q else min(p, periods)):
+    variance, each = np.empty((periods, batch)), np.arange(batch)
+    settled = periods if q else min(p, periods)
+    for now in range(settled):
         variance[now] = gain[0]
         window = state[now : now + max(q, p - now) + 1]
-        gain = gain[: len(window)]
         news = window[0] / gain[0]
         if observed is not None:
             news[1:] *= observed[now]
         gain_change = news[0] * window[:, 0]
-        window[1:] -= gain[1:, None] * news
-        gain -= gain_change
-    return state[:, 1:], variance
+        window[1:] -= gain[1 : len(window), None] * news
+        gain[: len(window)] -= gain_change
+        if now < p:
+            # Each process's furthest AR term has just cancelled; clear what rounding left of it.
+            gain[np.maximum(process.ma_lags + 1, process.ar_lags - now), each] = 0
+    variance[settled:] = gain[0]
+    return Innovations(state[:, 1:], variance, persistence)
+
+
+def _step_down(terms: np.ndarray, lag: int) -> None:
+    terms[:lag] += terms[lag] * terms[:lag][::-1]
+    terms[:lag] *= 1 / (1 - terms[lag] ** 2)
+
+
+def _covariance_numerator(ar: np.ndarray, ma: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The AR polynomial times ``g0/2 + g1*L + g2*L^2 ...`` for autocovariances g (Wilson, 1979).
+
+    The product is a finite polynomial. It is returned with the variance of the AR part.
+    """
+    p, q, batch = len(ar), len(ma), ar.shape[1]
+    result = np.zeros((max(p, q) + 2, batch))
+    result[: q + 1] = apply(ma, np.vstack([-ma[::-1], np.ones(batch)]))[::-1]
+    terms = ar.copy()
+    for lag in range(max(p, q) - 1, 0, -1) if p else ():
+        if lag < p:
+            _step_down(terms, lag)
+        used = min(lag, p)
+        result[lag + 1 - used : lag + 1] += result[lag + 1] * terms[:used][::-1]
+    result[0] /= 2
+    growth = 1 / np.maximum(1 - terms**2, 0)
+    for lag in range(p):
+        result[: lag + 2] += terms[lag] * result[: lag + 2][::-1]
+        result[: lag + 2] *= growth[lag]
+    return result, growth.prod(axis=0)

@@ -48,8 +48,8 @@ def minimize(
     radius = np.full(len(rows), _FIRST_RADIUS)
     gain = np.full(len(rows), np.inf)
     for _ in range(max_steps):
-        step = -np.einsum("bij,bj->bi", curvature, slope)
-        promised = -np.einsum("bi,bi->b", step, slope)
+        step = -_dot(curvature, slope[:, None])
+        promised = -_dot(step, slope)
         running = (promised > 0) & (np.maximum(gain, promised) > tolerance[rows])
         running &= radius > _MIN_RADIUS
         if not running.any():
@@ -74,11 +74,16 @@ def _learn_curvature(
     inverse: np.ndarray, step: np.ndarray, change: np.ndarray, better: np.ndarray
 ) -> None:
     """Apply the BFGS update in place; where the surface bends downwards, lengthen the steps."""
-    bend = np.einsum("bi,bi->b", step, change)
+    bend = _dot(step, change)
     convex = bend > 1e-14
     weight = np.divide(1, bend, out=np.zeros_like(bend), where=convex)[:, None]
-    mapped = np.einsum("bij,bj->bi", inverse, change)
-    stretch = 1 + weight * np.einsum("bi,bi->b", change, mapped)[:, None]
+    mapped = _dot(inverse, change[:, None])
+    stretch = 1 + weight * _dot(change, mapped)[:, None]
     half = step[:, :, None] * (weight * (stretch * step / 2 - mapped))[:, None, :]
     inverse += half + half.transpose(0, 2, 1)
     inverse[better & ~convex] *= 2
+
+
+def _dot(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Added strictly in order, so that padding a problem with zeros cannot change its path."""
+    return sum(np.moveaxis(left * right, -1, 0))
