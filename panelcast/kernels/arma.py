@@ -19,17 +19,6 @@ class Process(NamedTuple):
     ma_lags: np.ndarray
 
 
-class Innovations(NamedTuple):
-    """Prediction ``errors[time, column, batch]`` and their ``variance[time, batch]``.
-
-    ``persistence`` is the variance of the AR part alone. Both variances are for unit shocks.
-    """
-
-    errors: np.ndarray
-    variance: np.ndarray
-    persistence: np.ndarray
-
-
 def from_partials(partials: np.ndarray) -> np.ndarray:
     """Turn partial autocorrelations in (-1, 1) into a stationary polynomial (Monahan, 1984)."""
     terms = partials.copy()
@@ -78,16 +67,17 @@ def undo(terms: np.ndarray, data: np.ndarray) -> np.ndarray:
 
 def innovations(
     process: Process, data: np.ndarray, observed: np.ndarray | None = None
-) -> Innovations:
-    """Filter ``data[time, column, batch]``, learning nothing where ``observed`` is false.
+) -> tuple[np.ndarray, np.ndarray]:
+    """The errors of predicting ``data[time, column, batch]``, and their variances per unit shock.
 
     This is the lattice form of the Kalman filter (Melard, 1984): once past the AR lags, its work
     per period is linear in the number of MA lags. Column 0 of the state carries the filter's own
-    covariance recursion, which has the same shape as the update of the errors.
+    covariance recursion, which has the same shape as the update of the errors. Nothing is learned
+    from periods where ``observed[time, batch]`` is false.
     """
     periods, columns, batch = data.shape
     ar, p, q = process.ar, len(process.ar), len(process.ma)
-    gain, persistence = _covariance_numerator(ar, process.ma)
+    gain = _covariance_numerator(ar, process.ma)
     lagged = gain[1:].copy()
     lagged[:p] += gain[0] * ar
     gain[1 : p + 1] -= gain[0] * ar
@@ -110,7 +100,13 @@ def innovations(
             # Each process's furthest AR term has just cancelled; clear what rounding left of it.
             gain[np.maximum(process.ma_lags + 1, process.ar_lags - now), each] = 0
     variance[settled:] = gain[0]
-    return Innovations(state[:, 1:], variance, persistence)
+    return state[:, 1:], variance
+
+
+def largest_variance(process: Process) -> np.ndarray:
+    """The variance per unit shock of the process or, if that is larger, of its AR part."""
+    both = [_covariance_numerator(process.ar, ma)[0] for ma in (process.ma, process.ma[:0])]
+    return 2 * np.maximum(*both)
 
 
 def _step_down(terms: np.ndarray, lag: int) -> None:
@@ -118,10 +114,10 @@ def _step_down(terms: np.ndarray, lag: int) -> None:
     terms[:lag] *= 1 / (1 - terms[lag] ** 2)
 
 
-def _covariance_numerator(ar: np.ndarray, ma: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _covariance_numerator(ar: np.ndarray, ma: np.ndarray) -> np.ndarray:
     """The AR polynomial times ``g0/2 + g1*L + g2*L^2 ...`` for autocovariances g (Wilson, 1979).
 
-    The product is a finite polynomial. It is returned with the variance of the AR part.
+    The product is a finite polynomial.
     """
     p, q, batch = len(ar), len(ma), ar.shape[1]
     result = np.zeros((max(p, q) + 2, batch))
@@ -137,4 +133,4 @@ def _covariance_numerator(ar: np.ndarray, ma: np.ndarray) -> tuple[np.ndarray, n
     for lag in range(p):
         result[: lag + 2] += terms[lag] * result[: lag + 2][::-1]
         result[: lag + 2] *= growth[lag]
-    return result, growth.prod(axis=0)
+    return result

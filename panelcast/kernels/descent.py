@@ -1,87 +1,105 @@
-"""BFGS descent over many small, independent problems at once."""
+"""Levenberg-Marquardt descent over many small, independent least-squares problems at once."""
 
 from collections.abc import Callable
 
 import numpy as np
 
-Objective = Callable[[np.ndarray, np.ndarray], np.ndarray]
-ObjectiveWithSlopes = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
+Residuals = Callable[[np.ndarray, np.ndarray], np.ndarray]
+"""Given probes and the index of the point that each is near: ``residuals[time, probe]``."""
 
 _PROBE = 1e-6
-_FIRST_RADIUS = 0.5
-_MAX_RADIUS = 1.0
-_MIN_RADIUS = 1e-5
-
-
-def value_and_slopes(
-    objective: Objective, points: np.ndarray, free: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Evaluate ``objective(points, owners)`` and its forward differences in one call.
-
-    ``owners`` tells the objective which row of ``points`` each evaluated point came from.
-    Only the coordinates marked in ``free`` are probed.
-    """
-    owners, slots = np.nonzero(np.column_stack([np.ones(len(points), bool), free]))
-    probed = slots > 0
-    probes = points[owners]
-    probes[probed, slots[probed] - 1] += _PROBE
-    results = objective(probes, owners)
-    values = results[~probed]
-    slopes = np.zeros_like(points)
-    slopes[free] = (results - values[owners])[probed] / _PROBE
-    return values, slopes
+_PROBES_IN_CACHE = 1000
+_FIRST_DAMPING = 0.3
+_LONGEST_STEP = 1.0
 
 
 def minimize(
-    evaluate: ObjectiveWithSlopes, start: np.ndarray, tolerance: np.ndarray, max_steps: int
+    residuals_near: Callable[[np.ndarray, np.ndarray], Residuals],
+    start: np.ndarray,
+    free: np.ndarray,
+    tolerance: np.ndarray,
+    max_steps: int,
 ) -> np.ndarray:
-    """Return a local minimum for each row of ``start``, never worse than that row.
+    """Lower half the log of each problem's sum of squares, until steps gain under ``tolerance``.
 
-    ``evaluate(points, rows)`` gives values and slopes of the problems still running; a value
-    that is not finite marks a point as forbidden. A step radius per problem takes the place of
-    a line search, so that every step costs a single call.
+    ``residuals_near(points, rows)`` is called for the problems still running. Only coordinates
+    marked in ``free`` move, and residuals that are not finite mark a point as forbidden. No
+    result is worse than its row of ``start``.
     """
-    best = start.copy()
-    rows = np.arange(len(start))
-    value, slope = evaluate(best, rows)
-    curvature = np.tile(np.eye(start.shape[1]), (len(rows), 1, 1))
-    radius = np.full(len(rows), _FIRST_RADIUS)
-    gain = np.full(len(rows), np.inf)
+    best, rows, identity = start.copy(), np.arange(len(start)), np.eye(start.shape[1])
+    value, slope, gram = _linearize(residuals_near(best, rows), best, free)
+    curvature = gram.copy()
+    damping, gain = np.full(len(rows), _FIRST_DAMPING), np.full(len(rows), np.inf)
     for _ in range(max_steps):
-        step = -_dot(curvature, slope[:, None])
+        step = -_solve(curvature + damping[:, None, None] * identity, slope)
         promised = -_dot(step, slope)
-        running = (promised > 0) & (np.maximum(gain, promised) > tolerance[rows])
-        running &= radius > _MIN_RADIUS
+        running = np.maximum(np.minimum(gain, 100 * promised), promised) > tolerance[rows]
         if not running.any():
             break
-        rows, value, slope, curvature, radius, gain, step = (
-            part[running] for part in (rows, value, slope, curvature, radius, gain, step)
+        rows, value, slope, gram, curvature, damping, gain, step = (
+            part[running] for part in (rows, value, slope, gram, curvature, damping, gain, step)
         )
-        step *= np.minimum(1, radius / np.abs(step).max(axis=1))[:, None]
-        new_value, new_slope = evaluate(best[rows] + step, rows)
-        allowed = np.isfinite(new_value) & np.isfinite(new_slope).all(axis=1)
-        better = allowed & (new_value < value)
-        _learn_curvature(curvature, step, np.where(allowed[:, None], new_slope - slope, 0), better)
-        length = np.abs(step).max(axis=1)
-        radius = np.where(better, np.clip(2 * length, radius, _MAX_RADIUS), length / 3)
+        step *= np.minimum(1, _LONGEST_STEP / np.abs(step).max(axis=1))[:, None]
+        trial = best[rows] + step
+        new_value, new_slope, new_gram = _linearize(residuals_near(trial, rows), trial, free[rows])
+        change = new_slope - slope
+        better = (new_value < value) & np.isfinite(new_gram).all(axis=(1, 2))
+        delivered = (new_value - value) / _dot(step, slope + _dot(curvature, step[:, None]) / 2)
+        eased = damping * np.maximum(0.2, 1 - (2 * delivered - 1) ** 3)
+        damping = np.where(better, eased, np.maximum(4 * damping, 0.01))
         gain = np.where(better, value - new_value, gain)
-        best[rows[better]] += step[better]
-        value[better], slope[better] = new_value[better], new_slope[better]
+        best[rows[better]], value[better] = trial[better], new_value[better]
+        slope[better], gram[better] = new_slope[better], new_gram[better]
+        curvature = _with_secant(gram + 1e-4 * identity, step, change)
     return best
 
 
-def _learn_curvature(
-    inverse: np.ndarray, step: np.ndarray, change: np.ndarray, better: np.ndarray
-) -> None:
-    """Apply the BFGS update in place; where the surface bends downwards, lengthen the steps."""
-    bend = _dot(step, change)
-    convex = bend > 1e-14
-    weight = np.divide(1, bend, out=np.zeros_like(bend), where=convex)[:, None]
-    mapped = _dot(inverse, change[:, None])
-    stretch = 1 + weight * _dot(change, mapped)[:, None]
-    half = step[:, :, None] * (weight * (stretch * step / 2 - mapped))[:, None, :]
-    inverse += half + half.transpose(0, 2, 1)
-    inverse[better & ~convex] *= 2
+def _linearize(residuals: Residuals, points: np.ndarray, free: np.ndarray):
+    """Values, slopes and Gauss-Newton matrices by forward differences, a cache-full at a time."""
+    used = np.column_stack([np.ones(len(points), bool), free])
+    breaks = np.flatnonzero(np.diff(used.sum(axis=1).cumsum() // _PROBES_IN_CACHE)) + 1
+    pieces = np.split(np.arange(len(points)), breaks)
+    products = np.concatenate([_products(residuals, points, used[piece], piece) for piece in pieces])
+    squares = products[:, :1, :1]
+    scaled = products[:, 1:] / squares
+    return np.log(squares.ravel()) / 2, scaled[:, :, 0] / _PROBE, scaled[:, :, 1:] / _PROBE**2
+
+
+def _products(residuals: Residuals, points: np.ndarray, used: np.ndarray, piece: np.ndarray):
+    """Per point, the inner products among its residuals and their change under each probe."""
+    owners, slots = np.nonzero(used)
+    probed, place = slots > 0, used.cumsum().reshape(used.shape) - 1
+    probes = points[piece[owners]]
+    probes[probed, slots[probed] - 1] += _PROBE
+    columns = residuals(probes, piece[owners])
+    padded = np.zeros((len(columns), len(owners) + used.shape[1]))
+    changes = padded[:, : len(owners)]
+    np.subtract(columns, columns.take(place[owners, 0], axis=1) * probed, out=changes)
+    neighbours = (padded[:, gap : gap + len(owners)] for gap in range(used.sum(axis=1).max()))
+    band = np.array([np.einsum("tb,tb->b", changes, shifted) for shifted in neighbours])
+    left, right = place[:, :, None], place[:, None, :]
+    return band[np.abs(left - right), np.minimum(left, right)] * (used[:, :, None] & used[:, None])
+
+
+def _with_secant(matrix: np.ndarray, step: np.ndarray, change: np.ndarray) -> np.ndarray:
+    """A damped BFGS update, which supplies the curvature that Gauss-Newton misses near an edge."""
+    expected = _dot(matrix, step[:, None])
+    change = np.where(np.isfinite(change), change, expected)
+    modelled, seen = _dot(step, expected)[:, None], _dot(step, change)[:, None]
+    trust = np.where(seen < 0.2 * modelled, 0.8 * modelled / (modelled - seen), 1)
+    change = expected + trust * (change - expected)
+    added = change[:, :, None] * (change / _dot(step, change)[:, None])[:, None]
+    return matrix + added - expected[:, :, None] * (expected / modelled)[:, None]
+
+
+def _solve(matrix: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Gauss-Jordan elimination. Unlike LAPACK's, its rounding does not depend on the padding."""
+    table = np.ascontiguousarray(np.dstack([matrix, right]).transpose(1, 2, 0))
+    for pivot in range(len(table)):
+        row = table[pivot, pivot + 1 :] / table[pivot, pivot]
+        table[:, pivot + 1 :] -= table[:, pivot, None] * row
+        table[pivot, pivot + 1 :] = row
+    return table[:, -1].T
 
 
 def _dot(left: np.ndarray, right: np.ndarray) -> np.ndarray:

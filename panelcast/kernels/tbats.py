@@ -11,12 +11,12 @@ from typing import NamedTuple
 
 import numpy as np
 
-from panelcast.kernels.descent import minimize, value_and_slopes
+from panelcast.kernels.descent import minimize
 from panelcast.kernels.records import Fit, FitTask
 
 _MAX_HARMONICS = 3
-_TOLERANCE = 0.01
-_MAX_STEPS = 40
+_TOLERANCE = 0.03
+_MAX_STEPS = 30
 _PERFECT_VARIANCE = 1e-16
 # A model must forget its past: over 1,024 periods an old error may grow by 1% a period at most.
 _FORGET_PERIODS = 1024
@@ -42,7 +42,8 @@ def fit_tbats(tasks: list[FitTask], seasons: tuple[int, ...]) -> list[Fit]:
         if series not in harmonics:
             harmonics[series] = _choose_harmonics(task.history, seasons)
         keys = [(series, task.steps, structure) for structure in _structures(task)]
-        groups[len(task.history), task.steps, harmonics[series]] |= dict.fromkeys(keys, task.history)
+        shape = (len(task.history), task.steps, harmonics[series])
+        groups[shape] |= dict.fromkeys(keys, task.history)
         options.append(keys)
     fits = {}
     with np.errstate(all="ignore"):
@@ -114,16 +115,12 @@ class _Batch:
         n_rows, n = self.values.shape
         start = self.free * np.array([0.8, 0.3, 0.8, 0, 0, 0.5, *[0.2, 0] * len(self.harmonics)])
 
-        def evaluate(points, rows):
-            def misfit(probes, owners):
-                errors = self._errors(self._parameters(probes, rows[owners]), rows[owners])[1]
-                return np.log(np.mean(errors**2, axis=1) + _PERFECT_VARIANCE) / 2
+        def residuals_near(_, rows):
+            return lambda probes, near: self._errors(probes, rows[near])[1].T
 
-            return value_and_slopes(misfit, points, self.free[rows])
-
-        rows = np.arange(n_rows)
-        best = minimize(evaluate, start, np.full(n_rows, _TOLERANCE / n), _MAX_STEPS)
-        return self._results(self._parameters(best, rows), steps)
+        tolerance = np.full(n_rows, _TOLERANCE / n)
+        best = minimize(residuals_near, start, self.free, tolerance, _MAX_STEPS)
+        return self._results(best, steps)
 
     def _parameters(self, points: np.ndarray, rows: np.ndarray) -> dict[str, np.ndarray]:
         """Map free coordinates into the usual ranges.
@@ -168,8 +165,9 @@ class _Batch:
         gain[:, -1] += values["ma"]
         return readout, transition, gain
 
-    def _errors(self, values: dict[str, np.ndarray], rows: np.ndarray):
+    def _errors(self, points: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The best starting state and its one-step errors, which are NaN for unstable models."""
+        values = self._parameters(points, rows)
         n, power = self.values.shape[1], values["box_cox_lambda"][:, None]
         transformed = np.expm1(power * self.logs[rows]) / power
         series = np.where(self.on.box_cox[rows, None], transformed, self.values[rows])
@@ -194,9 +192,10 @@ class _Batch:
         seed[:, 0] += first
         return seed[:, :, 0], np.where(stable[:, None], errors, np.nan)
 
-    def _results(self, values: dict[str, np.ndarray], steps: int) -> list[Fit]:
+    def _results(self, points: np.ndarray, steps: int) -> list[Fit]:
         n_rows, n = self.values.shape
-        seed, errors = self._errors(values, np.arange(n_rows))
+        values = self._parameters(points, np.arange(n_rows))
+        seed, errors = self._errors(points, np.arange(n_rows))
         readout, transition, gain = self._system(values)
         states = [np.pad(seed, ((0, 0), (0, 1)))]
         for error in np.pad(errors, ((0, 0), (0, steps - 1))).T:

@@ -45,8 +45,8 @@ class Sarima(ArrowModel):
 
     def kernel(self) -> Kernel:
         if self.screening:
-            return partial(fit_sarima, tolerance=1e-2, max_steps=50, restarts=0)
-        return partial(fit_sarima, tolerance=1e-4, max_steps=100, restarts=5)
+            return partial(fit_sarima, tolerance=0.05, max_steps=30, restarts=0)
+        return partial(fit_sarima, tolerance=1e-3, max_steps=50, restarts=3)
 
 
 @dataclass(frozen=True)

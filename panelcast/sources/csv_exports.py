@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.csv_fields import split_fields
 from panelcast.functions.dates import parse_day
+from panelcast.functions.sql import column
 from panelcast.operators.joins import join_group_facts
+from panelcast.settings import PanelSpec
 from panelcast.sources import files
 from panelcast.sources.commits import Commit, CommitLog
 
@@ -41,6 +43,14 @@ class CsvExports:
     counts: tuple[str, ...] = ("charge_count", "payment_count", "visit_count")
     url_encoded_names: bool = False
 
+    @classmethod
+    def for_spec(cls, spark: SparkSession, root: str, spec: PanelSpec) -> "CsvExports":
+        """Exports with the columns of ``spec``; a measure that is not a known count is an amount."""
+        measures = (spec.value_column, *spec.extra_columns)
+        counts = tuple(name for name in measures if name in cls.counts)
+        amounts = tuple(name for name in measures if name not in counts)
+        return cls(spark, root, spec.date_column, spec.entity_column, amounts, counts)
+
     def lines(self, streaming: bool = False) -> DataFrame:
         """The non-empty lines of all files. LF or CRLF always ends a line, even inside quotes."""
         reader = self.spark.readStream if streaming else self.spark.read
@@ -176,6 +186,21 @@ class CsvExports:
         )
 
 
+def read_csv_sources(spark: SparkSession, folder: str, spec: PanelSpec) -> dict[str, DataFrame]:
+    """One source per ``NAME.csv`` in a folder of well-formed files, read by Spark's CSV reader.
+
+    A malformed line or a measure that is not a number stops the job; :class:`CsvExports` sets
+    such lines aside instead.
+    """
+    sources = {}
+    for path in sorted(files.matches_descending(spark, f"{folder}/*.csv")):
+        text = spark.read.csv(path, header=True, escape='"', mode="FAILFAST")
+        measures = {spec.value_column, *spec.extra_columns}.intersection(text.columns)
+        stem = path.rsplit("/", 1)[1].removesuffix(".csv")
+        sources[stem] = text.withColumns({name: column(name).cast("double") for name in measures})
+    return sources
+
+
 def folder_of(file_path: Column) -> Column:
     """The part of a path before its last slash; empty for a file outside any folder."""
     return F.regexp_extract(file_path, r"(?s)\A(.*)/", 1)
