@@ -59,7 +59,7 @@ def _linearize(residuals: Residuals, points: np.ndarray, free: np.ndarray):
     used = np.column_stack([np.ones(len(points), bool), free])
     breaks = np.flatnonzero(np.diff(used.sum(axis=1).cumsum() // _PROBES_IN_CACHE)) + 1
     pieces = np.split(np.arange(len(points)), breaks)
-    products = np.concatenate([_products(residuals, points, used[piece], piece) for piece in pieces])
+    products = np.concatenate([_products(residuals, points, used[rows], rows) for rows in pieces])
     squares = products[:, :1, :1]
     scaled = products[:, 1:] / squares
     return np.log(squares.ravel()) / 2, scaled[:, :, 0] / _PROBE, scaled[:, :, 1:] / _PROBE**2

@@ -33,6 +33,7 @@ def _solve(tables: np.ndarray, freedom: int) -> np.ndarray:
     explained = np.einsum("bkn,bn->bk", basis, response)
     rss = np.sum((response - np.einsum("bkn,bk->bn", basis, explained)) ** 2, axis=1)
     weights = left[:, 0] / strength
-    ratio = np.sum(weights * explained, axis=1) / np.sqrt(np.sum(weights**2, axis=1) * rss / freedom)
+    standard_error = np.sqrt(np.sum(weights**2, axis=1) * rss / freedom)
+    ratio = np.sum(weights * explained, axis=1) / standard_error
     defined = (strength[:, -1] > _COLLINEAR) & (rss > _PERFECT * np.sum(response**2, axis=1))
     return np.where(defined[:, None], np.column_stack([ratio, rss]), np.nan)

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelcast.functions.sql import exprs
+from panelcast.functions.sql import exprs, named
 from panelcast.models.estimated import Sarima
 from panelcast.models.fitting import ArrowModel, Candidates, pair_with_candidates, spread
 from panelcast.models.grids import ORDER_FIELDS
@@ -50,7 +50,7 @@ def fit_order_table(series: SeriesSet, model: Sarima, orders: DataFrame) -> Data
     An order that is listed under several ids is fitted once. ``status`` is ``ok``,
     ``invalid_order``, ``too_short`` or, for any other error, ``failed``.
     """
-    params = F.struct(*(F.col(name).cast("int").alias(name) for name in ORDER_FIELDS)).alias("params")
+    params = F.struct(*named(**{name: f"int({name})" for name in ORDER_FIELDS})).alias("params")
     distinct = materialize(orders.select(params).distinct())
     series, n_orders = series.materialized(), distinct.count()
     # Every order is wanted on every series. Orders are hashed into shares and each series is

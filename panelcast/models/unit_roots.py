@@ -70,7 +70,8 @@ def with_seasonal_differencing_order(stages: DataFrame, season: int) -> DataFram
         terms.append(("_both", n_lags + 1))
     best = """array_min(transform(_regressions, (fit, n_lags) -> if(
         fit.rss IS NULL, NULL,
-        struct(_n_rows * ln(fit.rss) + 2 * n_lags AS aic, n_lags AS n_lags, fit.ratio AS ratio))))"""
+        struct(_n_rows * ln(fit.rss) + 2 * n_lags AS aic,
+               n_lags AS n_lags, fit.ratio AS ratio))))"""
     critical_value = f"{_ocsb_critical_value(season)}D"
     results = named(
         sd=f"if(_best.ratio >= {critical_value}, 1, 0)",

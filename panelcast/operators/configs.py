@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType, StringType
 
-from panelcast.functions.dates import Grain
 from panelcast.settings import PanelSpec
 
 _REQUIRED = ("overall_be", "target_file", "target_dates", "target_value", "target_items")
@@ -46,8 +45,7 @@ def judge_configs(configs: DataFrame, sources: Mapping[str, DataFrame]) -> DataF
         .when(F.array_size(F.array_distinct(roles)) < F.array_size(roles), "role_clash")
         .otherwise("ok")
     )
-    choice = F.col("aggregate_choice")
-    grain = F.when(choice.isin([grain.value for grain in Grain]), choice).otherwise(Grain.DAILY.value)
+    grain = F.expr("if(aggregate_choice IN ('Monthly', 'Weekly'), aggregate_choice, 'Daily')")
     return configs.withColumns({"status": status, "grain": grain})
 
 

@@ -41,10 +41,11 @@ def fill_gaps(
     )
 
 
-def densify(daily_sums: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per series and day from its first to its last posting; empty days are 0."""
-    measures = measure_names(daily_sums, keys)
-    return fill_gaps(daily_sums.drop("first_day", "last_day"), keys, Grain.DAILY, measures)
+def resample(postings: DataFrame, keys: Sequence[str], grain: Grain) -> DataFrame:
+    """Gap-free sums per series and period, untrimmed, so edge periods may be partial."""
+    measures = measure_names(postings, keys)
+    periods = postings.groupBy(*keys, *named(ds=grain.period_end("day"))).agg(*sum_each(measures))
+    return fill_gaps(periods, keys, grain, measures)
 
 
 def attach_sides(target: DataFrame, sides: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
@@ -93,5 +94,6 @@ def densify_with_total(daily_sums: DataFrame, spec: PanelSpec) -> DataFrame:
         .drop("_opened")
     )
     total = fill_gaps(changes, spec.keys, Grain.DAILY, measures).where("n_entities > 0")
-    members = densify(daily_sums.where(F.col("series_id") != spec.total_name), spec.keys)
+    posted = daily_sums.where(F.col("series_id") != spec.total_name).drop("first_day", "last_day")
+    members = fill_gaps(posted, spec.keys, Grain.DAILY, measures)
     return members.withColumn("n_entities", F.lit(1).cast("long")).unionByName(total)

@@ -93,13 +93,16 @@ def sum_each(names: Sequence[str]) -> list[Column]:
     return named(**{name: f"sum({quoted(name)})" for name in names})
 
 
-def roll_up(rows: DataFrame, keys: Sequence[str], grain: Grain) -> DataFrame:
-    """Sum postings, or finer sums, by period. ``ds`` ends the period or, if sooner, the month."""
-    day = "day" if "day" in rows.columns else "first_day"
+def slice_end(grain: Grain, day: str) -> str:
+    """The end of a day's period or, if that comes sooner, of its month."""
     end = grain.period_end(day)
-    if grain is Grain.WEEKLY:
-        end = f"least({end}, last_day({day}))"
-    return spans(rows, [*keys, *named(ds=end)], *sum_each(measure_names(rows, keys)))
+    return f"least({end}, last_day({day}))" if grain is Grain.WEEKLY else end
+
+
+def roll_up(rows: DataFrame, keys: Sequence[str], grain: Grain) -> DataFrame:
+    """Sum postings, or finer sums, by the :func:`slice_end` ``ds``."""
+    ds = named(ds=slice_end(grain, "day" if "day" in rows.columns else "first_day"))
+    return spans(rows, [*keys, *ds], *sum_each(measure_names(rows, keys)))
 
 
 def spans(rows: DataFrame, keys: Sequence[Column | str], *more: Column) -> DataFrame:

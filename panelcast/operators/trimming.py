@@ -68,7 +68,7 @@ def series_bounds(entity_spans: DataFrame, spec: PanelSpec) -> DataFrame:
 
 
 def with_eligibility(bounds: DataFrame, spec: PanelSpec) -> DataFrame:
-    """Add the dataset's latest month ``as_of``, and the series' ``months_missing`` and ``status``."""
+    """Add the dataset's latest month ``as_of``, ``months_missing`` up to it, and a ``status``."""
     latest = bounds.groupBy(*spec.scope).agg(*named(_latest="max(end_date)", _n_series="count(*)"))
     months_missing = _months_between("end_date", "_latest")
     status = f"""CASE WHEN end_date IS NULL THEN 'trimmed_away'

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from panelcast.operators.configs import judge_configs, spec_from_config
 from panelcast.plans.preparation import prepare
 from panelcast.settings import PanelSpec
-from panelcast.sources.commits import Commit
+from panelcast.sources.commits import Commit, CommitLog
 from panelcast.sources.snapshots import SnapshotStore
 from panelcast.workspace import run_together
 
@@ -18,21 +18,24 @@ log = logging.getLogger(__name__)
 def prepare_configured(
     configs: DataFrame,
     sources: Mapping[str, DataFrame],
-    store: SnapshotStore,
+    folder: str,
     input_path: str | None = None,
 ) -> dict[PanelSpec, Commit]:
-    """Save one snapshot per valid configuration, under its name; log the others and go on.
+    """Save one snapshot per valid configuration, under its name, and go on past the others.
 
-    Each configuration reads its own columns and so is a job of its own. They run side by side.
+    Those are logged and listed in ``folder/reports``. Each configuration reads its own columns
+    and so is a job of its own; the jobs run side by side.
     """
-    specs = []
-    for config in judge_configs(configs, sources).toLocalIterator():
+    spark, judged, specs = configs.sparkSession, judge_configs(configs, sources), []
+    rejected = {"rejected_configs": judged.where("status != 'ok'")}
+    CommitLog(spark, f"{folder}/reports").commit("configs", rejected)
+    for config in judged.toLocalIterator():
         if config.status == "ok":
             specs.append(spec_from_config(config))
         else:
             log.warning("Skipping configuration %r: %s", config.config_name, config.status)
 
     def run(spec: PanelSpec) -> Commit:
-        return store.save_prepared(prepare(sources, spec), input_path)
+        return SnapshotStore(spark, folder).save_prepared(prepare(sources, spec), input_path)
 
-    return dict(zip(specs, run_together(configs.sparkSession, run, specs)))
+    return dict(zip(specs, run_together(spark, run, specs)))

@@ -66,7 +66,8 @@ def restate_latest_delivery(
     spark = source.sparkSession
     latest = source.select(_delivery(received_column)).agg(F.max("delivery")).first()[0]
     increments = _increments(source, spec, excluded, received_column)
-    versions = {"previous": increments.where(F.col("delivery") < F.lit(latest)), "current": increments}
+    earlier = increments.where(F.col("delivery") < F.lit(latest))
+    versions = {"previous": earlier, "current": increments}
 
     def saved_panel(version: str) -> DataFrame:
         prepared = Prepared.from_sums(versions[version].drop("delivery"), spec)
@@ -100,8 +101,9 @@ def _sums_as_of(increments: DataFrame, deliveries: list[date], spec: PanelSpec)
             "changed": F.lead("delivery").over(so_far),
         }
     )
-    since, until = F.col("delivery"), F.col("changed")
-    current = F.filter(F.lit(deliveries), lambda day: (day >= since) & (until.isNull() | (day < until)))
+    listed = ", ".join(f"DATE'{day}'" for day in deliveries)
+    is_current = "day >= delivery AND (changed IS NULL OR day < changed)"
+    current = F.expr(f"filter(array({listed}), day -> {is_current})")
     return materialize(running).withColumn("delivery", F.explode(current)).drop("changed")
 
 

@@ -52,8 +52,8 @@ def forecast_and_save(
     result = forecast(panel, models, selection, spec)
     saved = store.save_run(panel, selection, result_tables(result))
     empty = saved.read(RECORDS).where(F.col("status") != "ok").groupBy("status")
-    for status, count, example in empty.agg(F.count("*"), F.min("dataset")).collect():
-        log.warning("No forecast of %r in %d dataset(s) like %r: %s", selection, count, example, status)
+    for reason in empty.agg(F.count("*"), F.min("dataset")).collect():
+        log.warning("No forecast of %r (%s) in %d dataset(s), such as %r", selection, *reason)
     return saved
 
 

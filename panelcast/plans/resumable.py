@@ -56,9 +56,10 @@ def forecast_resumably(
             return None
         chosen = snapshot.eligible().where(shard_of_series == shard)
         result = run_families(snapshot.series(chosen, spec, holidays), families)
-        saved[shard] = shards.write(
-            shards.next_path(f"shard-{shard}"),
-            {n: rows.withColumn("attempt", F.lit(attempt)) for n, rows in result_tables(result).items()},
+        tables = result_tables(result)
+        saved[shard] = shards.commit(
+            f"shard-{shard}",
+            {name: rows.withColumn("attempt", F.lit(attempt)) for name, rows in tables.items()},
             shard=shard,
             attempt=attempt,
             series_forecast=_count_forecast(result.metrics, snapshot),

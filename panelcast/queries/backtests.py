@@ -40,14 +40,13 @@ def ensemble_holdout(spark: SparkSession, sf_dir: str) -> DataFrame:
 def ensemble_fitted_values(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ensemble's in-sample predictions and residuals, after its members' longest burn-in."""
     fitted = _search(spark, sf_dir).predictions.where("segment = 'fitted'")
-    return fitted.select("series_id", "ds", "y", "yhat", (F.col("y") - F.col("yhat")).alias("residual"))
+    return fitted.selectExpr("series_id", "ds", "y", "yhat", "y - yhat AS residual")
 
 
 def ensemble_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each series' status, chosen candidates, and their mean training and test error."""
-    return _search(spark, sf_dir).metrics.select(
-        "series_id", "status", "n_candidates", "n_unscored", member_list(), "train_mape", "test_mape"
-    )
+    metrics, counts = _search(spark, sf_dir).metrics, ("n_candidates", "n_unscored")
+    return metrics.select("series_id", "status", *counts, member_list(), "train_mape", "test_mape")
 
 
 def member_list() -> Column:

@@ -44,7 +44,9 @@ def forecast_all_families(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def forecast_one_entity(spark: SparkSession, sf_dir: str, entity: str = FLAGSHIP_ENTITY) -> DataFrame:
+def forecast_one_entity(
+    spark: SparkSession, sf_dir: str, entity: str = FLAGSHIP_ENTITY
+) -> DataFrame:
     """All five families on one entity: each one's forecasts, accuracy, parameters and time."""
     saved = forecast_handoff(spark, handed_off_charges(spark, sf_dir), selection=entity)
     return family_report(saved).select(
@@ -75,9 +77,11 @@ def sarimax_search(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def tbats_search(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All sixteen TBATS settings per series, ranked, with future forecasts for the best six."""
-    result = _run_and_save(spark, sf_dir, replace(standard_families()["tbats"], keep_all_fitted=True))
+    family = replace(standard_families()["tbats"], keep_all_fitted=True)
+    result = _run_and_save(spark, sf_dir, family)
     keys = [*result.series.keys, "candidate_id"]
-    return result.leaderboard.join(result.members.select(*keys, "future_yhat"), keys, "left").select(
+    refits = result.members.select(*keys, "future_yhat")
+    return result.leaderboard.join(refits, keys, "left").select(
         *("series_id", "candidate_id", F.col("n_obs").alias("n_train"), "holdout_y", "rank"),
         *("train_mape", "val_mape", "adj_mape", F.col("fitted").alias("fitted_yhat")),
         *("holdout_yhat", "future_yhat"),
@@ -86,12 +90,12 @@ def tbats_search(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def auto_arima(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ARIMA order that stepwise search chooses per series, for the backtest and the future."""
-    return _chosen_orders(spark, sf_dir, "auto.arima", ("d", "p", "q"))
+    return _chosen_orders(spark, sf_dir, "auto.arima", "d", "p", "q")
 
 
 def auto_sarima(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The same with a twelve-month season."""
-    return _chosen_orders(spark, sf_dir, "auto.sarima", ("p", "d", "q", "sp", "sd", "sq"))
+    return _chosen_orders(spark, sf_dir, "auto.sarima", "p", "d", "q", "sp", "sd", "sq")
 
 
 def adf_differencing_order(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -130,11 +134,10 @@ def sarimax_fit(spark: SparkSession, sf_dir: str) -> DataFrame:
 def tbats_fit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each series' TBATS model of lowest AIC: switches, parameters, final states and forecast."""
     series = prepared_billing(spark, sf_dir).series()
-    return lowest_aic(fit_candidates(series, Tbats(), tbats_grid()), series).select(
-        *("series_id", "n_obs", F.when(F.isnull("error"), "ok").otherwise("failed").alias("status")),
-        *("error", "params.*", F.to_json("estimates").alias("parameters"), "states"),
-        *("sigma2", "loglik", "aic", _yhat()),
-    )
+    best = lowest_aic(fit_candidates(series, Tbats(), tbats_grid()), series)
+    outcome = ("if(error IS NULL, 'ok', 'failed') AS status", "error")
+    model = ("params.*", "to_json(estimates) AS parameters", "states", "sigma2", "loglik", "aic")
+    return best.selectExpr("series_id", "n_obs", *outcome, *model, "forecast AS yhat")
 
 
 def holiday_effects(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -168,7 +171,7 @@ def _run_and_save(spark: SparkSession, sf_dir: str, family: Family) -> Forecast:
     return result
 
 
-def _chosen_orders(spark: SparkSession, sf_dir: str, family: str, orders: tuple[str, ...]) -> DataFrame:
+def _chosen_orders(spark: SparkSession, sf_dir: str, family: str, *orders: str) -> DataFrame:
     return _run_and_save(spark, sf_dir, standard_families()[family]).chosen.select(
         *("series_id", "stage", "n_obs", *(f"params.{name}" for name in orders)),
         F.try_element_at("estimates", F.lit("constant")).alias("constant"),

@@ -12,6 +12,7 @@ from panelcast.models.estimated import UserModel
 from panelcast.models.examples import drift, exponential_smoothing
 from panelcast.models.families import closed_form_family
 from panelcast.models.grid_search import GridSearch
+from panelcast.models.outcomes import Family
 from panelcast.models.single_fit import SingleFit
 from panelcast.operators.audits import total_gaps
 from panelcast.operators.densify import stack
@@ -24,12 +25,14 @@ from panelcast.queries.inputs import (
     DEPARTMENTS,
     ORDER_PRIORITIES,
     PAYMENTS,
+    SUPPLIERS,
     handed_off_charges,
     new_result_store,
     prepared_billing,
     prepared_orders,
 )
 from panelcast.settings import ForecastSpec
+from panelcast.sources.commits import Commit
 from panelcast.sources.snapshots import SnapshotStore
 
 _FORECAST_COLUMNS = ("step", "ds", "yhat", "train_mape", "test_mape")
@@ -37,12 +40,12 @@ _FORECAST_COLUMNS = ("step", "ds", "yhat", "train_mape", "test_mape")
 
 def forecast_closed_form(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A saved three-month forecast of charges: the mean of the best six closed-form orders."""
-    saved = forecast_and_save(prepared_billing(spark, sf_dir), new_result_store(spark), "closed_form")
+    saved = _run_and_save(spark, sf_dir, closed_form_family())
     return _future(saved.read("predictions")).select("series_id", "step", "ds", "yhat")
 
 
 def forecast_resume_after_stop(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The same forecast in two starts: one that stops after its first results, one that finishes."""
+    """The same forecast in two starts: the first stops early and the second finishes the run."""
     folder = handed_off_charges(spark, sf_dir)
     run = (spark, SnapshotStore(spark, folder).load(), folder, "closed_form")
     forecast_resumably(*run, n_shards=3, should_stop=lambda so_far: so_far.series_forecast > 0)
@@ -53,16 +56,17 @@ def forecast_resume_after_stop(spark: SparkSession, sf_dir: str) -> DataFrame:
 def forecast_custom_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A user's model, here drift, through the standard backtest, refit and scoring."""
     family = SingleFit("drift", UserModel(drift))
-    saved = forecast_and_save(prepared_billing(spark, sf_dir), new_result_store(spark), family)
+    saved = _run_and_save(spark, sf_dir, family)
     mape = F.avg("ape").over(Window.partitionBy("series_id", "segment")).alias("mape")
-    return saved.read("predictions").select("series_id", "ds", "segment", "step", "y", "yhat", "ape", mape)
+    predictions = saved.read("predictions")
+    return predictions.select("series_id", "ds", "segment", "step", "y", "yhat", "ape", mape)
 
 
 def search_custom_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A grid search over a user's model and parameters: exponential smoothing, alpha 0.1 to 0.9."""
     alphas = {index: {"alpha": (index + 1) / 10} for index in range(9)}
     family = GridSearch("smoothing", UserModel(exponential_smoothing), alphas)
-    saved = forecast_and_save(prepared_billing(spark, sf_dir), new_result_store(spark), family)
+    saved = _run_and_save(spark, sf_dir, family)
     holdout = saved.read("predictions").where("segment = 'holdout'")
     holdout = holdout.select("series_id", "step", F.col("yhat").alias("holdout_yhat"))
     steps = future_with_accuracy(saved).join(holdout, ["series_id", "step"])
@@ -71,13 +75,14 @@ def search_custom_model(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def cash_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Three months of cash received per entity and in total; only the settings differ."""
-    return _closed_form(prepared_billing(spark, sf_dir, PAYMENTS)).select("series_id", *_FORECAST_COLUMNS)
+    prepared = prepared_billing(spark, sf_dir, PAYMENTS)
+    return _closed_form(prepared).select("series_id", *_FORECAST_COLUMNS)
 
 
 def department_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Three months of charges for every department of every entity, without a total."""
     steps = _closed_form(prepared_billing(spark, sf_dir, DEPARTMENTS))
-    return steps.select(F.col("series_id").alias("billing_entity"), "department", *_FORECAST_COLUMNS)
+    return steps.selectExpr("series_id AS billing_entity", "department", *_FORECAST_COLUMNS)
 
 
 def weekly_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -92,6 +97,12 @@ def order_priority_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _closed_form(prepared).select("series_id", *_FORECAST_COLUMNS)
 
 
+def supplier_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Three months of shipped value per supplier and in total."""
+    prepared = prepared_orders(spark, sf_dir, SUPPLIERS)
+    return _closed_form(prepared).select("series_id", *_FORECAST_COLUMNS)
+
+
 def year_ahead_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Twelve months of charges and their running sum, for budgeting."""
     steps = _closed_form(prepared_billing(spark, sf_dir), ForecastSpec(horizon=12))
@@ -111,6 +122,10 @@ def total_against_members(spark: SparkSession, sf_dir: str) -> DataFrame:
     return in_dollars(stack(gaps)).select(*columns)
 
 
+def _run_and_save(spark: SparkSession, sf_dir: str, family: Family) -> Commit:
+    return forecast_and_save(prepared_billing(spark, sf_dir), new_result_store(spark), family)
+
+
 def _closed_form(prepared: Prepared, spec: ForecastSpec = ForecastSpec()) -> DataFrame:
     return closed_form_family(prepared.spec.grain).run(prepared.series(spec=spec)).future
 

@@ -7,6 +7,7 @@ from panelcast.queries.shared_sql import (
     MONTHLY_SEARCH,
     PERIOD_END,
     SOURCES,
+    cents,
     closed_form_search,
     order_postings,
     periods,
@@ -45,6 +46,14 @@ ORDER_PRIORITY_FORECAST = f"""
     WITH RECURSIVE {order_postings("o_orderpriority")}, {_SEARCH}
     SELECT series_id, step, ds, yhat, train_mape, test_mape FROM forecasts"""
 
+SUPPLIER_FORECAST = f"""
+    WITH RECURSIVE postings AS (
+        SELECT '' AS dataset, 'ALL' AS label, l_suppkey::VARCHAR AS entity,
+               l_shipdate::DATE AS day, {cents("l_extendedprice")} AS amount
+        FROM lineitem WHERE l_suppkey IS NOT NULL AND year(l_shipdate) BETWEEN 1678 AND 2261),
+    {_SEARCH}
+    SELECT series_id, step, ds, yhat, train_mape, test_mape FROM forecasts"""
+
 YEAR_AHEAD_FORECAST = f"""
     WITH RECURSIVE {MONTHLY_CHARGES}, {HISTORIES}, {closed_form_search(horizon=12)}
     SELECT series_id, step, ds, yhat,
@@ -107,5 +116,6 @@ SMOOTHING_FORECAST = f"""
                avg(level) FILTER (t = len(ys)) / 100 AS yhat,
                string_agg(id, ',' ORDER BY rank) FILTER (t = 1) AS member_ids
         FROM members JOIN levels USING (series_id, id) GROUP BY ALL)
-    SELECT series_id, step, last_day(last_ds + to_months(step)) AS ds, holdout_yhat, yhat, member_ids
+    SELECT series_id, step, last_day(last_ds + to_months(step)) AS ds,
+           holdout_yhat, yhat, member_ids
     FROM means JOIN (SELECT *, unnest([1, 2, 3]) AS step FROM histories) USING (series_id)"""

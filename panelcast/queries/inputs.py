@@ -19,8 +19,9 @@ CHARGES_AND_SIDES = replace(CHARGES, extra_columns=("charge_count", "total_payme
 DEPARTMENTS = replace(CHARGES, split_columns=("department",), total_label=None)
 PAYMENTS = replace(CHARGES, target="payments", value_column="total_payment")
 VISITS = replace(CHARGES, target="visits", value_column="visit_count")
-ORDER_PRIORITIES = PanelSpec("orders", "o_orderdate", "o_orderpriority", "o_totalprice", grain=Grain.MONTHLY)
-CUSTOMERS = replace(ORDER_PRIORITIES, entity_column="o_custkey")
+CUSTOMERS = PanelSpec("orders", "o_orderdate", "o_custkey", "o_totalprice", grain=Grain.MONTHLY)
+ORDER_PRIORITIES = replace(CUSTOMERS, entity_column="o_orderpriority")
+SUPPLIERS = PanelSpec("lineitem", "l_shipdate", "l_suppkey", "l_extendedprice", grain=Grain.MONTHLY)
 
 
 def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -42,7 +43,8 @@ def prepared_billing(spark: SparkSession, sf_dir: str, spec: PanelSpec = CHARGES
 
 
 def prepared_orders(spark: SparkSession, sf_dir: str, spec: PanelSpec) -> Prepared:
-    return prepare({"orders": read_table(spark, sf_dir, "orders")}, spec)
+    """The orders or their lines as a panel."""
+    return prepare({spec.target: read_table(spark, sf_dir, spec.target)}, spec)
 
 
 def handed_off_charges(spark: SparkSession, sf_dir: str) -> str:
@@ -58,5 +60,4 @@ def new_result_store(spark: SparkSession) -> ResultStore:
 
 def save_tables(spark: SparkSession, purpose: str, **tables: DataFrame) -> Commit:
     """Write tables together into a new folder."""
-    log = CommitLog(spark, new_folder(spark, purpose))
-    return log.write(log.next_path(purpose), tables)
+    return CommitLog(spark, new_folder(spark, purpose)).commit(purpose, tables)

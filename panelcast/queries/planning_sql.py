@@ -1,8 +1,6 @@
 """DuckDB statements of the results of :mod:`panelcast.queries.planning`."""
 
-from panelcast.queries.shared_sql import HISTORIES, MONTHLY_CHARGES, STATUSES
-
-_FAMILIES = "['auto.arima', 'auto.sarima', 'sarima', 'sarimax', 'tbats']"
+from panelcast.queries.shared_sql import FAMILIES, HISTORIES, MONTHLY_CHARGES, STATUSES
 
 WORK_TABLE = f"""
     WITH {MONTHLY_CHARGES}, {HISTORIES},
@@ -28,7 +26,7 @@ WORK_TABLE = f"""
 _JUDGED_REQUESTS = f"""{STATUSES},
     judged_requests AS (
         SELECT request_id, requested_at, target_item, coalesce(model_name, 'All') AS wanted, CASE
-            WHEN wanted <> 'All' AND NOT list_contains({_FAMILIES}, wanted) THEN 'unknown_model'
+            WHEN wanted <> 'All' AND NOT list_contains({FAMILIES}, wanted) THEN 'unknown_model'
             WHEN target_item = 'All' THEN 'ok'
             WHEN series_id IS NULL THEN 'unknown_series'
             WHEN status <> 'eligible' THEN 'not_eligible' ELSE 'ok' END AS verdict
@@ -47,7 +45,7 @@ PLANNED_RUNS = f"""
     WITH {_JUDGED_REQUESTS}
     SELECT series_id, model, count(*) AS n_requests, min(requested_at) AS first_requested_at,
            last(request_id ORDER BY requested_at, request_id) AS last_request_id
-    FROM (SELECT series_id, unnest({_FAMILIES}) AS model FROM coverage WHERE eligible)
+    FROM (SELECT series_id, unnest({FAMILIES}) AS model FROM coverage WHERE eligible)
     JOIN judged_requests
         ON verdict = 'ok' AND target_item IN ('All', series_id) AND wanted IN ('All', model)
     GROUP BY ALL"""

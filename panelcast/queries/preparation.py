@@ -9,7 +9,7 @@ from panelcast.functions.dates import Grain, calendar_parts
 from panelcast.functions.money import in_dollars
 from panelcast.functions.sql import column, exprs
 from panelcast.operators.configs import judge_configs
-from panelcast.operators.densify import attach_sides, densify, densify_with_total, stack
+from panelcast.operators.densify import attach_sides, densify_with_total, resample, stack
 from panelcast.operators.holidays import HOLIDAY_COLUMNS, calendar_for
 from panelcast.operators.panel import Prepared
 from panelcast.operators.postings import (
@@ -52,7 +52,13 @@ _CONFIGURED_COLUMNS = """
 def densify_daily(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Charges per entity and day, with zeros on the days between its postings."""
     postings = target_postings(read_table(spark, sf_dir, "charges"), CHARGES_AND_COUNTS)
-    return in_dollars(densify(roll_up(postings, CHARGES.keys, Grain.DAILY), CHARGES.keys))
+    return in_dollars(resample(postings, CHARGES.keys, Grain.DAILY))
+
+
+def resample_weekly(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Charges per entity and Monday-to-Sunday week, untrimmed, so the running week shows."""
+    postings = target_postings(read_table(spark, sf_dir, "charges"), CHARGES_AND_COUNTS)
+    return in_dollars(resample(postings, CHARGES.keys, Grain.WEEKLY))
 
 
 def combine_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -114,29 +120,35 @@ def prepare_series_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     return save_tables(spark, "profile", summary=summary).read("summary").drop(*SLOT)
 
 
+def customer_monthly_panel(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The monthly panel of very many sparse series: each customer's order value, and the total."""
+    return prepared_orders(spark, sf_dir, CUSTOMERS).panel.drop(*SLOT)
+
+
 def customer_series_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The same profile for very many sparse series: each customer's monthly order value."""
+    """The profile of every customer's monthly order value, and of the total."""
     return prepared_orders(spark, sf_dir, CUSTOMERS).summary.drop(*SLOT)
 
 
 def load_model_input(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The eligible series of the handed-off snapshot, in order and split into train and holdout."""
     snapshot = SnapshotStore(spark, handed_off_charges(spark, sf_dir)).load()
-    periods = split_holdout(snapshot.history(snapshot.eligible()), CHARGES.saved_keys, ForecastSpec())
+    history = snapshot.history(snapshot.eligible())
+    periods = split_holdout(history, CHARGES.saved_keys, ForecastSpec())
     return periods.select("as_of", "series_id", "ds", "position", "segment", "y", *HOLIDAY_COLUMNS)
 
 
 def validate_configs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether each stored configuration's column roles fit the source tables."""
-    judged = judge_configs(read_table(spark, sf_dir, "prep_configs"), billing_sources(spark, sf_dir))
+    configs = read_table(spark, sf_dir, "prep_configs")
+    judged = judge_configs(configs, billing_sources(spark, sf_dir))
     return judged.select("config_name", "status", "grain")
 
 
 def prepare_from_configs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Save a snapshot for every valid configuration, and return all their panels."""
-    store = SnapshotStore(spark, new_folder(spark, "project"))
-    configs = read_table(spark, sf_dir, "prep_configs")
-    saved = prepare_configured(configs, billing_sources(spark, sf_dir), store, sf_dir)
+    configs, folder = read_table(spark, sf_dir, "prep_configs"), new_folder(spark, "project")
+    saved = prepare_configured(configs, billing_sources(spark, sf_dir), folder, sf_dir)
     panels = [
         commit.read("panel").select(
             F.col("dataset").alias("config_name"),
@@ -170,7 +182,8 @@ def snapshot_restatements(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _daily_with_total(spark: SparkSession, sf_dir: str, spec: PanelSpec) -> DataFrame:
-    days = roll_up(target_postings(read_table(spark, sf_dir, "charges"), spec), spec.keys, Grain.DAILY)
+    postings = target_postings(read_table(spark, sf_dir, "charges"), spec)
+    days = roll_up(postings, spec.keys, Grain.DAILY)
     included = materialize(without_excluded(days, spec, exclusions(spark, sf_dir)))
     return in_dollars(densify_with_total(included, spec))
 

@@ -45,6 +45,12 @@ DENSE_DAYS = f"""
     SELECT entity AS series_id, day AS ds, charges_cents / 100 AS y, charge_count
     FROM dense_charges"""
 
+DENSE_WEEKS = f"""
+    WITH {SOURCES}, {_dense("charges", "charge_count")}
+    SELECT entity AS series_id, {PERIOD_END["week"].format("day")} AS ds,
+           sum(charges_cents) / 100 AS y, sum(charge_count)::BIGINT AS charge_count
+    FROM dense_charges GROUP BY ALL"""
+
 COMBINED_DAYS = f"""
     WITH {SOURCES}, {_dense("charges", "charge_count")}, {_dense("payments", "payment_count")},
     {_dense("visits", "visit_count")}
@@ -94,6 +100,11 @@ DAILY_PANEL = _panel("day")
 
 SERIES_SUMMARY = f"WITH {MONTHLY_CHARGES}, {PROFILE} FROM summary"
 
+CUSTOMER_PANEL = f"""
+    WITH {order_postings("o_custkey")}, {periods()}, {holidays()}
+    SELECT series_id, ds, y / 100 AS y, minor_holiday, major_holiday, observed_holiday
+    FROM periods JOIN holiday_counts USING (ds)"""
+
 CUSTOMER_SUMMARY = f"WITH {order_postings('o_custkey')}, {periods()}, {PROFILE} FROM summary"
 
 MODEL_INPUT = f"""
@@ -138,7 +149,8 @@ _JUDGED_CONFIGS = f"""
         FROM prep_configs JOIN (
             SELECT config_name, count(*) AS n_roles, count(source) AS n_found,
                    count(DISTINCT name) AS n_names, bool_and(fits) AS all_fit
-            FROM roles LEFT JOIN found USING (config_name, place) GROUP BY ALL) USING (config_name))"""
+            FROM roles LEFT JOIN found USING (config_name, place) GROUP BY ALL)
+        USING (config_name))"""
 
 CONFIG_STATUSES = f"WITH {_JUDGED_CONFIGS} FROM judged_configs"
 
@@ -155,9 +167,9 @@ _OWN_PERIOD = f"""CASE dataset.grain WHEN 'Monthly' THEN {PERIOD_END["month"]}
 CONFIGURED_PANELS = f"""
     WITH {_JUDGED_CONFIGS},
     cells AS (
-        SELECT struct_pack(config_name, grain) AS dataset, overall_be AS label, place - 3 AS measure,
+        SELECT struct_pack(config_name, grain) AS dataset, overall_be AS label,
                fields[target_items] AS entity, fields[target_dates] AS posted,
-               fields[name]::DOUBLE AS number
+               place - 3 AS measure, fields[name]::DOUBLE AS number
         FROM judged_configs JOIN roles USING (config_name) JOIN found USING (config_name, place)
         JOIN ({_AS_MAPS}) USING (source)
         WHERE status = 'ok' AND place >= 3 AND entity <> ''

@@ -1,6 +1,6 @@
 """DuckDB statements of the results of :mod:`panelcast.queries.reports`."""
 
-from panelcast.queries.shared_sql import MONTHLY_CHARGES, PROFILE
+from panelcast.queries.shared_sql import FAMILIES, MONTHLY_CHARGES, PROFILE
 
 STORED_RUNS = """
     SELECT DISTINCT target_item AS selection, as_of, billing_entity AS series_id,
@@ -9,6 +9,14 @@ STORED_RUNS = """
     FROM forecast_archive
     QUALIFY rank() OVER (PARTITION BY target_item, as_of ORDER BY saved_at DESC, run_id DESC) = 1"""
 
+MISSING_FORECASTS = f"""
+    WITH stored AS ({STORED_RUNS})
+    SELECT selection, as_of, series_id, model,
+           if(count(ds) = 0, 'not_run', 'no_usable_forecast') AS reason
+    FROM (SELECT DISTINCT selection, as_of, series_id, unnest({FAMILIES}) AS model FROM stored)
+    LEFT JOIN stored USING (selection, as_of, series_id, model)
+    GROUP BY ALL HAVING count(yhat) FILTER (segment = 'future') = 0"""
+
 _SCORED = f"""{MONTHLY_CHARGES},
     scored AS (
         SELECT *, yhat - y AS error, 100 * abs(yhat - y) / nullif(abs(y), 0) AS ape
@@ -16,8 +24,8 @@ _SCORED = f"""{MONTHLY_CHARGES},
         LEFT JOIN (SELECT series_id, ds, y / 100 AS y FROM periods) USING (series_id, ds)),
     realised AS (
         SELECT selection, as_of, series_id, model, ds,
-               (row_number() OVER (PARTITION BY selection, as_of, series_id, model ORDER BY ds))::INT
-                   AS step,
+               (row_number() OVER (
+                   PARTITION BY selection, as_of, series_id, model ORDER BY ds))::INT AS step,
                y, yhat, error, ape
         FROM scored WHERE segment = 'future'),
     full_runs AS (FROM realised WHERE selection = 'All' AND ape IS NOT NULL)"""

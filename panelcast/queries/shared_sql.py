@@ -1,5 +1,6 @@
 """Common table expressions that the DuckDB statements share. Money is in whole cents."""
 
+FAMILIES = ["auto.arima", "auto.sarima", "sarima", "sarimax", "tbats"]
 PERIOD_END = {
     "month": "last_day({0})",
     "week": "(date_trunc('week', {0})::DATE + 6)",
@@ -237,7 +238,8 @@ def closed_form_search(seasons: tuple[int, ...] = (3, 6, 12), horizon: int = 3)
             ORDER BY round(adj_mape, 9) NULLS LAST, candidate_id))::INT AS rank
         FROM scores),
     members AS (
-        FROM ranked QUALIFY rank <= 6 AND count(adj_mape) OVER (PARTITION BY dataset, series_id) > 0),
+        FROM ranked
+        QUALIFY rank <= 6 AND count(adj_mape) OVER (PARTITION BY dataset, series_id) > 0),
     forecasts AS (
         SELECT dataset, as_of, series_id, last_ds, step,
                last_day(last_ds + to_months(step)) AS ds, avg(path[-1]) / 100 AS yhat,

@@ -74,30 +74,35 @@ class CommitLog:
         """The latest commit with this label. Jobs use it to skip work that is already saved."""
         return next(self._matching(f"*_{safe_name(label)}_*"), None)
 
-    def next_path(self, label: str) -> str:
-        latest = self.latest()
-        number = int(latest.path.rsplit("/", 1)[1].split("_")[0]) + 1 if latest else 1
-        return f"{self.root}/{number:08d}_{safe_name(label)}_{uuid.uuid4().hex[:8]}"
-
-    def write(
+    def commit(
         self,
-        path: str,
+        label: str,
         tables: Mapping[str, DataFrame],
         partition_by: Mapping[str, Sequence[str]] | None = None,
+        path: str | None = None,
         **info: Any,
     ) -> Commit:
-        """Write the tables to a path from :meth:`next_path`, and then its marker."""
-        partition_by = partition_by or {}
+        """Write the tables and then the marker, which keeps their schemas and ``info``.
+
+        Tables that mention their own location take a ``path`` from :meth:`next_path` first.
+        """
+        path, partition_by = path or self.next_path(label), partition_by or {}
 
-        def write_table(name: str) -> None:
+        def write(name: str) -> None:
             tables[name].write.parquet(f"{path}/{name}", partitionBy=partition_by.get(name))
 
-        run_together(self.spark, write_table, tables)
+        run_together(self.spark, write, tables)
         schemas = {name: table.schema.jsonValue() for name, table in tables.items()}
         marker = {"schemas": schemas, "partition_by": partition_by, "info": info}
         files.publish_text(self.spark, f"{path}/{_MARKER}", json.dumps(marker))
         return Commit(self.spark, path, **marker)
 
+    def next_path(self, label: str) -> str:
+        """A new folder name that sorts after every commit so far."""
+        latest = self.latest()
+        number = int(latest.path.rsplit("/", 1)[1].split("_")[0]) + 1 if latest else 1
+        return f"{self.root}/{number:08d}_{safe_name(label)}_{uuid.uuid4().hex[:8]}"
+
     def _matching(self, pattern: str) -> Iterator[Commit]:
         for marker in files.matches_descending(self.spark, f"{self.root}/{pattern}/{_MARKER}"):
             yield Commit.at(self.spark, marker.removesuffix(f"/{_MARKER}"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.csv_fields import split_fields
 from panelcast.functions.dates import parse_day
-from panelcast.functions.sql import column
+from panelcast.functions.sql import column, exprs
 from panelcast.operators.joins import join_group_facts
 from panelcast.settings import PanelSpec
 from panelcast.sources import files
@@ -20,6 +20,7 @@ from panelcast.sources.commits import Commit, CommitLog
 POSTINGS = "postings"
 QUARANTINE = "quarantine"
 
+_FITS_HEADER = "(array_size(fields) = array_size(names)) <=> true"
 _COUNT = r"\A-?\d{1,12}\z"
 _AMOUNT = r"\A-?\d{1,12}(?:\.\d\d?)?\z"
 _ANY_NUMBER = r"\A-?\d++(?:\.\d++)?\z"
@@ -45,7 +46,7 @@ class CsvExports:
 
     @classmethod
     def for_spec(cls, spark: SparkSession, root: str, spec: PanelSpec) -> "CsvExports":
-        """Exports with the columns of ``spec``; a measure that is not a known count is an amount."""
+        """Exports with the columns of ``spec``. Measures are amounts, but for known counts."""
         measures = (spec.value_column, *spec.extra_columns)
         counts = tuple(name for name in measures if name in cls.counts)
         amounts = tuple(name for name in measures if name not in counts)
@@ -64,7 +65,7 @@ class CsvExports:
         )
 
     def ingest(self, lines: DataFrame, log: CommitLog, label: str) -> Commit:
-        """Save the usable lines as typed ``postings``, by file stem, and the rest as ``quarantine``.
+        """Save usable lines as typed ``postings``, by file stem, and the rest as ``quarantine``.
 
         A rejected line keeps its file, its text and its ``status``, the first of ``bad_header``,
         ``malformed``, ``no_entity``, ``bad_date`` and ``bad_number``.
@@ -80,7 +81,7 @@ class CsvExports:
                 .withColumn("stem_folder", F.expr(files.folder_name("stem")))
             )
             tables = {POSTINGS: postings, QUARANTINE: _rejected_lines(judged)}
-            return log.write(log.next_path(label), tables, {POSTINGS: ["stem_folder"]})
+            return log.commit(label, tables, {POSTINGS: ["stem_folder"]})
         finally:
             judged.unpersist()
 
@@ -93,28 +94,23 @@ class CsvExports:
             "n_text": (field != "") & ~field.rlike(_ANY_NUMBER),
             "n_points": field.contains("."),
         }
-        inferred_type = (
-            F.when((F.col("n_text") > 0) | (F.col("n_values") == 0), "string")
-            .when(F.col("n_points") > 0, "double")
-            .otherwise("long")
-        )
         # The header is counted like any line and then taken off once, so that its repeats count.
         counts = [
             (F.count_if(test) - F.max((test & F.col("is_header")).cast("int"))).alias(name)
             for name, test in tests.items()
         ]
+        inferred_type = """CASE WHEN n_text > 0 OR n_values = 0 THEN 'string'
+                                WHEN n_points > 0 THEN 'double'
+                                ELSE 'long' END AS inferred_type"""
+        keys = ("file_path", "position", "column_name")
         return (
             self._with_headers(self.lines())
             .withColumn("fields", split_fields(F.col("text")))
-            .select("*", F.posexplode(F.when(_fits_header(), F.col("fields"))).alias("index", "field"))
-            .groupBy(
-                "file_path",
-                (F.col("index") + 1).alias("position"),
-                F.get("names", "index").alias("column_name"),
-            )
+            .selectExpr("*", f"posexplode(if({_FITS_HEADER}, fields, NULL)) AS (place, field)")
+            .withColumns(exprs(position="place + 1", column_name="names[place]"))
+            .groupBy(*keys)
             .agg(*counts)
-            .select("file_path", "position", "column_name", inferred_type.alias("inferred_type"), *tests)
-            .drop("n_points")
+            .selectExpr(*keys, inferred_type, "n_values", "n_empty", "n_text")
         )
 
     def folders(self) -> DataFrame:
@@ -159,13 +155,13 @@ class CsvExports:
         }
         values = {self.entity_column: text[self.entity_column], "ds": F.col("ds")}
         has_bad_number = F.lit(False)
-        for names, pattern, kind in ((self.amounts, _AMOUNT, "double"), (self.counts, _COUNT, "long")):
-            for name in names:
-                values[name] = text[name].try_cast(kind)
-                has_bad_number |= ~text[name].rlike(pattern)
+        for name in (*self.amounts, *self.counts):
+            pattern, kind = (_AMOUNT, "double") if name in self.amounts else (_COUNT, "long")
+            values[name] = text[name].try_cast(kind)
+            has_bad_number |= ~text[name].rlike(pattern)
         status = (
             F.when(~F.col("header_ok"), "bad_header")
-            .when(~_fits_header(), "malformed")
+            .when(~F.expr(_FITS_HEADER), "malformed")
             .when(text[self.entity_column].isNull(), "no_entity")
             .when(F.isnull("ds"), "bad_date")
             .when(has_bad_number, "bad_number")
@@ -206,10 +202,6 @@ def folder_of(file_path: Column) -> Column:
     return F.regexp_extract(file_path, r"(?s)\A(.*)/", 1)
 
 
-def _fits_header() -> Column:
-    return (F.array_size("fields") == F.array_size("names")).eqNullSafe(True)
-
-
 def _percent_decode(text: Column) -> Column:
     return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 

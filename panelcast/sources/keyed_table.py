@@ -16,7 +16,9 @@ class KeyedTable:
     Every ``compact_every`` batches the whole table is written, which keeps reads short.
     """
 
-    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], compact_every: int = 16):
+    def __init__(
+        self, spark: SparkSession, root: str, keys: Sequence[str], compact_every: int = 16
+    ):
         self.log = CommitLog(spark, root)
         self.keys = list(keys)
         self.compact_every = compact_every
@@ -73,8 +75,7 @@ class KeyedTable:
         is_whole = len(layers) % self.compact_every == 0
         if is_whole:
             changes = self._current([changes, *(layer.read("rows") for layer in layers)])
-        path = self.log.next_path(f"batch-{batch}")
-        self.log.write(path, {"rows": changes}, batch=batch, is_whole=is_whole)
+        self.log.commit(f"batch-{batch}", {"rows": changes}, batch=batch, is_whole=is_whole)
 
     def _layers(self) -> list[Commit]:
         """The commits back to the latest whole copy of the table, newest first."""

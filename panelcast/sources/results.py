@@ -50,5 +50,5 @@ class ResultStore(SlotStore):
             )
             .withColumns({"status": status, "saved_at": F.current_timestamp()})
         )
-        labelled = {n: table.withColumn("selection", F.lit(selection)) for n, table in tables.items()}
+        labelled = {name: tables[name].withColumn("selection", F.lit(selection)) for name in tables}
         return self.save(records, labelled, many_slots=bool(panel.spec.scope), label=label)

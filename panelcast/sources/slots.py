@@ -49,7 +49,7 @@ class SlotStore:
         for name, table in tables.items():
             table = table.withColumns(exprs(**folders))
             contents[name] = table.hint("rebalance", *folders) if many_slots else table
-        return self.log.write(path, contents, dict.fromkeys(tables, list(folders)), **info)
+        return self.log.commit(label, contents, dict.fromkeys(tables, list(folders)), path, **info)
 
     def records(self) -> DataFrame:
         """The current record of every slot."""
@@ -71,7 +71,8 @@ def latest_records(records: DataFrame, keys: Sequence[str], *tie_breakers: str)
     """For each value of ``keys``, the record of the latest commit."""
     order = [F.substring_index("commit_path", "/", -1), *map(F.col, tie_breakers)]
     latest_first = Window.partitionBy(*keys).orderBy(*(column.desc() for column in order))
-    return records.withColumn("_age", F.row_number().over(latest_first)).where("_age = 1").drop("_age")
+    aged = records.withColumn("_age", F.row_number().over(latest_first))
+    return aged.where("_age = 1").drop("_age")
 
 
 def read_recorded(
@@ -82,7 +83,7 @@ def read_recorded(
     by_commit = records.groupBy("commit_path").agg(F.count("*"), F.min("slot_folder"))
     for path, n_slots, folder in by_commit.collect():
         commit = Commit.at(spark, path)
-        named = records.where(F.col("commit_path") == path).select(*slot, F.col("n_rows").alias("_n"))
+        named = records.where(F.col("commit_path") == path).selectExpr(*slot, "n_rows AS _n")
         for table in tables:
             if n_slots > 1:
                 rows = join_group_facts(commit.read(table), named, slot, "_n").drop("_n")

@@ -33,7 +33,8 @@ class OutlierAlerts(AggregateJob):
             *keys, y, "upper_1_5_cents", (y > F.col("upper_2_0_cents")).alias("beyond_2_0")
         )
         is_open = y > F.col("upper_1_5_cents")
-        withdrawn = self.alerts.read_or_empty(checked).join(checked.where(~is_open), keys, "left_semi")
+        stored = self.alerts.read_or_empty(checked)
+        withdrawn = stored.join(checked.where(~is_open), keys, "left_semi")
         self.alerts.merge(batch, checked.where(is_open), withdrawn)
 
     def read(self) -> DataFrame:

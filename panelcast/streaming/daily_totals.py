@@ -23,7 +23,8 @@ class DailyTotals(AggregateJob):
 
     def writers(self) -> dict[str, DataStreamWriter]:
         rejected = rejected_postings(self.stream, self.spec).writeStream.format("parquet")
-        return super().writers() | {"quarantine": rejected.option("path", f"{self.folder}/quarantine")}
+        rejected = rejected.option("path", f"{self.folder}/quarantine")
+        return super().writers() | {"quarantine": rejected}
 
     def aggregates(self) -> DataFrame:
         keys, received = self.spec.keys, self.received_column

@@ -51,7 +51,8 @@ class AggregateJob(StreamJob):
             # A stateful batch must be computed exactly once, even if it is a replay to be skipped.
             self.apply(materialize(changed), batch)
 
-        return {"aggregates": self.aggregates().writeStream.outputMode("update").foreachBatch(on_batch)}
+        updates = self.aggregates().writeStream.outputMode("update")
+        return {"aggregates": updates.foreachBatch(on_batch)}
 
     @abstractmethod
     def aggregates(self) -> DataFrame:

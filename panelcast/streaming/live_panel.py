@@ -5,9 +5,16 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.functions.dates import Grain
+from panelcast.functions.sql import named
 from panelcast.operators.densify import stack
-from panelcast.operators.postings import roll_up, source_measures, usable_postings
+from panelcast.operators.postings import (
+    measure_names,
+    slice_end,
+    source_measures,
+    spans,
+    sum_each,
+    usable_postings,
+)
 from panelcast.plans.preparation import prepare_postings
 from panelcast.settings import PanelSpec
 from panelcast.sources.keyed_table import KeyedTable
@@ -17,8 +24,9 @@ from panelcast.streaming.job import AggregateJob
 class LivePanel(AggregateJob):
     """Rebuilds the total and the entities that a batch touches, and writes the rows that differ.
 
-    Untrimmed daily sums of every source are kept, so postings that are cut off at first, or that
-    lie outside their entity's span, count as soon as later postings bring them in.
+    Untrimmed sums are kept, by period for the target and by day for side sources. So postings
+    that are cut off at first, or lie outside their entity's span, count once later ones bring
+    them in.
     """
 
     def __init__(
@@ -30,23 +38,24 @@ class LivePanel(AggregateJob):
     ):
         super().__init__(streams[spec.target].sparkSession, folder)
         self.streams, self.spec, self.excluded = streams, spec, excluded
-        self.days = KeyedTable(self.spark, f"{folder}/days", [*spec.keys, "is_target", "ds"])
+        self.sums = KeyedTable(self.spark, f"{folder}/sums", [*spec.keys, "is_target", "ds"])
         self.panel = KeyedTable(self.spark, f"{folder}/panel", [*spec.keys, "ds"])
 
     def aggregates(self) -> DataFrame:
-        spec = self.spec
-        postings = [
-            usable_postings(self.streams[name], spec, *measures).withColumn(
-                "is_target", F.lit(name == spec.target)
-            )
-            for name, measures in source_measures(self.streams, spec).items()
-        ]
-        return roll_up(stack(postings), [*spec.keys, "is_target"], Grain.DAILY)
+        spec, keys = self.spec, [*self.spec.keys, "is_target"]
+        sources = []
+        for name, measures in source_measures(self.streams, spec).items():
+            is_target = F.lit(name == spec.target).alias("is_target")
+            sources.append(usable_postings(self.streams[name], spec, is_target, *measures))
+        postings = stack(sources)
+        ds = named(ds=f"if(is_target, {slice_end(spec.grain, 'day')}, day)")
+        return spans(postings, [*keys, *ds], *sum_each(measure_names(postings, keys)))
 
     def apply(self, changed: DataFrame, batch: int) -> None:
-        self.days.merge(batch, changed)
-        spec, days = self.spec, self.days.read()
-        target, sides = (days.where(F.col("is_target") == is_it).drop("is_target") for is_it in (True, False))
+        self.sums.merge(batch, changed)
+        spec, sums = self.spec, self.sums.read()
+        target = sums.where("is_target").drop("is_target")
+        sides = sums.where("NOT is_target").drop("is_target")
         prepared = prepare_postings(target, [sides], spec, self.excluded)
         touched = changed.select(spec.keys)
         if spec.has_total:

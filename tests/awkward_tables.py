@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 
 TABLES = (
     *("charges", "payments", "visits", "excluded_entities", "export_files", "prep_configs"),
-    *("sarima_orders", "run_requests", "forecast_archive", "orders"),
+    *("sarima_orders", "run_requests", "forecast_archive", "orders", "lineitem"),
 )
 LONG_NAME = '診療所/"Ünit" %41 =' * 20
 
@@ -31,7 +31,7 @@ def write_awkward_tables(source: str, folder: Path) -> str:
     additions = _additions()
     for name in TABLES:
         table = pq.read_table(f"{source}/{name}.parquet")
-        rows = [dict(zip(table.column_names, row, strict=True)) for row in additions[name]]
+        rows = [dict(zip(table.column_names, row, strict=True)) for row in additions.get(name, ())]
         added = pa.Table.from_pylist(rows, table.schema)
         pq.write_table(pa.concat_tables([table, added]), folder / f"{name}.parquet")
     return str(folder)
@@ -49,8 +49,8 @@ def _charge(day: str, entity: str, amount) -> tuple:
 
 
 def _csv(header: str, entity: str, months: range) -> str:
-    days = [f"{2019 + month // 12}-{month % 12 + 1:02d}-{day}" for month in months for day in (10, 28)]
-    return "\n".join([header, *(f"{day},{entity},{index * index}" for index, day in enumerate(days))])
+    days = [date(2019 + month // 12, month % 12 + 1, day) for month in months for day in (10, 28)]
+    return "\n".join([header, *(f"{day},{entity},{index**2}" for index, day in enumerate(days))])
 
 
 def _additions() -> dict[str, list[tuple]]:
@@ -63,7 +63,7 @@ def _additions() -> dict[str, list[tuple]]:
         "Twin/other.csv": _csv(header, "Stray", range(40)),
         "Twin/CHARGES.CSV": _csv(header, "Shouting", range(40)),
         "Brief/charges.csv": _csv(header, "Brief", range(1)),
-        "Broken/charges.csv": '"posted_date,billing_entity\n2020-01-01,A\n"posted_date,billing_entity',
+        "Broken/charges.csv": f'"{header}\n2020-01-01,A,1\n"{header}',
         "Broken/payments.csv": "posted_date,billing_entity,x,x\n2020-01-01,A,1,2\n",
         "Broken/visits.csv": "﻿",
         "Edges/charges.csv": "\r\n".join(
@@ -79,6 +79,7 @@ def _additions() -> dict[str, list[tuple]]:
         ),
     }
     config = ("posted_date", "total_charge", "billing_entity")
+    wishes = [("ALL", None), ("All", "tbats"), ("", "All"), (None, "x")]
     archived = ("October-2023", "Flat", "tbats", "future", date(2023, 11, 30))
     return {
         "charges": [
@@ -109,11 +110,12 @@ def _additions() -> dict[str, list[tuple]]:
             ("timestamp", None, "X", None, "charges", "received_at", *config[1:], None),
             ("blank", None, "", None, "charges", *config, None),
         ],
-        "sarima_orders": [(101, 0, 2, 2, 0, 0, 0, 2), (102, 1, 0, 1, 1, 2, 0, 4), (103, *[2**31 - 1] * 7)],
-        "run_requests": [
-            (10**12 + index, _RECEIVED, *wish)
-            for index, wish in enumerate([("ALL", None), ("All", "tbats"), ("", "All"), (None, "x")])
+        "sarima_orders": [
+            (101, 0, 2, 2, 0, 0, 0, 2),
+            (102, 1, 0, 1, 1, 2, 0, 4),
+            (103, *[2**31 - 1] * 7),
         ],
+        "run_requests": [(10**12 + index, _RECEIVED, *wish) for index, wish in enumerate(wishes)],
         "forecast_archive": [
             (7, datetime(2020, 1, 1), LONG_NAME, *archived, 1.0),
             (5, _RECEIVED, LONG_NAME, *archived, float("-inf")),

@@ -1,5 +1,6 @@
 """SARIMA likelihoods and unit-root tests the slow, textbook way, with dense matrices."""
 
+from decimal import Decimal, localcontext
 from typing import NamedTuple
 
 import numpy as np
@@ -25,7 +26,7 @@ class Evaluation(NamedTuple):
 
 def factors(order: Order, coefficients) -> list[np.ndarray]:
     """The AR, MA, seasonal AR and seasonal MA polynomials, each in its own lag operator."""
-    parts = np.split(np.asarray(coefficients, float), np.cumsum([order.p, order.q, order.sp]))
+    parts = np.split(np.asarray(coefficients), np.cumsum([order.p, order.q, order.sp]))
     return [np.r_[1, sign * part] for sign, part in zip((-1, 1, -1, 1), parts)]
 
 
@@ -46,20 +47,18 @@ def evaluate(y, order: Order, coefficients, regressors=None, constant=False, ste
     columns = [np.convolve(column, delta, "valid") for column in columns]
     design = np.array(columns + [np.ones(n + steps)] * constant).reshape(-1, n + steps).T
 
-    lags = np.abs(np.subtract.outer(np.arange(n + steps), np.arange(n + steps)))
-    covariance = _autocovariances(order, coefficients, n + steps)[lags]
-    root = np.linalg.cholesky(covariance[:n, :n])
-    white = np.linalg.solve(root, np.column_stack([w, design[:n]]))
+    root, white = _whiten(order, coefficients, np.column_stack([w, design[:n]]), steps)
     effects = np.linalg.lstsq(white[:, 1:], white[:, 0], rcond=1e-9)[0]
-    shocks = white[:, 0] - white[:, 1:] @ effects
+    shocks, deviations = white[:, 0] - white[:, 1:] @ effects, np.diag(root)[:n]
     sigma2 = np.mean(shocks**2)
     with np.errstate(divide="ignore"):
-        loglik = -n / 2 * (np.log(2 * np.pi * sigma2) + 1) - np.log(np.diag(root)).sum()
+        loglik = -n / 2 * (np.log(2 * np.pi * sigma2) + 1) - np.log(deviations).sum()
 
     path = list(y)
-    for change in design[n:] @ effects + covariance[n:, :n] @ np.linalg.solve(root.T, shocks):
+    for change in design[n:] @ effects + root[n:, :n] @ shocks:
         path.append(change - delta[1:] @ path[: -len(delta) : -1])
-    return Evaluation(loglik, sigma2, effects, y[-n:] - shocks * np.diag(root), np.array(path[len(y) :]))
+    fitted = y[-n:] - shocks * deviations
+    return Evaluation(loglik, sigma2, effects, fitted, np.array(path[len(y) :]))
 
 
 def best_nudge(y, order: Order, coefficients, regressors=None) -> float:
@@ -105,12 +104,35 @@ def _dickey_fuller(values: np.ndarray) -> float | None:
 
 
 def _stretched(polynomial: np.ndarray, season: int) -> np.ndarray:
-    result = np.zeros((len(polynomial) - 1) * season + 1)
+    result = np.zeros((len(polynomial) - 1) * season + 1, polynomial.dtype)
     result[::season] = polynomial
     return result
 
 
-def _autocovariances(order: Order, coefficients, count: int) -> np.ndarray:
+def _whiten(order: Order, coefficients, data: np.ndarray, steps: int):
+    """The Cholesky root of the covariance of past and future, and the data divided by it.
+
+    Where doubles are too coarse for the covariance matrix, it is factored in long decimals.
+    """
+    n, coefficients = len(data), np.asarray(coefficients, float)
+    lags = np.abs(np.subtract.outer(np.arange(n + steps), np.arange(n + steps)))
+    covariance = _autocovariances(order, coefficients, n + steps)[lags]
+    if np.linalg.cond(covariance[:80, :80]) < 1e8 or n > 200:
+        root = np.linalg.cholesky(covariance)
+        return root, np.linalg.solve(root[:n, :n], data)
+    with localcontext(prec=60):
+        as_decimal = np.vectorize(Decimal, otypes=[object])
+        rest = _autocovariances(order, as_decimal(coefficients), n + steps)[lags]
+        root, white = np.zeros_like(rest), as_decimal(data)
+        for j in range(n):
+            root[j:, j] = rest[j:, j] / rest[j, j].sqrt()
+            rest[j:, j:] -= np.outer(root[j:, j], root[j:, j])
+            white[j] /= root[j, j]
+            white[j + 1 :] -= np.outer(root[j + 1 : n, j], white[j])
+    return root.astype(float), white.astype(float)
+
+
+def _autocovariances(order: Order, coefficients: np.ndarray, count: int) -> np.ndarray:
     """Solve the Yule-Walker equations of the ARMA process, then extend by recursion."""
     ar, ma, seasonal_ar, seasonal_ma = factors(order, coefficients)
     ar = np.convolve(ar, _stretched(seasonal_ar, order.s))
@@ -119,11 +141,17 @@ def _autocovariances(order: Order, coefficients, count: int) -> np.ndarray:
     for term in ma:
         psi.append(term - sum(a * past for a, past in zip(ar[1:], psi[::-1])))
     size = max(len(ar), len(ma))
-    system, right = np.zeros((size, size)), np.zeros(size)
+    system = np.full((size, size + 1), 0 * coefficients.sum())
     for lag in range(size):
         np.add.at(system[lag], np.abs(lag - np.arange(len(ar))), ar)
-        right[lag] = sum(m * weight for m, weight in zip(ma[lag:], psi))
-    result = list(np.linalg.solve(system, right))
+        system[lag, size] = sum(m * weight for m, weight in zip(ma[lag:], psi))
+    for j in range(size):
+        pivot = j + np.abs(system[j:, j]).argmax()
+        row = system[pivot] / system[pivot, j]
+        system[pivot] = system[j]
+        system -= np.outer(system[:, j], row)
+        system[j] = row
+    result = list(system[:, size])
     while len(result) < count:
         result.append(-ar[1:] @ result[: -len(ar) : -1])
     return np.array(result)

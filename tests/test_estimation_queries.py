@@ -148,7 +148,8 @@ def test_grid_winners_follow_from_their_estimates_and_beat_closed_forms(rows_of,
                 assert row.aic == pytest.approx(2 * n_params - 2 * exact.loglik, abs=1e-3)
             if not n_effects and closed[name, row.rank] is not None:
                 assert row.adj_mape <= closed[name, row.rank] + 1e-9
-    winners = [r for r in rows_of(query) if r.rank == 1 and r.series_id in long_and_positive(tables)]
+    regular = long_and_positive(tables)
+    winners = [row for row in rows_of(query) if row.rank == 1 and row.series_id in regular]
     assert np.mean([row.adj_mape < closed[row.series_id, 1] for row in winners]) >= 0.5
 
 
@@ -207,7 +208,7 @@ def test_daily_model_reaches_a_maximum_of_the_exact_likelihood(rows_of, tables):
     for name, rows in by_series(results).items():
         y, flags = series[name]
         exact = assert_local_maximum(rows[0], y, Order(1, 0, 0, 0, 1, 1, 7), flags)
-        assert_close([row.yhat for row in sorted(rows, key=lambda row: row.step)], exact.forecast, y)
+        assert_close([row.yhat for row in rows], [exact.forecast[row.step - 1] for row in rows], y)
 
 
 def test_tbats_scores_follow_from_its_predictions(rows_of, tables):
@@ -222,8 +223,8 @@ def test_tbats_scores_follow_from_its_predictions(rows_of, tables):
             if row.fitted_yhat is not None:
                 assert len(row.fitted_yhat) == row.n_train == len(y) - 3
                 assert_scores(row, y, row.fitted_yhat)
-        for damped_without_trend in range(2, 16, 4):
-            assert rows[damped_without_trend].holdout_yhat == rows[damped_without_trend + 1].holdout_yhat
+        for damped_without_trend, undamped in zip(rows[2::4], rows[3::4]):
+            assert damped_without_trend.holdout_yhat == undamped.holdout_yhat
         if name in long_and_positive(tables):
             random_walk = mape(y[4:], [*y[3:-4], *[y[-4]] * 3])[0]
             wins.append(min(row.adj_mape for row in rows) < random_walk)
