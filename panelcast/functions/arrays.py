@@ -21,6 +21,13 @@ def mean(values: str) -> str:
     return f"try_divide({total(values)}, array_size({values}))"
 
 
+def quantile(ordered: str, share: float) -> str:
+    """A quantile of a sorted array, interpolated linearly."""
+    place = f"((size({ordered}) - 1) * {share}D)"
+    below, above = (f"{ordered}[int({side}({place}))]" for side in ("floor", "ceil"))
+    return f"({below} + ({above} - {below}) * ({place} % 1))"
+
+
 def difference(values: str, lag: int = 1) -> str:
     """Each value minus the one ``lag`` places before it; the first ``lag`` values drop out."""
     length = f"greatest(array_size({values}) - {lag}, 0)"

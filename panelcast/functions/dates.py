@@ -2,9 +2,11 @@
 
 from enum import StrEnum
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StringType
+from pyspark.sql.types import StringType
+
+from panelcast.functions.sql import column
 
 # Days outside these years are placeholders such as 9999-12-31. The range also bounds the length
 # of any series: 7,008 months or about 213,000 days.
@@ -53,17 +55,19 @@ class Grain(StrEnum):
         return 7 if self is Grain.WEEKLY else 1
 
 
-def parse_day(text: Column) -> Column:
-    """Read ``2021-03-07``, ``2021-03-07 14:47:09`` or ``3/7/2021``; anything else is null."""
-    iso = F.when(text.rlike(_ISO_DAY), text).when(
-        text.rlike(_US_DAY), F.regexp_replace(text, _US_DAY, "$3-$1-$2")
-    )
-    return _plausible(iso.try_cast("date"))
-
+def with_day(frame: DataFrame, source: str, name: str) -> DataFrame:
+    """Add the day of a date, timestamp or text column, or null if it has no plausible one.
 
-def to_day(value: Column, data_type: DataType) -> Column:
-    """The day of a text, date or timestamp column, or null if it has no plausible one."""
-    return parse_day(value) if isinstance(data_type, StringType) else _plausible(value.cast("date"))
+    Text must look like ``2021-03-07``, ``2021-03-07 14:47:09`` or ``3/7/2021``.
+    """
+    value = column(source)
+    if isinstance(frame.schema[source].dataType, StringType):
+        reordered = F.regexp_replace(value, _US_DAY, "$3-$1-$2")
+        value = F.when(value.rlike(_ISO_DAY), value).when(value.rlike(_US_DAY), reordered)
+    # As a generated column the day is parsed once; a plain one is parsed again by each filter.
+    parsed = frame.withColumn(name, F.explode(F.array(value.try_cast("date"))))
+    plausible = f"{name} >= DATE'{FIRST_YEAR}-01-01' AND {name} <= DATE'{LAST_YEAR}-12-31'"
+    return parsed.withColumn(name, F.expr(f"if({plausible}, {name}, NULL)"))
 
 
 def month_label(day: str) -> str:
@@ -81,8 +85,3 @@ def calendar_parts(day: str) -> dict[str, str]:
         "month_year": f"concat(month({day}), '-', year({day}))",
         "week_num": f"weekofyear({day})",
     }
-
-
-def _plausible(day: Column) -> Column:
-    first, last = F.expr(f"DATE'{FIRST_YEAR}-01-01'"), F.expr(f"DATE'{LAST_YEAR}-12-31'")
-    return F.when(day.between(first, last), day)

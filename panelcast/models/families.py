@@ -17,7 +17,7 @@ from panelcast.models.stepwise import StepwiseSearch
 from panelcast.operators.densify import stack
 from panelcast.operators.series import SeriesSet
 from panelcast.settings import EVERY
-from panelcast.workspace import materialize, run_together
+from panelcast.workspace import full_width, materialize, run_together
 
 FamilyChoice = str | Family | Sequence[str | Family]
 
@@ -72,7 +72,8 @@ def run_families(series: SeriesSet, families: Sequence[Family]) -> Forecast:
 
 def work_table(series: SeriesSet, searches: Sequence[GridSearch]) -> DataFrame:
     """Every fit that the searches would try, with ``ok`` or the reason it cannot be made."""
-    lengths = materialize(series.frame.select(*series.keys, *named(n_obs=series.n_train)))
+    lengths = series.frame.select(*series.keys, *named(n_obs=series.n_train))
+    lengths = materialize(lengths.repartition(full_width(lengths.sparkSession)))
 
     def fits_of(search: GridSearch) -> DataFrame:
         pairs = lengths.select("*", F.inline(candidate_array(search.candidates)))

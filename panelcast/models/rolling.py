@@ -1,5 +1,7 @@
 """Replaying the closed-form search from every past period."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from panelcast.models.fitting import pair_with_candidates
 from panelcast.models.grid_search import by_score, with_scores
 from panelcast.models.grids import closed_form_grid
 from panelcast.operators.series import SeriesSet
+from panelcast.workspace import full_width
 
 
 def replay_closed_form(series: SeriesSet, first_origin: int, n_members: int = 6) -> DataFrame:
@@ -19,7 +22,8 @@ def replay_closed_form(series: SeriesSet, first_origin: int, n_members: int = 6)
     same from every origin, so training errors are running means: the work is linear in the
     length of a series, where cutting it at each origin would be quadratic.
     """
-    keys = series.keys
+    keys, width = series.keys, full_width(series.frame.sparkSession)
+    series = replace(series, frame=series.frame.repartition(width, *keys))
     so_far = Window.partitionBy(*keys, "candidate_id").orderBy("origin")
     running = _cuts(series, first_origin).withColumns(
         {"_mean": F.avg("latest_ape").over(so_far), "_count": F.count("latest_ape").over(so_far)}

@@ -41,6 +41,25 @@ def fill_gaps(
     )
 
 
+def pack_values(periods: DataFrame, columns: Sequence[str], grain: Grain, value: str) -> DataFrame:
+    """One row per series, with ``value`` as an array from its ``start_date`` to its ``end_date``.
+
+    ``columns`` identify and describe a series. Missing periods become zeros inside the array, so
+    a sparse series costs no rows. An array is bounded by the calendar, not by the input.
+    """
+    place = grain.distance("start_date", "ds")
+    length = f"({grain.distance('start_date', 'end_date')} + 1)"
+    zero = f"CAST(0 AS {periods.schema[value].dataType.simpleString()})"
+    filled = f"""if(size(posted) = {length}, posted.amount, concat(
+        flatten(transform(posted, (one, i) -> array_append(
+            array_repeat({zero}, one.place - if(i = 0, 0, posted[i - 1].place + 1)),
+            one.amount))),
+        array_repeat(0, {length} - 1 - element_at(posted, -1).place)))"""
+    posted = f"sort_array(collect_list(struct({place} AS place, {value} AS amount)))"
+    packed = periods.groupBy(*columns, "start_date", "end_date").agg(*named(posted=posted))
+    return packed.withColumn(value, F.expr(filled)).drop("posted")
+
+
 def resample(postings: DataFrame, keys: Sequence[str], grain: Grain) -> DataFrame:
     """Gap-free sums per series and period, untrimmed, so edge periods may be partial."""
     measures = measure_names(postings, keys)

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.money import in_dollars
 from panelcast.functions.sql import column
+from panelcast.operators.densify import fill_gaps, pack_values
 from panelcast.operators.holidays import with_holiday_counts
 from panelcast.operators.postings import measure_names, spans
 from panelcast.operators.profile import summarize
-from panelcast.operators.series import SeriesSet, pack_series
-from panelcast.operators.trimming import kept_periods, series_bounds, with_eligibility
+from panelcast.operators.series import SeriesSet, pack_series, with_regressors
+from panelcast.operators.trimming import kept_sums, series_bounds, with_eligibility
 from panelcast.settings import EVERY, ForecastSpec, PanelSpec
 from panelcast.workspace import materialize
 
@@ -31,11 +32,11 @@ class Panel(ABC):
     @property
     @abstractmethod
     def roster(self) -> DataFrame:
-        """One row per series, with its saved keys, ``end_date`` and whether it is ``eligible``."""
+        """One row per series: saved keys, ``start_date``, ``end_date`` and ``eligible``."""
 
     @abstractmethod
     def history(self, chosen: DataFrame) -> DataFrame:
-        """The periods of some rows of the roster: saved keys, ``end_date``, ``ds`` and ``y``."""
+        """Some rows of the roster, repeated with ``ds`` and ``y`` for their non-empty periods."""
 
     def eligible(self, selection: str = EVERY) -> DataFrame:
         """The selected rows of the roster that have enough history and reach the latest month."""
@@ -48,8 +49,9 @@ class Panel(ABC):
         holidays: bool = False,
     ) -> SeriesSet:
         """Some rows of the roster, by default the eligible ones, packed for modelling."""
-        periods = self.history(self.eligible() if chosen is None else chosen)
-        return pack_series(periods, self.spec, spec, holidays)
+        chosen = self.eligible() if chosen is None else chosen
+        series = pack_series(self.history(chosen), self.spec, spec)
+        return with_regressors(series, chosen, self.spec.count_observed) if holidays else series
 
 
 @dataclass(frozen=True)
@@ -67,7 +69,8 @@ class Prepared(Panel):
     @classmethod
     def from_sums(cls, sums: DataFrame, spec: PanelSpec) -> "Prepared":
         """Prepare the sums of the entities to include, which should be cheap to read again."""
-        bounds = with_eligibility(materialize(series_bounds(spans(sums, spec.keys), spec)), spec)
+        entity_spans = materialize(spans(sums, spec.keys))
+        bounds = with_eligibility(materialize(series_bounds(entity_spans, spec)), spec)
         return cls(spec, sums, bounds.withColumn("dataset", spec.dataset_name))
 
     @property
@@ -75,21 +78,28 @@ class Prepared(Panel):
         kept = self.bounds.where("end_date IS NOT NULL")
         return kept.selectExpr("*", "status = 'eligible' AS eligible")
 
-    def periods(self, chosen: DataFrame | None = None) -> DataFrame:
-        """The gap-free periods, in cents, of some or all rows of the roster."""
-        chosen = self.roster if chosen is None else chosen
-        described = ("start_date", "end_date", "months_missing", "n_months")
-        return kept_periods(self.sums, chosen.select(*self.spec.saved_keys, *described), self.spec)
-
     def history(self, chosen: DataFrame) -> DataFrame:
-        return in_dollars(self.periods(chosen))
+        return in_dollars(self._kept(chosen))
+
+    def periods(self, chosen: DataFrame) -> DataFrame:
+        """The gap-free periods, in cents, of some rows of the roster."""
+        spec = self.spec
+        measures = measure_names(self.sums, spec.keys)
+        filled = fill_gaps(self._kept(chosen), spec.keys, spec.grain, measures)
+        return filled.select(*spec.saved_keys, "ds", *map(column, measures))
 
     def panel_of(self, chosen: DataFrame) -> DataFrame:
         """The rows of :attr:`panel` for some rows of the roster."""
-        measures = map(column, measure_names(self.sums, self.spec.keys))
-        values = in_dollars(self.periods(chosen).select(*self.spec.saved_keys, "ds", *measures))
+        values = in_dollars(self.periods(chosen))
         return with_holiday_counts(values, self.spec.grain, self.spec.count_observed)
 
+    @property
+    def packed(self) -> DataFrame:
+        """One row per series, with its dates, month counts and the array ``y_cents``."""
+        counts = ("months_missing", "n_months")
+        kept = self._kept(self.roster, *counts)
+        return pack_values(kept, [*self.spec.saved_keys, *counts], self.spec.grain, "y_cents")
+
     @property
     def panel(self) -> DataFrame:
         """One row per series and period end ``ds``: ``y``, the extra measures, holiday counts."""
@@ -98,4 +108,8 @@ class Prepared(Panel):
     @cached_property
     def summary(self) -> DataFrame:
         """One row per series: span, staleness, size, validity, negative periods and outliers."""
-        return summarize(self.periods(), self.spec)
+        return summarize(self.packed, self.spec)
+
+    def _kept(self, chosen: DataFrame, *columns: str) -> DataFrame:
+        bounds = chosen.select(*self.spec.saved_keys, "start_date", "end_date", *columns)
+        return kept_sums(self.sums, bounds, self.spec)

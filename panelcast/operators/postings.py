@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, NumericType
 
-from panelcast.functions.dates import Grain, to_day
+from panelcast.functions.dates import Grain, with_day
 from panelcast.functions.money import CENTS, to_cents
 from panelcast.functions.sql import column, named, quoted
 from panelcast.settings import PanelSpec
@@ -19,14 +19,12 @@ from panelcast.settings import PanelSpec
 
 def judge_postings(source: DataFrame, spec: PanelSpec) -> DataFrame:
     """Add ``posting_day`` and ``posting_status``: ``no_entity``, ``bad_date`` or ``usable``."""
-    day = to_day(column(spec.date_column), source.schema[spec.date_column].dataType)
     entity = map(quoted, (spec.entity_column, *spec.split_columns))
     unnamed = " OR ".join(f"{name} IS NULL OR string({name}) = ''" for name in entity)
     status = f"""CASE WHEN {unnamed} THEN 'no_entity'
                       WHEN posting_day IS NULL THEN 'bad_date'
                       ELSE 'usable' END"""
-    # As a generated column the day is parsed once; a plain one is parsed again by each filter.
-    dated = source.withColumn("posting_day", F.explode(F.array(day)))
+    dated = with_day(source, spec.date_column, "posting_day")
     return dated.withColumn("posting_status", F.expr(status))
 
 

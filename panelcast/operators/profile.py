@@ -1,14 +1,16 @@
 """Profiles of prepared series: size, outliers and negative periods.
 
+Each function takes one row per series, with its values in the array ``y_cents``.
+
 Comparisons are made in cents. Quartiles and fences are then multiples of an eighth of a cent,
 which doubles hold exactly, so a value on a fence is never pushed across it by rounding.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from panelcast.functions.arrays import quantile
 from panelcast.functions.sql import exprs, named
 from panelcast.operators.joins import join_group_facts
 from panelcast.operators.quantiles import exact_quantiles
@@ -18,9 +20,6 @@ from panelcast.workspace import materialize
 QUARTILES = {"q25_cents": 0.25, "q75_cents": 0.75}
 FENCE_WIDTHS = {"1_5": 1.5, "2_0": 2.0}
 
-# Exact, and safe in one task: a series has at most one value per calendar period.
-_SERIES_QUARTILES = "percentile(y_cents, array(0.25D, 0.75D))"
-
 
 def with_fences(frame: DataFrame) -> DataFrame:
     """Replace the two-element array ``quartiles`` with named quartiles and their fences."""
@@ -46,15 +45,17 @@ def size_class(total_cents: str) -> str:
                     ELSE 'Medium' END"""
 
 
-def series_fences(periods: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each series' number of periods, exact quartiles and outlier fences."""
-    statistics = named(n_periods="count(*)", quartiles=_SERIES_QUARTILES)
-    return with_fences(periods.groupBy(*keys).agg(*statistics))
+def series_fences(series: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``keys`` of each series, its number of periods, exact quartiles and outlier fences."""
+    quartiles = ", ".join(quantile("ordered", share) for share in QUARTILES.values())
+    statistics = named(n_periods="bigint(size(ordered))", quartiles=f"array({quartiles})")
+    ordered = series.withColumns(exprs(ordered="sort_array(y_cents)"))
+    return with_fences(ordered.select(*keys, *statistics))
 
 
-def unusual_periods(periods: DataFrame, keys: Sequence[str]) -> DataFrame:
+def unusual_periods(series: DataFrame, spec: PanelSpec) -> DataFrame:
     """The periods that are negative or outside their series' inner fences."""
-    quartiles = F.expr(_SERIES_QUARTILES).over(Window.partitionBy(*keys))
+    ds = named(ds=spec.grain.shift(spec.grain.period_end("start_date"), "place"))
     flags = named(
         side="""CASE WHEN y_cents < lower_1_5_cents THEN 'low'
                      WHEN y_cents > upper_1_5_cents THEN 'high'
@@ -63,30 +64,23 @@ def unusual_periods(periods: DataFrame, keys: Sequence[str]) -> DataFrame:
         is_negative="y_cents < 0",
     )
     return (
-        with_fences(periods.withColumn("quartiles", quartiles))
-        .select(*keys, "ds", "y_cents", *flags)
+        series_fences(series, series.columns)
+        .withColumnRenamed("y_cents", "amounts")
+        .selectExpr("*", "posexplode(amounts) AS (place, y_cents)")
+        .select(*spec.keys, *ds, "y_cents", *flags)
         .where("is_negative OR side != 'inside'")
     )
 
 
-def summarize(periods: DataFrame, spec: PanelSpec) -> DataFrame:
-    """One profile row per series. ``periods`` carries each series' dates and month counts."""
+def summarize(series: DataFrame, spec: PanelSpec) -> DataFrame:
+    """One profile row per series. ``series`` also carries the dates and month counts."""
     described = [*spec.saved_keys, "start_date", "end_date", "months_missing"]
-    statistics = named(
-        total_cents="sum(y_cents)",
-        negative_count="count_if(y_cents < 0)",
-        quartiles=_SERIES_QUARTILES,
-        amounts="collect_list(y_cents)",
-    )
-    outliers = {
-        f"outliers_{fence}": f"bigint(size(filter(amounts, y -> {is_outside('y', fence)})))"
-        for fence in FENCE_WIDTHS
-    }
-    series = materialize(
-        with_fences(periods.groupBy(*described, "n_months").agg(*statistics)).select(
-            *described, "n_months", "total_cents", "negative_count", *named(**outliers)
-        )
-    )
+    tests = {"negative_count": "y < 0"}
+    tests |= {f"outliers_{fence}": is_outside("y", fence) for fence in FENCE_WIDTHS}
+    counts = {name: f"bigint(size(filter(y_cents, y -> {test})))" for name, test in tests.items()}
+    statistics = named(total_cents="aggregate(y_cents, 0L, (so_far, y) -> so_far + y)", **counts)
+    fenced = series_fences(series, series.columns)
+    series = materialize(fenced.select(*described, "n_months", *statistics))
     size_quartiles = exact_quantiles(series, "total_cents", QUARTILES, spec.scope)
     profile = named(
         total_value="total_cents / 100",
@@ -96,4 +90,4 @@ def summarize(periods: DataFrame, spec: PanelSpec) -> DataFrame:
         valid=f"n_months >= {spec.min_months:d}",
     )
     sized = join_group_facts(series, size_quartiles, spec.scope, "n_values")
-    return sized.select(*described, *profile, "negative_count", *outliers)
+    return sized.select(*described, *profile, *counts)

@@ -9,9 +9,11 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelcast.functions.arrays import ending_at
 from panelcast.functions.dates import Grain
 from panelcast.functions.errors import ape
 from panelcast.functions.sql import exprs, named
+from panelcast.operators.densify import pack_values
 from panelcast.operators.holidays import HOLIDAY_COLUMNS, with_holiday_counts
 from panelcast.settings import ForecastSpec, PanelSpec
 from panelcast.workspace import materialize
@@ -78,31 +80,34 @@ class SeriesSet:
         return self.unpack(rows, forecast, self.spec.horizon).withColumnRenamed("ahead", "step")
 
 
-def pack_series(
-    periods: DataFrame, panel_spec: PanelSpec, spec: ForecastSpec, holidays: bool
-) -> SeriesSet:
-    """Pack gap-free ``periods``, which have ``ds``, ``y`` and their series' ``end_date``."""
+def pack_series(periods: DataFrame, panel_spec: PanelSpec, spec: ForecastSpec) -> SeriesSet:
+    """Pack ``periods``, which have ``ds``, ``y`` and their series' start and end date."""
     keys, grain = panel_spec.saved_keys, panel_spec.grain
-    periods = periods.select(*keys, "ds", "y", *named(last_ds=grain.period_end("end_date")))
-    fields = ["y"]
-    if holidays:
-        steps = f"explode(sequence(0, if(ds = last_ds, {spec.horizon:d}, 0))) AS step"
-        extended = periods.selectExpr("*", steps).withColumns(
-            exprs(ds=grain.shift("ds", "step"), y="if(step = 0, y, NULL)")
-        )
-        periods = with_holiday_counts(extended, grain, panel_spec.count_observed).withColumn(
-            "regressors", F.array(*HOLIDAY_COLUMNS).cast("array<double>")
-        )
-        fields.append("regressors")
-    arrays = named(**{name: f"array_compact(periods.{name})" for name in fields})
-    frame = (
-        periods.groupBy(*keys, "last_ds")
-        .agg(*named(periods=f"sort_array(collect_list(struct(ds, {', '.join(fields)})))"))
-        .select(*keys, "last_ds", *arrays)
-    )
+    packed = pack_values(periods, keys, grain, "y")
+    frame = packed.select(*keys, *named(last_ds=grain.period_end("end_date")), "y")
     return SeriesSet(frame, keys, grain, spec)
 
 
+def with_regressors(series: SeriesSet, bounds: DataFrame, count_observed: bool) -> SeriesSet:
+    """Give each series its slice of the holiday counts, which are listed once for all of them.
+
+    ``bounds`` has the series' start and end dates.
+    """
+    grain, horizon = series.grain, series.spec.horizon
+    reach = named(opens=grain.period_end("min(start_date)"), closes="max(end_date)")
+    places = f"explode(sequence(0, {grain.distance('opens', 'closes')} + {horizon:d})) AS place"
+    periods = bounds.agg(*reach).selectExpr("opens", places)
+    periods = periods.select(*named(ds=grain.shift("opens", "place")))
+    counts = f"CAST(array({', '.join(HOLIDAY_COLUMNS)}) AS array<double>) AS counts"
+    calendar = with_holiday_counts(periods, grain, count_observed).selectExpr(
+        f"sort_array(collect_list(struct(ds, {counts})))"
+    )
+    last = f"{grain.distance('calendar[0].ds', 'last_ds')} + 1 + {horizon:d}"
+    own = exprs(regressors=ending_at("calendar", last, f"size(y) + {horizon:d}") + ".counts")
+    frame = series.frame.withColumn("calendar", calendar.scalar()).withColumns(own)
+    return replace(series, frame=frame.drop("calendar"))
+
+
 def split_holdout(periods: DataFrame, keys: Sequence[str], spec: ForecastSpec) -> DataFrame:
     """Add each period's ``position`` in its series and its ``segment``: train or holdout."""
     in_order = Window.partitionBy(*keys).orderBy("ds")

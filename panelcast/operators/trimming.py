@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.dates import Grain, month_label
 from panelcast.functions.sql import exprs, named, quoted
-from panelcast.operators.densify import fill_gaps
 from panelcast.operators.joins import join_group_facts
 from panelcast.operators.postings import measure_names, roll_up
 from panelcast.settings import PanelSpec
@@ -80,11 +79,11 @@ def with_eligibility(bounds: DataFrame, spec: PanelSpec) -> DataFrame:
     return joined.withColumns(added).drop("_latest", "_n_series")
 
 
-def kept_periods(sums: DataFrame, bounds: DataFrame, spec: PanelSpec) -> DataFrame:
-    """One row per series of ``bounds`` and period from its ``start_date`` to its ``end_date``.
+def kept_sums(sums: DataFrame, bounds: DataFrame, spec: PanelSpec) -> DataFrame:
+    """The sums by period from ``start_date`` to ``end_date``, for each series of ``bounds``.
 
-    The total sums the entities before any of them is trimmed. Columns of ``bounds`` are kept.
-    The result is partitioned by series, which later per-series steps reuse.
+    The total sums the entities before any of them is trimmed. Empty periods may be missing.
+    Columns of ``bounds`` are kept, and later steps reuse the partitioning by series.
     """
     keys, grain = spec.keys, spec.grain
     measures = measure_names(sums, keys)
@@ -93,12 +92,12 @@ def kept_periods(sums: DataFrame, bounds: DataFrame, spec: PanelSpec) -> DataFra
         members = sums.where(F.col("series_id") != spec.total_name)
         sums = members.unionByName(total.withColumns(spec.total_keys))
     # Trimmed sums are blanked and folded into the first period, not dropped, so that a series
-    # whose kept days hold no posting still gets its zeros.
+    # whose kept days hold no posting still has a row.
     is_kept = "first_day >= start_date AND first_day <= end_date"
     period = named(ds=grain.period_end(f"if({is_kept}, first_day, start_date)"))
-    values = named(**{name: f"sum(if({is_kept}, {quoted(name)}, NULL))" for name in measures})
+    values = {name: f"coalesce(sum(if({is_kept}, {quoted(name)}, 0)), 0)" for name in measures}
     joined = sums.repartition(*keys).join(bounds, keys)
-    return fill_gaps(joined.groupBy(*bounds.columns, *period).agg(*values), keys, grain, measures)
+    return joined.groupBy(*bounds.columns, *period).agg(*named(**values))
 
 
 def _limits(goes_on: str, spec: PanelSpec) -> dict[str, Column]:

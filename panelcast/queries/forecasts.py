@@ -116,7 +116,7 @@ def total_against_members(spark: SparkSession, sf_dir: str) -> DataFrame:
     future = _closed_form(prepared).withColumn("y_cents", F.col("yhat") * 100)
     gaps = [
         total_gaps(periods, CHARGES).withColumn("segment", F.lit(segment))
-        for segment, periods in (("history", prepared.periods()), ("future", future))
+        for segment, periods in (("history", prepared.periods(prepared.roster)), ("future", future))
     ]
     columns = ("ds", "segment", "total_value", "members_value", "n_members", "gap")
     return in_dollars(stack(gaps)).select(*columns)

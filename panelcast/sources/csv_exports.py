@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.functions.csv_fields import split_fields
-from panelcast.functions.dates import parse_day
-from panelcast.functions.sql import column, exprs
+from panelcast.functions.dates import with_day
+from panelcast.functions.sql import column, exprs, named, quoted
 from panelcast.operators.joins import join_group_facts
 from panelcast.settings import PanelSpec
 from panelcast.sources import files
@@ -21,8 +21,8 @@ POSTINGS = "postings"
 QUARANTINE = "quarantine"
 
 _FITS_HEADER = "(array_size(fields) = array_size(names)) <=> true"
-_COUNT = r"\A-?\d{1,12}\z"
-_AMOUNT = r"\A-?\d{1,12}(?:\.\d\d?)?\z"
+_COUNT = r"-?\d{1,12}"
+_AMOUNT = r"-?\d{1,12}(?:\.\d\d?)?"
 _ANY_NUMBER = r"\A-?\d++(?:\.\d++)?\z"
 
 
@@ -149,37 +149,25 @@ class CsvExports:
         return joined.withColumn("is_header", F.col("text") == F.col("header"))
 
     def _judge(self, lines: DataFrame) -> DataFrame:
-        text = {
-            name: F.nullif(F.get("fields", F.col("positions")[index] - 1), F.lit(""))
-            for index, name in enumerate(self._wanted)
-        }
-        values = {self.entity_column: text[self.entity_column], "ds": F.col("ds")}
-        has_bad_number = F.lit(False)
-        for name in (*self.amounts, *self.counts):
-            pattern, kind = (_AMOUNT, "double") if name in self.amounts else (_COUNT, "long")
-            values[name] = text[name].try_cast(kind)
-            has_bad_number |= ~text[name].rlike(pattern)
+        """Add each line's ``status``, and read its day and measures."""
+        fields = {name: f"get(fields, positions[{i}] - 1)" for i, name in enumerate(self._wanted)}
+        texts = lines.withColumn("fields", split_fields(F.col("text"))).select(
+            "file_path", "text", "is_header", "header_ok", *named(fits=_FITS_HEADER, **fields)
+        )
         status = (
             F.when(~F.col("header_ok"), "bad_header")
-            .when(~F.expr(_FITS_HEADER), "malformed")
-            .when(text[self.entity_column].isNull(), "no_entity")
+            .when(~F.col("fits"), "malformed")
+            .when(column(self.entity_column) == "", "no_entity")
             .when(F.isnull("ds"), "bad_date")
-            .when(has_bad_number, "bad_number")
-            .otherwise("ok")
-        )
-        is_ok = F.col("status") == "ok"
-        return (
-            lines.withColumn("fields", split_fields(F.col("text")))
-            .withColumn("ds", parse_day(text[self.date_column]))
-            .withColumn("status", status)
-            .select(
-                "file_path",
-                "status",
-                "is_header",
-                F.when(~is_ok, F.col("text")).alias("text"),
-                *(F.when(is_ok, value).alias(name) for name, value in values.items()),
-            )
+            .when(_all_match(self.amounts, _AMOUNT) & _all_match(self.counts, _COUNT), "ok")
+            .otherwise("bad_number")
         )
+        kinds = dict.fromkeys(self.amounts, "double") | dict.fromkeys(self.counts, "bigint")
+        numbers = {name: f"try_cast({quoted(name)} AS {kind})" for name, kind in kinds.items()}
+        judged = with_day(texts, self.date_column, "ds").withColumn("status", status)
+        values = named(**numbers, text="if(status = 'ok', NULL, text)")
+        entity = column(self.entity_column)
+        return judged.select("file_path", "status", "is_header", entity, "ds", *values)
 
 
 def read_csv_sources(spark: SparkSession, folder: str, spec: PanelSpec) -> dict[str, DataFrame]:
@@ -202,6 +190,12 @@ def folder_of(file_path: Column) -> Column:
     return F.regexp_extract(file_path, r"(?s)\A(.*)/", 1)
 
 
+def _all_match(names: tuple[str, ...], pattern: str) -> Column:
+    """Whether each field is absent, empty or matches. No field holds a line break."""
+    joined = F.concat_ws("\n", *map(column, names), F.lit(""))
+    return joined.rlike(rf"\A(?:(?:{pattern})?\n)*+\z")
+
+
 def _percent_decode(text: Column) -> Column:
     return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 

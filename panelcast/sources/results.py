@@ -51,4 +51,4 @@ class ResultStore(SlotStore):
             .withColumns({"status": status, "saved_at": F.current_timestamp()})
         )
         labelled = {name: tables[name].withColumn("selection", F.lit(selection)) for name in tables}
-        return self.save(records, labelled, many_slots=bool(panel.spec.scope), label=label)
+        return self.save(records, labelled, label=label)

@@ -6,17 +6,18 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelcast.functions.sql import exprs
+from panelcast.functions.sql import exprs, named
 from panelcast.operators.densify import stack
 from panelcast.operators.joins import join_group_facts
 from panelcast.sources import files
 from panelcast.sources.commits import Commit, CommitLog, read_across
+from panelcast.workspace import full_width, materialize
 
 RECORDS = "records"
 
 
 class SlotStore:
-    """Tables partitioned by the ``slot`` columns, such as dataset and month.
+    """Tables of series, partitioned by the ``slot`` columns, such as dataset and month.
 
     A run saves one *record* for each slot that it fills. The latest record of a slot names the
     commit that holds the slot's rows, so a slot is replaced whole and the others are untouched.
@@ -30,25 +31,21 @@ class SlotStore:
         self,
         records: DataFrame,
         tables: Mapping[str, DataFrame],
-        *,
-        many_slots: bool,
         attachments: Mapping[str, DataFrame] | None = None,
         label: str = "run",
         **info: Any,
     ) -> Commit:
         """Save ``tables`` for the slots of ``records``, whose ``n_rows`` says how large each is.
 
-        With ``many_slots``, rows are gathered by slot first, so that a slot gets few files; Spark
-        splits a large slot across tasks. ``attachments`` are saved along, unpartitioned.
+        ``attachments`` are saved along, unpartitioned.
         """
         folders = {f"{name}_folder": files.folder_name(name) for name in self.slot}
         slot_folder = " || '/' || ".join(f"'{key}=' || {value}" for key, value in folders.items())
         path = self.log.next_path(label)
-        location = {"commit_path": F.lit(path), "slot_folder": F.expr(slot_folder)}
-        contents = {RECORDS: records.withColumns(location), **(attachments or {})}
-        for name, table in tables.items():
-            table = table.withColumns(exprs(**folders))
-            contents[name] = table.hint("rebalance", *folders) if many_slots else table
+        location = exprs(**folders, slot_folder=slot_folder) | {"commit_path": F.lit(path)}
+        records = materialize(records.withColumns(location))
+        contents = {RECORDS: records.drop(*folders), **(attachments or {})}
+        contents |= self._filed(tables, records, list(folders))
         return self.log.commit(label, contents, dict.fromkeys(tables, list(folders)), path, **info)
 
     def records(self) -> DataFrame:
@@ -66,6 +63,29 @@ class SlotStore:
         found = read_recorded(records, self.slot, [table])
         return found[table] if found else commits[0].read(table).limit(0)
 
+    def _filed(
+        self, tables: Mapping[str, DataFrame], records: DataFrame, folders: list[str]
+    ) -> dict[str, DataFrame]:
+        """The tables with their slots' folder names, which are worked out per slot, not per row.
+
+        With several slots, each is dealt to as many tasks as its share of the rows calls for. So
+        a small slot makes one file, and a large one does not end up in one task.
+        """
+        tally = records.agg(F.count("*"), F.sum("n_rows"), *map(F.min, folders))
+        n_slots, n_rows, *first = tally.first()
+        if n_slots <= 1:
+            only = {folder: F.lit(name).cast("string") for folder, name in zip(folders, first)}
+            return {name: table.withColumns(only) for name, table in tables.items()}
+        width = full_width(self.log.spark)
+        shares = named(_n="n_rows", _n_tasks=f"1 + int(n_rows / {max(n_rows, 1)} * {width})")
+        slots = records.select(*self.slot, *folders, *shares)
+        return {
+            name: join_group_facts(table, slots, self.slot, "_n")
+            .repartition(width, *folders, F.expr("pmod(xxhash64(series_id), _n_tasks)"))
+            .drop("_n", "_n_tasks")
+            for name, table in tables.items()
+        }
+
 
 def latest_records(records: DataFrame, keys: Sequence[str], *tie_breakers: str) -> DataFrame:
     """For each value of ``keys``, the record of the latest commit."""

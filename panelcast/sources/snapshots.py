@@ -39,8 +39,8 @@ class Snapshot(Panel):
 
     @property
     def roster(self) -> DataFrame:
-        eligible = F.col("valid") & (F.col("months_missing") == 0)
-        return self.summary.select(*self.spec.saved_keys, "end_date", eligible.alias("eligible"))
+        eligible = "valid AND months_missing = 0 AS eligible"
+        return self.summary.selectExpr(*self.spec.saved_keys, "start_date", "end_date", eligible)
 
     def history(self, chosen: DataFrame) -> DataFrame:
         return self.panel.join(chosen, self.spec.saved_keys)
@@ -74,7 +74,6 @@ class SnapshotStore(SlotStore):
         return self.save(
             records,
             {"panel": prepared.panel, "summary": prepared.summary},
-            many_slots=bool(spec.scope),
             attachments=attachments,
             label=label,
             settings=spec.to_json(),

@@ -19,18 +19,23 @@ NOISE = np.random.default_rng(3).normal(0, 10, 120)
 
 
 def test_unit_root_tests_tell_noise_from_plain_and_seasonal_random_walks(spark):
+    shapes = {
+        "noise": (lambda shocks: shocks, (0, 0)),
+        "seasonal walk": (lambda shocks: shocks.reshape(-1, 12).cumsum(axis=0).ravel(), (0, 1)),
+        "walk": (np.cumsum, (1, 0)),
+    }
+    draws = np.random.default_rng(3).normal(0, 10, (60, 120))
     series = {
-        "noise": 500 + NOISE,
-        "seasonal walk": 500 + NOISE.reshape(10, 12).cumsum(axis=0).ravel(),
-        "walk": 500 + NOISE.cumsum(),
+        f"{name}/{index}": 500 + shape(shocks)
+        for name, (shape, _) in shapes.items()
+        for index, shocks in enumerate(draws)
     }
     stages = panel_of(spark, series, NO_TOTAL).series().both_stages().where("stage = 'refit'")
     tested = with_differencing_order(with_seasonal_differencing_order(stages, 12), 12)
-    assert rows_of(tested, "series_id", "d", "sd") == [
-        ("noise", 0, 0),
-        ("seasonal walk", 0, 1),
-        ("walk", 1, 0),
-    ]
+    found = rows_of(tested, "series_id", "d", "sd")
+    # Each test is wrong one time in twenty by design, so only the rate can be asserted.
+    for name, (_, expected) in shapes.items():
+        assert np.mean([row[1:] == expected for row in found if row[0].startswith(name)]) >= 0.85
 
 
 def test_stepwise_search_tries_every_neighbour_of_its_result_and_refits_on_everything(spark):

@@ -10,7 +10,7 @@ from pyspark.sql.types import DecimalType, LongType
 from panelcast import Grain, PanelSpec
 from panelcast.functions.arrays import mean, mean_by_position
 from panelcast.functions.csv_fields import split_fields
-from panelcast.functions.dates import calendar_parts, parse_day
+from panelcast.functions.dates import calendar_parts, with_day
 from panelcast.functions.errors import apes, to_two_places
 from panelcast.functions.money import to_cents
 
@@ -23,7 +23,8 @@ def evaluate(spark, *columns) -> list:
 def test_three_date_forms_are_read_and_nothing_else(spark):
     good = ["2021-03-07", " 2021-03-07 ", "2021-03-07 23:59:59", "3/7/2021", "03/07/2021"]
     bad = ["2021-02-29", "2021-3-7", "2021-03-07 24:00:00", "2021-03-07\n", "9999-12-31", "", None]
-    days = evaluate(spark, *(parse_day(F.lit(text).cast("string")) for text in good + bad))
+    texts = spark.range(1).select(F.explode(F.lit(good + bad)).alias("text"))
+    days = [row.day for row in with_day(texts, "text", "day").collect()]
     assert days == [date(2021, 3, 7)] * len(good) + [None] * len(bad)
 
 

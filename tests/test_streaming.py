@@ -74,7 +74,7 @@ def test_an_entity_turns_stale_through_the_rows_of_others(landing):
 
 
 def test_alerts_are_raised_updated_and_withdrawn(spark, landing):
-    fences = series_fences(panel_of(spark, {"A": [10, 20, 30, 40, 50]}).periods(), MONTHLY.keys)
+    fences = series_fences(panel_of(spark, {"A": [10, 20, 30, 40, 50]}).packed, MONTHLY.keys)
     seen = []
     for amount in (75.0, 10.0, -15.0):
         job = landing.deliver([("2020-01-05", "A", amount)], OutlierAlerts, MONTHLY, fences)
