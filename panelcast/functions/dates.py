@@ -2,7 +2,7 @@
 
 from enum import StrEnum
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -50,6 +50,15 @@ class Grain(StrEnum):
         """The season lengths that the model grids try, in periods, shortest first."""
         return {"Daily": (7, 14, 28), "Weekly": (13, 26, 52), "Monthly": (3, 6, 12)}[self]
 
+    @property
+    def per_year(self) -> int:
+        return {"Daily": 365, "Weekly": 52, "Monthly": 12}[self]
+
+    @property
+    def main_season(self) -> int:
+        """The strongest rhythm: the week for days, else the year."""
+        return 7 if self is Grain.DAILY else self.per_year
+
     @property
     def _days(self) -> int:
         return 7 if self is Grain.WEEKLY else 1

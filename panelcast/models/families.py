@@ -27,12 +27,12 @@ def standard_families(grain: Grain = Grain.MONTHLY) -> dict[str, Family]:
     seasons = grain.seasons
     families = (
         StepwiseSearch("auto.arima"),
-        StepwiseSearch("auto.sarima", season=seasons[-1]),
+        StepwiseSearch("auto.sarima", season=grain.main_season),
         GridSearch("sarima", Sarima(screening=True), sarima_grid(seasons)),
         GridSearch("sarimax", Sarima(uses_holidays=True, screening=True), sarima_grid(seasons)),
         GridSearch(
             "tbats",
-            Tbats((seasons[0], seasons[-1])),
+            Tbats((seasons[0], grain.per_year)),
             tbats_grid(),
             backtest_members=4,
             rank_failures=True,

@@ -24,47 +24,52 @@ def replay_closed_form(series: SeriesSet, first_origin: int, n_members: int = 6)
     """
     keys, width = series.keys, full_width(series.frame.sparkSession)
     series = replace(series, frame=series.frame.repartition(width, *keys))
-    so_far = Window.partitionBy(*keys, "candidate_id").orderBy("origin")
-    running = _cuts(series, first_origin).withColumns(
-        {"_mean": F.avg("latest_ape").over(so_far), "_count": F.count("latest_ape").over(so_far)}
+    holdout, horizon = series.spec.holdout, series.spec.horizon
+    in_time = Window.partitionBy(*keys, "candidate_id").orderBy("n_obs")
+    earlier = in_time.rowsBetween(Window.unboundedPreceding, -1)
+    # The refit at an origin is the cut that lies one holdout later.
+    running = {
+        "train_mean": F.avg("next_ape").over(earlier),
+        "n_train": F.count("next_ape").over(earlier),
+        "future": F.lead("path", holdout).over(in_time),
+    }
+    val_apes = f"transform(slice(path, 1, {holdout:d}), one -> {ape('one.y', 'one.yhat')})"
+    backtests = (
+        _cuts(series)
+        .withColumns(running)
+        .where(f"can_fit AND n_obs + {holdout:d} >= {first_origin:d} AND future IS NOT NULL")
+        .withColumns(exprs(val_apes=f"array_compact({val_apes})"))
     )
-    scored = with_scores(running.where("takes_part"), "_mean", "_count", "array_compact(val_apes)")
+    scored = with_scores(backtests, "train_mean", "n_train", "val_apes")
     contest = Window.partitionBy(*keys, "origin").orderBy(by_score(), "candidate_id")
     places = {"rank": F.row_number().over(contest), "top": F.first("adj_mape").over(contest)}
     return (
         scored.withColumns(places)
         .where(f"rank <= {n_members:d} AND top IS NOT NULL")
         .selectExpr(*keys, "origin", "inline(future)")
-        .where("y IS NOT NULL")
+        .where(f"step <= {horizon:d} AND y IS NOT NULL")
         .groupBy(*keys, "origin", "step", "y")
         .agg(*named(yhat="least(greatest(avg(yhat), min(yhat)), max(yhat))"))
         .withColumns(exprs(ds=series.grain.shift("origin", "step"), ape=ape("y", "yhat")))
     )
 
 
-def _cuts(series: SeriesSet, first_origin: int) -> DataFrame:
-    """Per candidate and origin: the last training error, the holdout errors and the forecasts."""
-    model, holdout, horizon = ClosedForm(), series.spec.holdout, series.spec.horizon
-    n_known = f"n_obs + {holdout:d}"
-
-    def error(known: str, step: int) -> str:
-        return ape(f"get(y, {known} + {step - 1})", value_ahead(known, str(step)))
-
-    future = (
-        f"""struct({step} AS step, get(y, {n_known} + {step - 1}) AS y,
-                   {value_ahead(n_known, str(step))} AS yhat)"""
-        for step in range(1, horizon + 1)
+def _cuts(series: SeriesSet) -> DataFrame:
+    """Per candidate and number of known values, the ``path`` of forecasts and actuals after it."""
+    model, spec = ClosedForm(), series.spec
+    path = ", ".join(
+        f"""struct({step} AS step, get(y, n_obs + {step - 1}) AS y,
+                   {value_ahead("n_obs", str(step))} AS yhat)"""
+        for step in range(1, max(spec.holdout, spec.horizon) + 1)
     )
     columns = named(
-        origin=series.grain.shift("last_ds", f"{n_known} - size(y)"),
-        takes_part=f"{n_known} >= {first_origin:d} AND {model.obstacle} IS NULL",
-        latest_ape=f"if(n_obs > {model.burn_in}, {error('n_obs - 1', 1)}, NULL)",
-        val_apes=f"array({', '.join(error('n_obs', step) for step in range(1, holdout + 1))})",
-        future=f"array({', '.join(future)})",
+        origin=series.grain.shift("last_ds", f"n_obs + {spec.holdout:d} - size(y)"),
+        can_fit=f"{model.obstacle} IS NULL",
+        next_ape=f"if(n_obs >= {model.burn_in}, {ape('path[0].y', 'path[0].yhat')}, NULL)",
     )
     return (
         pair_with_candidates(series, closed_form_grid(series.grain.seasons), model)
-        .where(f"size(y) > {holdout + 1}")
-        .selectExpr("*", f"explode(sequence(1, size(y) - {holdout + 1})) AS n_obs")
-        .select(*series.keys, "candidate_id", *columns)
+        .selectExpr("*", "explode(sequence(1, size(y))) AS n_obs")
+        .withColumns(exprs(path=f"array({path})"))
+        .select(*series.keys, "candidate_id", "n_obs", "path", *columns)
     )

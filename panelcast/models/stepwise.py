@@ -65,15 +65,18 @@ class StepwiseSearch(Family):
             n_candidates="count(*)",
             seconds="sum(seconds)",
         )
-        chosen = (
+        chosen = materialize(
             trials.groupBy(*search_keys, "last_ds", "n_obs")
             .agg(*winner)
             .selectExpr("*", "fit.*", "to_json(fit.params) AS description")
             .drop("fit")
         )
-        candidates = trials.select(
-            *search_keys, "search_pass", "params", "coefficients", "aic", "error", "seconds"
-        ).withColumns({"model": F.lit(self.name), "params": F.to_json("params")})
+        reported = ("search_pass", "params", "coefficients", "aic", "error", "seconds")
+        candidates = (
+            trials.select(*search_keys, *reported)
+            .withColumns({"model": F.lit(self.name), "params": F.to_json("params")})
+            .hint("rebalance")
+        )
         outcomes = single_model_outcomes(chosen, series, self.name)
         return StepwiseForecast(series, outcomes, candidates, chosen)
 
@@ -97,7 +100,7 @@ class StepwiseSearch(Family):
             tested = stages.withColumns(exprs(sd="0"))
         order = dict.fromkeys(_PARAMS, 0) | dict(zip(self._searched, self.start))
         order |= {"d": "d", "sd": "sd", "constant": "int(d + sd < 2)"}
-        order["s"] = self.season or series.grain.seasons[-1]
+        order["s"] = self.season or series.grain.main_season
         params = _as_struct(order)
         state = named(params=params, tried=f"array({params})", score_to_beat="double('inf')")
         return with_differencing_order(tested, self.season).select(*stages.columns, *state)

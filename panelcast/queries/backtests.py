@@ -19,8 +19,8 @@ def rank_candidates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each series' candidates, ranked by a blend of training and validation error."""
     leaderboard = closed_form_family().leaderboard(prepared_billing(spark, sf_dir).series())
     return leaderboard.where(F.isnotnull("rank")).select(
-        *("series_id", "candidate_id", "params.d", "params.sd", "params.s"),
-        *("n_scored", "n_val", "train_mape", "val_mape", "adj_mape", "rank"),
+        "series_id", "candidate_id", "params.d", "params.sd", "params.s",
+        "n_scored", "n_val", "train_mape", "val_mape", "adj_mape", "rank",
     )
 
 

@@ -30,8 +30,8 @@ WEEKLY_RHYTHM = dict(zip(ORDER_FIELDS, (1, 0, 0, 0, 1, 1, 7)))
 
 _FIT_STATISTICS = ("coefficients", "sigma2", "loglik", "aic")
 _MEMBER_COLUMNS = (
-    *("candidate_id", "coefficients", "aic", "train_mape", "val_mape", "adj_mape"),
-    *("holdout_yhat", "future_yhat"),
+    "candidate_id", "coefficients", "aic", "train_mape", "val_mape", "adj_mape",
+    "holdout_yhat", "future_yhat",
 )
 
 
@@ -50,8 +50,8 @@ def forecast_one_entity(
     """All five families on one entity: each one's forecasts, accuracy, parameters and time."""
     saved = forecast_handoff(spark, handed_off_charges(spark, sf_dir), selection=entity)
     return family_report(saved).select(
-        *("series_id", "model", "as_of", "n_train", "holdout_y", "holdout_yhat", "future_yhat"),
-        *("train_mape", "test_mape", "train_params", "refit_params", "status", "seconds"),
+        "series_id", "model", "as_of", "n_train", "holdout_y", "holdout_yhat", "future_yhat",
+        "train_mape", "test_mape", "train_params", "refit_params", "status", "seconds",
     )
 
 
@@ -82,9 +82,9 @@ def tbats_search(spark: SparkSession, sf_dir: str) -> DataFrame:
     keys = [*result.series.keys, "candidate_id"]
     refits = result.members.select(*keys, "future_yhat")
     return result.leaderboard.join(refits, keys, "left").select(
-        *("series_id", "candidate_id", F.col("n_obs").alias("n_train"), "holdout_y", "rank"),
-        *("train_mape", "val_mape", "adj_mape", F.col("fitted").alias("fitted_yhat")),
-        *("holdout_yhat", "future_yhat"),
+        "series_id", "candidate_id", F.col("n_obs").alias("n_train"), "holdout_y", "rank",
+        "train_mape", "val_mape", "adj_mape", F.col("fitted").alias("fitted_yhat"),
+        "holdout_yhat", "future_yhat",
     )
 
 
@@ -108,7 +108,7 @@ def seasonal_differencing_order(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether the automatic seasonal search differences each series at twelve months."""
     stages = prepared_billing(spark, sf_dir).series().both_stages()
     return with_seasonal_differencing_order(stages, season=12).select(
-        *("series_id", "stage", "n_obs", "sd", "n_lags"),
+        "series_id", "stage", "n_obs", "sd", "n_lags",
         F.col("seasonal_statistic").alias("statistic"),
         F.col("seasonal_critical_value").alias("critical_value"),
     )
@@ -173,9 +173,9 @@ def _run_and_save(spark: SparkSession, sf_dir: str, family: Family) -> Forecast:
 
 def _chosen_orders(spark: SparkSession, sf_dir: str, family: str, *orders: str) -> DataFrame:
     return _run_and_save(spark, sf_dir, standard_families()[family]).chosen.select(
-        *("series_id", "stage", "n_obs", *(f"params.{name}" for name in orders)),
+        "series_id", "stage", "n_obs", *(f"params.{name}" for name in orders),
         F.try_element_at("estimates", F.lit("constant")).alias("constant"),
-        *("coefficients", "aic", _yhat()),
+        "coefficients", "aic", _yhat(),
     )
 
 

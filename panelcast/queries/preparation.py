@@ -152,7 +152,7 @@ def prepare_from_configs(spark: SparkSession, sf_dir: str) -> DataFrame:
     panels = [
         commit.read("panel").select(
             F.col("dataset").alias("config_name"),
-            *("as_of", "series_id", "ds", "y"),
+            "as_of", "series_id", "ds", "y",
             F.array(*map(column, spec.extra_columns)).cast("array<double>").alias("extras"),
             *HOLIDAY_COLUMNS,
         )
@@ -169,8 +169,8 @@ def prepare_delivery_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
     if not store.log.latest():
         return spark.createDataFrame([], _BACKFILL_COLUMNS)
     return store.read("summary").select(
-        *("as_of", "series_id", "delivery", "start_date", "end_date"),
-        *("n_months", "months_missing", "total_value"),
+        "as_of", "series_id", "delivery", "start_date", "end_date",
+        "n_months", "months_missing", "total_value",
         (F.col("valid") & (F.col("months_missing") == 0)).alias("eligible"),
     )
 
@@ -191,7 +191,7 @@ def _daily_with_total(spark: SparkSession, sf_dir: str, spec: PanelSpec) -> Data
 def _dates_only(spark: SparkSession, sf_dir: str) -> Prepared:
     """Preparation without measures, which reads just the date and entity columns."""
     entities = spans(usable_postings(read_table(spark, sf_dir, "charges"), CHARGES), CHARGES.keys)
-    included = materialize(without_excluded(entities, CHARGES, exclusions(spark, sf_dir)))
+    included = without_excluded(entities, CHARGES, exclusions(spark, sf_dir))
     return Prepared.from_sums(included, CHARGES)
 
 

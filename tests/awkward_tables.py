@@ -7,16 +7,16 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 TABLES = (
-    *("charges", "payments", "visits", "excluded_entities", "export_files", "prep_configs"),
-    *("sarima_orders", "run_requests", "forecast_archive", "orders", "lineitem"),
+    "charges", "payments", "visits", "excluded_entities", "export_files", "prep_configs",
+    "sarima_orders", "run_requests", "forecast_archive", "orders", "lineitem",
 )
 LONG_NAME = '診療所/"Ünit" %41 =' * 20
 
 _RECEIVED = datetime(2023, 12, 2)
 _ODD_DATES = (
-    *("2021-02-29", "2020-02-29", "2021-3-07", "2021-03-07T10:00:00", "2021-03-07 10:61:00"),
-    *("2021-03-07\n", "\t2021-03-07", "  03/07/2021 ", "13/1/2021", "1/1/21", "1677-12-31"),
-    *("2262-01-01", "２０２１-03-07", "2021-03-07 23:59:59", "+2021-03-07"),
+    "2021-02-29", "2020-02-29", "2021-3-07", "2021-03-07T10:00:00", "2021-03-07 10:61:00",
+    "2021-03-07\n", "\t2021-03-07", "  03/07/2021 ", "13/1/2021", "1/1/21", "1677-12-31",
+    "2262-01-01", "２０２１-03-07", "2021-03-07 23:59:59", "+2021-03-07",
 )
 
 
@@ -69,10 +69,10 @@ def _additions() -> dict[str, list[tuple]]:
         "Edges/charges.csv": "\r\n".join(
             [
                 '﻿\n\n"posted_date",billing_entity,total_charge,,visit_count',
-                *('2020-01-01,"A ""x"", y",-0.5,,', '2020-01-01,"",1,,', '2020-01-01,A"b,1,,'),
-                *('2020-01-01,"A"b,1,,', '2020-01-01,"A\nb",1,,', "2020-01-01,A\rb,1,,", " "),
-                *("2020-01-01,A,1.,,", "2020-01-01,A,1.234,,", "2020-01-01,A, 1,,", ",,,,"),
-                *("2020-01-01,A,1234567890123,,", "2020-01-01,A,,,1.0", '" 1/2/2020",A,"7",,-3'),
+                '2020-01-01,"A ""x"", y",-0.5,,', '2020-01-01,"",1,,', '2020-01-01,A"b,1,,',
+                '2020-01-01,"A"b,1,,', '2020-01-01,"A\nb",1,,', "2020-01-01,A\rb,1,,", " ",
+                "2020-01-01,A,1.,,", "2020-01-01,A,1.234,,", "2020-01-01,A, 1,,", ",,,,",
+                "2020-01-01,A,1234567890123,,", "2020-01-01,A,,,1.0", '" 1/2/2020",A,"7",,-3',
                 '2020-01-01,"' + 'x""' * 20_000 + '",1,,',
                 '"posted_date",billing_entity,total_charge,,visit_count',
             ]
@@ -114,6 +114,7 @@ def _additions() -> dict[str, list[tuple]]:
             (101, 0, 2, 2, 0, 0, 0, 2),
             (102, 1, 0, 1, 1, 2, 0, 4),
             (103, *[2**31 - 1] * 7),
+            (104, 0, 1, 1, 1, 0, 1, 2**31 - 1),
         ],
         "run_requests": [(10**12 + index, _RECEIVED, *wish) for index, wish in enumerate(wishes)],
         "forecast_archive": [

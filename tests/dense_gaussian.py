@@ -115,6 +115,9 @@ def _whiten(order: Order, coefficients, data: np.ndarray, steps: int):
     Where doubles are too coarse for the covariance matrix, it is factored in long decimals.
     """
     n, coefficients = len(data), np.asarray(coefficients, float)
+    if not order.p:
+        # Without plain AR terms, all seasons that are this long give the same covariances.
+        order = order._replace(s=min(order.s, n + steps + order.q + 1))
     lags = np.abs(np.subtract.outer(np.arange(n + steps), np.arange(n + steps)))
     covariance = _autocovariances(order, coefficients, n + steps)[lags]
     if np.linalg.cond(covariance[:80, :80]) < 1e8 or n > 200:

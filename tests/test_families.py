@@ -2,16 +2,27 @@
 
 import json
 from dataclasses import replace
+from datetime import date, timedelta
 from itertools import product
 
 import numpy as np
 import pytest
 
-from panelcast import Fit, ForecastSpec, GridSearch, Sarima, SingleFit, UserModel, forecast
+from panelcast import (
+    Fit,
+    ForecastSpec,
+    Grain,
+    GridSearch,
+    Sarima,
+    SingleFit,
+    UserModel,
+    forecast,
+    prepare,
+)
 from panelcast.models.examples import drift
 from panelcast.models.families import closed_form_family, standard_families
 from panelcast.models.unit_roots import with_differencing_order, with_seasonal_differencing_order
-from tests.building import MONTHLY, panel_of, rows_of
+from tests.building import MONTHLY, charges, panel_of, rows_of
 from tests.comparing import assert_same_rows
 
 NO_TOTAL = replace(MONTHLY, total_label=None)
@@ -130,6 +141,22 @@ def test_a_user_model_can_read_past_and_future_holidays(spark):
     assert rows_of(result.outcomes, "holdout_yhat", "future_yhat") == [([1, 0, 1], [0, 1, 1])]
 
 
+@pytest.mark.parametrize("grain", [Grain.DAILY, Grain.WEEKLY])
+def test_seasons_and_future_dates_follow_the_grain(spark, grain):
+    days = [date(2019, 1, 7) + timedelta(offset) for offset in range(329)]
+    noise = np.random.default_rng(5).normal(0, 1, len(days))
+    rows = [(str(day), "A", 100.0 + 20 * day.weekday() + e) for day, e in zip(days, noise)]
+    spec = replace(NO_TOTAL, grain=grain, end_cutoff=1)
+    result = forecast(prepare({"charges": charges(spark, rows)}, spec), ["auto.sarima", "tbats"])
+    expected = {
+        Grain.DAILY: {"2019-12-02": 100, "2019-12-03": 120, "2019-12-04": 140},
+        Grain.WEEKLY: {"2019-12-08": 1120, "2019-12-15": 1120, "2019-12-22": 1120},
+    }[grain]
+    for model in ("auto.sarima", "tbats"):
+        found = rows_of(result.future.where(f"model = '{model}'"), "ds", "yhat")
+        assert dict(found) == pytest.approx(expected, rel=0.03)
+
+
 def test_an_unknown_family_is_refused(spark):
     with pytest.raises(ValueError, match="Unknown model family 'arima'"):
         forecast(panel_of(spark, {"A": range(9)}), "arima")
