@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from panelcast.workspace import materialize
 
-BROADCAST_BYTES = 64 * 1024 * 1024
+BROADCAST_BYTES = 32 * 1024 * 1024
 
 
 def join_group_facts(

@@ -20,6 +20,7 @@ from panelcast.sources.commits import Commit, CommitLog
 POSTINGS = "postings"
 QUARANTINE = "quarantine"
 
+_FILE_COLUMNS = ("file_path", "dataset", "stem", "stem_folder")
 _FITS_HEADER = "(array_size(fields) = array_size(names)) <=> true"
 _COUNT = r"-?\d{1,12}"
 _AMOUNT = r"-?\d{1,12}(?:\.\d\d?)?"
@@ -72,19 +73,15 @@ class CsvExports:
         """
         judged = self._judge(self._with_headers(lines)).persist()
         try:
-            path = F.col("file_path")
-            stem = F.regexp_extract(path, r"([^/]*)\.csv\z", 1)
-            postings = (
-                judged.where("status = 'ok'")
-                .drop("is_header", "text")
-                .withColumns({"dataset": folder_of(path), "stem": stem})
-                .withColumn("stem_folder", F.expr(files.folder_name("stem")))
-            )
-            tables = {POSTINGS: postings, QUARANTINE: _rejected_lines(judged)}
-            return log.commit(label, tables, {POSTINGS: ["stem_folder"]})
+            return log.commit(label, _split(judged), {POSTINGS: ["stem_folder"]})
         finally:
             judged.unpersist()
 
+    def empty_table(self, name: str) -> DataFrame:
+        """The ``postings`` or the ``quarantine`` before any file has arrived."""
+        judged = self._judge(self._with_headers(self.lines().limit(0)))
+        return _split(judged)[name].drop("stem_folder")
+
     def infer_schemas(self) -> DataFrame:
         """Per file and header field, the type that its values allow, and how many are text."""
         field = F.col("field")
@@ -116,7 +113,7 @@ class CsvExports:
     def folders(self) -> DataFrame:
         """Every ``dataset``, that is, every folder that holds a non-empty file."""
         listing = self.spark.read.load(self.root, "binaryFile", recursiveFileLookup=True)
-        dataset = folder_of(self._relative_path(F.col("_metadata.file_path"))).alias("dataset")
+        dataset = _folder_of(self._relative_path(F.col("_metadata.file_path"))).alias("dataset")
         return listing.select(dataset).where("dataset != ''").distinct()
 
     @property
@@ -129,6 +126,7 @@ class CsvExports:
         return _percent_decode(path) if self.url_encoded_names else path
 
     def _with_headers(self, lines: DataFrame) -> DataFrame:
+        """Add to each line what is worked out once per file: its names and its header's layout."""
         names = F.col("names")
         positions = [F.array_position(names, name).cast("int") for name in self._wanted]
         is_unique = F.array_size(F.array_distinct(names)) == F.array_size(names)
@@ -137,9 +135,12 @@ class CsvExports:
             .groupBy("uri")
             .agg(F.min_by("text", "order").alias("header"), F.count("*").alias("n_lines"))
             .withColumn("names", split_fields(F.col("header")))
+            .withColumn("file_path", self._relative_path(F.col("uri")))
+            .withColumn("stem", F.regexp_extract("file_path", r"([^/]*)\.csv\z", 1))
             .withColumns(
                 {
-                    "file_path": self._relative_path(F.col("uri")),
+                    "dataset": _folder_of(F.col("file_path")),
+                    "stem_folder": F.expr(files.folder_name("stem")),
                     "positions": F.array(*positions),
                     "header_ok": (is_unique & (F.least(*positions[:2]) > 0)).eqNullSafe(True),
                 }
@@ -152,7 +153,7 @@ class CsvExports:
         """Add each line's ``status``, and read its day and measures."""
         fields = {name: f"get(fields, positions[{i}] - 1)" for i, name in enumerate(self._wanted)}
         texts = lines.withColumn("fields", split_fields(F.col("text"))).select(
-            "file_path", "text", "is_header", "header_ok", *named(fits=_FITS_HEADER, **fields)
+            *_FILE_COLUMNS, "text", "is_header", "header_ok", *named(fits=_FITS_HEADER, **fields)
         )
         status = (
             F.when(~F.col("header_ok"), "bad_header")
@@ -167,7 +168,7 @@ class CsvExports:
         judged = with_day(texts, self.date_column, "ds").withColumn("status", status)
         values = named(**numbers, text="if(status = 'ok', NULL, text)")
         entity = column(self.entity_column)
-        return judged.select("file_path", "status", "is_header", entity, "ds", *values)
+        return judged.select(*_FILE_COLUMNS, "status", "is_header", entity, "ds", *values)
 
 
 def read_csv_sources(spark: SparkSession, folder: str, spec: PanelSpec) -> dict[str, DataFrame]:
@@ -185,7 +186,7 @@ def read_csv_sources(spark: SparkSession, folder: str, spec: PanelSpec) -> dict[
     return sources
 
 
-def folder_of(file_path: Column) -> Column:
+def _folder_of(file_path: Column) -> Column:
     """The part of a path before its last slash; empty for a file outside any folder."""
     return F.regexp_extract(file_path, r"(?s)\A(.*)/", 1)
 
@@ -200,6 +201,11 @@ def _percent_decode(text: Column) -> Column:
     return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
 
+def _split(judged: DataFrame) -> dict[str, DataFrame]:
+    postings = judged.where("status = 'ok'").drop("is_header", "text")
+    return {POSTINGS: postings, QUARANTINE: _rejected_lines(judged)}
+
+
 def _rejected_lines(judged: DataFrame) -> DataFrame:
     """The lines that are not ``ok``, less one copy of each file's header."""
     columns = ["file_path", "status", "text"]

@@ -30,7 +30,8 @@ class CsvIngest(StreamJob):
 
     def table(self, name: str) -> DataFrame:
         """All ``postings`` or all of the ``quarantine`` so far."""
-        return read_across(self.log.all(), name)
+        commits = list(self.log.newest_first())
+        return read_across(commits, name) if commits else self.exports.empty_table(name)
 
     def read(self) -> DataFrame:
         """Per file and status, the number of lines; for usable lines also their days and sums."""

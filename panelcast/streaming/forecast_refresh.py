@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.models.outcomes import Family
-from panelcast.operators.postings import roll_up, target_postings
-from panelcast.plans.preparation import prepare_postings
+from panelcast.operators.panel import Prepared
+from panelcast.operators.postings import roll_up, target_postings, without_excluded
 from panelcast.settings import ForecastSpec, PanelSpec
 from panelcast.sources.keyed_table import KeyedTable
 from panelcast.streaming.job import AggregateJob
@@ -44,7 +44,8 @@ class ForecastRefresh(AggregateJob):
     def apply(self, changed: DataFrame, batch: int) -> None:
         self.history.merge(batch, changed)
         keys = self.spec.keys
-        prepared = prepare_postings(self.history.read(), [], self.spec, self.excluded)
+        sums = materialize(without_excluded(self.history.read(), self.spec, self.excluded))
+        prepared = Prepared.from_sums(sums, self.spec)
         series = prepared.series(spec=self.forecast_spec, holidays=self.family.model.uses_holidays)
         fingerprint = F.sha2(F.to_json(F.struct("last_ds", "y")), 256)
         current = materialize(series.frame.withColumn("fingerprint", fingerprint))
