@@ -6,6 +6,7 @@ Panel values are whole cents, and so are these predictions.
 
 from pyspark.sql import DataFrame
 
+from panelcast.functions.arrays import difference
 from panelcast.functions.sql import exprs
 from panelcast.models.fitting import FIT_COLUMNS, Model
 
@@ -19,9 +20,8 @@ class ClosedForm(Model):
     burn_in = "params.s + params.d"
 
     def fit(self, tasks: DataFrame) -> DataFrame:
-        known = f"sequence({_LOST_TO_DIFFERENCING}, n_obs - 1)"
         results = {
-            "fitted": f"transform({known}, known -> {value_ahead('known', '1')})",
+            "fitted": _fitted_values(),
             "forecast": f"transform(sequence(1, steps), step -> {value_ahead('n_obs', 'step')})",
         }
         columns = {name: f"CAST(NULL AS {kind})" for name, kind in FIT_COLUMNS.items()}
@@ -31,6 +31,23 @@ class ClosedForm(Model):
         return tasks.drop("regressors").withColumns(exprs(**columns))
 
 
+def _fitted_values() -> str:
+    """One-step predictions up to ``n_obs``. Three of the four kinds are just ``y``, shifted."""
+    length = "n_obs - params.s - 1"
+    changes = difference(f"slice(y, 1, {length} + 1)")
+    both = f"""zip_with(
+        slice(y, params.s + 1, {length}), {changes},
+        (previous, change) -> {_whole_cents("previous + change")})"""
+    return f"""CASE WHEN params.sd = 0 AND params.d = 0 THEN array_repeat(0D, n_obs)
+                    WHEN params.sd = 0 THEN slice(y, 1, n_obs - 1)
+                    WHEN params.d = 0 THEN slice(y, 1, n_obs - params.s)
+                    ELSE {both} END"""
+
+
+def _whole_cents(amount: str) -> str:
+    return f"rint(({amount}) * 100) / 100 + 0D"
+
+
 def value_ahead(n_known: str, step: str) -> str:
     """The prediction ``step`` periods after the first ``n_known`` values of ``y``.
 
@@ -43,4 +60,4 @@ def value_ahead(n_known: str, step: str) -> str:
     both = f"{repeated} + (({step} - 1) div params.s + 1) * ({change})"
     return f"""CASE WHEN params.sd = 0 THEN if(params.d = 0, 0D, {last})
                     WHEN params.d = 0 THEN {repeated}
-                    ELSE rint(({both}) * 100) / 100 + 0D END"""
+                    ELSE {_whole_cents(both)} END"""
