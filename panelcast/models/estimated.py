@@ -29,9 +29,12 @@ class Sarima(ArrowModel):
     optional_constant: bool = False
     screening: bool = False
 
-    fits_per_task = 40_000
     burn_in = "params.s + params.d"
 
+    @property
+    def fits_per_task(self) -> int:
+        return 40_000 if self.screening else ArrowModel.fits_per_task
+
     @property
     def obstacle(self) -> str:
         p, d, q, sp, sd, sq, s = (f"coalesce(params.{name}, -1L)" for name in ORDER_FIELDS)
@@ -69,7 +72,7 @@ class UserModel(ArrowModel):
 
     fit_one: Callable[[FitTask], Fit]
     uses_holidays: bool = False
-    fits_per_task: int = 10_000
+    fits_per_task: int = ArrowModel.fits_per_task
 
     def kernel(self) -> Kernel:
         return partial(_fit_each, self.fit_one)

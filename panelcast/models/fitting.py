@@ -69,7 +69,7 @@ class Model(ABC):
 class ArrowModel(Model):
     """A model whose fits run in Python. A fit that fails fails alone, as a row with an error."""
 
-    fits_per_task = 10_000
+    fits_per_task = 5_000
 
     @abstractmethod
     def kernel(self) -> Kernel:

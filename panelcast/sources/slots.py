@@ -15,6 +15,8 @@ from panelcast.workspace import full_width, materialize
 
 RECORDS = "records"
 
+_FEWEST_ROWS_PER_TASK = 1000
+
 
 class SlotStore:
     """Tables of series, partitioned by the ``slot`` columns, such as dataset and month.
@@ -76,7 +78,7 @@ class SlotStore:
         if n_slots <= 1:
             only = {folder: F.lit(name).cast("string") for folder, name in zip(folders, first)}
             return {name: table.withColumns(only) for name, table in tables.items()}
-        width = full_width(self.log.spark)
+        width = min(full_width(self.log.spark), n_slots + n_rows // _FEWEST_ROWS_PER_TASK)
         shares = named(_n="n_rows", _n_tasks=f"1 + int(n_rows / {max(n_rows, 1)} * {width})")
         slots = records.select(*self.slot, *folders, *shares)
         return {
