@@ -1,9 +1,11 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive executors."""
 
+import itertools
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -39,6 +41,27 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that writes a frame to the shared folder and reads it back, for loops.
+
+    The tables lie in a new folder that is removed on leaving, so a result that must last has to
+    be materialized first. Unlike a checkpoint, a written table tells the planner its true size.
+    """
+    folder, numbers = new_folder(spark, "scratch"), itertools.count()
+
+    def save(frame: DataFrame) -> DataFrame:
+        path = f"{folder}/{next(numbers)}"
+        frame.write.parquet(path)
+        return spark.read.schema(frame.schema).parquet(path)
+
+    try:
+        yield save
+    finally:
+        location = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        location.getFileSystem(spark._jsc.hadoopConfiguration()).delete(location, True)
+
+
 def full_width(spark: SparkSession) -> int:
     """How many partitions keep the cluster busy on work that is heavy for its size in bytes."""
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
