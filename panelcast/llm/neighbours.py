@@ -1,0 +1,204 @@
+"""Nearest neighbours by inner product, from randomly rotated one-bit codes.
+
+Gao and Long (2024), "RaBitQ: quantizing high-dimensional vectors with a theoretical error bound
+for approximate nearest neighbor search". A vector's offset from the centroid is rotated at random
+and only its signs are kept. Two scalars turn the product of these signs with a query into an
+unbiased estimate of the inner product, and bound that estimate's error.
+"""
+
+import math
+from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from panelcast.functions.sql import column
+from panelcast.workspace import full_width, materialize
+
+_CODES = "id bigint, vector array<double>, code binary, scale double, spread double"
+_WORD_BITS = 64
+_QUERIES_PER_STEP = 128
+_ROUNDING_MARGIN = 1e-9
+
+
+@dataclass(frozen=True)
+class OneBitIndex:
+    """``codes`` has each vector's ``id``, ``vector``, packed ``code``, ``scale`` and ``spread``."""
+
+    codes: DataFrame
+    centroid: np.ndarray
+    rotation: np.ndarray
+    n_vectors: int
+
+    @classmethod
+    def build(
+        cls,
+        vectors: DataFrame,
+        *,
+        id_column: str = "vec_id",
+        vector_column: str = "embedding",
+        seed: int = 0,
+    ) -> "OneBitIndex":
+        """Encode every usable row around the centroid of all of them.
+
+        Rows take no part if their id is null, or their vector is null, zero, or holds a null or
+        non-finite component. Components that a shorter vector lacks count as 0.
+        """
+        usable = _usable(vectors, id_column, vector_column)
+        sums = (
+            usable.select(F.posexplode("vector"))
+            .groupBy("pos")
+            .agg(F.avg("col").alias("mean"), F.count("*").alias("n"))
+            .collect()
+        )
+        n_bits = _WORD_BITS * max(1, math.ceil(len(sums) / _WORD_BITS))
+        centroid = np.zeros(n_bits)
+        centroid[[row.pos for row in sums]] = [row.mean for row in sums]
+        basis, triangle = np.linalg.qr(np.random.default_rng(seed).normal(size=(n_bits, n_bits)))
+        rotation = basis * np.sign(np.diag(triangle))
+        codes = usable.mapInArrow(partial(_encode, centroid, rotation), _CODES)
+        return cls(materialize(codes), centroid, rotation, max((row.n for row in sums), default=0))
+
+    def search(
+        self,
+        queries: DataFrame,
+        k: int,
+        *,
+        id_column: str = "vec_id",
+        vector_column: str = "embedding",
+        exclude_own: bool = True,
+        deviations: float = 2.2,
+        tile_values: int = 1 << 19,
+    ) -> DataFrame:
+        """Each query's ``k`` nearest found: ``query_id``, ``rank`` from 1, ``id`` and ``score``.
+
+        Every code is compared with every query, in tiles whose sides hold about ``tile_values``
+        components. A vector is reranked by its exact inner product if its estimate, plus
+        ``deviations`` standard errors, reaches the k-th exact score known in the tile. Scores are
+        exact, in double precision, and ties go to the smaller id.
+
+        Unusable queries (see :meth:`build`) get no rows, and with fewer than ``k`` candidates all
+        are returned. ``exclude_own`` leaves out candidates with the query's id. A repeated id
+        counts once, with its best score. Other columns are ignored.
+        """
+        if k < 1:
+            raise ValueError("k must be at least 1")
+        queries = materialize(_usable(queries, id_column, vector_column))
+        side = max(1, tile_values // len(self.centroid))
+        n_across, n_down = (max(1, math.ceil(n / side)) for n in (self.n_vectors, queries.count()))
+        centroid, rotation = self.centroid, self.rotation
+
+        def search_tile(codes: pa.Table, asked: pa.Table) -> pa.Table:
+            return _search_tile(codes, asked, centroid, rotation, k, exclude_own, deviations)
+
+        found = (
+            _tiled(self.codes, "across", n_across, "down", n_down)
+            .cogroup(_tiled(queries, "down", n_down, "across", n_across))
+            .applyInArrow(search_tile, "query_id bigint, id bigint, score double")
+        )
+        nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
+        ranked = found.select(
+            "query_id", F.row_number().over(nearest_first).alias("rank"), "id", "score"
+        )
+        return ranked.where(F.col("rank") <= k)
+
+
+def _usable(vectors: DataFrame, id_column: str, vector_column: str) -> DataFrame:
+    return vectors.select(
+        column(id_column).cast("long").alias("id"),
+        column(vector_column).cast("array<double>").alias("vector"),
+    ).where(
+        """id IS NOT NULL AND exists(vector, x -> x != 0)
+        AND forall(vector, x -> x IS NOT NULL AND abs(x) < double('inf'))"""
+    )
+
+
+def _tiled(rows: DataFrame, own: str, n_own: int, other: str, n_other: int):
+    """Deal rows by id along their own axis of the tiles, and repeat them along the other."""
+    placed = rows.withColumn(own, F.pmod(F.xxhash64("id"), n_own).cast("int")).withColumn(
+        other, F.expr(f"explode(sequence(0, {n_other - 1}))")
+    )
+    n_tasks = min(4 * n_own * n_other, full_width(rows.sparkSession))
+    return placed.repartition(n_tasks, "across", "down").groupBy("across", "down")
+
+
+def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    """Vectors as rows of ``width`` components. Any beyond that would only meet zeros."""
+    vectors = pc.list_slice(vectors, 0, width)
+    is_given = np.arange(width) < pc.list_value_length(vectors).to_numpy()[:, None]
+    matrix = np.zeros(is_given.shape)
+    matrix[is_given] = pc.list_flatten(vectors).to_numpy()
+    return matrix
+
+
+def _encode(
+    centroid: np.ndarray, rotation: np.ndarray, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    n_bits = len(centroid)
+    for batch in batches:
+        offsets = (_matrix(batch["vector"], n_bits) - centroid) @ rotation
+        squares, magnitude = (offsets**2).sum(axis=1), np.abs(offsets).sum(axis=1)
+        scale = np.divide(squares, magnitude, out=np.zeros(len(batch)), where=magnitude > 0)
+        # The scaled signs miss the offset by a vector at right angles to it, in a random direction.
+        spread = np.sqrt(np.maximum(n_bits * scale**2 - squares, 0) / (n_bits - 1))
+        codes = pa.array(map(bytes, np.packbits(offsets > 0, axis=1)), pa.binary())
+        yield pa.record_batch(
+            [*batch.columns, codes, scale, spread], ["id", "vector", "code", "scale", "spread"]
+        )
+
+
+def _estimates(
+    codes: pa.Table, queries: np.ndarray, centroid: np.ndarray, rotation: np.ndarray
+) -> Iterator[np.ndarray]:
+    """For one query after another, its estimated inner product with every code."""
+    packed_bits = np.frombuffer(b"".join(codes["code"].to_pylist()), np.uint8)
+    signs = np.unpackbits(packed_bits).reshape(len(codes), len(centroid)) * 2.0 - 1.0
+    scaled = (signs * codes["scale"].to_numpy()[:, None]).T
+    for start in range(0, len(queries), _QUERIES_PER_STEP):
+        step = queries[start : start + _QUERIES_PER_STEP]
+        yield from step @ rotation @ scaled + (step @ centroid)[:, None]
+
+
+def _search_tile(
+    codes: pa.Table,
+    asked: pa.Table,
+    centroid: np.ndarray,
+    rotation: np.ndarray,
+    k: int,
+    exclude_own: bool,
+    deviations: float,
+) -> pa.Table:
+    codes = codes.sort_by("id")
+    ids, vectors = codes["id"].to_numpy(), _matrix(codes["vector"], len(centroid))
+    queries = _matrix(asked["vector"], len(centroid))
+    sizes = np.linalg.norm(vectors, axis=1) + np.linalg.norm(centroid)
+    error_per_norm = deviations * codes["spread"].to_numpy() + _ROUNDING_MARGIN * sizes
+
+    def rerank(rows: np.ndarray, query: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The best k distinct ids among ascending rows, with their exact scores."""
+        firsts = np.unique(ids[rows], return_index=True)[1]
+        scores = np.maximum.reduceat((vectors[rows] * query).sum(axis=1), firsts)
+        best = np.argsort(-scores, kind="stable")[:k]
+        return ids[rows[firsts[best]]], scores[best]
+
+    found = [(ids[:0], ids[:0], np.empty(0))]
+    estimates = _estimates(codes, queries, centroid, rotation)
+    for query_id, query, estimate in zip(asked["id"].to_numpy(), queries, estimates):
+        rows = np.flatnonzero(ids != query_id) if exclude_own else np.arange(len(ids))
+        if len(rows) > 4 * k:
+            likely = rows[np.argpartition(-estimate[rows], 4 * k)[: 4 * k]]
+            known = rerank(np.sort(likely), query)[1]
+            ceiling = estimate + error_per_norm * np.linalg.norm(query)
+            ceiling[likely] = np.inf
+            rows = rows[ceiling[rows] >= (known[-1] if len(known) == k else -np.inf)]
+        nearest, scores = rerank(rows, query)
+        found.append((np.full(len(nearest), query_id), nearest, scores))
+    names = ["query_id", "id", "score"]
+    pairs = pa.table(list(map(np.concatenate, zip(*found))), names)
+    best = pairs.group_by(names[:2], use_threads=False).aggregate([("score", "max")])
+    return best.rename_columns(names)
