@@ -18,8 +18,8 @@ def domain_of(host: Column) -> Column:
     has_long_suffix = host.rlike(rf"\.({_SECOND_LEVELS})\.[a-z]{{2}}$")
     return (
         F.when(suffix_of(host).isNull(), host)
-        .when(has_long_suffix, F.substring_index(host, ".", 3))
-        .otherwise(F.substring_index(host, ".", 2))
+        .when(has_long_suffix, F.substring_index(host, ".", -3))
+        .otherwise(F.substring_index(host, ".", -2))
     )
 
 
