@@ -19,6 +19,7 @@ from panelcast.llm.ngrams import NgramHasher, count_buckets, folding_table
 from panelcast.workspace import materialize
 
 _MIN_FEATURES = 32
+_PASSAGE_CHARACTERS, _PASSAGE_OVERLAP = 4_096, 64
 _SPARSE_VECTOR = 0
 
 
@@ -62,7 +63,9 @@ class ToxicityModel:
         if not n_texts.all():
             return base_rate
 
-        counts = count_buckets(texts, lambda text: [_present(hasher, text)], 2, hasher.n_buckets)
+        counts = count_buckets(
+            texts, lambda text: [_present(hasher, hasher.characters(text))], 2, hasher.n_buckets
+        )
         features = _telling_buckets(counts, n_texts, max_features)
         if not len(features):
             return base_rate
@@ -71,25 +74,30 @@ class ToxicityModel:
 
         is_feature = np.zeros(hasher.n_buckets, bool)
         is_feature[features] = True
-        vector = batched(partial(_scaled_features, hasher, is_feature, features, ratios), VectorUDT())
+        scaled = partial(_scaled_features, hasher, is_feature, features, ratios)
+        vectors = texts.select("label", batched(scaled, VectorUDT())("text").alias("features"))
         regression = LogisticRegression(
             regParam=penalty / n_texts.sum(), standardization=False, tol=1e-5, maxIter=200
-        ).fit(materialize(texts.select("label", vector("text").alias("features"))))
+        ).fit(materialize(vectors))
         weights[features] = ratios * regression.coefficients.toArray()
         return cls(hasher, weights, regression.intercept)
 
     def score(self, docs: DataFrame, text_column: str = "text") -> DataFrame:
         """Add or replace ``score``, the probability that the whole text is toxic.
 
-        Only the text matters, so equal texts get equal scores. A null or empty text has no
-        features and gets the score of the bias alone. Nothing is shuffled.
+        A long text is as toxic as its worst passage, since over many pages the pieces of any word
+        turn up by chance. Only the text matters, so equal texts get equal scores. A null or empty
+        text has no features and gets the score of the bias alone. Nothing is shuffled.
         """
         hasher, bias = self.hasher, self.bias
         shared = docs.sparkSession.sparkContext.broadcast((self.weights, self.weights != 0))
 
         def margin(text: bytes) -> float:
             weights, is_feature = shared.value
-            return bias + weights[_present(hasher, text, is_feature)].sum(dtype=float)
+            return bias + max(
+                weights[_present(hasher, passage, is_feature)].sum(dtype=float)
+                for passage in _passages(hasher.characters(text))
+            )
 
         probability = 1 / (1 + F.exp(-batched(margin, "double")(utf8(text_column))))
         return unpacked(packed(docs, score=probability), "score")
@@ -119,10 +127,15 @@ def labelled_sample(
     return texts.join(F.broadcast(chosen), "id").drop("id").toDF(text_column, label_column)
 
 
-def _present(hasher: NgramHasher, text: bytes, wanted: np.ndarray | None = None) -> np.ndarray:
+def _passages(characters: np.ndarray) -> list[np.ndarray]:
+    starts = range(0, max(len(characters), 1), _PASSAGE_CHARACTERS)
+    return [characters[start : start + _PASSAGE_CHARACTERS + _PASSAGE_OVERLAP] for start in starts]
+
+
+def _present(hasher: NgramHasher, text: np.ndarray, wanted: np.ndarray | None = None) -> np.ndarray:
     """The distinct buckets of a text in ascending order, or only the wanted ones."""
     found = [np.empty(0, np.uint32)]
-    for _, buckets in hasher.buckets(hasher.characters(text)):
+    for _, buckets in hasher.buckets(text):
         found.append(buckets if wanted is None else buckets.compress(wanted.take(buckets)))
     ordered = np.sort(np.concatenate(found))
     return np.concatenate([ordered[:1], ordered[1:].compress(ordered[1:] != ordered[:-1])])
@@ -143,5 +156,6 @@ def _telling_buckets(counts: np.ndarray, n_texts: np.ndarray, max_features: int)
 def _scaled_features(
     hasher: NgramHasher, wanted: np.ndarray, features: np.ndarray, ratios: np.ndarray, text: bytes
 ) -> tuple:
-    indices = np.searchsorted(features, _present(hasher, text, wanted)).astype(np.int32)
+    present = _present(hasher, hasher.characters(text), wanted)
+    indices = np.searchsorted(features, present).astype(np.int32)
     return _SPARSE_VECTOR, len(features), indices, ratios[indices]
