@@ -152,7 +152,7 @@ def _encode(
         )
 
 
-def _estimates(
+def estimated_products(
     codes: pa.Table, queries: np.ndarray, centroid: np.ndarray, rotation: np.ndarray
 ) -> Iterator[np.ndarray]:
     """For one query after another, its estimated inner product with every code."""
@@ -187,7 +187,7 @@ def _search_tile(
         return ids[rows[firsts[best]]], scores[best]
 
     found = [(ids[:0], ids[:0], np.empty(0))]
-    estimates = _estimates(codes, queries, centroid, rotation)
+    estimates = estimated_products(codes, queries, centroid, rotation)
     for query_id, query, estimate in zip(asked["id"].to_numpy(), queries, estimates):
         rows = np.flatnonzero(ids != query_id) if exclude_own else np.arange(len(ids))
         if len(rows) > 4 * k:
