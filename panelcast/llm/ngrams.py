@@ -7,12 +7,14 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 _SPACE = ord(" ")
 _FOLDED_PLANES = 3
 _CHARACTERS_PER_STEP = 1 << 16
+_CELLS_PER_SLICE = 1 << 14
+_SLICES = "first bigint, cells binary"
 _MULTIPLIER = np.uint32(0x9E3779B1)
 
 
@@ -65,18 +67,19 @@ def count_buckets(
 ) -> np.ndarray:
     """How often each bucket occurs under each ``label`` in a table of binary ``text``.
 
-    Tasks add up their own rows first. What is collected is at most the matrix that is returned.
+    Tasks add up their own rows first, and send the slices of the matrix that are not all zero.
+    Only the summed matrix is collected.
     """
-    shape = n_labels, n_buckets
+    counts = np.zeros((n_labels, n_buckets), np.int64)
     sums = (
         examples.select("label", "text")
-        .mapInArrow(partial(_count_partition, buckets_of, shape), "cell bigint, n bigint")
-        .groupBy("cell")
-        .agg(F.sum("n").alias("n"))
-        .toArrow()
+        .mapInArrow(partial(_count_partition, buckets_of, counts.shape), _SLICES)
+        .groupBy("first")
+        .applyInArrow(_add_slices, _SLICES)
     )
-    counts = np.zeros(shape)
-    counts.flat[sums["cell"].to_numpy()] = sums["n"].to_numpy()
+    for first, cells in sums.collect():
+        values = _unpacked(cells)
+        counts.reshape(-1)[first : first + len(values)] = values
     return counts
 
 
@@ -88,5 +91,15 @@ def _count_partition(
         for label, text in zip(batch["label"].to_pylist(), batch["text"]):
             for buckets in buckets_of(text.as_py()):
                 np.add.at(counts[label], buckets, 1)
-    cells = np.flatnonzero(counts)
-    yield pa.record_batch([cells, counts.flat[cells]], ["cell", "n"])
+    for first in range(0, counts.size, _CELLS_PER_SLICE):
+        if (cells := counts.reshape(-1)[first : first + _CELLS_PER_SLICE]).any():
+            yield pa.record_batch({"first": [first], "cells": [zstandard.compress(cells, 1)]})
+
+
+def _add_slices(slices: pa.Table) -> pa.Table:
+    total = sum(map(_unpacked, slices["cells"].to_pylist()))
+    return pa.table({"first": slices["first"][:1], "cells": [zstandard.compress(total, 1)]})
+
+
+def _unpacked(cells: bytes) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(cells), np.int64)

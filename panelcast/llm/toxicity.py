@@ -19,6 +19,7 @@ from panelcast.llm.ngrams import NgramHasher, count_buckets, folding_table
 from panelcast.workspace import materialize
 
 _MIN_FEATURES = 32
+_BUCKETS_PER_STEP = 100_000
 _PASSAGE_CHARACTERS, _PASSAGE_OVERLAP = 4_096, 64
 _SPARSE_VECTOR = 0
 
@@ -38,17 +39,18 @@ class ToxicityModel:
         *,
         text_column: str = "text",
         label_column: str = "toxic",
+        orders: range = range(4, 9),
         max_features: int = 50_000,
-        penalty: float = 40.0,
+        penalty: float = 10.0,
     ) -> "ToxicityModel":
         """Learn from every distinct text labelled 0 or 1; a text takes its commoner label.
 
-        A feature is the presence of a 3- to 5-gram, times the log of how much likelier it is in
+        A feature is the presence of an n-gram, times the log of how much likelier it is in
         toxic texts. N-grams whose ratio could be chance are left out, as long texts would
         otherwise gather noise from thousands of them. ``penalty`` is the precision of a normal
         prior on the coefficients. With only one label, or none, the model is the smoothed rate.
         """
-        hasher = NgramHasher(range(3, 6), 20, folding_table("LMNS"))
+        hasher = NgramHasher(orders, 22, folding_table("LMNS"))
         cores = examples.sparkSession.sparkContext.defaultParallelism
         texts = materialize(
             examples.select(utf8(text_column).alias("text"), column(label_column).alias("label"))
@@ -144,15 +146,20 @@ def _present(hasher: NgramHasher, text: np.ndarray, wanted: np.ndarray | None =
 def _telling_buckets(counts: np.ndarray, n_texts: np.ndarray, max_features: int) -> np.ndarray:
     """The buckets whose G statistic passes ``2 log m``, the most that chance gives among m."""
     seen = np.flatnonzero(counts.any(axis=0))
-    observed = np.stack([counts[:, seen], n_texts - counts[:, seen]])
-    expected = observed.sum(axis=1, keepdims=True) * n_texts / n_texts.sum()
-    excess = np.divide(observed, expected, out=np.ones_like(observed), where=observed > 0)
-    statistic = 2 * (observed * np.log(excess)).sum(axis=(0, 1))
+    pieces = np.array_split(seen, 1 + len(seen) // _BUCKETS_PER_STEP)
+    statistic = np.concatenate([_g_statistics(counts[:, piece], n_texts) for piece in pieces])
     n_telling = np.count_nonzero(statistic > 2 * np.log(max(len(seen), 1)))
     best = np.argsort(-statistic, kind="stable")[: min(max(n_telling, _MIN_FEATURES), max_features)]
     return np.sort(seen[best])
 
 
+def _g_statistics(counts: np.ndarray, n_texts: np.ndarray) -> np.ndarray:
+    observed = np.stack([counts, n_texts - counts])
+    expected = observed.sum(axis=1, keepdims=True) * n_texts / n_texts.sum()
+    excess = np.divide(observed, expected, out=np.ones_like(expected), where=observed > 0)
+    return 2 * (observed * np.log(excess)).sum(axis=(0, 1))
+
+
 def _scaled_features(
     hasher: NgramHasher, wanted: np.ndarray, features: np.ndarray, ratios: np.ndarray, text: bytes
 ) -> tuple:
