@@ -3,11 +3,12 @@
 from panelcast.functions.dates import Grain
 from panelcast.kernels.records import Fit, FitTask
 from panelcast.models.closed_form import ClosedForm
-from panelcast.models.estimated import Sarima, Tbats, UserModel
+from panelcast.models.estimated import Sarima, UserModel
 from panelcast.models.grid_search import GridSearch
 from panelcast.models.outcomes import Forecast
 from panelcast.models.single_fit import SingleFit
 from panelcast.models.stepwise import StepwiseSearch
+from panelcast.models.tbats import Tbats
 from panelcast.operators.panel import Prepared
 from panelcast.plans.folders import forecast_folders, prepare_folders
 from panelcast.plans.forecasting import forecast, forecast_and_save, forecast_handoff

@@ -1,7 +1,8 @@
 """Exact money.
 
-Amounts are held as whole cents in ``bigint`` columns whose names end in ``_cents``. Their sums
-are exact, do not depend on row order, and stay on Spark's fast fixed-width aggregation path.
+Amounts are held as whole cents in wide decimal columns whose names end in ``_cents``. Their sums
+are exact, do not depend on row order and do not overflow. Measures that are not to be rounded use
+the same columns, as doubles that count hundredths.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -12,28 +13,44 @@ from panelcast.functions.sql import quoted
 
 CENTS = "_cents"
 
+_AMOUNT, _WHOLE = DecimalType(30, 2), DecimalType(38, 0)
+
 
 def finite(value: Column) -> Column:
     """The value, or null where it is NaN or infinite."""
     return F.when(F.abs(value) < float("inf"), value)
 
 
-def to_cents(amount: Column, data_type: DataType = DoubleType()) -> Column:
-    """Whole cents, rounding halves away from zero; null, NaN and infinity count 0."""
-    if isinstance(data_type, IntegralType):
-        cents = amount.cast("long") * 100
-    elif isinstance(data_type, DecimalType):
-        cents = F.round(amount * 100)
-    else:
-        cents = finite(amount.cast("double")) * 100 + F.signum(amount) / 2
-    return F.coalesce(cents.cast("long"), F.lit(0))
+def to_cents(amount: Column, data_type: DataType = DoubleType(), rounded: bool = True) -> Column:
+    """Whole cents, rounding the decimal spelling half away from zero, so 1.005 gives 101.
+
+    Null and NaN count 0, and so does infinity, which for rounded amounts begins at 1e28.
+    """
+    if not rounded:
+        return F.coalesce(finite(amount.cast("double")) * 100, F.lit(0.0))
+    cents = (amount.try_cast(_AMOUNT) * 100).cast(_WHOLE)
+    if not isinstance(data_type, IntegralType | DecimalType):
+        # Spelling a double out is slow, and only needed near a half or for huge amounts.
+        scaled = amount.cast("double") * 100
+        is_clear = (F.abs(scaled) < 1e13) & (F.abs(scaled - F.rint(scaled)) < 0.49)
+        cents = F.when(is_clear, F.rint(scaled).cast("long").cast(_WHOLE)).otherwise(cents)
+    return F.coalesce(cents, F.lit(0))
+
+
+def exact_cents(amount: str, size: str) -> str:
+    """An amount in cents, less the rounding noise of arithmetic on numbers of the given size.
+
+    Sums of whole cents become whole again, and finer values are left as they are.
+    """
+    cents = f"({amount}) * 100"
+    return f"if(abs({cents} - rint({cents})) <= 1e-12 * ({size}), rint({cents}), {cents})"
 
 
 def in_dollars(frame: DataFrame) -> DataFrame:
     """Turn every ``name_cents`` column into a double called ``name``."""
     return frame.selectExpr(
         *(
-            f"{quoted(name)} / 100 AS {quoted(name.removesuffix(CENTS))}"
+            f"double({quoted(name)}) / 100 AS {quoted(name.removesuffix(CENTS))}"
             if name.endswith(CENTS)
             else quoted(name)
             for name in frame.columns

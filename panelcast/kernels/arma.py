@@ -3,8 +3,10 @@
 Arrays have time or lag first and the batch last, so every operation is a long contiguous run.
 A lag polynomial ``1 - a1*L - a2*L^2 ...`` is held as its coefficients ``a``, padded with zeros.
 Padding only ever adds exact zeros, so a result does not depend on what else is in the batch.
+Only the four basic operations are used, so the numbers may be of any precision, also ``Decimal``.
 """
 
+from decimal import Decimal
 from typing import NamedTuple
 
 import numpy as np
@@ -38,9 +40,10 @@ def to_partials(terms: np.ndarray) -> np.ndarray:
 def multiply(plain: np.ndarray, seasonal: np.ndarray, season: np.ndarray, lags: int) -> np.ndarray:
     """Multiply a polynomial in L by one in L^season; the product has at most ``lags`` lags."""
     batch = np.arange(len(season))
-    product = np.zeros((lags + len(plain) + 1, len(season)))
+    zero = Decimal() if plain.dtype == object else 0
+    product = np.full((lags + len(plain) + 1, len(season)), zero, plain.dtype)
     product[: len(plain)] = plain
-    shifted = np.vstack([np.ones(len(season)), -plain])
+    shifted = np.vstack([np.ones(len(season), plain.dtype), -plain])
     for power, term in enumerate(seasonal, start=1):
         if term.any():
             places = np.minimum(power * season - 1, lags) + np.arange(len(shifted))[:, None]
@@ -82,10 +85,10 @@ def innovations(
     lagged[:p] += gain[0] * ar
     gain[1 : p + 1] -= gain[0] * ar
     gain[0] *= 2
-    state = np.zeros((periods, columns + 1, batch))
+    state = np.zeros((periods, columns + 1, batch), data.dtype)
     state[: len(lagged), 0] = lagged[:periods]
     state[:, 1:] = apply(ar, data)
-    variance, each = np.empty((periods, batch)), np.arange(batch)
+    variance, each = np.empty((periods, batch), data.dtype), np.arange(batch)
     settled = periods if q else min(p, periods)
     for now in range(settled):
         if now < p:
@@ -103,10 +106,31 @@ def innovations(
     return state[:, 1:], variance
 
 
-def largest_variance(process: Process) -> np.ndarray:
-    """The variance per unit shock of the process or, if that is larger, of its AR part."""
-    both = [_covariance_numerator(process.ar, ma)[0] for ma in (process.ma, process.ma[:0])]
-    return 2 * np.maximum(*both)
+def innovations_by_factor(
+    plain: Process, seasonal: Process, season: int, data: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Nearly :func:`innovations` of the product process, at a cost independent of the season.
+
+    Each period of the season is filtered across the years, and the result along time. That is
+    exact if the plain factor forgets within a season. ``data`` has one column.
+    """
+    periods, _, batch = data.shape
+    years = np.pad(data[:, 0], ((0, -periods % season), (0, 0))).reshape(-1, season, batch)
+    surprises, variance = innovations(seasonal, years)
+    spread = np.repeat(np.sqrt(variance), season, axis=0)[:periods, None]
+    surprises, variance = innovations(plain, surprises.reshape(-1, 1, batch)[:periods] / spread)
+    return surprises * spread, variance * spread[:, 0] ** 2
+
+
+def amplification(process: Process, length: np.ndarray) -> np.ndarray:
+    """About how much :func:`innovations` magnifies rounding errors over ``length`` periods.
+
+    They start at the size of the process's variance, and grow as its MA part is inverted.
+    """
+    shares, time = 1 - to_partials(process.ar) ** 2, np.arange(length.max())[:, None]
+    variance = (1 + np.sum(process.ma**2, axis=0)) / np.prod(np.maximum(shares, 0), axis=0)
+    echo = undo(process.ma, (time == 0) * np.ones(len(length)))
+    return variance * np.sum(echo**2 * (time < length), axis=0)
 
 
 def _step_down(terms: np.ndarray, lag: int) -> None:
@@ -120,8 +144,8 @@ def _covariance_numerator(ar: np.ndarray, ma: np.ndarray) -> np.ndarray:
     The product is a finite polynomial.
     """
     p, q, batch = len(ar), len(ma), ar.shape[1]
-    result = np.zeros((max(p, q) + 2, batch))
-    result[: q + 1] = apply(ma, np.vstack([-ma[::-1], np.ones(batch)]))[::-1]
+    result = np.zeros((max(p, q) + 2, batch), ar.dtype)
+    result[: q + 1] = apply(ma, np.vstack([-ma[::-1], np.ones(batch, ma.dtype)]))[::-1]
     terms = ar.copy()
     for lag in range(max(p, q) - 1, 0, -1) if p else ():
         if lag < p:

@@ -8,8 +8,6 @@ Residuals = Callable[[np.ndarray, np.ndarray], np.ndarray]
 """Given probes and the index of the point that each is near: ``residuals[time, probe]``."""
 
 _PROBE = 1e-6
-_PROBES_IN_CACHE = 1000
-_FIRST_DAMPING = 0.3
 _LONGEST_STEP = 1.0
 
 
@@ -19,29 +17,33 @@ def minimize(
     free: np.ndarray,
     tolerance: np.ndarray,
     max_steps: int,
-) -> np.ndarray:
+    probes_at_once: int = 1000,
+    first_damping: float | np.ndarray = 0.3,
+) -> tuple[np.ndarray, np.ndarray]:
     """Lower half the log of each problem's sum of squares, until steps gain under ``tolerance``.
 
     ``residuals_near(points, rows)`` is called for the problems still running. Only coordinates
     marked in ``free`` move, and residuals that are not finite mark a point as forbidden. No
-    result is worse than its row of ``start``.
+    result is worse than its row of ``start``. Returns the best points, and for each whether it
+    converged within ``max_steps``.
     """
     best, rows, identity = start.copy(), np.arange(len(start)), np.eye(start.shape[1])
-    value, slope, gram = _linearize(residuals_near(best, rows), best, free)
+    value, slope, gram = _linearize(residuals_near(best, rows), best, free, probes_at_once)
     curvature = gram.copy()
-    damping, gain = np.full(len(rows), _FIRST_DAMPING), np.full(len(rows), np.inf)
+    damping, gain = np.full(len(rows), first_damping), np.full(len(rows), np.inf)
     for _ in range(max_steps):
         step = -_solve(curvature + damping[:, None, None] * identity, slope)
         promised = -_dot(step, slope)
         running = np.maximum(np.minimum(gain, 100 * promised), promised) > tolerance[rows]
-        if not running.any():
-            break
         rows, value, slope, gram, curvature, damping, gain, step = (
             part[running] for part in (rows, value, slope, gram, curvature, damping, gain, step)
         )
+        if not len(rows):
+            break
         step *= np.minimum(1, _LONGEST_STEP / np.abs(step).max(axis=1))[:, None]
         trial = best[rows] + step
-        new_value, new_slope, new_gram = _linearize(residuals_near(trial, rows), trial, free[rows])
+        residuals = residuals_near(trial, rows)
+        new_value, new_slope, new_gram = _linearize(residuals, trial, free[rows], probes_at_once)
         change = new_slope - slope
         better = (new_value < value) & np.isfinite(new_gram).all(axis=(1, 2))
         delivered = (new_value - value) / _dot(step, slope + _dot(curvature, step[:, None]) / 2)
@@ -51,13 +53,13 @@ def minimize(
         best[rows[better]], value[better] = trial[better], new_value[better]
         slope[better], gram[better] = new_slope[better], new_gram[better]
         curvature = _with_secant(gram + 1e-4 * identity, step, change)
-    return best
+    return best, ~np.isin(np.arange(len(best)), rows)
 
 
-def _linearize(residuals: Residuals, points: np.ndarray, free: np.ndarray):
+def _linearize(residuals: Residuals, points: np.ndarray, free: np.ndarray, probes_at_once: int):
     """Values, slopes and Gauss-Newton matrices by forward differences, a cache-full at a time."""
     used = np.column_stack([np.ones(len(points), bool), free])
-    breaks = np.flatnonzero(np.diff(used.sum(axis=1).cumsum() // _PROBES_IN_CACHE)) + 1
+    breaks = np.flatnonzero(np.diff(used.sum(axis=1).cumsum() // probes_at_once)) + 1
     pieces = np.split(np.arange(len(points)), breaks)
     products = np.concatenate([_products(residuals, points, used[rows], rows) for rows in pieces])
     squares = products[:, :1, :1]

@@ -24,7 +24,7 @@ class Fit(NamedTuple):
 
     ``fitted`` holds one-step predictions for the *last* ``len(fitted)`` periods of the history,
     so a model leaves out the periods it needs to warm up. ``estimates`` names whatever else the
-    model wants to report.
+    model wants to report. ``converged`` is false if a search was still gaining when it was ended.
     """
 
     fitted: Sequence[float] | None = None
@@ -36,6 +36,7 @@ class Fit(NamedTuple):
     sigma2: float | None = None
     loglik: float | None = None
     aic: float | None = None
+    converged: bool | None = None
     error: str | None = None
 
     @classmethod

@@ -1,126 +1,112 @@
 """TBATS fits (De Livera, Hyndman and Snyder, 2011).
 
 The state is the level, the trend, a pair of terms per seasonal harmonic and the expected ARMA
-error. Errors are linear in the starting state, so that state comes from a regression and only
+errors. Errors are linear in the starting state, so that state comes from a regression and only
 the smoothing parameters are searched.
 """
 
 from collections import defaultdict
-from itertools import count, product, takewhile
+from collections.abc import Mapping
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
 
+from panelcast.kernels import arma
 from panelcast.kernels.descent import minimize
 from panelcast.kernels.records import Fit, FitTask
 
-_MAX_HARMONICS = 3
-_TOLERANCE = 0.03
-_MAX_STEPS = 30
+_TOLERANCE = 0.01
 _PERFECT_VARIANCE = 1e-16
 # A model must forget its past: over 1,024 periods an old error may grow by 1% a period at most.
 _FORGET_PERIODS = 1024
 _MAX_GROWTH = 1.01**_FORGET_PERIODS
 
+Harmonics = Mapping[int, tuple[int, ...]]
+"""The multiples of each season's frequency."""
 
-class _Structure(NamedTuple):
-    box_cox: bool
-    trend: bool
-    damped: bool
-    ar: bool
-    ma: bool
 
+class _Switches(NamedTuple):
+    box_cox: np.ndarray
+    trend: np.ndarray
+    damped: np.ndarray
 
-def fit_tbats(tasks: list[FitTask], seasons: tuple[int, ...]) -> list[Fit]:
-    """Fit every task; with ARMA errors allowed, AIC picks their order, up to (1, 1).
 
-    Switches that come to the same structure on the same series share one fit.
-    """
-    groups, harmonics, options = defaultdict(dict), {}, []
-    for task in tasks:
-        series = task.history.tobytes()
-        if series not in harmonics:
-            harmonics[series] = _choose_harmonics(task.history, seasons)
-        keys = [(series, task.steps, structure) for structure in _structures(task)]
-        shape = (len(task.history), task.steps, harmonics[series])
-        groups[shape] |= dict.fromkeys(keys, task.history)
-        options.append(keys)
-    fits = {}
-    with np.errstate(all="ignore"):
-        for (_, steps, counts), members in groups.items():
-            structures = np.array([structure for *_, structure in members])
-            batch = _Batch(np.array(list(members.values())), structures, dict(zip(seasons, counts)))
-            fits |= zip(members, batch.fit(steps))
-    return [min((fits[key] for key in keys), key=_preference) for keys in options]
-
-
-def _preference(fit: Fit) -> float:
-    return -np.inf if fit.aic is None else fit.aic
-
-
-def _structures(task: FitTask) -> list[_Structure]:
-    switches = task.params
-    box_cox = bool(switches["box_cox"] and task.history.min() > 0)
-    trend, damped = bool(switches["trend"]), bool(switches["trend"] and switches["damped"])
-    orders = product((False, True), repeat=2) if switches["arma_errors"] else [(False, False)]
-    return [_Structure(box_cox, trend, damped, ar, ma) for ar, ma in orders]
+def fit_tbats(tasks: list[FitTask], available: Harmonics, max_steps: int) -> list[Fit]:
+    """Fit one structure per task.
 
-
-def _angles(harmonics: dict[int, int]) -> np.ndarray:
-    return np.array([2 * np.pi * (j + 1) / s for s, n in harmonics.items() for j in range(n)])
-
-
-def _choose_harmonics(history: np.ndarray, seasons: tuple[int, ...]) -> tuple[int, ...]:
-    """Harmonics per season, by the corrected AIC of a regression on a line and fixed waves.
-
-    A season's harmonics stop before one that a shorter season already has.
+    ``params`` has the three switches, the ARMA orders ``p`` and ``q``, and in ``harmonics`` how
+    many of each season's ``available`` ones to use.
     """
+    alike, fits = defaultdict(list), {}
+    for row, (history, _, params, steps) in enumerate(tasks):
+        n_lags = max(params["p"], params["q"], 1)
+        alike[len(history), steps, tuple(params["harmonics"]), n_lags].append(row)
+    with np.errstate(all="ignore"):
+        for (_, steps, counts, n_lags), rows in alike.items():
+            harmonics = {season: available[season][:n] for season, n in zip(available, counts) if n}
+            batch = _Batch([tasks[row] for row in rows], harmonics, n_lags)
+            fits |= zip(rows, batch.fit(steps, max_steps))
+    return [fits[row] for row in range(len(tasks))]
 
-    def choices(season):
-        def is_new(j):
-            repeats = any(j * other % season == 0 for other in seasons if other < season)
-            return j <= _MAX_HARMONICS and 2 * j < season and not repeats
 
-        return [1, *takewhile(is_new, count(2))]
+def wave_variances(history: np.ndarray, harmonics: Harmonics) -> np.ndarray:
+    """The relative variance left by a line and the first 0, 1, 2, ... harmonics as fixed waves."""
+    time = np.arange(len(history))
+    waves = np.exp(1j * np.outer(time, _angles(harmonics))).view(float)
+    design = np.column_stack([np.ones(len(time)), time, waves])
+    is_used = np.abs(design).max(axis=0, initial=0) > 1e-6
+    values = history / (np.linalg.norm(history) or 1)
+    basis = np.linalg.qr(design[:, is_used])[0]
+    weights, explained = values @ basis, np.zeros(design.shape[1] + 1)
+    explained[np.flatnonzero(is_used)[: len(weights)]] = weights**2
+    explained[-1] = np.sum((values - basis @ weights) ** 2)
+    return np.cumsum(explained[::-1])[::-1][2::2] + _PERFECT_VARIANCE
 
-    def score(counts):
-        n, terms = len(history), 2 + 2 * sum(counts)
-        if n <= terms + 1:
-            return np.inf
-        phases = np.outer(np.arange(n), _angles(dict(zip(seasons, counts))))
-        design = np.column_stack([np.ones(n), np.arange(n), np.cos(phases), np.sin(phases)])
-        errors = history - design @ np.linalg.lstsq(design, history, rcond=None)[0]
-        variance = np.mean(errors**2) / (np.mean(history**2) or 1) + _PERFECT_VARIANCE
-        return np.log(variance) + 2 * terms / (n - terms - 1)
 
-    return min(product(*map(choices, seasons)), key=score)
+def _angles(harmonics: Harmonics) -> np.ndarray:
+    return np.array([2 * np.pi * j / season for season, own in harmonics.items() for j in own])
 
 
 class _Batch:
-    """Series of one length and one set of harmonics, each with its own structure.
+    """Series of one length, one set of harmonics and one number of ARMA states.
 
     Values are divided by their geometric mean (mean size if some are not positive), which makes
-    the likelihoods of different Box-Cox powers comparable without a Jacobian term.
+    the likelihoods of different Box-Cox powers comparable without a Jacobian term. A point has
+    the three switched parameters, the level's gain, two gains per season, and the ARMA partials.
     """
 
-    def __init__(self, values: np.ndarray, structures: np.ndarray, harmonics: dict[int, int]):
-        self.on, self.harmonics = _Structure(*structures.T), harmonics
+    def __init__(self, tasks: list[FitTask], harmonics: Harmonics, n_lags: int):
+        *switches, p, q = np.array(
+            [[task.params[name] for task in tasks] for name in (*_Switches._fields, "p", "q")]
+        )
+        values = np.array([task.history for task in tasks])
+        box_cox, trend, damped = np.bool(switches)
+        self.on = _Switches(box_cox & (values.min(axis=1) > 0), trend, damped & trend)
+        self.harmonics, self.n_lags = harmonics, n_lags
         size = np.where(self.on.box_cox, np.exp(np.log(values).mean(1)), np.abs(values).mean(1))
         self.scale = np.where(size > 0, size, 1)[:, None]
         self.values = values / self.scale
         self.logs = np.log(self.values)
-        self.free = np.hstack([structures, np.ones((len(values), 1 + 2 * len(harmonics)), bool)])
-
-    def fit(self, steps: int) -> list[Fit]:
+        self.used = dict(zip(("box_cox_lambda", "beta", "phi"), self.on))
+        for name, order in (("ar", p), ("ma", q)):
+            self.used |= {f"{name}{lag}": order >= lag for lag in range(1, n_lags + 1)}
+        flags = list(self.used.values())
+        always = np.ones((len(tasks), 1 + 2 * len(harmonics)), bool)
+        self.free = np.column_stack([*flags[:3], always, *flags[3:]])
+
+    def fit(self, steps: int, max_steps: int) -> list[Fit]:
         n_rows, n = self.values.shape
-        start = self.free * np.array([0.8, 0.3, 0.8, 0, 0, 0.5, *[0.2, 0] * len(self.harmonics)])
+        gains = [x for own in self.harmonics.values() for x in (0.2 / np.sqrt(len(own)), 0)]
+        start = self.free * np.array([0.8, 0.3, 0.8, 0.5, *gains, *[0, 0] * self.n_lags])
 
         def residuals_near(_, rows):
             return lambda probes, near: self._errors(probes, rows[near])[1].T
 
         tolerance = np.full(n_rows, _TOLERANCE / n)
-        best = minimize(residuals_near, start, self.free, tolerance, _MAX_STEPS)
-        return self._results(best, steps)
+        at_once = 1 + 500_000 // (n * (3 + 2 * len(_angles(self.harmonics))))
+        best, converged = minimize(residuals_near, start, self.free, tolerance, max_steps, at_once)
+        return self._results(best, converged, steps)
 
     def _parameters(self, points: np.ndarray, rows: np.ndarray) -> dict[str, np.ndarray]:
         """Map free coordinates into the usual ranges.
@@ -128,41 +114,45 @@ class _Batch:
         A season's two gains are searched as a size and a direction around the phase of its own
         harmonics, where the model is stable.
         """
-        unit = np.sin(points.T) ** 2
+        sines = np.sin(points.T)
+        unit = sines**2
         values = {
             "box_cox_lambda": np.maximum(unit[0], 1e-6),
-            "alpha": unit[5],
-            "beta": unit[1] * unit[5],
+            "alpha": unit[3],
+            "beta": unit[1] * unit[3],
             "phi": np.where(self.on.damped[rows], 0.8 + 0.18 * unit[2], self.on.trend[rows]),
-            "ar": 0.99 * np.sin(points[:, 3]),
-            "ma": 0.99 * np.sin(points[:, 4]),
         }
-        for slot, (season, n) in zip(count(6, 2), self.harmonics.items()):
-            direction = np.pi * (n + 1) / season + np.sin(points[:, slot + 1])
+        for slot, (season, own) in zip(count(4, 2), self.harmonics.items()):
+            direction = 2 * np.pi * np.mean(own) / season + sines[slot + 1]
             values[f"gamma1_{season}"] = unit[slot] / 2 * np.cos(direction)
             values[f"gamma2_{season}"] = -unit[slot] / 2 * np.sin(direction)
+        for name, partials in zip(("ar", "ma"), np.split(sines[-2 * self.n_lags :], 2)):
+            terms = arma.from_partials(0.9999 * partials)
+            values |= {f"{name}{lag}": term for lag, term in enumerate(terms, start=1)}
         return values
 
     def _system(self, values: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The model as ``y = readout . x + e`` and ``next x = transition @ x + gain * e``."""
         angles = _angles(self.harmonics)
-        size, waves = 3 + 2 * len(angles), 2 + 2 * np.arange(len(angles))
+        waves, errors = 2 + 2 * np.arange(len(angles)), 2 + 2 * len(angles) + np.arange(self.n_lags)
         seasonal = [
             values[f"gamma{part}_{season}"]
-            for season, n in self.harmonics.items()
-            for part in (1, 2) * n
+            for season, own in self.harmonics.items()
+            for part in (1, 2) * len(own)
         ]
-        gain = np.column_stack([values["alpha"], values["beta"], *seasonal, values["ar"]])
+        lags = range(1, self.n_lags + 1)
+        ar, ma = ([values[f"{name}{lag}"] for lag in lags] for name in ("ar", "ma"))
+        gain = np.column_stack([values["alpha"], values["beta"], *seasonal, *ar])
         readout = np.zeros_like(gain)
-        readout[:, [0, *waves, -1]] = 1
-        transition = np.zeros((len(gain), size, size))
-        transition[:, 0, 0] = 1
+        readout[:, [0, *waves, errors[0]]] = 1
+        transition = np.zeros((*gain.shape, gain.shape[1]))
+        transition[:, 0, 0] = transition[:, errors[:-1], errors[1:]] = 1
         transition[:, 0, 1] = transition[:, 1, 1] = readout[:, 1] = values["phi"]
         transition[:, waves, waves] = transition[:, waves + 1, waves + 1] = np.cos(angles)
         transition[:, waves, waves + 1] = np.sin(angles)
         transition[:, waves + 1, waves] = -np.sin(angles)
-        transition[:, :, -1] = gain
-        gain[:, -1] += values["ma"]
+        transition[:, :, errors[0]] = gain
+        gain[:, errors] += np.column_stack(ma)
         return readout, transition, gain
 
     def _errors(self, points: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -184,7 +174,7 @@ class _Batch:
         spectrum = np.fft.rfft(errors, 2 * (weights.shape[1] - 1))
         errors[:, 1:] -= np.fft.irfft(weights * spectrum)[:, : n - 1]
         stable = np.abs(decay).max(axis=(1, 2)) <= _MAX_GROWTH
-        design = np.where(stable[:, None, None], echo[:, :, :-1], 0)
+        design = np.where(stable[:, None, None], echo[:, :, : -self.n_lags], 0)
         gram = design.mT @ design
         gram += (1e-10 * gram + 1e-10) * np.eye(gram.shape[1])
         seed = np.linalg.solve(gram, design.mT @ errors[:, :, None])
@@ -192,12 +182,12 @@ class _Batch:
         seed[:, 0] += first
         return seed[:, :, 0], np.where(stable[:, None], errors, np.nan)
 
-    def _results(self, points: np.ndarray, steps: int) -> list[Fit]:
+    def _results(self, points: np.ndarray, converged: np.ndarray, steps: int) -> list[Fit]:
         n_rows, n = self.values.shape
         values = self._parameters(points, np.arange(n_rows))
         seed, errors = self._errors(points, np.arange(n_rows))
         readout, transition, gain = self._system(values)
-        states = [np.pad(seed, ((0, 0), (0, 1)))]
+        states = [np.pad(seed, ((0, 0), (0, self.n_lags)))]
         for error in np.pad(errors, ((0, 0), (0, steps - 1))).T:
             states.append(np.einsum("bij,bj->bi", transition, states[-1]) + gain * error[:, None])
         path = np.einsum("bi,tbi->bt", readout, np.array(states))
@@ -211,25 +201,29 @@ class _Batch:
         variance = np.mean(errors**2, axis=1)
         loglik = -n / 2 * (np.log(2 * np.pi * variance * self.scale[:, 0] ** 2) + 1)
         n_seeds = seed.shape[1] - ~self.on.trend
-        aic = 2 * (self.free.sum(axis=1) + n_seeds + 1 - loglik)
-        unused = dict(zip(("box_cox_lambda", "beta", "phi", "ar", "ma"), ~np.array(self.on)))
+        n_params = self.free.sum(axis=1) + n_seeds + 1
+        aic = 2 * (n_params - loglik)
+        has_arma = self.used["ar1"] | self.used["ma1"]
+        counts = {f"harmonics_{season}": len(own) for season, own in self.harmonics.items()}
 
         def result(row):
-            if n <= n_seeds[row]:
+            if n <= (n_params if has_arma[row] else n_seeds)[row]:
                 return Fit(error="too_short")
             perfect = variance[row] <= _PERFECT_VARIANCE
             return Fit(
                 fitted=path[row, :n],
                 forecast=path[row, n:],
                 states=final[row],
-                estimates={
+                estimates=counts
+                | {
                     name: column[row]
                     for name, column in values.items()
-                    if name not in unused or not unused[name][row]
+                    if name not in self.used or self.used[name][row]
                 },
                 sigma2=0.0 if perfect else variance[row] * unit[row, 0] ** 2,
                 loglik=None if perfect else loglik[row],
                 aic=None if perfect else aic[row],
+                converged=bool(converged[row] or perfect),
             )
 
         return [result(row) for row in range(n_rows)]

@@ -1,12 +1,12 @@
 """The SARIMA orders that only difference, evaluated as Spark expressions.
 
 By ``(d, sd)`` they predict ``y[t]`` as 0, ``y[t-1]``, ``y[t-s]`` or ``y[t-1] + y[t-s] - y[t-s-1]``.
-Panel values are whole cents, and so are these predictions.
+Where panel values are whole cents, so are these predictions.
 """
 
 from pyspark.sql import DataFrame
 
-from panelcast.functions.arrays import difference
+from panelcast.functions.money import exact_cents
 from panelcast.functions.sql import exprs
 from panelcast.models.fitting import FIT_COLUMNS, Model
 
@@ -33,19 +33,19 @@ class ClosedForm(Model):
 
 def _fitted_values() -> str:
     """One-step predictions up to ``n_obs``. Three of the four kinds are just ``y``, shifted."""
-    length = "n_obs - params.s - 1"
-    changes = difference(f"slice(y, 1, {length} + 1)")
-    both = f"""zip_with(
-        slice(y, params.s + 1, {length}), {changes},
-        (previous, change) -> {_whole_cents("previous + change")})"""
+    seasonal_step = _plus_change("previous", "y[at + 1]", "y[at]", "1")
+    both = f"""transform(
+        slice(y, params.s + 1, n_obs - params.s - 1), (previous, at) -> {seasonal_step})"""
     return f"""CASE WHEN params.sd = 0 AND params.d = 0 THEN array_repeat(0D, n_obs)
                     WHEN params.sd = 0 THEN slice(y, 1, n_obs - 1)
                     WHEN params.d = 0 THEN slice(y, 1, n_obs - params.s)
                     ELSE {both} END"""
 
 
-def _whole_cents(amount: str) -> str:
-    return f"rint(({amount}) * 100) / 100 + 0D"
+def _plus_change(base: str, later: str, earlier: str, times: str) -> str:
+    """``base`` plus some times the change from ``earlier`` to ``later``, without rounding noise."""
+    size = f"abs({base}) + {times} * (abs({later}) + abs({earlier}))"
+    return exact_cents(f"{base} + {times} * ({later} - {earlier})", size) + " / 100 + 0D"
 
 
 def value_ahead(n_known: str, step: str) -> str:
@@ -56,8 +56,8 @@ def value_ahead(n_known: str, step: str) -> str:
     """
     last = f"get(y, {n_known} - 1)"
     repeated = f"get(y, {n_known} - params.s + ({step} - 1) % params.s)"
-    change = f"{last} - get(y, {n_known} - 1 - params.s)"
-    both = f"{repeated} + (({step} - 1) div params.s + 1) * ({change})"
+    earlier = f"get(y, {n_known} - 1 - params.s)"
+    both = _plus_change(repeated, last, earlier, f"(({step} - 1) div params.s + 1)")
     return f"""CASE WHEN params.sd = 0 THEN if(params.d = 0, 0D, {last})
                     WHEN params.d = 0 THEN {repeated}
-                    ELSE {_whole_cents(both)} END"""
+                    ELSE {both} END"""

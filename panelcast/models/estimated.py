@@ -1,12 +1,11 @@
-"""Models whose parameters are estimated in Python tasks: SARIMA(X), TBATS and a user's own."""
+"""Models whose parameters are estimated in Python tasks: SARIMA(X) and a user's own."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Hashable, Mapping
 from dataclasses import dataclass
 from functools import partial
 
 from panelcast.kernels.records import Fit, FitTask
 from panelcast.kernels.sarima import fit_sarima
-from panelcast.kernels.tbats import fit_tbats
 from panelcast.models.fitting import ArrowModel, Kernel
 from panelcast.models.grids import ORDER_FIELDS
 from panelcast.operators.holidays import HOLIDAY_COLUMNS
@@ -22,18 +21,18 @@ class Sarima(ArrowModel):
     Attributes:
         uses_holidays: Regress on the holiday counts (SARIMAX); their slopes are the ``effects``.
         optional_constant: ``params`` also has ``constant``, 1 to estimate the differenced mean.
-        screening: Stop at a looser tolerance. That is enough to rank a large grid.
+        max_turns: A guard against endless searches. A fit that meets it is not ``converged``.
+        remote_lag: The terms of a season this much longer than the series stay at 0. The series
+            can say next to nothing about them, and their cost grows with the season squared.
     """
 
     uses_holidays: bool = False
     optional_constant: bool = False
-    screening: bool = False
+    max_turns: int = 500
+    remote_lag: int = 500
 
     burn_in = "params.s + params.d"
-
-    @property
-    def fits_per_task(self) -> int:
-        return 40_000 if self.screening else ArrowModel.fits_per_task
+    values_per_task = 1_000_000
 
     @property
     def obstacle(self) -> str:
@@ -46,24 +45,13 @@ class Sarima(ArrowModel):
             WHEN n_obs - {d} - {sd} * {s} <= {p} + {q} + {sp} + {sq} + {n_effects} + {constant}
                 THEN 'too_short' END"""
 
-    def kernel(self) -> Kernel:
-        if self.screening:
-            return partial(fit_sarima, tolerance=0.05, max_steps=30, restarts=0)
-        return partial(fit_sarima, tolerance=1e-3, max_steps=50, restarts=3)
-
-
-@dataclass(frozen=True)
-class Tbats(ArrowModel):
-    """TBATS; ``params`` has the switches ``arma_errors``, ``box_cox``, ``trend`` and ``damped``.
-
-    Box-Cox is used only if every value fitted is positive. ``states`` lists the final level,
-    trend, seasonal pairs and expected ARMA error; ``estimates`` names the parameters.
-    """
-
-    seasons: tuple[int, ...] = (3, 12)
+    def essence(self, params: Mapping[str, int]) -> Hashable:
+        is_plain = all(params.get(name) == 0 for name in ("sp", "sd", "sq"))
+        ignores_season = is_plain and (params.get("s") or 0) >= 2
+        return super().essence({**params, "s": 2} if ignores_season else params)
 
     def kernel(self) -> Kernel:
-        return partial(fit_tbats, seasons=tuple(self.seasons))
+        return partial(fit_sarima, max_turns=self.max_turns, remote_lag=self.remote_lag)
 
 
 @dataclass(frozen=True)
@@ -72,7 +60,7 @@ class UserModel(ArrowModel):
 
     fit_one: Callable[[FitTask], Fit]
     uses_holidays: bool = False
-    fits_per_task: int = ArrowModel.fits_per_task
+    values_per_task: int = ArrowModel.values_per_task
 
     def kernel(self) -> Kernel:
         return partial(_fit_each, self.fit_one)

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from panelcast.functions.dates import Grain
 from panelcast.functions.sql import named
 from panelcast.models.closed_form import ClosedForm
-from panelcast.models.estimated import Sarima, Tbats
+from panelcast.models.estimated import Sarima
 from panelcast.models.fitting import candidate_array
 from panelcast.models.grid_search import GridSearch
 from panelcast.models.grids import closed_form_grid, sarima_grid, tbats_grid
 from panelcast.models.outcomes import Family, Forecast
 from panelcast.models.stepwise import StepwiseSearch
+from panelcast.models.tbats import Tbats
 from panelcast.operators.densify import stack
 from panelcast.operators.series import SeriesSet
 from panelcast.settings import EVERY
@@ -28,14 +29,15 @@ def standard_families(grain: Grain = Grain.MONTHLY) -> dict[str, Family]:
     families = (
         StepwiseSearch("auto.arima"),
         StepwiseSearch("auto.sarima", season=grain.main_season),
-        GridSearch("sarima", Sarima(screening=True), sarima_grid(seasons)),
-        GridSearch("sarimax", Sarima(uses_holidays=True, screening=True), sarima_grid(seasons)),
+        GridSearch("sarima", Sarima(), sarima_grid(seasons)),
+        GridSearch("sarimax", Sarima(uses_holidays=True), sarima_grid(seasons)),
         GridSearch(
             "tbats",
             Tbats((seasons[0], grain.per_year)),
             tbats_grid(),
             backtest_members=4,
             rank_failures=True,
+            keep_all_fitted=True,
         ),
     )
     return {family.name: family for family in families}
@@ -62,10 +64,21 @@ def resolve_families(choice: FamilyChoice, grain: Grain) -> list[Family]:
     return families
 
 
-def run_families(series: SeriesSet, families: Sequence[Family]) -> Forecast:
-    """Run the families side by side, and stack their results."""
+def run_families(
+    series: SeriesSet, families: Sequence[Family], wanted: DataFrame | None = None
+) -> Forecast:
+    """Run the families side by side, and stack their results.
+
+    ``wanted``, a table of ``model`` and keys of series, limits the run to those pairs.
+    """
     series = series.materialized()
-    runs = run_together(series.frame.sparkSession, lambda family: family.run(series), families)
+
+    def run(family: Family) -> Forecast:
+        if wanted is None:
+            return family.run(series)
+        return family.run(series.only(wanted.where(F.col("model") == family.name).drop("model")))
+
+    runs = run_together(series.frame.sparkSession, run, families)
     outcomes = materialize(stack([run.outcomes for run in runs]))
     return Forecast(series, outcomes, stack([run.candidates for run in runs]))
 

@@ -1,7 +1,8 @@
 """The fit stage: spreading series and candidates over the cluster, and fitting them by Arrow batch.
 
 A table of *tasks* has the series ``y``, the number ``n_obs`` of its leading values to fit, the
-number of ``steps`` to forecast and a struct of ``params``.
+number of ``steps`` to forecast and a struct of ``params``. A table of *task lists* has, in place
+of ``params``, an array ``work`` of structs with ``params``, so that many fits share one series.
 """
 
 import json
@@ -10,20 +11,22 @@ import sys
 import time
 from abc import ABC, abstractmethod
 from collections import defaultdict
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Hashable, Iterator, Mapping, Sequence
 from functools import partial
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import ArrayType, StructType
 
+from panelcast.functions.sql import exprs
 from panelcast.kernels.records import Fit, FitTask
-from panelcast.operators.series import SeriesSet
+from panelcast.operators.series import REFIT, SeriesSet
 
 # Tasks carry the code they need, so executors do not have to have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules["panelcast"])
@@ -41,6 +44,7 @@ FIT_COLUMNS = {
     "sigma2": "double",
     "loglik": "double",
     "aic": "double",
+    "converged": "boolean",
     "error": "string",
     "seconds": "double",
 }
@@ -48,14 +52,15 @@ FIT_COLUMNS = {
 _MAX_TASKS = 200_000
 _ROWS_PER_TASK = 16
 _VALUES_PER_CALL = 600_000
+_VALUES_PER_ANSWER = 2_000_000
 
 
 class Model(ABC):
     """Fits a table of tasks."""
 
     uses_holidays = False
-    fits_per_task: int | None = None
-    """How many fits make a task of about a minute; None for a model that is a plain expression."""
+    values_per_task: int | None = None
+    """How many fits times periods make a task of about a minute; None for a plain expression."""
     obstacle = "if(n_obs < 1, 'too_short', NULL)"
     """Why a task cannot be fitted, as far as ``params`` and ``n_obs`` show; else null."""
     burn_in = "0"
@@ -65,66 +70,98 @@ class Model(ABC):
     def fit(self, tasks: DataFrame) -> DataFrame:
         """Add :data:`FIT_COLUMNS` to the tasks and drop their ``regressors``."""
 
+    def fit_lists(self, lists: DataFrame) -> DataFrame:
+        """Like :meth:`fit`, with a row for each entry of ``work``, whose fields become columns."""
+        return self.fit(lists.select("*", F.inline("work")).drop("work"))
+
+    def essence(self, params: Mapping[str, Any]) -> Hashable:
+        """Candidates with the same essence have the same fit, which is made only once."""
+        return tuple(params.items())
+
 
 class ArrowModel(Model):
     """A model whose fits run in Python. A fit that fails fails alone, as a row with an error."""
 
-    fits_per_task = 5_000
+    values_per_task = 350_000
 
     @abstractmethod
     def kernel(self) -> Kernel:
         """The function that fits a list of tasks."""
 
     def fit(self, tasks: DataFrame) -> DataFrame:
-        carried = [field for field in tasks.schema if field.name != "regressors"]
-        added = StructType.fromDDL(", ".join(map(" ".join, FIT_COLUMNS.items())))
+        return self.fit_lists(as_lists(tasks))
+
+    def fit_lists(self, lists: DataFrame) -> DataFrame:
+        carried = [field for field in lists.schema if field.name != "regressors"]
+        fit_type = StructType.fromDDL(", ".join(map(" ".join, FIT_COLUMNS.items())))
         if not self.uses_holidays:
-            tasks = tasks.drop("regressors")
-        elif "regressors" not in tasks.columns:
+            lists = lists.drop("regressors")
+        elif "regressors" not in lists.columns:
             raise ValueError("This model needs series that were packed with holidays")
-        stage = partial(_fit_batches, kernel=self.kernel(), added=to_arrow_schema(added))
-        return tasks.withColumn("obstacle", F.expr(self.obstacle)).mapInArrow(
-            stage, StructType([*carried, *added])
+        stage = partial(_fit_batches, kernel=self.kernel(), fit_type=to_arrow_type(fit_type))
+        obstacles = F.expr(f"transform(work.params, params -> {self.obstacle})")
+        return (
+            lists.withColumn("obstacles", obstacles)
+            .mapInArrow(stage, StructType(carried).add("fits", ArrayType(fit_type)))
+            .select("*", F.inline(F.arrays_zip("work", "fits")).alias("_entry", "_fit"))
+            .select("*", "_entry.*", "_fit.*")
+            .drop("work", "fits", "_entry", "_fit")
         )
 
 
-def spread(tasks: DataFrame, model: Model, n_fits: int) -> DataFrame:
-    """Deal tasks out evenly. Spark would size partitions by bytes, and fits are small but slow."""
-    return tasks.repartition(_task_count(tasks, model, n_fits))
+def as_lists(tasks: DataFrame) -> DataFrame:
+    """Each task as a list of one. Tasks without parameters get null ones."""
+    params = "params" if "params" in tasks.columns else "CAST(NULL AS struct<none: int>) AS params"
+    return tasks.withColumn("work", F.expr(f"array(struct({params}))")).drop("params")
+
+
+def spread(rows: DataFrame, model: Model, series: SeriesSet, n_fits: int) -> DataFrame:
+    """Deal work out evenly. Spark would size partitions by bytes, and fits are small but slow."""
+    return rows.repartition(_task_count(model, series, n_fits))
 
 
-def pair_with_candidates(series: SeriesSet, candidates: Candidates, model: Model) -> DataFrame:
-    """One row per series and candidate, with its ``candidate_id`` and ``params``.
+def share_out(series: SeriesSet, entries: Column, n_entries: int, model: Model) -> DataFrame:
+    """Task lists that pair every series with every entry of an array.
 
-    Series are spread before they are multiplied, so candidates cause no shuffle. When there are
-    too few series to occupy the cluster, each is first repeated for interleaved shares of the grid.
+    Series are spread before they get their lists, so the entries cause no shuffle. When there are
+    too few series to occupy the cluster, each is first repeated for interleaved shares of them.
     """
-    grid = candidate_array(candidates)
-    if model.fits_per_task is None:
-        return series.frame.select("*", F.inline(grid))
+    if model.values_per_task is None:
+        return series.frame.withColumn("work", entries)
     series = series.materialized()
-    n_fits = series.count * len(candidates)
-    wanted = _ROWS_PER_TASK * _task_count(series.frame, model, n_fits) // max(series.count, 1)
-    n_shares = max(1, min(wanted, len(candidates) // _ROWS_PER_TASK))
-    while math.gcd(n_shares, len(candidates)) > 1:
+    n_fits = series.count * n_entries
+    wanted = _ROWS_PER_TASK * _task_count(model, series, n_fits) // max(series.count, 1)
+    n_shares = max(1, min(wanted, n_entries // _ROWS_PER_TASK))
+    while n_entries and math.gcd(n_shares, n_entries) > 1:
         n_shares += 1
     shares = series.frame.selectExpr("*", f"explode(sequence(0, {n_shares - 1})) AS share")
-    own = F.filter(grid, lambda _, index: index % n_shares == F.col("share"))
-    return spread(shares, model, n_fits).select("*", F.inline(own)).drop("share")
+    return (
+        spread(shares, model, series, n_fits)
+        .withColumn("work", entries)
+        .withColumn("work", F.expr(f"filter(work, (entry, at) -> at % {n_shares} = share)"))
+        .drop("share")
+    )
+
+
+def fit_candidates(
+    series: SeriesSet, model: Model, candidates: Candidates, stage: str = REFIT
+) -> DataFrame:
+    """One stage's fit of every series and candidate, with its ``candidate_id`` and ``params``."""
+    alike = defaultdict(list)
+    for row in _candidate_rows(candidates):
+        alike[model.essence(row["params"])].append(row)
+    entries = _constant(
+        [{"params": rows[0]["params"], "candidates": rows} for rows in alike.values()],
+        f"params: {_params_type(candidates)}, candidates: array<struct<{_fields(candidates)}>>",
+    )
+    lists = share_out(series, entries, len(alike), model).withColumns(exprs(**series.stage(stage)))
+    fits = model.fit_lists(lists).drop("params")
+    return fits.select("*", F.inline("candidates")).drop("candidates")
 
 
 def candidate_array(candidates: Candidates) -> Column:
     """The candidates as one constant array of ``struct<candidate_id, params>``."""
-    if not candidates:
-        raise ValueError("There must be at least one candidate")
-    names = dict.fromkeys(name for params in candidates.values() for name in params)
-    fields = ", ".join(
-        f"`{name}`: {_sql_type([params.get(name) for params in candidates.values()])}"
-        for name in names
-    )
-    rows = [{"candidate_id": key, "params": dict(params)} for key, params in candidates.items()]
-    schema = f"array<struct<candidate_id: int, params: struct<{fields}>>>"
-    return F.from_json(F.lit(json.dumps(rows)), schema, {"mode": "FAILFAST"})
+    return _constant(_candidate_rows(candidates), _fields(candidates))
 
 
 def as_arrays(lists: pa.ListArray) -> list[np.ndarray]:
@@ -140,12 +177,35 @@ def as_arrays(lists: pa.ListArray) -> list[np.ndarray]:
     ]
 
 
-def _task_count(frame: DataFrame, model: Model, n_fits: int) -> int:
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    waves = math.ceil(n_fits / (model.fits_per_task * cores))
+def _task_count(model: Model, series: SeriesSet, n_fits: int) -> int:
+    cores = series.frame.sparkSession.sparkContext.defaultParallelism
+    waves = math.ceil(n_fits * series.mean_length / (model.values_per_task * cores))
     return max(1, min(waves * cores, n_fits, _MAX_TASKS))
 
 
+def _candidate_rows(candidates: Candidates) -> list[dict]:
+    if not candidates:
+        raise ValueError("There must be at least one candidate")
+    return [{"candidate_id": key, "params": dict(params)} for key, params in candidates.items()]
+
+
+def _constant(rows: list[dict], fields: str) -> Column:
+    return F.from_json(F.lit(json.dumps(rows)), f"array<struct<{fields}>>", {"mode": "FAILFAST"})
+
+
+def _fields(candidates: Candidates) -> str:
+    return f"candidate_id: int, params: {_params_type(candidates)}"
+
+
+def _params_type(candidates: Candidates) -> str:
+    names = dict.fromkeys(name for params in candidates.values() for name in params)
+    fields = ", ".join(
+        f"`{name}`: {_sql_type([params.get(name) for params in candidates.values()])}"
+        for name in names or ["none"]
+    )
+    return f"struct<{fields}>"
+
+
 def _sql_type(values: Sequence[Any]) -> str:
     present = [value for value in values if value is not None]
     for name, kinds in (("boolean", bool), ("int", int), ("double", (int, float)), ("string", str)):
@@ -155,34 +215,48 @@ def _sql_type(values: Sequence[Any]) -> str:
 
 
 def _fit_batches(
-    batches: Iterator[pa.RecordBatch], kernel: Kernel, added: pa.Schema
+    batches: Iterator[pa.RecordBatch], kernel: Kernel, fit_type: pa.StructType
 ) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in (piece for whole in batches for piece in _bounded_pieces(whole)):
         tasks = _read_tasks(batch)
-        fits = [Fit(error=obstacle) for obstacle in batch["obstacle"].to_pylist()]
+        fits = [Fit(error=obstacle) for obstacle in batch["obstacles"].flatten().to_pylist()]
         seconds = np.zeros(len(tasks))
         for rows in _similar_lengths(tasks, [row for row, fit in enumerate(fits) if not fit.error]):
             started = time.perf_counter()
             for row, fit in zip(rows, _fit_isolating_errors(kernel, [tasks[row] for row in rows])):
                 fits[row] = fit
             seconds[rows] = (time.perf_counter() - started) / len(rows)
-        output = batch.drop_columns(list({"obstacle", "regressors"} & set(batch.schema.names)))
-        for field, values in zip(added, [*zip(*fits), seconds]):
-            output = output.append_column(field, pa.array(values, field.type))
-        yield output
+        results = pa.array([(*fit, spent) for fit, spent in zip(fits, seconds)], fit_type)
+        bounds = np.cumsum([0, *batch["work"].value_lengths().to_pylist()], dtype=np.int32)
+        carried = batch.drop_columns(list({"obstacles", "regressors"} & set(batch.schema.names)))
+        yield carried.append_column("fits", pa.ListArray.from_arrays(bounds, results))
+
+
+def _bounded_pieces(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Slices whose fitted values fit in memory, however long the lists and the series are."""
+    sizes = batch["work"].value_lengths().to_numpy() * batch["n_obs"].to_numpy().astype(np.int64)
+    _, starts, counts = np.unique(sizes.cumsum() // _VALUES_PER_ANSWER, True, return_counts=True)
+    return map(batch.slice, starts, counts)
 
 
 def _read_tasks(batch: pa.RecordBatch) -> list[FitTask]:
-    names = batch.schema.names
     n_obs, steps = batch["n_obs"].to_pylist(), batch["steps"].to_pylist()
-    params = batch["params"].to_pylist() if "params" in names else [{} for _ in n_obs]
-    if "regressors" in names:
+    if "regressors" in batch.schema.names:
         regressors = as_arrays(batch["regressors"])
     else:
         regressors = [np.empty((n + ahead, 0)) for n, ahead in zip(n_obs, steps)]
+    series, work = as_arrays(batch["y"]), batch["work"]
     return [
-        FitTask(y[:n], x[: n + ahead], chosen, ahead)
-        for y, x, chosen, n, ahead in zip(as_arrays(batch["y"]), regressors, params, n_obs, steps)
+        FitTask(
+            series[row][: n_obs[row]],
+            regressors[row][: n_obs[row] + steps[row]],
+            params or {},
+            steps[row],
+        )
+        for row, params in zip(
+            work.value_parent_indices().to_pylist(),
+            pc.struct_field(work.flatten(), "params").to_pylist(),
+        )
     ]
 
 

@@ -12,14 +12,15 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.arrays import mean, mean_by_position, tail
 from panelcast.functions.errors import ape, to_two_places
-from panelcast.functions.sql import exprs, named
-from panelcast.models.fitting import FIT_COLUMNS, Candidates, Model, pair_with_candidates, spread
+from panelcast.functions.sql import exprs, named, quoted
+from panelcast.models.fitting import Candidates, Model, fit_candidates, spread
 from panelcast.models.outcomes import Family, Forecast, as_outcomes, holdout_apes, training_apes
+from panelcast.operators.densify import stack
 from panelcast.operators.series import BACKTEST, REFIT, SeriesSet
 from panelcast.workspace import materialize
 
 _SCORES = ("rank", "n_scored", "n_val", "train_mape", "val_mape", "adj_mape", "holdout_yhat")
-_ESTIMATES = ("coefficients", "effects", "estimates", "aic", "error", "seconds")
+_ESTIMATES = ("coefficients", "effects", "estimates", "aic", "converged", "error", "seconds")
 
 
 def by_score() -> Column:
@@ -53,20 +54,6 @@ class GridForecast(Forecast):
         """The members of the series that have a scored candidate."""
         return self.members.where("n_with_score > 0")
 
-    @property
-    def member_predictions(self) -> DataFrame:
-        """The holdout and future predictions, with ``member_ids`` and ``member_yhat`` by rank."""
-        keys = list(self.series.keys)
-        ranked = "sort_array(collect_list(struct(rank, candidate_id, holdout_yhat, future_yhat)))"
-        paths = "if(segment = 'future', members.future_yhat, members.holdout_yhat)"
-        listed = exprs(
-            member_ids="members.candidate_id",
-            member_yhat=f"transform({paths}, path -> get(path, step - 1))",
-        )
-        members = self.scored_members.groupBy(*keys).agg(*named(members=ranked))
-        steps = self.predictions.where("segment != 'fitted'")
-        return steps.join(members, keys, "left").withColumns(listed).drop("members")
-
     @property
     def holdout_ranges(self) -> DataFrame:
         """Per scored series and holdout step, the mean, lowest and highest member forecast."""
@@ -89,13 +76,15 @@ class GridSearch(Family):
     """Search ``candidates``, a mapping from ids to parameters, for each series.
 
     Unscored candidates fill up the ensemble when too few are scored; with none scored, the
-    series fails. A member whose refit fails is left out, not replaced.
+    series fails. A member whose refit fails is left out, not replaced; its error is in the
+    ``refit`` rows of the candidates.
 
     Attributes:
         backtest_members: How many of the best are averaged for the holdout and the metrics.
         forecast_members: How many of the best are refitted and averaged for the future.
         rank_failures: Rank failed fits like unscored ones, instead of dropping them.
-        keep_all_fitted: Keep every candidate's fitted values, not only the members'.
+        keep_all_fitted: Keep every candidate's fitted values, which suits a short list. Otherwise
+            only scores are ranked, and the members' backtests are repeated for their values.
     """
 
     name: str
@@ -111,25 +100,24 @@ class GridSearch(Family):
             series = series.materialized()
         leaderboard = self.leaderboard(series)
         members = self.refit(leaderboard.where(f"place <= {self._n_members:d}"), series)
-        candidates = leaderboard.withColumn("model", F.lit(self.name)).selectExpr(
-            *series.keys,
-            "model",
-            f"'{BACKTEST}' AS stage",
-            "candidate_id",
-            "to_json(params) AS params",
-            *_SCORES,
-            *_ESTIMATES,
+        identity = (*series.keys, "candidate_id", "to_json(params) AS params")
+        stages = [
+            leaderboard.selectExpr(f"'{BACKTEST}' AS stage", *identity, *_SCORES, *_ESTIMATES),
+            members.selectExpr(f"'{REFIT}' AS stage", *identity, "rank", "refit.*", "future_yhat"),
+        ]
+        candidates = stack(stages).where(f"stage = '{BACKTEST}' OR rank IS NOT NULL")
+        return GridForecast(
+            series,
+            as_outcomes(self._ensembles(members, series.keys), series, self.name),
+            candidates.withColumn("model", F.lit(self.name)),
+            leaderboard,
+            members.where("rank IS NOT NULL"),
         )
-        outcomes = as_outcomes(self._ensembles(members, series.keys), series, self.name)
-        ranked_members = members.where("rank IS NOT NULL")
-        return GridForecast(series, outcomes, candidates, leaderboard, ranked_members)
 
     def backtest(self, series: SeriesSet) -> DataFrame:
         """Every candidate's fit to the training periods, with ``fitted`` cut after the burn-in."""
-        tasks = pair_with_candidates(series, self.candidates, self.model)
-        fits = self.model.fit(tasks.withColumns(exprs(**series.stage(BACKTEST))))
-        n_late = f"least(array_size(fitted), greatest(n_obs - ({self.model.burn_in}), 0))"
-        cut = exprs(fitted=tail("fitted", n_late), holdout_y="slice(y, n_obs + 1, steps)")
+        fits = fit_candidates(series, self.model, self.candidates, BACKTEST)
+        cut = exprs(fitted=self._after_burn_in, holdout_y="slice(y, n_obs + 1, steps)")
         return fits.withColumns(cut).withColumnRenamed("forecast", "holdout_yhat")
 
     def backtest_points(self, series: SeriesSet) -> DataFrame:
@@ -143,6 +131,8 @@ class GridSearch(Family):
         errors = exprs(_train=training_apes("fitted"), _val=holdout_apes("holdout_yhat"))
         fits = self.backtest(series).withColumns(errors)
         scored = with_scores(fits, mean("_train"), "array_size(_train)", "_val").drop(*errors)
+        if self._is_costly:
+            scored = scored.drop("y", "last_ds", *([] if self.keep_all_fitted else ["fitted"]))
         is_ranked = "true" if self.rank_failures else "error IS NULL"
         order = (F.expr(is_ranked).desc(), by_score(), "candidate_id")
         in_order = Window.partitionBy(*series.keys).orderBy(*order)
@@ -156,28 +146,30 @@ class GridSearch(Family):
             {name: total.over(whole) for name, total in totals.items()}
             | {"place": F.row_number().over(in_order)}
         ).withColumns(exprs(rank=f"if({is_ranked}, place, NULL)"))
-        if not self._is_costly:
-            return ranked
-        if not self.keep_all_fitted:
-            members_only = f"if(place <= {self._n_members:d}, fitted, NULL)"
-            ranked = ranked.withColumns(exprs(fitted=members_only))
-        return materialize(ranked.drop("y", "last_ds"))
+        return materialize(ranked) if self._is_costly else ranked
 
     def refit(self, chosen: DataFrame, series: SeriesSet) -> DataFrame:
-        """Add ``future_yhat`` to leaderboard rows, from a new fit to the whole history."""
-        if self._is_costly:
-            series = series.materialized()
-            chosen = chosen.join(series.frame, list(series.keys))
-            chosen = spread(chosen, self.model, series.count * self._n_members)
-        set_aside = {name: f"_backtest_{name}" for name in FIT_COLUMNS}
-        tasks = chosen.withColumnsRenamed(set_aside).withColumns(exprs(**series.stage(REFIT)))
-        refits = (
-            self.model.fit(tasks)
-            .withColumnsRenamed({"forecast": "future_yhat", "seconds": "refit_seconds"})
-            .drop(*FIT_COLUMNS, "n_obs", "steps")
-            .withColumnsRenamed({aside: name for name, aside in set_aside.items()})
-        )
-        return materialize(refits) if self._is_costly else refits
+        """Add to leaderboard rows the ``future_yhat`` and the ``refit`` to the whole history."""
+        refit = named(refit=f"struct({', '.join(_ESTIMATES)})", future_yhat="forecast")
+        tested = _tested(chosen, series)
+        if not self._is_costly:
+            tasks = chosen.selectExpr(*series.keys, "last_ds", "y", "params", tested)
+            fits = self.model.fit(tasks.withColumns(exprs(**series.stage(REFIT))))
+            return fits.select(*series.keys, "last_ds", "y", "tested.*", *refit)
+
+        series, keys = series.materialized(), list(series.keys)
+        work = named(work=f"collect_list(struct(params, {tested}))")
+        stages = series.both_stages()
+        if self.keep_all_fitted:
+            stages = stages.where(F.col("stage") == REFIT)
+        lists = stages.join(chosen.groupBy(keys).agg(*work), keys)
+        lists = spread(lists, self.model, series, 2 * series.count * self._n_members)
+        fits, recovered = self.model.fit_lists(lists), []
+        if not self.keep_all_fitted:
+            values = F.first(F.expr(f"if(stage = '{BACKTEST}', {self._after_burn_in}, NULL)"), True)
+            recovered = [values.over(Window.partitionBy(*keys, "tested.place")).alias("fitted")]
+        fits = fits.select(*keys, "last_ds", "y", "tested.*", *refit, *recovered, "stage")
+        return materialize(fits.where(F.col("stage") == REFIT).drop("stage"))
 
     def best(self, series: SeriesSet) -> DataFrame:
         """Each series' lowest-scoring candidate, refitted, and the ``n_tied`` with that score.
@@ -194,7 +186,12 @@ class GridSearch(Family):
 
     @property
     def _is_costly(self) -> bool:
-        return self.model.fits_per_task is not None
+        return self.model.values_per_task is not None
+
+    @property
+    def _after_burn_in(self) -> str:
+        n_late = f"least(array_size(fitted), greatest(n_obs - ({self.model.burn_in}), 0))"
+        return tail("fitted", n_late)
 
     @property
     def _n_members(self) -> int:
@@ -207,7 +204,9 @@ class GridSearch(Family):
         gathered = named(
             y="any_value(y)",
             members=f"sort_array(collect_list(struct(rank, {', '.join(sizes)})))",
-            seconds="max(search_seconds) + sum(refit_seconds)",
+            converged="bool_and(least(converged, refit.converged))",
+            refit_error=f"min(if(rank <= {self.forecast_members:d}, refit.error, NULL))",
+            seconds="max(search_seconds) + sum(refit.seconds)",
         )
         lists = {
             field: f"array_compact(filter(members, one -> one.rank <= {size:d}).{field})"
@@ -222,7 +221,8 @@ class GridSearch(Family):
             train_params="to_json(params)",
             refit_params="to_json(params)",
             member_ids="candidate_id",
-            n_members="array_size(candidate_id)",
+            n_members="array_size(holdout_yhat)",
+            n_future_members="array_size(future_yhat)",
             n_candidates="int(n_candidates)",
             n_unscored="int(n_candidates - n_with_score)",
             error="""CASE WHEN n_with_score = 0 THEN 'no_scored_candidate'
@@ -230,3 +230,9 @@ class GridSearch(Family):
         )
         by_series = members.groupBy(*keys, "last_ds", "n_candidates", "n_with_score")
         return by_series.agg(*gathered).withColumns(exprs(**lists)).withColumns(results)
+
+
+def _tested(leaderboard: DataFrame, series: SeriesSet) -> str:
+    """A candidate's own columns as one struct, which a second fit leaves alone."""
+    own = (name for name in leaderboard.columns if name not in (*series.keys, "last_ds", "y"))
+    return f"struct({', '.join(map(quoted, own))}) AS tested"

@@ -18,7 +18,8 @@ from panelcast.operators.series import BACKTEST, REFIT, SeriesSet
 
 _RESULTS = ("fitted_yhat", "holdout_yhat", "future_yhat")
 _SCORES = ("train_mape", "test_mape", "train_params", "refit_params", "member_ids", "n_members")
-_BOOKKEEPING = ("n_candidates", "n_unscored", "error", "seconds")
+_COUNTS = ("n_future_members", "n_candidates", "n_unscored")
+_BOOKKEEPING = (*_COUNTS, "converged", "refit_error", "error", "seconds")
 
 
 @dataclass(frozen=True)
@@ -32,7 +33,11 @@ class Forecast:
 
     @property
     def metrics(self) -> DataFrame:
-        """Per series and family: errors, chosen parameters, status and seconds spent fitting."""
+        """Per series and family: errors, chosen parameters, status and seconds spent fitting.
+
+        ``n_members`` and ``n_future_members`` count the forecasts averaged for the holdout and for
+        the future. ``converged`` is false if any of their fits was still improving at its end.
+        """
         n_train = f"{self.series.n_train} AS n_train"
         return self.outcomes.selectExpr(
             *self.series.keys, "model", "status", n_train, *_SCORES, *_BOOKKEEPING
@@ -118,6 +123,9 @@ def single_model_outcomes(fits: DataFrame, series: SeriesSet, family: str) -> Da
         train_params=of_stage(BACKTEST, "description"),
         future_yhat=of_stage(REFIT, "forecast"),
         refit_params=of_stage(REFIT, "description"),
+        n_future_members=of_stage(REFIT, "int(error IS NULL)"),
+        converged="bool_and(converged)",
+        refit_error=of_stage(REFIT, "error"),
         error="min(error)",
         seconds="sum(seconds)",
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from panelcast.functions.errors import ape
 from panelcast.functions.sql import exprs, named
 from panelcast.models.closed_form import ClosedForm, value_ahead
-from panelcast.models.fitting import pair_with_candidates
+from panelcast.models.fitting import candidate_array
 from panelcast.models.grid_search import by_score, with_scores
 from panelcast.models.grids import closed_form_grid
 from panelcast.operators.series import SeriesSet
@@ -68,7 +68,7 @@ def _cuts(series: SeriesSet) -> DataFrame:
         next_ape=f"if(n_obs >= {model.burn_in}, {ape('path[0].y', 'path[0].yhat')}, NULL)",
     )
     return (
-        pair_with_candidates(series, closed_form_grid(series.grain.seasons), model)
+        series.frame.select("*", F.inline(candidate_array(closed_form_grid(series.grain.seasons))))
         .selectExpr("*", "explode(sequence(1, size(y))) AS n_obs")
         .withColumns(exprs(path=f"array({path})"))
         .select(*series.keys, "candidate_id", "n_obs", "path", *columns)

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.sql import exprs, named
 from panelcast.models.estimated import Sarima
-from panelcast.models.fitting import ArrowModel, Candidates, pair_with_candidates, spread
+from panelcast.models.fitting import ArrowModel, share_out, spread
 from panelcast.models.grids import ORDER_FIELDS
 from panelcast.models.outcomes import Family, Forecast, single_model_outcomes
+from panelcast.operators.densify import stack
 from panelcast.operators.series import REFIT, SeriesSet
 from panelcast.workspace import materialize
 
@@ -23,7 +24,7 @@ class SingleFit(Family):
 
     def run(self, series: SeriesSet) -> Forecast:
         series = series.materialized()
-        fits = self.model.fit(spread(series.both_stages(), self.model, 2 * series.count))
+        fits = self.model.fit(spread(series.both_stages(), self.model, series, 2 * series.count))
         described = exprs(description="to_json(estimates)", n_candidates="1")
         fits = materialize(fits.withColumns(described))
         candidates = fits.select(
@@ -32,40 +33,33 @@ class SingleFit(Family):
             "stage",
             F.col("description").alias("params"),
             "aic",
+            "converged",
             "error",
             "seconds",
         )
         return Forecast(series, single_model_outcomes(fits, series, self.name), candidates)
 
 
-def fit_candidates(series: SeriesSet, model: ArrowModel, candidates: Candidates) -> DataFrame:
-    """Fit each candidate to the whole history of each series, and forecast with it."""
-    tasks = pair_with_candidates(series, candidates, model)
-    return model.fit(tasks.withColumns(exprs(**series.stage(REFIT))))
-
-
-def fit_order_table(series: SeriesSet, model: Sarima, orders: DataFrame) -> DataFrame:
+def fit_order_table(
+    series: SeriesSet, model: Sarima, orders: DataFrame, orders_per_array: int = 50_000
+) -> DataFrame:
     """Fit a table of orders, with columns ``order_id p d q sp sd sq s``, to every series.
 
     An order that is listed under several ids is fitted once. ``status`` is ``ok``,
-    ``invalid_order``, ``too_short`` or, for any other error, ``failed``.
+    ``invalid_order``, ``too_short`` or, for any other error, ``failed``. The orders reach the
+    series as one array, or as several of about ``orders_per_array`` if there are more.
     """
     params = F.struct(*named(**{name: f"int({name})" for name in ORDER_FIELDS})).alias("params")
-    distinct = materialize(orders.select(params).distinct())
-    series, n_orders = series.materialized(), distinct.count()
-    # Every order is wanted on every series. Orders are hashed into shares and each series is
-    # repeated once per share, so that neither side has to be broadcast or held by one task.
-    n_shares = max(n_orders, 1)
-    shares = distinct.selectExpr("params", f"pmod(hash(params), {n_shares}) AS share")
-    tasks = (
-        series.frame.selectExpr("*", f"explode(sequence(0, {n_shares - 1})) AS share")
-        .join(shares, "share")
-        .withColumns(exprs(**series.stage(REFIT)))
-    )
-    fits = model.fit(spread(tasks.drop("share"), model, series.count * n_orders))
-    status = f"coalesce({model.obstacle}, if(error IS NULL, 'ok', 'failed'))"
-    judged = materialize(fits.withColumns(exprs(status=status)))
-    return judged.join(orders.select("order_id", params), "params")
+    n_arrays = 1 + orders.count() // orders_per_array
+    distinct = materialize(orders.groupBy(params).agg(*named(ids="collect_list(struct(order_id))")))
+    series, parts = series.materialized(), []
+    for index in range(n_arrays):
+        own = distinct.where(F.pmod(F.hash("params"), n_arrays) == index)
+        entries = own.agg(F.sort_array(F.collect_list(F.struct("*")))).scalar()
+        lists = share_out(series, entries, own.count(), model)
+        parts.append(model.fit_lists(lists.withColumns(exprs(**series.stage(REFIT)))))
+    status = f"coalesce({model.obstacle}, if(error IS NULL, 'ok', 'failed')) AS status"
+    return materialize(stack(parts).selectExpr("*", status, "inline(ids)").drop("ids"))
 
 
 def lowest_aic(fits: DataFrame, series: SeriesSet) -> DataFrame:

@@ -18,7 +18,7 @@ from panelcast.models.outcomes import Family, Forecast, single_model_outcomes
 from panelcast.models.unit_roots import with_differencing_order, with_seasonal_differencing_order
 from panelcast.operators.densify import stack
 from panelcast.operators.series import SeriesSet
-from panelcast.workspace import materialize
+from panelcast.workspace import materialize, materialize_measuring
 
 _PARAMS = (*ORDER_FIELDS, "constant")
 # A perfect fit has no AIC and beats everything; a failed fit has no score.
@@ -46,12 +46,14 @@ class StepwiseSearch(Family):
         season: The season length, or None for a search without seasonal terms.
         start: The first ``(p, q, sp, sq)``. It has a constant if one is allowed.
         highest: The largest ``(p, q, sp, sq)``.
+        seasonal_test_lags: The most lags that the seasonal unit-root test may choose.
     """
 
     name: str
     season: int | None = None
     start: tuple[int, int, int, int] = (0, 0, 0, 0)
     highest: tuple[int, int, int, int] = (5, 5, 5, 5)
+    seasonal_test_lags: int = 3
 
     model = Sarima(optional_constant=True)
 
@@ -71,7 +73,7 @@ class StepwiseSearch(Family):
             .selectExpr("*", "fit.*", "to_json(fit.params) AS description")
             .drop("fit")
         )
-        reported = ("search_pass", "params", "coefficients", "aic", "error", "seconds")
+        reported = ("search_pass", "params", "coefficients", "aic", "converged", "error", "seconds")
         candidates = (
             trials.select(*search_keys, *reported)
             .withColumns({"model": F.lit(self.name), "params": F.to_json("params")})
@@ -84,18 +86,19 @@ class StepwiseSearch(Family):
         """The fits of each pass. Tasks carry their search's state, so no pass looks far back."""
         frontier, n_fits, passes = self._first_orders(series), 2 * series.count, []
         for search_pass in count():
-            tasks = spread(frontier, self.model, n_fits)
-            fits = materialize(self.model.fit(tasks.withColumn("search_pass", F.lit(search_pass))))
+            tasks = spread(frontier, self.model, series, n_fits)
+            fits = self.model.fit(tasks.withColumn("search_pass", F.lit(search_pass)))
+            improves = F.expr(f"{_SCORE} < score_to_beat")
+            fits, (n_improved,) = materialize_measuring(fits, F.count_if(improves))
             passes.append(fits)
-            improved = fits.where(f"{_SCORE} < score_to_beat")
-            if not (n_fits := improved.count() * len(self._moves())):
+            if not (n_fits := n_improved * len(self._moves())):
                 return passes
-            frontier = self._next_orders(improved, search_keys)
+            frontier = self._next_orders(fits.where(improves), search_keys)
 
     def _first_orders(self, series: SeriesSet) -> DataFrame:
         stages = series.both_stages().drop("regressors")
         if self.season:
-            tested = with_seasonal_differencing_order(stages, self.season)
+            tested = with_seasonal_differencing_order(stages, self.season, self.seasonal_test_lags)
         else:
             tested = stages.withColumns(exprs(sd="0"))
         order = dict.fromkeys(_PARAMS, 0) | dict(zip(self._searched, self.start))

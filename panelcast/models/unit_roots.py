@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions.arrays import difference
+from panelcast.functions.money import exact_cents
 from panelcast.functions.sql import exprs, named
 from panelcast.kernels.regression import first_slope_tests
 from panelcast.models.fitting import as_arrays
@@ -19,10 +20,9 @@ from panelcast.models.fitting import as_arrays
 # 5% points of the Dickey-Fuller statistic with a constant and a trend, by sample size.
 ADF_CRITICAL_VALUES = ((25, -3.60), (50, -3.50), (100, -3.45), (250, -3.43), (500, -3.42))
 MAX_DIFFERENCES = 2
-OCSB_MAX_LAGS = 3
 
 # Whole cents difference exactly, so a straight line leaves no noise to be tested.
-_CENTS = "transform(slice(y, 1, n_obs), amount -> rint(amount * 100))"
+_CENTS = f"transform(slice(y, 1, n_obs), amount -> {exact_cents('amount', 'abs(amount)')})"
 
 
 def with_differencing_order(stages: DataFrame, season: int | None = None) -> DataFrame:
@@ -50,13 +50,15 @@ def with_differencing_order(stages: DataFrame, season: int | None = None) -> Dat
     )
 
 
-def with_seasonal_differencing_order(stages: DataFrame, season: int) -> DataFrame:
+def with_seasonal_differencing_order(
+    stages: DataFrame, season: int, max_lags: int = 3
+) -> DataFrame:
     """Add ``sd`` by the test of Osborn, Chui, Smith and Birchenhall (1988), at the 5% level.
 
     It is 1 if a seasonal unit root is not rejected, and 0 if it is or if the test is undefined,
-    as it is with fewer than three full seasons. AIC chooses the ``n_lags`` of the regression.
+    as it is with fewer than three full seasons. AIC chooses ``n_lags``, up to ``max_lags``.
     """
-    n_rows = f"if(n_obs >= {3 * season}, n_obs - {season + 1 + OCSB_MAX_LAGS}, 0)"
+    n_rows = f"if(n_obs >= {3 * season}, n_obs - {season + 1 + max_lags}, 0)"
     frame = (
         stages.withColumns(exprs(_cents=_CENTS, _n_rows=n_rows))
         .withColumns(exprs(_plain=difference("_cents"), _seasonal=difference("_cents", season)))
@@ -64,7 +66,7 @@ def with_seasonal_differencing_order(stages: DataFrame, season: int) -> DataFram
     )
     terms = [("_both", 0), ("_plain", season), ("_seasonal", 1)]
     tables = []
-    for n_lags in range(OCSB_MAX_LAGS + 1):
+    for n_lags in range(max_lags + 1):
         rows = (_lagged(name, str(lag), "_n_rows") for name, lag in terms)
         tables.append(f"array({', '.join(rows)})")
         terms.append(("_both", n_lags + 1))
@@ -112,7 +114,7 @@ def _adf_critical_value(sample_size: str) -> str:
 
 
 def _ocsb_critical_value(season: int) -> float:
-    """A published curve through simulated 5% points of the statistic, by season length."""
+    """The 5% point by season length, on the curve published in the R package ``forecast``."""
     x = math.log(season) - 0.7656451
     return -0.2937411 * math.exp(-0.2850853 * x - 0.05983644 * x**2) - 1.652202
 

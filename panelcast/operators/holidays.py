@@ -23,20 +23,19 @@ HOLIDAYS = (
 HOLIDAY_CLASSES = ("minor", "major", "observed")
 HOLIDAY_COLUMNS = tuple(f"{kind}_holiday" for kind in HOLIDAY_CLASSES)
 
-_YEARS_AHEAD = 100
 
-
-def all_holidays(spark: SparkSession) -> DataFrame:
+def all_holidays(spark: SparkSession, years_ahead: int = 1) -> DataFrame:
     """``ds``, ``holiday_name`` and ``holiday_class`` for every year that a series can reach.
 
     A holiday on a weekend adds an ``observed`` row on the nearest weekday; for New Year that can
-    be 31 December. The range of years is fixed, so there are under 8,000 rows whatever the data.
+    be 31 December. Dates are bounded, so there are about 7,000 rows whatever the data, and a dozen
+    for each of the ``years_ahead`` that a forecast reaches.
     """
     rules = ", ".join(_holiday(*rule) for rule in HOLIDAYS)
     stand_in = "CASE weekday(ds) WHEN 5 THEN date_sub(ds, 1) WHEN 6 THEN date_add(ds, 1) END"
     both = f"stack(2, ds, holiday_class, {stand_in}, 'observed') AS (ds, holiday_class)"
     return (
-        spark.range(FIRST_YEAR - 1, LAST_YEAR + _YEARS_AHEAD, numPartitions=1)
+        spark.range(FIRST_YEAR - 1, LAST_YEAR + years_ahead + 2, numPartitions=1)
         .selectExpr("int(id) AS year")
         .selectExpr(f"stack({len(HOLIDAYS)}, {rules}) AS (ds, holiday_name, holiday_class)")
         .selectExpr("holiday_name", both)
@@ -51,9 +50,11 @@ def calendar_for(bounds: DataFrame) -> DataFrame:
     return all_holidays(bounds.sparkSession).where(F.year("ds").between(years[0], years[1]))
 
 
-def with_holiday_counts(periods: DataFrame, grain: Grain, count_observed: bool = True) -> DataFrame:
+def with_holiday_counts(
+    periods: DataFrame, grain: Grain, count_observed: bool = True, horizon: int = 0
+) -> DataFrame:
     """Add the number of minor, major and observed holidays in the period that ends on ``ds``."""
-    calendar = all_holidays(periods.sparkSession)
+    calendar = all_holidays(periods.sparkSession, 1 + horizon // grain.per_year)
     if not count_observed:
         calendar = calendar.where("holiday_class != 'observed'")
     tallies = {

@@ -78,13 +78,14 @@ def summarize(series: DataFrame, spec: PanelSpec) -> DataFrame:
     tests = {"negative_count": "y < 0"}
     tests |= {f"outliers_{fence}": is_outside("y", fence) for fence in FENCE_WIDTHS}
     counts = {name: f"bigint(size(filter(y_cents, y -> {test})))" for name, test in tests.items()}
-    statistics = named(total_cents="aggregate(y_cents, 0L, (so_far, y) -> so_far + y)", **counts)
+    total = "aggregate(y_cents, y_cents[0] - y_cents[0], (so_far, y) -> so_far + y)"
+    statistics = named(total_cents=total, **counts)
     fenced = series_fences(series, series.columns)
     series = materialize(fenced.select(*described, "n_months", *statistics))
     size_quartiles = exact_quantiles(series, "total_cents", QUARTILES, spec.scope)
     profile = named(
-        total_value="total_cents / 100",
-        yearly_mean="total_cents / 100 / (year(end_date) - year(start_date) + 1)",
+        total_value="double(total_cents) / 100",
+        yearly_mean="double(total_cents) / 100 / (year(end_date) - year(start_date) + 1)",
         size_class=size_class("total_cents"),
         n_months="n_months",
         valid=f"n_months >= {spec.min_months:d}",

@@ -28,7 +28,7 @@ class SeriesSet:
 
     ``frame`` has the ``keys``, the values ``y`` in date order and the last period ``last_ds``.
     For holiday models it also has ``regressors``, a row of counts per past and future period.
-    ``count`` is known once the set is materialized.
+    ``count`` and ``mean_length`` are known once the set is materialized.
     """
 
     frame: DataFrame
@@ -36,19 +36,31 @@ class SeriesSet:
     grain: Grain = Grain.MONTHLY
     spec: ForecastSpec = ForecastSpec()
     count: int | None = None
+    mean_length: float | None = None
 
     def materialized(self) -> "SeriesSet":
         """The same series, computed once and counted."""
         if self.count is not None:
             return self
         frame = materialize(self.frame)
-        return replace(self, frame=frame, count=frame.count())
+        count, mean_length = frame.selectExpr("count(*)", "coalesce(avg(size(y)), 0)").first()
+        return replace(self, frame=frame, count=count, mean_length=mean_length)
+
+    def only(self, chosen: DataFrame) -> "SeriesSet":
+        """The series that match a frame of some of their keys."""
+        frame = self.frame.join(chosen, chosen.columns, "left_semi")
+        return replace(self, frame=frame, count=None, mean_length=None)
 
     @property
     def n_train(self) -> str:
         """The number of periods before the holdout."""
         return f"greatest(array_size(y) - {self.spec.holdout:d}, 0)"
 
+    def can_be_scored(self, burn_in: int) -> str:
+        """Whether the holdout, and training after a burn-in, each have a percentage error."""
+        parts = (f"at >= {burn_in:d} AND at < {self.n_train}", f"at >= {self.n_train}")
+        return " AND ".join(f"size(filter(y, (x, at) -> x != 0 AND {part})) > 0" for part in parts)
+
     def stage(self, name: str) -> dict[str, str]:
         """How many values (``n_obs``) a stage fits and how many periods (``steps``) it predicts."""
         if name == BACKTEST:
@@ -99,7 +111,7 @@ def with_regressors(series: SeriesSet, bounds: DataFrame, count_observed: bool)
     periods = bounds.agg(*reach).selectExpr("opens", places)
     periods = periods.select(*named(ds=grain.shift("opens", "place")))
     counts = f"CAST(array({', '.join(HOLIDAY_COLUMNS)}) AS array<double>) AS counts"
-    calendar = with_holiday_counts(periods, grain, count_observed).selectExpr(
+    calendar = with_holiday_counts(periods, grain, count_observed, horizon).selectExpr(
         f"sort_array(collect_list(struct(ds, {counts})))"
     )
     last = f"{grain.distance('calendar[0].ds', 'last_ds')} + 1 + {horizon:d}"
@@ -126,4 +138,4 @@ def future_periods(bounds: DataFrame, panel_spec: PanelSpec, spec: ForecastSpec)
     steps = bounds.selectExpr("*", f"explode(sequence(1, {spec.horizon:d})) AS step")
     ds = named(ds=grain.shift(grain.period_end("end_date"), "step"))
     periods = steps.select(*panel_spec.keys, "step", *ds)
-    return with_holiday_counts(periods, grain, panel_spec.count_observed)
+    return with_holiday_counts(periods, grain, panel_spec.count_observed, spec.horizon)

@@ -9,7 +9,7 @@ from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -41,6 +41,13 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def materialize_measuring(frame: DataFrame, *totals: Column) -> tuple[DataFrame, list]:
+    """:func:`materialize`, and the values of some aggregates without a job of their own."""
+    observation = Observation()
+    named = (total.alias(f"total_{index}") for index, total in enumerate(totals))
+    return materialize(frame.observe(observation, *named)), list(observation.get.values())
+
+
 @contextmanager
 def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """A function that writes a frame to the shared folder and reads it back, for loops.

@@ -82,6 +82,26 @@ def dickey_fuller_order(y) -> tuple[int, float | None, float]:
     return d, statistic, critical
 
 
+def seasonal_unit_root_test(y, season: int = 12, max_lags: int = 3) -> tuple[float, int]:
+    """The t-ratio of last season's change, and the number of lags that AIC prefers."""
+    y = np.rint(np.asarray(y) * 100)
+
+    def both_differences(t):
+        return y[t] - y[t - 1] - y[t - season] + y[t - season - 1]
+
+    t, results = np.arange(season + 1 + max_lags, len(y)), []
+    for n_lags in range(max_lags + 1):
+        lagged = [both_differences(t - lag - 1) for lag in range(n_lags)]
+        changes = [y[t - season] - y[t - season - 1], y[t - 1] - y[t - season - 1]]
+        design = np.column_stack(changes + lagged)
+        inverse = np.linalg.pinv(design)
+        slopes = inverse @ both_differences(t)
+        rss = np.sum((both_differences(t) - design @ slopes) ** 2)
+        ratio = slopes[0] / np.sqrt(rss / (len(t) - len(slopes)) * np.sum(inverse[0] ** 2))
+        results.append((len(t) * np.log(rss) + 2 * n_lags, ratio, n_lags))
+    return min(results)[1:]
+
+
 def mape(actual, predicted) -> tuple[float | None, int]:
     """The mean percentage error over non-zero actuals, and their number."""
     errors = [100 * abs(y - yhat) / abs(y) for y, yhat in zip(actual, predicted, strict=True) if y]

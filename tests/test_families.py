@@ -6,6 +6,7 @@ from datetime import date, timedelta
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from panelcast import (
@@ -15,13 +16,16 @@ from panelcast import (
     GridSearch,
     Sarima,
     SingleFit,
+    Tbats,
     UserModel,
     forecast,
     prepare,
 )
 from panelcast.models.examples import drift
 from panelcast.models.families import closed_form_family, standard_families
+from panelcast.models.fitting import fit_candidates
 from panelcast.models.unit_roots import with_differencing_order, with_seasonal_differencing_order
+from panelcast.operators.series import SeriesSet
 from tests.building import MONTHLY, charges, panel_of, rows_of
 from tests.comparing import assert_same_rows
 
@@ -49,24 +53,28 @@ def test_unit_root_tests_tell_noise_from_plain_and_seasonal_random_walks(spark):
         assert np.mean([row[1:] == expected for row in found if row[0].startswith(name)]) >= 0.85
 
 
-def test_stepwise_search_tries_every_neighbour_of_its_result_and_refits_on_everything(spark):
+@pytest.mark.parametrize("family", ["auto.arima", "auto.sarima"])
+def test_stepwise_search_tries_every_neighbour_of_its_result_and_refits_on_all(spark, family):
     smooth = 500 + np.convolve(NOISE, [1, 0.8, 0.5], "valid")[:60].cumsum()
     shifted = smooth + 400 * (np.arange(60) >= 57)
     series = panel_of(spark, {"smooth": smooth, "shifted": shifted}, NO_TOTAL).series()
-    result = standard_families()["auto.arima"].run(series)
+    result = standard_families()[family].run(series)
     tried = {}
     for row in result.candidates.collect():
-        order = json.loads(row.params)
-        key = (row.series_id, row.stage, order["p"], order["q"], order["constant"])
+        key = (row.series_id, row.stage, *json.loads(row.params).values())
         assert key not in tried
         tried[key] = row.aic
+    pairs = [("p", "q")] + [("sp", "sq")] * (family == "auto.sarima")
     for row in result.chosen.collect():
-        p, q, constant = row.params.p, row.params.q, row.params.constant
-        near = [(p + dp, q + dq, constant) for dp, dq in product((-1, 0, 1), repeat=2)]
-        near += [(p, q, 1 - constant)] * (row.params.d < 2)
+        best = row.params.asDict()
+        near = [
+            best | {ar: best[ar] + more_ar, ma: best[ma] + more_ma}
+            for (ar, ma), more_ar, more_ma in product(pairs, (-1, 0, 1), (-1, 0, 1))
+        ]
+        near += [best | {"constant": 1 - best["constant"]}] * (best["d"] + best["sd"] < 2)
         for order in near:
-            if 0 <= min(order) and max(order) <= 5:
-                assert tried[row.series_id, row.stage, *order] >= row.aic
+            if all(0 <= order[name] <= 5 for name in ("p", "q", "sp", "sq")):
+                assert tried[row.series_id, row.stage, *order.values()] >= row.aic
     after_shift, before = rows_of(result.outcomes, "series_id", "holdout_yhat", "future_yhat")
     assert after_shift[1] == before[1] and after_shift[2][0] > before[2][0] + 200
 
@@ -120,6 +128,28 @@ def test_a_failed_refit_is_left_out_of_the_mean_and_not_replaced(spark):
     result = forecast(panel_of(spark, {"A": [10] * 9}, NO_TOTAL), family)
     found = rows_of(result.outcomes, "member_ids", "holdout_yhat", "future_yhat")
     assert found == [([0, 1], [11] * 3, [12] * 3)]
+    counts = rows_of(result.metrics, "status", "n_members", "n_future_members", "refit_error")
+    assert counts == [("ok", 2, 1, "refit only")]
+    refits = result.candidates.where("stage = 'refit'")
+    assert rows_of(refits, "candidate_id", "error") == [(0, "refit only"), (1, None)]
+
+
+def test_tbats_finds_high_harmonics_and_arma_orders_above_one(spark):
+    time, shocks = np.arange(263), np.random.default_rng(0).normal(0, 3, 263)
+    waves = 1000 + sum(60 * np.sin(2 * np.pi * j * time / 52 + j) for j in (1, 2, 3, 5, 6, 7))
+    echo = list(shocks[:2])
+    for shock in shocks[2:]:
+        echo.append(0.3 * echo[-1] - 0.85 * echo[-2] + shock)
+    rows = [("waves", waves + shocks), ("echo", 1000 + np.array(echo))]
+    table = pa.table({"series_id": [name for name, _ in rows], "y": [y[:-3] for _, y in rows]})
+    series = SeriesSet(spark.createDataFrame(table), ["series_id"], Grain.WEEKLY)
+    switches = {0: {"arma_errors": 1, "box_cox": 0, "trend": 0, "damped": 0}}
+    found = fit_candidates(series, Tbats((13, 52)), switches).collect()
+    fits = {row.series_id: row for row in found}
+    assert fits["waves"].estimates["harmonics_52"] >= 6
+    assert fits["waves"].forecast == pytest.approx(waves[-3:], abs=4)
+    assert fits["echo"].estimates["ar2"] == pytest.approx(-0.85, abs=0.15)
+    assert all(row.converged for row in fits.values())
 
 
 def test_holdout_and_horizon_are_independent(spark):

@@ -1,5 +1,8 @@
 """The arithmetic of single fits, on series generated from known models."""
 
+from functools import partial
+from itertools import product
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -7,10 +10,16 @@ from hypothesis import strategies as st
 
 from panelcast import Fit, FitTask, Sarima, Tbats
 from panelcast.kernels import arma
-from panelcast.models.grids import sarima_grid, tbats_grid
-from tests.dense_gaussian import Order, evaluate, is_allowed
+from panelcast.kernels.tbats import fit_tbats
+from panelcast.models.grids import sarima_grid
+from tests.dense_gaussian import Order, best_nudge, evaluate, is_allowed
 
-PLAIN_TREND = {"arma_errors": 0, "box_cox": 0, "trend": 1, "damped": 0}
+PLAIN_TREND = {"box_cox": 0, "trend": 1, "damped": 0, "harmonics": [1, 1], "p": 0, "q": 0}
+TBATS = partial(fit_tbats, available=Tbats().harmonics, max_steps=Tbats.max_steps)
+STRUCTURES = [
+    PLAIN_TREND | {"box_cox": box_cox, "damped": damped, "p": p, "q": q}
+    for box_cox, damped, p, q in product(range(2), range(2), range(3), range(2))
+]
 
 
 def task(history, params: dict, regressors=None) -> FitTask:
@@ -67,20 +76,56 @@ def test_a_perfect_fit_has_no_likelihood_and_keeps_its_value():
     assert list(result.forecast) == [1234.56] * 3
 
 
+@pytest.mark.parametrize("with_holidays", [False, True])
 @pytest.mark.parametrize(
-    "model, grid", [(Sarima(screening=True), sarima_grid()), (Tbats(), tbats_grid())]
+    "order", [Order(3, 0, 0, 2, 0, 0), Order(2, 0, 1, 1, 0, 1), Order(3, 0, 3, 2, 0, 2)]
 )
-def test_a_fit_is_the_same_to_the_last_bit_in_any_batch(model, grid):
+@pytest.mark.parametrize("shape", ["flat", "straight", "cyclic", "nearly flat"])
+def test_series_with_little_or_no_noise_reach_a_local_maximum(shape, order, with_holidays):
+    y = {
+        "flat": np.full(60, 1234.56),
+        "straight": 100 + 7.5 * np.arange(60),
+        "cyclic": 500.0 + np.resize([0, 10, 40, 20, 5, -30, 60, 0, 1, 2, 90, -8], 60),
+        "nearly flat": 100_000 + simulate(60),
+    }[shape]
+    minor, major = [1, 1, 0, 0, 0, 0, 0, 0, 0, 1, 1, 0], [1, 0, 0, 0, 1, 0, 1, 0, 1, 0, 1, 1]
+    observed = np.arange(63) % 17 == 6
+    holidays = np.column_stack([np.resize(minor, 63), np.resize(major, 63), observed])
+    regressors = holidays.astype(float) if with_holidays else None
+    result = fit(y, order, regressors)
+    assert result.converged and is_allowed(order, result.coefficients)
+    exact = evaluate(y, order, result.coefficients, regressors)
+    assert result.loglik == pytest.approx(exact.loglik, abs=1e-4)
+    assert best_nudge(y, order, result.coefficients, regressors) <= 0.05
+
+
+def test_a_search_that_is_cut_short_says_so():
+    flat = task([7.0] * 60, Order(3, 0, 3, 2, 0, 2)._asdict())
+    assert Sarima(max_turns=1).kernel()([flat])[0].converged is False
+    walk = task(100 + simulate(60).cumsum(), PLAIN_TREND)
+    assert [TBATS([walk], max_steps=steps)[0].converged for steps in (1, 200)] == [False, True]
+
+
+def test_a_long_season_reaches_a_maximum_of_the_exact_likelihood():
+    noise, order = simulate(250, ar=0.5), Order(1, 0, 1, 1, 0, 1, 26)
+    y = noise[26:] + 0.6 * noise[:-26]
+    result = fit(y, order)
+    assert result.loglik == pytest.approx(evaluate(y, order, result.coefficients).loglik, abs=1e-6)
+    assert best_nudge(y, order, result.coefficients) <= 0.005
+
+
+@pytest.mark.parametrize("kernel, grid", [(Sarima().kernel(), sarima_grid()), (TBATS, STRUCTURES)])
+def test_a_fit_is_the_same_to_the_last_bit_in_any_batch(kernel, grid):
     chosen = np.random.default_rng(0).choice(len(grid), 12, replace=False)
     tasks = [task(30 + simulate(40 + key % 3, ar=0.8, seed=key), grid[key]) for key in chosen]
-    for single, together in zip(tasks, model.kernel()(tasks)):
-        assert list(model.kernel()([single])[0].forecast) == list(together.forecast)
+    for single, together in zip(tasks, kernel(tasks)):
+        assert list(kernel([single])[0].forecast) == list(together.forecast)
 
 
 def test_tbats_continues_a_trend_with_two_seasons():
     time = np.arange(75)
     signal = 1000 + 5 * time + 80 * np.sin(time * np.pi / 6) + 30 * np.cos(time * np.pi / 1.5)
-    (result,) = Tbats().kernel()([task(signal[:72] + 3 * simulate(72), PLAIN_TREND)])
+    (result,) = TBATS([task(signal[:72] + 3 * simulate(72), PLAIN_TREND)])
     assert result.forecast == pytest.approx(signal[72:], abs=5)
     assert result.states[:2] == pytest.approx([1355, 5], rel=0.02)
 
@@ -88,7 +133,7 @@ def test_tbats_continues_a_trend_with_two_seasons():
 def test_box_cox_takes_logarithms_of_steady_growth_but_leaves_zeros_alone():
     growth = np.exp(5 + 0.06 * np.arange(63) + 0.005 * simulate(63))
     with_zero, switches = np.r_[0, growth[1:60]], PLAIN_TREND | {"box_cox": 1}
-    positive, mixed = Tbats().kernel()([task(growth[:60], switches), task(with_zero, switches)])
+    positive, mixed = TBATS([task(growth[:60], switches), task(with_zero, switches)])
     assert positive.estimates["box_cox_lambda"] < 0.05
     assert positive.forecast == pytest.approx(growth[60:], rel=0.03)
     assert "box_cox_lambda" not in mixed.estimates
