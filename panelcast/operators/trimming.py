@@ -39,7 +39,7 @@ def total_bounds(entity_spans: DataFrame, spec: PanelSpec) -> DataFrame:
     goes_on = "year(get(months, 1).opens) <=> year(first_day)"
     covered = "sort_array(collect_list(struct(opens, closes, n_days)))"
     return (
-        _covered_months(entity_spans, spec)
+        covered_months(entity_spans, spec)
         .groupBy(*spec.scope)
         .agg(*named(first_day="min(opens)", last_day="max(closes)", months=covered))
         .where("first_day IS NOT NULL")
@@ -85,12 +85,16 @@ def kept_sums(sums: DataFrame, bounds: DataFrame, spec: PanelSpec) -> DataFrame:
     The total sums the entities before any of them is trimmed. Empty periods may be missing.
     Columns of ``bounds`` are kept, and later steps reuse the partitioning by series.
     """
-    keys, grain = spec.keys, spec.grain
-    measures = measure_names(sums, keys)
     if spec.has_total:
-        total = roll_up(sums.drop(*spec.entity_keys), spec.scope, grain)
+        total = roll_up(sums.drop(*spec.entity_keys), spec.scope, spec.grain)
         members = sums.where(F.col("series_id") != spec.total_name)
         sums = members.unionByName(total.withColumns(spec.total_keys))
+    return trimmed_sums(sums, bounds, spec)
+
+
+def trimmed_sums(sums: DataFrame, bounds: DataFrame, spec: PanelSpec) -> DataFrame:
+    """Like :func:`kept_sums`, from sums that already hold every series."""
+    keys, grain, measures = spec.keys, spec.grain, measure_names(sums, spec.keys)
     # Trimmed sums are blanked and folded into the first period, not dropped, so that a series
     # whose kept days hold no posting still has a row.
     is_kept = "first_day >= start_date AND first_day <= end_date"
@@ -110,7 +114,7 @@ def _limits(goes_on: str, spec: PanelSpec) -> dict[str, Column]:
     )
 
 
-def _covered_months(entity_spans: DataFrame, spec: PanelSpec) -> DataFrame:
+def covered_months(entity_spans: DataFrame, spec: PanelSpec) -> DataFrame:
     """Per month, the first day, last day and number of days inside any span."""
     offsets = f"sequence(0, {_months_between('first_day', 'last_day')})"
     n_days = "bit_count(bit_or(shiftleft(2L, day(closes)) - shiftleft(1L, day(opens))))"

@@ -6,16 +6,18 @@ from pyspark.sql import functions as F
 from panelcast.functions.money import in_dollars
 from panelcast.operators.postings import measure_names, sum_each, target_postings
 from panelcast.settings import PanelSpec
-from panelcast.sources.keyed_table import KeyedTable
-from panelcast.workspace import materialize
+from panelcast.sources.keyed_table import N_BUCKETS, KeyedTable
+from panelcast.workspace import scratch_tables
 
 
 class MonthlySums:
     """Sums per entity and posting month, with the first and last batch that added to each."""
 
-    def __init__(self, spark: SparkSession, folder: str, spec: PanelSpec):
+    def __init__(
+        self, spark: SparkSession, folder: str, spec: PanelSpec, n_buckets: int = N_BUCKETS
+    ):
         self.spec = spec
-        self.table = KeyedTable(spark, folder, [*spec.keys, "ds"])
+        self.table = KeyedTable(spark, folder, spec.keys, ["ds"], "ds", n_buckets)
 
     def merge(self, batch: int, rows: DataFrame) -> bool:
         """Add a batch of raw rows, and tell whether it was new. A redelivery changes nothing."""
@@ -32,12 +34,9 @@ class MonthlySums:
             )
 
         stamps = dict.fromkeys(("inserted_batch", "updated_batch"), F.lit(batch))
-        changes = combine(postings.withColumns({"ds": F.last_day("day")} | stamps))
-        if self.table.exists():
-            added = materialize(changes)
-            touched = self.table.read().join(added, self.table.keys, "left_semi")
-            changes = combine(touched.unionByName(added))
-        self.table.merge(batch, changes)
+        added = combine(postings.withColumns({"ds": F.last_day("day")} | stamps))
+        with scratch_tables(rows.sparkSession) as save:
+            self.table.add(batch, save(added), combine)
         return True
 
     def read(self) -> DataFrame:

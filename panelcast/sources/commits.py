@@ -3,6 +3,7 @@
 import hashlib
 import json
 import re
+import threading
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
@@ -15,6 +16,8 @@ from panelcast.sources import files
 from panelcast.workspace import run_together
 
 _MARKER = "_commit.json"
+_NUMBERING = threading.Lock()
+"""Jobs of one application may commit side by side."""
 
 
 @dataclass(frozen=True)
@@ -51,15 +54,20 @@ def read_across(commits: Sequence[Commit], table: str, folder: str = "") -> Data
     return rows.drop(*commits[0].partition_by.get(table, ()))
 
 
-@dataclass(frozen=True)
 class CommitLog:
-    """Numbered commits under ``root``. A marker file, written last, makes a commit visible."""
+    """Numbered commits under ``root``, for one writing application. Every file is written once.
 
-    spark: SparkSession
-    root: str
+    A commit becomes visible when the entry with its number names its folder. Labels have an index
+    of their own, so no lookup lists the commits.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root
+        self._known_head = 0
 
     def newest_first(self) -> Iterator[Commit]:
-        return self._matching("*")
+        for number in range(self._head(), 0, -1):
+            yield Commit.at(self.spark, f"{self.root}/{self._folder(number)}")
 
     def latest(self) -> Commit | None:
         return next(self.newest_first(), None)
@@ -72,7 +80,11 @@ class CommitLog:
 
     def find(self, label: str) -> Commit | None:
         """The latest commit with this label. Jobs use it to skip work that is already saved."""
-        return next(self._matching(f"*_{safe_name(label)}_*"), None)
+        for attempt in files.matches_descending(self.spark, f"{self._label_index(label)}/*"):
+            number, folder = attempt.rsplit("/", 1)[1].split(".", 1)
+            if int(number) <= self._head() and self._folder(int(number)) == folder:
+                return Commit.at(self.spark, f"{self.root}/{folder}")
+        return None
 
     def commit(
         self,
@@ -82,7 +94,7 @@ class CommitLog:
         path: str | None = None,
         **info: Any,
     ) -> Commit:
-        """Write the tables and then the marker, which keeps their schemas and ``info``.
+        """Write the tables, then a marker with their schemas and ``info``, then the entry.
 
         Tables that mention their own location take a ``path`` from :meth:`next_path` first.
         """
@@ -95,17 +107,35 @@ class CommitLog:
         schemas = {name: table.schema.jsonValue() for name, table in tables.items()}
         marker = {"schemas": schemas, "partition_by": partition_by, "info": info}
         files.publish_text(self.spark, f"{path}/{_MARKER}", json.dumps(marker))
+        with _NUMBERING:
+            number, folder = self._head() + 1, path.rsplit("/", 1)[1]
+            files.publish_text(self.spark, f"{self._label_index(label)}/{number:08d}.{folder}", "")
+            files.publish_text(self.spark, self._entry(number), folder)
         return Commit(self.spark, path, **marker)
 
     def next_path(self, label: str) -> str:
         """A new folder name that sorts after every commit so far."""
-        latest = self.latest()
-        number = int(latest.path.rsplit("/", 1)[1].split("_")[0]) + 1 if latest else 1
-        return f"{self.root}/{number:08d}_{safe_name(label)}_{uuid.uuid4().hex[:8]}"
-
-    def _matching(self, pattern: str) -> Iterator[Commit]:
-        for marker in files.matches_descending(self.spark, f"{self.root}/{pattern}/{_MARKER}"):
-            yield Commit.at(self.spark, marker.removesuffix(f"/{_MARKER}"))
+        return f"{self.root}/{self._head() + 1:08d}_{safe_name(label)}_{uuid.uuid4().hex[:8]}"
+
+    def _head(self) -> int:
+        """The latest number, in doubling steps from the last one known: as a rule, one probe."""
+        head = self._known_head
+        while files.exists(self.spark, self._entry(head + 1)):
+            step = 1
+            while files.exists(self.spark, self._entry(head + 2 * step)):
+                step *= 2
+            head += step
+        self._known_head = head
+        return head
+
+    def _folder(self, number: int) -> str:
+        return files.read_text(self.spark, self._entry(number))
+
+    def _entry(self, number: int) -> str:
+        return f"{self.root}/_entries/{number:08d}"
+
+    def _label_index(self, label: str) -> str:
+        return f"{self.root}/_labels/{safe_name(label)}"
 
 
 def safe_name(label: str) -> str:

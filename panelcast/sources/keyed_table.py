@@ -1,30 +1,45 @@
-"""Upserts and deletes on plain Parquet, applied at most once per batch."""
+"""Upserts on partitioned Parquet, applied at most once per batch."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from panelcast.operators.densify import stack
+from panelcast.sources import files
 from panelcast.sources.commits import Commit, CommitLog
+from panelcast.workspace import full_width
+
+N_BUCKETS = 4
 
 
 class KeyedTable:
-    """A table with one row per key.
+    """A table with one row per key, partitioned by a bucket of ``series_keys`` and by month.
+
+    A batch reads and writes only the partitions that it touches, and its commit lists where every
+    partition now lies. The frames that a batch passes in are read twice, so they should be cheap.
 
-    A batch writes only the rows that it changes, and readers take each key's latest version.
-    Every ``compact_every`` batches the whole table is written, which keeps reads short.
+    Attributes:
+        series_keys: The keys that choose a row's bucket.
+        other_keys: The remaining keys.
+        month_of: The date column that chooses a row's month, if the table is to have months.
+        n_buckets: Fixed by the first batch. Choose it so that a partition suits a few tasks.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, keys: Sequence[str], compact_every: int = 16
+        self,
+        spark: SparkSession,
+        root: str,
+        series_keys: Sequence[str],
+        other_keys: Sequence[str] = (),
+        month_of: str | None = None,
+        n_buckets: int = N_BUCKETS,
     ):
         self.log = CommitLog(spark, root)
-        self.keys = list(keys)
-        self.compact_every = compact_every
-
-    def exists(self) -> bool:
-        return self.log.latest() is not None
+        self.series_keys, self.keys = list(series_keys), [*series_keys, *other_keys]
+        self.month_of = month_of
+        latest = self.log.latest()
+        self.n_buckets = latest.info["n_buckets"] if latest else n_buckets
 
     def has_batch(self, batch: int) -> bool:
         return self.log.find(f"batch-{batch}") is not None
@@ -33,62 +48,80 @@ class KeyedTable:
         """The batches merged so far, in the order in which they were applied."""
         return [commit.info["batch"] for commit in self.log.newest_first()][::-1]
 
-    def read(self) -> DataFrame:
-        if not (layers := self._layers()):
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The table, or only the partitions that rows like those of ``near`` would lie in."""
+        if not (latest := self.log.latest()):
             raise FileNotFoundError(f"Nothing has been saved under {self.log.root}")
-        return self._current([layer.read("rows") for layer in layers]).drop("_deleted")
+        return self._rows(latest, self._touched(latest, near))
 
-    def read_or_empty(self, like: DataFrame) -> DataFrame:
-        """The table or, before its first batch, no rows with the columns of ``like``."""
-        return self.read() if self.exists() else like.limit(0)
+    def read_before(self, batch: int, like: DataFrame, whole: bool = False) -> DataFrame:
+        """The partitions near ``like`` as they were before the current batch, also in a replay."""
+        earlier = next((c for c in self.log.newest_first() if c.info["batch"] != batch), None)
+        if earlier is None:
+            return like.limit(0)
+        return self._rows(earlier, self._touched(earlier, None if whole else like))
 
-    def merge(self, batch: int, upserts: DataFrame, deletes: DataFrame | None = None) -> None:
-        """Insert or update ``upserts`` and delete the keys of ``deletes``, unless already done."""
-        changes = [upserts.withColumn("_deleted", F.lit(False))]
-        if deletes is not None:
-            changes.append(deletes.select(*self.keys, F.lit(True).alias("_deleted")))
-        self._apply(batch, stack(changes))
+    def add(self, batch: int, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
+        """Fold rows in with ``combine``, which makes one row of the rows of each key."""
+        self._rewrite(batch, rows, rows, lambda stored: combine(stored.unionByName(rows)))
 
-    def sync(self, batch: int, wanted: DataFrame, within: DataFrame | None = None) -> None:
-        """Write the differences that make the table equal to ``wanted``.
+    def merge(self, batch: int, rows: DataFrame, within: DataFrame | None = None) -> None:
+        """Insert or update rows. Other rows that match ``within``, a frame of keys, are deleted.
 
-        ``within``, a frame of some of the key columns, limits this to the rows that it matches.
+        ``within`` needs at least the series keys, and must cover all of ``rows``.
         """
-        if not self.exists():
-            return self.merge(batch, wanted)
-        stored = self.read()
-        if within is not None:
-            stored = stored.join(within, within.columns, "left_semi")
-        values = F.struct(*(name for name in wanted.columns if name not in self.keys))
-        changes = (
-            stored.select(*self.keys, values.alias("old"))
-            .join(wanted.select(*self.keys, values.alias("new")), self.keys, "full")
-            .where(~F.col("old").eqNullSafe(F.col("new")))
-            .select(*self.keys, "new.*", F.isnull("new").alias("_deleted"))
-        )
-        return self._apply(batch, changes.select(*wanted.columns, "_deleted"))
-
-    def _apply(self, batch: int, changes: DataFrame) -> None:
+        within = rows.select(self.keys) if within is None else within
+
+        def merged(stored: DataFrame) -> DataFrame:
+            return rows.unionByName(stored.join(within, within.columns, "left_anti"))
+
+        self._rewrite(batch, rows, within, merged)
+
+    def replace(self, batch: int, rows: DataFrame) -> None:
+        """Make the whole table equal to ``rows``."""
+        self._rewrite(batch, rows, None, lambda stored: rows)
+
+    def _rewrite(
+        self,
+        batch: int,
+        like: DataFrame,
+        near: DataFrame | None,
+        change: Callable[[DataFrame], DataFrame],
+    ) -> None:
         if self.has_batch(batch):
             return
-        layers = self._layers()
-        is_whole = len(layers) % self.compact_every == 0
-        if is_whole:
-            changes = self._current([changes, *(layer.read("rows") for layer in layers)])
-        self.log.commit(f"batch-{batch}", {"rows": changes}, batch=batch, is_whole=is_whole)
-
-    def _layers(self) -> list[Commit]:
-        """The commits back to the latest whole copy of the table, newest first."""
-        layers = []
-        for commit in self.log.newest_first():
-            layers.append(commit)
-            if commit.info["is_whole"]:
-                break
-        return layers
-
-    def _current(self, newest_first: Sequence[DataFrame]) -> DataFrame:
-        rows = stack([rows.withColumn("_age", F.lit(age)) for age, rows in enumerate(newest_first)])
-        if len(newest_first) > 1:
-            version = F.row_number().over(Window.partitionBy(*self.keys).orderBy("_age"))
-            rows = rows.withColumn("_age", version).where("_age = 1")
-        return rows.where(~F.col("_deleted")).drop("_age")
+        latest, path = self.log.latest(), self.log.next_path(f"batch-{batch}")
+        touched = self._touched(latest, near) if latest else set()
+        rows = change(self._rows(latest, touched) if latest else like.limit(0))
+        width = full_width(self.log.spark)
+        share = F.pmod(F.xxhash64(F.lit(0), *self.keys), max(1, width // (8 * self.n_buckets)))
+        placed = rows.withColumn("part", self._part(rows)).repartition(width, "part", share)
+        placed.write.parquet(f"{path}/rows", partitionBy="part")
+
+        kept = latest.info["parts"].items() if latest else ()
+        parts = {part: folder for part, folder in kept if part not in touched}
+        for written in files.matches_descending(self.log.spark, f"{path}/rows/part=*"):
+            parts[written.rsplit("=", 1)[1]] = path.rsplit("/", 1)[1]
+        layout = {"parts": parts, "n_buckets": self.n_buckets, "schema": rows.schema.jsonValue()}
+        self.log.commit(f"batch-{batch}", {}, path=path, batch=batch, **layout)
+
+    def _part(self, rows: DataFrame) -> Column:
+        """A row's bucket and, if it has the date column, its month."""
+        bucket = F.concat(F.lit("b"), F.pmod(F.hash(F.lit(0), *self.series_keys), self.n_buckets))
+        month = [F.date_format(self.month_of, "yyyy-MM")] if self.month_of in rows.columns else []
+        return F.concat_ws("_", bucket, *month)
+
+    def _touched(self, commit: Commit, near: DataFrame | None) -> set[str]:
+        """Only names of partitions are collected, so no more than buckets times months."""
+        if near is None:
+            return set(commit.info["parts"])
+        named = {name for name, in near.select(self._part(near)).distinct().collect()}
+        return {part for part in commit.info["parts"] if {part, part.split("_")[0]} & named}
+
+    def _rows(self, commit: Commit, parts: Iterable[str]) -> DataFrame:
+        spark, schema = self.log.spark, StructType.fromJson(commit.info["schema"])
+        paths = [f"{self.log.root}/{commit.info['parts'][part]}/rows/part={part}" for part in parts]
+        if not paths:
+            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+            return spark.range(0).select(nulls)
+        return spark.read.schema(schema).parquet(*sorted(paths), recursiveFileLookup=True)

@@ -1,5 +1,6 @@
 """Structured Streaming jobs that keep sums, panels, alerts and forecasts current.
 
 No posting is too late, so there are no watermarks: a late row revises the period it belongs to.
-State is one small row per entity and period; on a cluster, use the RocksDB state store.
+Sums, panels and forecasts live in partitioned tables, of which a batch rewrites what it touches.
+Alerts and statuses keep small running aggregates; on a cluster, use the RocksDB state store.
 """

@@ -20,7 +20,7 @@ class OutlierAlerts(AggregateJob):
         super().__init__(stream.sparkSession, folder)
         self.stream, self.spec = stream, spec
         self.fences = fences.where(~F.col("series_id").eqNullSafe(spec.total_name))
-        self.alerts = KeyedTable(self.spark, f"{folder}/alerts", [*spec.keys, "ds"])
+        self.alerts = KeyedTable(self.spark, f"{folder}/alerts", spec.keys, ["ds"])
 
     def aggregates(self) -> DataFrame:
         postings = usable_postings(self.stream, self.spec, target_cents(self.stream, self.spec))
@@ -32,10 +32,7 @@ class OutlierAlerts(AggregateJob):
         checked = self.fences.join(changed, self.spec.keys).select(
             *keys, y, "upper_1_5_cents", (y > F.col("upper_2_0_cents")).alias("beyond_2_0")
         )
-        is_open = y > F.col("upper_1_5_cents")
-        stored = self.alerts.read_or_empty(checked)
-        withdrawn = stored.join(checked.where(~is_open), keys, "left_semi")
-        self.alerts.merge(batch, checked.where(is_open), withdrawn)
+        self.alerts.merge(batch, checked.where(y > F.col("upper_1_5_cents")), changed.select(keys))
 
     def read(self) -> DataFrame:
         return in_dollars(self.alerts.read())

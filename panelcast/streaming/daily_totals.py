@@ -7,35 +7,48 @@ from pyspark.sql.streaming import DataStreamWriter
 from panelcast.functions.money import in_dollars
 from panelcast.operators.postings import measure_names, rejected_postings, sum_each, target_postings
 from panelcast.settings import PanelSpec
-from panelcast.sources.keyed_table import KeyedTable
-from panelcast.streaming.job import AggregateJob
+from panelcast.sources.keyed_table import N_BUCKETS, KeyedTable
+from panelcast.streaming.job import BatchJob
+from panelcast.workspace import scratch_tables
 
 
-class DailyTotals(AggregateJob):
+class DailyTotals(BatchJob):
     """Upserts the days that a batch changes; unusable rows go to ``folder/quarantine``."""
 
     def __init__(
-        self, stream: DataFrame, folder: str, spec: PanelSpec, received_column: str = "received_at"
+        self,
+        stream: DataFrame,
+        folder: str,
+        spec: PanelSpec,
+        received_column: str = "received_at",
+        n_buckets: int = N_BUCKETS,
     ):
         super().__init__(stream.sparkSession, folder)
         self.stream, self.spec, self.received_column = stream, spec, received_column
-        self.days = KeyedTable(self.spark, f"{folder}/days", [*spec.keys, "ds"])
+        self.days = KeyedTable(self.spark, f"{folder}/days", spec.keys, ["ds"], "ds", n_buckets)
 
     def writers(self) -> dict[str, DataStreamWriter]:
         rejected = rejected_postings(self.stream, self.spec).writeStream.format("parquet")
         rejected = rejected.option("path", f"{self.folder}/quarantine")
         return super().writers() | {"quarantine": rejected}
 
-    def aggregates(self) -> DataFrame:
-        keys, received = self.spec.keys, self.received_column
+    def rows(self) -> DataFrame:
+        received = F.col(self.received_column).alias(self._last_received)
         postings = target_postings(self.stream, self.spec, F.lit(1).alias("n_rows"), received)
-        return postings.groupBy(*keys, F.col("day").alias("ds")).agg(
-            *sum_each(measure_names(postings, [*keys, received])),
-            F.max(received).alias(f"last_{received}"),
-        )
+        return postings.withColumnRenamed("day", "ds")
 
-    def apply(self, changed: DataFrame, batch: int) -> None:
-        self.days.merge(batch, changed)
+    def apply(self, rows: DataFrame, batch: int) -> None:
+        with scratch_tables(self.spark) as save:
+            self.days.add(batch, save(self._by_day(rows)), self._by_day)
 
     def read(self) -> DataFrame:
         return in_dollars(self.days.read())
+
+    @property
+    def _last_received(self) -> str:
+        return f"last_{self.received_column}"
+
+    def _by_day(self, rows: DataFrame) -> DataFrame:
+        measures = measure_names(rows, [*self.spec.keys, self._last_received])
+        latest = F.max(self._last_received).alias(self._last_received)
+        return rows.groupBy(*self.days.keys).agg(*sum_each(measures), latest)

@@ -13,8 +13,7 @@ from panelcast.streaming.job import AggregateJob
 class EligibilityTracker(AggregateJob):
     """Publishes every entity's status after each batch.
 
-    An entity turns stale when others move on without it, so all spans are judged again each
-    time; only the statuses that change are written.
+    An entity turns stale when others move on without it, so all spans are judged again each time.
     """
 
     def __init__(
@@ -29,13 +28,13 @@ class EligibilityTracker(AggregateJob):
         return spans(postings, self.spec.keys, F.count("*").alias("n_rows"))
 
     def apply(self, changed: DataFrame, batch: int) -> None:
-        stored = self.statuses.read_or_empty(changed).select(changed.columns)
+        stored = self.statuses.read_before(batch, changed, whole=True).select(changed.columns)
         current = stored.join(changed, self.spec.keys, "left_anti").unionByName(
             without_excluded(changed, self.spec, self.excluded)
         )
         judged = with_eligibility(entity_bounds(current, self.spec), self.spec)
         added = ("start_date", "end_date", "n_months", "months_missing", "status")
-        self.statuses.sync(batch, judged.select(*changed.columns, *added))
+        self.statuses.replace(batch, judged.select(*changed.columns, *added))
 
     def read(self) -> DataFrame:
         return self.statuses.read()

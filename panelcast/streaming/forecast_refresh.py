@@ -1,22 +1,28 @@
 """Published forecasts, kept current as postings arrive."""
 
-from dataclasses import replace
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelcast.functions.dates import month_label
 from panelcast.models.outcomes import Family
-from panelcast.operators.panel import Prepared
-from panelcast.operators.postings import roll_up, target_postings, without_excluded
+from panelcast.operators.densify import stack
+from panelcast.operators.panel import Panel
+from panelcast.operators.trimming import with_eligibility
+from panelcast.plans.incremental import IncrementalPanel
 from panelcast.settings import ForecastSpec, PanelSpec
-from panelcast.sources.keyed_table import KeyedTable
-from panelcast.streaming.job import AggregateJob
-from panelcast.workspace import materialize
+from panelcast.sources.keyed_table import N_BUCKETS, KeyedTable
+from panelcast.streaming.live_panel import LivePanel
+from panelcast.workspace import scratch_tables
 
 
-class ForecastRefresh(AggregateJob):
+class ForecastRefresh(LivePanel):
     """Refits only the series whose prepared history changed; drops those no longer eligible.
 
+    Only series that a batch touches can change or become eligible, so only their history is read.
+    The others are looked at only when the latest month moves on, which leaves them stale.
+
     The table ``fitted`` holds a fingerprint of the history that each series was last fitted to,
     also for a series whose fit failed. It is written after the forecasts, so a batch that is
     stopped in between finds the same series to refit.
@@ -30,36 +36,70 @@ class ForecastRefresh(AggregateJob):
         family: Family,
         excluded: DataFrame | None = None,
         forecast_spec: ForecastSpec = ForecastSpec(),
+        n_buckets: int = N_BUCKETS,
     ):
-        super().__init__(stream.sparkSession, folder)
-        self.stream, self.spec, self.excluded = stream, spec, excluded
+        def table(name: str, *keys) -> KeyedTable:
+            return KeyedTable(self.spark, f"{folder}/{name}", *keys, n_buckets=n_buckets)
+
+        super().__init__({spec.target: stream}, folder, spec, excluded, n_buckets)
         self.family, self.forecast_spec = family, forecast_spec
-        self.history = KeyedTable(self.spark, f"{folder}/history", [*spec.keys, "ds"])
-        self.fitted = KeyedTable(self.spark, f"{folder}/fitted", spec.keys)
-        self.forecasts = KeyedTable(self.spark, f"{folder}/forecasts", [*spec.keys, "step"])
-
-    def aggregates(self) -> DataFrame:
-        return roll_up(target_postings(self.stream, self.spec), self.spec.keys, self.spec.grain)
-
-    def apply(self, changed: DataFrame, batch: int) -> None:
-        self.history.merge(batch, changed)
-        keys = self.spec.keys
-        sums = materialize(without_excluded(self.history.read(), self.spec, self.excluded))
-        prepared = Prepared.from_sums(sums, self.spec)
-        series = prepared.series(spec=self.forecast_spec, holidays=self.family.model.uses_holidays)
-        fingerprint = F.sha2(F.to_json(F.struct("last_ds", "y")), 256)
-        current = materialize(series.frame.withColumn("fingerprint", fingerprint))
-        known = self.fitted.read_or_empty(current.select(*keys, "fingerprint"))
-        outdated = materialize(current.join(known, [*keys, "fingerprint"], "left_anti"))
-        gone = known.join(current, keys, "left_anti").select(keys)
-
-        refits = self.family.run(replace(series, frame=outdated.drop("fingerprint")))
-        self.forecasts.sync(
-            batch,
-            refits.future.select(*keys, "step", "as_of", "ds", "yhat"),
-            within=outdated.select(keys).unionByName(gone),
-        )
-        self.fitted.merge(batch, outdated.select(*keys, "fingerprint"), gone)
+        self.latest = table("latest", spec.scope)
+        self.fitted = table("fitted", spec.keys)
+        self.forecasts = table("forecasts", spec.keys, ["step"])
+
+    def apply(self, rows: DataFrame, batch: int) -> None:
+        keys, holidays = self.spec.keys, self.family.model.uses_holidays
+        with scratch_tables(self.spark) as save:
+            touched = self.panel.add(batch, rows, save)
+            ends = touched.select(*self.spec.scope, "end_date")
+            previous = self.latest.read_before(batch, ends)
+            self.latest.add(batch, ends, self._latest_end)
+            judged = save(with_eligibility(stack([touched, previous]), self.spec))
+
+            panel = _Touched(self.spec, judged, self.panel)
+            series = panel.series(spec=self.forecast_spec, holidays=holidays)
+            fingerprint = F.sha2(F.to_json(F.struct("as_of", "last_ds", "y")), 256)
+            current = series.frame.withColumn("fingerprint", fingerprint)
+            like = judged.select(*keys, "as_of", F.lit("").alias("fingerprint"))
+            known = self.fitted.read_before(batch, like.where("series_id IS NOT NULL"))
+            outdated = save(current.join(known, [*keys, "fingerprint"], "left_anti"))
+
+            within = outdated.select(keys)
+            if not judged.where("series_id IS NULL AND months_missing > 0").isEmpty():
+                within = save(within.unionByName(self._left_behind(batch, like)))
+            refits = self.family.run(replace(series, frame=outdated.drop("fingerprint"))).future
+            self.forecasts.merge(batch, refits.select(*keys, "step", "as_of", "ds", "yhat"), within)
+            self.fitted.merge(batch, outdated.select(like.columns), within)
 
     def read(self) -> DataFrame:
         return self.forecasts.read()
+
+    def _latest_end(self, ends: DataFrame) -> DataFrame:
+        latest = ends.groupBy(*self.spec.scope).agg(F.max("end_date").alias("end_date"))
+        return latest.where("end_date IS NOT NULL")
+
+    def _left_behind(self, batch: int, like: DataFrame) -> DataFrame:
+        """The series that were last fitted as of an earlier month than their dataset's latest."""
+        scope = self.spec.scope
+        months = self.latest.read().selectExpr(*scope, f"{month_label('end_date')} AS as_of")
+        fitted = self.fitted.read_before(batch, like, whole=True)
+        return fitted.join(months, [*scope, "as_of"], "left_anti").select(self.spec.keys)
+
+
+@dataclass(frozen=True)
+class _Touched(Panel):
+    """The series of one batch, with their history in the stored panel."""
+
+    spec: PanelSpec
+    bounds: DataFrame
+    stored: IncrementalPanel
+
+    @property
+    def roster(self) -> DataFrame:
+        named = self.bounds.where("series_id IS NOT NULL")
+        return named.withColumn("dataset", self.spec.dataset_name).selectExpr(
+            *self.spec.saved_keys, "start_date", "end_date", "status = 'eligible' AS eligible"
+        )
+
+    def history(self, chosen: DataFrame) -> DataFrame:
+        return self.stored.read(chosen).join(chosen, self.spec.keys)

@@ -5,7 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from panelcast.workspace import materialize
+from panelcast.workspace import scratch_tables
 
 
 class StreamJob(ABC):
@@ -43,13 +43,29 @@ class StreamJob(ABC):
         """The job's result as of the last finished batch."""
 
 
+class BatchJob(StreamJob):
+    """A job that keeps nothing in Spark's state, and merges each batch into its stored tables."""
+
+    def writers(self) -> dict[str, DataStreamWriter]:
+        return {"rows": self.rows().writeStream.foreachBatch(self.apply)}
+
+    @abstractmethod
+    def rows(self) -> DataFrame:
+        """The stream to take in."""
+
+    @abstractmethod
+    def apply(self, rows: DataFrame, batch: int) -> None:
+        """Merge the rows of one batch; may be called twice."""
+
+
 class AggregateJob(StreamJob):
     """A job that keeps running aggregates in Spark's state and acts on those that change."""
 
     def writers(self) -> dict[str, DataStreamWriter]:
         def on_batch(changed: DataFrame, batch: int) -> None:
             # A stateful batch must be computed exactly once, even if it is a replay to be skipped.
-            self.apply(materialize(changed), batch)
+            with scratch_tables(self.spark) as save:
+                self.apply(save(changed), batch)
 
         updates = self.aggregates().writeStream.outputMode("update")
         return {"aggregates": updates.foreachBatch(on_batch)}

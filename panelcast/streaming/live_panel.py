@@ -5,29 +5,17 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.functions.sql import named
 from panelcast.operators.densify import stack
-from panelcast.operators.postings import (
-    measure_names,
-    slice_end,
-    source_measures,
-    spans,
-    sum_each,
-    usable_postings,
-)
-from panelcast.plans.preparation import prepare_postings
+from panelcast.operators.postings import source_measures, usable_postings
+from panelcast.plans.incremental import IncrementalPanel
 from panelcast.settings import PanelSpec
-from panelcast.sources.keyed_table import KeyedTable
-from panelcast.streaming.job import AggregateJob
+from panelcast.sources.keyed_table import N_BUCKETS
+from panelcast.streaming.job import BatchJob
+from panelcast.workspace import scratch_tables
 
 
-class LivePanel(AggregateJob):
-    """Rebuilds the total and the entities that a batch touches, and writes the rows that differ.
-
-    Untrimmed sums are kept, by period for the target and by day for side sources. So postings
-    that are cut off at first, or lie outside their entity's span, count once later ones bring
-    them in.
-    """
+class LivePanel(BatchJob):
+    """Adds each batch to an :class:`~panelcast.plans.incremental.IncrementalPanel`."""
 
     def __init__(
         self,
@@ -35,34 +23,22 @@ class LivePanel(AggregateJob):
         folder: str,
         spec: PanelSpec,
         excluded: DataFrame | None = None,
+        n_buckets: int = N_BUCKETS,
     ):
         super().__init__(streams[spec.target].sparkSession, folder)
-        self.streams, self.spec, self.excluded = streams, spec, excluded
-        self.sums = KeyedTable(self.spark, f"{folder}/sums", [*spec.keys, "is_target", "ds"])
-        self.panel = KeyedTable(self.spark, f"{folder}/panel", [*spec.keys, "ds"])
+        self.streams, self.spec = streams, spec
+        self.panel = IncrementalPanel(self.spark, folder, spec, excluded, n_buckets)
 
-    def aggregates(self) -> DataFrame:
-        spec, keys = self.spec, [*self.spec.keys, "is_target"]
+    def rows(self) -> DataFrame:
         sources = []
-        for name, measures in source_measures(self.streams, spec).items():
-            is_target = F.lit(name == spec.target).alias("is_target")
-            sources.append(usable_postings(self.streams[name], spec, is_target, *measures))
-        postings = stack(sources)
-        ds = named(ds=f"if(is_target, {slice_end(spec.grain, 'day')}, day)")
-        return spans(postings, [*keys, *ds], *sum_each(measure_names(postings, keys)))
-
-    def apply(self, changed: DataFrame, batch: int) -> None:
-        self.sums.merge(batch, changed)
-        spec, sums = self.spec, self.sums.read()
-        target = sums.where("is_target").drop("is_target")
-        sides = sums.where("NOT is_target").drop("is_target")
-        prepared = prepare_postings(target, [sides], spec, self.excluded)
-        touched = changed.select(spec.keys)
-        if spec.has_total:
-            touched = touched.unionByName(touched.withColumns(spec.total_keys))
-        touched = touched.distinct()
-        rebuilt = prepared.panel_of(prepared.roster.join(touched, spec.keys, "left_semi"))
-        self.panel.sync(batch, rebuilt.drop(*set(spec.saved_keys) - set(spec.keys)), within=touched)
+        for name, measures in source_measures(self.streams, self.spec).items():
+            is_target = F.lit(name == self.spec.target).alias("is_target")
+            sources.append(usable_postings(self.streams[name], self.spec, is_target, *measures))
+        return stack(sources)
+
+    def apply(self, rows: DataFrame, batch: int) -> None:
+        with scratch_tables(self.spark) as save:
+            self.panel.add(batch, rows, save)
 
     def read(self) -> DataFrame:
         return self.panel.read()

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from panelcast import ResultStore, SnapshotError, SnapshotStore, forecast_and_save, prepare_and_save
 from panelcast.plans.archive import RunArchive, latest_predictions
 from panelcast.queries.inputs import read_table
+from panelcast.sources import files
+from panelcast.sources.commits import CommitLog
 from panelcast.sources.keyed_table import KeyedTable
 from tests.awkward_tables import LONG_NAME
 from tests.building import MONTHLY, charges, monthly_rows, panel_of, rows_of
@@ -91,18 +93,39 @@ def test_loading_archived_runs_again_or_out_of_order_changes_nothing(spark, smal
     assert_same_rows(store.predictions().toArrow(), expected.toArrow())
 
 
-def test_a_keyed_table_applies_each_batch_once_through_stops_and_compaction(spark, tmp_path):
+def test_a_keyed_table_applies_each_batch_once_through_stops(spark, tmp_path):
     def rows(**values):
         return spark.range(1).select(F.explode(F.create_map(*map(F.lit, sum(values.items(), ())))))
 
-    table = KeyedTable(spark, str(tmp_path), ["key"], compact_every=2)
+    table = KeyedTable(spark, str(tmp_path), ["key"])
     table.merge(0, rows(a=1, b=1, c=1))
     with pytest.raises(PySparkException):
         table.merge(1, failing(rows(a=7)))
-    table.merge(1, rows(a=2), deletes=rows(b=0))
+    table.merge(1, rows(a=2), within=rows(a=0, b=0).select("key"))
     table.merge(0, rows(a=9))
     assert rows_of(table.read(), "key", "value") == [("a", 2), ("c", 1)]
-    table.sync(2, rows(c=3, d=3))
-    table.sync(3, rows(e=4), within=rows(d=0, e=0).select("key"))
+    table.replace(2, rows(c=3, d=3))
+    table.merge(3, rows(e=4), within=rows(d=0, e=0).select("key"))
     assert rows_of(table.read(), "key", "value") == [("c", 3), ("e", 4)]
     assert table.applied_batches() == [0, 1, 2, 3]
+
+
+def test_lookups_in_the_commit_log_do_not_grow_with_its_length(spark, tmp_path, monkeypatch):
+    touched, locate, matches = [], files._locate, files.matches_descending
+
+    def listed(*arguments):
+        touched.extend(found := list(matches(*arguments)))
+        return iter(found)
+
+    monkeypatch.setattr(files, "matches_descending", listed)
+    monkeypatch.setattr(files, "_locate", lambda _, path: touched.append(path) or locate(_, path))
+    log, costs = CommitLog(spark, str(tmp_path)), []
+    for batch in range(40):
+        touched.clear()
+        assert log.find(f"batch-{batch}") is None
+        log.commit(f"batch-{batch}", {}, batch=batch)
+        assert (log.find("batch-0").info, log.latest().info) == ({"batch": 0}, {"batch": batch})
+        costs.append(len(touched))
+    assert len(set(costs)) == 1
+    touched.clear()
+    assert CommitLog(spark, str(tmp_path)).latest().info == {"batch": 39} and len(touched) < 20

@@ -1,16 +1,20 @@
 """The streaming jobs batch by batch. Each delivery is handled by a newly started job."""
 
+import random
 from dataclasses import replace
+from datetime import date, timedelta
 from itertools import count
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from panelcast import CsvExports
+from panelcast import ClosedForm, CsvExports, Grain, prepare
 from panelcast.models.families import closed_form_family
+from panelcast.models.outcomes import Family
 from panelcast.operators.profile import series_fences
 from panelcast.sources.csv_exports import POSTINGS, QUARANTINE
+from panelcast.sources.keyed_table import KeyedTable
 from panelcast.streaming.alerts import OutlierAlerts
 from panelcast.streaming.csv_ingest import CsvIngest
 from panelcast.streaming.daily_totals import DailyTotals
@@ -19,6 +23,7 @@ from panelcast.streaming.forecast_refresh import ForecastRefresh
 from panelcast.streaming.inputs import billing_stream
 from panelcast.streaming.live_panel import LivePanel
 from tests.building import MONTHLY, charge_table, monthly_rows, panel_of, rows_of
+from tests.comparing import assert_same_rows
 
 NO_TOTAL = replace(MONTHLY, total_label=None)
 
@@ -96,11 +101,62 @@ def test_a_payment_counts_once_later_charges_cover_its_day(landing):
     assert panel() == [("2019-01-31", 1, 0), ("2019-02-28", 2, 0), ("2019-03-31", 7, 9)]
 
 
+def test_a_one_entity_batch_reads_and_writes_only_its_own_partitions(landing, monkeypatch):
+    def catch_up():
+        job = LivePanel(landing.streams, landing.state, MONTHLY)
+        job.catch_up()
+        return job
+
+    landing.receive([row for name in "ABCDEFGH" for row in monthly_rows(name, [1] * 6)])
+    assert len(catch_up().panel.sums.log.latest().info["parts"]) > 12
+    read, rows = set(), KeyedTable._rows
+
+    def recording(table, commit, parts):
+        read.update(parts if table.month_of else ())
+        return rows(table, commit, parts)
+
+    monkeypatch.setattr(KeyedTable, "_rows", recording)
+    landing.receive([("2019-03-09", "C", 10.0)])
+    job = catch_up()
+    (part,) = read
+    assert part.endswith("2019-03")
+    for table in ("sums", "members"):
+        written = landing.folder.glob(f"state/{table}/00000002*/rows/part=*")
+        assert [folder.name for folder in written] == [f"part={part}"]
+    march = job.read().where("ds = '2019-03-31' AND y > 1")
+    assert rows_of(march, "series_id", "y") == [("ALL", 18), ("C", 11)]
+
+
+def test_postings_in_any_order_give_the_weekly_panel_of_a_batch_run(spark, landing):
+    rng, sources = random.Random(4), {}
+    for table in ("charges", "payments"):
+        sources[table] = [
+            (str(date(2018, 11, 20) + timedelta(first + rng.randrange(130))), name, rng.random())
+            for name, first in (("A", 0), ("B", 60), ("ALL", 30), ("after a hole", 300))
+            for _ in range(9)
+        ]
+    spec = replace(MONTHLY, grain=Grain.WEEKLY, extra_columns=["total_payment"])
+    for batch in range(3):
+        for table, rows in sources.items():
+            landing.receive(rows[batch::3], table)
+        job = LivePanel(landing.streams, landing.state, spec, n_buckets=1)
+        job.catch_up()
+    tables = {table: spark.read.parquet(str(landing.folder / table)) for table in sources}
+    expected = prepare(tables, spec).panel.drop("dataset", "as_of")
+    assert_same_rows(job.read().toArrow(), expected.toArrow())
+
+
 def test_only_changed_series_are_refitted_and_stale_ones_are_withdrawn(landing):
+    class Recording(Family):
+        name, model = "recording", ClosedForm()
+
+        def run(self, series):
+            self.refitted = rows_of(series.frame, "series_id")
+            return closed_form_family().run(series)
+
     def deliver(rows):
-        job = landing.deliver(rows, ForecastRefresh, NO_TOTAL, closed_form_family())
-        refitted = job.fitted.log.latest().read("rows").where("NOT _deleted")
-        return rows_of(refitted, "series_id"), set(rows_of(job.read(), "series_id", "as_of"))
+        job = landing.deliver(rows, ForecastRefresh, NO_TOTAL, Recording())
+        return job.family.refitted, set(rows_of(job.read(), "series_id", "as_of"))
 
     september = {("A", "September-2019"), ("B", "September-2019")}
     both = monthly_rows("A", range(1, 10)) + monthly_rows("B", range(1, 10))
