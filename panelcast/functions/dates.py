@@ -1,8 +1,10 @@
 """Posting days, calendar periods and month arithmetic."""
 
+import re
+from collections.abc import Sequence
 from enum import StrEnum
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -13,8 +15,29 @@ from panelcast.functions.sql import column
 FIRST_YEAR = 1678
 LAST_YEAR = 2261
 
-_ISO_DAY = r"\A *\d{4}-\d\d-\d\d(?: (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)? *\z"
-_US_DAY = r"\A *(\d\d?)/(\d\d?)/(\d{4}) *\z"
+STANDARD_DATE_FORMATS = ("yyyy-MM-dd[ HH:mm:ss]", "M/d/yyyy")
+LENIENT_DATE_FORMATS = tuple(
+    f"{day}[{separator}HH:mm[:ss[.S]][XXX]]"
+    for day in ("yyyy-M-d", "yyyy/M/d", "yyyyMMdd", "M/d/yyyy", "d/M/yyyy", "d-MMM-yyyy")
+    for separator in " T"
+)
+
+_MONTHS = "jan feb mar apr may jun jul aug sep oct nov dec".split()
+_FIELD_PATTERNS = {
+    "yyyy": r"(?<year>\d{4})",
+    "MMM": f"(?<month>(?i:{'|'.join(_MONTHS)}))",
+    "MM": r"(?<month>\d\d)",
+    "M": r"(?<month>\d\d?)",
+    "dd": r"(?<day>\d\d)",
+    "d": r"(?<day>\d\d?)",
+    "HH": r"(?:[01]\d|2[0-3])",
+    "mm": r"[0-5]\d",
+    "ss": r"[0-5]\d",
+    "S": r"\d+",
+    "XXX": r"(?:Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)",
+    "[": "(?:",
+    "]": ")?",
+}
 
 
 class Grain(StrEnum):
@@ -64,21 +87,49 @@ class Grain(StrEnum):
         return 7 if self is Grain.WEEKLY else 1
 
 
-def with_day(frame: DataFrame, source: str, name: str) -> DataFrame:
+def with_day(
+    frame: DataFrame, source: str, name: str, formats: Sequence[str] = STANDARD_DATE_FORMATS
+) -> DataFrame:
     """Add the day of a date, timestamp or text column, or null if it has no plausible one.
 
-    Text must look like ``2021-03-07``, ``2021-03-07 14:47:09`` or ``3/7/2021``.
+    Text, without its outer spaces, takes the first of ``formats`` that gives a plausible day. A
+    format has ``yyyy``, a month ``M``, ``MM`` or ``MMM``, and a day ``d`` or ``dd``. It may have
+    ``HH``, ``mm``, ``ss``, decimals ``S`` and an offset ``XXX``, which never shift the day.
+    Brackets enclose what is optional, and all else stands for itself.
     """
     value = column(source)
     if isinstance(frame.schema[source].dataType, StringType):
-        reordered = F.regexp_replace(value, _US_DAY, "$3-$1-$2")
-        value = F.when(value.rlike(_ISO_DAY), value).when(value.rlike(_US_DAY), reordered)
+        days = [_day_in_format(value, text_format) for text_format in formats]
+    else:
+        days = [value.try_cast("date")]
     # As a generated column the day is parsed once; a plain one is parsed again by each filter.
-    parsed = frame.withColumn(name, F.explode(F.array(value.try_cast("date"))))
+    parsed = frame.withColumn(name, F.explode(F.array(F.coalesce(*days))))
     plausible = f"{name} >= DATE'{FIRST_YEAR}-01-01' AND {name} <= DATE'{LAST_YEAR}-12-31'"
     return parsed.withColumn(name, F.expr(f"if({plausible}, {name}, NULL)"))
 
 
+def date_pattern(text_format: str) -> str:
+    """The regular expression of a date format."""
+    fields = re.findall("|".join(map(re.escape, _FIELD_PATTERNS)) + "|.", text_format)
+    pattern = "".join(_FIELD_PATTERNS.get(field, re.escape(field)) for field in fields)
+    is_whole = all(pattern.count(f"<{part}>") == 1 for part in ("year", "month", "day"))
+    if not is_whole or fields.count("[") != fields.count("]"):
+        raise ValueError(f"{text_format!r} needs one year, month and day, and matching brackets")
+    return rf"\A *{pattern} *\z"
+
+
+def _day_in_format(text: Column, text_format: str) -> Column:
+    """Spark's own parsers would shift the day by an offset, and throw for every text that fails."""
+    pattern = date_pattern(text_format)
+    iso = F.regexp_replace(text, pattern, "${year}-${month}-${day}")
+    if "MMM" in text_format:
+        year, month, day = (F.split(iso, "-")[place] for place in range(3))
+        iso = F.concat_ws("-", year, F.array_position(F.lit(_MONTHS), F.lower(month)), day)
+    elif re.match(r"yyyy-MM?-dd?(\[?[ T]|$)", text_format):
+        iso = text
+    return F.when(text.rlike(pattern), iso.try_cast("date"))
+
+
 def month_label(day: str) -> str:
     """The English name of a day's month, like ``March-2021``."""
     return f"date_format({day}, 'MMMM-yyyy')"

@@ -1,7 +1,7 @@
 """The prepared panel: trimmed, gap-free series with their profile."""
 
 from abc import ABC, abstractmethod
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -18,6 +18,8 @@ from panelcast.operators.trimming import kept_sums, series_bounds, with_eligibil
 from panelcast.settings import EVERY, ForecastSpec, PanelSpec
 from panelcast.workspace import materialize
 
+_MONTH_COUNTS = ("months_missing", "n_months")
+
 
 def is_selected(selection: str) -> Column:
     """Whether a row's series is the one named, or any series for ``All``."""
@@ -65,6 +67,8 @@ class Prepared(Panel):
     spec: PanelSpec
     sums: DataFrame
     bounds: DataFrame
+    kept: DataFrame | None = None
+    """The trimmed sums of all series, once they are materialized."""
 
     @classmethod
     def from_sums(cls, sums: DataFrame, spec: PanelSpec) -> "Prepared":
@@ -73,6 +77,10 @@ class Prepared(Panel):
         bounds = with_eligibility(materialize(series_bounds(entity_spans, spec)), spec)
         return cls(spec, sums, bounds.withColumn("dataset", spec.dataset_name))
 
+    def materialized(self) -> "Prepared":
+        """The same, with one shuffle of the sums for both the panel and the summary."""
+        return replace(self, kept=materialize(self._all_kept))
+
     @property
     def roster(self) -> DataFrame:
         kept = self.bounds.where("end_date IS NOT NULL")
@@ -83,33 +91,35 @@ class Prepared(Panel):
 
     def periods(self, chosen: DataFrame) -> DataFrame:
         """The gap-free periods, in cents, of some rows of the roster."""
-        spec = self.spec
-        measures = measure_names(self.sums, spec.keys)
-        filled = fill_gaps(self._kept(chosen), spec.keys, spec.grain, measures)
-        return filled.select(*spec.saved_keys, "ds", *map(column, measures))
-
-    def panel_of(self, chosen: DataFrame) -> DataFrame:
-        """The rows of :attr:`panel` for some rows of the roster."""
-        values = in_dollars(self.periods(chosen))
-        return with_holiday_counts(values, self.spec.grain, self.spec.count_observed)
+        return self._filled(self._kept(chosen))
 
     @property
     def packed(self) -> DataFrame:
         """One row per series, with its dates, month counts and the array ``y_cents``."""
-        counts = ("months_missing", "n_months")
-        kept = self._kept(self.roster, *counts)
-        return pack_values(kept, [*self.spec.saved_keys, *counts], self.spec.grain, "y_cents")
+        described = [*self.spec.saved_keys, *_MONTH_COUNTS]
+        return pack_values(self._all_kept, described, self.spec.grain, "y_cents")
 
     @property
     def panel(self) -> DataFrame:
         """One row per series and period end ``ds``: ``y``, the extra measures, holiday counts."""
-        return self.panel_of(self.roster)
+        values = in_dollars(self._filled(self._all_kept))
+        return with_holiday_counts(values, self.spec.grain, self.spec.count_observed)
 
     @cached_property
     def summary(self) -> DataFrame:
         """One row per series: span, staleness, size, validity, negative periods and outliers."""
         return summarize(self.packed, self.spec)
 
+    @property
+    def _all_kept(self) -> DataFrame:
+        return self._kept(self.roster, *_MONTH_COUNTS) if self.kept is None else self.kept
+
+    def _filled(self, kept: DataFrame) -> DataFrame:
+        spec = self.spec
+        measures = measure_names(self.sums, spec.keys)
+        filled = fill_gaps(kept, spec.keys, spec.grain, measures)
+        return filled.select(*spec.saved_keys, "ds", *map(column, measures))
+
     def _kept(self, chosen: DataFrame, *columns: str) -> DataFrame:
         bounds = chosen.select(*self.spec.saved_keys, "start_date", "end_date", *columns)
         return kept_sums(self.sums, bounds, self.spec)

@@ -24,7 +24,7 @@ def judge_postings(source: DataFrame, spec: PanelSpec) -> DataFrame:
     status = f"""CASE WHEN {unnamed} THEN 'no_entity'
                       WHEN posting_day IS NULL THEN 'bad_date'
                       ELSE 'usable' END"""
-    dated = with_day(source, spec.date_column, "posting_day")
+    dated = with_day(source, spec.date_column, "posting_day", spec.date_formats)
     return dated.withColumn("posting_status", F.expr(status))
 
 
@@ -47,15 +47,15 @@ def usable_postings(source: DataFrame, spec: PanelSpec, *columns: Column | str)
 def target_cents(source: DataFrame, spec: PanelSpec) -> Column:
     """The value to forecast, as ``y_cents``."""
     data_type = _numeric_type(source, spec.value_column)
-    return to_cents(column(spec.value_column), data_type).alias("y_cents")
+    return to_cents(column(spec.value_column), data_type, spec.round_to_cents).alias("y_cents")
 
 
-def exact_measure(source: DataFrame, name: str) -> Column:
+def exact_measure(source: DataFrame, name: str, rounded: bool = True) -> Column:
     """A measure that sums exactly: counts stay as they are, amounts become cents."""
     data_type = _numeric_type(source, name)
     if isinstance(data_type, IntegralType) and not name.endswith(CENTS):
         return F.coalesce(column(name).cast("long"), F.lit(0)).alias(name)
-    return to_cents(column(name), data_type).alias(name + CENTS)
+    return to_cents(column(name), data_type, rounded).alias(name + CENTS)
 
 
 def source_measures(sources: Mapping[str, DataFrame], spec: PanelSpec) -> dict[str, list[Column]]:
@@ -70,13 +70,14 @@ def source_measures(sources: Mapping[str, DataFrame], spec: PanelSpec) -> dict[s
         holders = (n for n in (spec.target, *sources) if roles | {extra} <= set(sources[n].columns))
         if (holder := next(holders, None)) is None:
             raise ValueError(f"No source has {extra!r} together with {sorted(roles)}")
-        measures.setdefault(holder, []).append(exact_measure(sources[holder], extra))
+        measure = exact_measure(sources[holder], extra, spec.round_to_cents)
+        measures.setdefault(holder, []).append(measure)
     return measures
 
 
 def target_postings(source: DataFrame, spec: PanelSpec, *columns: Column | str) -> DataFrame:
     """The usable postings of a target that holds all the measures itself."""
-    extras = [exact_measure(source, name) for name in spec.extra_columns]
+    extras = [exact_measure(source, name, spec.round_to_cents) for name in spec.extra_columns]
     return usable_postings(source, spec, target_cents(source, spec), *extras, *columns)
 
 

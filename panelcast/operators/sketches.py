@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions.money import finite
@@ -44,7 +44,7 @@ def screen_postings(source: DataFrame, spec: PanelSpec) -> DataFrame:
 def estimate_series_counts(source: DataFrame, spec: PanelSpec, split_column: str) -> DataFrame:
     """Per month, about how many entities post, and how many series ``split_column`` would give.
 
-    The estimates have a standard error of 0.6%.
+    The estimates have a standard error of 0.6%, and depend only on the sets of keys.
     """
     split = column(split_column).cast("string")
     keys = {
@@ -56,14 +56,17 @@ def estimate_series_counts(source: DataFrame, spec: PanelSpec, split_column: str
         .groupBy(*spec.scope, F.last_day("day").alias("ds"))
         .agg(
             F.count("*").alias("n_rows"),
-            *(
-                F.hll_sketch_estimate(F.hll_sketch_agg(key, _HLL_LOG2_REGISTERS)).alias(name)
-                for name, key in keys.items()
-            ),
+            *(_distinct_estimate(key).alias(name) for name, key in keys.items()),
         )
     )
 
 
+def _distinct_estimate(key: Column) -> Column:
+    """An unmerged sketch estimates from the order of its input, which a union forgets."""
+    sketch = F.hll_sketch_agg(key, _HLL_LOG2_REGISTERS)
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+
+
 def _sketch_quartiles(rows: DataFrame, value: str, keys: Sequence[str]) -> DataFrame:
     quartiles = F.percentile_approx(value, list(QUARTILES.values()), _RANK_ACCURACY)
     return with_fences(

@@ -5,9 +5,11 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcast.functions.sql import exprs
 from panelcast.models.families import FamilyChoice, resolve_families, run_families
 from panelcast.models.outcomes import Forecast
 from panelcast.operators.panel import Panel
+from panelcast.operators.series import BACKTEST, REFIT
 from panelcast.settings import EVERY, ForecastSpec
 from panelcast.sources.commits import Commit
 from panelcast.sources.results import ResultStore
@@ -70,6 +72,14 @@ def forecast_handoff(
     return forecast_and_save(snapshot, ResultStore(spark, folder), models, selection, spec)
 
 
+def steps_with_status(predictions: DataFrame, *leading: str) -> DataFrame:
+    """The holdout and future rows of some predictions, each ``ok`` or ``failed``."""
+    return predictions.where("segment != 'fitted'").selectExpr(
+        *leading, "series_id", "model", "ds", "segment", "step", "y", "yhat", "ape",
+        "if(yhat IS NULL, 'failed', 'ok') AS status",
+    )
+
+
 def future_with_accuracy(saved: Commit) -> DataFrame:
     """The future forecasts of a saved run, each with its series' training and test error."""
     predictions, metrics = saved.read("predictions"), saved.read("metrics")
@@ -77,6 +87,31 @@ def future_with_accuracy(saved: Commit) -> DataFrame:
     return predictions.where("segment = 'future'").join(metrics.where("status = 'ok'"), keys)
 
 
+def member_steps(saved: Commit) -> DataFrame:
+    """For each holdout and future step of a saved ensemble, its members' details by rank."""
+    metrics, candidates = saved.read("metrics"), saved.read("candidates")
+    keys = [name for name in saved.read("predictions").columns if name in metrics.columns]
+    refits = candidates.where(F.col("stage") == REFIT).select(*keys, "rank", "future_yhat")
+    member = F.struct("rank", "candidate_id", "n_scored", "holdout_yhat", "future_yhat")
+    ensembles = (
+        candidates.where(F.col("stage") == BACKTEST)
+        .drop("future_yhat")
+        .join(refits, [*keys, "rank"])
+        .groupBy(keys)
+        .agg(F.sort_array(F.collect_list(member)).alias("members"))
+        .join(metrics.where("status = 'ok'").select(*keys, "member_ids"), keys)
+    )
+    own = "if(segment = 'future', members, slice(members, 1, array_size(member_ids)))"
+    paths = "if(segment = 'future', members.future_yhat, members.holdout_yhat)"
+    listed = exprs(
+        member_ids="members.candidate_id",
+        member_n_scored="transform(members.n_scored, n -> coalesce(n, 0))",
+        member_yhat=f"transform({paths}, path -> get(path, step - 1))",
+    )
+    steps = saved.read("predictions").where("segment != 'fitted'").join(ensembles, keys, "left")
+    return steps.withColumns(exprs(members=own)).withColumns(listed).drop("members")
+
+
 def family_report(saved: Commit) -> DataFrame:
     """The metrics of a saved run, with ``holdout_y``, ``holdout_yhat`` and ``future_yhat``."""
     predictions, metrics = saved.read("predictions"), saved.read("metrics")

@@ -4,7 +4,7 @@ import json
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.models.families import FamilyChoice, resolve_families, run_families
@@ -48,7 +48,9 @@ def forecast_resumably(
 
     saved = {commit.info["shard"]: commit for commit in shards.newest_first()}
     attempt = 1 + max((commit.info["attempt"] for commit in saved.values()), default=0)
-    shard_of_series = F.pmod(F.xxhash64(*snapshot.spec.keys), n_shards)
+    key_hash = _key_hash(snapshot)
+    cuts = next(iter(saved.values())).info["cuts"] if saved else _cuts(snapshot, spec, n_shards)
+    shard_of_series = F.size(F.filter(F.lit(cuts).cast("array<long>"), lambda cut: cut < key_hash))
     holidays = any(family.model.uses_holidays for family in families)
     for shard in sorted(set(range(n_shards)) - set(saved)):
         series_forecast = sum(commit.info["series_forecast"] for commit in saved.values())
@@ -61,6 +63,7 @@ def forecast_resumably(
             f"shard-{shard}",
             {name: rows.withColumn("attempt", F.lit(attempt)) for name, rows in tables.items()},
             shard=shard,
+            cuts=cuts,
             attempt=attempt,
             series_forecast=_count_forecast(result.metrics, snapshot),
         )
@@ -69,5 +72,19 @@ def forecast_resumably(
     return store.save_run(snapshot, EVERY, tables, label=run)
 
 
+def _key_hash(snapshot: Snapshot) -> Column:
+    """53 bits, because quantiles are worked out in doubles."""
+    return F.shiftright(F.xxhash64(*snapshot.spec.keys), 11)
+
+
+def _cuts(snapshot: Snapshot, spec: ForecastSpec, n_shards: int) -> list[int]:
+    """Quantiles of the key hash, which give each shard its share of the scorable series."""
+    series = snapshot.series(spec=spec)
+    shares = [shard / n_shards for shard in range(1, n_shards + 1)]
+    promising = series.frame.where(series.can_be_scored(burn_in=series.grain.seasons[0]))
+    quantiles = promising.agg(F.percentile_approx(_key_hash(snapshot), shares))
+    return (quantiles.first()[0] or [])[:-1]
+
+
 def _count_forecast(metrics: DataFrame, snapshot: Snapshot) -> int:
     return metrics.where("status = 'ok'").select(snapshot.spec.saved_keys).distinct().count()

@@ -6,14 +6,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.functions.dates import Grain
-from panelcast.models.estimated import Sarima, Tbats
+from panelcast.models.estimated import Sarima
 from panelcast.models.families import standard_families
+from panelcast.models.fitting import fit_candidates
 from panelcast.models.grids import ORDER_FIELDS, reduced_grid, tbats_grid
 from panelcast.models.outcomes import Family, Forecast
-from panelcast.models.single_fit import fit_candidates, fit_order_table, lowest_aic
+from panelcast.models.single_fit import fit_order_table, lowest_aic
+from panelcast.models.tbats import Tbats
 from panelcast.models.unit_roots import with_differencing_order, with_seasonal_differencing_order
 from panelcast.operators.holidays import HOLIDAY_CLASSES
-from panelcast.plans.forecasting import family_report, forecast_handoff, result_tables
+from panelcast.plans.forecasting import (
+    family_report,
+    forecast_and_save,
+    forecast_handoff,
+    member_steps,
+    result_tables,
+    steps_with_status,
+)
 from panelcast.queries.inputs import (
     CHARGES,
     handed_off_charges,
@@ -37,11 +46,16 @@ _MEMBER_COLUMNS = (
 
 def forecast_all_families(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Saved holdout and future forecasts of every eligible series by all five families."""
-    predictions = forecast_handoff(spark, handed_off_charges(spark, sf_dir)).read("predictions")
-    status = F.when(F.isnull("yhat"), "failed").otherwise("ok").alias("status")
-    return predictions.where("segment != 'fitted'").select(
-        "series_id", "model", "ds", "segment", "step", "y", "yhat", "ape", status
-    )
+    saved = forecast_handoff(spark, handed_off_charges(spark, sf_dir))
+    return steps_with_status(saved.read("predictions"))
+
+
+def weekly_all_families(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The same job by week, with seasons of 13, 26 and 52, and the members of each ensemble."""
+    folder = handed_off_charges(spark, sf_dir, replace(CHARGES, grain=Grain.WEEKLY))
+    members = ["member_ids", "member_n_scored", "member_yhat"]
+    steps = steps_with_status(member_steps(forecast_handoff(spark, folder)), *members)
+    return steps.select(*steps.columns[len(members) :], *members)
 
 
 def forecast_one_entity(
@@ -58,7 +72,8 @@ def forecast_one_entity(
 def forecast_reduced_grid(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A cheap trial of the holiday search on 48 orders, with each member's forecast."""
     family = replace(standard_families()["sarimax"], candidates=reduced_grid())
-    return _run_and_save(spark, sf_dir, family).member_predictions.select(
+    saved = forecast_and_save(prepared_billing(spark, sf_dir), new_result_store(spark), family)
+    return member_steps(saved).select(
         "series_id", "ds", "segment", "step", "y", "yhat", "ape", "member_ids", "member_yhat"
     )
 
@@ -77,8 +92,7 @@ def sarimax_search(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def tbats_search(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All sixteen TBATS settings per series, ranked, with future forecasts for the best six."""
-    family = replace(standard_families()["tbats"], keep_all_fitted=True)
-    result = _run_and_save(spark, sf_dir, family)
+    result = _run_and_save(spark, sf_dir, standard_families()["tbats"])
     keys = [*result.series.keys, "candidate_id"]
     refits = result.members.select(*keys, "future_yhat")
     return result.leaderboard.join(refits, keys, "left").select(
@@ -135,7 +149,7 @@ def tbats_fit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each series' TBATS model of lowest AIC: switches, parameters, final states and forecast."""
     series = prepared_billing(spark, sf_dir).series()
     best = lowest_aic(fit_candidates(series, Tbats(), tbats_grid()), series)
-    outcome = ("if(error IS NULL, 'ok', 'failed') AS status", "error")
+    outcome = ("if(error IS NULL, 'ok', 'failed') AS status", "error", "converged")
     model = ("params.*", "to_json(estimates) AS parameters", "states", "sigma2", "loglik", "aic")
     return best.selectExpr("series_id", "n_obs", *outcome, *model, "forecast AS yhat")
 

@@ -47,10 +47,10 @@ def prepared_orders(spark: SparkSession, sf_dir: str, spec: PanelSpec) -> Prepar
     return prepare({spec.target: read_table(spark, sf_dir, spec.target)}, spec)
 
 
-def handed_off_charges(spark: SparkSession, sf_dir: str) -> str:
-    """A new project folder that holds the monthly snapshot of the charges."""
+def handed_off_charges(spark: SparkSession, sf_dir: str, spec: PanelSpec = CHARGES) -> str:
+    """A new project folder that holds a snapshot of the charges, by default monthly."""
     folder = new_folder(spark, "project")
-    SnapshotStore(spark, folder).save_prepared(prepared_billing(spark, sf_dir), sf_dir)
+    SnapshotStore(spark, folder).save_prepared(prepared_billing(spark, sf_dir, spec), sf_dir)
     return folder
 
 

@@ -5,7 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.functions.dates import Grain, calendar_parts
+from panelcast.functions.dates import LENIENT_DATE_FORMATS, Grain, calendar_parts, with_day
 from panelcast.functions.money import in_dollars
 from panelcast.functions.sql import column, exprs
 from panelcast.operators.configs import judge_configs
@@ -29,6 +29,7 @@ from panelcast.queries.inputs import (
     CHARGES_AND_COUNTS,
     CHARGES_AND_SIDES,
     CUSTOMERS,
+    SUPPLIERS,
     billing_sources,
     exclusions,
     handed_off_charges,
@@ -114,6 +115,29 @@ def prepare_daily_panel(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _saved_panel(spark, sf_dir, Grain.DAILY)
 
 
+def prepare_mixed_dates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The saved monthly panel from dates in many spellings, and how many rows they recover."""
+    sources = billing_sources(spark, sf_dir)
+    extras = (*CHARGES_AND_SIDES.extra_columns, "n_recovered")
+    spec = replace(CHARGES, extra_columns=extras, date_formats=LENIENT_DATE_FORMATS)
+    strict = with_day(sources["charges"], spec.date_column, "standard_day")
+    sources["charges"] = strict.withColumn("n_recovered", F.isnull("standard_day").cast("int"))
+    store = SnapshotStore(spark, new_folder(spark, "project"))
+    saved = prepare_and_save(sources, spec, store, exclusions(spark, sf_dir), sf_dir)
+    return saved.read("panel").select("series_id", "ds", "y", *extras)
+
+
+def prepare_unrounded_measures(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The saved monthly tax and quantity per supplier and in total, summed without any rounding."""
+    tax = "l_extendedprice * (1 - l_discount) * l_tax"
+    measures = exprs(tax=tax, quantity="double(l_quantity)")
+    sources = {"lineitem": read_table(spark, sf_dir, "lineitem").withColumns(measures)}
+    spec = replace(SUPPLIERS, value_column="tax", extra_columns=("quantity",), round_to_cents=False)
+    store = SnapshotStore(spark, new_folder(spark, "project"))
+    saved = prepare_and_save(sources, spec, store, input_path=sf_dir)
+    return saved.read("panel").drop(*SLOT, *HOLIDAY_COLUMNS)
+
+
 def prepare_series_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Save and return each series' span, staleness, size, validity and outlier counts."""
     summary = prepared_billing(spark, sf_dir).summary

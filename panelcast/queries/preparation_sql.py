@@ -3,6 +3,7 @@
 from panelcast.queries.shared_sql import (
     CHARGE_POSTINGS,
     DAILY_SERIES,
+    INCLUDED_POSTINGS,
     MONTHLY_CHARGES,
     PERIOD_END,
     PROFILE,
@@ -14,6 +15,7 @@ from panelcast.queries.shared_sql import (
     holidays,
     order_postings,
     periods,
+    sources,
 )
 
 
@@ -28,14 +30,38 @@ def _dense(table: str, *counts: str) -> str:
         LEFT JOIN usable_{table} USING (entity, day) GROUP BY ALL)"""
 
 
-def _panel(grain: str) -> str:
-    return f"""
-    WITH {CHARGE_POSTINGS},
+_EXTRA_POSTINGS = f"""
     extra_postings AS (
         SELECT '' AS dataset, entity, day, 'charge_count' AS measure, charge_count AS amount
         FROM usable_charges
         UNION ALL SELECT '', entity, day, 'total_payment', amount FROM usable_payments
-        UNION ALL SELECT '', entity, day, 'visit_count', visit_count FROM usable_visits),
+        UNION ALL SELECT '', entity, day, 'visit_count', visit_count FROM usable_visits
+        UNION ALL SELECT '', entity, day, 'n_recovered', 1 FROM usable_charges
+        WHERE {day_of("posted_date")} IS NULL)"""
+
+
+def _lenient_day() -> str:
+    clock = r"([01]\d|2[0-3]):[0-5]\d"
+    time = rf"[T ]{clock}(:[0-5]\d(\.\d+)?)?(Z|[+-]{clock})?$"
+    text = f"regexp_replace(trim(posted_date, ' '), '{time}', '')"
+    forms = {
+        "%Y-%m-%d": r"\d{4}-\d\d?-\d\d?",
+        "%Y/%m/%d": r"\d{4}/\d\d?/\d\d?",
+        "%Y%m%d": r"\d{8}",
+        "%m/%d/%Y": r"\d\d?/\d\d?/\d{4}",
+        "%d/%m/%Y": r"\d\d?/\d\d?/\d{4}",
+        "%d-%b-%Y": r"\d\d?-[A-Za-z]{3}-\d{4}",
+    }
+    readings = ", ".join(
+        f"try_strptime(regexp_extract({text}, '^{shape}$'), '{form}')::DATE"
+        for form, shape in forms.items()
+    )
+    return f"list_filter([{readings}], lambda one: year(one) BETWEEN 1678 AND 2261)[1]"
+
+
+def _panel(grain: str) -> str:
+    return f"""
+    WITH {CHARGE_POSTINGS}, {_EXTRA_POSTINGS},
     {full_panel(PERIOD_END[grain])}
     SELECT * EXCLUDE (dataset, as_of, eligible) FROM panel"""
 
@@ -98,6 +124,26 @@ MONTHLY_PANEL = _panel("month")
 WEEKLY_PANEL = _panel("week")
 DAILY_PANEL = _panel("day")
 
+MIXED_DATE_PANEL = f"""
+    WITH {sources(_lenient_day())}, {INCLUDED_POSTINGS}, {_EXTRA_POSTINGS}, {full_panel()}
+    SELECT series_id, ds, y, charge_count, total_payment, visit_count,
+           coalesce(amount, 0) AS n_recovered
+    FROM panel LEFT JOIN (FROM extra_sums WHERE measure = 'n_recovered') USING (series_id, ds)"""
+
+UNROUNDED_PANEL = f"""
+    WITH postings AS (
+        SELECT '' AS dataset, 'ALL' AS label, l_suppkey::VARCHAR AS entity, l_shipdate::DATE AS day,
+               0 AS amount, l_extendedprice * (1 - l_discount) * l_tax AS tax, l_quantity
+        FROM lineitem WHERE l_suppkey IS NOT NULL AND year(l_shipdate) BETWEEN 1678 AND 2261),
+    {periods()},
+    kept AS (
+        SELECT series_id, last_day(day) AS ds, sum(tax) FILTER (isfinite(tax)) AS tax,
+               sum(l_quantity) FILTER (isfinite(l_quantity)) AS quantity
+        FROM (SELECT *, unnest([entity, label]) AS series_id FROM postings)
+        JOIN coverage USING (series_id) WHERE day BETWEEN start_date AND end_date GROUP BY ALL)
+    SELECT series_id, ds, coalesce(tax, 0) AS y, coalesce(quantity, 0) AS quantity
+    FROM periods LEFT JOIN kept USING (series_id, ds)"""
+
 SERIES_SUMMARY = f"WITH {MONTHLY_CHARGES}, {PROFILE} FROM summary"
 
 CUSTOMER_PANEL = f"""

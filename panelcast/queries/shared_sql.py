@@ -18,29 +18,37 @@ def day_of(text: str) -> str:
 
 
 def cents(amount: str) -> str:
-    return f"(CASE WHEN isfinite({amount}) THEN round({amount} * 100)::BIGINT ELSE 0 END)"
+    """The decimal spelling of an amount, rounded to cents."""
+    return f"coalesce(TRY_CAST(({amount})::VARCHAR AS DECIMAL(30, 2)) * 100, 0)::BIGINT"
 
 
-def _judged(table: str, amount: str) -> str:
+def _judged(table: str, amount: str, day: str) -> str:
     return f"""
     judged_{table} AS (
         SELECT *, billing_entity AS entity, {cents(amount)} AS amount,
-               {day_of("posted_date")} AS day,
+               {day} AS day,
                CASE WHEN coalesce(billing_entity, '') = '' THEN 'no_entity'
                     WHEN day IS NULL THEN 'bad_date' ELSE 'usable' END AS status
         FROM {table}),
     usable_{table} AS (FROM judged_{table} WHERE status = 'usable')"""
 
 
-SOURCES = f"""
-    {_judged("charges", "total_charge")},
-    {_judged("payments", "total_payment")},
-    {_judged("visits", "visit_count::DOUBLE")},
+def sources(day: str) -> str:
+    """The three billing tables, judged with the given expression for a row's day."""
+    return f"""
+    {_judged("charges", "total_charge", day)},
+    {_judged("payments", "total_payment", day)},
+    {_judged("visits", "visit_count::DOUBLE", day)},
     included_charges AS (FROM usable_charges ANTI JOIN excluded_entities USING (billing_entity))"""
 
-CHARGE_POSTINGS = f"""{SOURCES},
+
+SOURCES = sources(day_of("posted_date"))
+
+INCLUDED_POSTINGS = """
     postings AS (SELECT '' AS dataset, 'ALL' AS label, entity, day, amount FROM included_charges)"""
 
+CHARGE_POSTINGS = f"{SOURCES}, {INCLUDED_POSTINGS}"
+
 
 def order_postings(entity: str) -> str:
     return f"""

@@ -6,7 +6,7 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from panelcast.functions.dates import Grain
+from panelcast.functions.dates import STANDARD_DATE_FORMATS, Grain, date_pattern
 
 EVERY = "All"
 """Selects every eligible series, or every model family."""
@@ -36,6 +36,10 @@ class PanelSpec:
         count_observed: Whether the weekday standing in for a weekend holiday is counted.
         name: The dataset under which snapshots and results are saved. By default that is the
             value of the scope columns or, without any, the total's label.
+        date_formats: The spellings of dates in text, in order of preference. See
+            :func:`~panelcast.functions.dates.with_day`.
+        round_to_cents: Whether fractional measures are money, which is rounded row by row and
+            summed exactly. Otherwise they are summed as they are, however small.
     """
 
     target: str = "charges"
@@ -54,11 +58,15 @@ class PanelSpec:
     min_months: int = 9
     count_observed: bool = True
     name: str | None = None
+    date_formats: tuple[str, ...] = STANDARD_DATE_FORMATS
+    round_to_cents: bool = True
 
     def __post_init__(self):
         object.__setattr__(self, "grain", Grain(self.grain))
-        for name in ("extra_columns", "split_columns", "scope", "excluded"):
+        for name in ("extra_columns", "split_columns", "scope", "excluded", "date_formats"):
             object.__setattr__(self, name, tuple(getattr(self, name)))
+        if not [date_pattern(text_format) for text_format in self.date_formats]:
+            raise ValueError("There must be at least one date format")
         carried = (*self.extra_columns, *self.split_columns, *self.scope)
         roles = [self.date_column, self.entity_column, self.value_column, *carried]
         if repeated := {name for name in roles if roles.count(name) > 1}:

@@ -4,27 +4,30 @@ Files are read as splittable text, so a large one is shared among many tasks. A
 each file's header, and a second one reads each line by the header of its file.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelcast.functions.csv_fields import split_fields
-from panelcast.functions.dates import with_day
+from panelcast.functions.csv_fields import NUMBER, is_number, split_fields
+from panelcast.functions.dates import STANDARD_DATE_FORMATS, with_day
 from panelcast.functions.sql import column, exprs, named, quoted
 from panelcast.operators.joins import join_group_facts
 from panelcast.settings import PanelSpec
 from panelcast.sources import files
-from panelcast.sources.commits import Commit, CommitLog
+from panelcast.sources.commits import Commit, CommitLog, read_across
+from panelcast.workspace import materialize_measuring
 
 POSTINGS = "postings"
 QUARANTINE = "quarantine"
 
+_LINES = "lines"
+_BYTE_ORDER_MARK_SIZE = 3
 _FILE_COLUMNS = ("file_path", "dataset", "stem", "stem_folder")
 _FITS_HEADER = "(array_size(fields) = array_size(names)) <=> true"
 _COUNT = r"-?\d{1,12}"
 _AMOUNT = r"-?\d{1,12}(?:\.\d\d?)?"
-_ANY_NUMBER = r"\A-?\d++(?:\.\d++)?\z"
 
 
 @dataclass(frozen=True)
@@ -32,9 +35,11 @@ class CsvExports:
     """The ``.csv`` files anywhere under ``root``, and the columns to take from them.
 
     Attributes:
-        amounts: Measures with up to two decimals.
+        amounts: Measures with up to two decimals or, unless ``in_cents``, with any number.
         counts: Whole-number measures.
-        url_encoded_names: File and folder names on disk are percent-encoded.
+        url_encoded_names: File and folder names on disk are percent-encoded. A name that would be
+            too long goes on inside a folder whose name ends with ``@``.
+        keep_fields: Also keep ``fields``, a map of the texts in all other columns than the roles.
     """
 
     spark: SparkSession
@@ -43,7 +48,10 @@ class CsvExports:
     entity_column: str = "billing_entity"
     amounts: tuple[str, ...] = ("total_charge", "total_payment")
     counts: tuple[str, ...] = ("charge_count", "payment_count", "visit_count")
+    date_formats: tuple[str, ...] = STANDARD_DATE_FORMATS
+    in_cents: bool = True
     url_encoded_names: bool = False
+    keep_fields: bool = False
 
     @classmethod
     def for_spec(cls, spark: SparkSession, root: str, spec: PanelSpec) -> "CsvExports":
@@ -51,36 +59,34 @@ class CsvExports:
         measures = (spec.value_column, *spec.extra_columns)
         counts = tuple(name for name in measures if name in cls.counts)
         amounts = tuple(name for name in measures if name not in counts)
-        return cls(spark, root, spec.date_column, spec.entity_column, amounts, counts)
+        roles = (spec.date_column, spec.entity_column)
+        return cls(spark, root, *roles, amounts, counts, spec.date_formats, spec.round_to_cents)
 
     def lines(self, streaming: bool = False) -> DataFrame:
-        """The non-empty lines of all files. LF or CRLF always ends a line, even inside quotes."""
+        """The pieces between the line feeds of all files. One ends a line even inside quotes."""
         reader = self.spark.readStream if streaming else self.spark.read
         raw = reader.text(self.root, lineSep="\n", pathGlobFilter="*.csv", recursiveFileLookup=True)
-        line = F.col("value")
-        text = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-        return raw.where(~line.isin("", "\r")).select(
-            F.col("_metadata.file_path").alias("uri"),
-            F.col("_metadata.file_block_start").alias("block_start"),
-            text.alias("text"),
+        return raw.selectExpr(
+            "_metadata.file_path AS uri",
+            "_metadata.file_block_start AS block_start",
+            "_metadata.file_size",
+            "value",
         )
 
     def ingest(self, lines: DataFrame, log: CommitLog, label: str) -> Commit:
         """Save usable lines as typed ``postings``, by file stem, and the rest as ``quarantine``.
 
         A rejected line keeps its file, its text and its ``status``, the first of ``bad_header``,
-        ``malformed``, ``no_entity``, ``bad_date`` and ``bad_number``.
+        ``malformed``, ``no_entity``, ``bad_date`` and ``bad_number``. Both tables are partitions
+        of one write; :func:`ingested` reads them.
         """
-        judged = self._judge(self._with_headers(lines)).persist()
-        try:
-            return log.commit(label, _split(judged), {POSTINGS: ["stem_folder"]})
-        finally:
-            judged.unpersist()
+        judged = self._judge(self._with_headers(lines))
+        return log.commit(label, {_LINES: judged}, {_LINES: ["table", "stem_folder"]})
 
     def empty_table(self, name: str) -> DataFrame:
         """The ``postings`` or the ``quarantine`` before any file has arrived."""
         judged = self._judge(self._with_headers(self.lines().limit(0)))
-        return _split(judged)[name].drop("stem_folder")
+        return _table(judged.drop("table", "stem_folder"), name)
 
     def infer_schemas(self) -> DataFrame:
         """Per file and header field, the type that its values allow, and how many are text."""
@@ -88,7 +94,7 @@ class CsvExports:
         tests = {
             "n_values": field != "",
             "n_empty": field == "",
-            "n_text": (field != "") & ~field.rlike(_ANY_NUMBER),
+            "n_text": (field != "") & ~is_number(field),
             "n_points": field.contains("."),
         }
         # The header is counted like any line and then taken off once, so that its repeats count.
@@ -123,17 +129,15 @@ class CsvExports:
     def _relative_path(self, uri: Column) -> Column:
         above = rf"\A[^/]*(?://[^/]*)?(?:/[^/]+){{{files.depth(self.spark, self.root)}}}/"
         path = _percent_decode(F.regexp_replace(uri, above, ""))
-        return _percent_decode(path) if self.url_encoded_names else path
+        return _percent_decode(F.replace(path, F.lit("@/"))) if self.url_encoded_names else path
 
     def _with_headers(self, lines: DataFrame) -> DataFrame:
-        """Add to each line what is worked out once per file: its names and its header's layout."""
+        """The ``text`` of each non-empty line, with its file's names and its header's layout."""
         names = F.col("names")
         positions = [F.array_position(names, name).cast("int") for name in self._wanted]
         is_unique = F.array_size(F.array_distinct(names)) == F.array_size(names)
-        headers = (
-            lines.withColumn("order", F.struct("block_start", F.monotonically_increasing_id()))
-            .groupBy("uri")
-            .agg(F.min_by("text", "order").alias("header"), F.count("*").alias("n_lines"))
+        headers, (n_open_ends,) = materialize_measuring(
+            first_and_last_lines(lines)
             .withColumn("names", split_fields(F.col("header")))
             .withColumn("file_path", self._relative_path(F.col("uri")))
             .withColumn("stem", F.regexp_extract("file_path", r"([^/]*)\.csv\z", 1))
@@ -144,31 +148,99 @@ class CsvExports:
                     "positions": F.array(*positions),
                     "header_ok": (is_unique & (F.least(*positions[:2]) > 0)).eqNullSafe(True),
                 }
-            )
+            ),
+            F.count("open_end"),
         )
-        joined = join_group_facts(lines, headers, ["uri"], "n_lines")
-        return joined.withColumn("is_header", F.col("text") == F.col("header"))
+        joined = join_group_facts(lines.select("uri", "value"), headers, ["uri"], "file_size")
+        texts = joined.withColumn("text", _without_return(F.col("value")))
+        if n_open_ends:
+            is_like_end = F.col("value").eqNullSafe(F.col("open_end"))
+            is_end = F.row_number().over(Window.partitionBy("uri").orderBy("value")) == 1
+            ends = texts.where(is_like_end).withColumn(
+                "text", F.when(is_end, F.col("value")).otherwise(F.col("text"))
+            )
+            texts = texts.where(~is_like_end).unionByName(ends)
+        return texts.where("text != ''").withColumn("is_header", F.col("text") == F.col("header"))
 
     def _judge(self, lines: DataFrame) -> DataFrame:
         """Add each line's ``status``, and read its day and measures."""
         fields = {name: f"get(fields, positions[{i}] - 1)" for i, name in enumerate(self._wanted)}
+        others = F.map_filter(
+            F.expr(f"if(header_ok AND {_FITS_HEADER}, map_from_arrays(names, fields), NULL)"),
+            lambda name, text: (text != "") & ~name.isin(self.date_column, self.entity_column),
+        )
         texts = lines.withColumn("fields", split_fields(F.col("text"))).select(
-            *_FILE_COLUMNS, "text", "is_header", "header_ok", *named(fits=_FITS_HEADER, **fields)
+            *_FILE_COLUMNS,
+            "text",
+            "is_header",
+            "header_ok",
+            *named(fits=_FITS_HEADER, **fields),
+            others.alias("fields"),
         )
+        amount = _AMOUNT if self.in_cents else NUMBER
         status = (
             F.when(~F.col("header_ok"), "bad_header")
             .when(~F.col("fits"), "malformed")
             .when(column(self.entity_column) == "", "no_entity")
             .when(F.isnull("ds"), "bad_date")
-            .when(_all_match(self.amounts, _AMOUNT) & _all_match(self.counts, _COUNT), "ok")
+            .when(_all_match(self.amounts, amount) & _all_match(self.counts, _COUNT), "ok")
             .otherwise("bad_number")
         )
         kinds = dict.fromkeys(self.amounts, "double") | dict.fromkeys(self.counts, "bigint")
         numbers = {name: f"try_cast({quoted(name)} AS {kind})" for name, kind in kinds.items()}
-        judged = with_day(texts, self.date_column, "ds").withColumn("status", status)
-        values = named(**numbers, text="if(status = 'ok', NULL, text)")
-        entity = column(self.entity_column)
-        return judged.select(*_FILE_COLUMNS, "status", "is_header", entity, "ds", *values)
+        dated = with_day(texts, self.date_column, "ds", self.date_formats)
+        judged = dated.withColumn("status", status)
+        values = named(
+            **numbers,
+            text="if(status = 'ok', NULL, text)",
+            table=f"if(status = 'ok', '{POSTINGS}', '{QUARANTINE}')",
+        )
+        roles = (column(self.entity_column), "ds", *["fields"] * self.keep_fields)
+        return judged.select(*_FILE_COLUMNS, "status", "is_header", *roles, *values).withColumn(
+            "stem_folder", F.expr("if(status = 'ok', stem_folder, 'any')")
+        )
+
+
+def ingested(commits: Sequence[Commit], name: str) -> DataFrame:
+    """The ``postings`` or the ``quarantine`` that :meth:`CsvExports.ingest` has saved."""
+    folder = f"table={name}"
+    holders = [c for c in commits if files.exists(c.spark, f"{c.path}/{_LINES}/{folder}")]
+    lines = read_across(holders, _LINES, folder) if holders else commits[0].read(_LINES).limit(0)
+    return _table(lines, name)
+
+
+def first_and_last_lines(lines: DataFrame) -> DataFrame:
+    """Per file, its ``header``, and its last line as ``open_end`` if that ends in CR without LF.
+
+    Each split is reduced to one row where it is read. Gathering its one file size as a set makes
+    Spark do that in a hash table, where text values alone would have it sort all lines first.
+    """
+    splits = (
+        lines.withColumn("order", F.monotonically_increasing_id())
+        .withColumn("is_filled", ~F.col("value").isin("", "\r"))
+        .groupBy("uri", "block_start")
+        .agg(
+            *named(
+                first="min_by(value, if(is_filled, order, NULL))",
+                last="max_by(value, order)",
+                n_filled="count_if(is_filled)",
+                n_bytes="sum(octet_length(value) + 1)",
+                file_size="collect_set(file_size)[0]",
+            )
+        )
+    )
+    whole = splits.groupBy("uri", "file_size").agg(
+        *named(
+            first="min_by(first, if(n_filled > 0, block_start, NULL))",
+            last="max_by(last, block_start)",
+            n_filled="sum(n_filled)",
+            lacks_feed=f"sum(n_bytes) - 1 IN (file_size, file_size - {_BYTE_ORDER_MARK_SIZE})",
+        )
+    )
+    open_end = F.when(F.col("lacks_feed") & F.col("last").endswith("\r"), F.col("last"))
+    is_only_line = F.col("n_filled") == (F.col("last") != "\r").cast("int")
+    header = F.coalesce(F.when(is_only_line, open_end), _without_return(F.col("first")))
+    return whole.select("uri", "file_size", header.alias("header"), open_end.alias("open_end"))
 
 
 def read_csv_sources(spark: SparkSession, folder: str, spec: PanelSpec) -> dict[str, DataFrame]:
@@ -201,9 +273,14 @@ def _percent_decode(text: Column) -> Column:
     return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
 
-def _split(judged: DataFrame) -> dict[str, DataFrame]:
-    postings = judged.where("status = 'ok'").drop("is_header", "text")
-    return {POSTINGS: postings, QUARANTINE: _rejected_lines(judged)}
+def _without_return(line: Column) -> Column:
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+
+
+def _table(judged: DataFrame, name: str) -> DataFrame:
+    if name == POSTINGS:
+        return judged.where("status = 'ok'").drop("is_header", "text")
+    return _rejected_lines(judged)
 
 
 def _rejected_lines(judged: DataFrame) -> DataFrame:

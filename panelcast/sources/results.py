@@ -29,19 +29,32 @@ class ResultStore(SlotStore):
         or ``all_failed``.
         """
         selected = is_selected(selection)
-        tallies = [
-            panel.roster.select("dataset", "as_of", selected.alias("selected"), "eligible"),
-            tables["metrics"].select("dataset", "as_of", "status"),
-        ]
+        labelled = {name: tables[name].withColumn("selection", F.lit(selection)) for name in tables}
+        roster = panel.roster.withColumns({"selection": F.lit(selection), "selected": selected})
+        return self.save(self._records(roster, labelled["metrics"]), labelled, label=label)
+
+    def save_selections(
+        self, tables: Mapping[str, DataFrame], attachments: Mapping[str, DataFrame]
+    ) -> Commit:
+        """Save the tables of many runs at once. Each row has its ``selection``."""
+        series = tables["metrics"].select(*self.slot, "series_id").distinct()
+        roster = series.withColumns({"selected": F.lit(True), "eligible": F.lit(True)})
+        return self.save(self._records(roster, tables["metrics"]), tables, attachments)
+
+    def _records(self, roster: DataFrame, metrics: DataFrame) -> DataFrame:
         status = (
             F.when(F.col("n_selected") == 0, "unknown_series")
             .when(F.col("n_eligible") == 0, "not_eligible")
             .when(F.col("n_failed") == F.col("n_rows"), "all_failed")
             .otherwise("ok")
         )
-        records = (
+        tallies = [
+            roster.select(*self.slot, "selected", "eligible"),
+            metrics.select(*self.slot, "status"),
+        ]
+        return (
             stack(tallies)
-            .groupBy("dataset", F.lit(selection).alias("selection"), "as_of")
+            .groupBy(*self.slot)
             .agg(
                 F.count_if("selected").alias("n_selected"),
                 F.count_if(F.col("selected") & F.col("eligible")).alias("n_eligible"),
@@ -50,5 +63,3 @@ class ResultStore(SlotStore):
             )
             .withColumns({"status": status, "saved_at": F.current_timestamp()})
         )
-        labelled = {name: tables[name].withColumn("selection", F.lit(selection)) for name in tables}
-        return self.save(records, labelled, label=label)

@@ -58,10 +58,11 @@ class SnapshotStore(SlotStore):
         input_path: str | None = None,
         attachments: Mapping[str, DataFrame] | None = None,
         label: str = "run",
+        more_tables: Mapping[str, DataFrame] | None = None,
         **info: Any,
     ) -> Commit:
         """Save the panel, the summary and any attachments, and with them the hand-off records."""
-        spec = prepared.spec
+        spec, prepared = prepared.spec, prepared.materialized()
         n_periods = F.expr(spec.grain.distance("start_date", "end_date")) + 1
         records = prepared.roster.groupBy(*SLOT).agg(
             F.max("end_date").alias("end_date"),
@@ -73,7 +74,7 @@ class SnapshotStore(SlotStore):
         )
         return self.save(
             records,
-            {"panel": prepared.panel, "summary": prepared.summary},
+            {"panel": prepared.panel, "summary": prepared.summary, **(more_tables or {})},
             attachments=attachments,
             label=label,
             settings=spec.to_json(),

@@ -8,8 +8,8 @@ from panelcast.functions.money import in_dollars
 from panelcast.functions.sql import column
 from panelcast.operators.densify import stack
 from panelcast.operators.postings import exact_measure, measure_names, sum_each
-from panelcast.sources.commits import CommitLog, read_across
-from panelcast.sources.csv_exports import POSTINGS, QUARANTINE, CsvExports
+from panelcast.sources.commits import CommitLog
+from panelcast.sources.csv_exports import POSTINGS, QUARANTINE, CsvExports, ingested
 from panelcast.streaming.job import StreamJob
 
 
@@ -31,7 +31,7 @@ class CsvIngest(StreamJob):
     def table(self, name: str) -> DataFrame:
         """All ``postings`` or all of the ``quarantine`` so far."""
         commits = list(self.log.newest_first())
-        return read_across(commits, name) if commits else self.exports.empty_table(name)
+        return ingested(commits, name) if commits else self.exports.empty_table(name)
 
     def read(self) -> DataFrame:
         """Per file and status, the number of lines; for usable lines also their days and sums."""

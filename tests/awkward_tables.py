@@ -1,9 +1,11 @@
 """Tables with edge cases. Every added row, name and broken file here is made up for the tests."""
 
+from collections import Counter
 from datetime import date, datetime
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
 TABLES = (
@@ -16,7 +18,9 @@ _RECEIVED = datetime(2023, 12, 2)
 _ODD_DATES = (
     "2021-02-29", "2020-02-29", "2021-3-07", "2021-03-07T10:00:00", "2021-03-07 10:61:00",
     "2021-03-07\n", "\t2021-03-07", "  03/07/2021 ", "13/1/2021", "1/1/21", "1677-12-31",
-    "2262-01-01", "２０２１-03-07", "2021-03-07 23:59:59", "+2021-03-07",
+    "2262-01-01", "２０２１-03-07", "2021-03-07 23:59:59", "+2021-03-07", "2020/4/1 08:15",
+    "20200502T23:59:59.123456789-11:00", "7-jUN-2020 00:00Z", "31/7/2020", "7-Jum-2020",
+    "2020-8-1T24:00", "2020-8-1Z", "2020-8-1  10:00", "2020-8-1T10:00.5", "2020081",
 )
 
 
@@ -27,6 +31,17 @@ def write_empty_tables(source: str, folder: Path) -> str:
     return str(folder)
 
 
+def write_few_entities(source: str, folder: Path, n_entities: int = 2) -> str:
+    """The tables with the charges of only the busiest entities, for the costliest jobs."""
+    for name in TABLES:
+        table = pq.read_table(f"{source}/{name}.parquet")
+        if name == "charges":
+            busiest = Counter(table["billing_entity"].to_pylist()).most_common(n_entities)
+            table = table.filter(pc.field("billing_entity").isin(list(dict(busiest))))
+        pq.write_table(table, folder / f"{name}.parquet")
+    return str(folder)
+
+
 def write_awkward_tables(source: str, folder: Path) -> str:
     additions = _additions()
     for name in TABLES:
@@ -62,6 +77,21 @@ def _additions() -> dict[str, list[tuple]]:
         "Twin/visits.csv": _csv(header, "Other", range(20)),
         "Twin/other.csv": _csv(header, "Stray", range(40)),
         "Twin/CHARGES.CSV": _csv(header, "Shouting", range(40)),
+        "Twin/meter readings.csv": "\n".join(
+            [
+                "note,posted_date,billing_entity,kWh,blank,,total_charge",
+                "5,2020-03-02,Other,0.1,,1,", "x,2020-03-03,Other,0.2,,,",
+                ",2020-03-04,Other,-0.3,,,",
+                ",2020-04-04,Other,0.0000000000000004,,,2", ",2020-04-04,Nobody,7,,,",
+                ",never,Other,text,,,",
+            ]
+        ),
+        f"{'é' * 50}/charges.csv": _csv(header, "Far", range(14)),
+        "/gaps//in/the name//charges.csv": _csv(header, "Gap", range(14)),
+        "Returns/charges.csv": f"{header}\r\n2020-01-01,A,1\r\n2020-01-01,A,1\r",
+        "Returns/payments.csv": f"\ufeff{header}\n2020-01-01,A,1\n\r",
+        "Returns/visits.csv": f"\n{header}\r",
+        "Returns/closed.csv": f"\ufeff{header}\r\n2020-01-01,A,1\r\n",
         "Brief/charges.csv": _csv(header, "Brief", range(1)),
         "Broken/charges.csv": f'"{header}\n2020-01-01,A,1\n"{header}',
         "Broken/payments.csv": "posted_date,billing_entity,x,x\n2020-01-01,A,1,2\n",
@@ -89,7 +119,7 @@ def _additions() -> dict[str, list[tuple]]:
             *_monthly("Zero", [0, None, float("nan"), float("inf")] * 5),
             *_monthly("Line", [100.1 + 0.7 * month for month in range(50)]),
             *_monthly("Cycle", [5.5, -2.25, 9] * 13),
-            *_monthly("Halves", [0.125, -0.125, 0.375, 2.5, -0.004, 7, 8, 9, 10]),
+            *_monthly("Halves", [0.125, -0.125, 0.375, 2.5, -0.004, 1.005, -0.285, 2.675, 10]),
             *_monthly(LONG_NAME, [month**2 for month in range(16)]),
             *(_charge(day, "Dates", 1.0) for day in _ODD_DATES),
             *(_charge(day, "Alone in its year", 3.0) for day in ("2014-03-02", "2014-03-20")),

@@ -4,8 +4,10 @@ import math
 
 import numpy as np
 
+from panelcast.operators.sketches import estimate_series_counts
 from panelcast.queries import preparation_sql, quality
 from panelcast.queries.shared_sql import SOURCES
+from tests.building import MONTHLY
 from tests.comparing import run_sql
 
 
@@ -57,3 +59,18 @@ def test_series_counts_are_close(spark, awkward_tables):
     for row in rows:
         for name in ("n_entities", "n_department_series"):
             assert abs(row[name] - exact[row.ds][name]) <= max(2, 0.05 * exact[row.ds][name])
+
+
+def test_repeating_rows_changes_neither_estimate(spark):
+    sizes = "array(5, 2000, 3072, 3073, 3500, 20000, 150000)"
+    once = (
+        spark.range(1, numPartitions=1)
+        .selectExpr(f"posexplode({sizes})")
+        .selectExpr("make_date(2020, pos + 1, 1) AS posted_date", "explode(sequence(1, col)) AS n")
+        .selectExpr("posted_date", "string(n div 2) AS billing_entity", "n % 2 AS department")
+    )
+
+    def estimates(rows):
+        return sorted(estimate_series_counts(rows, MONTHLY, "department").drop("n_rows").collect())
+
+    assert estimates(once) == estimates(once.union(once)) == estimates(once.repartition(9))

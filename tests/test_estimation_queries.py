@@ -1,17 +1,30 @@
 """The fitted families on whole tables, checked against dense Gaussian calculations."""
 
+import json
 import math
 from collections import defaultdict
+from datetime import timedelta
 from functools import cache
 from itertools import product
 
 import numpy as np
 import pytest
 
-from panelcast.queries import backtests_sql, estimation
+from panelcast import FitTask, Sarima
+from panelcast.queries import backtests_sql, estimation, planning, reports, reports_sql
 from panelcast.queries.shared_sql import CHARGE_POSTINGS, PERIOD_END, holidays, periods
+from tests.awkward_tables import write_few_entities
 from tests.comparing import run_sql
-from tests.dense_gaussian import Order, best_nudge, dickey_fuller_order, evaluate, is_allowed, mape
+from tests.dense_gaussian import (
+    Order,
+    best_nudge,
+    dickey_fuller_order,
+    evaluate,
+    is_allowed,
+    mape,
+    seasonal_unit_root_test,
+)
+from tests.plain_tbats import PlainTbats
 
 RANGES = (range(4), range(2), range(4), range(3), range(2), range(3), (3, 6, 12))
 GRID = [Order(*order) for order in product(*RANGES)]
@@ -28,6 +41,11 @@ def rows_of(spark, tables):
     return cache(lambda query: query(spark, tables).collect())
 
 
+@pytest.fixture(scope="module")
+def few_entities(small_tables, tmp_path_factory):
+    return write_few_entities(small_tables, tmp_path_factory.mktemp("few"))
+
+
 @cache
 def eligible_series(tables: str, grain: str = "month") -> dict[str, tuple[np.ndarray, np.ndarray]]:
     """Each series' values, and its holiday counts through three more periods."""
@@ -136,10 +154,16 @@ def test_grid_winners_follow_from_their_estimates_and_beat_closed_forms(rows_of,
         y, counts = eligible_series(tables)[name]
         assert len(rows) == 6
         assert_in_rank_order(rows)
-        for row in rows:
+        tasks = [FitTask(y, counts[:, :n_effects], GRID[r.candidate_id]._asdict(), 3) for r in rows]
+        for row, refit in zip(rows, Sarima().kernel()(tasks)):
             order = GRID[row.candidate_id]
+            future = evaluate(y, order, refit.coefficients, counts if n_effects else None)
+            assert_close(row.future_yhat, future.forecast, y)
             exact = evaluate(y[:-3], order, row.coefficients, counts if n_effects else None)
-            assert is_allowed(order, row.coefficients) and len(row.future_yhat) == 3
+            assert is_allowed(order, row.coefficients)
+            if row.rank == 1 and row.aic is not None:
+                regressors = counts if n_effects else None
+                assert best_nudge(y[:-3], order, np.array(row.coefficients), regressors) <= 0.05
             assert row.holdout_y == list(y[-3:])
             assert_close(row.holdout_yhat, exact.forecast, y)
             assert_scores(row, y, exact.fitted[order.s * (1 - order.sd) :])
@@ -190,6 +214,9 @@ def test_seasonal_differencing_follows_the_statistic(rows_of, tables):
         assert row.sd == (row.statistic is not None and row.statistic >= row.critical_value)
         assert row.sd == chosen[row.series_id, row.stage]
         assert row.n_obs >= 36 or row.statistic is None
+        if row.statistic is not None and row.series_id in long_and_positive(tables):
+            y = long_and_positive(tables)[row.series_id][: row.n_obs]
+            assert (row.statistic, row.n_lags) == pytest.approx(seasonal_unit_root_test(y))
 
 
 def test_holiday_effects_are_minimum_norm_least_squares(rows_of, tables):
@@ -231,10 +258,18 @@ def test_tbats_scores_follow_from_its_predictions(rows_of, tables):
     assert np.mean(wins) >= 0.5
 
 
-def test_every_series_gets_a_tbats_model(rows_of, tables):
+def test_a_plain_recursion_reproduces_every_tbats_model(rows_of, tables):
     rows = rows_of(estimation.tbats_fit)
     assert sorted(row.series_id for row in rows) == sorted(eligible_series(tables))
     assert all(row.status == "ok" and np.isfinite([*row.yhat, *row.states]).all() for row in rows)
+    for row in rows:
+        y = eligible_series(tables)[row.series_id][0]
+        with np.errstate(divide="ignore"):
+            aic, states, forecast = PlainTbats(json.loads(row.parameters), (3, 12)).fit(y, 3)
+        assert_close(row.yhat, forecast, y)
+        if row.aic is not None:
+            assert row.aic == pytest.approx(aic, abs=0.01)
+            assert_close(row.states[:4], states[:4], states)
 
 
 def test_reduced_grid_averages_its_members(rows_of, tables):
@@ -268,3 +303,57 @@ def test_one_entity_gets_the_forecasts_of_the_full_run(rows_of, tables):
         assert row.seconds > 0 and row.train_params and row.refit_params
         steps = sorted((step.ds, step.yhat) for step in full_run if step.model == row.model)
         assert row.holdout_yhat + row.future_yhat == [yhat for _, yhat in steps]
+
+
+def test_weekly_families_average_their_members_and_beat_twice_the_naive_error(spark, few_entities):
+    series = eligible_series(few_entities, "week")
+    rows = estimation.weekly_all_families(spark, few_entities).collect()
+    assert len(rows) == 30 * len(series) and {row.status for row in rows} == {"ok"}
+    for row in rows:
+        y = series[row.series_id][0]
+        assert row.ds.isoweekday() == 7
+        if row.model.startswith("auto"):
+            assert row.member_ids is row.member_n_scored is row.member_yhat is None
+            continue
+        assert len(row.member_ids) == (4 if (row.model, row.segment) == ("tbats", "holdout") else 6)
+        assert row.yhat == pytest.approx(np.mean(row.member_yhat))
+        for key, n_scored in zip(row.member_ids, row.member_n_scored, strict=True):
+            burn_in = 0 if row.model == "tbats" else GRID[key].s * 13 // 3 + GRID[key].d
+            assert n_scored == np.count_nonzero(y[burn_in:-3])
+    naive = [100 * abs(1 - y[-4] / late) for y, _ in series.values() for late in y[-3:] if late]
+    for family in FAMILIES:
+        errors = [row.ape for row in rows if row.model == family and row.ape is not None]
+        assert np.median(errors) <= 2 * np.median(naive)
+
+
+def test_each_selection_keeps_its_latest_valid_request(spark, few_entities):
+    series = set(eligible_series(few_entities))
+    calls, latest = run_sql("FROM run_requests ORDER BY requested_at, request_id", few_entities), {}
+    for call in calls.to_pylist():
+        model = "All" if call["model_name"] is None else call["model_name"]
+        if call["target_item"] in {"All", *series} and model in {"All", *FAMILIES}:
+            latest[call["target_item"]] = (call["request_id"], model)
+    expected = [
+        (selection, request_id, name, family)
+        for selection, (request_id, model) in latest.items()
+        for name in (series if selection == "All" else [selection])
+        for family in (FAMILIES if model == "All" else [model])
+    ]
+    rows = planning.forecast_requested_runs(spark, few_entities).collect()
+    found = [(row.selection, row.request_id, row.series_id, row.model) for row in rows]
+    assert len(latest) > 1 and sorted(found) == sorted(expected * 6)
+
+
+def test_every_gap_in_the_archive_is_repaired_or_has_no_history(spark, few_entities):
+    gaps = run_sql(reports_sql.MISSING_FORECASTS, few_entities).drop_columns("reason").to_pylist()
+    rows = reports.repair_saved_runs(spark, few_entities).collect()
+    assert sorted(row[:4] for row in rows) == sorted(tuple(gap.values()) for gap in gaps)
+    assert {row.status for row in rows} == {"ok", "no_history"}
+    for row in rows:
+        if row.status == "no_history":
+            assert set(row[5:]) == {None}
+        else:
+            y = eligible_series(few_entities)[row.series_id][0][: row.n_obs]
+            assert row.holdout_y == list(y[-3:])
+            assert f"{row.future_ds[0].replace(day=1) - timedelta(1):%B-%Y}" == row.as_of
+            assert np.isfinite([row.holdout_yhat, row.future_yhat]).all()

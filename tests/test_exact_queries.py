@@ -31,6 +31,8 @@ STATEMENTS = {
     preparation.prepare_monthly_panel: preparation_sql.MONTHLY_PANEL,
     preparation.prepare_weekly_panel: preparation_sql.WEEKLY_PANEL,
     preparation.prepare_daily_panel: preparation_sql.DAILY_PANEL,
+    preparation.prepare_mixed_dates: preparation_sql.MIXED_DATE_PANEL,
+    preparation.prepare_unrounded_measures: preparation_sql.UNROUNDED_PANEL,
     preparation.prepare_series_summary: preparation_sql.SERIES_SUMMARY,
     preparation.customer_monthly_panel: preparation_sql.CUSTOMER_PANEL,
     preparation.customer_series_summary: preparation_sql.CUSTOMER_SUMMARY,
@@ -101,6 +103,7 @@ def test_a_resumed_run_gives_the_forecasts_of_an_unbroken_one(spark, awkward_tab
         estimation.forecast_all_families,
         estimation.sarima_fit,
         reports.saved_accuracy_report,
+        reports.repair_saved_runs,
     ],
     ids=name_of,
 )

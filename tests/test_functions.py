@@ -10,7 +10,7 @@ from pyspark.sql.types import DecimalType, LongType
 from panelcast import Grain, PanelSpec
 from panelcast.functions.arrays import mean, mean_by_position
 from panelcast.functions.csv_fields import split_fields
-from panelcast.functions.dates import calendar_parts, with_day
+from panelcast.functions.dates import LENIENT_DATE_FORMATS, calendar_parts, with_day
 from panelcast.functions.errors import apes, to_two_places
 from panelcast.functions.money import to_cents
 
@@ -28,6 +28,14 @@ def test_three_date_forms_are_read_and_nothing_else(spark):
     assert days == [date(2021, 3, 7)] * len(good) + [None] * len(bad)
 
 
+def test_other_date_forms_are_a_setting_and_times_never_shift_the_day(spark):
+    good = ["2021-03-07T10:00:00", "2021/3/7 23:59-11:00", "20210307T00:00:01.25Z", "7-MAR-2021"]
+    bad = ["2021-03-07T25:00", "2021-03-07T", "7-Mrz-2021", "13/13/2021"]
+    texts = spark.range(1).select(F.explode(F.lit([*good, *bad, "31/12/2020"])).alias("text"))
+    days = [row.day for row in with_day(texts, "text", "day", LENIENT_DATE_FORMATS).collect()]
+    assert days == [date(2021, 3, 7)] * len(good) + [None] * len(bad) + [date(2020, 12, 31)]
+
+
 def test_weeks_end_on_sunday_and_number_the_iso_way(spark):
     days = ["DATE'2019-12-29'", "DATE'2019-12-30'", "DATE'2020-01-05'"]
     ends = evaluate(spark, *map(Grain.WEEKLY.period_end, days))
@@ -41,9 +49,9 @@ def test_month_ends_cross_years_and_leap_days(spark):
 
 
 def test_amounts_become_cents_with_halves_away_from_zero(spark):
-    amounts = [0.125, -0.125, 19.99, float("nan"), float("-inf"), None]
+    amounts = [0.125, -0.125, 19.99, float("nan"), float("-inf"), None, 1.005, 0.285, 2.675, 1e17]
     cents = evaluate(spark, *(to_cents(F.lit(amount).cast("double")) for amount in amounts))
-    assert cents == [13, -13, 1999, 0, 0, 0]
+    assert cents == [13, -13, 1999, 0, 0, 0, 101, 29, 268, 10**19]
     exact = to_cents(F.lit(Decimal("1.005")), DecimalType(4, 3)), to_cents(F.lit(7), LongType())
     assert evaluate(spark, *exact) == [101, 700]
 
@@ -71,7 +79,14 @@ def test_paths_are_averaged_where_all_of_them_overlap(spark):
 
 
 @pytest.mark.parametrize(
-    "settings", [{"extra_columns": ["total_charge"]}, {"extra_columns": ["y"]}, {"grain": "Hourly"}]
+    "settings",
+    [
+        {"extra_columns": ["total_charge"]},
+        {"extra_columns": ["y"]},
+        {"grain": "Hourly"},
+        {"date_formats": ["yyyy-MM"]},
+        {"date_formats": []},
+    ],
 )
 def test_contradictory_settings_are_refused(settings):
     with pytest.raises(ValueError):

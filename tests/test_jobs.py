@@ -4,17 +4,33 @@ from dataclasses import replace
 from pathlib import Path
 
 import pytest
-
-from panelcast import CsvExports, ResultStore, SnapshotStore, forecast_folders
+from pyspark.sql import functions as F
+
+from panelcast import (
+    CsvExports,
+    Fit,
+    ResultStore,
+    SingleFit,
+    SnapshotStore,
+    UserModel,
+    forecast_folders,
+    prepare_folders,
+)
 from panelcast.__main__ import main
+from panelcast.models.examples import drift
+from panelcast.plans.archive import RunArchive
 from panelcast.plans.deliveries import backfill_deliveries
 from panelcast.plans.late_postings import MonthlySums
+from panelcast.plans.repair import repair_runs
+from panelcast.plans.requested import forecast_requests
 from panelcast.plans.resumable import forecast_resumably
 from panelcast.sources.commits import CommitLog
-from panelcast.sources.csv_exports import QUARANTINE
+from panelcast.sources.csv_exports import QUARANTINE, ingested
 from tests.building import MONTHLY, charges, monthly_rows, panel_of, rows_of
 
 HEADER = "posted_date,billing_entity,total_charge"
+DRIFT = SingleFit("drift", UserModel(drift))
+BROKEN = SingleFit("broken", UserModel(lambda task: Fit(error="always")))
 
 
 def write_csv(path: Path, rows, header: str = HEADER) -> None:
@@ -40,6 +56,76 @@ def test_a_stopped_forecast_publishes_nothing_until_a_later_start_finishes_it(sp
     assert start().path.endswith(finished.path) and len(results.log.all()) == 1
 
 
+def test_both_starts_get_series_that_can_be_forecast_whatever_their_hashes(spark, tmp_path):
+    names = spark.range(60).selectExpr("string(id) AS name").orderBy(F.xxhash64("name")).collect()
+    series = {name: [int(place < 10)] * 9 for place, (name,) in enumerate(names)}
+    folder, spec = str(tmp_path), replace(MONTHLY, total_label=None)
+    SnapshotStore(spark, folder).save_prepared(panel_of(spark, series, spec))
+    run = (spark, SnapshotStore(spark, folder).load(), folder, "closed_form")
+    forecast_resumably(*run, n_shards=2, should_stop=lambda so_far: so_far.series_forecast > 0)
+    saved = forecast_resumably(*run, n_shards=2).read("metrics").where("status = 'ok'")
+    assert rows_of(saved, "attempt") == [(1,)] * 5 + [(2,)] * 5
+
+
+def test_requests_replace_only_their_own_selections(spark, tmp_path):
+    panel = panel_of(spark, {"A": range(1, 11), "B": range(2, 12)})
+    store = ResultStore(spark, str(tmp_path))
+
+    def work_off(calls: str):
+        columns = "request_id, requested_at, target_item, model_name"
+        requests = spark.sql(f"FROM VALUES {calls} AS calls({columns})")
+        return forecast_requests(panel, requests, panel.bounds, [DRIFT, BROKEN], store)
+
+    work_off("(1, 1, 'All', 'drift'), (2, 1, 'A', 'drift'), (3, 1, 'B', 'drift')")
+    saved = work_off(
+        "(5, 2, 'A', 'broken'), (4, 2, 'A', 'All'), (6, 3, 'A', '?'), (7, 3, 'C', NULL)"
+    )
+    assert rows_of(store.read("metrics"), "selection", "request_id", "series_id", "status") == [
+        ("A", 5, "A", "failed"),
+        *(("All", 1, name, "ok") for name in ("A", "ALL", "B")),
+        ("B", 3, "B", "ok"),
+    ]
+    rejected = rows_of(saved.read("rejected_requests"), "request_id", "status")
+    assert rejected == [(6, "unknown_model"), (7, "unknown_series")]
+
+
+def test_a_repair_fills_gaps_from_the_past_only_and_is_not_repeated(spark, tmp_path):
+    archive = spark.sql(
+        """SELECT 1L AS run_id, timestamp_ntz '2020-01-01' AS saved_at, 'All' AS target_item, *,
+                  'drift' AS model_name, 'future' AS segment, date '2019-11-30' AS period_end
+           FROM VALUES ('October-2019', 'A', double('nan')), ('October-2019', 'B', 5D),
+                       ('March-2019', 'A', NULL) AS runs(as_of, billing_entity, predicted)"""
+    )
+    store = RunArchive(spark, str(tmp_path))
+    store.load(archive)
+    panel = panel_of(spark, {"A": [*range(1, 11), 999, 999], "B": range(12)})
+    first = repair_runs(store, panel, [DRIFT, BROKEN]).read("repairs")
+    assert rows_of(first.where("series_id = 'A'"), "as_of", "model", "status", "error") == [
+        ("March-2019", "broken", "no_history", None),
+        ("March-2019", "drift", "no_history", None),
+        ("October-2019", "broken", "failed", "always"),
+        ("October-2019", "drift", "ok", None),
+    ]
+    second = repair_runs(store, panel, [DRIFT]).read("repairs")
+    assert rows_of(second, "status") == [("no_history",)]
+    future = store.predictions().where("segment = 'future'")
+    assert rows_of(future, "as_of", "series_id", "yhat") == [
+        ("March-2019", "A", None),
+        *(("October-2019", "A", yhat) for yhat in (11, 12, 13)),
+        ("October-2019", "B", 5),
+    ]
+
+
+def test_side_measures_are_found_by_header_in_files_of_any_name(spark, tmp_path):
+    write_csv(tmp_path / "in/Group/charges.csv", monthly_rows("A", [1, 2]))
+    refunds = [(55, "A", "2019-02-03T10:00:00"), (9, "A", "2019-03-03")]
+    write_csv(tmp_path / "in/Group/refunds.csv", refunds, "refund,billing_entity,posted_date")
+    spec = replace(MONTHLY, extra_columns=["refund"], date_formats=["yyyy-MM-dd[THH:mm:ss]"])
+    exports = CsvExports.for_spec(spark, str(tmp_path / "in"), spec)
+    panel = prepare_folders(exports, str(tmp_path / "out"), spec).read("panel")
+    assert rows_of(panel.where("series_id = 'A'"), "y", "refund") == [(1, 0), (2, 55)]
+
+
 def test_a_stopped_backfill_goes_on_and_hands_off_the_latest_delivery(spark, tmp_path, monkeypatch):
     late = ("2019-02-10", "A", 100.0, "2019-05-03")
     source = charges(spark, [*monthly_rows("A", [1, 2, 3, 4]), late])
@@ -92,7 +178,7 @@ def test_folders_are_forecast_apart_and_a_restart_does_not_read_them_again(spark
     ]
     skipped = CommitLog(spark, f"{output}/reports").latest().read("folders_without_forecast")
     assert rows_of(skipped, "*") == [("Misnamed", "no_series"), ("Young", "not_eligible")]
-    rejected = CommitLog(spark, f"{output}/ingested").latest().read(QUARANTINE)
+    rejected = ingested(CommitLog(spark, f"{output}/ingested").all(), QUARANTINE)
     assert rows_of(rejected.where("status != 'bad_header'"), "status", "text") == [
         ("bad_date", HEADER),
         ("bad_number", "2019-01-01,A,n/a"),

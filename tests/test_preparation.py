@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from panelcast import Grain, prepare
 from panelcast.functions.money import in_dollars
+from panelcast.models.families import closed_form_family
 from panelcast.operators.densify import attach_sides
 from panelcast.operators.holidays import all_holidays
 from panelcast.operators.postings import roll_up, target_postings
-from tests.building import MONTHLY, charges, panel_of, rows_of
+from tests.building import MONTHLY, charges, monthly_rows, panel_of, rows_of
 
 NO_TOTAL = replace(MONTHLY, total_label=None)
 
@@ -117,3 +118,20 @@ def test_roles_may_have_any_names_and_types(spark):
 def test_settings_that_do_not_fit_the_sources_are_refused(spark, change):
     with pytest.raises(ValueError):
         prepare({"charges": charges(spark, [])}, replace(MONTHLY, **change))
+
+
+def test_huge_amounts_are_summed_to_the_cent(spark):
+    rows = monthly_rows("A", [1e17, 1e17]) + monthly_rows("A", [0.01]) + monthly_rows("A", [-1e17])
+    prepared = prepare({"charges": charges(spark, rows)}, NO_TOTAL)
+    assert rows_of(prepared.panel, "y") == [(0.01,), (1e17,)]
+    assert rows_of(prepared.summary, "total_value") == [(1e17,)]
+
+
+def test_unrounded_readings_reach_the_panel_the_summary_and_the_forecast(spark):
+    readings = [0.004 + 0.00001 * month for month in range(24)]
+    spec = replace(NO_TOTAL, round_to_cents=False)
+    prepared = panel_of(spark, {"A": readings}, spec)
+    assert [y for (y,) in rows_of(prepared.panel, "y")] == pytest.approx(readings, rel=1e-14)
+    assert prepared.summary.first().total_value == pytest.approx(sum(readings))
+    best = closed_form_family().best(prepared.series()).first()
+    assert best.future_yhat == pytest.approx([0.00424, 0.00425, 0.00426])

@@ -7,15 +7,17 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast import Grain, Sarima
-from panelcast.models.families import closed_form_family
-from panelcast.models.fitting import pair_with_candidates
+from panelcast import CsvExports, Grain, Sarima
+from panelcast.models import grid_search, single_fit
+from panelcast.models.families import closed_form_family, standard_families
+from panelcast.models.fitting import candidate_array, share_out
 from panelcast.models.grids import sarima_grid
 from panelcast.operators.joins import join_group_facts
 from panelcast.operators.postings import roll_up, target_postings
 from panelcast.operators.quantiles import exact_quantiles
 from panelcast.queries import planning
 from panelcast.queries.inputs import CHARGES, prepared_billing, read_table
+from panelcast.sources.csv_exports import first_and_last_lines
 from tests.building import panel_of, rows_of
 
 
@@ -78,7 +80,39 @@ def test_expanding_all_needs_no_cross_join(spark, small_tables, plan_of, query):
 
 def test_the_grid_of_a_single_series_is_spread_over_all_cores(spark):
     prepared = panel_of(spark, {"A": range(12)})
-    tasks = pair_with_candidates(prepared.series(prepared.eligible("A")), sarima_grid(), Sarima())
+    series, grid = prepared.series(prepared.eligible("A")), candidate_array(sarima_grid())
+    tasks = share_out(series, grid, 1728, Sarima()).select(F.inline("work"))
     sizes = [row["count"] for row in tasks.groupBy(F.spark_partition_id()).count().collect()]
     assert tasks.select("candidate_id").distinct().count() == sum(sizes) == 1728
     assert len(sizes) >= min(spark.sparkContext.defaultParallelism, 100)
+
+
+def test_a_series_enters_python_once_per_share_and_only_scores_are_ranked(
+    spark, plan_of, monkeypatch
+):
+    monkeypatch.setattr(grid_search, "materialize", lambda frame: frame)
+    series = panel_of(spark, {"A": range(12)}).series()
+    leaderboard = standard_families()["sarima"].leaderboard(series)
+    steps = re.split(r"\n\(\d+\) ", plan_of(leaderboard, "formatted"))[1:]
+    ranking_shuffle = [step for step in steps if step.startswith("Exchange")][-1]
+    assert "adj_mape#" in ranking_shuffle and not re.search(r"\b(fitted|y)#", ranking_shuffle)
+    (fit_stage,) = [step for step in steps if step.startswith("MapInArrow")]
+    assert "work#" in fit_stage and "candidate_id#" not in fit_stage
+
+
+def test_listed_orders_meet_the_series_without_a_join(spark, small_tables, plan_of, monkeypatch):
+    series = panel_of(spark, {"A": range(30)}).series().materialized()
+    orders = read_table(spark, small_tables, "sarima_orders")
+    in_pieces = single_fit.fit_order_table(series, Sarima(), orders, orders_per_array=7)
+    monkeypatch.setattr(single_fit, "materialize", lambda frame: frame)
+    fits = single_fit.fit_order_table(series, Sarima(), orders)
+    assert "Join" not in plan_of(fits)
+    columns = ("series_id", "order_id", "status", "aic")
+    assert rows_of(fits, *columns) == rows_of(in_pieces, *columns)
+
+
+def test_headers_are_found_without_sorting_the_lines(spark, tmp_path, plan_of):
+    (tmp_path / "one.csv").write_text("a,b\n1,2\n")
+    plan = plan_of(first_and_last_lines(CsvExports(spark, str(tmp_path)).lines()))
+    on_every_line = plan[plan.rindex("Exchange") :]
+    assert "partial_min_by" in on_every_line and "Sort" not in on_every_line
