@@ -50,7 +50,8 @@ def test_each_kind_of_evidence_decides_when_the_text_cannot(spark, model):
         assert (verdicts[name].language, verdicts[name].accepted) == (language, accepted), name
     assert not verdicts["no evidence"].accepted
     assert verdicts["no evidence"].confidence == pytest.approx(0.5, abs=0.05)
-    assert verdicts["host"].confidence > 0.8
+    # The host's 60 votes, smoothed towards a suffix whose 60 other votes all go the other way.
+    assert verdicts["host"].confidence == pytest.approx((60 + 20 * 10 / 80) / 80, abs=0.01)
 
 
 def test_held_out_documents_are_identified(spark, larger_tables):
