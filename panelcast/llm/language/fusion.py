@@ -83,10 +83,9 @@ def identify_pages(
 
     Texts are read once and never shuffled, and votes are summed before their shuffle.
     """
-    shared = pages.sparkSession.sparkContext.broadcast(model)
 
     def read(html: bytes) -> tuple:
-        return shared.value.read(main_text(parse(html)).encode())
+        return model.read(main_text(parse(html)).encode())
 
     markup = column(html_column).cast("string")
     declarations = (
@@ -113,8 +112,7 @@ def identify_documents(
     settings: FusionSettings = FusionSettings(),
 ) -> DataFrame:
     """As :func:`identify_pages`, for plain texts. Any name of their origin serves as the host."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    read = batched(lambda text: shared.value.read(text), f"struct<{READING}>")
+    read = batched(model.read, f"struct<{READING}>")
     declared = column(declared_column) if declared_column else F.lit(None)
     evidence = docs.select(
         F.struct(*map(column, keep)).alias("row"),
