@@ -39,4 +39,5 @@ def _large_star(links: DataFrame, nodes: DataFrame) -> DataFrame:
 def _small_star(links: DataFrame) -> DataFrame:
     """Tie each node and its smaller neighbours to the least of them."""
     least = links.groupBy("high").agg(F.min("low").alias("least"))
-    return links.join(least, "high").selectExpr("if(low = least, high, low) AS high", "least AS low")
+    tied = links.join(least, "high")
+    return tied.selectExpr("if(low = least, high, low) AS high", "least AS low")

@@ -72,7 +72,7 @@ def numbered(frame: DataFrame, order: Column) -> DataFrame:
 
     Only one count per sorted partition is collected.
     """
-    ordered = materialize(frame.orderBy(order).withColumn("number", F.monotonically_increasing_id()))
+    ordered = materialize(frame.sort(order).withColumn("number", F.monotonically_increasing_id()))
     part = F.shiftright("number", _ROW_BITS)
     counts = dict(ordered.groupBy(part).count().collect())
     sizes = (counts.get(index, 0) for index in range(max(counts, default=0)))

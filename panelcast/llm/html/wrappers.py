@@ -107,7 +107,8 @@ def extract_main_text(
     hosts = rows.groupBy("host").count().join(wrappers, "host", "left").fillna({"wrapper": "[]"})
     html = F.col("row")[html_column].cast("string").cast("binary")
     text = batched(_with_shapes(_extract), "string")("wrapper", html)
-    return unpacked(join_group_facts(rows, hosts, ["host"], "count").withColumn("text", text), "text")
+    wrapped = join_group_facts(rows, hosts, ["host"], "count")
+    return unpacked(wrapped.withColumn("text", text), "text")
 
 
 def _with_shapes(function: Callable[[list[Shape], bytes], object]) -> Callable:

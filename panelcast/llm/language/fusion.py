@@ -14,6 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelcast.functions.arrays import total
 from panelcast.functions.sql import column, exprs
 from panelcast.llm.addresses import domain_of, host_of, suffix_of
 from panelcast.llm.frames import batched, unpacked, utf8
@@ -133,7 +134,7 @@ def _fuse(evidence: DataFrame, languages: Sequence[str], settings: FusionSetting
             F.expr("transform(reading.log_likelihoods, x -> exp(x))").alias("likelihood"),
             (F.col("reading.familiarity") >= settings.min_familiarity).alias("familiar"),
         )
-        .withColumn("sum", F.expr(_total("likelihood")))
+        .withColumn("sum", F.expr(total("likelihood")))
         .withColumn("vote", F.expr("transform(likelihood, x -> if(familiar, x / sum, 0D))"))
     )
     n_languages, strength = len(languages), settings.smoothing
@@ -148,10 +149,10 @@ def _fuse(evidence: DataFrame, languages: Sequence[str], settings: FusionSetting
         .withColumn("declaration", declaration[F.col("declared").cast("int")])
         .transform(_smooth, "host_votes", "vote", strength)
         .withColumn("joint", F.expr(_product("likelihood", _product("declaration", "prior"))))
-        .withColumns(exprs(best="array_max(joint)", sum=_total("joint")))
+        .withColumns(exprs(best="array_max(joint)", sum=total("joint")))
         .withColumn("language", F.get(names, F.expr("int(array_position(joint, best)) - 1")))
         .withColumn("confidence", F.expr("coalesce(try_divide(best, sum), 0D)"))
-        .withColumn("accepted", F.col("familiar") & (F.col("confidence") >= settings.min_confidence))
+        .withColumn("accepted", F.expr(f"familiar AND confidence >= {settings.min_confidence}D"))
     )
     return unpacked(fused, "language", "confidence", "accepted")
 
@@ -196,9 +197,10 @@ def _host_priors(
 def _smooth(frame: DataFrame, votes: str, left_out: str, strength: float) -> DataFrame:
     """Update ``prior``, the mean of a Dirichlet distribution, with one level's other votes."""
     others = f"zip_with({votes}, {left_out}, (every, own) -> greatest(every - own, 0D))"
+    mass = f"zip_with({others}, prior, (n, p) -> n + {strength}D * p)"
     return (
-        frame.withColumn("mass", F.expr(f"zip_with({others}, prior, (n, p) -> n + {strength}D * p)"))
-        .withColumn("sum", F.expr(_total("mass")))
+        frame.withColumn("mass", F.expr(mass))
+        .withColumn("sum", F.expr(total("mass")))
         .withColumn("prior", F.expr("transform(mass, x -> x / sum)"))
     )
 
@@ -220,9 +222,5 @@ def _sums(vectors: str, size: int) -> Column:
     return F.array(*(F.sum(F.col(vectors)[at]) for at in range(size))).cast("array<double>")
 
 
-def _total(vector: str) -> str:
-    return f"aggregate({vector}, 0D, (so_far, x) -> so_far + x)"
-
-
 def _product(left: str, right: str) -> str:
     return f"zip_with({left}, {right}, (a, b) -> a * b)"

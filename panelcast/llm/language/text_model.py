@@ -20,7 +20,7 @@ _UNSEEN_SHARE = 0.01
 
 @dataclass(frozen=True)
 class TextModel:
-    """Log probabilities of hashed n-grams, and whether each was seen, with a column per language."""
+    """Per hashed n-gram and language, its log probability and whether it was seen at all."""
 
     languages: tuple[str, ...]
     hasher: NgramHasher

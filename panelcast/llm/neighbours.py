@@ -14,7 +14,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from panelcast.functions.sql import column
@@ -118,7 +118,7 @@ def _usable(vectors: DataFrame, id_column: str, vector_column: str) -> DataFrame
     )
 
 
-def _tiled(rows: DataFrame, own: str, n_own: int, other: str, n_other: int):
+def _tiled(rows: DataFrame, own: str, n_own: int, other: str, n_other: int) -> GroupedData:
     """Deal rows by id along their own axis of the tiles, and repeat them along the other."""
     placed = rows.withColumn(own, F.pmod(F.xxhash64("id"), n_own).cast("int")).withColumn(
         other, F.expr(f"explode(sequence(0, {n_other - 1}))")

@@ -99,12 +99,12 @@ def archive_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     folder = new_folder(spark, "archives")
     write_archives(read_table(spark, sf_dir, "pages"), folder)
     problem = "raise_error(concat_ws(' ', path, offset, error))"
+    linking = "'warc-type', 'warc-record-id', 'warc-refers-to'"
     records = read_archives(spark, folder).selectExpr(
         f"if(error IS NULL, bigint(fields['page-id']), {problem}) AS page_id",
         "bigint(length(payload)) AS payload_bytes",
         "sha1(payload) AS payload_digest",
-        """map_filter(fields, (name, _) -> name IN ('warc-type', 'warc-record-id', 'warc-refers-to'))
-        AS fields""",
+        f"map_filter(fields, (name, _) -> name IN ({linking})) AS fields",
     )
     resolved = resolve_revisits(materialize(records), "page_id", "payload_bytes", "payload_digest")
     return resolved.selectExpr(

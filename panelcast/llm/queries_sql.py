@@ -22,7 +22,8 @@ WITH texts AS (
         recursive := true)
     FROM sized
 ), hit_words AS (
-    SELECT doc.id, item.id::VARCHAR AS item_id, unnest(range(doc.start, doc.start + doc.size)) AS word
+    SELECT doc.id, item.id::VARCHAR AS item_id,
+        unnest(range(doc.start, doc.start + doc.size)) AS word
     FROM windows doc JOIN windows item USING (phrase)
     WHERE item.is_item AND NOT doc.is_item
 ), hits AS (

@@ -33,7 +33,7 @@ from panelcast.llm.substrings.segments import (
 )
 from panelcast.workspace import full_width
 
-_RESULT = "id bigint, n_bytes bigint, removed array<struct<start: bigint, end: bigint>>, kept binary"
+_RESULT = "id bigint, n_bytes bigint, removed array<struct<start:bigint,end:bigint>>, kept binary"
 _SINGLE, _SHARED, _HOT = range(3)
 _LEDGER = -1
 """The sender of the note that a block leaves for itself between the third pass and the fifth."""
@@ -180,7 +180,8 @@ class _Passes:
         self, contents: np.ndarray, counts: np.ndarray, holders: np.ndarray
     ) -> np.ndarray:
         """For each segment, a bit per window that is set if a smaller id holds that window."""
-        distinct, number = np.unique(representatives(contents, counts, holders), return_inverse=True)
+        chosen = representatives(contents, counts, holders)
+        distinct, number = np.unique(chosen, return_inverse=True)
         sizes = counts[distinct].astype(np.int64)
         text = contents[distinct][covered(sizes, self.length, contents.shape[1])]
         segment = members(sizes)[0]
@@ -192,7 +193,7 @@ class _Passes:
         return np.bincount(segment, is_repeat << window, len(counts))
 
     def _span_edges(self, is_repeat: np.ndarray) -> list[int]:
-        """The starts and ends, in turn, of the maximal runs of bytes that repeated windows cover."""
+        """The starts and ends, in turn, of the maximal runs that repeated windows cover."""
         starts = np.flatnonzero(is_repeat)
         if not len(starts):
             return []

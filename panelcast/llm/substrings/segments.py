@@ -104,7 +104,7 @@ def representatives(contents: np.ndarray, counts: np.ndarray, holders: np.ndarra
     Hashes only order the segments and bytes decide, so a collision just merges fewer of them.
     """
     order = np.lexsort((holders, content_hashes(contents)))
-    words, counts, holders = contents.view(np.uint64)[order], counts[order], holders[order]
+    words, counts = contents.view(np.uint64)[order], counts[order]
     is_first = np.ones(len(order), bool)
     is_first[1:] = (words[1:] != words[:-1]).any(axis=1) | (counts[1:] != counts[:-1])
     chosen = np.empty_like(order)

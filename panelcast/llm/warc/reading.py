@@ -29,7 +29,7 @@ def read_archives(spark: SparkSession, path: str, range_bytes: int = 4 << 20) ->
     """The records of the ``.warc`` and ``.warc.gz`` files at a path.
 
     Each has its ``path``, its ``offset`` there, its header ``fields`` named in lower case, and its
-    ``payload``. Where a chain breaks, as in a cut-off file, one row has the offset and an ``error``;
+    ``payload``. Where a chain breaks, as in a cut-off file, a row has the offset and an ``error``;
     nothing after it can be proven to be a record. Empty files and folders give no rows. The result
     does not depend on ``range_bytes``, which is about what a task holds in memory at once.
     """
@@ -39,7 +39,8 @@ def read_archives(spark: SparkSession, path: str, range_bytes: int = 4 << 20) ->
     n_tasks = max(spark.sparkContext.defaultParallelism, n_bytes // _BYTES_PER_TASK)
 
     def each_range(starts: DataFrame, rows_of: Callable, schema: str) -> DataFrame:
-        ranges = starts.selectExpr("path", "start", f"(start div {range_bytes} + 1) * {range_bytes}")
+        end = f"(start div {range_bytes} + 1) * {range_bytes} AS end"
+        ranges = starts.selectExpr("path", "start", end)
         return ranges.repartition(n_tasks).mapInArrow(_range_reader(rows_of, schema), schema)
 
     grid = files.withColumn("start", F.expr(f"explode(sequence(0L, length - 1, {range_bytes}))"))
@@ -90,7 +91,8 @@ def _entry_points(candidates: DataFrame, max_ranges: int) -> DataFrame:
                 .join(onward, ["path", "exit"], "left")
                 .selectExpr(*place, "further AS exit", "reached OR marked IS NOT NULL AS reached")
             )
-        return materialize(nodes.where("reached AND offset > 0").selectExpr("path", "offset AS start"))
+        entries = nodes.where("reached AND offset > 0")
+        return materialize(entries.selectExpr("path", "offset AS start"))
 
 
 def _range_reader(rows_of: Callable[[ArchiveRange], Iterator[tuple]], schema: str) -> Callable:

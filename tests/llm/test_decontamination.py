@@ -57,7 +57,8 @@ def test_odd_rows_match_brute_force_with_one_automaton_or_several(spark, automat
 def test_spans_point_into_the_original_text(spark):
     text = "Ünï 😀 --  WHAT is,\n it? then: Forty-two."
     docs = table(spark, [(text, 1, "old")], "text string, row int, N_HIT string")
-    benchmark = table(spark, [("q", "what is it", "forty two")], "item_id string, q string, a string")
+    item = ("q", "what is it", "forty two")
+    benchmark = table(spark, [item], "item_id string, q string, a string")
     found = find_contamination(docs, benchmark, item_text_columns=("q", "a"))
     assert "Exchange" not in plan_of(found)
     [row] = found.collect()

@@ -65,7 +65,9 @@ def undeclared_page(lines: list[str], promotion: bool) -> str:
 
 
 def test_templates_are_learned_from_pages_of_the_same_host(spark):
-    rows = [(n, f"http://news.example/{n}", undeclared_page(story(n), n % 9 > 0)) for n in range(40)]
+    rows = [
+        (n, f"http://news.example/{n}", undeclared_page(story(n), n % 9 > 0)) for n in range(40)
+    ]
     expected = {n: " ".join(story(n)) for n in range(40)}
     rows += [(100 + n, f"http://news.example/copy/{n}", rows[3][2]) for n in range(100)]
     expected |= {100 + n: expected[3] for n in range(100)}
@@ -87,8 +89,8 @@ def test_templates_are_learned_from_pages_of_the_same_host(spark):
     assert len(found) == len(rows) and {row.host for row in found} == {"clash"}
     assert {row.page_id: row.text for row in found} == expected
 
-    later = table(spark, [(1, "https://NEWS.example/new", undeclared_page(["Fresh."], False))], PAGES)
-    assert extract_main_text(later, wrappers).first().text == "Fresh."
+    later = (1, "https://NEWS.example/new", undeclared_page(["Fresh."], False))
+    assert extract_main_text(table(spark, [later], PAGES), wrappers).first().text == "Fresh."
 
 
 def test_no_pages_give_no_texts(spark):

@@ -25,9 +25,10 @@ def page(text: str, declared: str = "") -> str:
 
 
 def test_each_kind_of_evidence_decides_when_the_text_cannot(spark, model):
+    hosts = (("a.one.com", GERMAN, " lang=de"), ("a.two.com", FRENCH, " lang=fr"))
     rows = [
         (f"{host} {number}", f"http://{host}/{number}", page(prose(number, 30, letters), declared))
-        for host, letters, declared in (("a.one.com", GERMAN, " lang=de"), ("a.two.com", FRENCH, " lang=fr"))
+        for host, letters, declared in hosts
         for number in range(60)
     ]
     cases = {

@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from panelcast.llm import queries
 from panelcast.llm.frames import numbered
-from panelcast.llm.mixing import cyclic_weights, emit_copies, fixed_weights, plan_mixture, word_count
+from panelcast.llm.mixing import (
+    cyclic_weights,
+    emit_copies,
+    fixed_weights,
+    plan_mixture,
+    word_count,
+)
 from tests.llm.building import table
 
 SOURCED = "doc_id bigint, text string, source string"

@@ -30,7 +30,8 @@ def recall(found, vectors: dict, k: int) -> float:
 
 def test_the_query_finds_most_true_neighbours(spark, larger_tables):
     rows = read_table(spark, larger_tables, "embeddings").select("vec_id", "embedding").collect()
-    assert recall(queries.nearest_neighbours(spark, larger_tables).collect(), dict(rows), 20) >= 0.97
+    found = queries.nearest_neighbours(spark, larger_tables).collect()
+    assert recall(found, dict(rows), 20) >= 0.97
 
 
 def test_vectors_of_unequal_norms_in_many_tiles(spark):

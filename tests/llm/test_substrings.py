@@ -15,7 +15,7 @@ from tests.llm.building import prose, table
 
 
 def brute_force(rows: list[tuple], length: int) -> Counter:
-    texts = [(key, float("inf") if key is None else key, (text or "").encode()) for key, text in rows]
+    texts = [(key, np.inf if key is None else key, (text or "").encode()) for key, text in rows]
     first = {}
     for _, order, text in texts:
         for at in range(len(text) - length + 1):
@@ -27,7 +27,7 @@ def brute_force(rows: list[tuple], length: int) -> Counter:
         for at in range(len(text) - length + 1):
             if first[text[at : at + length]] < order:
                 gone[at : at + length] = [True] * length
-        runs = [list(run) for is_gone, run in groupby(range(len(text)), gone.__getitem__) if is_gone]
+        runs = [list(run) for cut, run in groupby(range(len(text)), gone.__getitem__) if cut]
         kept = bytes(byte for byte, is_gone in zip(text, gone) if not is_gone)
         results[key, len(text), tuple((run[0], run[-1] + 1) for run in runs), kept] += 1
     return results
@@ -39,7 +39,7 @@ def removed(spark, rows: list[tuple], **settings) -> Counter:
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.integers(1, 2), max_size=200), st.integers(1, 200), st.sampled_from([1, 1 << 29]))
+@given(st.lists(st.integers(1, 2), max_size=200), st.integers(1, 200), st.sampled_from([1, 2**29]))
 def test_suffixes_are_ordered_as_deep_as_asked(symbols, depth, scale):
     order = sort_suffixes(np.array(symbols, np.int64) * scale, depth).tolist()
     assert sorted(order) == list(range(len(symbols)))
