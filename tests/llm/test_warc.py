@@ -64,7 +64,8 @@ def test_a_broken_chain_is_reported(spark, tmp_path):
     }
     for name, content in files.items():
         (tmp_path / name).write_bytes(content)
-    found = [(r.path.rsplit("/")[-1], r) for r in read_archives(spark, str(tmp_path), 300).collect()]
+    rows = read_archives(spark, str(tmp_path), 300).collect()
+    found = [(row.path.rsplit("/")[-1], row) for row in rows]
     assert Counter(name for name, row in found if not row.error) == {
         "cut.warc": 3,
         "cut.warc.gz": 2,
