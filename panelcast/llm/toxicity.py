@@ -41,14 +41,16 @@ class ToxicityModel:
         label_column: str = "toxic",
         orders: range = range(4, 9),
         max_features: int = 50_000,
+        min_ratio: float = 2.0,
         penalty: float = 10.0,
     ) -> "ToxicityModel":
         """Learn from every distinct text labelled 0 or 1; a text takes its commoner label.
 
         A feature is the presence of an n-gram, times the log of how much likelier it is in
-        toxic texts. N-grams whose ratio could be chance are left out, as long texts would
-        otherwise gather noise from thousands of them. ``penalty`` is the precision of a normal
-        prior on the coefficients. With only one label, or none, the model is the smoothed rate.
+        toxic texts. N-grams are left out if their ratio could be chance, or is within a factor of
+        ``min_ratio`` from even, as most are that merely reflect the length of toxic texts.
+        ``penalty`` is the precision of a normal prior on the coefficients. With only one label,
+        or none, the model is the smoothed rate.
         """
         hasher = NgramHasher(orders, 22, folding_table("LMNS"))
         cores = examples.sparkSession.sparkContext.defaultParallelism
@@ -68,11 +70,10 @@ class ToxicityModel:
         counts = count_buckets(
             texts, lambda text: [_present(hasher, hasher.characters(text))], 2, hasher.n_buckets
         )
-        features = _telling_buckets(counts, n_texts, max_features)
+        features = _telling_buckets(counts, n_texts, min_ratio, max_features)
         if not len(features):
             return base_rate
-        clean_rate, toxic_rate = (counts[:, features] + 1) / (n_texts + 2)
-        ratios = np.log(toxic_rate / clean_rate)
+        ratios = _log_ratios(counts[:, features], n_texts)
 
         is_feature = np.zeros(hasher.n_buckets, bool)
         is_feature[features] = True
@@ -143,12 +144,19 @@ def _present(hasher: NgramHasher, text: np.ndarray, wanted: np.ndarray | None =
     return np.concatenate([ordered[:1], ordered[1:].compress(ordered[1:] != ordered[:-1])])
 
 
-def _telling_buckets(counts: np.ndarray, n_texts: np.ndarray, max_features: int) -> np.ndarray:
+def _log_ratios(counts: np.ndarray, n_texts: np.ndarray) -> np.ndarray:
+    return np.log((counts[1] + 1) / (counts[0] + 1) * ((n_texts[0] + 2) / (n_texts[1] + 2)))
+
+
+def _telling_buckets(
+    counts: np.ndarray, n_texts: np.ndarray, min_ratio: float, max_features: int
+) -> np.ndarray:
     """The buckets whose G statistic passes ``2 log m``, the most that chance gives among m."""
-    seen = np.flatnonzero(counts.any(axis=0))
+    is_seen = counts.any(axis=0)
+    seen = np.flatnonzero(is_seen & (np.abs(_log_ratios(counts, n_texts)) >= np.log(min_ratio)))
     pieces = np.array_split(seen, 1 + len(seen) // _BUCKETS_PER_STEP)
     statistic = np.concatenate([_g_statistics(counts[:, piece], n_texts) for piece in pieces])
-    n_telling = np.count_nonzero(statistic > 2 * np.log(max(len(seen), 1)))
+    n_telling = np.count_nonzero(statistic > 2 * np.log(max(is_seen.sum(), 1)))
     best = np.argsort(-statistic, kind="stable")[: min(max(n_telling, _MIN_FEATURES), max_features)]
     return np.sort(seen[best])
 
