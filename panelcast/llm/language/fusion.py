@@ -58,7 +58,7 @@ class FusionSettings:
     smoothing: float = 20.0
     """How many votes the level above is worth to a suffix, domain, host or declared language."""
     min_familiarity: float = 0.3
-    """Below this a text is in no known language: it is rejected and has no vote."""
+    """Below this a text is in no known language: it is rejected, and is no evidence."""
     min_confidence: float = 0.65
 
 
@@ -131,9 +131,10 @@ def _fuse(evidence: DataFrame, languages: Sequence[str], settings: FusionSetting
             "row",
             F.coalesce("host", F.lit("")).alias("host"),
             F.coalesce(F.array_position(names, F.col("declared")), F.lit(0)).alias("declared"),
-            F.expr("transform(reading.log_likelihoods, x -> exp(x))").alias("likelihood"),
+            F.col("reading.log_likelihoods").alias("likelihood"),
             (F.col("reading.familiarity") >= settings.min_familiarity).alias("familiar"),
         )
+        .withColumn("likelihood", F.expr("transform(likelihood, x -> if(familiar, exp(x), 1D))"))
         .withColumn("sum", F.expr(total("likelihood")))
         .withColumn("vote", F.expr("transform(likelihood, x -> if(familiar, x / sum, 0D))"))
     )
