@@ -11,6 +11,7 @@
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ from panelcast.functions.sql import column
 from panelcast.llm.frames import utf8
 from panelcast.llm.substrings import parcels
 from panelcast.llm.substrings.difference_cover import first_holders
-from panelcast.llm.substrings.parcels import Parcel, addressed, groups, joined, seal, unseal
+from panelcast.llm.substrings.parcels import SELF, Parcel, Received, Route, groups, seal, unseal
 from panelcast.llm.substrings.segments import (
     MAX_WINDOWS,
     Block,
@@ -35,8 +36,6 @@ from panelcast.workspace import full_width
 
 _RESULT = "id bigint, n_bytes bigint, removed array<struct<start:bigint,end:bigint>>, kept binary"
 _SINGLE, _SHARED, _HOT = range(3)
-_LEDGER = -1
-"""The sender of the note that a block leaves for itself between the third pass and the fifth."""
 _SEGMENTS_PER_STEP = 1 << 19
 _LANES = 64
 """A shard is sorted in independent parts, each small enough for the processor's cache."""
@@ -50,6 +49,7 @@ def remove_repeated_substrings(
     length: int = 50,
     block_bytes: int = 8 << 20,
     hot_count: int = 50_000,
+    max_direct: int = 8_192,
 ) -> DataFrame:
     """Remove every byte covered by a ``length``-byte string of a document with a smaller id.
 
@@ -64,22 +64,22 @@ def remove_repeated_substrings(
 
     A task holds one block of about ``block_bytes``, or one shard of as many. Identical segments
     leave a block once. The windows of an anchor with over ``hot_count`` occurrences are dealt by
-    their whole content, so neither copies nor a common phrase pile up in one shard.
+    their whole content, so neither copies nor a common phrase pile up in one shard. Beyond
+    ``max_direct`` blocks, they reach the shards through relays, which gives the same result.
     """
     if length < 1:
         raise ValueError("The length must be at least one byte")
     texts = docs.select(column(id_column).cast("long").alias("id"), utf8(text_column).alias("text"))
     n_bytes = texts.agg(F.sum(F.length("text") + 8)).first()[0] or 0
     n_tasks = full_width(docs.sparkSession)
-    passes = _Passes(length, max(n_tasks, math.ceil(n_bytes / block_bytes)), hot_count)
-
-    def by_receiver(rows: DataFrame):
-        return rows.repartition(n_tasks, "receiver").groupBy("receiver")
+    n_groups = max(n_tasks, math.ceil(n_bytes / block_bytes))
+    passes = _Passes(length, n_groups, hot_count, Route.among(n_groups, max_direct))
+    by_receiver = partial(passes.route.deliver, n_tasks=n_tasks)
 
     def with_blocks(rows: DataFrame, step: Callable, schema: str) -> DataFrame:
         return blocks.cogroup(by_receiver(rows)).applyInArrow(lambda a, b: step(a, b), schema)
 
-    place = F.pmod(F.xxhash64("id", "text"), passes.n_groups).cast("int")
+    place = F.pmod(F.xxhash64("id", "text"), n_groups).cast("int")
     blocks = texts.withColumn("block", place).repartition(n_tasks, "block").groupBy("block")
     anchors = blocks.applyInArrow(lambda rows: passes.announce(rows), parcels.SCHEMA)
     kinds = by_receiver(anchors).applyInArrow(lambda rows: passes.count(rows), parcels.SCHEMA)
@@ -95,38 +95,41 @@ class _Passes:
     length: int
     n_groups: int
     hot_count: int
+    route: Route
 
     def announce(self, docs: pa.Table) -> pa.Table:
         anchors = Block(docs, self.length).segments().anchor
         tokens, counts = np.unique(self._tokens(anchors), return_counts=True)
         tags, counts = tokens.astype(np.uint32), counts.astype(np.uint32)
-        return seal(addressed(tokens >> 32, docs["block"][0].as_py(), tags, counts))
+        return seal(self.route.addressed(tokens >> 32, docs["block"][0].as_py(), tags, counts))
 
     def count(self, rows: pa.Table) -> pa.Table:
-        blocks, tags, counts = joined(unseal(rows))
+        blocks, tags, counts = self.route.entries(unseal(rows))
         anchor = np.unique(tags, return_inverse=True)[1]
         total = np.bincount(anchor, counts)
         kinds = np.select([total == 1, total <= self.hot_count], [_SINGLE, _SHARED], _HOT)
-        return seal(addressed(blocks, rows["receiver"][0].as_py(), kinds.astype(np.uint8)[anchor]))
+        shard = rows["receiver"][0].as_py()
+        return seal(self.route.addressed(blocks, shard, kinds.astype(np.uint8)[anchor]))
 
     def send(self, docs: pa.Table, rows: pa.Table) -> pa.Table:
         return seal(self._segment_parcels(docs, rows) if len(rows) else ())
 
     def sort(self, rows: pa.Table) -> pa.Table:
         shard, received = rows["receiver"][0].as_py(), unseal(rows)
-        answers = [(shard, _LEDGER, arrays) for sender, arrays in received if sender == _LEDGER]
+        answers = [(shard, SELF, arrays) for sender, arrays in received if sender == SELF]
         if len(received) > len(answers):
-            blocks, numbers, lanes, contents, counts, holders = joined(received[len(answers) :])
+            entries = self.route.entries(received[len(answers) :])
+            blocks, numbers, lanes, contents, counts, holders = entries
             masks = np.zeros(len(blocks), np.uint32)
             for _, lane in groups(lanes):
                 masks[lane] = self._repeat_masks(contents[lane], counts[lane], holders[lane])
             hit = masks != 0
-            answers += addressed(blocks[hit], shard, numbers[hit], masks[hit])
+            answers += self.route.addressed(blocks[hit], shard, numbers[hit], masks[hit])
         return seal(answers)
 
     def cut(self, docs: pa.Table, rows: pa.Table) -> pa.Table:
         block = Block(docs, self.length)
-        is_repeat = _repeated_windows(len(block.text), unseal(rows))
+        is_repeat = _repeated_windows(len(block.text), unseal(rows), self.route)
         removed, kept = [], []
         for first, last in zip(block.bounds.tolist(), block.bounds[1:].tolist()):
             text, edges = block.text[first:last], self._span_edges(is_repeat[first:last])
@@ -155,7 +158,7 @@ class _Passes:
         own, block = docs["block"][0].as_py(), Block(docs, self.length)
         segments = block.segments()
         announced = np.unique(self._tokens(segments.anchor), return_inverse=True)[1]
-        kinds = joined(unseal(rows))[1][announced]
+        kinds = self.route.entries(unseal(rows))[1][announced]
         n_sent = 0
         for step, is_hot in _steps(segments, kinds):
             contents, holders = block.contents(step), block.holders(step)
@@ -163,13 +166,13 @@ class _Passes:
             chosen = representatives(contents, counts, holders)
             sent, number = np.unique(chosen, return_inverse=True)
             is_copy = holders > holders[chosen]
-            yield own, _LEDGER, (step.start, counts * is_copy, n_sent + number)
-            route = content_hashes(contents[sent]) if is_hot else step.anchor[sent]
-            yield from addressed(
-                self._shards(route),
+            yield own, SELF, (step.start, counts * is_copy, n_sent + number)
+            hashes = content_hashes(contents[sent]) if is_hot else step.anchor[sent]
+            yield from self.route.addressed(
+                self._shards(hashes),
                 own,
                 np.arange(n_sent, n_sent + len(sent), dtype=np.uint32),
-                (route % _LANES).astype(np.uint8),
+                (hashes % _LANES).astype(np.uint8),
                 contents[sent],
                 counts[sent],
                 holders[sent],
@@ -212,12 +215,13 @@ def _steps(segments: Segments, kinds: np.ndarray) -> Iterator[tuple[Segments, bo
         yield hot.take(slice(first, first + per_step)).split(1), True
 
 
-def _repeated_windows(n_bytes: int, received: list) -> np.ndarray:
+def _repeated_windows(n_bytes: int, received: Received, route: Route) -> np.ndarray:
     """Spread the shards' answers over all occurrences in a block's ledger."""
     is_repeat = np.zeros(n_bytes, bool)
-    ledger = [arrays for sender, arrays in received if sender == _LEDGER]
+    ledger = [arrays for sender, arrays in received if sender == SELF]
     answers = np.zeros(sum(len(starts) for starts, _, _ in ledger), np.uint32)
-    for _, (numbers, masks) in received[len(ledger) :]:
+    if len(received) > len(ledger):
+        _, numbers, masks = route.entries(received[len(ledger) :])
         answers[numbers] = masks
     for starts, n_copied, numbers in ledger:
         masks = answers[numbers] | (np.uint32(1) << n_copied) - 1

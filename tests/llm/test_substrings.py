@@ -4,6 +4,7 @@ from collections import Counter
 from itertools import groupby
 
 import numpy as np
+import pyarrow.compute as pc
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -11,8 +12,11 @@ from hypothesis import strategies as st
 from panelcast.llm import queries
 from panelcast.llm.substrings import remove_repeated_substrings
 from panelcast.llm.substrings.difference_cover import sort_suffixes
+from panelcast.llm.substrings.parcels import SCHEMA, Route, seal, unseal
 from tests.llm.building import prose, table
 
+SMALL_BLOCKS = {"block_bytes": 9_000, "hot_count": 3}
+
 
 def brute_force(rows: list[tuple], length: int) -> Counter:
     texts = [(key, np.inf if key is None else key, (text or "").encode()) for key, text in rows]
@@ -47,7 +51,24 @@ def test_suffixes_are_ordered_as_deep_as_asked(symbols, depth, scale):
     assert prefixes == sorted(prefixes)
 
 
-@pytest.mark.parametrize("settings", [{}, {"block_bytes": 9_000, "hot_count": 3}])
+def test_relays_deliver_every_entry_in_order_in_fewer_rows(spark):
+    n_groups, route = 30, Route.among(30, max_direct=29)
+    receivers = np.tile(np.arange(n_groups), 2)
+    sent = seal(
+        parcel
+        for sender in range(n_groups)
+        for parcel in route.addressed(receivers, sender, np.arange(2 * n_groups))
+    )
+    arrived = route.deliver(spark.createDataFrame(sent), 3).applyInArrow(lambda rows: rows, SCHEMA)
+    arrived = arrived.toArrow()
+    assert len(sent) == len(arrived) == 5 * n_groups
+    for receiver in range(n_groups):
+        senders, numbers = route.entries(unseal(arrived.filter(pc.field("receiver") == receiver)))
+        assert senders.tolist() == sorted([*range(n_groups)] * 2)
+        assert numbers.tolist() == [receiver, receiver + n_groups] * n_groups
+
+
+@pytest.mark.parametrize("settings", [{}, SMALL_BLOCKS, SMALL_BLOCKS | {"max_direct": 4}])
 def test_odd_documents_match_brute_force(spark, settings):
     passage, long = prose(1, 40), prose(2, 15_000)
     rows = [
