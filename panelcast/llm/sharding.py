@@ -6,14 +6,18 @@ from pyspark.sql import functions as F
 from panelcast.functions.sql import column
 from panelcast.llm.frames import packed, row_digest, uniform, unpacked
 from panelcast.operators.joins import join_group_facts
-from panelcast.workspace import full_width, materialize
+from panelcast.workspace import full_width, materialize, materialize_measuring
 
-_ROWS_PER_CELL = 500_000
 _CELLS_PER_PARTITION = 8
 
 
 def assign_shards(
-    docs: DataFrame, n_shards: int, *, source_column: str = "source", seed: int = 0
+    docs: DataFrame,
+    n_shards: int,
+    *,
+    source_column: str = "source",
+    seed: int = 0,
+    rows_per_cell: int = 500_000,
 ) -> DataFrame:
     """Add ``shard`` and ``slot`` by proportional stratified interleaving.
 
@@ -26,17 +30,27 @@ def assign_shards(
     stay and are shuffled independently, as are rows with equal texts. Input columns named
     ``shard`` or ``slot`` are replaced. With fewer rows than shards, some shards are empty.
 
-    Ranking handles digests only and splits every source into cells, so a dominant source makes no
-    large task. The rows themselves are shuffled once, to meet their places.
+    Ranking handles digests only and splits every source into cells of up to about
+    ``rows_per_cell``, so a dominant source makes no large task. The rows themselves are shuffled
+    once, to meet their places. If one has more copies than a cell holds, a second shuffle deals
+    them out in lots of that size.
     """
     if n_shards < 1:
         raise ValueError("There must be at least one shard")
     rows = packed(docs, stratum=F.xxhash64(column(source_column)))
     rows = rows.withColumn("digest", row_digest("row"))
-    tickets = materialize(_one_per_copy(rows.groupBy("digest", "stratum").count()))
-    n_rows = tickets.count()
-    n_cells = max(_CELLS_PER_PARTITION * full_width(docs.sparkSession), n_rows // _ROWS_PER_CELL)
+    lots, (n_rows, n_extra_lots) = materialize_measuring(
+        _lots_of_copies(rows, rows_per_cell),
+        F.coalesce(F.sum("n_copies"), F.lit(0)),
+        F.count_if(F.col("first") > 0),
+    )
+    n_cells = max(_CELLS_PER_PARTITION * full_width(docs.sparkSession), n_rows // rows_per_cell)
+    distinct, keys = rows.select("digest", "row").dropDuplicates(["digest"]), ["digest"]
+    if n_extra_lots:
+        distinct, keys = distinct.join(lots.select("digest", "first"), keys), ["digest", "first"]
+        lots = lots.repartition(full_width(docs.sparkSession), *keys)
 
+    tickets = lots.withColumn("copy", F.expr("explode(sequence(first, first + n_copies - 1))"))
     shuffled = tickets.withColumn("fraction", uniform(seed, "digest", "copy"))
     interleaved = _rank_in_stratum(shuffled, n_cells).select(
         "digest",
@@ -48,10 +62,10 @@ def assign_shards(
         _rank_in_stratum(materialize(interleaved), n_cells)
         .withColumn("shard", F.expr(f"int(rank * {n_shards} div n_ranks)"))
         .withColumn("slot", F.expr(f"rank - (shard * n_ranks + {n_shards - 1}) div {n_shards}"))
-        .select("digest", "shard", "slot")
+        .withColumn("first", F.col("copy") - F.col("copy") % rows_per_cell)
+        .select(*keys, "shard", "slot")
     )
-    distinct = rows.select("digest", "row").dropDuplicates(["digest"])
-    return unpacked(distinct.join(places, "digest"), "shard", "slot")
+    return unpacked(distinct.join(places, keys), "shard", "slot")
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
@@ -60,14 +74,13 @@ def write_shards(sharded: DataFrame, path: str) -> None:
     ordered.write.partitionBy("shard").parquet(path)
 
 
-def _one_per_copy(counted: DataFrame) -> DataFrame:
-    """Number the copies of each distinct row, in two steps so that no array grows with them."""
-    return counted.selectExpr(
-        "*", f"explode(sequence(0, count - 1, {_ROWS_PER_CELL})) AS first"
-    ).selectExpr(
-        "digest",
-        "stratum",
-        f"explode(sequence(first, least(first + {_ROWS_PER_CELL}, count) - 1)) AS copy",
+def _lots_of_copies(rows: DataFrame, size: int) -> DataFrame:
+    """The copies of each distinct row, in lots of up to ``size``: ``n_copies`` from ``first``."""
+    return (
+        rows.groupBy("digest", "stratum")
+        .count()
+        .withColumn("first", F.expr(f"explode(sequence(0, count - 1, {size}))"))
+        .selectExpr("digest", "stratum", "first", f"least(count - first, {size}) AS n_copies")
     )
 
 

@@ -51,6 +51,18 @@ def test_repeated_null_and_clashing_rows_all_stay(spark):
     assert_even_and_gapless(found, 60)
 
 
+def test_dealing_out_the_copies_of_a_dominant_row_changes_no_place(spark):
+    docs = spark.range(900).selectExpr("greatest(id, 300) AS id", "string(id > 600) AS source")
+    dealt = assign_shards(docs, 5, rows_per_cell=7).collect()
+    assert Counter(row.id for row in dealt) == Counter([300] * 300 + [*range(300, 900)])
+    assert_even_and_gapless(dealt, 5)
+    assert sorted(dealt) == sorted(assign_shards(docs, 5).collect())
+
+
+def test_an_empty_table_gives_no_rows(spark):
+    assert assign_shards(table(spark, [], "doc_id bigint, source string"), 3).collect() == []
+
+
 def test_the_query_describes_every_document(spark, small_tables, documents):
     found = queries.interleaved_shards(spark, small_tables).collect()
     assert_even_and_gapless(found, 24)
