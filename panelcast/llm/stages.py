@@ -23,10 +23,14 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Drop documents whose language cannot be told, such as those without letters.
 
     The languages are learned from ``lang``, which plays no part in judging a single document.
+    If it is null throughout, there is nothing to judge by, and all documents stay.
     """
+    model = TextModel.train(docs)
+    if not model.languages:
+        return docs
     key = F.struct("doc_id", F.xxhash64("text").alias("text"), "source")
     rows = packed(docs, key=key, text=F.col("text"), source=F.col("source"))
-    verdicts = identify_documents(rows, TextModel.train(docs), ["key"])
+    verdicts = identify_documents(rows, model, ["key"])
     rejected = verdicts.where("NOT accepted").select("key").distinct()
     return unpacked(rows.join(broadcast_if_small(rejected), "key", "left_anti"))
 

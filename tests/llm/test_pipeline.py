@@ -3,6 +3,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from panelcast.llm.stages import keep_known_languages
 from panelcast.queries.inputs import read_table
 from tests.llm.building import table
 
@@ -42,6 +43,11 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, small_tables, document
     assert sharded == mixed
 
 
+def test_a_corpus_without_language_labels_is_kept(spark, small_tables, documents):
+    unlabelled = documents.withColumn("lang", F.lit(None).cast("string"))
+    assert keep_known_languages(spark, unlabelled, small_tables).count() == documents.count()
+
+
 def test_an_empty_corpus_gives_empty_shards(spark, small_tables, tmp_path):
     for name in ("documents", "benchmark"):
         read_table(spark, small_tables, name).limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
