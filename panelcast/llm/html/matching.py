@@ -2,16 +2,21 @@
 
 Nodes match only if their tags are equal and their parents match, and the order of siblings is kept.
 The best such alignment of two lists of children is a longest common subsequence with weights.
+It pairs as many equal texts as it can, and equal names of the elements above them break ties.
 """
 
 import zlib
+from collections import defaultdict
 from collections.abc import Container, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import count
 
+import numpy as np
+
 from panelcast.llm.html.dom import Node
 
-_EDGE_SIBLINGS = 12
+_TEXT_SCORE = 1 << 32
 
 
 @dataclass(eq=False)
@@ -22,82 +27,127 @@ class Shape:
     mark: int
     children: list["Shape"]
     origin: Node | int | None
-    """A page's node, or the number of a text node in an outline."""
+    """A page's text node, or the number of a text node in an outline."""
 
     def __post_init__(self):
-        self.identity = hash((self.tag, self.mark, *(child.identity for child in self.children)))
-        self.full_score = 2 + sum(child.full_score for child in self.children)
+        self.identity = hash((self.tag, self.mark, *[child.identity for child in self.children]))
 
     @classmethod
     def of_page(cls, node: Node) -> "Shape":
-        return cls(node.tag, _mark(node), [cls.of_page(child) for child in node.children], node)
+        children = [cls.of_page(child) for child in node.children]
+        return cls(node.tag, _mark(node), children, node if node.text else None)
 
     @classmethod
     def of_outline(cls, outline: list) -> "Shape":
         tag, mark, number, children = outline
         return cls(tag, mark, [cls.of_outline(child) for child in children], number)
 
+    @cached_property
+    def texts(self) -> set[int]:
+        """The marks of all text nodes in this tree."""
+        nodes = [self]
+        for node in nodes:
+            nodes += node.children
+        return {node.mark for node in nodes if node.origin is not None}
 
-def outline_of(node: Node, numbers: Iterator[int] | None = None) -> list:
-    """A tree as nested ``[tag, mark, number, children]``, in which text nodes are numbered.
+    def full_score(self) -> int:
+        return 1 + sum(map(Shape.full_score, self.children)) if self.children else _TEXT_SCORE
 
-    A template stands before and after the content, so of a long row of siblings, such as
-    paragraphs, only the two ends are kept. That bounds the cost of an alignment per page node.
-    """
+    def leading_to(self, texts: Container[int]) -> "Shape | None":
+        """The branches that end in one of the given texts."""
+        if self.origin is not None:
+            return self if self.mark in texts else None
+        children = [kept for child in self.children if (kept := child.leading_to(texts))]
+        return Shape(self.tag, self.mark, children, None) if children else None
+
+
+def outline_of(node: Node, numbers: Iterator[int] | None = None) -> list:
+    """A whole tree as nested ``[tag, mark, number, children]``, with its text nodes numbered."""
     numbers = numbers or count()
-    children = node.children
-    if len(children) > 2 * _EDGE_SIBLINGS:
-        children = children[:_EDGE_SIBLINGS] + children[-_EDGE_SIBLINGS:]
     number = next(numbers) if node.text else None
-    return [node.tag, _mark(node), number, [outline_of(child, numbers) for child in children]]
+    return [node.tag, _mark(node), number, [outline_of(child, numbers) for child in node.children]]
 
 
 def pruned(outline: list, kept: Container[int]) -> list:
-    """An outline with only the given text nodes left."""
+    """An outline with only the given text nodes left, and the elements above them."""
     *head, children = outline
-    return [*head, [pruned(c, kept) for c in children if c[2] is None or c[2] in kept]]
+    children = [pruned(child, kept) for child in children]
+    return [*head, [child for child in children if child[3] or child[2] in kept]]
 
 
 def equal_texts(outline: Shape, page: Shape) -> Iterator[tuple[int, Node]]:
-    """Align the trees, and give the outline's number and the page's node where texts agree."""
-    chosen: dict[tuple[Shape, Shape], list] = {}
-    _match(outline, page, chosen)
-    pending = [(outline, page)]
+    """Align the trees, and give the outline's number and the page's node where texts agree.
+
+    A branch without any text of the other tree cannot score, so it is set aside beforehand.
+    """
+    shared = outline.texts & page.texts
+    pending = [(outline.leading_to(shared), page.leading_to(shared))] if shared else []
     while pending:
-        ours, theirs = pair = pending.pop()
-        if ours.origin is not None and ours.mark == theirs.mark:
+        ours, theirs = pending.pop()
+        if ours.origin is not None:
             yield ours.origin, theirs.origin
-        same = ours.identity == theirs.identity
-        pending += zip(ours.children, theirs.children) if same else chosen.get(pair, ())
+        elif ours.identity == theirs.identity:
+            pending += zip(ours.children, theirs.children)
+        else:
+            pending += _align(ours.children, theirs.children)[1]
 
 
-def _match(ours: Shape, theirs: Shape, chosen: dict) -> int:
-    """The best score: a point per matched node, and another if the marks are equal too."""
+def _match(ours: Shape, theirs: Shape) -> int:
+    """The best score of two trees, which is 0 unless they have an equal text in the same place."""
+    if ours.identity == theirs.identity:
+        return ours.full_score()
     if ours.tag != theirs.tag:
         return 0
-    if ours.identity == theirs.identity:
-        return ours.full_score
-    own_score = 1 + (ours.mark == theirs.mark)
-    if not ours.children or not theirs.children:
-        return own_score
-
-    table = [[0] * (len(theirs.children) + 1)]
-    for child in ours.children:
-        above, row = table[-1], [0]
-        for at, other in enumerate(theirs.children):
-            row.append(max(row[at], above[at + 1], above[at] + _match(child, other, chosen)))
-        table.append(row)
-    pairs = chosen[ours, theirs] = []
-    down, across = len(ours.children), len(theirs.children)
-    while down and across:
-        if table[down][across] == table[down][across - 1]:
+    below = _align(ours.children, theirs.children)[0]
+    return below and below + (ours.mark == theirs.mark)
+
+
+def _align(ours: list[Shape], theirs: list[Shape]) -> tuple[int, list[tuple[Shape, Shape]]]:
+    """The best score of two rows of siblings, and the pairs that reach it.
+
+    Equal trees at either end belong to a best alignment, so only the rest needs the table.
+    """
+    pairs = []
+    for _ in range(2):
+        differing = (at for at, (a, b) in enumerate(zip(ours, theirs)) if a.identity != b.identity)
+        n_equal = next(differing, min(len(ours), len(theirs)))
+        pairs += zip(ours[:n_equal], theirs)
+        ours, theirs = ours[n_equal:][::-1], theirs[n_equal:][::-1]
+    score = sum(child.full_score() for child, _ in pairs)
+    if not ours or not theirs:
+        return score, pairs
+
+    # Of the table, two bits per cell are kept: whether it beats its left and its upper neighbour.
+    row, gains = np.zeros(len(theirs) + 1, np.int64), []
+    for weights in _weights(ours, theirs):
+        above, row = row, row.copy()
+        row[1:] = np.maximum.accumulate(np.maximum(above[1:], above[:-1] + weights))
+        gains.append(np.packbits([row[1:] > row[:-1], row[1:] > above[1:]], axis=1))
+    across = len(theirs) - 1
+    for child, bits in zip(reversed(ours), reversed(gains)):
+        beats_left, beats_upper = np.unpackbits(bits, axis=1)
+        while across >= 0 and not beats_left[across]:
             across -= 1
-        elif table[down][across] == table[down - 1][across]:
-            down -= 1
-        else:
-            down, across = down - 1, across - 1
-            pairs.append((ours.children[down], theirs.children[across]))
-    return own_score + table[-1][-1]
+        if across >= 0 and beats_upper[across]:
+            pairs.append((child, theirs[across]))
+            across -= 1
+    return score + int(row[-1]), pairs
+
+
+def _weights(ours: list[Shape], theirs: list[Shape]) -> Iterator[np.ndarray]:
+    """Each of our trees' scores with all of theirs. Only those with a common text are compared."""
+    _, firsts, kinds = np.unique(
+        [other.identity for other in theirs], return_index=True, return_inverse=True
+    )
+    holders = defaultdict(list)
+    for kind, first in enumerate(firsts):
+        for text in theirs[first].texts:
+            holders[text].append(kind)
+    for child in ours:
+        scores = np.zeros(len(firsts), np.int64)
+        for kind in {kind for text in child.texts for kind in holders.get(text, ())}:
+            scores[kind] = _match(child, theirs[firsts[kind]])
+        yield scores[kinds]
 
 
 def _mark(node: Node) -> int:

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from panelcast.llm import queries
 from panelcast.llm.html import extract_main_text, induce_wrappers
 from panelcast.llm.html.content import main_text
-from panelcast.llm.html.dom import parse
+from panelcast.llm.html.dom import Node, parse
 from panelcast.llm.html.matching import Shape, equal_texts, outline_of
 from panelcast.queries.inputs import read_table
 from tests.llm.building import prose, table
@@ -93,6 +93,58 @@ def test_templates_are_learned_from_pages_of_the_same_host(spark):
     assert extract_main_text(table(spark, [later], PAGES), wrappers).first().text == "Fresh."
 
 
+def paragraphs(lines: list[str]) -> str:
+    return "".join(f"<p>{line}</p>" for line in lines)
+
+
+def texts_of(spark, markups: list[str | None]) -> list[str]:
+    rows = [(n, f"http://site.example/{n}", markup) for n, markup in enumerate(markups)]
+    return [row.text for row in sorted(extract_main_text(table(spark, rows, PAGES)).collect())]
+
+
+def test_constants_are_learned_anywhere_in_a_wide_node(spark):
+    notices = [f"Notice {n}" for n in range(15)]
+    blocks = "".join(f"<div>Block {n}</div>" for n in range(15))
+    stories = [[prose(100 * n + line, 12) for line in range(40)] for n in range(8)]
+    bodies = [
+        paragraphs([*notices, *lines[: 13 + 2 * n], "Continued below", *lines[13 + 2 * n :]])
+        for n, lines in enumerate(stories)
+    ]
+    markups = [f"{blocks}<div>{body}</div>{blocks}" for body in bodies]
+    assert texts_of(spark, markups) == [" ".join(lines) for lines in stories]
+
+
+def test_long_rows_of_siblings_are_aligned_in_full():
+    lines = [f"line {n}" for n in range(3_000)]
+    outline = Shape.of_outline(outline_of(parse(paragraphs(lines).encode())))
+    page = Shape.of_page(parse(paragraphs(lines[5:] + lines[:5]).encode()))
+    assert sorted(number for number, _ in equal_texts(outline, page)) == list(range(5, 3_000))
+
+
+def most_equal_texts(ours: Node, theirs: Node) -> int:
+    if ours.tag != theirs.tag or ours.text or theirs.text:
+        return int((ours.tag, ours.text) == (theirs.tag, theirs.text))
+    row = [0] * (len(theirs.children) + 1)
+    for child in ours.children:
+        above, row = row, [0]
+        for at, other in enumerate(theirs.children):
+            row.append(max(row[at], above[at + 1], above[at] + most_equal_texts(child, other)))
+    return row[-1]
+
+
+PIECES = ["<div>", "<div class=x>", "</div>", "<p>a</p>", "<p>b</p>", "<p>c</p>", "<h2>a</h2>", "x"]
+TREES = st.lists(st.sampled_from(PIECES), min_size=8).map(lambda p: parse("".join(p).encode()))
+
+
+@settings(max_examples=300, deadline=None)
+@given(TREES, TREES)
+def test_alignment_pairs_as_many_texts_as_the_full_table(ours, theirs):
+    pairs = dict(equal_texts(Shape.of_outline(outline_of(ours)), Shape.of_page(theirs)))
+    texts = [node.text for node in ours.walk() if node.text]
+    assert all(texts[number] == node.text for number, node in pairs.items())
+    assert len(set(pairs.values())) == most_equal_texts(ours, theirs)
+
+
 def test_no_pages_give_no_texts(spark):
     assert extract_main_text(table(spark, [], PAGES)).collect() == []
 
