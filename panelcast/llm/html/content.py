@@ -9,7 +9,7 @@ from dataclasses import replace
 
 from panelcast.llm.html.dom import ARTICLE, FURNITURE, HEADER, HEADINGS, MAIN, Node
 
-_PROSE = HEADINGS | {"", "blockquote", "dl", "figure", "ol", "p", "pre", "ul"}
+PROSE = HEADINGS | {"", "blockquote", "dl", "figure", "ol", "p", "pre", "ul"}
 
 
 def main_text(root: Node, template: Container[Node] = ()) -> str:
@@ -33,6 +33,12 @@ def declared_regions(root: Node) -> list[Node]:
     return [main for main in mains if _has_headline(main)] or articles or mains
 
 
+def possible_content(root: Node) -> list[Node]:
+    """The text nodes from which the main text of a page without declared regions is chosen."""
+    rest = _without_furniture(root, (), root.role)
+    return _leaves(rest) if rest else []
+
+
 def _outermost(node: Node, role: str) -> list[Node]:
     if _is_furniture(node):
         return []
@@ -66,7 +72,7 @@ def _without_furniture(node: Node, template: Container[Node], region: str) -> No
 
 def _largest_slot(node: Node) -> list[Node]:
     """Descend into the part with most of the text until prose is reached, keeping headlines."""
-    if not node.children or any(c.tag in _PROSE and c.tag != "h1" for c in node.children):
+    if not node.children or any(c.tag in PROSE and c.tag != "h1" for c in node.children):
         return _leaves(node)
     headed = [c for c in node.children if _has_headline(c) and _has_paragraph(c)]
     best = max(headed or node.children, key=_size)

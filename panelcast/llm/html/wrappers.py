@@ -1,28 +1,34 @@
 """Wrapper induction as a Spark job.
 
-A few pages of each host serve as pivots. Every page of the host is aligned with them and votes for
-the nodes whose text it shares. Nodes with most of the votes are constant and form the host's
-template; the other nodes are slots. No task ever holds the pages of a host together.
+The pages of a host are grouped by layout, and the whole host is one more group. Every text that
+most stories of a group hold gets a pivot, a page that holds it. Every page of the group is aligned
+with the pivots and votes for the nodes whose text it shares. Nodes with most of the votes are
+constant and form the group's template; the other nodes are slots. No task ever holds the pages of
+a host together.
 """
 
-import hashlib
 import json
+import zlib
 from collections.abc import Callable
 
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions.sql import column
 from panelcast.llm.addresses import host_of
 from panelcast.llm.frames import batched, broadcast_if_small, packed, unpacked, utf8
-from panelcast.llm.html.content import declared_regions, main_text
+from panelcast.llm.html.content import declared_regions, main_text, possible_content
 from panelcast.llm.html.dom import parse
+from panelcast.llm.html.layouts import BY_HOST, BY_NAMES, BY_TAGS, places, signatures
 from panelcast.llm.html.matching import Shape, equal_texts, outline_of, pruned
 from panelcast.operators.joins import join_group_facts
-from panelcast.workspace import materialize
+from panelcast.workspace import materialize, scratch_tables
 
-_BALLOT = "struct<story: binary, agreed: array<array<int>>>"
-_CACHED_HOSTS = 1_000
+_DIGEST = """struct<
+    story: bigint, version: bigint, signatures: array<bigint>, places: array<bigint>, tree: binary
+>"""
+_CACHED_GROUPS = 1_000
 
 
 def induce_wrappers(
@@ -30,59 +36,45 @@ def induce_wrappers(
     *,
     url_column: str = "url",
     html_column: str = "html",
-    n_pivots: int = 2,
     min_share: float = 0.5,
 ) -> DataFrame:
-    """One row per ``host`` with its ``wrapper``: as JSON, each pivot's tree of constant nodes.
+    """One row per ``host`` with its ``wrapper``: as JSON, trees of constant nodes by layout.
 
-    The pivots are the pages whose addresses hash lowest in each of ``n_pivots`` classes. A node is
-    constant if more than ``min_share`` of the host's other stories have its text in its place.
-    Pages with the same main text are one story, and a page whose declared article mostly equals
-    the pivot's is the pivot's story, so copies do not turn an article into template.
+    A pivot's node is constant if more than ``min_share`` of the layout's other stories have its
+    text in its place. Pages without any text take no part. Pages with the same main text are one
+    story, and a page whose declared article mostly equals the pivot's is the pivot's story, so
+    copies do not turn an article into template. That also holds for a page that declares nothing
+    where its layout is so rare on the host that it may consist of one story's versions.
     """
     rows = pages.select(
-        host_of(column(url_column)).alias("host"),
-        F.xxhash64(column(url_column)).alias("draw"),
-        utf8(html_column).alias("html"),
+        host_of(column(url_column)).alias("host"), utf8(html_column).alias("html")
     ).where("host IS NOT NULL")
-    classes = materialize(
-        rows.groupBy("host", F.pmod("draw", n_pivots))
-        .agg(F.min("draw").alias("draw"), F.count("*").alias("n_pages"))
-        .select("host", "draw", "n_pages")
-    )
-    outline = batched(lambda html: json.dumps(outline_of(parse(html))), "string")
-    pivots = materialize(
-        rows.join(broadcast_if_small(classes), ["host", "draw"])
-        .select("host", "draw", "n_pages", outline("html").alias("outline"))
-        .groupBy("host", "draw", "n_pages")
-        .agg(F.max("outline").alias("outline"))
-        .groupBy("host")
-        .agg(
-            F.expr("'[' || concat_ws(',', sort_array(collect_list(outline))) || ']' AS outlines"),
-            F.sum("n_pages").alias("n_pages"),
+    digests = rows.select("host", batched(_digest, _DIGEST)("html").alias("digest"))
+    with scratch_tables(pages.sparkSession) as save:
+        members = (
+            save(digests.select("host", "digest.*", F.xxhash64("digest.tree").alias("draw")))
+            .select("*", F.posexplode("signatures").alias("level", "signature"))
+            .withColumn("layout", F.xxhash64("host", "signature"))
+        )
+        layouts = materialize(
+            members.groupBy("layout", "host", "level", "signature")
+            .agg(
+                F.count("*").alias("n_pages"),
+                F.count_distinct("story").alias("n_stories"),
+                F.count_distinct("version").alias("n_versions"),
+            )
+            .where("n_versions > 1")
+        )
+        pivots = materialize(_pivots(members, layouts, min_share).join(layouts, "layout"))
+        tree = F.col("trees")[F.col("pivot")]
+        return materialize(
+            _constants(members, pivots, min_share)
+            .join(pivots, "layout")
+            .withColumn("template", batched(_template, "string")(tree, "nodes"))
+            .groupBy("host")
+            .agg(F.sort_array(F.collect_set(F.struct("signature", "template"))).alias("templates"))
+            .select("host", batched(_wrapper, "string")("templates").alias("wrapper"))
         )
-    )
-
-    ballot = batched(_with_shapes(_ballot), _BALLOT)
-    ballots = materialize(
-        join_group_facts(rows, pivots, ["host"], "n_pages")
-        .select("host", ballot("outlines", "html").alias("ballot"))
-        .select("host", "ballot.story", F.posexplode("ballot.agreed").alias("pivot", "nodes"))
-        .where("nodes IS NOT NULL")
-        .distinct()
-    )
-    turnout = ballots.groupBy("host", "pivot").agg(F.count("*").alias("n_voters"))
-    constants = (
-        ballots.select("host", "pivot", F.explode("nodes").alias("node"))
-        .groupBy("host", "pivot", "node")
-        .count()
-        .join(turnout, ["host", "pivot"])
-        .where(F.col("count") > min_share * F.col("n_voters"))
-        .groupBy("host")
-        .agg(F.collect_list(F.array("pivot", "node")).alias("constants"))
-    )
-    wrapper = batched(_wrapper, "string")("outlines", "constants")
-    return pivots.join(constants, "host").select("host", wrapper.alias("wrapper"))
 
 
 def extract_main_text(
@@ -97,6 +89,7 @@ def extract_main_text(
     The wrappers are induced from ``pages`` unless earlier ones are given. References are decoded,
     white space within a block becomes one space, and blocks are joined by one space in page order.
 
+    A page in a layout of its own takes those templates of its host of which it holds most texts.
     Null html gives the empty text. A page with a null or hostless address, or alone on its host,
     has no template and is judged by its own markup. Repeated rows each get their text, and an
     empty table gives no rows.
@@ -106,49 +99,139 @@ def extract_main_text(
     rows = packed(pages, host=F.coalesce(host_of(column(url_column)), F.lit("")))
     hosts = rows.groupBy("host").count().join(wrappers, "host", "left").fillna({"wrapper": "[]"})
     html = F.col("row")[html_column].cast("string").cast("binary")
-    text = batched(_with_shapes(_extract), "string")("wrapper", html)
+    text = batched(_decoding(_templates, _extract), "string")("wrapper", html)
     wrapped = join_group_facts(rows, hosts, ["host"], "count")
     return unpacked(wrapped.withColumn("text", text), "text")
 
 
-def _with_shapes(function: Callable[[list[Shape], bytes], object]) -> Callable:
-    """Decode a host's outlines once per task, not once per page."""
-    decoded: dict[str, list[Shape]] = {}
+def _pivots(members: DataFrame, layouts: DataFrame, min_share: float) -> DataFrame:
+    """Per ``layout``, the ``trees`` of pages that together hold all of its frequent texts.
+
+    Each such text takes its holder with the lowest hash, so most of them take the same few pages.
+    """
+    drawn = (
+        members.groupBy("layout", "story")
+        .agg(F.min(F.struct("draw", "places")).alias("first"))
+        .select("layout", "first.draw", F.explode("first.places").alias("place"))
+        .groupBy("layout", "place")
+        .agg(F.count("*").alias("n_holders"), F.min("draw").alias("draw"))
+        .transform(join_group_facts, layouts.select("layout", "n_stories"), ["layout"], "n_stories")
+        .where(F.col("n_holders") > min_share * F.col("n_stories"))
+        .select("layout", "draw")
+        .distinct()
+    )
+    return (
+        members.join(broadcast_if_small(drawn), ["layout", "draw"])
+        .groupBy("layout")
+        .agg(F.sort_array(F.collect_set("tree")).alias("trees"))
+    )
+
+
+def _constants(members: DataFrame, pivots: DataFrame, min_share: float) -> DataFrame:
+    """Per ``layout`` and ``pivot``, the ``nodes`` that win the vote of the layout's stories."""
+    is_rare = f"level != {BY_HOST} AND if(level = {BY_TAGS}, n_versions, n_stories) <= 2 AS is_rare"
+    facts = pivots.selectExpr("layout", "trees", "n_pages", is_rare)
+    ballot = batched(_decoding(_pivot_shapes, _ballot), "array<array<int>>")
+    ballots = materialize(
+        join_group_facts(members.select("layout", "story", "tree"), facts, ["layout"], "n_pages")
+        .select("layout", "story", ballot("trees", "tree", "is_rare").alias("agreed"))
+        .select("layout", "story", F.posexplode_outer("agreed").alias("pivot", "nodes"))
+        .where("nodes IS NOT NULL")
+        .distinct()
+    )
+    turnout = ballots.groupBy("layout", "pivot").agg(F.count("*").alias("n_voters"))
+    return (
+        ballots.select("layout", "pivot", F.explode("nodes").alias("node"))
+        .groupBy("layout", "pivot", "node")
+        .count()
+        .join(turnout, ["layout", "pivot"])
+        .where(F.col("count") > min_share * F.col("n_voters"))
+        .groupBy("layout", "pivot")
+        .agg(F.collect_list("node").alias("nodes"))
+    )
+
+
+def _decoding(decode: Callable, function: Callable) -> Callable:
+    """Decode a group's trees, the first argument, once per task and not once per page."""
+    decoded = {}
 
-    def apply(outlines: str, html: bytes | None) -> object:
-        if outlines not in decoded:
-            if len(decoded) == _CACHED_HOSTS:
+    def apply(trees: str | list[bytes], *page: object) -> object:
+        key = trees if isinstance(trees, str) else tuple(trees)
+        if key not in decoded:
+            if len(decoded) == _CACHED_GROUPS:
                 decoded.clear()
-            decoded[outlines] = list(map(Shape.of_outline, json.loads(outlines)))
-        return function(decoded[outlines], html or b"")
+            decoded[key] = decode(trees)
+        return function(decoded[key], *page)
 
     return apply
 
 
-def _ballot(pivots: list[Shape], html: bytes) -> tuple:
-    """A page's story, and per pivot the nodes it shares; null where it has no say."""
+def _digest(html: bytes) -> tuple | None:
+    """All that induction needs of a page, so that it is parsed once; null if it has no text.
+
+    The tree is its outline, the size of each text that may be content, and whether it declares it.
+    """
     root = parse(html)
-    page = Shape.of_page(root)
-    own = {node for region in declared_regions(root) for node in region.walk() if node.text}
-    n_own = sum(len(node.text) for node in own)
+    texts = [node for node in root.walk() if node.text]
+    if not texts:
+        return None
+    declared = {node for region in declared_regions(root) for node in region.walk() if node.text}
+    own = declared or set(possible_content(root))
+    tree = [outline_of(root), [len(node.text) * (node in own) for node in texts], bool(declared)]
+    story, version = (
+        xxhash.xxh64_intdigest(text.encode()) >> 1
+        for text in (main_text(root), " ".join(node.text for node in texts if node in own))
+    )
+    packed_tree = zlib.compress(json.dumps(tree).encode(), 1)
+    return story, version, signatures(root), sorted(set(places(root))), packed_tree
+
+
+def _opened(tree: bytes) -> list:
+    return json.loads(zlib.decompress(tree))
+
+
+def _pivot_shapes(trees: list[bytes]) -> list[Shape]:
+    return [Shape.of_outline(_opened(tree)[0]) for tree in trees]
+
+
+def _ballot(pivots: list[Shape], tree: bytes, is_rare: bool) -> list[list[int] | None]:
+    """Per pivot the nodes that a page shares; null where it has no say."""
+    outline, sizes, is_declared = _opened(tree)
+    page, n_own = Shape.of_outline(outline), sum(sizes)
     agreed = []
     for pivot in pivots:
         shared = dict(equal_texts(pivot, page))
-        n_shared = sum(len(node.text) for node in own.intersection(shared.values()))
-        is_copy = 2 * n_shared > n_own if own else not main_text(root, set(shared.values()))
+        n_shared = sum(sizes[number] for number in shared.values())
+        is_copy = n_shared == n_own or (is_declared or is_rare) and 2 * n_shared > n_own
         agreed.append(None if is_copy else sorted(shared))
-    return hashlib.blake2b(main_text(root).encode(), digest_size=12).digest(), agreed
+    return agreed
 
 
-def _wrapper(outlines: str, constants: list[list[int]]) -> str:
-    templates = [
-        pruned(outline, {node for owner, node in constants if owner == pivot})
-        for pivot, outline in enumerate(json.loads(outlines))
-    ]
-    return json.dumps(templates)
+def _template(tree: bytes, nodes: list[int]) -> str:
+    return json.dumps(pruned(_opened(tree)[0], set(nodes)))
 
 
-def _extract(templates: list[Shape], html: bytes) -> str:
-    root = parse(html)
-    page = Shape.of_page(root)
-    return main_text(root, {node for shape in templates for _, node in equal_texts(shape, page)})
+def _wrapper(templates: list[dict]) -> str:
+    """Each distinct template once, as a pair of its outline and its layouts' signatures."""
+    distinct = {}
+    for entry in templates:
+        outline = json.loads(entry["template"])
+        _, layouts = distinct.setdefault(Shape.of_outline(outline).identity, (outline, []))
+        layouts.append(entry["signature"])
+    return json.dumps(list(distinct.values()))
+
+
+def _templates(wrapper: str) -> list[tuple[Shape, set[int]]]:
+    return [(Shape.of_outline(outline), set(layouts)) for outline, layouts in json.loads(wrapper)]
+
+
+def _extract(templates: list[tuple[Shape, set[int]]], html: bytes | None) -> str:
+    root = parse(html or b"")
+    page, own = Shape.of_page(root), signatures(root)
+    is_new = not any(own[BY_NAMES] in layouts for _, layouts in templates)
+    constants = set()
+    for shape, layouts in templates:
+        is_near = is_new and 2 * len(shape.texts & page.texts) > len(shape.texts)
+        if is_near or not layouts.isdisjoint(own):
+            constants.update(node for _, node in equal_texts(shape, page))
+    return main_text(root, constants)

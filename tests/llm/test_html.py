@@ -3,6 +3,7 @@
 import html
 import json
 import re
+from itertools import combinations
 
 import pytest
 from hypothesis import given, settings
@@ -114,6 +115,37 @@ def test_constants_are_learned_anywhere_in_a_wide_node(spark):
     assert texts_of(spark, markups) == [" ".join(lines) for lines in stories]
 
 
+SECTIONS = [
+    "<div><p>Sport today</p>{}<p>More sport</p></div>",
+    "<div class=money><p>Money today</p>{}<p>More money</p></div>",
+    "<section><p>Travel today</p>{}<p>More travel</p></section>",
+]
+
+
+def test_each_layout_of_a_host_gets_its_own_template(spark):
+    markups = [SECTIONS[n % 3].format(paragraphs(story(n))) for n in range(18)]
+    markups += [f"<center><p>Rare{paragraphs(story(n))}</center>" for n in (18, 19)]
+    markups.append(SECTIONS[2].format(f"{paragraphs(story(20))}<table></table>"))
+    markups.append(paragraphs(story(21)))
+    markups = [f"<p>The Daily Example</p>{markup}" for markup in markups]
+    expected = [" ".join(story(n)) for n in range(22)]
+    markups += [None, "", "<h1>Not found</h1>"] * 50
+    assert texts_of(spark, markups) == expected + ["", "", "Not found"] * 50
+
+
+def test_constants_are_learned_even_if_no_two_pages_hold_them_all(spark):
+    lacking = list(combinations(range(9), 2))
+    offers = [[f"Offer {pair}" for pair in lacking if n not in pair] for n in range(9)]
+    markups = [paragraphs(offers[n] + story(n)) for n in range(9)]
+    assert texts_of(spark, markups) == [" ".join(story(n)) for n in range(9)]
+
+
+def test_two_versions_of_a_story_in_a_layout_of_their_own_keep_their_text(spark):
+    stories = [story(n) for n in range(6)] + [[*story(7), f"edit {n}"] for n in range(2)]
+    markups = [("<div>" if n < 6 else "<section>") + paragraphs(s) for n, s in enumerate(stories)]
+    assert texts_of(spark, markups) == [" ".join(lines) for lines in stories]
+
+
 def test_long_rows_of_siblings_are_aligned_in_full():
     lines = [f"line {n}" for n in range(3_000)]
     outline = Shape.of_outline(outline_of(parse(paragraphs(lines).encode())))
