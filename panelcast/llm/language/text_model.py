@@ -35,20 +35,17 @@ class TextModel:
         text_column: str = "text",
         label_column: str = "lang",
         texts_per_language: int = 5_000,
-        max_languages: int = 200,
         seed: int = 0,
     ) -> "TextModel":
         """Count letter 1- to 3-grams in a hash sample of about ``texts_per_language`` texts each.
 
-        Rows without a label or a text teach nothing. The ``max_languages`` most frequent labels
-        are learned, which bounds the model at a third of a megabyte for each. Without any labels
-        the model knows no language.
+        Rows without a label or a text teach nothing. Every label is learned, however rare, and
+        adds a third of a megabyte to the model. Without any labels the model knows no language.
         """
         examples = labelled.select(
             column(label_column).cast("string").alias("language"), utf8(text_column).alias("text")
         ).where("language IS NOT NULL")
-        sizes = examples.groupBy("language").count().orderBy(F.desc("count"), "language")
-        sizes = dict(sorted(sizes.take(max_languages)))
+        sizes = dict(sorted(examples.groupBy("language").count().collect()))
         hasher = NgramHasher(range(1, 4), 16, folding_table("LM"))
 
         label = F.array_position(F.lit(list(sizes)).cast("array<string>"), F.col("language")) - 1

@@ -63,6 +63,17 @@ def test_held_out_documents_are_identified(spark, larger_tables):
     assert sum(row.accepted for row in found) >= 0.99 * len(found)
 
 
+def test_every_label_is_learned_however_many_there_are(spark):
+    # Made-up languages, each with three letters of its own.
+    alphabets = ["".join(chr(0x4E00 + 3 * n + at) for at in range(3)) for n in range(210)]
+    rows = [(prose(n, 40, letters), f"l{n:03}", "web") for n, letters in enumerate(alphabets)]
+    docs = table(spark, rows, "text string, lang string, source string")
+    model = TextModel.train(docs)
+    assert model.languages == tuple(label for _, label, _ in rows)
+    found = identify_documents(docs, model, keep=["lang"]).collect()
+    assert sum(row.accepted and row.language == row.lang for row in found) == len(rows)
+
+
 def test_the_query_covers_every_page_and_document(spark, small_tables, documents):
     found = queries.languages(spark, small_tables).collect()
     pages = read_table(spark, small_tables, "pages").collect()
