@@ -1,160 +1,228 @@
-"""Exact one-step prediction errors of seasonal ARMA processes, one process per array column.
+"""The autocovariances of seasonal ARMA processes, and their exact one-step prediction errors."""
 
-Arrays have time or lag first and the batch last, so every operation is a long contiguous run.
-A lag polynomial ``1 - a1*L - a2*L^2 ...`` is held as its coefficients ``a``, padded with zeros.
-Padding only ever adds exact zeros, so a result does not depend on what else is in the batch.
-Only the four basic operations are used, so the numbers may be of any precision, also ``Decimal``.
-"""
-
-from decimal import Decimal
+from collections.abc import Iterator
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 
+from panelcast.kernels import polynomials as poly
+
 
-class Process(NamedTuple):
-    """The AR and MA polynomials, and the number of lags in each."""
+class Covariances(NamedTuple):
+    """Autocovariances g, as the fraction ``g0/2 + g1*L + g2*L^2 ... = numerator / ar``.
 
+    ``ma_lags`` is how far the autocovariances reach once ``ar`` has been applied to the process.
+    """
+
+    numerator: np.ndarray
     ar: np.ndarray
-    ma: np.ndarray
     ar_lags: np.ndarray
     ma_lags: np.ndarray
 
 
-def from_partials(partials: np.ndarray) -> np.ndarray:
-    """Turn partial autocorrelations in (-1, 1) into a stationary polynomial (Monahan, 1984)."""
-    terms = partials.copy()
-    for lag in range(1, len(terms)):
-        terms[:lag] -= partials[lag] * terms[:lag][::-1]
-    return terms
-
-
-def to_partials(terms: np.ndarray) -> np.ndarray:
-    """Invert :func:`from_partials`; all results lie in (-1, 1) exactly when stationary."""
-    partials = terms.copy()
-    for lag in range(len(terms) - 1, 0, -1):
-        _step_down(partials, lag)
-    return partials
-
-
-def multiply(plain: np.ndarray, seasonal: np.ndarray, season: np.ndarray, lags: int) -> np.ndarray:
-    """Multiply a polynomial in L by one in L^season; the product has at most ``lags`` lags."""
-    batch = np.arange(len(season))
-    zero = Decimal() if plain.dtype == object else 0
-    product = np.full((lags + len(plain) + 1, len(season)), zero, plain.dtype)
-    product[: len(plain)] = plain
-    shifted = np.vstack([np.ones(len(season), plain.dtype), -plain])
-    for power, term in enumerate(seasonal, start=1):
-        if term.any():
-            places = np.minimum(power * season - 1, lags) + np.arange(len(shifted))[:, None]
-            product[places, batch] += term * shifted
-    return product[:lags]
-
-
-def apply(terms: np.ndarray, data: np.ndarray) -> np.ndarray:
-    """Apply a lag polynomial to ``data``, which has time first, with zeros before its start."""
-    result = data.copy()
-    for lag in np.flatnonzero(terms.any(axis=1)) + 1:
-        result[lag:] -= terms[lag - 1] * data[:-lag]
-    return result
-
-
-def undo(terms: np.ndarray, data: np.ndarray) -> np.ndarray:
-    """Invert :func:`apply` for ``data[time, batch]``."""
-    result = data.copy()
-    for now in range(len(data) - 1):
-        ahead = result[now + 1 : now + 1 + len(terms)]
-        ahead += terms[: len(ahead)] * result[now]
-    return result
+@dataclass(frozen=True)
+class Process:
+    """Processes with the AR, MA, seasonal AR and seasonal MA ``factors`` of the given ``orders``.
 
+    Each is looked at for ``periods`` periods.
+    """
 
-def innovations(
-    process: Process, data: np.ndarray, observed: np.ndarray | None = None
-) -> tuple[np.ndarray, np.ndarray]:
-    """The errors of predicting ``data[time, column, batch]``, and their variances per unit shock.
+    factors: list[np.ndarray]
+    orders: np.ndarray
+    season: np.ndarray
+    periods: np.ndarray
+
+    def covariances(self) -> Covariances:
+        ar, ma = self._product(0), self._product(1)
+        return Covariances(numerator(ar, ma), ar, self._lags(0), self._lags(1))
+
+    def information(self, length: np.ndarray) -> np.ndarray:
+        """Fisher's information about the terms, in ``length`` periods that start at rest.
+
+        A term moves the shocks along the impulse response of its own factor (Box and Jenkins).
+        """
+        lags = np.arange(length.max() + 1)[:, None]
+        year_lags = np.arange(1 + (length // self.season).max())[:, None] * self.season
+        plain = _delayed_responses(*self.factors[:2], len(lags))
+        yearly = [np.take_along_axis(each, np.minimum(year_lags, length), 0) for each in plain]
+        yearly += _delayed_responses(*self.factors[2:], len(year_lags))
+        matrix = np.empty((len(yearly), len(yearly), len(length)))
+        for responses, at, first in ((plain, lags, 0), (yearly, year_lags, len(plain))):
+            periods_left = np.maximum(length - at, 0.0)
+            for row in range(first, len(responses)):
+                weighted = responses[row] * periods_left
+                for other in range(row + 1):
+                    matrix[row, other] = matrix[other, row] = poly.dot(weighted, responses[other])
+        return matrix
+
+    def amplification(self) -> np.ndarray:
+        """About how much filtering magnifies rounding errors.
+
+        They start at the size of the process's variance, and grow as its MA part is inverted.
+        """
+        time, yearly = np.arange(self.periods.max())[:, None], self._yearly_echo()
+        pulses = np.zeros((len(time) + 1, len(self.season)))
+        year_lags = np.arange(len(yearly))[:, None] * self.season
+        np.put_along_axis(pulses, np.minimum(year_lags, len(time)), yearly, axis=0)
+        echo = poly.undo(self.factors[1], pulses[:-1]) * (time < self.periods)
+        return self._ar_variance() * self._ma_variance() * poly.dot(echo, echo)
+
+    def amplification_bound(self) -> np.ndarray:
+        """At least :meth:`amplification`, and much cheaper, as it takes each factor alone."""
+        ar, ma, seasonal_ar, _ = self.factors
+        closeness = 1 - np.minimum(np.abs(poly.to_partials(seasonal_ar)), 1)
+        peak = np.abs(self._yearly_echo()).cumsum(axis=0)[-1] / np.prod(closeness, axis=0)
+        return poly.variance(ar) * self._ma_variance() * poly.variance(ma) * peak**2
+
+    def _yearly_echo(self) -> np.ndarray:
+        years = self.periods // self.season
+        echo = poly.response(self.factors[3], years.max() + 1)
+        return echo * (np.arange(len(echo))[:, None] <= years)
+
+    def _ar_variance(self) -> np.ndarray:
+        return poly.variance(self._product(0))
+
+    def _ma_variance(self) -> np.ndarray:
+        return (1 + sum(self.factors[1] ** 2)) * (1 + sum(self.factors[3] ** 2))
+
+    def _lags(self, kind: int) -> np.ndarray:
+        return self.orders[kind] + self.orders[kind + 2] * self.season
+
+    def _product(self, kind: int) -> np.ndarray:
+        return poly.multiply(*self.factors[kind::2], self.season, self._lags(kind).max())
+
+
+class LongSeasonProcess(Process):
+    """Processes that are looked at for at most one season, which may be of any length.
+
+    The factors are never multiplied out. Only the autocovariances within ``periods`` are formed:
+    the plain factor's own, plus what is left of them a season, two seasons and so on away.
+    """
 
-    This is the lattice form of the Kalman filter (Melard, 1984): once past the AR lags, its work
-    per period is linear in the number of MA lags. Column 0 of the state carries the filter's own
-    covariance recursion, which has the same shape as the update of the errors. Nothing is learned
-    from periods where ``observed[time, batch]`` is false.
+    def covariances(self) -> Covariances:
+        ar, ma, seasonal_ar, seasonal_ma = self.factors
+        plain, yearly = numerator(ar, ma), numerator(seasonal_ar, seasonal_ma)
+        later_years = yearly[1:] + yearly[0] * poly.resized(seasonal_ar, len(yearly) - 1)
+        leap = advance(ar, len(plain), self.season)
+        echo = poly.times(matrix_series(later_years, leap), plain[:, None])
+        echo, _ = poly.solve(matrix_series(poly.written_out(seasonal_ar), leap), echo)
+        echo = poly.times(advance(ar, len(plain), self.season - self.periods), echo)
+
+        lags, each = np.arange(self.periods.max() + 1)[:, None], np.arange(len(self.season))
+        echo = poly.undo(ar, poly.resized(echo[:, 0], 2 * len(lags)))
+        series = echo[self.periods - lags, each] + echo[self.periods + lags, each]
+        series[0] /= 2
+        series += 2 * yearly[0] * poly.undo(ar, poly.resized(plain, len(lags)))
+        series[lags >= self.periods] *= 0
+        return Covariances(series, ar[:0], 0 * self.periods, self.periods - 1)
+
+    def _ar_variance(self) -> np.ndarray:
+        plain, seasonal = map(poly.variance, self.factors[::2])
+        return plain * seasonal * np.minimum(1 + plain / self.season, seasonal)
+
+
+def gains(covariances: Covariances, periods: int) -> Iterator[np.ndarray]:
+    """Per period, the covariances of its prediction error with itself and the next values.
+
+    This is the lattice form of the Kalman filter (Melard, 1984), for values to which the AR
+    polynomial has been applied. Once past the AR lags, its work is linear in the MA lags.
     """
-    periods, columns, batch = data.shape
-    ar, p, q = process.ar, len(process.ar), len(process.ma)
-    gain = _covariance_numerator(ar, process.ma)
-    lagged = gain[1:].copy()
+    gain, ar = covariances.numerator.copy(), covariances.ar
+    p, q, each = len(ar), covariances.ma_lags.max(), np.arange(gain.shape[1])
+    lagged = poly.resized(gain[1:], periods + len(gain))
     lagged[:p] += gain[0] * ar
     gain[1 : p + 1] -= gain[0] * ar
     gain[0] *= 2
-    state = np.zeros((periods, columns + 1, batch), data.dtype)
-    state[: len(lagged), 0] = lagged[:periods]
-    state[:, 1:] = apply(ar, data)
-    variance, each = np.empty((periods, batch), data.dtype), np.arange(batch)
-    settled = periods if q else min(p, periods)
-    for now in range(settled):
+    for now in range(periods):
         if now < p:
             # Each process's furthest AR term has just cancelled; clear what rounding left of it.
-            gain[np.maximum(process.ma_lags + 1, process.ar_lags - now), each] = 0
-        variance[now] = gain[0]
-        window = state[now : now + max(q, p - now) + 1]
-        news = window[0] / gain[0]
-        if observed is not None:
-            news[1:] *= observed[now]
-        gain_change = news[0] * window[:, 0]
-        window[1:] -= gain[1 : len(window), None] * news
-        gain[: len(window)] -= gain_change
-    variance[settled:] = gain[0]
-    return state[:, 1:], variance
-
-
-def innovations_by_factor(
-    plain: Process, seasonal: Process, season: int, data: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Nearly :func:`innovations` of the product process, at a cost independent of the season.
-
-    Each period of the season is filtered across the years, and the result along time. That is
-    exact if the plain factor forgets within a season. ``data`` has one column.
-    """
-    periods, _, batch = data.shape
-    years = np.pad(data[:, 0], ((0, -periods % season), (0, 0))).reshape(-1, season, batch)
-    surprises, variance = innovations(seasonal, years)
-    spread = np.repeat(np.sqrt(variance), season, axis=0)[:periods, None]
-    surprises, variance = innovations(plain, surprises.reshape(-1, 1, batch)[:periods] / spread)
-    return surprises * spread, variance * spread[:, 0] ** 2
+            gain[np.maximum(covariances.ma_lags + 1, covariances.ar_lags - now), each] = 0
+        own = gain[: min(max(q, p - now) + 1, periods - now)]
+        yield own
+        if len(own) > 1:
+            ahead = lagged[now : now + len(own)]
+            reflection = (ahead[:1] / own[:1]).repeat(len(own), axis=0)
+            change = reflection * ahead
+            ahead -= reflection * own
+            own -= change
 
 
-def amplification(process: Process, length: np.ndarray) -> np.ndarray:
-    """About how much :func:`innovations` magnifies rounding errors over ``length`` periods.
+def innovations(
+    covariances: Covariances, data: np.ndarray, length: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The errors of predicting ``data[time, column, batch]``, and their variances per unit shock.
 
-    They start at the size of the process's variance, and grow as its MA part is inverted.
+    Nothing is learned from the periods after the first ``length``.
     """
-    shares, time = 1 - to_partials(process.ar) ** 2, np.arange(length.max())[:, None]
-    variance = (1 + np.sum(process.ma**2, axis=0)) / np.prod(np.maximum(shares, 0), axis=0)
-    echo = undo(process.ma, (time == 0) * np.ones(len(length)))
-    return variance * np.sum(echo**2 * (time < length), axis=0)
-
-
-def _step_down(terms: np.ndarray, lag: int) -> None:
-    terms[:lag] += terms[lag] * terms[:lag][::-1]
-    terms[:lag] *= 1 / (1 - terms[lag] ** 2)
-
+    errors, variance = poly.apply(covariances.ar, data), np.empty_like(data[:, 0])
+    observed = (np.arange(len(data))[:, None] < length).astype(int)
+    for now, gain in enumerate(gains(covariances, len(data))):
+        variance[now] = gain[0]
+        if len(gain) > 1:
+            ahead = errors[now + 1 : now + len(gain)]
+            ahead -= gain[1:, None] * (errors[now] * (observed[now] / gain[0]))
+    return errors, variance
 
-def _covariance_numerator(ar: np.ndarray, ma: np.ndarray) -> np.ndarray:
-    """The AR polynomial times ``g0/2 + g1*L + g2*L^2 ...`` for autocovariances g (Wilson, 1979).
 
-    The product is a finite polynomial.
-    """
-    p, q, batch = len(ar), len(ma), ar.shape[1]
-    result = np.zeros((max(p, q) + 2, batch), ar.dtype)
-    result[: q + 1] = apply(ma, np.vstack([-ma[::-1], np.ones(batch, ma.dtype)]))[::-1]
-    terms = ar.copy()
-    for lag in range(max(p, q) - 1, 0, -1) if p else ():
+def numerator(ar: np.ndarray, ma: np.ndarray) -> np.ndarray:
+    """The numerator of :class:`Covariances` (Wilson, 1979), with one zero after it."""
+    p, reach, terms = len(ar), max(len(ar), len(ma)), ar.copy()
+    result = poly.resized(poly.apply(ma, poly.written_out(ma)[::-1])[::-1], reach + 2)
+    for lag in range(reach - 1, 0, -1) if p else ():
         if lag < p:
-            _step_down(terms, lag)
+            poly.step_down(terms, lag)
         used = min(lag, p)
         result[lag + 1 - used : lag + 1] += result[lag + 1] * terms[:used][::-1]
     result[0] /= 2
-    growth = 1 / np.maximum(1 - terms**2, 0)
-    for lag in range(p):
-        result[: lag + 2] += terms[lag] * result[: lag + 2][::-1]
-        result[: lag + 2] *= growth[lag]
+    _reflect(result, terms, range(p))
+    return result
+
+
+def yule_walker(ar: np.ndarray, cross: np.ndarray) -> np.ndarray:
+    """The autocovariances of an AR process, from its covariances with its later inputs."""
+    p, terms, result = len(ar), poly.to_partials(ar), cross.copy()
+    _reflect(result, terms, range(p)[::-1])
+    for lag in range(1, len(result) - 1):
+        used = min(lag, p)
+        result[lag + 1] += sum(result[lag + 1 - used : lag + 1] * terms[:used][::-1])
+        if lag < p:
+            poly.step_up(terms, lag)
+    return result
+
+
+def advance(ar: np.ndarray, size: int, periods: np.ndarray) -> np.ndarray:
+    """The matrix that turns a numerator over ``ar`` into that of the series ``periods`` later."""
+    blank = poly.zeros((size, size, len(periods)), ar.dtype)
+    power, step = (blank + np.eye(size, k=shift, dtype=int)[:, :, None] for shift in (0, 1))
+    step[: len(ar), 0] = ar
+    for bit in range(int(periods.max()).bit_length())[::-1]:
+        power = poly.times(power, power)
+        if (is_set := periods >> bit & 1).any():
+            power = np.where(is_set, poly.times(step, power), power)
+    return power
+
+
+def matrix_series(series: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    """A finite power series, evaluated at a matrix."""
+    identity = np.eye(len(matrix), dtype=int)[:, :, None]
+    result = series[-1] * identity
+    for term in series[-2::-1]:
+        result = poly.times(matrix, result) + term * identity
     return result
+
+
+def _reflect(series: np.ndarray, partials: np.ndarray, lags: range) -> None:
+    growth = 1 / np.maximum(1 - partials**2, 0)
+    for lag in lags:
+        series[: lag + 2] += partials[lag] * series[: lag + 2][::-1]
+        series[: lag + 2] *= growth[lag]
+
+
+def _delayed_responses(ar: np.ndarray, ma: np.ndarray, count: int) -> list[np.ndarray]:
+    """For each term, the impulse response of its factor, beginning at the term's lag."""
+    responses = []
+    for terms, sign in ((ar, 1), (ma, -1)):
+        padded = np.vstack([0 * terms, sign * poly.response(terms, count)])
+        responses += [padded[start : start + count] for start in reversed(range(len(terms)))]
+    return responses

@@ -1,79 +1,85 @@
-"""Levenberg-Marquardt descent over many small, independent least-squares problems at once."""
+"""Levenberg-Marquardt descent over many small, independent problems at once."""
 
 from collections.abc import Callable
 
 import numpy as np
 
+from panelcast.kernels import polynomials as poly
+
+Shape = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, ...]]
+"""Given points as columns, and the problem of each: values, slopes and rough curvatures."""
 Residuals = Callable[[np.ndarray, np.ndarray], np.ndarray]
-"""Given probes and the index of the point that each is near: ``residuals[time, probe]``."""
+"""Given points as rows, and the problem of each: ``residuals[time, point]``."""
 
 _PROBE = 1e-6
 _LONGEST_STEP = 1.0
 
 
 def minimize(
-    residuals_near: Callable[[np.ndarray, np.ndarray], Residuals],
+    shape: Shape,
     start: np.ndarray,
-    free: np.ndarray,
     tolerance: np.ndarray,
     max_steps: int,
-    probes_at_once: int = 1000,
     first_damping: float | np.ndarray = 0.3,
+    n_secants: int = 1,
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Lower half the log of each problem's sum of squares, until steps gain under ``tolerance``.
+    """Lower each problem's value, until steps gain under ``tolerance``.
 
-    ``residuals_near(points, rows)`` is called for the problems still running. Only coordinates
-    marked in ``free`` move, and residuals that are not finite mark a point as forbidden. No
-    result is worse than its row of ``start``. Returns the best points, and for each whether it
-    converged within ``max_steps``.
+    The rough curvature is corrected by what the last ``n_secants`` steps showed. A value that is
+    not finite marks a point as forbidden. No result is worse than its column of ``start``.
+    Returns the best points, and for each whether it converged within ``max_steps``.
     """
-    best, rows, identity = start.copy(), np.arange(len(start)), np.eye(start.shape[1])
-    value, slope, gram = _linearize(residuals_near(best, rows), best, free, probes_at_once)
-    curvature = gram.copy()
+    best, rows, identity = start.copy(), np.arange(start.shape[1]), np.eye(len(start))[:, :, None]
+    value, slope, gram = shape(best, rows)
+    curvature, secants = gram, []
     damping, gain = np.full(len(rows), first_damping), np.full(len(rows), np.inf)
     for _ in range(max_steps):
-        step = -_solve(curvature + damping[:, None, None] * identity, slope)
-        promised = -_dot(step, slope)
+        step = -poly.solve(curvature + damping * identity, slope[:, None])[0][:, 0]
+        promised = -sum(step * slope)
         running = np.maximum(np.minimum(gain, 100 * promised), promised) > tolerance[rows]
-        rows, value, slope, gram, curvature, damping, gain, step = (
-            part[running] for part in (rows, value, slope, gram, curvature, damping, gain, step)
+        rows, value, slope, gram, curvature, damping, gain, step, *secants = (
+            part.compress(running, axis=-1)
+            for part in (rows, value, slope, gram, curvature, damping, gain, step, *secants)
         )
         if not len(rows):
             break
-        step *= np.minimum(1, _LONGEST_STEP / np.abs(step).max(axis=1))[:, None]
-        trial = best[rows] + step
-        residuals = residuals_near(trial, rows)
-        new_value, new_slope, new_gram = _linearize(residuals, trial, free[rows], probes_at_once)
-        change = new_slope - slope
-        better = (new_value < value) & np.isfinite(new_gram).all(axis=(1, 2))
-        delivered = (new_value - value) / _dot(step, slope + _dot(curvature, step[:, None]) / 2)
-        eased = damping * np.maximum(0.2, 1 - (2 * delivered - 1) ** 3)
+        step *= np.minimum(1, _LONGEST_STEP / np.abs(step).max(axis=0))
+        trial = best.take(rows, axis=1) + step
+        new_value, new_slope, new_gram = shape(trial, rows)
+        secants = [*secants, np.array([step, new_slope - slope])][-n_secants:]
+        better = (new_value < value) & np.isfinite(new_gram).all(axis=(0, 1))
+        modelled = sum(step * (slope + sum(curvature * step[:, None]) / 2))
+        eased = damping * np.maximum(0.2, 1 - (2 * (new_value - value) / modelled - 1) ** 3)
         damping = np.where(better, eased, np.maximum(4 * damping, 0.01))
-        gain = np.where(better, value - new_value, gain)
-        best[rows[better]], value[better] = trial[better], new_value[better]
-        slope[better], gram[better] = new_slope[better], new_gram[better]
-        curvature = _with_secant(gram + 1e-4 * identity, step, change)
-    return best, ~np.isin(np.arange(len(best)), rows)
+        gain, value = np.where(better, value - new_value, gain), np.where(better, new_value, value)
+        slope, gram = np.where(better, new_slope, slope), np.where(better, new_gram, gram)
+        best[:, rows[better]], curvature = trial[:, better], gram + 1e-4 * identity
+        for pair in secants:
+            _learn_secant(curvature, *pair)
+    return best, ~np.isin(np.arange(start.shape[1]), rows)
+
 
+def least_squares(residuals: Residuals, free: np.ndarray, probes_at_once: int) -> Shape:
+    """Half the log of a sum of squares, by forward differences where ``free[problem, axis]``."""
 
-def _linearize(residuals: Residuals, points: np.ndarray, free: np.ndarray, probes_at_once: int):
-    """Values, slopes and Gauss-Newton matrices by forward differences, a cache-full at a time."""
-    used = np.column_stack([np.ones(len(points), bool), free])
-    breaks = np.flatnonzero(np.diff(used.sum(axis=1).cumsum() // probes_at_once)) + 1
-    pieces = np.split(np.arange(len(points)), breaks)
-    products = np.concatenate([_products(residuals, points, used[rows], rows) for rows in pieces])
-    squares = products[:, :1, :1]
-    scaled = products[:, 1:] / squares
-    return np.log(squares.ravel()) / 2, scaled[:, :, 0] / _PROBE, scaled[:, :, 1:] / _PROBE**2
+    def shape(points: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, ...]:
+        used = np.column_stack([np.ones(len(rows), bool), free[rows]])
+        breaks = np.flatnonzero(np.diff(used.sum(axis=1).cumsum() // probes_at_once)) + 1
+        pieces = zip(*(np.split(part, breaks) for part in (points.T, used, rows)))
+        products = np.concatenate([_products(residuals, *piece) for piece in pieces]).T
+        scaled = products[1:] / products[0, 0]
+        return np.log(products[0, 0]) / 2, scaled[:, 0] / _PROBE, scaled[:, 1:] / _PROBE**2
 
+    return shape
 
-def _products(residuals: Residuals, points: np.ndarray, used: np.ndarray, piece: np.ndarray):
+
+def _products(residuals: Residuals, points: np.ndarray, used: np.ndarray, rows: np.ndarray):
     """Per point, the inner products among its residuals and their change under each probe."""
     owners, slots = np.nonzero(used)
     probed, place = slots > 0, used.cumsum().reshape(used.shape) - 1
-    probes = points[piece[owners]]
+    probes = points[owners]
     probes[probed, slots[probed] - 1] += _PROBE
-    columns = residuals(probes, piece[owners])
+    columns = residuals(probes, rows[owners])
     padded = np.zeros((len(columns), len(owners) + used.shape[1]))
     changes = padded[:, : len(owners)]
     np.subtract(columns, columns.take(place[owners, 0], axis=1) * probed, out=changes)
@@ -83,27 +89,12 @@ def _products(residuals: Residuals, points: np.ndarray, used: np.ndarray, piece:
     return band[np.abs(left - right), np.minimum(left, right)] * (used[:, :, None] & used[:, None])
 
 
-def _with_secant(matrix: np.ndarray, step: np.ndarray, change: np.ndarray) -> np.ndarray:
-    """A damped BFGS update, which supplies the curvature that Gauss-Newton misses near an edge."""
-    expected = _dot(matrix, step[:, None])
+def _learn_secant(matrix: np.ndarray, step: np.ndarray, change: np.ndarray) -> None:
+    """A damped BFGS update, which supplies the curvature that a rough one misses near an edge."""
+    expected = sum(matrix * step[:, None])
     change = np.where(np.isfinite(change), change, expected)
-    modelled, seen = _dot(step, expected)[:, None], _dot(step, change)[:, None]
+    modelled, seen = sum(step * expected), sum(step * change)
     trust = np.where(seen < 0.2 * modelled, 0.8 * modelled / (modelled - seen), 1)
     change = expected + trust * (change - expected)
-    added = change[:, :, None] * (change / _dot(step, change)[:, None])[:, None]
-    return matrix + added - expected[:, :, None] * (expected / modelled)[:, None]
-
-
-def _solve(matrix: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Gauss-Jordan elimination. Unlike LAPACK's, its rounding does not depend on the padding."""
-    table = np.ascontiguousarray(np.dstack([matrix, right]).transpose(1, 2, 0))
-    for pivot in range(len(table)):
-        row = table[pivot, pivot + 1 :] / table[pivot, pivot]
-        table[:, pivot + 1 :] -= table[:, pivot, None] * row
-        table[pivot, pivot + 1 :] = row
-    return table[:, -1].T
-
-
-def _dot(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Added strictly in order, so that padding a problem with zeros cannot change its path."""
-    return sum(np.moveaxis(left * right, -1, 0))
+    matrix += change[:, None] * (change / sum(step * change))
+    matrix -= expected[:, None] * (expected / modelled)

@@ -1,6 +1,6 @@
 """What goes into one fit and what comes out of it."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -10,13 +10,17 @@ class FitTask(NamedTuple):
     """One series, one parameter set and the number of periods to forecast.
 
     ``regressors`` has a row for each period of ``history`` and each forecast period, and no
-    columns if the model asked for none.
+    columns if the model asked for none. ``starts`` are earlier fits of the same or of nested
+    parameters, each with its ``params`` and ``coefficients``; a model may begin its search at the
+    best of them. Unless ``search`` is set, it takes the only one as it is.
     """
 
     history: np.ndarray
     regressors: np.ndarray
     params: dict[str, Any]
     steps: int
+    starts: Sequence[Mapping[str, Any]] = ()
+    search: bool = True
 
 
 class Fit(NamedTuple):

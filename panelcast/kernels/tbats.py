@@ -12,8 +12,8 @@ from typing import NamedTuple
 
 import numpy as np
 
-from panelcast.kernels import arma
-from panelcast.kernels.descent import minimize
+from panelcast.kernels import polynomials as poly
+from panelcast.kernels.descent import least_squares, minimize
 from panelcast.kernels.records import Fit, FitTask
 
 _TOLERANCE = 0.01
@@ -39,7 +39,7 @@ def fit_tbats(tasks: list[FitTask], available: Harmonics, max_steps: int) -> lis
     many of each season's ``available`` ones to use.
     """
     alike, fits = defaultdict(list), {}
-    for row, (history, _, params, steps) in enumerate(tasks):
+    for row, (history, _, params, steps, *_) in enumerate(tasks):
         n_lags = max(params["p"], params["q"], 1)
         alike[len(history), steps, tuple(params["harmonics"]), n_lags].append(row)
     with np.errstate(all="ignore"):
@@ -100,13 +100,10 @@ class _Batch:
         gains = [x for own in self.harmonics.values() for x in (0.2 / np.sqrt(len(own)), 0)]
         start = self.free * np.array([0.8, 0.3, 0.8, 0.5, *gains, *[0, 0] * self.n_lags])
 
-        def residuals_near(_, rows):
-            return lambda probes, near: self._errors(probes, rows[near])[1].T
-
-        tolerance = np.full(n_rows, _TOLERANCE / n)
         at_once = 1 + 500_000 // (n * (3 + 2 * len(_angles(self.harmonics))))
-        best, converged = minimize(residuals_near, start, self.free, tolerance, max_steps, at_once)
-        return self._results(best, converged, steps)
+        shape = least_squares(lambda *probes: self._errors(*probes)[1].T, self.free, at_once)
+        best, converged = minimize(shape, start.T, np.full(n_rows, _TOLERANCE / n), max_steps)
+        return self._results(best.T, converged, steps)
 
     def _parameters(self, points: np.ndarray, rows: np.ndarray) -> dict[str, np.ndarray]:
         """Map free coordinates into the usual ranges.
@@ -127,7 +124,7 @@ class _Batch:
             values[f"gamma1_{season}"] = unit[slot] / 2 * np.cos(direction)
             values[f"gamma2_{season}"] = -unit[slot] / 2 * np.sin(direction)
         for name, partials in zip(("ar", "ma"), np.split(sines[-2 * self.n_lags :], 2)):
-            terms = arma.from_partials(0.9999 * partials)
+            terms = poly.from_partials(0.9999 * partials)
             values |= {f"{name}{lag}": term for lag, term in enumerate(terms, start=1)}
         return values
 

@@ -4,6 +4,7 @@ from collections.abc import Callable, Hashable, Mapping
 from dataclasses import dataclass
 from functools import partial
 
+from panelcast.kernels.likelihood import FACTORS
 from panelcast.kernels.records import Fit, FitTask
 from panelcast.kernels.sarima import fit_sarima
 from panelcast.models.fitting import ArrowModel, Kernel
@@ -22,14 +23,11 @@ class Sarima(ArrowModel):
         uses_holidays: Regress on the holiday counts (SARIMAX); their slopes are the ``effects``.
         optional_constant: ``params`` also has ``constant``, 1 to estimate the differenced mean.
         max_turns: A guard against endless searches. A fit that meets it is not ``converged``.
-        remote_lag: The terms of a season this much longer than the series stay at 0. The series
-            can say next to nothing about them, and their cost grows with the season squared.
     """
 
     uses_holidays: bool = False
     optional_constant: bool = False
     max_turns: int = 500
-    remote_lag: int = 500
 
     burn_in = "params.s + params.d"
     values_per_task = 1_000_000
@@ -50,8 +48,26 @@ class Sarima(ArrowModel):
         ignores_season = is_plain and (params.get("s") or 0) >= 2
         return super().essence({**params, "s": 2} if ignores_season else params)
 
+    def cost(self, params: Mapping[str, int], periods: float) -> float:
+        """More terms take more steps and dearer ones; the season's length plays next to no part."""
+        p, q, sp, sq = _term_counts(params)
+        steps = 5 + min(p, q) * (p + q) / 1.5 + 1.5 * min(sp, sq) + (p + q + sp + sq) / 3
+        per_step = 3 + max(p, q) * (2 if sp or sq else 1) + (sp + sq) / 2 + 2 * self.uses_holidays
+        return (periods + 120) * steps * per_step / 300
+
+    def shape(self, params: Mapping[str, int]) -> tuple:
+        p, q, sp, sq = _term_counts(params)
+        return (params.get("s") or 0) * bool(sp or sq), max(p, q), min(p, q), sq, sp
+
+    def nested(self, params: Mapping[str, int]) -> list[Mapping[str, int]]:
+        """The plain part alone, and the seasonal part beside at most one plain term of a kind."""
+        p, q, sp, sq = _term_counts(params)
+        if max(sp, sq) < 1 or max(p, q) < 2:
+            return []
+        return [{**params, "sp": 0, "sq": 0}, {**params, "p": min(p, 1), "q": min(q, 1)}]
+
     def kernel(self) -> Kernel:
-        return partial(fit_sarima, max_turns=self.max_turns, remote_lag=self.remote_lag)
+        return partial(fit_sarima, max_turns=self.max_turns)
 
 
 @dataclass(frozen=True)
@@ -66,6 +82,10 @@ class UserModel(ArrowModel):
         return partial(_fit_each, self.fit_one)
 
 
+def _term_counts(params: Mapping[str, int]) -> list[int]:
+    return [max(params.get(name) or 0, 0) for name in FACTORS]
+
+
 def _fit_each(fit_one: Callable[[FitTask], Fit], tasks: list[FitTask]) -> list[Fit]:
     fits = []
     for task in tasks:

@@ -3,6 +3,7 @@
 A table of *tasks* has the series ``y``, the number ``n_obs`` of its leading values to fit, the
 number of ``steps`` to forecast and a struct of ``params``. A table of *task lists* has, in place
 of ``params``, an array ``work`` of structs with ``params``, so that many fits share one series.
+Those structs may also have the ``starts`` and ``search`` of a :class:`FitTask`.
 """
 
 import json
@@ -12,21 +13,24 @@ import time
 from abc import ABC, abstractmethod
 from collections import defaultdict
 from collections.abc import Callable, Hashable, Iterator, Mapping, Sequence
+from dataclasses import replace
 from functools import partial
+from graphlib import TopologicalSorter
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, StructType
 
-from panelcast.functions.sql import exprs
+from panelcast.functions.sql import exprs, named
 from panelcast.kernels.records import Fit, FitTask
+from panelcast.operators.densify import stack
 from panelcast.operators.series import REFIT, SeriesSet
+from panelcast.workspace import materialize
 
 # Tasks carry the code they need, so executors do not have to have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules["panelcast"])
@@ -50,9 +54,10 @@ FIT_COLUMNS = {
 }
 
 _MAX_TASKS = 200_000
-_ROWS_PER_TASK = 16
-_VALUES_PER_CALL = 600_000
-_VALUES_PER_ANSWER = 2_000_000
+_FEWEST_PER_SHARE = 16
+_SMALLEST_TASK = 1 / 200
+_VALUES_PER_CALL, _FITS_PER_CALL = 2_000_000, 6_000
+_VALUES_PER_ANSWER = 4_000_000
 
 
 class Model(ABC):
@@ -60,7 +65,7 @@ class Model(ABC):
 
     uses_holidays = False
     values_per_task: int | None = None
-    """How many fits times periods make a task of about a minute; None for a plain expression."""
+    """The :meth:`cost` of a task of up to a minute; None for a plain expression."""
     obstacle = "if(n_obs < 1, 'too_short', NULL)"
     """Why a task cannot be fitted, as far as ``params`` and ``n_obs`` show; else null."""
     burn_in = "0"
@@ -78,6 +83,18 @@ class Model(ABC):
         """Candidates with the same essence have the same fit, which is made only once."""
         return tuple(params.items())
 
+    def cost(self, params: Mapping[str, Any], periods: float) -> float:
+        """The work of one fit, by which tasks are sized and balanced."""
+        return periods
+
+    def shape(self, params: Mapping[str, Any]) -> tuple:
+        """A sort key under which neighbouring candidates are cheap to fit in one batch."""
+        return ()
+
+    def nested(self, params: Mapping[str, Any]) -> list[Mapping[str, Any]]:
+        """Simpler parameters whose fits are good starts for these, and so are made first."""
+        return []
+
 
 class ArrowModel(Model):
     """A model whose fits run in Python. A fit that fails fails alone, as a row with an error."""
@@ -117,46 +134,68 @@ def as_lists(tasks: DataFrame) -> DataFrame:
 
 def spread(rows: DataFrame, model: Model, series: SeriesSet, n_fits: int) -> DataFrame:
     """Deal work out evenly. Spark would size partitions by bytes, and fits are small but slow."""
-    return rows.repartition(_task_count(model, series, n_fits))
+    return rows.repartition(_task_count(model, series, n_fits, n_fits * series.mean_length))
 
 
-def share_out(series: SeriesSet, entries: Column, n_entries: int, model: Model) -> DataFrame:
-    """Task lists that pair every series with every entry of an array.
+def share_out(
+    series: SeriesSet,
+    entries: Column,
+    costs: Sequence[float],
+    model: Model,
+    earlier: DataFrame | None = None,
+) -> DataFrame:
+    """Task lists that pair every series with every entry of an array, given the entries' costs.
 
-    Series are spread before they get their lists, so the entries cause no shuffle. When there are
-    too few series to occupy the cluster, each is first repeated for interleaved shares of them.
+    The array is cut into shares of equal cost, and a task fits one share to a bucket of the series.
+    So tasks take about equally long, and one series alone can occupy the cluster. Entries get the
+    ``earlier`` fits of the candidates that are ``nested`` in them as their starts.
     """
     if model.values_per_task is None:
         return series.frame.withColumn("work", entries)
-    series = series.materialized()
-    n_fits = series.count * n_entries
-    wanted = _ROWS_PER_TASK * _task_count(model, series, n_fits) // max(series.count, 1)
-    n_shares = max(1, min(wanted, n_entries // _ROWS_PER_TASK))
-    while n_entries and math.gcd(n_shares, n_entries) > 1:
-        n_shares += 1
-    shares = series.frame.selectExpr("*", f"explode(sequence(0, {n_shares - 1})) AS share")
+    series, spent = series.materialized(), np.cumsum([0, *costs])
+    n_tasks = _task_count(model, series, series.count * len(costs), series.count * spent[-1])
+    n_buckets = math.ceil(n_tasks / max(len(costs) // _FEWEST_PER_SHARE, 1))
+    n_shares = math.ceil(n_tasks / n_buckets)
+    cuts = F.lit(np.searchsorted(spent, np.linspace(0, spent[-1], n_shares + 1)).tolist())
+    share, position = F.col("share"), F.monotonically_increasing_id()
+    bucket = F.pmod(position + F.hash(F.spark_partition_id()), n_buckets).cast("int")
+    rows = series.frame.withColumn("bucket", bucket)
+    work = F.slice(entries, cuts[share] + 1, cuts[share + 1] - cuts[share])
+    if earlier is not None:
+        rows = rows.join(_by_candidate(earlier, series.keys), list(series.keys), "left")
+        work = F.transform(work, _with_starts)
     return (
-        spread(shares, model, series, n_fits)
-        .withColumn("work", entries)
-        .withColumn("work", F.expr(f"filter(work, (entry, at) -> at % {n_shares} = share)"))
-        .drop("share")
+        rows.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(n_shares - 1))))
+        .select(*series.frame.columns, work.alias("work"), "bucket", "share")
+        .repartitionById(n_buckets * n_shares, F.col("bucket") * n_shares + share)
+        .drop("bucket", "share")
     )
 
 
 def fit_candidates(
-    series: SeriesSet, model: Model, candidates: Candidates, stage: str = REFIT
+    series: SeriesSet,
+    model: Model,
+    candidates: Candidates,
+    stage: str = REFIT,
+    condense: Callable[[DataFrame], DataFrame] = lambda fits: fits,
 ) -> DataFrame:
-    """One stage's fit of every series and candidate, with its ``candidate_id`` and ``params``."""
-    alike = defaultdict(list)
-    for row in _candidate_rows(candidates):
-        alike[model.essence(row["params"])].append(row)
-    entries = _constant(
-        [{"params": rows[0]["params"], "candidates": rows} for rows in alike.values()],
-        f"params: {_params_type(candidates)}, candidates: array<struct<{_fields(candidates)}>>",
-    )
-    lists = share_out(series, entries, len(alike), model).withColumns(exprs(**series.stage(stage)))
-    fits = model.fit_lists(lists).drop("params")
-    return fits.select("*", F.inline("candidates")).drop("candidates")
+    """One stage's fit of every series and candidate, with its ``candidate_id`` and ``params``.
+
+    Candidates that are :meth:`~Model.nested` in others are fitted in an earlier Spark pass, whose
+    coefficients are joined to the series as starts. ``condense`` cuts each pass down to what is
+    worth keeping; it must leave the keys, the candidate, ``coefficients`` and ``loglik``.
+    """
+    series, passes = series if model.values_per_task is None else series.materialized(), []
+    fields = f"params: {params_type(candidates)}, candidates: array<struct<{_fields(candidates)}>>"
+    for generation in _generations(model, candidates):
+        passes[-1:] = map(materialize, passes[-1:])
+        entries = _constant(generation, f"{fields}, nested: array<int>")
+        costs = [model.cost(entry["params"], series.mean_length or 1) for entry in generation]
+        lists = share_out(series, entries, costs, model, stack(passes) if passes else None)
+        fits = model.fit_lists(lists.withColumns(exprs(**series.stage(stage))))
+        fits = fits.drop("params", "nested", "starts").select("*", F.inline("candidates"))
+        passes.append(condense(fits.drop("candidates")))
+    return stack(passes)
 
 
 def candidate_array(candidates: Candidates) -> Column:
@@ -177,10 +216,47 @@ def as_arrays(lists: pa.ListArray) -> list[np.ndarray]:
     ]
 
 
-def _task_count(model: Model, series: SeriesSet, n_fits: int) -> int:
+def _task_count(model: Model, series: SeriesSet, n_fits: int, cost: float) -> int:
+    """Whole waves of tasks, or fewer tasks than cores if they would be mostly overhead."""
     cores = series.frame.sparkSession.sparkContext.defaultParallelism
-    waves = math.ceil(n_fits * series.mean_length / (model.values_per_task * cores))
-    return max(1, min(waves * cores, n_fits, _MAX_TASKS))
+    full_tasks = cost / model.values_per_task
+    in_waves = math.ceil(full_tasks / cores) * cores
+    return max(1, min(in_waves, math.ceil(full_tasks / _SMALLEST_TASK), n_fits, _MAX_TASKS))
+
+
+def _generations(model: Model, candidates: Candidates) -> Iterator[list[dict]]:
+    """The distinct fits of each pass, with their ``candidates`` and the ids ``nested`` in them."""
+    alike = defaultdict(list)
+    for row in _candidate_rows(candidates):
+        alike[model.essence(row["params"])].append(row)
+    nested = {
+        key: [inner for inner in map(model.essence, model.nested(row["params"])) if inner in alike]
+        for key, (row, *_) in alike.items()
+    }
+    order = TopologicalSorter(nested)
+    order.prepare()
+    while ready := order.get_ready():
+        yield [
+            {
+                "params": alike[key][0]["params"],
+                "candidates": alike[key],
+                "nested": [alike[inner][0]["candidate_id"] for inner in nested[key]],
+            }
+            for key in sorted(ready, key=lambda key: model.shape(alike[key][0]["params"]))
+        ]
+        order.done(*ready)
+
+
+def _by_candidate(fits: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each series' fits as the map ``earlier``, whose size the number of candidates bounds."""
+    entry = "struct(candidate_id, struct(params, coefficients, loglik))"
+    earlier = named(earlier=f"map_from_entries(collect_list({entry}))")
+    return fits.where("coefficients IS NOT NULL").groupBy(*keys).agg(*earlier)
+
+
+def _with_starts(entry: Column) -> Column:
+    found = F.transform(entry["nested"], lambda key: F.try_element_at("earlier", key))
+    return entry.withField("starts", F.array_compact(found))
 
 
 def _candidate_rows(candidates: Candidates) -> list[dict]:
@@ -194,10 +270,11 @@ def _constant(rows: list[dict], fields: str) -> Column:
 
 
 def _fields(candidates: Candidates) -> str:
-    return f"candidate_id: int, params: {_params_type(candidates)}"
+    return f"candidate_id: int, params: {params_type(candidates)}"
 
 
-def _params_type(candidates: Candidates) -> str:
+def params_type(candidates: Candidates) -> str:
+    """The SQL type of the candidates' ``params``."""
     names = dict.fromkeys(name for params in candidates.values() for name in params)
     fields = ", ".join(
         f"`{name}`: {_sql_type([params.get(name) for params in candidates.values()])}"
@@ -246,17 +323,18 @@ def _read_tasks(batch: pa.RecordBatch) -> list[FitTask]:
     else:
         regressors = [np.empty((n + ahead, 0)) for n, ahead in zip(n_obs, steps)]
     series, work = as_arrays(batch["y"]), batch["work"]
+    entries = pa.RecordBatch.from_struct_array(work.flatten())
+    entries = entries.select([name for name in FitTask._fields if name in entries.schema.names])
     return [
         FitTask(
             series[row][: n_obs[row]],
             regressors[row][: n_obs[row] + steps[row]],
-            params or {},
+            entry["params"] or {},
             steps[row],
+            entry.get("starts", ()),
+            entry.get("search", True),
         )
-        for row, params in zip(
-            work.value_parent_indices().to_pylist(),
-            pc.struct_field(work.flatten(), "params").to_pylist(),
-        )
+        for row, entry in zip(work.value_parent_indices().to_pylist(), entries.to_pylist())
     ]
 
 
@@ -264,9 +342,10 @@ def _similar_lengths(tasks: list[FitTask], rows: list[int]) -> Iterator[list[int
     """Group rows so that a long series neither pads short ones nor exhausts memory."""
     by_size = defaultdict(list)
     for row in rows:
-        by_size[max(7, (len(tasks[row].history) + tasks[row].steps).bit_length())].append(row)
-    for bits, members in by_size.items():
-        n_calls = math.ceil((len(members) << bits) / _VALUES_PER_CALL)
+        by_size[max(9, len(tasks[row].regressors).bit_length())].append(row)
+    for members in by_size.values():
+        longest = max(len(tasks[row].regressors) for row in members)
+        n_calls = math.ceil(len(members) / min(_VALUES_PER_CALL / longest, _FITS_PER_CALL))
         per_call = math.ceil(len(members) / n_calls)
         yield from (members[start : start + per_call] for start in range(0, len(members), per_call))
 

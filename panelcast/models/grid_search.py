@@ -84,7 +84,7 @@ class GridSearch(Family):
         forecast_members: How many of the best are refitted and averaged for the future.
         rank_failures: Rank failed fits like unscored ones, instead of dropping them.
         keep_all_fitted: Keep every candidate's fitted values, which suits a short list. Otherwise
-            only scores are ranked, and the members' backtests are repeated for their values.
+            only scores are ranked, and the members' values come from their stored coefficients.
     """
 
     name: str
@@ -101,9 +101,10 @@ class GridSearch(Family):
         leaderboard = self.leaderboard(series)
         members = self.refit(leaderboard.where(f"place <= {self._n_members:d}"), series)
         identity = (*series.keys, "candidate_id", "to_json(params) AS params")
+        choice = ("rank", "adj_mape", "last_ds AS chosen_on")
         stages = [
             leaderboard.selectExpr(f"'{BACKTEST}' AS stage", *identity, *_SCORES, *_ESTIMATES),
-            members.selectExpr(f"'{REFIT}' AS stage", *identity, "rank", "refit.*", "future_yhat"),
+            members.selectExpr(f"'{REFIT}' AS stage", *identity, *choice, "refit.*", "future_yhat"),
         ]
         candidates = stack(stages).where(f"stage = '{BACKTEST}' OR rank IS NOT NULL")
         return GridForecast(
@@ -116,9 +117,7 @@ class GridSearch(Family):
 
     def backtest(self, series: SeriesSet) -> DataFrame:
         """Every candidate's fit to the training periods, with ``fitted`` cut after the burn-in."""
-        fits = fit_candidates(series, self.model, self.candidates, BACKTEST)
-        cut = exprs(fitted=self._after_burn_in, holdout_y="slice(y, n_obs + 1, steps)")
-        return fits.withColumns(cut).withColumnRenamed("forecast", "holdout_yhat")
+        return fit_candidates(series, self.model, self.candidates, BACKTEST, self._with_holdout)
 
     def backtest_points(self, series: SeriesSet) -> DataFrame:
         """The backtest as one row per candidate and ``fitted`` or ``holdout`` period."""
@@ -128,11 +127,7 @@ class GridSearch(Family):
 
     def leaderboard(self, series: SeriesSet) -> DataFrame:
         """The backtest, scored and ranked. Dropped fits have a ``place`` but no ``rank``."""
-        errors = exprs(_train=training_apes("fitted"), _val=holdout_apes("holdout_yhat"))
-        fits = self.backtest(series).withColumns(errors)
-        scored = with_scores(fits, mean("_train"), "array_size(_train)", "_val").drop(*errors)
-        if self._is_costly:
-            scored = scored.drop("y", "last_ds", *([] if self.keep_all_fitted else ["fitted"]))
+        scored = fit_candidates(series, self.model, self.candidates, BACKTEST, self._scored)
         is_ranked = "true" if self.rank_failures else "error IS NULL"
         order = (F.expr(is_ranked).desc(), by_score(), "candidate_id")
         in_order = Window.partitionBy(*series.keys).orderBy(*order)
@@ -149,7 +144,10 @@ class GridSearch(Family):
         return materialize(ranked) if self._is_costly else ranked
 
     def refit(self, chosen: DataFrame, series: SeriesSet) -> DataFrame:
-        """Add to leaderboard rows the ``future_yhat`` and the ``refit`` to the whole history."""
+        """Add to leaderboard rows the ``future_yhat`` and the ``refit`` to the whole history.
+
+        The refit starts from the coefficients of the backtest.
+        """
         refit = named(refit=f"struct({', '.join(_ESTIMATES)})", future_yhat="forecast")
         tested = _tested(chosen, series)
         if not self._is_costly:
@@ -162,7 +160,12 @@ class GridSearch(Family):
         stages = series.both_stages()
         if self.keep_all_fitted:
             stages = stages.where(F.col("stage") == REFIT)
-        lists = stages.join(chosen.groupBy(keys).agg(*work), keys)
+        start = "struct(one.params AS params, one.tested.coefficients AS coefficients)"
+        started = f"""transform(work, one -> named_struct(
+            'params', one.params, 'tested', one.tested,
+            'starts', filter(array({start}), start -> start.coefficients IS NOT NULL),
+            'search', stage = '{REFIT}' OR one.tested.coefficients IS NULL))"""
+        lists = stages.join(chosen.groupBy(keys).agg(*work), keys).withColumns(exprs(work=started))
         lists = spread(lists, self.model, series, 2 * series.count * self._n_members)
         fits, recovered = self.model.fit_lists(lists), []
         if not self.keep_all_fitted:
@@ -197,6 +200,18 @@ class GridSearch(Family):
     def _n_members(self) -> int:
         return max(self.backtest_members, self.forecast_members)
 
+    def _with_holdout(self, fits: DataFrame) -> DataFrame:
+        cut = exprs(fitted=self._after_burn_in, holdout_y="slice(y, n_obs + 1, steps)")
+        return fits.withColumns(cut).withColumnRenamed("forecast", "holdout_yhat")
+
+    def _scored(self, fits: DataFrame) -> DataFrame:
+        errors = exprs(_train=training_apes("fitted"), _val=holdout_apes("holdout_yhat"))
+        fits = self._with_holdout(fits).withColumns(errors)
+        scored = with_scores(fits, mean("_train"), "array_size(_train)", "_val").drop(*errors)
+        if self._is_costly:
+            return scored.drop("y", "last_ds", *([] if self.keep_all_fitted else ["fitted"]))
+        return scored
+
     def _ensembles(self, members: DataFrame, keys: Sequence[str]) -> DataFrame:
         tested = ("candidate_id", "params", "train_mape", "val_mape", "fitted", "holdout_yhat")
         sizes = dict.fromkeys(tested, self.backtest_members)

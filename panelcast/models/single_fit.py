@@ -56,7 +56,7 @@ def fit_order_table(
     for index in range(n_arrays):
         own = distinct.where(F.pmod(F.hash("params"), n_arrays) == index)
         entries = own.agg(F.sort_array(F.collect_list(F.struct("*")))).scalar()
-        lists = share_out(series, entries, own.count(), model)
+        lists = share_out(series, entries, [series.mean_length] * own.count(), model)
         parts.append(model.fit_lists(lists.withColumns(exprs(**series.stage(REFIT)))))
     status = f"coalesce({model.obstacle}, if(error IS NULL, 'ok', 'failed')) AS status"
     return materialize(stack(parts).selectExpr("*", status, "inline(ids)").drop("ids"))

@@ -73,9 +73,9 @@ class StepwiseSearch(Family):
             .selectExpr("*", "fit.*", "to_json(fit.params) AS description")
             .drop("fit")
         )
-        reported = ("search_pass", "params", "coefficients", "aic", "converged", "error", "seconds")
+        fit = ("coefficients", "estimates", "aic", "converged", "error", "seconds")
         candidates = (
-            trials.select(*search_keys, *reported)
+            trials.select(*search_keys, "n_obs", "search_pass", "params", *fit)
             .withColumns({"model": F.lit(self.name), "params": F.to_json("params")})
             .hint("rebalance")
         )
@@ -99,6 +99,8 @@ class StepwiseSearch(Family):
         stages = series.both_stages().drop("regressors")
         if self.season:
             tested = with_seasonal_differencing_order(stages, self.season, self.seasonal_test_lags)
+            # Otherwise the optimiser copies this test into every term of the next one.
+            tested = materialize(tested)
         else:
             tested = stages.withColumns(exprs(sd="0"))
         order = dict.fromkeys(_PARAMS, 0) | dict(zip(self._searched, self.start))

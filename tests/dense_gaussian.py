@@ -168,7 +168,9 @@ def _autocovariances(order: Order, coefficients: np.ndarray, count: int) -> np.n
     for lag in range(size):
         np.add.at(system[lag], np.abs(lag - np.arange(len(ar))), ar)
         system[lag, size] = sum(m * weight for m, weight in zip(ma[lag:], psi))
-    for j in range(size):
+    if system.dtype == float:
+        system[:, size] = np.linalg.solve(system[:, :size], system[:, size])
+    for j in range(size) if system.dtype == object else ():
         pivot = j + np.abs(system[j:, j]).argmax()
         row = system[pivot] / system[pivot, j]
         system[pivot] = system[j]

@@ -10,6 +10,8 @@ from hypothesis import strategies as st
 
 from panelcast import Fit, FitTask, Sarima, Tbats
 from panelcast.kernels import arma
+from panelcast.kernels import polynomials as poly
+from panelcast.kernels.likelihood import Likelihoods
 from panelcast.kernels.tbats import fit_tbats
 from panelcast.models.grids import sarima_grid
 from tests.dense_gaussian import Order, best_nudge, evaluate, is_allowed
@@ -38,12 +40,18 @@ def simulate(n: int, ar: float = 0.0, ma: float = 0.0, seed: int = 1) -> np.ndar
     return np.array(values[1:])
 
 
+def holiday_counts() -> np.ndarray:
+    minor, major = [1, 1, 0, 0, 0, 0, 0, 0, 0, 1, 1, 0], [1, 0, 0, 0, 1, 0, 1, 0, 1, 0, 1, 1]
+    observed = np.arange(63) % 17 == 6
+    return np.column_stack([np.resize(minor, 63), np.resize(major, 63), observed]).astype(float)
+
+
 @settings(deadline=None, derandomize=True)
 @given(st.lists(st.floats(-0.95, 0.95), min_size=1, max_size=5))
 def test_partial_autocorrelations_map_to_stationary_polynomials_and_back(partials):
-    terms = arma.from_partials(np.array(partials)[:, None])
+    terms = poly.from_partials(np.array(partials)[:, None])
     assert is_allowed(Order(len(partials), 0, 0), terms[:, 0])
-    np.testing.assert_allclose(arma.to_partials(terms)[:, 0], partials, atol=1e-8)
+    np.testing.assert_allclose(poly.to_partials(terms)[:, 0], partials, atol=1e-8)
 
 
 @settings(max_examples=25, deadline=None, derandomize=True)
@@ -88,10 +96,7 @@ def test_series_with_little_or_no_noise_reach_a_local_maximum(shape, order, with
         "cyclic": 500.0 + np.resize([0, 10, 40, 20, 5, -30, 60, 0, 1, 2, 90, -8], 60),
         "nearly flat": 100_000 + simulate(60),
     }[shape]
-    minor, major = [1, 1, 0, 0, 0, 0, 0, 0, 0, 1, 1, 0], [1, 0, 0, 0, 1, 0, 1, 0, 1, 0, 1, 1]
-    observed = np.arange(63) % 17 == 6
-    holidays = np.column_stack([np.resize(minor, 63), np.resize(major, 63), observed])
-    regressors = holidays.astype(float) if with_holidays else None
+    regressors = holiday_counts() if with_holidays else None
     result = fit(y, order, regressors)
     assert result.converged and is_allowed(order, result.coefficients)
     exact = evaluate(y, order, result.coefficients, regressors)
@@ -99,6 +104,50 @@ def test_series_with_little_or_no_noise_reach_a_local_maximum(shape, order, with
     assert best_nudge(y, order, result.coefficients, regressors) <= 0.05
 
 
+@pytest.mark.parametrize("with_holidays", [False, True])
+@pytest.mark.parametrize("noise", [0, 1])
+@pytest.mark.parametrize("order", [Order(1, 0, 0, 1, 0, 0, 600), Order(1, 0, 0, 0, 0, 1, 600)])
+def test_a_season_ten_times_as_long_as_the_series_is_fitted_too(order, noise, with_holidays):
+    y = 100_000 + noise * simulate(60)
+    regressors = holiday_counts() if with_holidays else None
+    result = fit(y, order, regressors)
+    assert result.converged and is_allowed(order, result.coefficients) and result.coefficients[1]
+    exact = evaluate(y, order, result.coefficients, regressors)
+    assert [result.loglik, *result.forecast] == pytest.approx([exact.loglik, *exact.forecast])
+    assert best_nudge(y, order, result.coefficients, regressors) <= 0.05
+
+
+@pytest.mark.parametrize(
+    "kind, season", [(arma.Process, 4), (arma.Process, 26), (arma.LongSeasonProcess, 70)]
+)
+def test_the_slope_is_that_of_the_dense_likelihood(kind, season):
+    y, regressors, rows = 50 + simulate(60, ar=0.6), holiday_counts(), np.arange(1)
+    order = Order(3, 1, 2, 2, 0, 1, season)
+    batch = Likelihoods([task(y, order._asdict(), regressors)], kind)
+    partials = np.array([[0.98, -0.5, 0.3, 0.9, -0.4, 0.7, 0.2, -0.8]]).T
+    terms = batch.each_polynomial(poly.from_partials, partials)
+    loglik, slope, _ = batch.local_shape(terms, rows)
+
+    def dense(change: np.ndarray | float = 0) -> float:
+        coefficients = np.where(batch.is_ar[:, 0], 1, -1) * (terms[:, 0] + change)
+        return evaluate(y, order, coefficients, regressors).loglik
+
+    expected = [(dense(-step) - dense(step)) / 2e-6 for step in 1e-6 * np.eye(len(terms))]
+    assert [*loglik, *slope[:, 0]] == pytest.approx([dense(), *expected], rel=1e-5, abs=1e-4)
+
+
+def test_a_fit_started_from_nested_fits_beats_them_and_can_be_repeated_without_a_search():
+    y, model = 50 + simulate(60, ar=0.6, ma=0.3), Sarima()
+    params = Order(3, 0, 2, 2, 0, 1, 6)._asdict()
+    starts = [{"params": own, **fit(y, Order(**own))._asdict()} for own in model.nested(params)]
+    (result,) = model.kernel()([task(y, params)._replace(starts=starts)])
+    assert len(starts) == 2 and result.loglik >= max(start["loglik"] for start in starts)
+    assert best_nudge(y, Order(**params), result.coefficients) <= 0.05
+    stored = [{"params": params, "coefficients": result.coefficients}]
+    (again,) = model.kernel()([task(y, params)._replace(starts=stored, search=False)])
+    assert [*again.fitted, *again.forecast] == [*result.fitted, *result.forecast]
+
+
 def test_a_search_that_is_cut_short_says_so():
     flat = task([7.0] * 60, Order(3, 0, 3, 2, 0, 2)._asdict())
     assert Sarima(max_turns=1).kernel()([flat])[0].converged is False

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from panelcast import CsvExports, Grain, Sarima
 from panelcast.models import grid_search, single_fit
 from panelcast.models.families import closed_form_family, standard_families
-from panelcast.models.fitting import candidate_array, share_out
+from panelcast.models.fitting import candidate_array, fit_candidates, share_out
 from panelcast.models.grids import sarima_grid
 from panelcast.operators.joins import join_group_facts
 from panelcast.operators.postings import roll_up, target_postings
@@ -81,10 +81,25 @@ def test_expanding_all_needs_no_cross_join(spark, small_tables, plan_of, query):
 def test_the_grid_of_a_single_series_is_spread_over_all_cores(spark):
     prepared = panel_of(spark, {"A": range(12)})
     series, grid = prepared.series(prepared.eligible("A")), candidate_array(sarima_grid())
-    tasks = share_out(series, grid, 1728, Sarima()).select(F.inline("work"))
-    sizes = [row["count"] for row in tasks.groupBy(F.spark_partition_id()).count().collect()]
-    assert tasks.select("candidate_id").distinct().count() == sum(sizes) == 1728
-    assert len(sizes) >= min(spark.sparkContext.defaultParallelism, 100)
+    costs = np.array([Sarima().cost(params, 300) for params in sarima_grid().values()])
+    tasks = share_out(series, grid, costs, Sarima()).select(F.inline("work"))
+    by_task = tasks.groupBy(F.spark_partition_id()).agg(F.collect_list("candidate_id"))
+    shares = [ids for _, ids in by_task.collect()]
+    assert sorted(sum(shares, [])) == list(range(1728))
+    assert len(shares) >= min(spark.sparkContext.defaultParallelism, 32)
+    assert np.ptp([costs[ids].sum() for ids in shares]) <= 2 * costs.max()
+
+
+def test_nested_orders_are_fitted_first_and_start_the_others(spark):
+    y = 100 + np.random.default_rng(1).normal(0, 10, 48)
+    series = panel_of(spark, {"A": y}).series()
+    grid = {key: own for key, own in sarima_grid([6]).items() if own["d"] and not own["sd"]}
+    fits = fit_candidates(series, Sarima(), grid).where("series_id = 'A'").collect()
+    loglik = {tuple(row.params): row.loglik for row in fits}
+    assert sorted(row.candidate_id for row in fits) == sorted(grid)
+    pairs = [(params, inner) for params in grid.values() for inner in Sarima().nested(params)]
+    gains = [loglik[*params.values()] - loglik[*inner.values()] for params, inner in pairs]
+    assert len(gains) == 2 * 96 and min(gains) > -1e-6
 
 
 def test_a_series_enters_python_once_per_share_and_only_scores_are_ranked(
