@@ -1,12 +1,12 @@
-"""Writing several Parquet tables so that they appear together or not at all."""
+"""Writing several Parquet tables into a new folder, with a marker once all of them are whole."""
 
 import hashlib
 import json
 import re
-import threading
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,25 +16,22 @@ from panelcast.sources import files
 from panelcast.workspace import run_together
 
 _MARKER = "_commit.json"
-_NUMBERING = threading.Lock()
-"""Jobs of one application may commit side by side."""
 
 
 @dataclass(frozen=True)
 class Commit:
-    """A folder of completely written tables."""
+    """A folder of completely written tables. Its marker is opened only when it is needed."""
 
     spark: SparkSession
     path: str
-    schemas: Mapping[str, Any]
-    partition_by: Mapping[str, Sequence[str]]
-    info: Mapping[str, Any]
 
-    @classmethod
-    def at(cls, spark: SparkSession, path: str) -> "Commit":
-        if not files.exists(spark, f"{path}/{_MARKER}"):
-            raise FileNotFoundError(f"{path} is missing or was never completely written")
-        return cls(spark, path, **json.loads(files.read_text(spark, f"{path}/{_MARKER}")))
+    @property
+    def schemas(self) -> Mapping[str, Any]:
+        return self._marker["schemas"]
+
+    @property
+    def info(self) -> Mapping[str, Any]:
+        return self._marker["info"]
 
     def read(self, table: str, folder: str = "") -> DataFrame:
         """A table, or only one of its partition folders, without the partition columns."""
@@ -45,56 +42,57 @@ class Commit:
         schema = StructType.fromJson(self.schemas[table])
         return self.spark.read.schema(schema).parquet(f"{self.path}/{table}")
 
+    def partition_columns(self, table: str) -> Sequence[str]:
+        return self._marker["partition_by"].get(table, ())
+
+    @cached_property
+    def _marker(self) -> dict:
+        return json.loads(files.read_text(self.spark, f"{self.path}/{_MARKER}"))
+
 
 def read_across(commits: Sequence[Commit], table: str, folder: str = "") -> DataFrame:
     """The rows of a table that has the same schema in all the commits."""
     reader = commits[0].spark.read.schema(StructType.fromJson(commits[0].schemas[table]))
     paths = [f"{commit.path}/{table}/{folder}" for commit in commits]
     rows = reader.parquet(*paths, recursiveFileLookup=True)
-    return rows.drop(*commits[0].partition_by.get(table, ()))
+    return rows.drop(*commits[0].partition_columns(table))
 
 
 class CommitLog:
-    """Numbered commits under ``root``, for one writing application. Every file is written once.
-
-    A commit becomes visible when the entry with its number names its folder. Labels have an index
-    of their own, so no lookup lists the commits.
-    """
+    """The commits under ``root``, in folders that are named by a running number and a label."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root
-        self._known_head = 0
 
-    def newest_first(self) -> Iterator[Commit]:
-        for number in range(self._head(), 0, -1):
-            yield Commit.at(self.spark, f"{self.root}/{self._folder(number)}")
+    def newest_first(self, label: str | None = None) -> Iterator[Commit]:
+        """All commits, or those with a label. A folder without a marker is a stopped attempt."""
+        for name in self._folders("*" if label is None else safe_name(label)):
+            if files.exists(self.spark, f"{self.root}/{name}/{_MARKER}"):
+                yield Commit(self.spark, f"{self.root}/{name}")
 
     def latest(self) -> Commit | None:
         return next(self.newest_first(), None)
 
+    def find(self, label: str) -> Commit | None:
+        """The latest commit with this label. Jobs use it to skip work that is already saved."""
+        return next(self.newest_first(label), None)
+
     def all(self) -> list[Commit]:
         """Every commit, newest first; there must be one."""
         if not (commits := list(self.newest_first())):
             raise FileNotFoundError(f"Nothing has been saved under {self.root}")
         return commits
 
-    def find(self, label: str) -> Commit | None:
-        """The latest commit with this label. Jobs use it to skip work that is already saved."""
-        for attempt in files.matches_descending(self.spark, f"{self._label_index(label)}/*"):
-            number, folder = attempt.rsplit("/", 1)[1].split(".", 1)
-            if int(number) <= self._head() and self._folder(int(number)) == folder:
-                return Commit.at(self.spark, f"{self.root}/{folder}")
-        return None
-
     def commit(
         self,
         label: str,
         tables: Mapping[str, DataFrame],
         partition_by: Mapping[str, Sequence[str]] | None = None,
         path: str | None = None,
+        publish: Callable[[], None] = lambda: None,
         **info: Any,
     ) -> Commit:
-        """Write the tables, then a marker with their schemas and ``info``, then the entry.
+        """Write the tables, ``publish`` them, then write a marker with their schemas and ``info``.
 
         Tables that mention their own location take a ``path`` from :meth:`next_path` first.
         """
@@ -104,38 +102,19 @@ class CommitLog:
             tables[name].write.parquet(f"{path}/{name}", partitionBy=partition_by.get(name))
 
         run_together(self.spark, write, tables)
+        publish()
         schemas = {name: table.schema.jsonValue() for name, table in tables.items()}
         marker = {"schemas": schemas, "partition_by": partition_by, "info": info}
         files.publish_text(self.spark, f"{path}/{_MARKER}", json.dumps(marker))
-        with _NUMBERING:
-            number, folder = self._head() + 1, path.rsplit("/", 1)[1]
-            files.publish_text(self.spark, f"{self._label_index(label)}/{number:08d}.{folder}", "")
-            files.publish_text(self.spark, self._entry(number), folder)
-        return Commit(self.spark, path, **marker)
+        return Commit(self.spark, path)
 
     def next_path(self, label: str) -> str:
-        """A new folder name that sorts after every commit so far."""
-        return f"{self.root}/{self._head() + 1:08d}_{safe_name(label)}_{uuid.uuid4().hex[:8]}"
-
-    def _head(self) -> int:
-        """The latest number, in doubling steps from the last one known: as a rule, one probe."""
-        head = self._known_head
-        while files.exists(self.spark, self._entry(head + 1)):
-            step = 1
-            while files.exists(self.spark, self._entry(head + 2 * step)):
-                step *= 2
-            head += step
-        self._known_head = head
-        return head
-
-    def _folder(self, number: int) -> str:
-        return files.read_text(self.spark, self._entry(number))
-
-    def _entry(self, number: int) -> str:
-        return f"{self.root}/_entries/{number:08d}"
-
-    def _label_index(self, label: str) -> str:
-        return f"{self.root}/_labels/{safe_name(label)}"
+        """A new folder name that sorts after every one so far."""
+        number = 1 + int(next(self._folders("*"), "0").split("_")[0])
+        return f"{self.root}/{number:08d}_{safe_name(label)}_{uuid.uuid4().hex[:8]}"
+
+    def _folders(self, label: str) -> Iterator[str]:
+        return files.names_descending(self.spark, f"{self.root}/[0-9]*_{label}_*")
 
 
 def safe_name(label: str) -> str:

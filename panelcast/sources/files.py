@@ -25,6 +25,11 @@ def matches_descending(spark: SparkSession, pattern: str) -> Iterator[str]:
         yield found[index].getPath().toString()
 
 
+def names_descending(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The last parts of the paths that match a glob, from the last in name order to the first."""
+    return (path.rsplit("/", 1)[1] for path in matches_descending(spark, pattern))
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     system, location = _locate(spark, path)
     with closing(system.open(location)) as stream:

@@ -1,28 +1,34 @@
-"""Upserts on partitioned Parquet, applied at most once per batch."""
+"""Upserts as appends to partitioned Parquet, applied at most once per batch."""
 
-from collections.abc import Callable, Iterable, Sequence
+import json
+import uuid
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from panelcast.functions.sql import column
 from panelcast.sources import files
-from panelcast.sources.commits import Commit, CommitLog
 from panelcast.workspace import full_width
 
 N_BUCKETS = 4
 
+_WHOLE, _CHANGES = "whole", "changes"
+
 
 class KeyedTable:
-    """A table with one row per key, partitioned by a bucket of ``series_keys`` and by month.
+    """A table with one current row per key, partitioned by a bucket of its series and by month.
 
-    A batch reads and writes only the partitions that it touches, and its commit lists where every
-    partition now lies. The frames that a batch passes in are read twice, so they should be cheap.
+    A batch appends the rows that it changes or deletes, under the name of its write, and then
+    leaves a marker of that name. The current row of a key is that of the latest marked write, so
+    whatever a stopped batch has left behind never counts. A batch reads only the partitions that
+    it touches. The frames that it passes in are read several times, so they should be cheap.
 
     Attributes:
         series_keys: The keys that choose a row's bucket.
         other_keys: The remaining keys.
-        month_of: The date column that chooses a row's month, if the table is to have months.
+        month_of: The date key that chooses a row's month, if the table is to have months.
         n_buckets: Fixed by the first batch. Choose it so that a partition suits a few tasks.
     """
 
@@ -35,75 +41,104 @@ class KeyedTable:
         month_of: str | None = None,
         n_buckets: int = N_BUCKETS,
     ):
-        self.log = CommitLog(spark, root)
+        self.spark, self.root, self.month_of = spark, root, month_of
         self.series_keys, self.keys = list(series_keys), [*series_keys, *other_keys]
-        self.month_of = month_of
-        latest = self.log.latest()
-        self.n_buckets = latest.info["n_buckets"] if latest else n_buckets
+        latest = next(files.names_descending(spark, f"{root}/done/*.json"), None)
+        self.n_buckets = self._marker(latest)["n_buckets"] if latest else n_buckets
 
     def has_batch(self, batch: int) -> bool:
-        return self.log.find(f"batch-{batch}") is not None
+        return any(files.names_descending(self.spark, f"{self.root}/done/*_{batch:d}_*_*.json"))
 
     def applied_batches(self) -> list[int]:
         """The batches merged so far, in the order in which they were applied."""
-        return [commit.info["batch"] for commit in self.log.newest_first()][::-1]
+        markers = files.names_descending(self.spark, f"{self.root}/done/*[0-9]_*[0-9]_*_*.json")
+        return [int(name.split("_")[1]) for name in markers][::-1]
 
     def read(self, near: DataFrame | None = None) -> DataFrame:
         """The table, or only the partitions that rows like those of ``near`` would lie in."""
-        if not (latest := self.log.latest()):
-            raise FileNotFoundError(f"Nothing has been saved under {self.log.root}")
-        return self._rows(latest, self._touched(latest, near))
+        if not (markers := self._markers_in_force()):
+            raise FileNotFoundError(f"Nothing has been saved under {self.root}")
+        return self._current(markers, near)
 
     def read_before(self, batch: int, like: DataFrame, whole: bool = False) -> DataFrame:
         """The partitions near ``like`` as they were before the current batch, also in a replay."""
-        earlier = next((c for c in self.log.newest_first() if c.info["batch"] != batch), None)
-        if earlier is None:
-            return like.limit(0)
-        return self._rows(earlier, self._touched(earlier, None if whole else like))
+        markers = self._markers_in_force(without=batch)
+        return self._current(markers, None if whole else like) if markers else like.limit(0)
 
     def add(self, batch: int, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Fold rows in with ``combine``, which makes one row of the rows of each key."""
-        self._rewrite(batch, rows, rows, lambda stored: combine(stored.unionByName(rows)))
+        if not self.has_batch(batch):
+            stored = self.read_before(batch, rows)
+            stored = stored.join(rows, self.keys, "left_semi") if self.keys else stored
+            self._append(batch, _CHANGES, combine(stored.unionByName(rows)))
 
     def merge(self, batch: int, rows: DataFrame, within: DataFrame | None = None) -> None:
         """Insert or update rows. Other rows that match ``within``, a frame of keys, are deleted.
 
-        ``within`` needs at least the series keys, and must cover all of ``rows``.
+        ``within`` needs at least the series keys.
         """
-        within = rows.select(self.keys) if within is None else within
-
-        def merged(stored: DataFrame) -> DataFrame:
-            return rows.unionByName(stored.join(within, within.columns, "left_anti"))
-
-        self._rewrite(batch, rows, within, merged)
+        if self.has_batch(batch):
+            return
+        deleted = None
+        if within is not None and self._markers_in_force():
+            deleted = self.read(within).join(within, within.columns, "left_semi")
+        self._append(batch, _CHANGES, rows, deleted)
 
     def replace(self, batch: int, rows: DataFrame) -> None:
         """Make the whole table equal to ``rows``."""
-        self._rewrite(batch, rows, None, lambda stored: rows)
+        if not self.has_batch(batch):
+            self._append(batch, _WHOLE, rows)
 
-    def _rewrite(
-        self,
-        batch: int,
-        like: DataFrame,
-        near: DataFrame | None,
-        change: Callable[[DataFrame], DataFrame],
+    def compact(self) -> None:
+        """Write the current rows anew, between two batches, so that reads skip all older ones."""
+        self._append("compaction", _WHOLE, self.read())
+
+    def _append(
+        self, batch: int | str, extent: str, rows: DataFrame, deleted: DataFrame | None = None
     ) -> None:
-        if self.has_batch(batch):
-            return
-        latest, path = self.log.latest(), self.log.next_path(f"batch-{batch}")
-        touched = self._touched(latest, near) if latest else set()
-        rows = change(self._rows(latest, touched) if latest else like.limit(0))
-        width = full_width(self.log.spark)
+        latest = next(files.names_descending(self.spark, f"{self.root}/done/*.json"), "0")
+        write = f"{1 + int(latest.split('_')[0]):08d}_{batch}_{extent}_{uuid.uuid4().hex[:8]}"
+        changes = rows.withColumn("is_present", F.lit(True))
+        if deleted is not None:
+            gone = deleted.select(self.keys).join(rows, self.keys, "left_anti")
+            changes = changes.unionByName(gone.withColumn("is_present", F.lit(False)), True)
+        width = full_width(self.spark)
         share = F.pmod(F.xxhash64(F.lit(0), *self.keys), max(1, width // (8 * self.n_buckets)))
-        placed = rows.withColumn("part", self._part(rows)).repartition(width, "part", share)
-        placed.write.parquet(f"{path}/rows", partitionBy="part")
-
-        kept = latest.info["parts"].items() if latest else ()
-        parts = {part: folder for part, folder in kept if part not in touched}
-        for written in files.matches_descending(self.log.spark, f"{path}/rows/part=*"):
-            parts[written.rsplit("=", 1)[1]] = path.rsplit("/", 1)[1]
-        layout = {"parts": parts, "n_buckets": self.n_buckets, "schema": rows.schema.jsonValue()}
-        self.log.commit(f"batch-{batch}", {}, path=path, batch=batch, **layout)
+        placed = changes.withColumns({"part": self._part(rows), "write": F.lit(write)})
+        writer = placed.repartition(width, "part", share).write.partitionBy("part", "write")
+        writer.parquet(f"{self.root}/rows", mode="append")
+        marker = {"n_buckets": self.n_buckets, "schema": rows.schema.jsonValue()}
+        files.publish_text(self.spark, f"{self.root}/done/{write}.json", json.dumps(marker))
+
+    def _markers_in_force(self, without: int | None = None) -> list[str]:
+        """From the latest write back to the latest one of the whole table."""
+        markers = []
+        for name in files.names_descending(self.spark, f"{self.root}/done/*.json"):
+            _, batch, extent, _ = name.split("_")
+            if batch != str(without):
+                markers.append(name)
+                if extent == _WHOLE:
+                    break
+        return markers
+
+    def _marker(self, name: str) -> dict:
+        return json.loads(files.read_text(self.spark, f"{self.root}/done/{name}"))
+
+    def _current(self, markers: list[str], near: DataFrame | None) -> DataFrame:
+        schema = StructType.fromJson(self._marker(markers[0])["schema"])
+        bookkeeping = StructType().add("is_present", "boolean").add("write", "string")
+        reader = self.spark.read.schema(StructType([*schema, *bookkeeping]))
+        versions = reader.option("basePath", f"{self.root}/rows").parquet(*self._folders(near))
+        is_marked = F.col("write").isin([name.removesuffix(".json") for name in markers])
+        values = [column(name) for name in (*schema.names, "is_present") if name not in self.keys]
+        return (
+            versions.where(is_marked)
+            .groupBy(self.keys)
+            .agg(F.max_by(F.struct(*values), "write").alias("latest"))
+            .where("latest.is_present")
+            .select(*self.keys, "latest.*")
+            .select(*map(column, schema.names))
+        )
 
     def _part(self, rows: DataFrame) -> Column:
         """A row's bucket and, if it has the date column, its month."""
@@ -111,17 +146,10 @@ class KeyedTable:
         month = [F.date_format(self.month_of, "yyyy-MM")] if self.month_of in rows.columns else []
         return F.concat_ws("_", bucket, *month)
 
-    def _touched(self, commit: Commit, near: DataFrame | None) -> set[str]:
+    def _folders(self, near: DataFrame | None) -> list[str]:
         """Only names of partitions are collected, so no more than buckets times months."""
         if near is None:
-            return set(commit.info["parts"])
-        named = {name for name, in near.select(self._part(near)).distinct().collect()}
-        return {part for part in commit.info["parts"] if {part, part.split("_")[0]} & named}
-
-    def _rows(self, commit: Commit, parts: Iterable[str]) -> DataFrame:
-        spark, schema = self.log.spark, StructType.fromJson(commit.info["schema"])
-        paths = [f"{self.log.root}/{commit.info['parts'][part]}/rows/part={part}" for part in parts]
-        if not paths:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-            return spark.range(0).select(nulls)
-        return spark.read.schema(schema).parquet(*sorted(paths), recursiveFileLookup=True)
+            return [f"{self.root}/rows"]
+        named = {f"part={name}" for name, in near.select(self._part(near)).distinct().collect()}
+        parts = files.names_descending(self.spark, f"{self.root}/rows/part=*")
+        return [f"{self.root}/rows/{part}" for part in parts if {part, part.split("_")[0]} & named]

@@ -18,7 +18,8 @@ class ResultStore(SlotStore):
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, f"{folder}/results", ("dataset", "selection", "as_of"))
+        slot = ("dataset", "selection", "as_of")
+        super().__init__(spark, f"{folder}/results", slot, filed_by=slot)
 
     def save_run(
         self, panel: Panel, selection: str, tables: Mapping[str, DataFrame], label: str = "run"

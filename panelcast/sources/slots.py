@@ -1,33 +1,41 @@
 """A store in which a later run replaces an earlier one, slot by slot."""
 
+import json
+import threading
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from panelcast.functions.sql import exprs, named
+from panelcast.functions.sql import column, exprs, named
 from panelcast.operators.densify import stack
 from panelcast.operators.joins import join_group_facts
 from panelcast.sources import files
-from panelcast.sources.commits import Commit, CommitLog, read_across
+from panelcast.sources.commits import Commit, CommitLog
 from panelcast.workspace import full_width, materialize
 
 RECORDS = "records"
 
 _FEWEST_ROWS_PER_TASK = 1000
+_APPENDING = threading.Lock()
+"""Jobs of one application may save side by side, but Spark appends to a table one at a time."""
 
 
 class SlotStore:
     """Tables of series, partitioned by the ``slot`` columns, such as dataset and month.
 
-    A run saves one *record* for each slot that it fills. The latest record of a slot names the
-    commit that holds the slot's rows, so a slot is replaced whole and the others are untouched.
+    A run writes its tables into a folder of its own. Then it appends one *record* for each slot
+    that it fills to the table ``records``. The latest record of a slot names the folder that holds
+    the slot's rows, so a slot is replaced whole and the others are untouched. Records are
+    partitioned by ``filed_by``, some of the slot columns, so a reader opens only those it asks for.
     """
 
-    def __init__(self, spark: SparkSession, root: str, slot: Sequence[str]):
-        self.log = CommitLog(spark, root)
-        self.slot = list(slot)
+    def __init__(self, spark: SparkSession, root: str, slot: Sequence[str], filed_by: Sequence[str]):
+        self.spark, self.log = spark, CommitLog(spark, root)
+        self.slot, self.filed_by, self._records_path = list(slot), filed_by, f"{root}/{RECORDS}"
 
     def save(
         self,
@@ -44,26 +52,59 @@ class SlotStore:
         folders = {f"{name}_folder": files.folder_name(name) for name in self.slot}
         slot_folder = " || '/' || ".join(f"'{key}=' || {value}" for key, value in folders.items())
         path = self.log.next_path(label)
-        location = exprs(**folders, slot_folder=slot_folder) | {"commit_path": F.lit(path)}
-        records = materialize(records.withColumns(location))
+        schemas = json.dumps({name: table.schema.json() for name, table in tables.items()})
+        origin = {"commit_path": path, "schemas": schemas, "run": path.rsplit("/", 1)[1]}
+        records = records.withColumns(exprs(**folders, slot_folder=slot_folder))
+        records = materialize(records.withColumns({key: F.lit(origin[key]) for key in origin}))
         contents = {RECORDS: records.drop(*folders), **(attachments or {})}
         contents |= self._filed(tables, records, list(folders))
-        return self.log.commit(label, contents, dict.fromkeys(tables, list(folders)), path, **info)
 
-    def records(self) -> DataFrame:
-        """The current record of every slot."""
-        return latest_records(read_across(self.log.all(), RECORDS), self.slot)
+        def publish() -> None:
+            levels = [*(f"{name}_folder" for name in self.filed_by), "run"]
+            with _APPENDING:
+                records.write.parquet(self._records_path, mode="append", partitionBy=levels)
+
+        partition_by = dict.fromkeys(tables, list(folders))
+        return self.log.commit(label, contents, partition_by, path, publish, **info)
+
+    def records(self, **slot_values: str) -> DataFrame:
+        """The current record of every slot, or of those with the given values."""
+        return self.latest_records(self.slot, **slot_values)
+
+    def latest_records(self, keys: Sequence[str], *tie_breakers: str, **values: str) -> DataFrame:
+        """For each value of ``keys``, the record of the latest run, among those with ``values``."""
+        if unknown := set(values) - set(keys):
+            raise ValueError(f"Records are chosen by {list(keys)}, not by {sorted(unknown)}")
+        runs = f"{self._records_path}/{self._folder_pattern(values)}/run=*"
+        if (last := next(files.matches_descending(self.spark, runs), None)) is None:
+            return self._any_commit().read(RECORDS).limit(0)
+        is_one_folder = set(keys) == set(values) == set(self.filed_by)
+        reader = self.spark.read.option("basePath", self._records_path)
+        records = reader.parquet(last if is_one_folder else runs)
+        records = records.drop(*(f"{name}_folder" for name in self.slot))
+        for name, value in values.items():
+            records = records.where(F.col(name) == value)
+        latest = F.max_by(F.struct(*records.columns), F.struct("run", *tie_breakers))
+        return records.groupBy(*keys).agg(latest.alias("record")).select("record.*")
 
     def read(self, table: str, **slot_values: str) -> DataFrame:
         """The current rows of a table, in all slots or in those with the given values."""
-        commits = self.log.all()
-        if len(commits) == 1 and not slot_values:
-            return commits[0].read(table)
-        records = self.records()
-        for name, value in slot_values.items():
-            records = records.where(F.col(name) == value)
-        found = read_recorded(records, self.slot, [table])
-        return found[table] if found else commits[0].read(table).limit(0)
+        found = read_recorded(materialize(self.records(**slot_values)), self.slot, [table])
+        return found[table] if found else self._any_commit().read(table).limit(0)
+
+    def _any_commit(self) -> Commit:
+        """An empty result takes its columns from the latest run."""
+        if not (latest := self.log.latest()):
+            raise FileNotFoundError(f"Nothing has been saved under {self.log.root}")
+        return latest
+
+    def _folder_pattern(self, values: Mapping[str, str]) -> str:
+        def folder(name: str) -> str:
+            statement = f"SELECT {files.folder_name(':text')}"
+            return self.spark.sql(statement, {"text": values[name]}).first()[0]
+
+        levels = ((name, folder(name) if name in values else "*") for name in self.filed_by)
+        return "/".join(f"{name}_folder={pattern}" for name, pattern in levels)
 
     def _filed(
         self, tables: Mapping[str, DataFrame], records: DataFrame, folders: list[str]
@@ -78,7 +119,7 @@ class SlotStore:
         if n_slots <= 1:
             only = {folder: F.lit(name).cast("string") for folder, name in zip(folders, first)}
             return {name: table.withColumns(only) for name, table in tables.items()}
-        width = min(full_width(self.log.spark), n_slots + n_rows // _FEWEST_ROWS_PER_TASK)
+        width = min(full_width(self.spark), n_slots + n_rows // _FEWEST_ROWS_PER_TASK)
         shares = named(_n="n_rows", _n_tasks=f"1 + int(n_rows / {max(n_rows, 1)} * {width})")
         slots = records.select(*self.slot, *folders, *shares)
         return {
@@ -89,29 +130,32 @@ class SlotStore:
         }
 
 
-def latest_records(records: DataFrame, keys: Sequence[str], *tie_breakers: str) -> DataFrame:
-    """For each value of ``keys``, the record of the latest commit."""
-    order = [F.substring_index("commit_path", "/", -1), *map(F.col, tie_breakers)]
-    latest_first = Window.partitionBy(*keys).orderBy(*(column.desc() for column in order))
-    aged = records.withColumn("_age", F.row_number().over(latest_first))
-    return aged.where("_age = 1").drop("_age")
-
-
 def read_recorded(
     records: DataFrame, slot: Sequence[str], tables: Sequence[str]
 ) -> dict[str, DataFrame]:
-    """The rows of exactly the slots that ``records`` name; nothing if there are no records."""
-    spark, parts = records.sparkSession, {}
-    by_commit = records.groupBy("commit_path").agg(F.count("*"), F.min("slot_folder"))
-    for path, n_slots, folder in by_commit.collect():
-        commit = Commit.at(spark, path)
-        named = records.where(F.col("commit_path") == path).selectExpr(*slot, "n_rows AS _n")
-        for table in tables:
-            if n_slots > 1:
-                rows = join_group_facts(commit.read(table), named, slot, "_n").drop("_n")
-            elif files.exists(spark, f"{path}/{table}/{folder}"):
-                rows = commit.read(table, folder)
-            else:
-                rows = commit.read(table).limit(0)
-            parts.setdefault(table, []).append(rows)
+    """The rows of exactly the slots that ``records`` name; nothing if there are no records.
+
+    All runs that saved a table with the same columns are read in one scan. A run that is wanted
+    for several slots is read whole, and its other slots are dropped by a join with the records.
+    """
+    spark, folders = records.sparkSession, defaultdict(list)
+    slots = F.count("*").alias("n_slots"), F.min("slot_folder")
+    runs = records.groupBy("commit_path", "schemas").agg(*slots).collect()
+    for path, schemas, n_slots, slot_folder in runs:
+        if not files.exists(spark, path):
+            raise FileNotFoundError(f"{path} is missing")
+        for table, schema in json.loads(schemas).items():
+            if table in tables:
+                folder = f"{path}/{table}/{slot_folder if n_slots == 1 else ''}"
+                folders[table, schema] += [folder] if files.exists(spark, folder) else []
+
+    parts, wanted = defaultdict(list), records.selectExpr(*slot, "run AS _run", "n_rows AS _n")
+    for (table, schema), paths in folders.items():
+        reader = spark.read.schema(StructType.fromJson(json.loads(schema)))
+        rows = reader.parquet(*paths, recursiveFileLookup=True)
+        if any(run.n_slots > 1 for run in runs):
+            run = F.split_part("_metadata.file_path", F.lit("/"), F.lit(-3 - len(slot)))
+            joined = join_group_facts(rows.withColumn("_run", run), wanted, [*slot, "_run"], "_n")
+            rows = joined.select(*map(column, rows.columns))
+        parts[table].append(rows)
     return {table: stack(rows) for table, rows in parts.items()}

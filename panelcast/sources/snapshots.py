@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from panelcast.operators.panel import Panel, Prepared
 from panelcast.settings import PanelSpec
 from panelcast.sources.commits import Commit
-from panelcast.sources.slots import SlotStore, latest_records, read_recorded
+from panelcast.sources.slots import SlotStore, read_recorded
 from panelcast.workspace import materialize
 
 SLOT = ("dataset", "as_of")
@@ -50,7 +50,7 @@ class SnapshotStore(SlotStore):
     """One snapshot per dataset and as-of month."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, f"{folder}/snapshots", SLOT)
+        super().__init__(spark, f"{folder}/snapshots", SLOT, filed_by=["dataset"])
 
     def save_prepared(
         self,
@@ -83,8 +83,8 @@ class SnapshotStore(SlotStore):
 
     def handoffs(self, dataset: str | None = None) -> DataFrame:
         """The record of the snapshot saved last, for one dataset or for each."""
-        records = latest_records(self.records(), ["dataset"], "end_date")
-        return records if dataset is None else records.where(F.col("dataset") == dataset)
+        chosen = {} if dataset is None else {"dataset": dataset}
+        return self.latest_records(["dataset"], "end_date", **chosen)
 
     def load(self, dataset: str | None = None) -> Snapshot:
         """The handed-off snapshots. They are empty if preparation ran but kept no series."""

@@ -1,6 +1,7 @@
 """Saving, replacing and loading, also when a job stops halfway."""
 
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
@@ -12,6 +13,7 @@ from panelcast.queries.inputs import read_table
 from panelcast.sources import files
 from panelcast.sources.commits import CommitLog
 from panelcast.sources.keyed_table import KeyedTable
+from panelcast.sources.slots import SlotStore
 from tests.awkward_tables import LONG_NAME
 from tests.building import MONTHLY, charges, monthly_rows, panel_of, rows_of
 from tests.comparing import assert_same_rows
@@ -22,6 +24,22 @@ def failing(frame):
     return frame.repartition(1).where(F.raise_error(F.lit("stopped")).isNull())
 
 
+def add_unreadable_run(root: Path, records: Path, number: int) -> None:
+    """A made-up run whose marker and record are corrupt, so that opening either one fails."""
+    run = f"{number:08d}_other_0000"
+    for path in (root / run / "_commit.json", records / f"run={run}" / "part-0.parquet"):
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text("corrupt")
+
+
+@pytest.fixture
+def touched(monkeypatch) -> list[str]:
+    """The paths that the library asks the file system about."""
+    paths, locate = [], files._locate
+    monkeypatch.setattr(files, "_locate", lambda _, path: paths.append(path) or locate(_, path))
+    return paths
+
+
 def test_a_rerun_replaces_its_own_snapshot_and_no_other(spark, tmp_path):
     store = SnapshotStore(spark, str(tmp_path))
     store.save_prepared(panel_of(spark, {"A": [1, 1], "gone": [5, 5]}))
@@ -110,15 +128,29 @@ def test_a_keyed_table_applies_each_batch_once_through_stops(spark, tmp_path):
     assert table.applied_batches() == [0, 1, 2, 3]
 
 
-def test_lookups_in_the_commit_log_do_not_grow_with_its_length(spark, tmp_path, monkeypatch):
-    touched, locate, matches = [], files._locate, files.matches_descending
+def test_rows_of_a_batch_without_its_marker_never_count(spark, tmp_path, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
 
-    def listed(*arguments):
-        touched.extend(found := list(matches(*arguments)))
-        return iter(found)
+    def rows(key: str, value: int):
+        return spark.range(1).select(F.lit(key).alias("key"), F.lit(value).alias("value"))
 
-    monkeypatch.setattr(files, "matches_descending", listed)
-    monkeypatch.setattr(files, "_locate", lambda _, path: touched.append(path) or locate(_, path))
+    table = KeyedTable(spark, str(tmp_path), ["key"])
+    table.merge(0, rows("a", 1))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(files, "publish_text", stop)
+        table.merge(1, rows("a", 7))
+    table.merge(2, rows("b", 2))
+    table.merge(3, rows("b", 3))
+    assert rows_of(table.read(), "*") == [("a", 1), ("b", 3)] and not table.has_batch(1)
+    table.compact()
+    for older in tmp_path.glob("rows/*/write=*_changes_*/*.parquet"):
+        older.write_text("A made-up corruption, which any read of this file would notice.")
+    assert rows_of(table.read(), "*") == [("a", 1), ("b", 3)]
+    assert table.applied_batches() == [0, 2, 3]
+
+
+def test_lookups_in_the_commit_log_do_not_grow_with_its_length(spark, tmp_path, touched):
     log, costs = CommitLog(spark, str(tmp_path)), []
     for batch in range(40):
         touched.clear()
@@ -129,3 +161,43 @@ def test_lookups_in_the_commit_log_do_not_grow_with_its_length(spark, tmp_path,
     assert len(set(costs)) == 1
     touched.clear()
     assert CommitLog(spark, str(tmp_path)).latest().info == {"batch": 39} and len(touched) < 20
+
+
+def test_reading_one_slot_among_a_hundred_runs_opens_nothing_of_another(spark, tmp_path, touched):
+    store, root = ResultStore(spark, str(tmp_path)), tmp_path / "results"
+    saved = forecast_and_save(panel_of(spark, {"A": range(1, 13)}), store, "closed_form")
+    (record,) = root.glob("records/*/*/*/run=*")
+    for number in range(2, 101):
+        other_month = record.parents[1] / f"as_of_folder=month-{number}"
+        other_selection = record.parents[2] / f"selection_folder={number}" / record.parent.name
+        add_unreadable_run(root, other_month if number % 2 else other_selection, number)
+    touched.clear()
+    metrics = store.read("metrics", dataset="ALL", selection="All", as_of="December-2019")
+    assert rows_of(metrics, "series_id") == [("A",), ("ALL",)]
+    assert not any("_commit" in path or "other" in path for path in touched)
+    assert all(saved.path in path for path in metrics.inputFiles())
+
+
+def test_loading_a_dataset_costs_the_same_after_a_hundred_snapshots(spark, tmp_path, touched):
+    store, root, costs = SnapshotStore(spark, str(tmp_path)), tmp_path / "snapshots", []
+    for value in (1, 2):
+        store.save_prepared(panel_of(spark, {"A": [value, value]}))
+        touched.clear()
+        assert set(rows_of(store.load("ALL").panel, "y")) == {(value,)}
+        costs.append((len(touched), len(store.handoffs("ALL").inputFiles())))
+        (own,) = root.glob("records/dataset_folder=ALL*")
+        for number in range(2, 100):
+            add_unreadable_run(root, [own, own.with_stem("dataset_folder=B")][number % 2], number)
+    assert costs[0] == costs[1] and costs[0][1] == 1
+
+
+def test_the_slots_of_many_runs_are_read_in_one_scan(spark, tmp_path):
+    store = SlotStore(spark, str(tmp_path), ["month"], filed_by=["month"])
+    for run, months in enumerate(("'a', 'b', 'c'", "'b'", "'d'", "'d', 'e'")):
+        rows = spark.sql(f"SELECT explode(array({months})) AS month, {run} AS series_id")
+        store.save(rows.selectExpr("month", "1 AS n_rows"), {"rows": rows})
+    rows = store.read("rows")
+    assert rows._jdf.queryExecution().sparkPlan().toString().count("FileScan") == 1
+    assert rows_of(rows, "*") == [("a", 0), ("b", 1), ("c", 0), ("d", 3), ("e", 3)]
+    with pytest.raises(ValueError, match="year"):
+        store.read("rows", year="2019")

@@ -108,21 +108,23 @@ def test_a_one_entity_batch_reads_and_writes_only_its_own_partitions(landing, mo
         return job
 
     landing.receive([row for name in "ABCDEFGH" for row in monthly_rows(name, [1] * 6)])
-    assert len(catch_up().panel.sums.log.latest().info["parts"]) > 12
-    read, rows = set(), KeyedTable._rows
+    catch_up()
+    assert len(list(landing.folder.glob("state/sums/rows/part=*"))) > 12
+    read, current = set(), KeyedTable._current
 
-    def recording(table, commit, parts):
-        read.update(parts if table.month_of else ())
-        return rows(table, commit, parts)
+    def recording(table, *arguments):
+        rows = current(table, *arguments)
+        read.update(path.split("/")[-3] for path in rows.inputFiles() if table.month_of)
+        return rows
 
-    monkeypatch.setattr(KeyedTable, "_rows", recording)
+    monkeypatch.setattr(KeyedTable, "_current", recording)
     landing.receive([("2019-03-09", "C", 10.0)])
     job = catch_up()
     (part,) = read
     assert part.endswith("2019-03")
     for table in ("sums", "members"):
-        written = landing.folder.glob(f"state/{table}/00000002*/rows/part=*")
-        assert [folder.name for folder in written] == [f"part={part}"]
+        written = landing.folder.glob(f"state/{table}/rows/*/write=00000002*")
+        assert [folder.parent.name for folder in written] == [part]
     march = job.read().where("ds = '2019-03-31' AND y > 1")
     assert rows_of(march, "series_id", "y") == [("ALL", 18), ("C", 11)]
 
