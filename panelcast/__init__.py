@@ -10,11 +10,13 @@ from panelcast.models.single_fit import SingleFit
 from panelcast.models.stepwise import StepwiseSearch
 from panelcast.models.tbats import Tbats
 from panelcast.operators.panel import Prepared
+from panelcast.plans.configured import forecast_configured, prepare_configured
 from panelcast.plans.folders import forecast_folders, prepare_folders
 from panelcast.plans.forecasting import forecast, forecast_and_save, forecast_handoff
 from panelcast.plans.preparation import prepare, prepare_and_save
+from panelcast.plans.refresh import refresh_forecasts
 from panelcast.settings import ForecastSpec, PanelSpec
-from panelcast.sources.csv_exports import CsvExports
+from panelcast.sources.csv_exports import CsvExports, read_csv_sources
 from panelcast.sources.results import ResultStore
 from panelcast.sources.snapshots import Snapshot, SnapshotError, SnapshotStore
 
@@ -40,9 +42,13 @@ __all__ = [
     "UserModel",
     "forecast",
     "forecast_and_save",
+    "forecast_configured",
     "forecast_folders",
     "forecast_handoff",
     "prepare",
     "prepare_and_save",
+    "prepare_configured",
     "prepare_folders",
+    "read_csv_sources",
+    "refresh_forecasts",
 ]

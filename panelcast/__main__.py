@@ -29,7 +29,7 @@ def _prepare(spark: SparkSession, options: argparse.Namespace) -> None:
         exports = CsvExports.for_spec(spark, options.input, spec)
         saved = prepare_folders(exports, options.project, spec)
     else:
-        sources = read_csv_sources(spark, options.input, spec)
+        sources = read_csv_sources(spark, options.input, spec, options.multi_line)
         store = SnapshotStore(spark, options.project)
         saved = prepare_and_save(sources, spec, store, input_path=options.input)
     saved.read(RECORDS).select("dataset", "as_of", "n_series", "n_rows").show(truncate=False)
@@ -58,9 +58,13 @@ def _parser() -> argparse.ArgumentParser:
     prepare = commands.add_parser("prepare", help="turn CSV files into a saved panel")
     prepare.add_argument("input", help="a folder with the target file and any side files")
     prepare.add_argument("--settings", type=Path, help="a JSON file of PanelSpec fields")
-    prepare.add_argument(
+    reading = prepare.add_mutually_exclusive_group()
+    reading.add_argument(
         "--each-folder", action="store_true", help="every folder under the input is a dataset"
     )
+    reading.add_argument(
+        "--multi-line", action="store_true", help="quoted fields may hold line breaks"
+    )
 
     forecast = commands.add_parser("forecast", help="forecast the panel that was saved last")
     forecast.add_argument("--model", nargs="+", default=[EVERY], help="model families, or All")

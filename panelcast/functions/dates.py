@@ -21,10 +21,17 @@ LENIENT_DATE_FORMATS = tuple(
     for day in ("yyyy-M-d", "yyyy/M/d", "yyyyMMdd", "M/d/yyyy", "d/M/yyyy", "d-MMM-yyyy")
     for separator in " T"
 )
+SPREADSHEET_DATE_FORMATS = ("MMMM d, yyyy", "M/d/yy", "d MMMM yyyy", *LENIENT_DATE_FORMATS)
 
-_MONTHS = "jan feb mar apr may jun jul aug sep oct nov dec".split()
+_MONTH_NAMES = """
+    january february march april may june july august september october november december""".split()
+_MONTHS = [name[:3] for name in _MONTH_NAMES]
+# As in POSIX, two-digit years mean 1969 to 2068.
+_FIRST_SHORT_YEAR = "69"
 _FIELD_PATTERNS = {
     "yyyy": r"(?<year>\d{4})",
+    "yy": r"(?<year>\d\d)",
+    "MMMM": f"(?<month>(?i:{'|'.join(_MONTH_NAMES)}))",
     "MMM": f"(?<month>(?i:{'|'.join(_MONTHS)}))",
     "MM": r"(?<month>\d\d)",
     "M": r"(?<month>\d\d?)",
@@ -93,9 +100,10 @@ def with_day(
     """Add the day of a date, timestamp or text column, or null if it has no plausible one.
 
     Text, without its outer spaces, takes the first of ``formats`` that gives a plausible day. A
-    format has ``yyyy``, a month ``M``, ``MM`` or ``MMM``, and a day ``d`` or ``dd``. It may have
-    ``HH``, ``mm``, ``ss``, decimals ``S`` and an offset ``XXX``, which never shift the day.
-    Brackets enclose what is optional, and all else stands for itself.
+    format has a year ``yyyy`` or ``yy`` (1969 to 2068), a month ``M``, ``MM`` or, in English and in
+    any case, ``MMM`` or ``MMMM``, and a day ``d`` or ``dd``. It may have ``HH``, ``mm``, ``ss``,
+    decimals ``S`` and an offset ``XXX``, which never shift the day. Brackets enclose what is
+    optional, and all else stands for itself.
     """
     value = column(source)
     if isinstance(frame.schema[source].dataType, StringType):
@@ -122,9 +130,12 @@ def _day_in_format(text: Column, text_format: str) -> Column:
     """Spark's own parsers would shift the day by an offset, and throw for every text that fails."""
     pattern = date_pattern(text_format)
     iso = F.regexp_replace(text, pattern, "${year}-${month}-${day}")
+    if "yyyy" not in text_format:
+        iso = F.concat(F.when(iso < _FIRST_SHORT_YEAR, "20").otherwise("19"), iso)
     if "MMM" in text_format:
-        year, month, day = (F.split(iso, "-")[place] for place in range(3))
-        iso = F.concat_ws("-", year, F.array_position(F.lit(_MONTHS), F.lower(month)), day)
+        year, month, day = (F.get(F.split(iso, "-"), place) for place in range(3))
+        number = F.array_position(F.lit(_MONTHS), F.lower(F.substring(month, 1, 3)))
+        iso = F.concat_ws("-", year, number, day)
     elif re.match(r"yyyy-MM?-dd?(\[?[ T]|$)", text_format):
         iso = text
     return F.when(text.rlike(pattern), iso.try_cast("date"))

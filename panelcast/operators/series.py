@@ -51,6 +51,11 @@ class SeriesSet:
         frame = self.frame.join(chosen, chosen.columns, "left_semi")
         return replace(self, frame=frame, count=None, mean_length=None)
 
+    def without(self, others: DataFrame) -> "SeriesSet":
+        """The series that do not match a frame of some of their keys."""
+        frame = self.frame.join(others, others.columns, "left_anti")
+        return replace(self, frame=frame, count=None, mean_length=None)
+
     @property
     def n_train(self) -> str:
         """The number of periods before the holdout."""

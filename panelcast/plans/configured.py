@@ -1,14 +1,17 @@
-"""Running preparation for a table of stored configurations."""
+"""Running preparation and forecasting for a table of stored configurations."""
 
 import logging
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
+from panelcast.models.families import FamilyChoice
 from panelcast.operators.configs import judge_configs, spec_from_config
+from panelcast.plans.forecasting import forecast_handoff
 from panelcast.plans.preparation import prepare
-from panelcast.settings import PanelSpec
+from panelcast.settings import EVERY, ForecastSpec, PanelSpec
 from panelcast.sources.commits import Commit, CommitLog
+from panelcast.sources.slots import RECORDS
 from panelcast.sources.snapshots import SnapshotStore
 from panelcast.workspace import run_together
 
@@ -39,3 +42,30 @@ def prepare_configured(
         return SnapshotStore(spark, folder).save_prepared(prepare(sources, spec), input_path)
 
     return dict(zip(specs, run_together(spark, run, specs)))
+
+
+def forecast_configured(
+    configs: DataFrame,
+    sources: Mapping[str, DataFrame],
+    folder: str,
+    models: FamilyChoice = EVERY,
+    selection: str = EVERY,
+    spec: ForecastSpec = ForecastSpec(),
+    input_path: str | None = None,
+) -> dict[str, Commit]:
+    """Prepare every valid configuration and forecast it; return the saved runs by its name.
+
+    Forecasting knows only that name. It takes the column roles, the total's label and the grain
+    from the hand-off record. A configuration that leaves no series has none, and is logged.
+    """
+    spark, names = configs.sparkSession, []
+    for settings, snapshot in prepare_configured(configs, sources, folder, input_path).items():
+        if snapshot.read(RECORDS).isEmpty():
+            log.warning("Configuration %r leaves no series to forecast", settings.name)
+        else:
+            names.append(settings.name)
+
+    def run(name: str) -> Commit:
+        return forecast_handoff(spark, folder, models, selection, spec, dataset=name)
+
+    return dict(zip(names, run_together(spark, run, names)))

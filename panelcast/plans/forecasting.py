@@ -125,3 +125,27 @@ def family_report(saved: Commit) -> DataFrame:
     paths = predictions.where("segment != 'fitted'").groupBy(*keys)
     paths = paths.agg(listed("holdout", "y"), listed("holdout", "yhat"), listed("future", "yhat"))
     return metrics.join(paths, keys)
+
+
+def chosen_models(saved: Commit) -> DataFrame:
+    """Per series and stage, the one model that a saved automatic search settled on.
+
+    The arrays ``ds``, ``y`` and ``yhat`` cover the periods that it predicts. A refit has neither
+    ``y`` nor ``test_mape``.
+    """
+    predictions, metrics = saved.read("predictions"), saved.read("metrics")
+    keys = [name for name in predictions.columns if name in metrics.columns]
+    stages = metrics.selectExpr(
+        *keys,
+        f"""stack(2, '{BACKTEST}', train_params, test_mape, '{REFIT}', refit_params, NULL)
+            AS (stage, params, test_mape)""",
+    )
+    paths = (
+        predictions.where("segment != 'fitted'")
+        .groupBy(*keys, *named(stage=f"if(segment = 'future', '{REFIT}', '{BACKTEST}')"))
+        .agg(*named(steps="sort_array(collect_list(struct(ds, y, yhat)))"))
+        .withColumns(exprs(ds="steps.ds", yhat="steps.yhat"))
+        .withColumns(exprs(y=f"if(stage = '{BACKTEST}', steps.y, NULL)"))
+    )
+    fits = stages.join(saved.read("candidates"), [*keys, "stage", "params"], "left")
+    return fits.join(paths.drop("steps"), [*keys, "stage"])

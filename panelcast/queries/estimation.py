@@ -15,7 +15,9 @@ from panelcast.models.single_fit import fit_order_table, lowest_aic
 from panelcast.models.tbats import Tbats
 from panelcast.models.unit_roots import with_differencing_order, with_seasonal_differencing_order
 from panelcast.operators.holidays import HOLIDAY_CLASSES
+from panelcast.plans.configured import forecast_configured
 from panelcast.plans.forecasting import (
+    chosen_models,
     family_report,
     forecast_and_save,
     forecast_handoff,
@@ -25,6 +27,7 @@ from panelcast.plans.forecasting import (
 )
 from panelcast.queries.inputs import (
     CHARGES,
+    billing_sources,
     handed_off_charges,
     new_result_store,
     prepared_billing,
@@ -42,6 +45,10 @@ _MEMBER_COLUMNS = (
     "candidate_id", "coefficients", "aic", "train_mape", "val_mape", "adj_mape",
     "holdout_yhat", "future_yhat",
 )
+_CONFIGURED_COLUMNS = """
+    config_name string, as_of string, series_id string, stage string, n_obs int, ds array<date>,
+    y array<double>, d int, p int, q int, constant double, coefficients array<double>, aic double,
+    yhat array<double>, test_mape double"""
 
 
 def forecast_all_families(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -69,6 +76,21 @@ def forecast_one_entity(
     )
 
 
+def forecast_from_configs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Automatic ARIMA models of every stored configuration's series, each at its own grain."""
+    configs, sources = read_table(spark, sf_dir, "prep_configs"), billing_sources(spark, sf_dir)
+    folder = new_folder(spark, "project")
+    runs = forecast_configured(configs, sources, folder, "auto.arima", input_path=sf_dir)
+    if not runs:
+        return spark.createDataFrame([], _CONFIGURED_COLUMNS)
+    models = stack([chosen_models(saved) for saved in runs.values()])
+    return models.withColumn("params", F.from_json("params", "d int, p int, q int")).selectExpr(
+        "dataset AS config_name", "as_of", "series_id", "stage", "n_obs", "ds", "y", "params.*",
+        "try_element_at(estimates, 'constant') AS constant", "coefficients", "aic", "yhat",
+        "test_mape",
+    )
+
+
 def forecast_reduced_grid(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A cheap trial of the holiday search on 48 orders, with each member's forecast."""
     family = replace(standard_families()["sarimax"], candidates=reduced_grid())

@@ -40,7 +40,7 @@ _EXTRA_POSTINGS = f"""
         WHERE {day_of("posted_date")} IS NULL)"""
 
 
-def _lenient_day() -> str:
+def lenient_day() -> str:
     clock = r"([01]\d|2[0-3]):[0-5]\d"
     time = rf"[T ]{clock}(:[0-5]\d(\.\d+)?)?(Z|[+-]{clock})?$"
     text = f"regexp_replace(trim(posted_date, ' '), '{time}', '')"
@@ -125,7 +125,7 @@ WEEKLY_PANEL = _panel("week")
 DAILY_PANEL = _panel("day")
 
 MIXED_DATE_PANEL = f"""
-    WITH {sources(_lenient_day())}, {INCLUDED_POSTINGS}, {_EXTRA_POSTINGS}, {full_panel()}
+    WITH {sources(lenient_day())}, {INCLUDED_POSTINGS}, {_EXTRA_POSTINGS}, {full_panel()}
     SELECT series_id, ds, y, charge_count, total_payment, visit_count,
            coalesce(amount, 0) AS n_recovered
     FROM panel LEFT JOIN (FROM extra_sums WHERE measure = 'n_recovered') USING (series_id, ds)"""

@@ -243,21 +243,31 @@ def first_and_last_lines(lines: DataFrame) -> DataFrame:
     return whole.select("uri", "file_size", header.alias("header"), open_end.alias("open_end"))
 
 
-def read_csv_sources(spark: SparkSession, folder: str, spec: PanelSpec) -> dict[str, DataFrame]:
-    """One source per ``NAME.csv`` in a folder of well-formed files, read by Spark's CSV reader.
+def read_csv_sources(
+    spark: SparkSession, folder: str, spec: PanelSpec, multi_line: bool = False
+) -> dict[str, DataFrame]:
+    """One source per ``NAME.csv``, a well-formed file or a folder of them, by Spark's CSV reader.
 
     A malformed line or a measure that is not a number stops the job; :class:`CsvExports` sets
-    such lines aside instead.
+    such lines aside instead. With ``multi_line``, quoted fields may hold line breaks, which are
+    kept as they are. A file is then read by one task, so a large source should come in parts.
     """
     sources = {}
     for path in sorted(files.matches_descending(spark, f"{folder}/*.csv")):
-        text = spark.read.csv(path, header=True, escape='"', mode="FAILFAST")
+        breaks = {"multiLine": True, "lineSep": _line_end(spark, path)} if multi_line else {}
+        text = spark.read.csv(path, header=True, escape='"', mode="FAILFAST", **breaks)
         measures = {spec.value_column, *spec.extra_columns}.intersection(text.columns)
         stem = path.rsplit("/", 1)[1].removesuffix(".csv")
         sources[stem] = text.withColumns({name: column(name).cast("double") for name in measures})
     return sources
 
 
+def _line_end(spark: SparkSession, path: str) -> str:
+    """How a source's header ends. Unless Spark is told, it rewrites the breaks inside quotes."""
+    header = spark.read.text(path, lineSep="\n").first()
+    return "\r\n" if header and header.value.endswith("\r") else "\n"
+
+
 def _folder_of(file_path: Column) -> Column:
     """The part of a path before its last slash; empty for a file outside any folder."""
     return F.regexp_extract(file_path, r"(?s)\A(.*)/", 1)

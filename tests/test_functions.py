@@ -10,7 +10,12 @@ from pyspark.sql.types import DecimalType, LongType
 from panelcast import Grain, PanelSpec
 from panelcast.functions.arrays import mean, mean_by_position
 from panelcast.functions.csv_fields import split_fields
-from panelcast.functions.dates import LENIENT_DATE_FORMATS, calendar_parts, with_day
+from panelcast.functions.dates import (
+    LENIENT_DATE_FORMATS,
+    SPREADSHEET_DATE_FORMATS,
+    calendar_parts,
+    with_day,
+)
 from panelcast.functions.errors import apes, to_two_places
 from panelcast.functions.money import to_cents
 
@@ -36,6 +41,15 @@ def test_other_date_forms_are_a_setting_and_times_never_shift_the_day(spark):
     assert days == [date(2021, 3, 7)] * len(good) + [None] * len(bad) + [date(2020, 12, 31)]
 
 
+def test_month_names_and_two_digit_years_are_read(spark):
+    good = ["March 7, 2021", " mARCH 07, 2021 ", "7 march 2021", "3/7/21", "03/07/21", "2021-3-7"]
+    bad = ["Mar 7, 2021", "March 7 2021", "February 30, 2021", "13/7/21", "3/7/21 10:00", "3/7/1"]
+    texts = spark.createDataFrame(zip([*good, *bad, "1/1/69", "12/31/68"]), "text string")
+    days = [row.day for row in with_day(texts, "text", "day", SPREADSHEET_DATE_FORMATS).collect()]
+    edges = [date(1969, 1, 1), date(2068, 12, 31)]
+    assert days == [date(2021, 3, 7)] * len(good) + [None] * len(bad) + edges
+
+
 def test_weeks_end_on_sunday_and_number_the_iso_way(spark):
     days = ["DATE'2019-12-29'", "DATE'2019-12-30'", "DATE'2020-01-05'"]
     ends = evaluate(spark, *map(Grain.WEEKLY.period_end, days))

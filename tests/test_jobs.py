@@ -25,7 +25,7 @@ from panelcast.plans.repair import repair_runs
 from panelcast.plans.requested import forecast_requests
 from panelcast.plans.resumable import forecast_resumably
 from panelcast.sources.commits import CommitLog
-from panelcast.sources.csv_exports import QUARANTINE, ingested
+from panelcast.sources.csv_exports import QUARANTINE, ingested, read_csv_sources
 from tests.building import MONTHLY, charges, monthly_rows, panel_of, rows_of
 
 HEADER = "posted_date,billing_entity,total_charge"
@@ -214,3 +214,16 @@ def test_the_command_line_prepares_forecasts_and_reports(spark, tmp_path, capsys
     main(["report", project, "--series", "Clinic"])
     assert "|December-2019|Clinic   |closed_form|ok" in capsys.readouterr().out
     assert set(rows_of(SnapshotStore(spark, project).read("panel"), "paid")) == {(5,)}
+
+
+@pytest.mark.parametrize("line_end", ["\r\n", "\n"])
+def test_line_breaks_in_quoted_fields_never_split_merge_or_change_records(spark, tmp_path, line_end):
+    # The memos are made up for the test; one of them looks like a record.
+    memos = ["a\nb", "a\r\nb", "a\rb", "\n\n", ' "quoted" ', "back\\", "x\r\n2019-01-01,B,9,\r\n", "é"]
+    fields = ['"' + memo.replace('"', '""') + '"' for memo in memos] + ["plain"]
+    records = [f"2019-01-01,A,{amount},{field}" for amount, field in enumerate(fields)]
+    text = "\ufeff" + line_end.join([f"{HEADER},memo", *records, ""])
+    (tmp_path / "charges.csv").write_bytes(text.encode())
+    read = read_csv_sources(spark, str(tmp_path), MONTHLY, multi_line=True)["charges"]
+    assert rows_of(read, "total_charge", "memo") == list(enumerate([*memos, "plain"]))
+    assert set(rows_of(read, "posted_date", "billing_entity")) == {("2019-01-01", "A")}
