@@ -11,7 +11,7 @@ from pyspark.sql.types import DataType
 
 from panelcast.functions.sql import column
 from panelcast.operators.joins import BROADCAST_BYTES
-from panelcast.workspace import materialize
+from panelcast.workspace import full_width, materialize
 
 _EXACT_JSON = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -67,6 +67,23 @@ def broadcast_if_small(frame: DataFrame, limit: int = BROADCAST_BYTES) -> DataFr
     return F.broadcast(frame) if (size or 0) <= limit else frame.hint("merge")
 
 
+def against_blocks(rows: DataFrame, blocks: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
+    """Pair the parts of an index with each of a few ``blocks`` of queries, numbered by ``block``.
+
+    If the blocks measure up to ``limit`` they are broadcast, and the index stays where it is.
+    Otherwise each block is repeated for several lanes, among which the index is dealt out.
+    """
+    blocks = materialize(blocks)
+    size, last = blocks.agg(F.sum(F.octet_length(F.to_json(F.struct("*")))), F.max("block")).first()
+    rows = rows.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(last or 0))))
+    if (size or 0) <= limit:
+        return rows.join(F.broadcast(blocks), "block")
+    n_lanes = full_width(rows.sparkSession)
+    rows = rows.withColumn("lane", F.pmod(F.hash(*rows.columns), n_lanes))
+    blocks = blocks.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(n_lanes - 1))))
+    return rows.join(blocks.hint("merge"), ["block", "lane"]).drop("lane")
+
+
 def numbered(frame: DataFrame, order: Column) -> DataFrame:
     """Add ``number``, the position from 0 in a global order, without a single-task window.
 

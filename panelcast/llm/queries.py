@@ -3,10 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcast.functions.sql import exprs, named
 from panelcast.llm.decontamination import find_contamination
+from panelcast.llm.filter_audit import audit_filters, mark_later_copies
 from panelcast.llm.frames import utf8
 from panelcast.llm.html import extract_main_text
 from panelcast.llm.language import TextModel, identify_documents, identify_pages
+from panelcast.llm.lattice import embedding_classes
+from panelcast.llm.lexical import top_documents
 from panelcast.llm.mixing import plan_mixture, word_count
 from panelcast.llm.neighbours import OneBitIndex
 from panelcast.llm.sharding import assign_shards
@@ -19,6 +23,15 @@ from panelcast.queries.inputs import read_table
 from panelcast.workspace import materialize, new_folder
 
 TOXICITY_THRESHOLD = 0.3
+NEAR_COPY_COSINE = 0.93
+
+# When a text is too short, too repetitive, too loud, or holds symbols.
+TEXT_FILTERS = {
+    "A": "size(words) < 50",
+    "B": "100L * size(array_distinct(words)) < 65L * size(words)",
+    "C": "100L * regexp_count(text, '[A-Z]') > 5L * length(text)",
+    "D": "text RLIKE '[#$%&*|]'",
+}
 
 
 def languages(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -141,3 +154,36 @@ def nearest_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
     vectors = read_table(spark, sf_dir, "embeddings")
     found = OneBitIndex.build(vectors).search(vectors.where("vec_id % 20 = 0"), k=20)
     return found.withColumnRenamed("id", "vec_id")
+
+
+def benchmark_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, by BM25."""
+    docs, benchmark = (read_table(spark, sf_dir, name) for name in ("documents", "benchmark"))
+    return top_documents(docs, benchmark, k=10).toDF("item_id", "rank", "doc_id", "score")
+
+
+def filter_interactions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per source, what the text filters A to D and exact deduplication, E, remove in any order.
+
+    A null text is empty. A document is good, or toxic, if any of its labels says so.
+    """
+    texts = read_table(spark, sf_dir, "documents").selectExpr(
+        "doc_id", "source", "coalesce(text, '') AS text"
+    )
+    words = F.regexp_extract_all("text", F.lit(r"[^\x20\x09-\x0D]+"), 0)
+    verdicts = named(digest="unhex(sha2(text, 256))", **TEXT_FILTERS)
+    judged = materialize(texts.withColumn("words", words).select("doc_id", "source", *verdicts))
+    labels = read_table(spark, sf_dir, "labels").groupBy("doc_id")
+    labels = labels.agg(*named(is_good="bool_or(quality = 1)", is_toxic="bool_or(toxic = 1)"))
+    docs = mark_later_copies(judged, "doc_id", F.col("digest"))
+    filters = exprs(**{name: name for name in TEXT_FILTERS}, E="is_copy")
+    losses = exprs(good_lost="is_good", toxic_lost="is_toxic")
+    labelled = docs.join(labels.hint("merge"), "doc_id", "left")
+    return audit_filters(labelled, filters, F.col("source"), losses)
+
+
+def near_copy_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each embedding's links to near copies with its label, and the smallest id in its class."""
+    vectors = read_table(spark, sf_dir, "embeddings")
+    classes = embedding_classes(vectors, NEAR_COPY_COSINE, label_column="label")
+    return classes.withColumnRenamed("id", "vec_id")

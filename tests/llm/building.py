@@ -1,8 +1,10 @@
 """Small tables for the tests. All texts in them are made up."""
 
 import random
+from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -22,3 +24,11 @@ def prose(seed: int, n_words: int, letters: str = "abcdefghijklmnopqrstuvwxyz")
 
 def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def write_tables(folder: Path, **tables: tuple[list[tuple], str]) -> str:
+    """A folder with a Parquet file for each pair of rows and schema."""
+    for name, (rows, schema) in tables.items():
+        values = pa.array(rows, to_arrow_type(StructType.fromDDL(schema)))
+        pq.write_table(pa.Table.from_struct_array(values), folder / f"{name}.parquet")
+    return str(folder)
