@@ -161,7 +161,8 @@ def _tiled(filed: DataFrame, block_rows: int) -> DataFrame:
     )
     crowded = entries.groupBy("cell", "clump").count().groupBy("cell").agg(*sizes)
     crowded = crowded.where(F.col("n") > block_rows).select("cell", *splits)
-    block = "if(clump = main_clump, n_loose + pmod(hash(node), n_clumped), pmod(hash(node), n_loose))"
+    block = """if(clump = main_clump,
+        n_loose + pmod(hash(node), n_clumped), pmod(hash(node), n_loose))"""
     n_partners = "n_loose + if(block < n_loose, n_clumped, 0)"
     return (
         entries.join(broadcast_if_small(crowded), "cell", "left")

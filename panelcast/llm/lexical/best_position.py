@@ -34,7 +34,9 @@ class ImpactLists:
     ``holders`` has places in ``ids``, term after term, and ascending within each of ``sizes``.
     """
 
-    def __init__(self, ids: np.ndarray, sizes: np.ndarray, holders: np.ndarray, impacts: np.ndarray):
+    def __init__(
+        self, ids: np.ndarray, sizes: np.ndarray, holders: np.ndarray, impacts: np.ndarray
+    ):
         terms = np.repeat(np.arange(len(sizes)), sizes)
         self._ids, self._bounds = ids, np.cumsum([0, *sizes])
         self._keys, self._impacts = terms * len(ids) + holders, impacts

@@ -5,7 +5,7 @@ gathered, and no text is shuffled. Only counts per term and each task's best doc
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -76,7 +76,7 @@ def top_documents(
     sieve = docs.sparkSession.sparkContext.broadcast(_sieve(asked))
     texts = docs.select(column(id_column).cast("long").alias("id"), utf8(text_column).alias("text"))
     segments = materialize(
-        texts.mapInArrow(lambda batches: build_segments(batches, sieve.value, segment_bytes), SEGMENT)
+        texts.mapInArrow(lambda rows: build_segments(rows, sieve.value, segment_bytes), SEGMENT)
     )
     sieve.unpersist()
 
@@ -112,7 +112,9 @@ def _sieve(asked: DataFrame) -> np.ndarray:
     return sieve
 
 
-def _search(k: int, damping: partial, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _search(
+    k: int, damping: Callable[[int], int], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """A task's best documents. What one segment has found raises the bar for the next."""
     block, queries, rankings = None, None, []
     for batch in batches:
@@ -127,8 +129,8 @@ def _search(k: int, damping: partial, batches: Iterator[pa.RecordBatch]) -> Iter
     yield from _as_rows(queries, rankings)
 
 
-def _impact_lists(segment: pa.RecordBatch, damping: partial) -> ImpactLists:
-    """Impacts are in millionths. They are 0 in a document without an id, which is never returned."""
+def _impact_lists(segment: pa.RecordBatch, damping: Callable[[int], int]) -> ImpactLists:
+    """Impacts are in millionths. A document without an id has none, and so is never returned."""
     ids = segment["ids"].flatten()
     lengths, sizes, holders, repeats = (
         segment[name].flatten().to_numpy().astype(np.int64)
@@ -154,5 +156,5 @@ def _as_rows(queries: pa.StructArray | None, rankings: list[Ranking]) -> Iterato
     if rankings:
         ids, scores, _ = zip(*rankings)
         owners = np.repeat(np.arange(len(rankings)), list(map(len, ids)))
-        columns = [queries.field("query_id").take(owners), np.concatenate(ids), np.concatenate(scores)]
+        columns = [queries.field("query_id").take(owners), *map(np.concatenate, (ids, scores))]
         yield pa.record_batch(columns, ["query_id", "id", "score"])

@@ -24,7 +24,7 @@ def top_of(impacts: np.ndarray, ids: np.ndarray, weights, k: int, known=Ranking(
 
 
 @settings(max_examples=300, deadline=None, derandomize=True)
-@given(arrays(np.int64, (4, 60), elements=st.integers(0, 3)), st.integers(1, 12), st.integers(0, 60))
+@given(arrays(int, (4, 60), elements=st.integers(0, 3)), st.integers(1, 12), st.integers(0, 60))
 def test_best_positions_give_the_top_of_all_sums_despite_many_ties(impacts, k, cut):
     ids, weights = np.arange(60) * 37 % 61, [1, 2, 2, 5]
     first = top_of(impacts[:, :cut], ids[:cut], weights, k)
@@ -34,7 +34,7 @@ def test_best_positions_give_the_top_of_all_sums_despite_many_ties(impacts, k, c
 
 
 def test_positions_seen_through_other_lists_tighten_the_bound():
-    """Each list's second four are the other's first four, so the last impacts read bound nothing."""
+    """Each list's second four are the other's first four, so the last impacts read are too high."""
     impacts = np.ones((2, 1_000), np.int64)
     impacts[:, :8] = [[100] * 4 + [90] * 4, [90] * 4 + [100] * 4]
     found = top_of(impacts, np.arange(1_000), [1, 1], 3)
