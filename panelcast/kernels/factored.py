@@ -83,7 +83,8 @@ class Factored:
 
     def slope(self, mix: np.ndarray, sigma2: np.ndarray) -> np.ndarray:
         """The slope of minus the log-likelihood of the data's columns, weighted by ``mix``."""
-        (ar, ma, seasonal_ar, _), (_, yearly, profiles, prior) = self.process.factors, self.structure
+        ar, ma, seasonal_ar, _ = self.process.factors
+        _, yearly, profiles, prior = self.structure
         n_start, reach, periods = len(prior), self.reach, len(self.data)
         starts, start_values = slice(n_start), poly.times(self.start_values, mix[:, None])[:, 0]
         whole_mix = np.vstack([-start_values, mix])
@@ -100,7 +101,8 @@ class Factored:
 
         by_columns[:, starts] -= start_values * by_columns[:, n_start:]
         by_inverted = np.zeros((periods, 2, len(sigma2)))
-        by_inverted[:, 1], by_cross = by_columns[:, n_start], np.zeros((periods + reach, len(sigma2)))
+        by_inverted[:, 1] = by_columns[:, n_start]
+        by_cross = np.zeros((periods + reach, len(sigma2)))
         for lag in range(reach):
             by_inverted[: periods - lag, 0] += by_columns[lag:, lag]
         for lag in range(n_start - reach):
@@ -152,7 +154,8 @@ class Factored:
     def _weights(self, n_columns: int) -> list[tuple[int, int, np.ndarray]]:
         """Each year, a later one, and the weight of the first one's errors in predicting it."""
         weights = np.tile(self.structure.gains[:, 1:], n_columns)
-        return [(year, year + 1 + lag, weights[year, lag]) for year, lag in np.argwhere(weights.any(2))]
+        in_use = np.argwhere(weights.any(axis=2))
+        return [(year, year + 1 + lag, weights[year, lag]) for year, lag in in_use]
 
 
 def complex_step(imaginary_part: Callable, process: arma.Process) -> np.ndarray:
@@ -212,7 +215,7 @@ def _bezoutian(ar: np.ndarray, ma: np.ndarray) -> np.ndarray:
 
 
 def _cross_covariances(yearly: np.ndarray, profiles: np.ndarray, count: int) -> np.ndarray:
-    """The covariances of the AR part with the seasonal process, 0 to ``count - 1`` periods later."""
+    """The AR part's covariances with the seasonal process, 0 to ``count - 1`` periods later."""
     season, n_profiles, batch = profiles.shape
     years = (count + season - 2) // season + 1
     folded = sum(yearly[at : at + years, None] * profiles[:, at] for at in range(n_profiles))

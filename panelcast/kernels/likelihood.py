@@ -55,7 +55,8 @@ class Likelihoods:
         widths = self.orders.max(axis=1)
         self.cuts, self.factor = np.cumsum(widths)[:-1], np.repeat(np.arange(len(FACTORS)), widths)
         self.lag = np.concatenate([np.arange(1, width + 1) for width in widths])[:, None]
-        self.is_ar, self.listed = self.factor[:, None] % 2 == 0, self.lag <= self.orders[self.factor]
+        self.is_ar = self.factor[:, None] % 2 == 0
+        self.listed = self.lag <= self.orders[self.factor]
 
         self.steps = max(task.steps for task in tasks)
         self.difference = poly.multiply(_unit_roots(d), _unit_roots(sd), season, lost.max())
@@ -77,7 +78,8 @@ class Likelihoods:
         for at in self._pieces(np.arange(len(tasks))):
             data = self._columns(at)
             white = self._regress(at, np.empty(0), data, np.ones(data.shape[::2]))
-            self.plain_errors[at, : len(data)], self.plain_loglik[at] = white.surprises.T, white.loglik
+            self.plain_errors[at, : len(data)] = white.surprises.T
+            self.plain_loglik[at] = white.loglik
         self.plain_errors *= np.arange(self.data.shape[1]) < self.length[:, None]
         self.is_perfect = np.abs(self.plain_errors).max(axis=1) <= _ROUNDING_NOISE * scale
 
@@ -95,8 +97,8 @@ class Likelihoods:
         is_easy = (noise <= _RESULT_NOISE) & (self.kind is arma.Process)
         for at in self._pieces(rows, is_easy, by_season=True):
             loglik[at] = self._factored(terms[:, at], rows[at])[0]
-        for at, filtered in self._filter_precisely(terms, rows, noise / _COMPARISON_NOISE, ~is_easy):
-            loglik[at] = filtered.loglik
+        for at, found in self._filter_precisely(terms, rows, noise / _COMPARISON_NOISE, ~is_easy):
+            loglik[at] = found.loglik
         return loglik
 
     def local_shape(self, terms: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -183,7 +185,8 @@ class Likelihoods:
         factored = Factored(self._process(terms, rows), self._columns(rows), length)
         mix = np.vstack([np.ones(len(rows)), -self._effects(rows, factored.moments[1:])])
         sigma2 = sum(factored.moments[0] * mix) / length
-        return _loglik(sigma2, factored.log_determinant, length), lambda: factored.slope(mix, sigma2)
+        loglik = _loglik(sigma2, factored.log_determinant, length)
+        return loglik, lambda: factored.slope(mix, sigma2)
 
     def _whole(self, terms: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, Callable]:
         """The same by the lattice filter, for seasons that outlast their series."""

@@ -33,7 +33,9 @@ class SlotStore:
     partitioned by ``filed_by``, some of the slot columns, so a reader opens only those it asks for.
     """
 
-    def __init__(self, spark: SparkSession, root: str, slot: Sequence[str], filed_by: Sequence[str]):
+    def __init__(
+        self, spark: SparkSession, root: str, slot: Sequence[str], filed_by: Sequence[str]
+    ):
         self.spark, self.log = spark, CommitLog(spark, root)
         self.slot, self.filed_by, self._records_path = list(slot), filed_by, f"{root}/{RECORDS}"
 

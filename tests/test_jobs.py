@@ -217,9 +217,9 @@ def test_the_command_line_prepares_forecasts_and_reports(spark, tmp_path, capsys
 
 
 @pytest.mark.parametrize("line_end", ["\r\n", "\n"])
-def test_line_breaks_in_quoted_fields_never_split_merge_or_change_records(spark, tmp_path, line_end):
+def test_line_breaks_in_quotes_never_split_merge_or_change_records(spark, tmp_path, line_end):
     # The memos are made up for the test; one of them looks like a record.
-    memos = ["a\nb", "a\r\nb", "a\rb", "\n\n", ' "quoted" ', "back\\", "x\r\n2019-01-01,B,9,\r\n", "é"]
+    memos = ["a\nb", "a\r\nb", "a\rb", "\n\n", ' "quoted" ', "back\\", "é\r\n2019-01-01,B,9,\r\n"]
     fields = ['"' + memo.replace('"', '""') + '"' for memo in memos] + ["plain"]
     records = [f"2019-01-01,A,{amount},{field}" for amount, field in enumerate(fields)]
     text = "\ufeff" + line_end.join([f"{HEADER},memo", *records, ""])

@@ -65,7 +65,8 @@ def test_configurations_are_forecast_apart_and_a_rerun_replaces_only_its_own(spa
         roles = ("posted_date", "total_charge", "billing_entity", None)
         table = spark.createDataFrame([(*config, *roles) for config in configs], CONFIG_COLUMNS)
         postings = charges(spark, monthly_rows("A", [amount] * 12) + monthly_rows("B", [1] * 12))
-        return sorted(forecast_configured(table, {"charges": postings}, str(tmp_path), "closed_form"))
+        runs = forecast_configured(table, {"charges": postings}, str(tmp_path), "closed_form")
+        return sorted(runs)
 
     both = ("both", [], "ALL", "Monthly", "charges")
     others = [
