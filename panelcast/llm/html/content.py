@@ -1,100 +1,201 @@
-"""Choosing the article among the parts of a page that vary.
+"""From the slots of a page, the texts that vary, to its article.
 
-Adverts, comments and lists of related links vary from page to page as the article does, and a host
-with one page has no template at all. So what a page declares about its parts is used as well.
+Slots are content unless there is a reason against them. Comments, adverts and lists of links vary
+too, so an element's tag or names can be such a reason, but names never reject the main slot. A
+page without a template is all slots, and there the article is taken to be the smallest part that
+holds the headline and all long texts.
 """
 
-from collections.abc import Container
-from dataclasses import replace
+from collections import Counter
+from collections.abc import Collection, Iterator
+from itertools import takewhile
+from typing import NamedTuple
 
 from panelcast.llm.html.dom import ARTICLE, FURNITURE, HEADER, HEADINGS, MAIN, Node
+from panelcast.llm.html.names import Doubt
 
 PROSE = HEADINGS | {"", "blockquote", "dl", "figure", "ol", "p", "pre", "ul"}
 
+_LISTS = frozenset({"dl", "ol", "ul", "table"})
+_ENTRIES = frozenset({"caption", "dd", "dt", "li", "th"})
+_LONG_TEXT, _SHORT_ARTICLE = 50, 200
+_OVERWHELMING = 4
 
-def main_text(root: Node, template: Container[Node] = ()) -> str:
-    """The text of the article's blocks, without those of the ``template``, in page order."""
-    regions = declared_regions(root)
-    blocks = []
-    for region in regions or [root]:
-        rest = _without_furniture(region, template, region.role)
-        if rest is not None:
-            blocks += _leaves(rest) if region.role == ARTICLE else _largest_slot(rest)
-    return " ".join(block.text for block in blocks)
 
+class Block(NamedTuple):
+    """A text node, with the elements from the root down to the node itself."""
 
-def declared_regions(root: Node) -> list[Node]:
-    """A page's articles, those with a headline if any has one; failing that, its main parts."""
-    articles = _outermost(root, ARTICLE)
-    headed = [article for article in articles if _has_headline(article)]
-    if headed:
-        return headed
-    mains = _outermost(root, MAIN)
-    return [main for main in mains if _has_headline(main)] or articles or mains
+    node: Node
+    path: tuple[Node, ...]
 
+    @property
+    def weight(self) -> int:
+        return 0 if self.node.is_link else len(self.node.text)
 
-def possible_content(root: Node) -> list[Node]:
-    """The text nodes from which the main text of a page without declared regions is chosen."""
-    rest = _without_furniture(root, (), root.role)
-    return _leaves(rest) if rest else []
+    def within(self, role: str) -> Node | None:
+        """The outermost element around it that has this role."""
+        return next((above for above in self.path if above.role == role), None)
 
+    def is_under(self, tags: Collection[str]) -> bool:
+        return any(above.tag in tags for above in self.path)
 
-def _outermost(node: Node, role: str) -> list[Node]:
-    if _is_furniture(node):
-        return []
-    if node.role == role:
-        return [node] if any(inner.text for inner in node.walk()) else []
-    return [found for child in node.children for found in _outermost(child, role)]
 
+class Slots(NamedTuple):
+    """The varying texts that may be content, and whether the page declares them to be."""
 
-def _is_furniture(node: Node) -> bool:
-    """A form or a ``has-sidebar`` layout may wrap the whole page, and is then no furniture."""
-    return node.role == FURNITURE and not any(
-        inner.role == MAIN or inner.tag == ARTICLE and _has_headline(inner) for inner in node.walk()
-    )
+    blocks: list[Block]
+    is_declared: bool
 
 
-def _has_headline(node: Node) -> bool:
-    return any(inner.tag == "h1" for inner in node.walk())
+def main_text(root: Node, template: Collection[Node] = ()) -> str:
+    """The text of the article's blocks in page order, given the page's constant text nodes."""
+    blocks = list(_blocks(root, ()))
+    slots = _open_slots(root, [block for block in blocks if block.node not in template]).blocks
+    content = {block.node for block in _around_the_core(slots, has_template=bool(template))}
+    content.update(_labels(blocks, content, template))
+    return " ".join(block.node.text for block in blocks if block.node in content)
 
 
-def _without_furniture(node: Node, template: Container[Node], region: str) -> Node | None:
-    """A copy of the parts that may be content. Inside an article, headers and links may be."""
-    if node in template or _is_furniture(node) or node.role == HEADER and not region:
-        return None
-    if node.text:
-        is_menu_entry = node.is_link and node.tag not in ("h1", "p") and region != ARTICLE
-        return None if is_menu_entry else node
-    region = ARTICLE if node.role == ARTICLE else region
-    rest = [_without_furniture(child, template, region) for child in node.children]
-    return replace(node, children=list(filter(None, rest))) if any(rest) else None
-
-
-def _largest_slot(node: Node) -> list[Node]:
-    """Descend into the part with most of the text until prose is reached, keeping headlines."""
-    if not node.children or any(c.tag in PROSE and c.tag != "h1" for c in node.children):
-        return _leaves(node)
-    headed = [c for c in node.children if _has_headline(c) and _has_paragraph(c)]
-    best = max(headed or node.children, key=_size)
-    if not headed and 2 * _size(best) <= _size(node):
-        return _leaves(node)
-    alike = [c for c in node.children if (c.tag, c.names) == (best.tag, best.names)]
-    blocks = []
-    for child in node.children:
-        if child is best or child in alike and not headed:
-            blocks += _largest_slot(child)
-        else:
-            blocks += [leaf for part in child.walk() if part.tag == "h1" for leaf in _leaves(part)]
-    return blocks
+def possible_content(root: Node, template: Collection[Node] = ()) -> Slots:
+    """What the main text would be chosen from, if these were the page's constant text nodes."""
+    return _open_slots(root, [block for block in _blocks(root, ()) if block.node not in template])
+
+
+def _blocks(node: Node, above: tuple[Node, ...]) -> Iterator[Block]:
+    """All texts outside declared furniture, unless that was left open and holds the article."""
+    if node.role != FURNITURE or any(map(_is_declared_main, node.walk())):
+        if node.text:
+            yield Block(node, (*above, node))
+        for child in node.children:
+            yield from _blocks(child, (*above, node))
+
+
+def _is_declared_main(node: Node) -> bool:
+    return node.role == MAIN or node.role == ARTICLE and any(n.tag == "h1" for n in node.walk())
+
+
+def _open_slots(root: Node, slots: list[Block]) -> Slots:
+    trusted = _around_the_main_slot(root, slots)
+    slots = [slot for slot in slots if not _doubted(slot, trusted, Doubt.FURNITURE)]
+    headline, declared = _headline(slots), _declared(slots)
+    if declared:
+        has_own = any(slot.is_under({"h1"}) for slot in declared)
+        slots = [slot for slot in slots if slot in declared or slot is headline and not has_own]
+    headed = headline.within(HEADER) if headline else None
+    is_prose = Counter()
+    for slot in slots:
+        is_prose[_doubted(slot, trusted)] += 2 * slot.weight - len(slot.node.text)
+
+    def is_open(slot: Block) -> bool:
+        if (hinted := _doubted(slot, trusted)) and is_prose[hinted] <= 0:
+            return False
+        if slot.within(ARTICLE):
+            return True
+        is_menu_entry = slot.node.is_link and slot.node.tag not in ("h1", "p")
+        return not is_menu_entry and (slot in declared or slot.within(HEADER) in (None, headed))
 
+    return Slots(list(filter(is_open, slots)), bool(declared))
 
-def _has_paragraph(node: Node) -> bool:
-    return any(inner.tag == "p" for inner in node.walk())
 
+def _doubted(slot: Block, trusted: Collection[Node], least: Doubt = Doubt.HINTED) -> Node | None:
+    """The innermost element around a slot whose names speak against it."""
+    return next((n for n in reversed(slot.path) if n.doubt >= least and n not in trusted), None)
 
-def _leaves(node: Node) -> list[Node]:
-    return [inner for inner in node.walk() if inner.text]
+
+def _around_the_main_slot(root: Node, slots: list[Block]) -> set[Node]:
+    """The elements whose names do not count: those around the declared or the largest slot."""
+    declared = [node for node in root.walk() if node.role in (ARTICLE, MAIN)]
+    trusted = set()
+    for role in (MAIN, ARTICLE):
+        first = next((n for n in declared if n.role == role and _is_declared_main(n)), None)
+        path = next((slot.path for slot in slots if first in slot.path), ())
+        trusted.update(path[: path.index(first) + 1] if path else ())
+
+    weights, paths, headed = Counter(), {}, set()
+    for slot in slots:
+        weights[owner := _doubted(slot, trusted)] += slot.weight
+        if owner:
+            paths[owner] = slot.path[: slot.path.index(owner)]
+            headed.update([owner] * slot.is_under({"h1"}))
+
+    def may_be_main(owner: Node) -> bool:
+        if any(above.doubt == Doubt.REMARK and above not in trusted for above in paths[owner]):
+            return False
+        if owner in headed or owner.doubt == Doubt.HINTED:
+            return weights[owner] > max(weights[None], 0 if owner in headed else _LONG_TEXT)
+        if owner.doubt == Doubt.REMARK:
+            return owner in declared and not weights[None]
+        return weights[owner] > max(_OVERWHELMING * weights[None], _SHORT_ARTICLE)
+
+    if main := max(filter(may_be_main, paths), key=weights.get, default=None):
+        trusted.update(paths[main], [main])
+    return trusted
+
+
+def _headline(slots: list[Block]) -> Block | None:
+    """The last top heading before the longest text, or else the first; a logo's link is none."""
+    headings = [at for at, slot in enumerate(slots) if slot.weight and slot.is_under({"h1"})]
+    if not headings:
+        return None
+    longest = max(range(len(slots)), key=lambda at: slots[at].weight)
+    return slots[max((at for at in headings if at <= longest), default=headings[0])]
+
+
+def _declared(slots: list[Block]) -> set[Block]:
+    """The slots of the articles or main parts that have a headline, or else most of the text."""
+    for role in (ARTICLE, MAIN):
+        headed = {slot.within(role) for slot in slots if slot.is_under({"h1"})} - {None}
+        inside = {slot for slot in slots if slot.within(role) in headed}
+        if inside:
+            return inside
+    for role in (ARTICLE, MAIN):
+        inside = {slot for slot in slots if slot.within(role)}
+        if _OVERWHELMING * sum(slot.weight for slot in inside) > sum(slot.weight for slot in slots):
+            return inside
+    return set()
+
+
+def _around_the_core(slots: list[Block], has_template: bool) -> Iterator[Block]:
+    """The slots in the part that holds the headline and the long texts, and likely ones beside it.
+
+    Beside it, a template has already taken the furniture away, unless a name hints at more.
+    """
+    headline, longest = _headline(slots), max(slots, key=lambda slot: slot.weight, default=None)
+    trusted = set(longest.path if longest else ())
+    anchors = [s for s in slots if s.weight >= _LONG_TEXT and not _doubted(s, trusted)]
+    levels = zip(*(anchor.path[:-1] for anchor in [*anchors, *[headline] * bool(headline)]))
+    path = [level[0] for level in takewhile(lambda level: len(set(level)) == 1, levels)]
+    with_body = {above for slot in slots if not slot.is_under(HEADINGS) for above in slot.path}
+    core = next((node for node in reversed(path) if node in with_body), None)
+    for slot in slots:
+        if core is None or core in slot.path or slot.within(ARTICLE):
+            yield slot
+        elif not _doubted(slot, trusted):
+            is_in_flow = slot.node.tag in PROSE and slot.path[-2] in path
+            if has_template or is_in_flow or not headline and slot.is_under(PROSE):
+                yield slot
+
+
+def _labels(blocks: list[Block], content: set[Node], template: Collection[Node]) -> list[Node]:
+    """Constant texts that structure the content: headings over it, and entries of its lists."""
+    own = [block for block in blocks if block.node in content]
+    if not own or not template:
+        return []
+    lists = {_list_of(block) for block in own} - {None}
+    around, first = {above for block in own for above in block.path}, blocks.index(own[0])
+    labels, is_over_content = [], False
+    for at, block in reversed(list(enumerate(blocks))):
+        is_constant = block.node in template and not _doubted(block, around)
+        if is_constant and block.is_under(HEADINGS):
+            if is_over_content and (at > first or block.within(ARTICLE) in around):
+                labels.append(block.node)
+        elif is_constant and block.node.tag in _ENTRIES and _list_of(block) in lists:
+            labels.append(block.node)
+            is_over_content = True
+        else:
+            is_over_content = block.node in content
+    return labels
 
 
-def _size(node: Node) -> int:
-    return sum(len(inner.text) for inner in node.walk())
+def _list_of(block: Block) -> Node | None:
+    return next((above for above in reversed(block.path) if above.tag in _LISTS), None)

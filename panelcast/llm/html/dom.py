@@ -5,6 +5,8 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
 
+from panelcast.llm.html.names import Doubt, doubt_of, words_of
+
 FURNITURE, HEADER, ARTICLE, MAIN = "furniture", "header", "article", "main"
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
@@ -24,14 +26,9 @@ _ENDED_BY = {
     "th": ("td", "th"),
     "tr": ("td", "th", "tr"),
 }
-# Elements, and words in a class, id or role, by which pages declare what is not their article.
-_FURNITURE_TAGS = frozenset("aside button dialog footer form menu nav select svg".split())
-_FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies copyright dialog footer masthead menu modal
-    nav navbar navigation newsletter notice pagination popup promo related replies share sidebar
-    social sponsor sponsored subscribe""".split()
-)
+# Elements by which pages declare what is not their article, and elements that hold source code.
+_FURNITURE_TAGS = frozenset("aside button dialog footer menu nav select svg".split())
+_CODE_TAGS = frozenset({"code", "pre"})
 
 _MARKUP = re.compile(
     r"""<(?:
@@ -42,7 +39,6 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
-_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _MAX_DEPTH = 100
 """Deeper elements become siblings of their parents, as in browsers. Their text stays."""
@@ -55,6 +51,7 @@ class Node:
     tag: str
     role: str = ""
     names: str = ""
+    doubt: Doubt = Doubt.NONE
     text: str = ""
     is_link: bool = False
     children: list["Node"] = field(default_factory=list)
@@ -84,7 +81,7 @@ class _TreeBuilder:
     def __init__(self):
         self._open = [Node("body")]
         self._run: list[str] = []
-        self._in_link = False
+        self._in_link = self._in_code = False
         self._link_chars = 0
         self._muted: list[str] = []
 
@@ -95,6 +92,7 @@ class _TreeBuilder:
                 self._link_chars += len(self._run[-1].strip())
 
     def start(self, tag: str, attributes: str) -> None:
+        self._in_code |= tag in _CODE_TAGS
         if tag in _BLOCKS:
             self._start_block(Node(tag, *_describe(tag, attributes)))
         elif tag == "br":
@@ -102,10 +100,11 @@ class _TreeBuilder:
         elif tag not in _VOID and tag not in ("html", "head", "body"):
             self._in_link |= tag == "a"
             is_empty = attributes.endswith("/")
-            if not is_empty and (tag in self._muted or _describe(tag, attributes)[0] == FURNITURE):
+            if not is_empty and (tag in self._muted or self._is_furniture(tag, attributes)):
                 self._muted.append(tag)
 
     def end(self, tag: str) -> None:
+        self._in_code &= tag not in _CODE_TAGS
         if tag not in _BLOCKS:
             self._in_link &= tag != "a"
             if tag in self._muted:
@@ -121,6 +120,11 @@ class _TreeBuilder:
         self._close_from(1)
         return self._open[0]
 
+    def _is_furniture(self, tag: str, attributes: str) -> bool:
+        """Of an inline element. In source code, a ``comment`` is the author's own."""
+        role, _, doubt = _describe(tag, attributes)
+        return role == FURNITURE or doubt >= Doubt.FURNITURE and not self._in_code
+
     def _start_block(self, node: Node) -> None:
         self._end_run()
         while self._open[-1].tag == "p" or self._open[-1].tag in _ENDED_BY.get(node.tag, ()):
@@ -143,21 +147,34 @@ class _TreeBuilder:
             if len(node.children) == 1 and not node.children[0].tag:
                 leaf = node.children.pop()
                 node.text, node.is_link = leaf.text, leaf.is_link
+            if node.doubt and _is_named_after_its_heading(node):
+                node.doubt = Doubt.HINTED
             self._muted, self._in_link = [], False
 
 
-def _describe(tag: str, attributes: str) -> tuple[str, str]:
-    """The role that an element declares, and the words of its class, id and role."""
-    words, is_hidden = [], False
+def _describe(tag: str, attributes: str) -> tuple[str, str, Doubt]:
+    """The role that an element declares, the words of its names, and what those suggest."""
+    names, is_hidden = [], False
     for name, value in _ATTRIBUTE.findall(attributes) if attributes else ():
         name = name.lower()
         if name in ("class", "id", "role"):
-            words += map(str.lower, _WORD.findall(value))
+            names += map(words_of, value.split())
         if name == "role" and value.strip("\"'") in (ARTICLE, MAIN):
             tag = value.strip("\"'")
         is_hidden |= name == "hidden" or name == "style" and bool(_HIDING_STYLE.search(value))
-    if is_hidden or tag in _FURNITURE_TAGS or not _FURNITURE_WORDS.isdisjoint(words):
-        return FURNITURE, " ".join(words)
-    if tag in (ARTICLE, MAIN):
-        return tag, " ".join(words)
-    return HEADER if tag == HEADER or HEADER in words else "", " ".join(words)
+    words = [word for name in names for word in name]
+    doubt = max([Doubt.FURNITURE if tag == "form" else Doubt.NONE, *map(doubt_of, names)])
+    if is_hidden or tag in _FURNITURE_TAGS:
+        role = FURNITURE
+    elif tag in (ARTICLE, MAIN):
+        role = tag
+    else:
+        role = HEADER if tag == HEADER or HEADER in words else ""
+    return role, " ".join(words), doubt
+
+
+def _is_named_after_its_heading(node: Node) -> bool:
+    """An id that is made from the heading names a topic, and not a kind of element."""
+    heading = node.children[0] if node.children else node
+    is_topic = node.doubt < Doubt.REMARK or node.names.count(" ") > 1
+    return is_topic and heading.tag in HEADINGS and " ".join(words_of(heading.text)) == node.names

@@ -8,20 +8,21 @@ import xxhash
 from panelcast.llm.html.content import PROSE
 from panelcast.llm.html.dom import Node
 
-BY_HOST, BY_TAGS, BY_NAMES = range(3)
+BY_HOST, BY_SLOT, BY_TAGS, BY_NAMES = range(4)
 
 _STORY_TAGS = PROSE | {"dd", "dt", "figcaption", "li"}
 
 
 def signatures(root: Node) -> list[int]:
-    """A page's layouts, from coarse to fine: any page, the same tags, the same tags and names.
+    """A page's layouts, from coarse to fine.
 
-    They hash the set of paths to its elements. Paragraphs, lists and other prose differ from
-    story to story, so they count only if they have names.
+    They are shared by any page; by pages with the same path to most of their text; by pages with
+    the same set of paths of tags; and by those where the names agree too. Paragraphs, lists and
+    other prose differ from story to story, so they count only if they have names.
     """
     named = set(_paths(root, ()))
     tagged = {tuple(tag for tag, _ in path) for path in named}
-    levels = enumerate([[], sorted(tagged), sorted(named)])
+    levels = enumerate([[], _largest_part(root)[1], sorted(tagged), sorted(named)])
     return [xxhash.xxh64_intdigest(ascii(level).encode()) >> 1 for level in levels]
 
 
@@ -34,6 +35,13 @@ def places(node: Node, above: int = 0) -> Iterator[int]:
         yield from places(child, path)
 
 
+def _largest_part(node: Node) -> tuple[int, list[str]]:
+    """The size of a tree's text, and the tags down through ever its largest part to the prose."""
+    parts = [_largest_part(child) for child in node.children]
+    tags = [] if node.tag in _STORY_TAGS else [node.tag, *max(parts, default=(0, []))[1]]
+    return len(node.text) * (not node.is_link) + sum(size for size, _ in parts), tags
+
+
 def _paths(node: Node, above: tuple) -> Iterator[tuple]:
     for child in node.children:
         path = (*above, (child.tag, child.names))

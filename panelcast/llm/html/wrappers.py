@@ -12,15 +12,15 @@ import zlib
 from collections.abc import Callable
 
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions.sql import column
 from panelcast.llm.addresses import host_of
-from panelcast.llm.frames import batched, broadcast_if_small, packed, unpacked, utf8
-from panelcast.llm.html.content import declared_regions, main_text, possible_content
+from panelcast.llm.frames import batched, broadcast_if_small, packed, unpacked
+from panelcast.llm.html.content import main_text, possible_content
 from panelcast.llm.html.dom import parse
-from panelcast.llm.html.layouts import BY_HOST, BY_NAMES, BY_TAGS, places, signatures
+from panelcast.llm.html.layouts import BY_HOST, BY_TAGS, places, signatures
 from panelcast.llm.html.matching import Shape, equal_texts, outline_of, pruned
 from panelcast.operators.joins import join_group_facts
 from panelcast.workspace import materialize, scratch_tables
@@ -28,6 +28,7 @@ from panelcast.workspace import materialize, scratch_tables
 _DIGEST = """struct<
     story: bigint, version: bigint, signatures: array<bigint>, places: array<bigint>, tree: binary
 >"""
+_MIN_SHARE = 0.5
 _CACHED_GROUPS = 1_000
 
 
@@ -36,9 +37,9 @@ def induce_wrappers(
     *,
     url_column: str = "url",
     html_column: str = "html",
-    min_share: float = 0.5,
+    min_share: float = _MIN_SHARE,
 ) -> DataFrame:
-    """One row per ``host`` with its ``wrapper``: as JSON, trees of constant nodes by layout.
+    """One row per ``host`` and ``layout`` with its ``wrapper``: as JSON, trees of constant nodes.
 
     A pivot's node is constant if more than ``min_share`` of the layout's other stories have its
     text in its place. Pages without any text take no part. Pages with the same main text are one
@@ -46,35 +47,8 @@ def induce_wrappers(
     copies do not turn an article into template. That also holds for a page that declares nothing
     where its layout is so rare on the host that it may consist of one story's versions.
     """
-    rows = pages.select(
-        host_of(column(url_column)).alias("host"), utf8(html_column).alias("html")
-    ).where("host IS NOT NULL")
-    digests = rows.select("host", batched(_digest, _DIGEST)("html").alias("digest"))
     with scratch_tables(pages.sparkSession) as save:
-        members = (
-            save(digests.select("host", "digest.*", F.xxhash64("digest.tree").alias("draw")))
-            .select("*", F.posexplode("signatures").alias("level", "signature"))
-            .withColumn("layout", F.xxhash64("host", "signature"))
-        )
-        layouts = materialize(
-            members.groupBy("layout", "host", "level", "signature")
-            .agg(
-                F.count("*").alias("n_pages"),
-                F.count_distinct("story").alias("n_stories"),
-                F.count_distinct("version").alias("n_versions"),
-            )
-            .where("n_versions > 1")
-        )
-        pivots = materialize(_pivots(members, layouts, min_share).join(layouts, "layout"))
-        tree = F.col("trees")[F.col("pivot")]
-        return materialize(
-            _constants(members, pivots, min_share)
-            .join(pivots, "layout")
-            .withColumn("template", batched(_template, "string")(tree, "nodes"))
-            .groupBy("host")
-            .agg(F.sort_array(F.collect_set(F.struct("signature", "template"))).alias("templates"))
-            .select("host", batched(_wrapper, "string")("templates").alias("wrapper"))
-        )
+        return _induce(save(_digests(_hosted(pages, url_column), html_column)), min_share)
 
 
 def extract_main_text(
@@ -84,26 +58,84 @@ def extract_main_text(
     url_column: str = "url",
     html_column: str = "html",
 ) -> DataFrame:
-    """Add or replace ``text``: the page's article, without its host's template or other furniture.
+    """Add or replace ``text``: the page's article, which is what varies from its templates.
 
-    The wrappers are induced from ``pages`` unless earlier ones are given. References are decoded,
-    white space within a block becomes one space, and blocks are joined by one space in page order.
+    The wrappers are induced from ``pages`` unless earlier ones are given, and a page gets only
+    those of its own four layouts. References are decoded, white space within a block becomes one
+    space, and blocks are joined by one space in page order. Slots are all kept, be they equally
+    large or not, and so is every block of a very long page.
 
-    A page in a layout of its own takes those templates of its host of which it holds most texts.
     Null html gives the empty text. A page with a null or hostless address, or alone on its host,
-    has no template and is judged by its own markup. Repeated rows each get their text, and an
-    empty table gives no rows.
+    has no template and is judged by its own markup. Repeated rows each get their text, other
+    columns stay, and an empty table gives no rows.
     """
-    if wrappers is None:
-        wrappers = induce_wrappers(pages, url_column=url_column, html_column=html_column)
-    rows = packed(pages, host=F.coalesce(host_of(column(url_column)), F.lit("")))
-    hosts = rows.groupBy("host").count().join(wrappers, "host", "left").fillna({"wrapper": "[]"})
-    html = F.col("row")[html_column].cast("string").cast("binary")
-    text = batched(_decoding(_templates, _extract), "string")("wrapper", html)
-    wrapped = join_group_facts(rows, hosts, ["host"], "count")
+    rows, html = _hosted(pages, url_column), _html(html_column)
+    signed = rows.withColumn("signatures", batched(_signatures, "array<bigint>")(_if_hosted(html)))
+    with scratch_tables(pages.sparkSession) as save:
+        seen = save(_digests(rows, html_column)) if wrappers is None else signed
+        wrappers = _induce(seen, _MIN_SHARE) if wrappers is None else wrappers
+        kinds = seen.groupBy("host", "signatures").count()
+        own_wrappers = (
+            kinds.select(_kind(), "count", F.explode_outer(_layouts()).alias("layout"))
+            .join(wrappers, "layout", "left")
+            .groupBy("kind", "count")
+            .agg(F.sort_array(F.collect_set("wrapper")).alias("wrappers"))
+        )
+        wrapped = join_group_facts(signed.select("row", _kind()), own_wrappers, ["kind"], "count")
+    text = batched(_decoding(_templates, _extract), "string")("wrappers", html)
     return unpacked(wrapped.withColumn("text", text), "text")
 
 
+def _hosted(pages: DataFrame, url_column: str) -> DataFrame:
+    return packed(pages, host=host_of(column(url_column)))
+
+
+def _html(html_column: str) -> Column:
+    return F.col("row")[html_column].cast("string").cast("binary")
+
+
+def _if_hosted(html: Column) -> Column:
+    return F.when(F.isnotnull("host"), html)
+
+
+def _layouts() -> Column:
+    return F.transform("signatures", lambda signature: F.xxhash64("host", signature))
+
+
+def _kind() -> Column:
+    """Equal for pages that have all their layouts in common."""
+    return F.xxhash64("host", "signatures").alias("kind")
+
+
+def _digests(rows: DataFrame, html_column: str) -> DataFrame:
+    digest = batched(_digest, _DIGEST)(_if_hosted(_html(html_column)))
+    digests = rows.select("host", digest.alias("digest"))
+    return digests.select("host", "digest.*", F.xxhash64("digest.tree").alias("draw"))
+
+
+def _induce(digests: DataFrame, min_share: float) -> DataFrame:
+    members = digests.select("*", F.posexplode(_layouts()).alias("level", "layout"))
+    layouts = materialize(
+        members.groupBy("layout", "host", "level")
+        .agg(
+            F.count("*").alias("n_pages"),
+            F.count_distinct("story").alias("n_stories"),
+            F.count_distinct("version").alias("n_versions"),
+        )
+        .where("n_versions > 1")
+    )
+    pivots = materialize(_pivots(members, layouts, min_share).join(layouts, "layout"))
+    tree = F.col("trees")[F.col("pivot")]
+    return materialize(
+        _constants(members, pivots, min_share)
+        .join(pivots, "layout")
+        .withColumn("template", batched(_template, "string")(tree, "nodes"))
+        .groupBy("host", "layout")
+        .agg(F.array_join(F.sort_array(F.collect_set("template")), ",").alias("wrapper"))
+        .withColumn("wrapper", F.concat(F.lit("["), "wrapper", F.lit("]")))
+    )
+
+
 def _pivots(members: DataFrame, layouts: DataFrame, min_share: float) -> DataFrame:
     """Per ``layout``, the ``trees`` of pages that together hold all of its frequent texts.
 
@@ -155,8 +187,8 @@ def _decoding(decode: Callable, function: Callable) -> Callable:
     """Decode a group's trees, the first argument, once per task and not once per page."""
     decoded = {}
 
-    def apply(trees: str | list[bytes], *page: object) -> object:
-        key = trees if isinstance(trees, str) else tuple(trees)
+    def apply(trees: list, *page: object) -> object:
+        key = tuple(trees)
         if key not in decoded:
             if len(decoded) == _CACHED_GROUPS:
                 decoded.clear()
@@ -166,21 +198,27 @@ def _decoding(decode: Callable, function: Callable) -> Callable:
     return apply
 
 
-def _digest(html: bytes) -> tuple | None:
-    """All that induction needs of a page, so that it is parsed once; null if it has no text.
+def _digest(html: bytes | None) -> tuple | None:
+    """All that induction needs of a page, so that it parses it once; null if it has no text.
 
     The tree is its outline, the size of each text that may be content, and whether it declares it.
     """
-    root = parse(html)
+    root = parse(html or b"")
     texts = [node for node in root.walk() if node.text]
     if not texts:
         return None
-    declared = {node for region in declared_regions(root) for node in region.walk() if node.text}
-    own = declared or set(possible_content(root))
-    tree = [outline_of(root), [len(node.text) * (node in own) for node in texts], bool(declared)]
+    slots, is_declared = possible_content(root)
+    own = {slot.node for slot in slots}
+    # What looks like content may prove constant, and a part with a suspect name the main slot.
+    rivals = [] if is_declared else [slot.node for slot in possible_content(root, own).blocks]
+    own.update(rivals)
+    tree = [outline_of(root), [len(node.text) * (node in own) for node in texts], is_declared]
     story, version = (
-        xxhash.xxh64_intdigest(text.encode()) >> 1
-        for text in (main_text(root), " ".join(node.text for node in texts if node in own))
+        xxhash.xxh64_intdigest(" ".join(parts).encode()) >> 1
+        for parts in (
+            [main_text(root), *(node.text for node in rivals)],
+            [node.text for node in texts if node in own],
+        )
     )
     packed_tree = zlib.compress(json.dumps(tree).encode(), 1)
     return story, version, signatures(root), sorted(set(places(root))), packed_tree
@@ -211,27 +249,17 @@ def _template(tree: bytes, nodes: list[int]) -> str:
     return json.dumps(pruned(_opened(tree)[0], set(nodes)))
 
 
-def _wrapper(templates: list[dict]) -> str:
-    """Each distinct template once, as a pair of its outline and its layouts' signatures."""
-    distinct = {}
-    for entry in templates:
-        outline = json.loads(entry["template"])
-        _, layouts = distinct.setdefault(Shape.of_outline(outline).identity, (outline, []))
-        layouts.append(entry["signature"])
-    return json.dumps(list(distinct.values()))
+def _signatures(html: bytes | None) -> list[int] | None:
+    root = parse(html or b"")
+    return signatures(root) if any(node.text for node in root.walk()) else None
 
 
-def _templates(wrapper: str) -> list[tuple[Shape, set[int]]]:
-    return [(Shape.of_outline(outline), set(layouts)) for outline, layouts in json.loads(wrapper)]
+def _templates(wrappers: list[str]) -> list[Shape]:
+    shapes = (Shape.of_outline(outline) for wrapper in wrappers for outline in json.loads(wrapper))
+    return list({shape.identity: shape for shape in shapes}.values())
 
 
-def _extract(templates: list[tuple[Shape, set[int]]], html: bytes | None) -> str:
+def _extract(templates: list[Shape], html: bytes | None) -> str:
     root = parse(html or b"")
-    page, own = Shape.of_page(root), signatures(root)
-    is_new = not any(own[BY_NAMES] in layouts for _, layouts in templates)
-    constants = set()
-    for shape, layouts in templates:
-        is_near = is_new and 2 * len(shape.texts & page.texts) > len(shape.texts)
-        if is_near or not layouts.isdisjoint(own):
-            constants.update(node for _, node in equal_texts(shape, page))
-    return main_text(root, constants)
+    page = Shape.of_page(root)
+    return main_text(root, {node for shape in templates for _, node in equal_texts(shape, page)})

@@ -36,6 +36,14 @@ PAGES = "page_id bigint, url string, html string"
         ('<main><h1>a</h1><p>b</p><ul><li><a href="/">more</a></ul></main><p>c', "a b"),
         ("<div>short</div><div><h1>a</h1><p>b</p></div><div><p>a long remark</p></div>", "a b"),
         ("<table><tr><td>a<td>b<tr><td>c</table>", "a b c"),
+        ('<article class="post tag-social-media"><h2>a</h2><p>b</p></article>', "a b"),
+        ('<article class="post sponsored"><h2>a</h2><p>b</p></article>', "a b"),
+        ('<pre><code>a <span class="hljs-comment"># b</span></code></pre>', "a # b"),
+        ('<div class="sidebar-left"><h1>a</h1><p>b</p><div class="sidebar">c</div></div>', "a b"),
+        ('<article><p>a<section id="ad-hoc-proofs"><h2>Ad hoc proofs</h2>', "a Ad hoc proofs"),
+        ('<article><p>a<div class="related-reading"><h3>See</h3><a href="/">more here</a>', "a"),
+        (f'<div><h1>a</h1><p>b</p></div><div class="comments"><p>{prose(0, 900)}</div>', "a b"),
+        ('<div class="ad">a</div><div class="cookie-notice">b</div><form>c</form>', ""),
         ("<div>" * 5_000 + "deep", "deep"),
     ],
     ids=lambda text: text[:30],
@@ -146,6 +154,58 @@ def test_two_versions_of_a_story_in_a_layout_of_their_own_keep_their_text(spark)
     assert texts_of(spark, markups) == [" ".join(lines) for lines in stories]
 
 
+# Pages by the parts of their story, and the blocks that are expected of them.
+ORDINARY_PAGES = {
+    "<div><h1>{0}</h1><p>{1}</p></div><div><p>{2}</p><p>{3}</p></div>": "{0} {1} {2} {3}",
+    "<main><div><h1>{0}</h1><p>{1}</p></div><div><p>{2}<p>{3}</div></main>": "{0} {1} {2} {3}",
+    '<p>{1}</p><div class="content has-sidebar"><h2>{0}</h2><p>{2}<p>{3}</div>': "{1} {0} {2} {3}",
+    '<div class="sidebar-wrapper"><p>{2}<p>{3}<div class="sidebar">{1}</div></div>': "{2} {3}",
+    "<form><div><h2>{0}</h2><p>{2}<p>{3}</div><div id=comments>{4}</div></form>": "{0} {2} {3}",
+    '<article><h1>{0}</h1><p>{2}<section id="related-work"><p>{3}</article>': "{0} {2} {3}",
+    "<header><h1>{0}</h1></header><div><p>{2}</div><div><p>{3}</div>": "{0} {2} {3}",
+    "<h1>{0}</h1><article><p>{2}</article><div class=ad-slot>{4}</div>": "{0} {2}",
+    "<article><h1>{0}</h1><h2>Ingredients</h2><ul><li>Salt<li>{1}</ul><h2>Method</h2><p>{2}"
+    "</article>": "{0} Ingredients Salt {1} Method {2}",
+}
+
+
+def parts_of(seed: int) -> list[str]:
+    """A headline, a byline, two equally long paragraphs and a longer remark."""
+    headline, byline, body, remark = (prose(seed * 1_000 + n, n) for n in (5, 3, 60, 300))
+    return [headline, byline, body, body[::-1], remark]
+
+
+@pytest.mark.parametrize("markup", ORDINARY_PAGES)
+def test_an_ordinary_page_keeps_its_whole_article_even_alone(markup):
+    text = main_text(parse(markup.format(*parts_of(0)).encode()))
+    assert text == ORDINARY_PAGES[markup].format(*parts_of(0))
+
+
+def test_slots_become_content_and_unmarked_constants_do_not(spark):
+    notice = f"<div><h3>About us</h3><p>{prose(1, 200)}</p></div>"
+    rows, expected = [], {}
+    for site, (markup, text) in enumerate(ORDINARY_PAGES.items()):
+        for key in range(100 * site, 100 * site + 20):
+            page = f"<h2>The Daily Example</h2>{markup.format(*parts_of(key))}{notice}"
+            rows.append((key, f"http://site{site}.example/{key}", page))
+            expected[key] = text.format(*parts_of(key))
+    found = extract_main_text(table(spark, rows, PAGES)).select("page_id", "text").collect()
+    assert dict(found) == expected
+
+
+def test_a_wrapper_does_not_grow_with_the_layouts_of_its_host(spark):
+    names = ["".join(pair) for pair in combinations("abcdefghijkl", 2)]
+    rows = [
+        (n, "http://site.example/", f"<div class=x{name}><p>All of {name}{paragraphs(story(n))}")
+        for n, name in enumerate(names * 4)
+    ]
+    pages = table(spark, rows, PAGES)
+    wrappers = induce_wrappers(pages)
+    assert [len(row.wrapper) < 120 for row in wrappers.collect()] == [True] * len(names)
+    found = extract_main_text(pages, wrappers).select("page_id", "text").collect()
+    assert dict(found) == {n: " ".join(story(n)) for n in range(len(rows))}
+
+
 def test_long_rows_of_siblings_are_aligned_in_full():
     lines = [f"line {n}" for n in range(3_000)]
     outline = Shape.of_outline(outline_of(parse(paragraphs(lines).encode())))
