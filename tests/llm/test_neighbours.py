@@ -1,10 +1,13 @@
+import math
 from collections import defaultdict
 
 import numpy as np
 import pytest
 
 from panelcast.llm import queries
-from panelcast.llm.neighbours import OneBitIndex, estimated_products
+from panelcast.llm.neighbours import OneBitIndex
+from panelcast.llm.neighbours import index as index_module
+from panelcast.llm.neighbours.codes import Quantizer
 from panelcast.queries.inputs import read_table
 from tests.llm.building import table
 
@@ -28,27 +31,50 @@ def recall(found, vectors: dict, k: int) -> float:
     return n_right / k / len(by_query)
 
 
+def unequal_vectors() -> np.ndarray:
+    rng = np.random.default_rng(0)
+    return (rng.normal(size=(3_000, 100)) + 0.5) * rng.lognormal(0, 0.5, size=(3_000, 1))
+
+
 def test_the_query_finds_most_true_neighbours(spark, larger_tables):
     rows = read_table(spark, larger_tables, "embeddings").select("vec_id", "embedding").collect()
     found = queries.nearest_neighbours(spark, larger_tables).collect()
     assert recall(found, dict(rows), 20) >= 0.97
 
 
-def test_vectors_of_unequal_norms_in_many_tiles(spark):
-    rng = np.random.default_rng(0)
-    matrix = (rng.normal(size=(3_000, 100)) + 0.5) * rng.lognormal(0, 0.5, size=(3_000, 1))
+def test_vectors_of_unequal_norms_in_many_cells_and_blocks(spark):
+    matrix = unequal_vectors()
     frame = table(spark, list(enumerate(matrix)), VECTORS)
-    index = OneBitIndex.build(frame)
-    found = index.search(frame.where("vec_id % 20 = 0"), 5, tile_values=128 * 140).collect()
+    index, asked = OneBitIndex.build(frame, cell_rows=300), frame.where("vec_id % 20 = 0")
+    found = index.search(asked, 5, block_rows=140).collect()
     assert recall(found, dict(enumerate(matrix)), 5) >= 0.97
+    exact = index.search(asked, 5, deviations=math.inf).collect()
+    assert recall(exact, dict(enumerate(matrix)), 5) == 1
 
-    codes, query = index.codes.toArrow().sort_by("id"), np.pad(rng.normal(size=100), (0, 28))
-    [estimates] = estimated_products(codes, query[None], index.centroid, index.rotation)
-    errors = (estimates - matrix @ query[:100]) / codes["spread"].to_numpy() / np.linalg.norm(query)
-    assert len(codes["code"][0].as_py()) == 16
+
+def test_estimates_from_packed_bits_are_unbiased_and_as_precise_as_they_claim():
+    matrix, query = unequal_vectors(), np.random.default_rng(1).normal(size=100)
+    quantizer = Quantizer.fit(matrix, n_cells=1, n_bits=128, seed=0)
+    codes = quantizer.encode(matrix, quantizer.cells(matrix))
+    [(estimates, standard_errors)] = quantizer.estimates(0, codes, query[None])
+    errors = (estimates - matrix @ query) / standard_errors
+    assert codes.signs[0].nbytes == 16
     assert abs(errors.mean()) < 0.15 and errors.std() == pytest.approx(1, abs=0.15)
 
 
+def test_distant_cells_are_not_visited_and_few_vectors_are_reranked(spark, monkeypatch):
+    rng, visits, reranked = np.random.default_rng(2), [], []
+    matrix = rng.normal(size=(29, 32))[np.arange(4_500) % 29] + rng.normal(0, 0.1, (4_500, 32))
+    matrix[3_000:] = matrix[0]
+    floors, rerank = index_module._floors, OneBitIndex._rerank
+    monkeypatch.setattr(index_module, "_floors", lambda *a: visits.append(a[0]) or floors(*a))
+    monkeypatch.setattr(OneBitIndex, "_rerank", lambda *a: reranked.append(a[1]) or rerank(*a))
+    frame = table(spark, list(enumerate(matrix)), VECTORS)
+    found = OneBitIndex.build(frame, cell_rows=20).search(frame.where("vec_id % 20 = 0"), 5)
+    assert recall(found.collect(), dict(enumerate(matrix)), 5) >= 0.97
+    assert visits[-1].count() < 225 * 20 and reranked[0].count() < 225 * 20
+
+
 def test_unusable_rows_take_no_part_and_ties_go_to_smaller_ids(spark):
     rows = [(0, [1.0, 2.0]), (1, None), (2, [0.0, 0.0]), (3, [1.0, None]), (4, [float("nan"), 1.0])]
     rows += [(5, [float("inf"), 1.0]), (6, []), (None, [9.0, 9.0]), (7, [-1.0])]
