@@ -1,22 +1,28 @@
 """Finding benchmark passages in documents with an Aho-Corasick automaton.
 
-A word is a run of digits, ASCII letters and non-ASCII characters, with A-Z in lower case. Texts
-are normalised to their words between single spaces, so a pattern that starts and ends with a space
-can only match whole words.
+A word is a run of digits, ASCII letters and non-ASCII characters, with A-Z in lower case. The
+automaton reads a short code for each word. It does not hold every window of every item, which
+would repeat each word as often as a window is long. Items are cut into *anchors* of half a window,
+so that every window holds a whole one. Where an anchor is found, the few windows around it are
+looked up by their hash.
 """
 
 import math
+import zlib
 from collections.abc import Sequence
 from fractions import Fraction
 from functools import partial
+from typing import NamedTuple
 
 import ahocorasick
 import numpy as np
+import pyarrow as pa
+import xxhash
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.functions.sql import column
+from panelcast.functions.sql import column, named
 from panelcast.llm.frames import batched, packed, unpacked, utf8
 from panelcast.workspace import materialize
 
@@ -24,10 +30,21 @@ _SPACE = ord(" ")
 _NORMAL_BYTES = bytes(
     byte if byte >= 0x80 or chr(byte).isalnum() else _SPACE for byte in range(256)
 ).lower()
+# A word's code is three characters, each from a range of its own, so codes can only match whole.
+_CODE_RANGES = np.array([0, 64, 128], np.uint8)
+_BYTES_PER_STATE = 45
 _FINDINGS = """struct<n_words: bigint, item_ids: array<string>,
     hit_spans: array<struct<start: bigint, end: bigint, first_word: bigint, n_words: bigint>>>"""
 
 
+class _Benchmark(NamedTuple):
+    """The automaton of the anchors, and the ``item_ids`` of the windows by their sorted hashes."""
+
+    automaton: ahocorasick.Automaton | None
+    hashes: np.ndarray
+    item_ids: pa.ListArray
+
+
 def find_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -37,7 +54,7 @@ def find_contamination(
     item_text_columns: Sequence[str] = ("text",),
     window: int = 13,
     min_share: Fraction = Fraction(1, 20),
-    automaton_bytes: int = 8 << 20,
+    automaton_bytes: int = 256 << 20,
 ) -> DataFrame:
     """Mark the words of each document that lie in a window of a benchmark item.
 
@@ -49,24 +66,24 @@ def find_contamination(
     their half-open code point offsets in the original text; and ``contaminated``, true when at
     least one word and ``min_share`` of all words are hit. Null texts have no words, every row is
     judged alone, and an item with a null id hits words but is not listed. An empty benchmark hits
-    nothing.
+    nothing, an empty table of documents gives no rows, and a very long text is scanned whole.
 
-    Documents are scanned once and never shuffled. The windows are measured before they are
-    broadcast: beyond ``automaton_bytes`` they are dealt to several automata with one scan each,
-    which gives the same result. An automaton needs about 40 bytes of memory per byte of windows.
+    Documents are scanned once and never shuffled. The memory that the benchmark needs, about 160
+    bytes a word, is measured before it is broadcast. Only beyond ``automaton_bytes`` is it dealt
+    to several automata with one scan each, which gives the same result.
     """
     if window < 1:
         raise ValueError("A window must have at least one word")
     patterns = materialize(_patterns(benchmark, item_id_column, item_text_columns, window))
-    n_bytes = patterns.agg(F.sum(F.length("pattern"))).first()[0] or 0
+    n_bytes = patterns.agg(F.sum("n_bytes")).first()[0] or 0
     n_parts = max(1, math.ceil(n_bytes / automaton_bytes))
 
     rows = packed(docs, found=F.lit(None).cast(_FINDINGS))
     text = F.col("row")[text_column].cast("string").cast("binary")
     for part in range(n_parts):
-        own = patterns.where(F.pmod(F.xxhash64("pattern"), n_parts) == part)
-        automaton = docs.sparkSession.sparkContext.broadcast(_automaton(own))
-        scan = batched(partial(_scan, automaton), _FINDINGS)
+        own = patterns.where(F.pmod(F.xxhash64("anchor"), n_parts) == part)
+        compiled = docs.sparkSession.sparkContext.broadcast(_compile(own))
+        scan = batched(partial(_scan, compiled, window), _FINDINGS)
         # Cutting the plan between scans keeps one automaton at a time in a worker's memory.
         rows = (materialize(rows) if part else rows).withColumn("found", scan(text, "found"))
 
@@ -82,38 +99,60 @@ def find_contamination(
 def _patterns(
     benchmark: DataFrame, id_column: str, text_columns: Sequence[str], window: int
 ) -> DataFrame:
-    """Each distinct normalised window with the ids of the items that hold it."""
-    windows = batched(partial(_windows, window), "array<binary>")
+    """Each ``anchor``, the ``windows`` that it stands for, and the memory that they will need."""
+    windows = batched(partial(_windows, window), "array<struct<anchor: binary, hash: bigint>>")
     texts = benchmark.select(
         column(id_column).cast("string").alias("item_id"),
         F.explode(F.array(*map(utf8, text_columns))).alias("text"),
     )
+    id_bytes = "aggregate(item_ids, 12L, (n, id) -> n + 4 + octet_length(id))"
+    gathered = named(
+        windows="collect_list(struct(hash, item_ids))",
+        n_bytes=f"{_BYTES_PER_STATE} * length(anchor) + sum({id_bytes})",
+    )
     return (
-        texts.select("item_id", F.explode(windows("text")).alias("pattern"))
-        .groupBy("pattern")
+        texts.select("item_id", F.inline(windows("text")))
+        .groupBy("anchor", "hash")
         .agg(F.collect_set("item_id").alias("item_ids"))
+        .groupBy("anchor")
+        .agg(*gathered)
     )
 
 
-def _windows(window: int, text: bytes) -> list[bytes]:
-    words = text.translate(_NORMAL_BYTES).split()
-    starts = range(max(len(words) - window, 0) + 1) if words else ()
-    return [_spaced(words[start : start + window]) for start in starts]
+def _windows(window: int, text: bytes) -> list[tuple[bytes, int]]:
+    """The first whole anchor in each window of a text, and the window's hash."""
+    words, stride = text.translate(_NORMAL_BYTES).split(), _anchor_words(window)
+    if len(words) <= window:
+        return [(_codes(words), _hash(words))] if words else []
+    anchors = [_codes(words[start : start + stride]) for start in range(0, len(words), stride)]
+    starts = range(len(words) - window + 1)
+    return [(anchors[-(-at // stride)], _hash(words[at : at + window])) for at in starts]
+
 
+def _anchor_words(window: int) -> int:
+    return (window + 1) // 2
 
-def _spaced(words: list[bytes]) -> bytes:
-    return b" " + b" ".join(words) + b" "
 
+def _codes(words: list[bytes]) -> bytes:
+    checksums = np.fromiter(map(zlib.crc32, words), "<u4", len(words))
+    return (checksums.view(np.uint8).reshape(-1, 4)[:, :3] & 63 | _CODE_RANGES).tobytes()
 
-def _automaton(patterns: DataFrame) -> ahocorasick.Automaton | None:
-    automaton = ahocorasick.Automaton()
-    for pattern, item_ids in patterns.collect():
-        automaton.add_word(pattern.decode("latin-1"), (pattern.count(b" ") - 1, tuple(item_ids)))
+
+def _hash(words: list[bytes]) -> int:
+    return xxhash.xxh64_intdigest(b" ".join(words)) - (1 << 63)
+
+
+def _compile(patterns: DataFrame) -> _Benchmark:
+    anchors, windows = patterns.select("anchor", "windows").toArrow().columns
+    automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
+    for anchor in anchors:
+        automaton.add_word(anchor.as_py().decode("latin-1"))
     automaton.make_automaton()
-    return automaton if len(automaton) else None
+    hashes, item_ids = windows.combine_chunks().flatten().sort(by="hash").flatten()
+    return _Benchmark(automaton if len(automaton) else None, hashes.to_numpy(), item_ids)
 
 
-def _scan(automaton: Broadcast, text: bytes | None, earlier: dict | None) -> tuple:
+def _scan(compiled: Broadcast, window: int, text: bytes | None, earlier: dict | None) -> tuple:
     """The findings in one text, together with those of earlier automata."""
     folded = (text or b"").translate(_NORMAL_BYTES)
     words = folded.split()
@@ -122,17 +161,30 @@ def _scan(automaton: Broadcast, text: bytes | None, earlier: dict | None) -> tup
         item_ids.update(earlier["item_ids"])
         for span in earlier["hit_spans"]:
             is_hit[span["first_word"] :][: span["n_words"]] = True
-    if automaton.value is not None:
-        normal = _spaced(words).decode("latin-1")
-        words_passed = position = 0
-        for last, (n_words, holders) in automaton.value.iter(normal):
-            words_passed += normal.count(" ", position, last)
-            position = last
-            is_hit[words_passed - n_words : words_passed] = True
-            item_ids.update(holders)
+    automaton, hashes, holders = compiled.value
+    if automaton is not None and (stretches := _around_anchors(automaton, words, window)):
+        own = np.array([_hash(words[start:end]) for start, end in stretches])
+        entries = (np.searchsorted(hashes, own, side) for side in ("left", "right"))
+        found = set()
+        for (start, end), first, after in zip(stretches, *entries):
+            is_hit[start:end] |= first < after
+            found.update(range(first, after))
+        item_ids.update(holders.take(np.fromiter(found, int)).flatten().unique().to_pylist())
     return len(words), sorted(item_ids), _spans(folded, is_hit) if is_hit.any() else []
 
 
+def _around_anchors(automaton: ahocorasick.Automaton, words: list[bytes], window: int) -> set:
+    """The stretches of words that may be windows: each anchor, and the windows over it."""
+    stretches, code_size = set(), len(_CODE_RANGES)
+    for last, length in automaton.iter(_codes(words).decode("latin-1")):
+        start, end = (last + 1 - length) // code_size, (last + 1) // code_size
+        stretches.add((start, end))
+        if end - start == _anchor_words(window):
+            starts = range(max(end - window, 0), min(start, len(words) - window) + 1)
+            stretches.update((at, at + window) for at in starts)
+    return stretches
+
+
 def _spans(folded: bytes, is_hit: np.ndarray) -> list[tuple]:
     """Map runs of hit words back to code points. Folding has kept every byte in its place."""
     data = np.frombuffer(folded, np.uint8)

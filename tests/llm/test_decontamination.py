@@ -3,7 +3,7 @@ import string
 
 import pytest
 
-from panelcast.llm import queries, queries_sql
+from panelcast.llm import decontamination, queries, queries_sql
 from panelcast.llm.decontamination import find_contamination
 from tests.comparing import assert_same_rows, run_sql
 from tests.llm.building import plan_of, prose, table
@@ -30,7 +30,7 @@ def brute_force(text: str | None, items: list[tuple]) -> tuple:
     return len(words), len(hit), sorted(map(str, found - {None})), is_contaminated
 
 
-@pytest.mark.parametrize("automaton_bytes", [1 << 20, 500])
+@pytest.mark.parametrize("automaton_bytes", [1 << 20, 1_500])
 def test_odd_rows_match_brute_force_with_one_automaton_or_several(spark, automaton_bytes):
     question = prose(1, 30)
     items = [(9, question), (10, question), (10, question), (2, "Café 42"), (3, "?!"), (4, None)]
@@ -71,6 +71,35 @@ def test_an_empty_benchmark_hits_nothing(spark):
     assert (row.n_words, row.n_hit, row.contaminated) == (2, 0, False)
 
 
+def test_no_documents_give_no_rows(spark):
+    assert find_contamination(table(spark, []), table(spark, [(1, "word")], ITEMS)).collect() == []
+
+
+def test_every_window_of_items_of_every_length_is_found_and_nothing_shorter(spark):
+    items = [(length, prose(length, length)) for length in (1, 6, 7, 8, 12, 13, 14, 19, 20, 21, 29)]
+    texts = [
+        " ".join(["before", *text.split()[start : start + size], "after"][size % 2 :])
+        for length, text in items
+        for start in range(length)
+        for size in (12, 13, 14)
+    ]
+    found = find_contamination(table(spark, list(enumerate(texts))), table(spark, items, ITEMS))
+    results = found.sort("doc_id").select("n_words", "n_hit", "item_ids", "contaminated").collect()
+    assert list(map(tuple, results)) == [brute_force(text, items) for text in texts]
+
+
+def test_a_benchmark_of_a_million_words_takes_one_scan(spark, monkeypatch):
+    word = "conv(pmod(xxhash64(id, n), 500000), 10, 36)"
+    text = f"array_join(transform(sequence(1, 100), n -> {word}), ' ') AS text"
+    benchmark = spark.range(10_000).selectExpr("id AS item_id", text)
+    compiled, compile_ = [], decontamination._compile
+    monkeypatch.setattr(decontamination, "_compile", lambda p: compiled.append(p) or compile_(p))
+    docs = benchmark.where("item_id % 1000 = 7").selectExpr("item_id", "left(text, 200) AS text")
+    found = find_contamination(docs, benchmark).collect()
+    assert len(compiled) == 1 and len(found) == 10
+    assert all(row.item_ids == [str(row.item_id)] and row.n_hit >= row.n_words - 1 for row in found)
+
+
 def test_the_query_matches_its_sql(spark, small_tables):
     expected = run_sql(queries_sql.BENCHMARK_OVERLAP, small_tables)
     assert any(expected["contaminated"].to_pylist())
