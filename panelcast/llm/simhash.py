@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.sql import column
 from panelcast.llm.components import component_roots
-from panelcast.llm.frames import batched, packed, row_digest, unpacked, utf8
+from panelcast.llm.frames import batched, broadcast_if_small, packed, row_digest, unpacked, utf8
 from panelcast.operators.joins import join_group_facts
 from panelcast.workspace import materialize, scratch_tables
 
@@ -46,7 +46,8 @@ def near_duplicate_classes(
     Fingerprints that differ in at most ``max_distance`` bits are linked. ``component_id`` is the
     smallest id that can be reached over links, and ``leads`` marks the document that has it.
     Texts without words are linked like any others. Null ids count as the largest, equal ids are
-    ordered by ``text_hash``, and repeated rows each get a row. An empty table gives no rows.
+    ordered by ``text_hash``, and repeated rows each get a row. A very long text is hashed whole,
+    other columns are ignored, and an empty table gives no rows.
 
     Equal fingerprints are merged before the search, so a large group of copies is one node.
     """
@@ -82,14 +83,19 @@ def drop_near_duplicates(
     """Keep exactly one row, with all its columns, of each class of :func:`near_duplicate_classes`.
 
     It is the class's leader. If several rows have the leader's id and text, their other columns
-    decide, so that reruns agree.
+    decide, so that reruns agree. Only such rows are ranked; the others are dropped by their keys.
     """
     classes = near_duplicate_classes(docs, id_column=id_column, text_column=text_column, **settings)
-    leaders = classes.where("leads").select(F.struct("id", "text_hash").alias("key"))
+    keys = classes.groupBy(F.struct("id", "text_hash").alias("key"), "leads").count()
+    exceptions = materialize(keys.where("NOT leads OR count > 1"))
     key = F.struct(column(id_column).alias("id"), F.xxhash64(utf8(text_column)).alias("text_hash"))
-    repeat_number = F.row_number().over(Window.partitionBy("key").orderBy(row_digest("row")))
-    kept = packed(docs, key=key).withColumn("repeat", repeat_number).where("repeat = 1")
-    return unpacked(kept.join(leaders.distinct(), "key"))
+    rows, repeated = packed(docs, key=key), exceptions.where("leads").select("key")
+    kept = rows.join(broadcast_if_small(exceptions.select("key")), "key", "left_anti")
+    if repeated.isEmpty():
+        return unpacked(kept)
+    number = F.row_number().over(Window.partitionBy("key").orderBy(row_digest("row")))
+    repeats = rows.join(broadcast_if_small(repeated), "key", "left_semi").withColumn("n", number)
+    return unpacked(kept.unionByName(repeats.where("n = 1").drop("n")))
 
 
 def close_pairs(fingerprints: DataFrame, max_distance: int, bucket_rows: int = 256) -> DataFrame:

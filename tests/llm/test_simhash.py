@@ -9,7 +9,7 @@ import xxhash
 from panelcast.llm import queries
 from panelcast.llm.components import component_roots
 from panelcast.llm.simhash import close_pairs, drop_near_duplicates, near_duplicate_classes
-from tests.llm.building import prose, table
+from tests.llm.building import plan_of, prose, table
 
 ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 ALL_BITS = (1 << 64) - 1
@@ -82,3 +82,13 @@ def test_exactly_one_row_of_each_class_stays(spark):
     kept = drop_near_duplicates(docs).collect()
     assert len(kept) == 3
     assert set(map(tuple, kept)) == {(2, first, "x"), (None, second, "z"), (7, None, None)}
+
+
+def test_copies_are_dropped_without_shuffling_any_text(spark):
+    kept = drop_near_duplicates(table(spark, [(key, prose(key % 3, 30)) for key in range(9)]))
+    assert not any(step in plan_of(kept) for step in ("Window", "hashpartitioning"))
+    assert sorted(row.doc_id for row in kept.collect()) == [0, 1, 2]
+
+
+def test_an_empty_table_has_no_classes(spark):
+    assert drop_near_duplicates(table(spark, [])).collect() == []
