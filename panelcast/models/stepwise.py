@@ -99,8 +99,6 @@ class StepwiseSearch(Family):
         stages = series.both_stages().drop("regressors")
         if self.season:
             tested = with_seasonal_differencing_order(stages, self.season, self.seasonal_test_lags)
-            # Otherwise the optimiser copies this test into every term of the next one.
-            tested = materialize(tested)
         else:
             tested = stages.withColumns(exprs(sd="0"))
         order = dict.fromkeys(_PARAMS, 0) | dict(zip(self._searched, self.start))

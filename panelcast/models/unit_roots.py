@@ -36,7 +36,7 @@ def with_differencing_order(stages: DataFrame, season: int | None = None) -> Dat
     levels = [f"_differenced_{d}" for d in range(MAX_DIFFERENCES + 1)]
     frame = stages
     for level in levels:
-        frame, values = frame.withColumn(level, F.expr(values)), difference(level)
+        frame, values = _with_once(frame, **{level: values}), difference(level)
     tests = ", ".join(
         f"""struct({d} AS d, _regressions[{d}].ratio AS statistic,
                    {_adf_critical_value(f"size({level}) - 1")} AS critical_value)"""
@@ -60,9 +60,9 @@ def with_seasonal_differencing_order(
     """
     n_rows = f"if(n_obs >= {3 * season}, n_obs - {season + 1 + max_lags}, 0)"
     frame = (
-        stages.withColumns(exprs(_cents=_CENTS, _n_rows=n_rows))
-        .withColumns(exprs(_plain=difference("_cents"), _seasonal=difference("_cents", season)))
-        .withColumns(exprs(_both=difference("_seasonal")))
+        stages.transform(_with_once, _cents=_CENTS, _n_rows=n_rows)
+        .transform(_with_once, _plain=difference("_cents"), _seasonal=difference("_cents", season))
+        .transform(_with_once, _both=difference("_seasonal"))
     )
     terms = [("_both", 0), ("_plain", season), ("_seasonal", 1)]
     tables = []
@@ -85,6 +85,11 @@ def with_seasonal_differencing_order(
     return tested.select(*stages.columns, *results)
 
 
+def _with_once(frame: DataFrame, **expressions: str) -> DataFrame:
+    """Add generated columns. Plain ones would be copied into every use, thousands of times."""
+    return frame.select("*", F.inline(F.array(F.struct(*named(**expressions)))))
+
+
 def _lagged(values: str, lag: str, length: str) -> str:
     """The ``length`` values that end ``lag`` places before the end."""
     return f"slice({values}, greatest(size({values}) - ({lag}) - {length} + 1, 1), {length})"

@@ -305,9 +305,13 @@ def test_one_entity_gets_the_forecasts_of_the_full_run(rows_of, tables):
         assert row.holdout_yhat + row.future_yhat == [yhat for _, yhat in steps]
 
 
-def test_weekly_families_average_their_members_and_beat_twice_the_naive_error(spark, few_entities):
-    series = eligible_series(few_entities, "week")
-    rows = estimation.weekly_all_families(spark, few_entities).collect()
+def test_weekly_families_average_their_members_and_beat_twice_the_naive_error(
+    spark, small_tables, tmp_path
+):
+    tables = write_few_entities(small_tables.removesuffix("sf0.001") + "sf0.01", tmp_path, 5)
+    series = eligible_series(tables, "week")
+    assert sum(len(y) >= 208 and y.min() > 0 for y, _ in series.values()) >= 5
+    rows = estimation.weekly_all_families(spark, tables).collect()
     assert len(rows) == 30 * len(series) and {row.status for row in rows} == {"ok"}
     for row in rows:
         y = series[row.series_id][0]
