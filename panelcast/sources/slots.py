@@ -77,15 +77,17 @@ class SlotStore:
         """For each value of ``keys``, the record of the latest run, among those with ``values``."""
         if unknown := set(values) - set(keys):
             raise ValueError(f"Records are chosen by {list(keys)}, not by {sorted(unknown)}")
-        runs = f"{self._records_path}/{self._folder_pattern(values)}/run=*"
+        folders = {f"{name}_folder": self._folder(values.get(name)) for name in self.filed_by}
+        runs = "/".join([self._records_path, *map("=".join, folders.items()), "run=*"])
         if (last := next(files.matches_descending(self.spark, runs), None)) is None:
             return self._any_commit().read(RECORDS).limit(0)
         is_one_folder = set(keys) == set(values) == set(self.filed_by)
         reader = self.spark.read.option("basePath", self._records_path)
-        records = reader.parquet(last if is_one_folder else runs)
-        records = records.drop(*(f"{name}_folder" for name in self.slot))
-        for name, value in values.items():
+        records = reader.parquet(last if is_one_folder else runs.split("*")[0].rsplit("/", 1)[0])
+        given = values | {name: folder for name, folder in folders.items() if folder != "*"}
+        for name, value in given.items():
             records = records.where(F.col(name) == value)
+        records = records.drop(*(f"{name}_folder" for name in self.slot))
         latest = F.max_by(F.struct(*records.columns), F.struct("run", *tie_breakers))
         return records.groupBy(*keys).agg(latest.alias("record")).select("record.*")
 
@@ -100,13 +102,11 @@ class SlotStore:
             raise FileNotFoundError(f"Nothing has been saved under {self.log.root}")
         return latest
 
-    def _folder_pattern(self, values: Mapping[str, str]) -> str:
-        def folder(name: str) -> str:
-            statement = f"SELECT {files.folder_name(':text')}"
-            return self.spark.sql(statement, {"text": values[name]}).first()[0]
-
-        levels = ((name, folder(name) if name in values else "*") for name in self.filed_by)
-        return "/".join(f"{name}_folder={pattern}" for name, pattern in levels)
+    def _folder(self, value: str | None) -> str:
+        """The folder of a slot column's value, or a pattern for any."""
+        if value is None:
+            return "*"
+        return self.spark.sql(f"SELECT {files.folder_name(':text')}", {"text": value}).first()[0]
 
     def _filed(
         self, tables: Mapping[str, DataFrame], records: DataFrame, folders: list[str]
