@@ -146,7 +146,7 @@ class GridSearch(Family):
     def refit(self, chosen: DataFrame, series: SeriesSet) -> DataFrame:
         """Add to leaderboard rows the ``future_yhat`` and the ``refit`` to the whole history.
 
-        The refit starts from the coefficients of the backtest.
+        The refit starts afresh, so it is the same as a fit of that candidate alone.
         """
         refit = named(refit=f"struct({', '.join(_ESTIMATES)})", future_yhat="forecast")
         tested = _tested(chosen, series)
@@ -161,10 +161,10 @@ class GridSearch(Family):
         if self.keep_all_fitted:
             stages = stages.where(F.col("stage") == REFIT)
         start = "struct(one.params AS params, one.tested.coefficients AS coefficients)"
+        is_known = f"stage = '{BACKTEST}' AND one.tested.coefficients IS NOT NULL"
         started = f"""transform(work, one -> named_struct(
             'params', one.params, 'tested', one.tested,
-            'starts', filter(array({start}), start -> start.coefficients IS NOT NULL),
-            'search', stage = '{REFIT}' OR one.tested.coefficients IS NULL))"""
+            'starts', filter(array({start}), start -> {is_known}), 'search', NOT ({is_known})))"""
         lists = stages.join(chosen.groupBy(keys).agg(*work), keys).withColumns(exprs(work=started))
         lists = spread(lists, self.model, series, 2 * series.count * self._n_members)
         fits, recovered = self.model.fit_lists(lists), []
