@@ -49,6 +49,7 @@ class ToxicityModel:
         A feature is the presence of an n-gram, times the log of how much likelier it is in
         toxic texts. N-grams are left out if their ratio could be chance, or is within a factor of
         ``min_ratio`` from even, as most are that merely reflect the length of toxic texts.
+        Of the rest, the ``max_features`` most significant are kept, and never fewer than 32.
         ``penalty`` is the precision of a normal prior on the coefficients. With only one label,
         or none, the model is the smoothed rate.
         """
