@@ -168,10 +168,14 @@ def _usable(vectors: DataFrame, id_column: str, vector_column: str) -> DataFrame
 
 
 def _floors(prospects: DataFrame, k: int) -> DataFrame:
-    """The k-th best lower bound of each query that has so many."""
-    place = F.row_number().over(Window.partitionBy(_QUERY_KEY).orderBy(F.desc("floor")))
-    lowers = prospects.select(*_QUERY_KEY, F.explode("lowers").alias("floor"))
-    return lowers.withColumn("place", place).where(F.col("place") == k).drop("place")
+    """The k-th best lower bound of each query, or null; each visit has reported at most k."""
+    floor = named(floor=f"get(sort_array(flatten(collect_list(lowers)), false), {k - 1:d})")
+    return prospects.groupBy(_QUERY_KEY).agg(*floor)
+
+
+def _slack(floor: float) -> float:
+    """The bound that made a floor must pass it again, even if it is rounded otherwise."""
+    return ROUNDING_MARGIN * abs(floor)
 
 
 def _encode(quantizer: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -219,7 +223,7 @@ def _examine(
     deviations: float,
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    """Per query and block, the vectors that may reach its floor, and the k best lower bounds."""
+    """Per query and block, the vectors that may reach its floor, and up to k bounds above it."""
     visits = (zip(batch["cell"], batch["queries"], batch["codes"]) for batch in batches)
     for cell, asked, block in chain.from_iterable(visits):
         asked, ids, found = asked.values, block.values.field("id").to_numpy(), []
@@ -234,7 +238,7 @@ def _examine(
             rows = np.flatnonzero(~(upper < floor) & ~((ids == own_id) & exclude_own))
             best = np.sort(lower[rows])[-k:]
             rows = rows[~(upper[rows] < best[0])] if len(best) == k else rows
-            found.append((ids[rows], upper[rows], best))
+            found.append((ids[rows], upper[rows], best[~(best < floor - _slack(floor))]))
         lists = zip(zip(*found), (pa.int64(), pa.float64(), pa.float64()))
         columns = [pa.array(values, pa.list_(kind)) for values, kind in lists]
         names = [*_QUERY_KEY, "ids", "uppers", "lowers"]
