@@ -6,8 +6,9 @@ page without a template is all slots, and there the article is taken to be the s
 holds the headline and all long texts.
 """
 
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Collection, Iterator
+from dataclasses import dataclass
 from itertools import takewhile
 from typing import NamedTuple
 
@@ -18,26 +19,30 @@ PROSE = HEADINGS | {"", "blockquote", "dl", "figure", "ol", "p", "pre", "ul"}
 
 _LISTS = frozenset({"dl", "ol", "ul", "table"})
 _ENTRIES = frozenset({"caption", "dd", "dt", "li", "th"})
+_LABELS = HEADINGS | _ENTRIES
 _LONG_TEXT, _SHORT_ARTICLE = 50, 200
 _OVERWHELMING = 4
 
 
-class Block(NamedTuple):
-    """A text node, with the elements from the root down to the node itself."""
+@dataclass(eq=False, slots=True)
+class Block:
+    """A text node and what lies around it.
+
+    Attributes:
+        weight: The length of its text, unless that is mostly a link.
+        path: The elements from the root down to the node itself.
+        within: For each role and each tag on that path, the outermost element that has it.
+        doubted: Those on the path whose names speak against them, the innermost first.
+    """
 
     node: Node
+    weight: int
     path: tuple[Node, ...]
+    within: dict[str, Node]
+    doubted: tuple[Node, ...]
 
-    @property
-    def weight(self) -> int:
-        return 0 if self.node.is_link else len(self.node.text)
-
-    def within(self, role: str) -> Node | None:
-        """The outermost element around it that has this role."""
-        return next((above for above in self.path if above.role == role), None)
-
-    def is_under(self, tags: Collection[str]) -> bool:
-        return any(above.tag in tags for above in self.path)
+    def is_under(self, tags: frozenset[str]) -> bool:
+        return not tags.isdisjoint(self.within)
 
 
 class Slots(NamedTuple):
@@ -46,11 +51,15 @@ class Slots(NamedTuple):
     blocks: list[Block]
     is_declared: bool
 
+    def without_template(self) -> list[Node]:
+        """The ones that are the main text if none of them is constant."""
+        return [block.node for block in _around_the_core(self.blocks, has_template=False)]
+
 
 def main_text(root: Node, template: Collection[Node] = ()) -> str:
     """The text of the article's blocks in page order, given the page's constant text nodes."""
-    blocks = list(_blocks(root, ()))
-    slots = _open_slots(root, [block for block in blocks if block.node not in template]).blocks
+    blocks = _blocks(root)
+    slots = _open_slots([block for block in blocks if block.node not in template]).blocks
     content = {block.node for block in _around_the_core(slots, has_template=bool(template))}
     content.update(_labels(blocks, content, template))
     return " ".join(block.node.text for block in blocks if block.node in content)
@@ -58,65 +67,74 @@ def main_text(root: Node, template: Collection[Node] = ()) -> str:
 
 def possible_content(root: Node, template: Collection[Node] = ()) -> Slots:
     """What the main text would be chosen from, if these were the page's constant text nodes."""
-    return _open_slots(root, [block for block in _blocks(root, ()) if block.node not in template])
+    return _open_slots([block for block in _blocks(root) if block.node not in template])
 
 
-def _blocks(node: Node, above: tuple[Node, ...]) -> Iterator[Block]:
+def _blocks(root: Node) -> list[Block]:
     """All texts outside declared furniture, unless that was left open and holds the article."""
-    if node.role != FURNITURE or any(map(_is_declared_main, node.walk())):
+    blocks, pending = [], [(root, (), {}, ())]
+    while pending:
+        node, path, within, doubted = pending.pop()
+        if node.role == FURNITURE and not any(map(_is_declared_main, node.walk())):
+            continue
+        path, within = (*path, node), {node.tag: node, node.role: node, **within}
+        doubted = (node, *doubted) if node.doubt else doubted
         if node.text:
-            yield Block(node, (*above, node))
-        for child in node.children:
-            yield from _blocks(child, (*above, node))
+            blocks.append(Block(node, len(node.text) * (not node.is_link), path, within, doubted))
+        pending += [(child, path, within, doubted) for child in reversed(node.children)]
+    return blocks
 
 
 def _is_declared_main(node: Node) -> bool:
     return node.role == MAIN or node.role == ARTICLE and any(n.tag == "h1" for n in node.walk())
 
 
-def _open_slots(root: Node, slots: list[Block]) -> Slots:
-    trusted = _around_the_main_slot(root, slots)
+def _open_slots(slots: list[Block]) -> Slots:
+    trusted = _around_the_main_slot(slots)
     slots = [slot for slot in slots if not _doubted(slot, trusted, Doubt.FURNITURE)]
     headline, declared = _headline(slots), _declared(slots)
     if declared:
-        has_own = any(slot.is_under({"h1"}) for slot in declared)
+        has_own = any("h1" in slot.within for slot in declared)
         slots = [slot for slot in slots if slot in declared or slot is headline and not has_own]
-    headed = headline.within(HEADER) if headline else None
-    is_prose = Counter()
+    headed = headline.within.get(HEADER) if headline else None
+    is_prose = defaultdict(int)
     for slot in slots:
         is_prose[_doubted(slot, trusted)] += 2 * slot.weight - len(slot.node.text)
 
     def is_open(slot: Block) -> bool:
         if (hinted := _doubted(slot, trusted)) and is_prose[hinted] <= 0:
             return False
-        if slot.within(ARTICLE):
+        if slot.within.get(ARTICLE):
             return True
         is_menu_entry = slot.node.is_link and slot.node.tag not in ("h1", "p")
-        return not is_menu_entry and (slot in declared or slot.within(HEADER) in (None, headed))
+        return not is_menu_entry and (slot in declared or slot.within.get(HEADER) in (None, headed))
 
     return Slots(list(filter(is_open, slots)), bool(declared))
 
 
 def _doubted(slot: Block, trusted: Collection[Node], least: Doubt = Doubt.HINTED) -> Node | None:
     """The innermost element around a slot whose names speak against it."""
-    return next((n for n in reversed(slot.path) if n.doubt >= least and n not in trusted), None)
+    for node in slot.doubted:
+        if node.doubt >= least and node not in trusted:
+            return node
+    return None
 
 
-def _around_the_main_slot(root: Node, slots: list[Block]) -> set[Node]:
+def _around_the_main_slot(slots: list[Block]) -> set[Node]:
     """The elements whose names do not count: those around the declared or the largest slot."""
-    declared = [node for node in root.walk() if node.role in (ARTICLE, MAIN)]
+    mains = [slot for slot in slots if MAIN in slot.within]
+    articles = [slot for slot in slots if ARTICLE in slot.within and "h1" in slot.within]
     trusted = set()
-    for role in (MAIN, ARTICLE):
-        first = next((n for n in declared if n.role == role and _is_declared_main(n)), None)
-        path = next((slot.path for slot in slots if first in slot.path), ())
-        trusted.update(path[: path.index(first) + 1] if path else ())
+    for role, inside in ((MAIN, mains), (ARTICLE, articles)):
+        for first in inside[:1]:
+            trusted.update(first.path[: first.path.index(first.within[role]) + 1])
 
-    weights, paths, headed = Counter(), {}, set()
+    weights, paths, headed = defaultdict(int), {}, set()
     for slot in slots:
         weights[owner := _doubted(slot, trusted)] += slot.weight
         if owner:
             paths[owner] = slot.path[: slot.path.index(owner)]
-            headed.update([owner] * slot.is_under({"h1"}))
+            headed.update([owner] * ("h1" in slot.within))
 
     def may_be_main(owner: Node) -> bool:
         if any(above.doubt == Doubt.REMARK and above not in trusted for above in paths[owner]):
@@ -124,7 +142,7 @@ def _around_the_main_slot(root: Node, slots: list[Block]) -> set[Node]:
         if owner in headed or owner.doubt == Doubt.HINTED:
             return weights[owner] > max(weights[None], 0 if owner in headed else _LONG_TEXT)
         if owner.doubt == Doubt.REMARK:
-            return owner in declared and not weights[None]
+            return owner.role == ARTICLE and not weights[None]
         return weights[owner] > max(_OVERWHELMING * weights[None], _SHORT_ARTICLE)
 
     if main := max(filter(may_be_main, paths), key=weights.get, default=None):
@@ -134,7 +152,7 @@ def _around_the_main_slot(root: Node, slots: list[Block]) -> set[Node]:
 
 def _headline(slots: list[Block]) -> Block | None:
     """The last top heading before the longest text, or else the first; a logo's link is none."""
-    headings = [at for at, slot in enumerate(slots) if slot.weight and slot.is_under({"h1"})]
+    headings = [at for at, slot in enumerate(slots) if slot.weight and "h1" in slot.within]
     if not headings:
         return None
     longest = max(range(len(slots)), key=lambda at: slots[at].weight)
@@ -144,12 +162,12 @@ def _headline(slots: list[Block]) -> Block | None:
 def _declared(slots: list[Block]) -> set[Block]:
     """The slots of the articles or main parts that have a headline, or else most of the text."""
     for role in (ARTICLE, MAIN):
-        headed = {slot.within(role) for slot in slots if slot.is_under({"h1"})} - {None}
-        inside = {slot for slot in slots if slot.within(role) in headed}
+        headed = {slot.within.get(role) for slot in slots if "h1" in slot.within} - {None}
+        inside = {slot for slot in slots if slot.within.get(role) in headed}
         if inside:
             return inside
     for role in (ARTICLE, MAIN):
-        inside = {slot for slot in slots if slot.within(role)}
+        inside = {slot for slot in slots if slot.within.get(role)}
         if _OVERWHELMING * sum(slot.weight for slot in inside) > sum(slot.weight for slot in slots):
             return inside
     return set()
@@ -160,6 +178,9 @@ def _around_the_core(slots: list[Block], has_template: bool) -> Iterator[Block]:
 
     Beside it, a template has already taken the furniture away, unless a name hints at more.
     """
+    if all(ARTICLE in slot.within for slot in slots):
+        yield from slots
+        return
     headline, longest = _headline(slots), max(slots, key=lambda slot: slot.weight, default=None)
     trusted = set(longest.path if longest else ())
     anchors = [s for s in slots if s.weight >= _LONG_TEXT and not _doubted(s, trusted)]
@@ -168,7 +189,7 @@ def _around_the_core(slots: list[Block], has_template: bool) -> Iterator[Block]:
     with_body = {above for slot in slots if not slot.is_under(HEADINGS) for above in slot.path}
     core = next((node for node in reversed(path) if node in with_body), None)
     for slot in slots:
-        if core is None or core in slot.path or slot.within(ARTICLE):
+        if core is None or core in slot.path or slot.within.get(ARTICLE):
             yield slot
         elif not _doubted(slot, trusted):
             is_in_flow = slot.node.tag in PROSE and slot.path[-2] in path
@@ -179,7 +200,7 @@ def _around_the_core(slots: list[Block], has_template: bool) -> Iterator[Block]:
 def _labels(blocks: list[Block], content: set[Node], template: Collection[Node]) -> list[Node]:
     """Constant texts that structure the content: headings over it, and entries of its lists."""
     own = [block for block in blocks if block.node in content]
-    if not own or not template:
+    if not own or not any(b.node in template and b.is_under(_LABELS) for b in blocks):
         return []
     lists = {_list_of(block) for block in own} - {None}
     around, first = {above for block in own for above in block.path}, blocks.index(own[0])
@@ -187,7 +208,7 @@ def _labels(blocks: list[Block], content: set[Node], template: Collection[Node])
     for at, block in reversed(list(enumerate(blocks))):
         is_constant = block.node in template and not _doubted(block, around)
         if is_constant and block.is_under(HEADINGS):
-            if is_over_content and (at > first or block.within(ARTICLE) in around):
+            if is_over_content and (at > first or block.within.get(ARTICLE) in around):
                 labels.append(block.node)
         elif is_constant and block.node.tag in _ENTRIES and _list_of(block) in lists:
             labels.append(block.node)

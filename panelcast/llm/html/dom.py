@@ -39,6 +39,7 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+_TELLING_ATTRIBUTE = re.compile("class|hidden|id|role|style", re.IGNORECASE)
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _MAX_DEPTH = 100
 """Deeper elements become siblings of their parents, as in browsers. Their text stays."""
@@ -57,9 +58,10 @@ class Node:
     children: list["Node"] = field(default_factory=list)
 
     def walk(self) -> Iterator["Node"]:
-        yield self
-        for child in self.children:
-            yield from child.walk()
+        pending = [self]
+        while pending:
+            yield (node := pending.pop())
+            pending += node.children[::-1]
 
 
 def parse(html: bytes) -> Node:
@@ -154,8 +156,10 @@ class _TreeBuilder:
 
 def _describe(tag: str, attributes: str) -> tuple[str, str, Doubt]:
     """The role that an element declares, the words of its names, and what those suggest."""
+    if not _TELLING_ATTRIBUTE.search(attributes):
+        return _role(tag, []), "", Doubt.FURNITURE if tag == "form" else Doubt.NONE
     names, is_hidden = [], False
-    for name, value in _ATTRIBUTE.findall(attributes) if attributes else ():
+    for name, value in _ATTRIBUTE.findall(attributes):
         name = name.lower()
         if name in ("class", "id", "role"):
             names += map(words_of, value.split())
@@ -164,13 +168,15 @@ def _describe(tag: str, attributes: str) -> tuple[str, str, Doubt]:
         is_hidden |= name == "hidden" or name == "style" and bool(_HIDING_STYLE.search(value))
     words = [word for name in names for word in name]
     doubt = max([Doubt.FURNITURE if tag == "form" else Doubt.NONE, *map(doubt_of, names)])
-    if is_hidden or tag in _FURNITURE_TAGS:
-        role = FURNITURE
-    elif tag in (ARTICLE, MAIN):
-        role = tag
-    else:
-        role = HEADER if tag == HEADER or HEADER in words else ""
-    return role, " ".join(words), doubt
+    return FURNITURE if is_hidden else _role(tag, words), " ".join(words), doubt
+
+
+def _role(tag: str, words: list[str]) -> str:
+    if tag in _FURNITURE_TAGS:
+        return FURNITURE
+    if tag in (ARTICLE, MAIN):
+        return tag
+    return HEADER if tag == HEADER or HEADER in words else ""
 
 
 def _is_named_after_its_heading(node: Node) -> bool:

@@ -207,18 +207,15 @@ def _digest(html: bytes | None) -> tuple | None:
     texts = [node for node in root.walk() if node.text]
     if not texts:
         return None
-    slots, is_declared = possible_content(root)
-    own = {slot.node for slot in slots}
+    slots = possible_content(root)
+    own, is_declared = {slot.node for slot in slots.blocks}, slots.is_declared
     # What looks like content may prove constant, and a part with a suspect name the main slot.
     rivals = [] if is_declared else [slot.node for slot in possible_content(root, own).blocks]
     own.update(rivals)
     tree = [outline_of(root), [len(node.text) * (node in own) for node in texts], is_declared]
     story, version = (
-        xxhash.xxh64_intdigest(" ".join(parts).encode()) >> 1
-        for parts in (
-            [main_text(root), *(node.text for node in rivals)],
-            [node.text for node in texts if node in own],
-        )
+        xxhash.xxh64_intdigest(" ".join(node.text for node in nodes).encode()) >> 1
+        for nodes in (slots.without_template() + rivals, filter(own.__contains__, texts))
     )
     packed_tree = zlib.compress(json.dumps(tree).encode(), 1)
     return story, version, signatures(root), sorted(set(places(root))), packed_tree
