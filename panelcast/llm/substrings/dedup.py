@@ -11,18 +11,18 @@
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from panelcast.functions.sql import column
 from panelcast.llm.frames import utf8
-from panelcast.llm.substrings import parcels
+from panelcast.llm.substrings import parcels, pieces
 from panelcast.llm.substrings.difference_cover import first_holders
-from panelcast.llm.substrings.parcels import SELF, Parcel, Received, Route, groups, seal, unseal
+from panelcast.llm.substrings.parcels import Parcel, addressed, as_rows, entries, groups
 from panelcast.llm.substrings.segments import (
     MAX_WINDOWS,
     Block,
@@ -31,10 +31,16 @@ from panelcast.llm.substrings.segments import (
     covered,
     members,
     representatives,
+    row_width,
 )
 from panelcast.workspace import full_width
 
-_RESULT = "id bigint, n_bytes bigint, removed array<struct<start:bigint,end:bigint>>, kept binary"
+_CUT_PIECES = (
+    "id bigint, n_bytes bigint, digest binary, offset int, "
+    "removed array<struct<start:bigint,end:bigint>>, kept binary"
+)
+_LEDGER = -1
+"""The sender of the rows in which a block notes where each of its segments occurs."""
 _SINGLE, _SHARED, _HOT = range(3)
 _SEGMENTS_PER_STEP = 1 << 19
 _LANES = 64
@@ -49,7 +55,7 @@ def remove_repeated_substrings(
     length: int = 50,
     block_bytes: int = 8 << 20,
     hot_count: int = 50_000,
-    max_direct: int = 8_192,
+    max_tasks: int = 100_000,
 ) -> DataFrame:
     """Remove every byte covered by a ``length``-byte string of a document with a smaller id.
 
@@ -62,30 +68,39 @@ def remove_repeated_substrings(
     other, and a null id counts as the largest. Other columns are ignored, and an empty table gives
     no rows.
 
-    A task holds one block of about ``block_bytes``, or one shard of as many. Identical segments
-    leave a block once. The windows of an anchor with over ``hot_count`` occurrences are dealt by
-    their whole content, so neither copies nor a common phrase pile up in one shard. Beyond
-    ``max_direct`` blocks, they reach the shards through relays, which gives the same result.
+    A task holds one block of about ``block_bytes``, or one shard of as many, so the tasks multiply
+    with the corpus. Past ``max_tasks``, each takes several in turn. A text above a quarter of a
+    block is dealt out in overlapping pieces, with the same result as if it were whole. Identical
+    segments leave a block once. The windows of an anchor with over ``hot_count`` occurrences are
+    dealt by their whole content, so neither copies nor a common phrase pile up in one shard.
     """
     if length < 1:
         raise ValueError("The length must be at least one byte")
     texts = docs.select(column(id_column).cast("long").alias("id"), utf8(text_column).alias("text"))
-    n_bytes = texts.agg(F.sum(F.length("text") + 8)).first()[0] or 0
-    n_tasks = full_width(docs.sparkSession)
-    n_groups = max(n_tasks, math.ceil(n_bytes / block_bytes))
-    passes = _Passes(length, n_groups, hot_count, Route.among(n_groups, max_direct))
-    by_receiver = partial(passes.route.deliver, n_tasks=n_tasks)
+    n_bytes, longest = texts.agg(F.sum(F.length("text") + 8), F.max(F.length("text"))).first()
+    n_groups = max(full_width(docs.sparkSession), math.ceil((n_bytes or 0) / block_bytes))
+    piece_bytes = max(block_bytes // 4, length)
+    passes = _Passes(length, n_groups, hot_count, piece_bytes)
+
+    def grouped(rows: DataFrame, number: str = "receiver") -> GroupedData:
+        return rows.repartitionById(min(n_groups, max_tasks), number).groupBy(number)
 
     def with_blocks(rows: DataFrame, step: Callable, schema: str) -> DataFrame:
-        return blocks.cogroup(by_receiver(rows)).applyInArrow(lambda a, b: step(a, b), schema)
+        return blocks.cogroup(grouped(rows)).applyInArrow(lambda a, b: step(a, b), schema)
 
-    place = F.pmod(F.xxhash64("id", "text"), n_groups).cast("int")
-    blocks = texts.withColumn("block", place).repartition(n_tasks, "block").groupBy("block")
+    place = F.pmod(F.xxhash64("id", "offset", "text"), n_groups).cast("int")
+    placed = pieces.split(texts, piece_bytes, length - 1).withColumn("block", place)
+    blocks = grouped(placed, "block")
     anchors = blocks.applyInArrow(lambda rows: passes.announce(rows), parcels.SCHEMA)
-    kinds = by_receiver(anchors).applyInArrow(lambda rows: passes.count(rows), parcels.SCHEMA)
+    kinds = grouped(anchors).applyInArrow(lambda rows: passes.count(rows), parcels.SCHEMA)
     segments = with_blocks(kinds, passes.send, parcels.SCHEMA)
-    repeats = by_receiver(segments).applyInArrow(lambda rows: passes.sort(rows), parcels.SCHEMA)
-    return with_blocks(repeats, passes.cut, _RESULT)
+    repeats = grouped(segments).applyInArrow(lambda rows: passes.sort(rows), parcels.SCHEMA)
+    cut = with_blocks(repeats, passes.cut, _CUT_PIECES)
+    is_whole = F.col("digest").isNull()
+    whole = cut.where(is_whole).drop("digest", "offset")
+    if (longest or 0) <= piece_bytes:
+        return whole
+    return whole.unionByName(pieces.rejoined(cut.where(~is_whole)))
 
 
 @dataclass(frozen=True)
@@ -95,55 +110,55 @@ class _Passes:
     length: int
     n_groups: int
     hot_count: int
-    route: Route
+    piece_bytes: int
 
     def announce(self, docs: pa.Table) -> pa.Table:
         anchors = Block(docs, self.length).segments().anchor
         tokens, counts = np.unique(self._tokens(anchors), return_counts=True)
         tags, counts = tokens.astype(np.uint32), counts.astype(np.uint32)
-        return seal(self.route.addressed(tokens >> 32, docs["block"][0].as_py(), tags, counts))
+        return as_rows(addressed(tokens >> 32, docs["block"][0].as_py(), tags, counts))
 
     def count(self, rows: pa.Table) -> pa.Table:
-        blocks, tags, counts = self.route.entries(unseal(rows))
+        blocks, tags, counts = entries(rows, np.uint32, np.uint32)
         anchor = np.unique(tags, return_inverse=True)[1]
         total = np.bincount(anchor, counts)
         kinds = np.select([total == 1, total <= self.hot_count], [_SINGLE, _SHARED], _HOT)
         shard = rows["receiver"][0].as_py()
-        return seal(self.route.addressed(blocks, shard, kinds.astype(np.uint8)[anchor]))
+        return as_rows(addressed(blocks, shard, kinds.astype(np.uint8)[anchor]))
 
     def send(self, docs: pa.Table, rows: pa.Table) -> pa.Table:
-        return seal(self._segment_parcels(docs, rows) if len(rows) else ())
+        return as_rows(self._segment_parcels(docs, rows) if len(rows) else ())
 
     def sort(self, rows: pa.Table) -> pa.Table:
-        shard, received = rows["receiver"][0].as_py(), unseal(rows)
-        answers = [(shard, SELF, arrays) for sender, arrays in received if sender == SELF]
-        if len(received) > len(answers):
-            entries = self.route.entries(received[len(answers) :])
-            blocks, numbers, lanes, contents, counts, holders = entries
-            masks = np.zeros(len(blocks), np.uint32)
-            for _, lane in groups(lanes):
-                masks[lane] = self._repeat_masks(contents[lane], counts[lane], holders[lane])
-            hit = masks != 0
-            answers += self.route.addressed(blocks[hit], shard, numbers[hit], masks[hit])
-        return seal(answers)
+        ledger, received = _ledger_and_rest(rows)
+        content = (np.uint8, row_width(self.length))
+        blocks, numbers, lanes, contents, counts, holders = entries(
+            received, np.uint32, np.uint8, content, np.uint8, np.int64
+        )
+        masks = np.zeros(len(blocks), np.uint32)
+        for _, lane in groups(lanes):
+            masks[lane] = self._repeat_masks(contents[lane], counts[lane], holders[lane])
+        shard, hit = rows["receiver"][0].as_py(), masks != 0
+        answers = as_rows(addressed(blocks[hit], shard, numbers[hit], masks[hit]))
+        return pa.concat_tables([ledger.cast(answers.schema), answers])
 
     def cut(self, docs: pa.Table, rows: pa.Table) -> pa.Table:
         block = Block(docs, self.length)
-        is_repeat = _repeated_windows(len(block.text), unseal(rows), self.route)
-        removed, kept = [], []
-        for first, last in zip(block.bounds.tolist(), block.bounds[1:].tolist()):
-            text, edges = block.text[first:last], self._span_edges(is_repeat[first:last])
-            removed.append(list(zip(edges[::2], edges[1::2])))
-            gaps = zip([0, *edges[1::2]], [*edges[::2], len(text)])
+        is_repeat = _repeated_windows(len(block.text), rows)
+        removed, kept, bounds = [], [], block.bounds.tolist()
+        for first, last, offset in zip(bounds, bounds[1:], block.docs["offset"].to_pylist()):
+            text, low = block.text[first:last], min(offset, self.length - 1)
+            high, shift = low + self.piece_bytes, offset - low
+            edges = self._span_edges(is_repeat[first:last], low, high)
+            spans = zip(edges[::2], edges[1::2])
+            removed.append([(start + shift, end + shift) for start, end in spans if start < end])
+            gaps = zip([low, *edges[1::2]], [*edges[::2], high])
             kept.append(b"".join(text[start:end] for start, end in gaps))
         span = pa.struct({"start": pa.int64(), "end": pa.int64()})
-        return pa.table(
-            {
-                "id": block.docs["id"],
-                "n_bytes": np.diff(block.bounds),
-                "removed": pa.array(removed, pa.list_(span)),
-                "kept": pa.array(kept, pa.binary()),
-            }
+        return (
+            block.docs.select(["id", "n_bytes", "digest", "offset"])
+            .append_column("removed", pa.array(removed, pa.list_(span)))
+            .append_column("kept", pa.array(kept, pa.binary()))
         )
 
     def _shards(self, hashes: np.ndarray) -> np.ndarray:
@@ -158,7 +173,7 @@ class _Passes:
         own, block = docs["block"][0].as_py(), Block(docs, self.length)
         segments = block.segments()
         announced = np.unique(self._tokens(segments.anchor), return_inverse=True)[1]
-        kinds = self.route.entries(unseal(rows))[1][announced]
+        kinds = entries(rows, np.uint8)[1][announced]
         n_sent = 0
         for step, is_hot in _steps(segments, kinds):
             contents, holders = block.contents(step), block.holders(step)
@@ -166,9 +181,9 @@ class _Passes:
             chosen = representatives(contents, counts, holders)
             sent, number = np.unique(chosen, return_inverse=True)
             is_copy = holders > holders[chosen]
-            yield own, SELF, (step.start, counts * is_copy, n_sent + number)
+            yield own, _LEDGER, (step.start, counts * is_copy, n_sent + number)
             hashes = content_hashes(contents[sent]) if is_hot else step.anchor[sent]
-            yield from self.route.addressed(
+            yield from addressed(
                 self._shards(hashes),
                 own,
                 np.arange(n_sent, n_sent + len(sent), dtype=np.uint32),
@@ -195,14 +210,15 @@ class _Passes:
         is_repeat = first[(np.cumsum(sizes) - sizes)[number][segment] + window] < holders[segment]
         return np.bincount(segment, is_repeat << window, len(counts))
 
-    def _span_edges(self, is_repeat: np.ndarray) -> list[int]:
-        """The starts and ends, in turn, of the maximal runs that repeated windows cover."""
+    def _span_edges(self, is_repeat: np.ndarray, low: int, high: int) -> list[int]:
+        """The starts and ends, in turn, of the runs that repeated windows cover, within bounds."""
         starts = np.flatnonzero(is_repeat)
         if not len(starts):
             return []
         breaks = np.flatnonzero(np.diff(starts) > self.length)
         inner = np.column_stack([starts[breaks] + self.length, starts[breaks + 1]])
-        return [int(starts[0]), *inner.ravel().tolist(), int(starts[-1]) + self.length]
+        edges = np.concatenate([starts[:1], inner.ravel(), starts[-1:] + self.length])
+        return edges.clip(low, high).tolist()
 
 
 def _steps(segments: Segments, kinds: np.ndarray) -> Iterator[tuple[Segments, bool]]:
@@ -215,16 +231,20 @@ def _steps(segments: Segments, kinds: np.ndarray) -> Iterator[tuple[Segments, bo
         yield hot.take(slice(first, first + per_step)).split(1), True
 
 
-def _repeated_windows(n_bytes: int, received: Received, route: Route) -> np.ndarray:
+def _ledger_and_rest(rows: pa.Table) -> tuple[pa.Table, pa.Table]:
+    is_ledger = pc.equal(rows["sender"], _LEDGER)
+    return rows.filter(is_ledger), rows.filter(pc.invert(is_ledger))
+
+
+def _repeated_windows(n_bytes: int, rows: pa.Table) -> np.ndarray:
     """Spread the shards' answers over all occurrences in a block's ledger."""
+    ledger, received = _ledger_and_rest(rows)
+    _, starts, n_copied, numbers = entries(ledger, np.int64, np.uint8, np.int64)
+    _, answered, found = entries(received, np.uint32, np.uint32)
+    answers = np.zeros(len(starts), np.uint32)
+    answers[answered] = found
+    masks = answers[numbers] | (np.uint32(1) << n_copied) - 1
     is_repeat = np.zeros(n_bytes, bool)
-    ledger = [arrays for sender, arrays in received if sender == SELF]
-    answers = np.zeros(sum(len(starts) for starts, _, _ in ledger), np.uint32)
-    if len(received) > len(ledger):
-        _, numbers, masks = route.entries(received[len(ledger) :])
-        answers[numbers] = masks
-    for starts, n_copied, numbers in ledger:
-        masks = answers[numbers] | (np.uint32(1) << n_copied) - 1
-        for window in range(MAX_WINDOWS):
-            is_repeat[starts[masks >> window & 1 == 1] + window] = True
+    for window in range(MAX_WINDOWS):
+        is_repeat[starts[masks >> window & 1 == 1] + window] = True
     return is_repeat

@@ -1,99 +1,51 @@
-"""Rows that carry compressed numpy arrays through a shuffle.
+"""Shuffle rows that hold many small entries each.
 
-A Spark row for every few bytes of a corpus would cost many times the corpus, so all that one
-group has to tell another goes in a single row. Among n groups that makes n * n rows, which grow
-ever thinner with the corpus. So very many groups write to each other through relays, which takes
-one more shuffle but only 2 * n * sqrt(n) rows.
+A Spark row for every few bytes of a corpus would cost many times the corpus, so the entries that
+one group has for another share a row, column after column. There are never more rows than entries.
 """
 
-import math
-import pickle
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, GroupedData
-from pyspark.sql import functions as F
+from numpy.typing import DTypeLike
 
-SCHEMA = "receiver int, sender int, arrays binary"
-SELF = -1
-"""The sender of a note that a group leaves for itself. Relays pass it on unopened."""
+SCHEMA = "receiver int, sender int, entries binary"
 
 Parcel = tuple[int, int, Sequence[np.ndarray]]
-Received = Sequence[tuple[int, Sequence[np.ndarray]]]
 
 
-@dataclass(frozen=True)
-class Route:
-    """How parcels travel.
-
-    Every ``bundle`` consecutive groups share one relay to each such run of receivers. With a
-    bundle of 1 there are no relays.
-    """
-
-    bundle: int
-
-    @classmethod
-    def among(cls, n_groups: int, max_direct: int) -> "Route":
-        """Directly among up to ``max_direct`` groups, else by about as many relays as groups."""
-        return cls(1 if n_groups <= max_direct else math.ceil(math.sqrt(n_groups)))
-
-    def addressed(
-        self, receivers: np.ndarray, sender: int, *arrays: np.ndarray
-    ) -> Iterator[Parcel]:
-        """The parcels that take each entry of the arrays to its receiver."""
-        if self.bundle == 1:
-            return _split(receivers, sender, *arrays)
-        bundles, places = np.divmod(receivers, self.bundle)
-        return _split(bundles, sender, places.astype(np.uint16), *arrays)
-
-    def deliver(self, rows: DataFrame, n_tasks: int) -> GroupedData:
-        """Sealed parcels, grouped by their receivers."""
-        if self.bundle > 1:
-            rows = (
-                rows.withColumn("origin", F.floor(F.col("sender") / self.bundle))
-                .repartition(n_tasks, "receiver", "origin")
-                .groupBy("receiver", "origin")
-                .applyInArrow(lambda table: self._relay(table.drop_columns("origin")), SCHEMA)
-            )
-        return rows.repartition(n_tasks, "receiver").groupBy("receiver")
-
-    def entries(self, received: Received) -> list[np.ndarray]:
-        """The sender of every entry, then the arrays; by sender, and in the order of sending."""
-        if self.bundle == 1:
-            return _joined(received)
-        bundles, places, *arrays = _joined(received)
-        return [bundles * self.bundle + places, *arrays]
-
-    def _relay(self, rows: pa.Table) -> pa.Table:
-        if rows["sender"][0].as_py() == SELF:
-            return rows
-        senders, places, *arrays = _joined(unseal(rows))
-        receivers = rows["receiver"][0].as_py() * self.bundle + places.astype(np.int64)
-        origins, places = np.divmod(senders, self.bundle)
-        return seal(_split(receivers, int(origins[0]), places.astype(np.uint16), *arrays))
+def addressed(receivers: np.ndarray, sender: int, *arrays: np.ndarray) -> Iterator[Parcel]:
+    """One parcel per receiver, holding its entries of the arrays in their order."""
+    for receiver, positions in groups(receivers):
+        yield receiver, sender, [values[positions] for values in arrays]
 
 
-def seal(parcels: Iterable[Parcel]) -> pa.Table:
-    """The rows for parcels of receiver, sender and arrays."""
+def as_rows(parcels: Iterable[Parcel]) -> pa.Table:
+    """The rows for parcels of receiver, sender and equally long arrays."""
     compressor = zstandard.ZstdCompressor()
     rows = [
-        (receiver, sender, compressor.compress(pickle.dumps(tuple(arrays))))
+        (receiver, sender, compressor.compress(b"".join(values.tobytes() for values in arrays)))
         for receiver, sender, arrays in parcels
     ]
-    fields = {"receiver": pa.int32(), "sender": pa.int32(), "arrays": pa.binary()}
+    fields = {"receiver": pa.int32(), "sender": pa.int32(), "entries": pa.binary()}
     return pa.Table.from_struct_array(pa.array(rows, pa.struct(fields)))
 
 
-def unseal(rows: pa.Table) -> Received:
-    """The sender and the arrays of each row, by ascending sender."""
+def entries(rows: pa.Table, *types: DTypeLike) -> list[np.ndarray]:
+    """The sender of every entry, then an array per type; by sender, and in the order of sending."""
     decompressor, rows = zstandard.ZstdDecompressor(), rows.sort_by("sender")
-    return [
-        (sender, pickle.loads(decompressor.decompress(arrays)))
-        for sender, arrays in zip(rows["sender"].to_pylist(), rows["arrays"].to_pylist())
-    ]
+    widths = [np.dtype(kind).itemsize for kind in types]
+    columns, sizes = [bytearray() for _ in types], []
+    for compressed in rows["entries"].to_pylist():
+        data = memoryview(decompressor.decompress(compressed))
+        sizes.append(len(data) // sum(widths))
+        for values, width in zip(columns, widths):
+            values += data[: sizes[-1] * width]
+            data = data[sizes[-1] * width :]
+    senders = np.repeat(rows["sender"].to_numpy(), np.array(sizes, np.int64))
+    return [senders, *map(np.frombuffer, columns, types)]
 
 
 def groups(keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
@@ -102,16 +54,3 @@ def groups(keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     for positions in np.split(order, np.flatnonzero(np.diff(keys[order])) + 1):
         if len(positions):
             yield int(keys[positions[0]]), positions
-
-
-def _joined(received: Received) -> list[np.ndarray]:
-    """The sender of every entry, followed by the arrays of all parcels laid end to end."""
-    senders, contents = zip(*received)
-    sender = np.repeat(senders, [len(arrays[0]) for arrays in contents])
-    return [sender, *map(np.concatenate, zip(*contents))]
-
-
-def _split(receivers: np.ndarray, sender: int, *arrays: np.ndarray) -> Iterator[Parcel]:
-    """One parcel per receiver, holding its entries of the arrays in their order."""
-    for receiver, positions in groups(receivers):
-        yield receiver, sender, [values[positions] for values in arrays]

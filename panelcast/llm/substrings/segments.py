@@ -42,7 +42,7 @@ class Block:
     def __init__(self, docs: pa.Table, length: int):
         self.docs = docs.sort_by([("id", "ascending"), ("text", "ascending")])
         self.length = length
-        self.width = 8 * -(-(length + MAX_WINDOWS - 1) // 8)
+        self.width = row_width(length)
         texts = self.docs["text"]
         self.text = np.frombuffer(b"".join([*texts.to_pylist(), bytes(self.width)]), np.uint8)
         self.bounds = np.concatenate([[0], np.cumsum(pc.binary_length(texts).to_numpy())])
@@ -79,6 +79,11 @@ class Block:
         return np.searchsorted(self.bounds, offsets, side="right") - 1
 
 
+def row_width(length: int) -> int:
+    """The bytes of the longest segment, rounded up to whole 64-bit words."""
+    return 8 * -(-(length + MAX_WINDOWS - 1) // 8)
+
+
 def covered(counts: np.ndarray, length: int, width: int) -> np.ndarray:
     """Which bytes of each padded row belong to its windows."""
     return (np.arange(width) < np.arange(MAX_WINDOWS + 1)[:, None] + length - 1)[counts]

@@ -10,10 +10,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from panelcast.llm import queries
-from panelcast.llm.substrings import remove_repeated_substrings
+from panelcast.llm.substrings import pieces, remove_repeated_substrings
 from panelcast.llm.substrings.difference_cover import sort_suffixes
-from panelcast.llm.substrings.parcels import SCHEMA, Route, seal, unseal
-from tests.llm.building import prose, table
+from panelcast.llm.substrings.parcels import addressed, as_rows, entries
+from tests.llm.building import plan_of, prose, table
 
 SMALL_BLOCKS = {"block_bytes": 9_000, "hot_count": 3}
 
@@ -51,24 +51,22 @@ def test_suffixes_are_ordered_as_deep_as_asked(symbols, depth, scale):
     assert prefixes == sorted(prefixes)
 
 
-def test_relays_deliver_every_entry_in_order_in_fewer_rows(spark):
-    n_groups, route = 30, Route.among(30, max_direct=29)
+def test_entries_arrive_by_sender_and_in_the_order_of_sending():
+    n_groups = 30
     receivers = np.tile(np.arange(n_groups), 2)
-    sent = seal(
+    sent = as_rows(
         parcel
-        for sender in range(n_groups)
-        for parcel in route.addressed(receivers, sender, np.arange(2 * n_groups))
+        for sender in reversed(range(n_groups))
+        for parcel in addressed(receivers, sender, np.arange(2 * n_groups))
     )
-    arrived = route.deliver(spark.createDataFrame(sent), 3).applyInArrow(lambda rows: rows, SCHEMA)
-    arrived = arrived.toArrow()
-    assert len(sent) == len(arrived) == 5 * n_groups
+    assert len(sent) == n_groups * n_groups
     for receiver in range(n_groups):
-        senders, numbers = route.entries(unseal(arrived.filter(pc.field("receiver") == receiver)))
+        senders, numbers = entries(sent.filter(pc.field("receiver") == receiver), np.int64)
         assert senders.tolist() == sorted([*range(n_groups)] * 2)
         assert numbers.tolist() == [receiver, receiver + n_groups] * n_groups
 
 
-@pytest.mark.parametrize("settings", [{}, SMALL_BLOCKS, SMALL_BLOCKS | {"max_direct": 4}])
+@pytest.mark.parametrize("settings", [{}, SMALL_BLOCKS, SMALL_BLOCKS | {"max_tasks": 4}])
 def test_odd_documents_match_brute_force(spark, settings):
     passage, long = prose(1, 40), prose(2, 15_000)
     rows = [
@@ -103,6 +101,40 @@ def test_other_lengths_on_texts_of_two_letters(spark, length):
     assert removed(spark, rows, length=length, hot_count=20) == brute_force(rows, length)
 
 
+def test_spans_around_the_borders_of_pieces(spark):
+    passage, filler = prose(1, 40)[:60], prose(2, 400)
+    rows = [(0, passage), (1, filler[:500]), (1, filler[:501]), (1, filler[:1_000] + "é" * 300)]
+    rows += [(at, prose(at, 200)[:at] + passage + prose(-at, 30)) for at in range(435, 505, 5)]
+    rows += [(900, "x" + "é" * 600 + filler)] * 3 + [(None, filler), (None, filler[::-1])]
+    assert removed(spark, rows, block_bytes=2_000) == brute_force(rows, 50)
+
+
+def test_a_text_far_above_a_block_is_dealt_out(spark):
+    long = random.Random(0).randbytes(5 << 20).hex()
+    border = 2 << 20
+    docs = table(spark, [(1, long[border - 30 : border + 30]), (2, long)])
+    sizes = pieces.split(docs.selectExpr("doc_id AS id", "binary(text) AS text"), border, 49)
+    assert sizes.selectExpr("max(length(text))").first()[0] == border + 2 * 49
+    found = remove_repeated_substrings(docs).where("id = 2").collect()
+    assert [row.removed for row in found] == [[(border - 30, border + 30)]]
+    assert found[0].kept == (long[: border - 30] + long[border + 30 :]).encode()
+
+
+def test_tasks_follow_the_input_without_further_shuffles(spark):
+    rows = [(key, prose(key, 100)[:492]) for key in range(120)]
+    result = remove_repeated_substrings(table(spark, rows), block_bytes=5_000)
+    assert "hashpartitioning" not in plan_of(result)
+    assert result.rdd.getNumPartitions() == 12
+
+
+def test_clashing_columns_are_ignored(spark):
+    rows = [(key, prose(0, 30)) for key in (1, 2)]
+    names = ("id", "block", "offset", "digest", "kept", "at")
+    docs = table(spark, rows).selectExpr("*", *(f"'mine' AS `{name}`" for name in names))
+    kept = dict(remove_repeated_substrings(docs).select("id", "kept").collect())
+    assert kept == {1: rows[0][1].encode(), 2: b""}
+
+
 def test_an_empty_table_with_clashing_columns(spark):
     docs = table(spark, [], "doc_id bigint, text string, id string, block int, kept int")
     assert remove_repeated_substrings(docs).collect() == []
