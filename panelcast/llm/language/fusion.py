@@ -82,11 +82,13 @@ def identify_pages(
     group. Repeated rows all count. If the model knows no language, ``language`` is null and
     nothing is accepted. An empty table gives no rows.
 
-    Texts are read once and never shuffled, and votes are summed before their shuffle.
+    Texts are read once, to their end however long, and never shuffled. Votes are summed before
+    their shuffle.
     """
+    read_text = model.reader(pages.sparkSession)
 
     def read(html: bytes) -> tuple:
-        return model.read(main_text(parse(html)).encode())
+        return read_text(main_text(parse(html)).encode())
 
     markup = column(html_column).cast("string")
     declarations = (
@@ -113,7 +115,7 @@ def identify_documents(
     settings: FusionSettings = FusionSettings(),
 ) -> DataFrame:
     """As :func:`identify_pages`, for plain texts. Any name of their origin serves as the host."""
-    read = batched(model.read, f"struct<{READING}>")
+    read = batched(model.reader(docs.sparkSession), f"struct<{READING}>")
     declared = column(declared_column) if declared_column else F.lit(None)
     evidence = docs.select(
         F.struct(*map(column, keep)).alias("row"),
@@ -139,15 +141,17 @@ def _fuse(evidence: DataFrame, languages: Sequence[str], settings: FusionSetting
         .withColumn("vote", F.expr("transform(likelihood, x -> if(familiar, x / sum, 0D))"))
     )
     n_languages, strength = len(languages), settings.smoothing
-    by_declared = np.zeros((n_languages + 1, n_languages))
-    for declared, votes in rows.groupBy("declared").agg(_sums("vote", n_languages)).collect():
-        by_declared[declared] = votes
-    hosts = _host_priors(rows, languages, by_declared.sum(axis=0), strength)
-
-    declaration = _constant(_declaration_likelihoods(by_declared[1:], strength))
+    by_declared = {0: np.zeros(n_languages)}
+    by_declared.update(rows.groupBy("declared").agg(_sums("vote", n_languages)).collect())
+    declared = sorted(by_declared)
+    votes = np.array([by_declared[number] for number in declared])
+    hosts = _host_priors(rows, languages, votes.sum(axis=0), strength)
+
+    declaration = _constant(_declaration_likelihoods(declared[1:], votes[1:], strength))
+    place = F.array_position(F.lit(declared).cast("array<bigint>"), F.col("declared"))
     fused = (
         join_group_facts(rows, hosts, ["host"], "n_rows")
-        .withColumn("declaration", declaration[F.col("declared").cast("int")])
+        .withColumn("declaration", declaration[place.cast("int") - 1])
         .transform(_smooth, "host_votes", "vote", strength)
         .withColumn("joint", F.expr(_product("likelihood", _product("declaration", "prior"))))
         .withColumns(exprs(best="array_max(joint)", sum=total("joint")))
@@ -206,12 +210,13 @@ def _smooth(frame: DataFrame, votes: str, left_out: str, strength: float) -> Dat
     )
 
 
-def _declaration_likelihoods(votes: np.ndarray, strength: float) -> np.ndarray:
-    """P(declared | language), with a row per declared language after a first row for none."""
-    n_languages = len(votes)
-    expected = _TRUTHFUL_SHARE * np.eye(n_languages) + (1 - _TRUTHFUL_SHARE) / max(n_languages, 1)
-    mass = votes + strength * expected
-    return np.vstack([np.ones(n_languages), mass / mass.sum(axis=0)])
+def _declaration_likelihoods(declared: list[int], votes: np.ndarray, strength: float) -> np.ndarray:
+    """P(declared | language): a row for none, then one for each language that some row declares."""
+    n_languages = votes.shape[1]
+    is_truthful = np.array(declared)[:, None] == np.arange(1, n_languages + 1)
+    expected = _TRUTHFUL_SHARE * is_truthful + (1 - _TRUTHFUL_SHARE) / max(n_languages, 1)
+    shares = (votes + strength * expected) / (votes.sum(axis=0) + strength)
+    return np.vstack([np.ones(n_languages), shares])
 
 
 def _constant(values: np.ndarray) -> Column:

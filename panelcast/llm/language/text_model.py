@@ -1,31 +1,41 @@
 """The likelihood of a text in each language, by naive Bayes over character n-grams."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.functions.sql import column
 from panelcast.llm.frames import uniform, utf8
-from panelcast.llm.ngrams import NgramHasher, count_buckets, folding_table
+from panelcast.llm.ngrams import NgramHasher, folding_table
+from panelcast.workspace import materialize
 
 READING = "log_likelihoods: array<double>, familiarity: double"
-"""The fields that :meth:`TextModel.read` returns."""
+"""The fields that a :meth:`TextModel.reader` returns."""
 
 _UNSEEN_SHARE = 0.01
+_BYTES_PER_CELL = 8
+_NGRAMS_PER_STEP = 1 << 22
 
 
 @dataclass(frozen=True)
 class TextModel:
-    """Per hashed n-gram and language, its log probability and whether it was seen at all."""
+    """A sparse matrix with a cell for each hashed n-gram and each language that has shown it.
+
+    The cells of bucket b run from ``starts[b]`` to ``starts[b + 1]``. A cell's gain is the log of
+    how much likelier the n-gram is in that language than one that it has never shown.
+    """
 
     languages: tuple[str, ...]
     hasher: NgramHasher
-    log_probabilities: np.ndarray
-    seen: np.ndarray
+    starts: np.ndarray
+    labels: np.ndarray
+    gains: np.ndarray
 
     @classmethod
     def train(
@@ -35,47 +45,108 @@ class TextModel:
         text_column: str = "text",
         label_column: str = "lang",
         texts_per_language: int = 5_000,
+        max_bytes: int = 128 << 20,
         seed: int = 0,
     ) -> "TextModel":
         """Count letter 1- to 3-grams in a hash sample of about ``texts_per_language`` texts each.
 
-        Rows without a label or a text teach nothing. Every label is learned, however rare, and
-        adds a third of a megabyte to the model. Without any labels the model knows no language.
+        Rows without a label or a text teach nothing, and long texts count to their end. Every
+        label is learned, however rare, at eight bytes for each distinct n-gram that it shows.
+        Without any labels the model knows no language.
+
+        The model is measured before any of it is collected. One above ``max_bytes``, which hold
+        250 languages that fill every bucket, raises ``ValueError`` rather than lose a label.
         """
         examples = labelled.select(
             column(label_column).cast("string").alias("language"), utf8(text_column).alias("text")
         ).where("language IS NOT NULL")
-        sizes = dict(sorted(examples.groupBy("language").count().collect()))
-        hasher = NgramHasher(range(1, 4), 16, folding_table("LM"))
+        sizes = materialize(examples.groupBy("language").count())
+        n_bytes = sizes.agg(F.sum(F.octet_length("language") + 8)).first()[0] or 0
+        _require_room(n_bytes, max_bytes)
 
-        label = F.array_position(F.lit(list(sizes)).cast("array<string>"), F.col("language")) - 1
-        shares = F.lit([texts_per_language / n for n in sizes.values()]).cast("array<double>")
-        sample = examples.withColumn("label", label.cast("int")).where(
-            uniform(seed, "text") < F.get(shares, "label")
+        hasher = NgramHasher(range(1, 4), 16, folding_table("LM"))
+        cells = materialize(
+            examples.join(F.broadcast(sizes), "language")
+            .where(uniform(seed, "text") < texts_per_language / F.col("count"))
+            .mapInArrow(partial(_count_ngrams, hasher), "language string, bucket int, n bigint")
+            .groupBy("language", "bucket")
+            .agg(F.sum("n").alias("n"))
         )
-        counts = count_buckets(sample, partial(_all_buckets, hasher), len(sizes), hasher.n_buckets)
-        frequencies = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
-        smoothed = (1 - _UNSEEN_SHARE) * frequencies + _UNSEEN_SHARE / hasher.n_buckets
-        return cls(tuple(sizes), hasher, np.log(smoothed.T).astype(np.float32, "C"), counts > 0)
+        _require_room(n_bytes + _BYTES_PER_CELL * cells.count(), max_bytes)
+        languages = tuple(sorted(row.language for row in sizes.collect()))
+        return cls(languages, hasher, *_matrix(cells.toArrow(), languages, hasher.n_buckets))
 
-    def read(self, text: bytes) -> tuple[list[float], float]:
-        """The whole text's log likelihoods, less the largest, and how familiar the text is.
+    def reader(self, spark: SparkSession) -> Callable[[bytes], tuple[list[float], float]]:
+        """Broadcast the model, and return a function that tasks can apply to a whole text.
 
+        It gives the text's log likelihoods, less the largest, and how familiar the text is.
         Familiarity is the share of its longest n-grams that the likeliest language has shown in
         training. It is near 0 for an unknown script, and 0 for a text without letters.
         """
-        totals, longest = np.zeros(len(self.languages)), []
-        for order, buckets in self.hasher.buckets(self.hasher.characters(text)):
-            totals += np.ones(len(buckets), np.float32) @ self.log_probabilities.take(buckets, 0)
-            if order == self.hasher.orders[-1]:
-                longest.append(buckets)
-        if not longest or not self.languages:
-            return totals.tolist(), 0.0
-        seen = self.seen[totals.argmax()].take(np.concatenate(longest))
-        # Every character has been counted once for each order.
-        relative = (totals - totals.max()) / len(self.hasher.orders)
-        return relative.tolist(), np.count_nonzero(seen) / len(seen)
-
-
-def _all_buckets(hasher: NgramHasher, text: bytes) -> Iterator[np.ndarray]:
-    return (buckets for _, buckets in hasher.buckets(hasher.characters(text)))
+        hasher, n_languages = self.hasher, len(self.languages)
+        shared = spark.sparkContext.broadcast((self.starts, self.labels, self.gains))
+        return lambda text: _read(hasher, n_languages, shared.value, text)
+
+
+def _require_room(n_bytes: int, max_bytes: int) -> None:
+    if n_bytes > max_bytes:
+        raise ValueError(
+            f"The language model needs {n_bytes} bytes or more, but max_bytes is {max_bytes}. "
+            "Check that the label column holds languages, or allow more."
+        )
+
+
+def _count_ngrams(
+    hasher: NgramHasher, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Partial counts, given out in steps so that memory does not depend on the labels."""
+    pending, n_pending = {}, 0
+    for batch in batches:
+        for language, text in zip(batch["language"].to_pylist(), batch["text"]):
+            for _, buckets in hasher.buckets(hasher.characters(text.as_py())):
+                pending.setdefault(language, []).append(buckets)
+                n_pending += len(buckets)
+                if n_pending >= _NGRAMS_PER_STEP:
+                    yield from _counted(pending)
+                    pending, n_pending = {}, 0
+    yield from _counted(pending)
+
+
+def _counted(pending: dict[str, list[np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    for language, found in pending.items():
+        buckets, counts = np.unique(np.concatenate(found), return_counts=True)
+        names = pa.repeat(language, len(buckets))
+        yield pa.record_batch({"language": names, "bucket": buckets.astype(np.int32), "n": counts})
+
+
+def _matrix(cells: pa.Table, languages: tuple[str, ...], n_buckets: int) -> tuple[np.ndarray, ...]:
+    cells = cells.sort_by([("bucket", "ascending"), ("language", "ascending")])
+    labels = pc.index_in(cells["language"], pa.array(languages, pa.string())).to_numpy()
+    counts = cells["n"].to_numpy()
+    frequencies = counts / np.bincount(labels, counts)[labels]
+    gains = np.log1p(frequencies * n_buckets * (1 - _UNSEEN_SHARE) / _UNSEEN_SHARE)
+    starts = np.searchsorted(cells["bucket"].to_numpy(), np.arange(n_buckets + 1))
+    return starts, labels, gains.astype(np.float32)
+
+
+def _read(
+    hasher: NgramHasher, n_languages: int, matrix: tuple[np.ndarray, ...], text: bytes
+) -> tuple[list[float], float]:
+    starts, labels, gains = matrix
+    totals, familiar, n_longest = np.zeros(n_languages), np.zeros(n_languages), 0
+    for order, found in hasher.buckets(hasher.characters(text)):
+        buckets, counts = np.unique(found, return_counts=True)
+        ends = starts.take(buckets + 1)
+        sizes = ends - starts.take(buckets)
+        cells = (ends - sizes.cumsum()).repeat(sizes)
+        cells += np.arange(len(cells))
+        label, count = labels.take(cells), counts.repeat(sizes)
+        totals += np.bincount(label, count * gains.take(cells), n_languages)
+        if order == hasher.orders[-1]:
+            familiar += np.bincount(label, count, n_languages)
+            n_longest += len(found)
+    if not n_longest or not n_languages:
+        return totals.tolist(), 0.0
+    # Every character has been counted once for each order.
+    relative = (totals - totals.max()) / len(hasher.orders)
+    return relative.tolist(), float(familiar[totals.argmax()] / n_longest)

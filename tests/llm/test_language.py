@@ -1,3 +1,7 @@
+import math
+from collections import Counter
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -55,6 +59,69 @@ def test_each_kind_of_evidence_decides_when_the_text_cannot(spark, model):
     assert verdicts["host"].confidence == pytest.approx((60 + 20 * 10 / 80) / 80, abs=0.01)
 
 
+def ngram_counts(model: TextModel, text: str, order: int | None = None) -> Counter:
+    found = model.hasher.buckets(model.hasher.characters(text.encode()))
+    return Counter(b for n, buckets in found if order in (None, n) for b in buckets.tolist())
+
+
+def test_readings_match_plain_naive_bayes(spark, model):
+    taught = prose(0, 3_000, GERMAN)
+    counts = [ngram_counts(model, text) for text in (taught, taught.translate(MIRROR))]
+    read = model.reader(spark)
+    for text in ("cab", "xyz cab qq", prose(3, 40, "abxyq"), prose(4, 20_000, FRENCH + "a")):
+        ngrams, longest = ngram_counts(model, text), ngram_counts(model, text, 3)
+        totals = [
+            sum(n * math.log(0.99 * seen[b] / size + 0.01 / 2**16) for b, n in ngrams.items())
+            for seen, size in zip(counts, map(Counter.total, counts))
+        ]
+        best = counts[totals.index(max(totals))]
+        likelihoods, familiarity = read(text.encode())
+        assert likelihoods == pytest.approx([(t - max(totals)) / 3 for t in totals], 1e-5, 1e-4)
+        assert familiarity == sum(n for b, n in longest.items() if b in best) / longest.total()
+
+
+def test_posteriors_match_plain_fusion(spark, model):
+    hosts = ("a.one.com", "b.one.com", "a.two.com", "a.three.fr", "a.four.de")
+    texts = [f"{prose(n, 2, 'mno')} {'aaxxxm'[n % 6]}" for n in range(60)]
+    rows = [(n, texts[n], hosts[n % 5], (None, "fr", "fr", "zz")[n % 4]) for n in range(60)]
+    docs = table(spark, rows, "doc_id bigint, text string, source string, said string")
+    found = identify_documents(docs, model, declared_column="said").sort("doc_id").collect()
+
+    read = model.reader(spark)
+    likelihoods = np.exp([read(text.encode())[0] for text in texts])
+    votes = likelihoods / likelihoods.sum(axis=1, keepdims=True)
+    says_french = sum(votes[n] for n, _, _, said in rows if said == "fr")
+    for (n, _, host, said), verdict in zip(rows, found, strict=True):
+        suffix = host.split(".")[-1]
+        ends = ("", suffix, host[2:], host)
+        levels = [sum(votes[m] for m, _, other, _ in rows if other.endswith(end)) for end in ends]
+        prior = np.full(2, 0.5)
+        for depth, (level, below) in enumerate(zip(levels, [*levels[1:], votes[n]])):
+            prior = (level - below + 20 * prior) / (sum(level - below) + 20)
+            if depth == 0 and suffix != "com":
+                prior = 0.3 * prior + 0.7 * (np.array(model.languages) == suffix)
+        joint = likelihoods[n] * prior
+        if said == "fr":
+            joint *= (says_french + 20 * np.array([0.1, 0.9])) / (says_french + 20)
+        assert verdict.language == model.languages[joint.argmax()]
+        assert verdict.confidence == pytest.approx(joint.max() / joint.sum())
+
+
+def test_a_dirty_label_column_costs_only_what_its_texts_show(spark):
+    docs = table(spark, [("ab", f"l{n}") for n in range(5_000)], "text string, lang string")
+    model = TextModel.train(docs)
+    assert len(model.languages) == 5_000 and len(model.gains) == 8 * 5_000
+    with pytest.raises(ValueError, match="max_bytes"):
+        TextModel.train(docs, max_bytes=100_000)
+
+
+def test_no_pages_give_no_rows_and_no_labels_give_no_language(spark, model):
+    pages = table(spark, [], "page_id bigint, url string, html string")
+    assert identify_pages(pages, model).collect() == []
+    docs = table(spark, [(1, "ab", None, None)], "doc_id int, text string, lang string, source int")
+    assert identify_documents(docs, TextModel.train(docs)).collect() == [(1, None, 0.0, False)]
+
+
 def test_held_out_documents_are_identified(spark, larger_tables):
     docs = read_table(spark, larger_tables, "documents")
     model = TextModel.train(docs.where("doc_id % 2 = 0"), texts_per_language=100)
