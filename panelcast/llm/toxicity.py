@@ -40,7 +40,6 @@ class ToxicityModel:
         text_column: str = "text",
         label_column: str = "toxic",
         orders: range = range(4, 9),
-        max_features: int = 50_000,
         min_ratio: float = 2.0,
         penalty: float = 10.0,
     ) -> "ToxicityModel":
@@ -49,9 +48,12 @@ class ToxicityModel:
         A feature is the presence of an n-gram, times the log of how much likelier it is in
         toxic texts. N-grams are left out if their ratio could be chance, or is within a factor of
         ``min_ratio`` from even, as most are that merely reflect the length of toxic texts.
-        Of the rest, the ``max_features`` most significant are kept, and never fewer than 32.
-        ``penalty`` is the precision of a normal prior on the coefficients. With only one label,
-        or none, the model is the smoothed rate.
+        All others are kept, so only the 2 ** 22 hash buckets bound the model. Where labels are too
+        few to prove 32 n-grams, the 32 most significant stand in.
+
+        The coefficients are fitted to passages, the unit that :meth:`score` judges: a long text
+        is represented by its worst passage according to the ratios. ``penalty`` is the precision
+        of a normal prior on them. With only one label, or none, the model is the smoothed rate.
         """
         hasher = NgramHasher(orders, 22, folding_table("LMNS"))
         cores = examples.sparkSession.sparkContext.defaultParallelism
@@ -71,7 +73,7 @@ class ToxicityModel:
         counts = count_buckets(
             texts, lambda text: [_present(hasher, hasher.characters(text))], 2, hasher.n_buckets
         )
-        features = _telling_buckets(counts, n_texts, min_ratio, max_features)
+        features = _telling_buckets(counts, n_texts, min_ratio)
         if not len(features):
             return base_rate
         ratios = _log_ratios(counts[:, features], n_texts)
@@ -91,7 +93,8 @@ class ToxicityModel:
 
         A long text is as toxic as its worst passage, since over many pages the pieces of any word
         turn up by chance. Only the text matters, so equal texts get equal scores. A null or empty
-        text has no features and gets the score of the bias alone. Nothing is shuffled.
+        text has no features and gets the score of the bias alone, and an empty table gives no
+        rows. Nothing is shuffled.
         """
         hasher, bias = self.hasher, self.bias
         shared = docs.sparkSession.sparkContext.broadcast((self.weights, self.weights != 0))
@@ -149,16 +152,14 @@ def _log_ratios(counts: np.ndarray, n_texts: np.ndarray) -> np.ndarray:
     return np.log((counts[1] + 1) / (counts[0] + 1) * ((n_texts[0] + 2) / (n_texts[1] + 2)))
 
 
-def _telling_buckets(
-    counts: np.ndarray, n_texts: np.ndarray, min_ratio: float, max_features: int
-) -> np.ndarray:
+def _telling_buckets(counts: np.ndarray, n_texts: np.ndarray, min_ratio: float) -> np.ndarray:
     """The buckets whose G statistic passes ``2 log m``, the most that chance gives among m."""
     is_seen = counts.any(axis=0)
     seen = np.flatnonzero(is_seen & (np.abs(_log_ratios(counts, n_texts)) >= np.log(min_ratio)))
     pieces = np.array_split(seen, 1 + len(seen) // _BUCKETS_PER_STEP)
     statistic = np.concatenate([_g_statistics(counts[:, piece], n_texts) for piece in pieces])
     n_telling = np.count_nonzero(statistic > 2 * np.log(max(is_seen.sum(), 1)))
-    best = np.argsort(-statistic, kind="stable")[: min(max(n_telling, _MIN_FEATURES), max_features)]
+    best = np.argsort(-statistic, kind="stable")[: max(n_telling, _MIN_FEATURES)]
     return np.sort(seen[best])
 
 
@@ -172,6 +173,8 @@ def _g_statistics(counts: np.ndarray, n_texts: np.ndarray) -> np.ndarray:
 def _scaled_features(
     hasher: NgramHasher, wanted: np.ndarray, features: np.ndarray, ratios: np.ndarray, text: bytes
 ) -> tuple:
-    present = _present(hasher, hasher.characters(text), wanted)
-    indices = np.searchsorted(features, present).astype(np.int32)
-    return _SPARSE_VECTOR, len(features), indices, ratios[indices]
+    """The sparse vector of the passage whose ratios sum highest."""
+    passages = _passages(hasher.characters(text))
+    found = (np.searchsorted(features, _present(hasher, passage, wanted)) for passage in passages)
+    worst = max(found, key=lambda indices: ratios[indices].sum())
+    return _SPARSE_VECTOR, len(features), worst.astype(np.int32), ratios[worst]

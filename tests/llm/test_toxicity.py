@@ -7,7 +7,7 @@ import pytest
 from panelcast.llm import queries
 from panelcast.llm.toxicity import ToxicityModel, labelled_sample
 from panelcast.queries.inputs import read_table
-from tests.llm.building import plan_of, prose, table
+from tests.llm.building import DOCS, plan_of, prose, table, write_tables
 
 EXAMPLES = "text string, toxic int"
 # Made-up insults.
@@ -37,6 +37,48 @@ def test_without_both_labels_the_score_is_the_smoothed_rate(spark, rows, rate):
     assert model.score(table(spark, [(1, "anything")])).first().score == pytest.approx(rate)
 
 
+def test_the_model_matches_a_dense_newton_fit(spark):
+    rows = [(prose(seed, 15), int(seed % 25 == 0)) for seed in range(200)]
+    rows += [(f"{prose(-seed, 15)} {INSULTS[seed % 3]}", int(seed % 9 > 0)) for seed in range(90)]
+    model = ToxicityModel.train(table(spark, rows, EXAMPLES))
+
+    features, hasher = np.flatnonzero(model.weights), model.hasher
+    ngrams = (hasher.buckets(hasher.characters(text.encode())) for text, _ in rows)
+    has = np.array([np.isin(features, np.concatenate([b for _, b in found])) for found in ngrams])
+    toxic = np.array([label for _, label in rows])
+    rates = [(has[toxic == y].sum(axis=0) + 1) / (sum(toxic == y) + 2) for y in (0, 1)]
+    design = np.column_stack([has * np.log(rates[1] / rates[0]), np.ones(len(rows))])
+    prior, coefficients = np.diag([10.0] * len(features) + [0]), np.zeros(len(features) + 1)
+    for _ in range(30):
+        chance = 1 / (1 + np.exp(-design @ coefficients))
+        slope = design.T @ (chance - toxic) + prior @ coefficients
+        coefficients -= np.linalg.solve(design.T * (chance * (1 - chance)) @ design + prior, slope)
+    scores = dict(model.score(table(spark, rows, EXAMPLES)).select("text", "score").collect())
+    assert [scores[text] for text, _ in rows] == pytest.approx(chance, abs=0.01)
+    assert model.score(table(spark, [])).collect() == []
+
+
+def test_every_significant_ngram_is_kept(spark):
+    # Made-up rants with over 60,000 distinct n-grams between them.
+    rant = [prose(seed, 700) for seed in range(4)]
+    rows = [(f"{rant[seed % 4]} {seed}", 1) for seed in range(80)]
+    rows += [(prose(1_000 + seed, 5), 0) for seed in range(400)]
+    assert np.count_nonzero(ToxicityModel.train(table(spark, rows, EXAMPLES)).weights) > 60_000
+
+
+def test_held_out_labels_do_not_reach_the_scores(spark, tmp_path_factory):
+    docs = [(key, prose(key, 20) + " grozzle" * (key % 5 == 0)) for key in range(200)]
+    held_out = {key for key, _ in docs if zlib.crc32(str(key).encode()) % 4 == 2}
+
+    def scores(flipped: set[int]) -> dict[int, float]:
+        labels = [(key, int((key % 5 == 0) != (key in flipped))) for key, _ in docs]
+        tables = {"documents": (docs, DOCS), "labels": (labels, "doc_id bigint, toxic int")}
+        folder = write_tables(tmp_path_factory.mktemp("labelled"), **tables)
+        return dict(queries.toxicity_scores(spark, folder).select("doc_id", "score").collect())
+
+    assert scores(held_out) == pytest.approx(scores(set()), abs=1e-6)
+
+
 def test_the_training_sample_is_bounded(spark, small_tables, documents):
     labels = read_table(spark, small_tables, "labels")
     assert labelled_sample(documents, labels, max_examples=10).count() == 10
