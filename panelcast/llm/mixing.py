@@ -65,7 +65,8 @@ def plan_mixture(
     Adds ``size``, ``source_size``, ``target``, ``rate`` and ``copies``, in place of any columns
     of those names. A null source is a source of its own, and a null size is 0. A source without
     size or weight has target and rate 0. Repeated rows all count; rows of one source with equal
-    or null ids share one draw. An empty table gives an empty plan.
+    or null ids share one draw. A document is taken whole or not at all, however long, so one that
+    dwarfs its source can miss the target by its own size. An empty table gives an empty plan.
 
     Only sums per source are shuffled, so a dominant source makes no large task.
     """

@@ -28,7 +28,8 @@ def assign_shards(
 
     A null source is a source of its own, and other columns may hold anything. Repeated rows all
     stay and are shuffled independently, as are rows with equal texts. Input columns named
-    ``shard`` or ``slot`` are replaced. With fewer rows than shards, some shards are empty.
+    ``shard`` or ``slot`` are replaced. With fewer rows than shards, some shards are empty. A very
+    long text is one row like any other, and equal fractions are ordered by their rows' digests.
 
     Ranking handles digests only and splits every source into cells of up to about
     ``rows_per_cell``, so a dominant source makes no large task. The rows themselves are shuffled

@@ -1,7 +1,7 @@
 """The steps of a corpus build. Each takes the documents that the step before it kept.
 
-All but the last return their input's columns, whatever those are. Nulls, repeated rows and empty
-tables are treated as each operator documents.
+All but the last return their input's columns, whatever those are. Each reads texts to their end,
+however long, and gives no rows for an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +23,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Drop documents whose language cannot be told, such as those without letters.
 
     The languages are learned from ``lang``, which plays no part in judging a single document.
-    If it is null throughout, there is nothing to judge by, and all documents stay.
+    If it is null throughout, there is nothing to judge by, and all documents stay. Otherwise null
+    and empty texts go, as do those tied between two languages. Null sources form one group, and
+    repeated rows stay or go together.
     """
     model = TextModel.train(docs)
     if not model.languages:
@@ -36,23 +38,38 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each SimHash class."""
+    """Keep the document with the smallest id of each SimHash class.
+
+    Null, empty and blank texts are one class. A null id counts as the largest, and of repeated
+    rows one stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents of which a twentieth or more is benchmark text."""
+    """Drop documents of which a twentieth or more is benchmark text.
+
+    Null and empty texts stay. Only the text decides, so repeated rows stay or go together.
+    """
     benchmark = read_table(spark, sf_dir, "benchmark")
     judged = find_contamination(packed(docs, text=F.col("text")), benchmark)
     return unpacked(judged.where("NOT contaminated"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and thin documents so that the sources' words follow their weights."""
+    """Repeat and thin documents so that the sources' words follow their weights.
+
+    Null and empty texts have no words, and are drawn at their source's rate like any other. A null
+    source is a source of its own, and repeated rows share one draw.
+    """
     rows = packed(docs, doc_id=F.col("doc_id"), source=F.col("source"), words=word_count("text"))
     return unpacked(emit_copies(plan_mixture(rows, SOURCE_WEIGHTS, F.col("words"))))
 
 
 def cut_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add ``shard`` and ``slot``, so that every shard has the mixture of the whole."""
+    """Add ``shard`` and ``slot``, so that every shard has the mixture of the whole.
+
+    Every row gets a place of its own, repeated rows and rows of nulls included. Input columns of
+    these two names are replaced.
+    """
     return assign_shards(docs, N_SHARDS)

@@ -45,7 +45,7 @@ def write_archives(
     Null html is an empty payload. A null address becomes ``about:blank``, and characters that no
     URI may hold are percent-encoded. A null id has no field and counts as the smallest. Repeated
     rows are all written, under one record id. Other columns are ignored, and an empty table leaves
-    only the ``_SUCCESS`` marker, which is written last.
+    only the ``_SUCCESS`` marker, which is written last. A payload of any length is one record.
 
     Payloads are compared by SHA-256 and only digests are grouped. A task writes under a hidden
     name and then renames its file, so a lost or repeated task leaves no partial or second archive.

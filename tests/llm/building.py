@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -22,6 +23,23 @@ def prose(seed: int, n_words: int, letters: str = "abcdefghijklmnopqrstuvwxyz")
     return " ".join("".join(rng.choices(letters, k=rng.randint(2, 7))) for _ in range(n_words))
 
 
+def chained_hash(*values: int | str | bytes | None) -> int:
+    """Spark's ``xxhash64``, unsigned: each value's hash seeds the next. Integers are longs."""
+    state = 42
+    for value in values:
+        if isinstance(value, int):
+            value = (value % 2**64).to_bytes(8, "little")
+        elif isinstance(value, str):
+            value = value.encode()
+        if value is not None:
+            state = xxhash.xxh64_intdigest(value, state)
+    return state
+
+
+def plain_uniform(seed: int, *values: int | str | bytes | None) -> float:
+    return (chained_hash(seed.to_bytes(4, "little"), *values) >> 11) / 2**53
+
+
 def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 

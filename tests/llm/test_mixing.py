@@ -14,7 +14,7 @@ from panelcast.llm.mixing import (
     plan_mixture,
     word_count,
 )
-from tests.llm.building import table
+from tests.llm.building import plain_uniform, table
 
 SOURCED = "doc_id bigint, text string, source string"
 
@@ -66,6 +66,28 @@ def test_the_draw_depends_on_the_seed_and_not_on_partitioning(spark):
     assert copies(docs, 1) == copies(docs.repartition(5), 1) != copies(docs, 2)
 
 
+def test_copies_match_plain_draws(spark):
+    rows = [(key, "w " * (key % 7), ("a", "b", "c", "d", None)[key % 11 % 5]) for key in range(400)]
+    rows += [(None, "w w", "a"), (400, None, "b"), (401, "w " * 600, "c"), rows[8], rows[8]]
+    sizes = Counter()
+    for _, text, source in rows:
+        sizes[source] += len((text or "").split())
+    targets, expected = plain_targets(dict(sizes)), Counter()
+    for key, _, source in rows:
+        whole, fraction = divmod(targets[source] / sizes[source], 1)
+        expected[key] += int(whole) + (plain_uniform(7, key, source) < fraction)
+    docs = table(spark, rows, SOURCED)
+    plan = plan_mixture(docs, cyclic_weights(5, 2, 1), word_count("text"), seed=7)
+    assert Counter(row.doc_id for row in emit_copies(plan).collect()) == expected
+
+
+@pytest.mark.parametrize("sizes", [[], [500_000]])
+def test_an_empty_table_and_a_very_long_text(spark, sizes):
+    docs = table(spark, [(1, "w " * size, "a") for size in sizes], SOURCED)
+    mixed = emit_copies(plan_mixture(docs, cyclic_weights(5, 2, 1), word_count("text")))
+    assert [row["size"] for row in mixed.collect()] == sizes
+
+
 def test_numbers_run_on_across_partitions(spark):
     names = spark.range(200_000).selectExpr("sha2(string(id), 256) AS name")
     rows = numbered(names, F.col("name")).withColumn("part", F.spark_partition_id()).toArrow()

@@ -1,11 +1,12 @@
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from panelcast.llm.stages import keep_known_languages
 from panelcast.queries.inputs import read_table
-from tests.llm.building import table
+from tests.llm.building import prose, table
 
 CLASHING = ("row", "key", "language", "fingerprint", "contaminated", "size", "copy", "a.b")
 
@@ -43,6 +44,15 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, small_tables, document
     assert sharded == mixed
 
 
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES[1:])
+def test_later_stages_take_null_empty_long_and_repeated_texts(spark, small_tables, name, stage):
+    texts = [None, "", " \n", prose(0, 100_000), prose(1, 30)]
+    rows = [(key, text, None) for key, text in enumerate(texts)] + [(4, texts[4], None)]
+    docs = table(spark, rows, "doc_id bigint, text string, source string")
+    kept = sorted(row.doc_id for row in stage(spark, docs, small_tables).collect())
+    assert kept == ([0, 3, 4] if name == "simhash_near_dedup" else [0, 1, 2, 3, 4, 4])
+
+
 def test_a_corpus_without_language_labels_is_kept(spark, small_tables, documents):
     unlabelled = documents.withColumn("lang", F.lit(None).cast("string"))
     assert keep_known_languages(spark, unlabelled, small_tables).count() == documents.count()

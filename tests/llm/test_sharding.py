@@ -1,3 +1,5 @@
+import hashlib
+import json
 import zlib
 from collections import Counter, defaultdict
 
@@ -5,7 +7,7 @@ import pyarrow.parquet as pq
 
 from panelcast.llm import queries
 from panelcast.llm.sharding import assign_shards, write_shards
-from tests.llm.building import plan_of, table
+from tests.llm.building import chained_hash, plain_uniform, plan_of, table
 
 
 def assert_even_and_gapless(rows, n_shards: int) -> None:
@@ -18,6 +20,30 @@ def assert_even_and_gapless(rows, n_shards: int) -> None:
     assert max(sizes) - min(sizes) <= 1
 
 
+def plain_interleaving(rows: list[tuple], n_shards: int, seed: int) -> set[tuple]:
+    strata, order, sizes, placed = defaultdict(list), [], Counter(), set()
+    for row, n_copies in Counter(rows).items():
+        fields = {name: value for name, value in zip(("text", "source"), row) if value is not None}
+        digest = hashlib.md5(json.dumps(fields, separators=(",", ":")).encode()).digest()
+        strata[row[1]] += [(plain_uniform(seed, digest, copy), row) for copy in range(n_copies)]
+    for source, members in strata.items():
+        phase, ranked = plain_uniform(seed, chained_hash(source)), enumerate(sorted(members))
+        order += [((rank + phase) / len(members), row) for rank, (_, row) in ranked]
+    for rank, (_, row) in enumerate(sorted(order)):
+        shard = rank * n_shards // len(order)
+        placed.add((*row, shard, sizes[shard]))
+        sizes[shard] += 1
+    return placed
+
+
+def test_places_match_plain_interleaving(spark):
+    rows = [(f"text {key}", ("a", "a", "b", None)[key % 4]) for key in range(300)]
+    rows += [("tie", "a")] * 40 + [(None, None), ("", "b"), ("long " * 200_000, "c")]
+    docs = table(spark, rows, "text string, source string")
+    found = assign_shards(docs, 7, seed=3, rows_per_cell=16).collect()
+    assert len(found) == len(rows) and set(map(tuple, found)) == plain_interleaving(rows, 7, 3)
+
+
 def test_every_shard_has_the_mixture_of_the_whole(spark, tmp_path):
     source = "CASE WHEN id < 3000 THEN 'hot' WHEN id < 4500 THEN string(id % 3) END AS source"
     docs = spark.range(4_903).selectExpr("id", source)

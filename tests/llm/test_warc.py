@@ -53,6 +53,29 @@ def test_archives_inside_payloads_are_not_taken_for_records(spark, tmp_path, ran
     assert {(row.path.rsplit("/")[-1], row.offset, bytes(row.payload)) for row in found} == expected
 
 
+def read_in_sequence(content: bytes) -> list[tuple]:
+    records = []
+    while content:
+        head, content = content.split(b"\r\n\r\n", 1)
+        fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
+        size = int(fields["Content-Length"])
+        assert content[size : size + 4] == b"\r\n\r\n"
+        payload, content = content[:size].partition(b"\r\n\r\n")[2], content[size + 4 :]
+        records.append((fields["Page-ID"], fields["WARC-Type"], payload))
+    return records
+
+
+@pytest.mark.parametrize("compress", [False, True])
+def test_reading_in_ranges_matches_reading_in_sequence(spark, tmp_path, compress):
+    folder, unpack = tmp_path / "archives", gzip.decompress if compress else bytes
+    write_archives(table(spark, odd_pages(), PAGES), str(folder), compress=compress)
+    contents = (unpack(path.read_bytes()) for path in folder.glob("[!.]*.warc*"))
+    expected = sorted(record for content in contents for record in read_in_sequence(content))
+    found = read_archives(spark, str(folder), 900).select("fields", "payload").collect()
+    assert sorted((f["page-id"], f["warc-type"], bytes(body)) for f, body in found) == expected
+    assert len(expected) == len(odd_pages())
+
+
 def test_a_broken_chain_is_reported(spark, tmp_path):
     record, member = resource(b"x" * 200), resource(b"x" * 200, compress=True)
     files = {
