@@ -30,6 +30,8 @@ class KeyedTable:
         other_keys: The remaining keys.
         month_of: The date key that chooses a row's month, if the table is to have months.
         n_buckets: Fixed by the first batch. Choose it so that a partition suits a few tasks.
+        max_writes: The most writes that a read has to reconcile. The batch that would pass it
+            first compacts the table, so its own replay still finds the state before it.
     """
 
     def __init__(
@@ -40,8 +42,9 @@ class KeyedTable:
         other_keys: Sequence[str] = (),
         month_of: str | None = None,
         n_buckets: int = N_BUCKETS,
+        max_writes: int = 100,
     ):
-        self.spark, self.root, self.month_of = spark, root, month_of
+        self.spark, self.root, self.month_of, self.max_writes = spark, root, month_of, max_writes
         self.series_keys, self.keys = list(series_keys), [*series_keys, *other_keys]
         latest = next(files.names_descending(spark, f"{root}/done/*.json"), None)
         self.n_buckets = self._marker(latest)["n_buckets"] if latest else n_buckets
@@ -96,6 +99,8 @@ class KeyedTable:
     def _append(
         self, batch: int | str, extent: str, rows: DataFrame, deleted: DataFrame | None = None
     ) -> None:
+        if extent == _CHANGES and len(self._markers_in_force()) >= self.max_writes:
+            self.compact()
         latest = next(files.names_descending(self.spark, f"{self.root}/done/*.json"), "0")
         write = f"{1 + int(latest.split('_')[0]):08d}_{batch}_{extent}_{uuid.uuid4().hex[:8]}"
         changes = rows.withColumn("is_present", F.lit(True))

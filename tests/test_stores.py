@@ -150,6 +150,22 @@ def test_rows_of_a_batch_without_its_marker_never_count(spark, tmp_path, monkeyp
     assert table.applied_batches() == [0, 2, 3]
 
 
+def test_a_keyed_table_compacts_itself_and_replays_still_see_their_past(spark, tmp_path):
+    def combine(parts):
+        return parts.groupBy("key").agg(F.sum("value").alias("value"))
+
+    table = KeyedTable(spark, str(tmp_path), ["key"], max_writes=2)
+    for batch in range(4):
+        rows = spark.sql(f"SELECT explode(array('all', 'only {batch}')) AS key, 1L AS value")
+        table.add(batch, rows, combine)
+        table.add(batch, rows, combine)
+        assert dict(table.read_before(batch, rows, whole=True).collect()).get("all", 0) == batch
+    for older in tmp_path.glob("rows/*/write=*_[012]_changes_*/*.parquet"):
+        older.write_text("A made-up corruption, which any read of this file would notice.")
+    assert rows_of(table.read(), "*") == [("all", 4), *((f"only {n}", 1) for n in range(4))]
+    assert table.applied_batches() == [0, 1, 2, 3]
+
+
 def test_lookups_in_the_commit_log_do_not_grow_with_its_length(spark, tmp_path, touched):
     log, costs = CommitLog(spark, str(tmp_path)), []
     for batch in range(40):
