@@ -8,10 +8,7 @@ from panelcast.kernels import polynomials as poly
 
 Shape = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, ...]]
 """Given points as columns, and the problem of each: values, slopes and rough curvatures."""
-Residuals = Callable[[np.ndarray, np.ndarray], np.ndarray]
-"""Given points as rows, and the problem of each: ``residuals[time, point]``."""
 
-_PROBE = 1e-6
 _LONGEST_STEP = 1.0
 
 
@@ -59,36 +56,6 @@ def minimize(
     return best, ~np.isin(np.arange(start.shape[1]), rows)
 
 
-def least_squares(residuals: Residuals, free: np.ndarray, probes_at_once: int) -> Shape:
-    """Half the log of a sum of squares, by forward differences where ``free[problem, axis]``."""
-
-    def shape(points: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, ...]:
-        used = np.column_stack([np.ones(len(rows), bool), free[rows]])
-        breaks = np.flatnonzero(np.diff(used.sum(axis=1).cumsum() // probes_at_once)) + 1
-        pieces = zip(*(np.split(part, breaks) for part in (points.T, used, rows)))
-        products = np.concatenate([_products(residuals, *piece) for piece in pieces]).T
-        scaled = products[1:] / products[0, 0]
-        return np.log(products[0, 0]) / 2, scaled[:, 0] / _PROBE, scaled[:, 1:] / _PROBE**2
-
-    return shape
-
-
-def _products(residuals: Residuals, points: np.ndarray, used: np.ndarray, rows: np.ndarray):
-    """Per point, the inner products among its residuals and their change under each probe."""
-    owners, slots = np.nonzero(used)
-    probed, place = slots > 0, used.cumsum().reshape(used.shape) - 1
-    probes = points[owners]
-    probes[probed, slots[probed] - 1] += _PROBE
-    columns = residuals(probes, rows[owners])
-    padded = np.zeros((len(columns), len(owners) + used.shape[1]))
-    changes = padded[:, : len(owners)]
-    np.subtract(columns, columns.take(place[owners, 0], axis=1) * probed, out=changes)
-    neighbours = (padded[:, gap : gap + len(owners)] for gap in range(used.sum(axis=1).max()))
-    band = np.array([np.einsum("tb,tb->b", changes, shifted) for shifted in neighbours])
-    left, right = place[:, :, None], place[:, None, :]
-    return band[np.abs(left - right), np.minimum(left, right)] * (used[:, :, None] & used[:, None])
-
-
 def _learn_secant(matrix: np.ndarray, step: np.ndarray, change: np.ndarray) -> None:
     """A damped BFGS update, which supplies the curvature that a rough one misses near an edge."""
     expected = sum(matrix * step[:, None])

@@ -2,18 +2,19 @@
 
 The state is the level, the trend, a pair of terms per seasonal harmonic and the expected ARMA
 errors. Errors are linear in the starting state, so that state comes from a regression and only
-the smoothing parameters are searched.
+the smoothing parameters are searched, along their exact slope.
 """
 
 from collections import defaultdict
 from collections.abc import Mapping
 from itertools import count
+from math import prod
 from typing import NamedTuple
 
 import numpy as np
 
 from panelcast.kernels import polynomials as poly
-from panelcast.kernels.descent import least_squares, minimize
+from panelcast.kernels.descent import minimize
 from panelcast.kernels.records import Fit, FitTask
 
 _TOLERANCE = 0.01
@@ -21,6 +22,9 @@ _PERFECT_VARIANCE = 1e-16
 # A model must forget its past: over 1,024 periods an old error may grow by 1% a period at most.
 _FORGET_PERIODS = 1024
 _MAX_GROWTH = 1.01**_FORGET_PERIODS
+_VALUES_AT_ONCE = 200_000
+_ROWS_PER_TRANSFORM = 8
+_TINY = 1e-40
 
 Harmonics = Mapping[int, tuple[int, ...]]
 """The multiples of each season's frequency."""
@@ -32,6 +36,28 @@ class _Switches(NamedTuple):
     damped: np.ndarray
 
 
+class _System(NamedTuple):
+    """The model as ``y = readout . x + e`` and ``next x = transition @ x + gain * e``."""
+
+    readout: np.ndarray
+    transition: np.ndarray
+    gain: np.ndarray
+
+
+class _Filtered(NamedTuple):
+    """The best starting state ``seed``, and its one-step ``errors``, NaN for unstable models.
+
+    ``echo[row, time, state]`` is how a change of the state shows in later predictions. The seed
+    is a regression on ``design``, a part of the echo, whose inner products are ``gram``.
+    """
+
+    seed: np.ndarray
+    errors: np.ndarray
+    echo: np.ndarray
+    design: np.ndarray
+    gram: np.ndarray
+
+
 def fit_tbats(tasks: list[FitTask], available: Harmonics, max_steps: int) -> list[Fit]:
     """Fit one structure per task.
 
@@ -45,7 +71,7 @@ def fit_tbats(tasks: list[FitTask], available: Harmonics, max_steps: int) -> lis
     with np.errstate(all="ignore"):
         for (_, steps, counts, n_lags), rows in alike.items():
             harmonics = {season: available[season][:n] for season, n in zip(available, counts) if n}
-            batch = _Batch([tasks[row] for row in rows], harmonics, n_lags)
+            batch = TbatsBatch([tasks[row] for row in rows], harmonics, n_lags)
             fits |= zip(rows, batch.fit(steps, max_steps))
     return [fits[row] for row in range(len(tasks))]
 
@@ -68,7 +94,31 @@ def _angles(harmonics: Harmonics) -> np.ndarray:
     return np.array([2 * np.pi * j / season for season, own in harmonics.items() for j in own])
 
 
-class _Batch:
+def _orbit(start: np.ndarray, matrix: np.ndarray, n: int, reach: int = 0):
+    """``start @ matrix^t`` for t below ``n``, and a power of the matrix of at least ``reach``."""
+    orbit, periods = start[:, None], 1
+    while periods < max(n, reach):
+        if periods < n:
+            orbit = np.concatenate([orbit, orbit[:, : n - periods] @ matrix], axis=1)
+        matrix, periods = matrix @ matrix, 2 * periods
+    return orbit, matrix
+
+
+def _carried_forward(weights: np.ndarray, signal: np.ndarray) -> np.ndarray:
+    """Per period, the signal's earlier values, weighted by how long ago they were; time is last.
+
+    numpy transforms rows several at a time and rounds any left over differently, so none are.
+    """
+    *leading, n = weights.shape
+    n_rows, size = prod(leading), min(odd << (2 * n // odd).bit_length() for odd in (1, 3, 5, 9))
+    padded = np.zeros((2, n_rows + -n_rows % _ROWS_PER_TRANSFORM, size))
+    own = padded[:, :n_rows].reshape(2, *leading, size)
+    own[0, ..., 1:n], own[1, ..., :n] = weights[..., :-1], signal
+    sums = np.fft.irfft(np.multiply(*np.fft.rfft(padded)), size)
+    return sums[:n_rows, :n].reshape(weights.shape)
+
+
+class TbatsBatch:
     """Series of one length, one set of harmonics and one number of ARMA states.
 
     Values are divided by their geometric mean (mean size if some are not positive), which makes
@@ -83,7 +133,7 @@ class _Batch:
         values = np.array([task.history for task in tasks])
         box_cox, trend, damped = np.bool(switches)
         self.on = _Switches(box_cox & (values.min(axis=1) > 0), trend, damped & trend)
-        self.harmonics, self.n_lags = harmonics, n_lags
+        self.harmonics, self.angles, self.n_lags = harmonics, _angles(harmonics), n_lags
         size = np.where(self.on.box_cox, np.exp(np.log(values).mean(1)), np.abs(values).mean(1))
         self.scale = np.where(size > 0, size, 1)[:, None]
         self.values = values / self.scale
@@ -100,9 +150,13 @@ class _Batch:
         gains = [x for own in self.harmonics.values() for x in (0.2 / np.sqrt(len(own)), 0)]
         start = self.free * np.array([0.8, 0.3, 0.8, 0.5, *gains, *[0, 0] * self.n_lags])
 
-        at_once = 1 + 500_000 // (n * (3 + 2 * len(_angles(self.harmonics))))
-        shape = least_squares(lambda *probes: self._errors(*probes)[1].T, self.free, at_once)
-        best, converged = minimize(shape, start.T, np.full(n_rows, _TOLERANCE / n), max_steps)
+        def in_pieces(points: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, ...]:
+            at_once = 1 + _VALUES_AT_ONCE // (n * (3 + 2 * len(self.angles)))
+            pieces = (slice(at, at + at_once) for at in range(0, len(rows), at_once))
+            shapes = [self.shape(points.T[piece], rows[piece]) for piece in pieces]
+            return tuple(np.concatenate(parts).T for parts in zip(*shapes))
+
+        best, converged = minimize(in_pieces, start.T, np.full(n_rows, _TOLERANCE / n), max_steps)
         return self._results(best.T, converged, steps)
 
     def _parameters(self, points: np.ndarray, rows: np.ndarray) -> dict[str, np.ndarray]:
@@ -128,10 +182,8 @@ class _Batch:
             values |= {f"{name}{lag}": term for lag, term in enumerate(terms, start=1)}
         return values
 
-    def _system(self, values: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The model as ``y = readout . x + e`` and ``next x = transition @ x + gain * e``."""
-        angles = _angles(self.harmonics)
-        waves, errors = 2 + 2 * np.arange(len(angles)), 2 + 2 * len(angles) + np.arange(self.n_lags)
+    def _gains(self, values: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """What the states take from the expected ARMA error, and what from the one-step error."""
         seasonal = [
             values[f"gamma{part}_{season}"]
             for season, own in self.harmonics.items()
@@ -139,7 +191,12 @@ class _Batch:
         ]
         lags = range(1, self.n_lags + 1)
         ar, ma = ([values[f"{name}{lag}"] for lag in lags] for name in ("ar", "ma"))
-        gain = np.column_stack([values["alpha"], values["beta"], *seasonal, *ar])
+        smoothing = [values["alpha"], values["beta"], *seasonal]
+        return tuple(np.array([*smoothing, *own]).T.copy() for own in (ar, np.add(ar, ma)))
+
+    def _system(self, values: dict[str, np.ndarray]) -> _System:
+        angles, (expected, gain) = self.angles, self._gains(values)
+        waves, errors = 2 + 2 * np.arange(len(angles)), 2 + 2 * len(angles) + np.arange(self.n_lags)
         readout = np.zeros_like(gain)
         readout[:, [0, *waves, errors[0]]] = 1
         transition = np.zeros((*gain.shape, gain.shape[1]))
@@ -148,42 +205,79 @@ class _Batch:
         transition[:, waves, waves] = transition[:, waves + 1, waves + 1] = np.cos(angles)
         transition[:, waves, waves + 1] = np.sin(angles)
         transition[:, waves + 1, waves] = -np.sin(angles)
-        transition[:, :, errors[0]] = gain
-        gain[:, errors] += np.column_stack(ma)
-        return readout, transition, gain
-
-    def _errors(self, points: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The best starting state and its one-step errors, which are NaN for unstable models."""
-        values = self._parameters(points, rows)
-        n, power = self.values.shape[1], values["box_cox_lambda"][:, None]
-        transformed = np.expm1(power * self.logs[rows]) / power
-        series = np.where(self.on.box_cox[rows, None], transformed, self.values[rows])
-        first = series[:, :1]
-        readout, transition, gain = self._system(values)
+        transition[:, :, errors[0]] = expected
+        return _System(readout, transition, gain)
+
+    def _transformed(self, power: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        powered = np.expm1(power[:, None] * self.logs[rows]) / power[:, None]
+        return np.where(self.on.box_cox[rows, None], powered, self.values[rows])
+
+    def _filter(self, system: _System, series: np.ndarray) -> _Filtered:
+        readout, transition, gain = system
         decay = transition - gain[:, :, None] * readout[:, None, :]
-        echo, periods = readout[:, None, :], 1
-        while periods < max(n, _FORGET_PERIODS):
-            if periods < n:
-                echo = np.hstack([echo, echo[:, : n - periods] @ decay])
-            decay, periods = decay @ decay, 2 * periods
-        weights = np.fft.rfft((echo @ gain[:, :, None])[:, :, 0], 1 << (2 * n - 1).bit_length())
+        echo, remains = _orbit(readout, decay, series.shape[1], _FORGET_PERIODS)
+        first = series[:, :1]
         errors = series - first
-        spectrum = np.fft.rfft(errors, 2 * (weights.shape[1] - 1))
-        errors[:, 1:] -= np.fft.irfft(weights * spectrum)[:, : n - 1]
-        stable = np.abs(decay).max(axis=(1, 2)) <= _MAX_GROWTH
+        errors -= _carried_forward((echo @ gain[:, :, None])[:, :, 0], errors)
+        stable = np.abs(remains).max(axis=(1, 2)) <= _MAX_GROWTH
         design = np.where(stable[:, None, None], echo[:, :, : -self.n_lags], 0)
         gram = design.mT @ design
         gram += (1e-10 * gram + 1e-10) * np.eye(gram.shape[1])
         seed = np.linalg.solve(gram, design.mT @ errors[:, :, None])
         errors -= (design @ seed)[:, :, 0]
         seed[:, 0] += first
-        return seed[:, :, 0], np.where(stable[:, None], errors, np.nan)
+        errors[~stable] = np.nan
+        return _Filtered(seed[:, :, 0], errors, echo, design, gram)
+
+    def shape(self, points: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Half the log of the sum of squared errors, its slope and its rough curvature.
+
+        Each coordinate pushes the states in one direction, in step with one signal, and the echo
+        carries that into later errors. What another seed would undo is projected out (Kaufman,
+        1975). The power and the damping also move the errors at once.
+        """
+        axes = np.eye(points.shape[1])
+        probes = (points[:, None] + 1j * _TINY * axes).reshape(-1, len(axes))
+        moved = self._parameters(probes, rows.repeat(len(axes)))
+        rates = {name: value.imag / _TINY for name, value in moved.items()}
+        values = {name: value.real[:: len(axes)] for name, value in moved.items()}
+        power, system = values["box_cox_lambda"], self._system(values)
+        series = self._transformed(power, rows)
+        seed, errors, echo, design, gram = self._filter(system, series)
+        trend, arma_errors = self._slow_states(system, seed, errors)
+
+        pushes = self._gains(rates)[1].reshape(len(rows), len(axes), -1)
+        pushes[:, [0, 2]] = system.gain[:, None]
+        pushes[:, 2, :2] -= 1
+        signals = np.repeat(arma_errors[:, None], len(axes), axis=1)
+        by_power = self.logs[rows] * series + (self.logs[rows] - series) / power[:, None]
+        signals[:, 0] = by_power * rates["box_cox_lambda"][0 :: len(axes), None]
+        signals[:, 2] = -trend * rates["phi"][2 :: len(axes), None]
+        signals[:, -self.n_lags :] = errors[:, None]
+
+        changes = -_carried_forward(pushes @ echo.mT, signals)
+        changes[:, [0, 2]] += signals[:, [0, 2]]
+        changes[~self.free[rows]] = 0
+        changes -= np.linalg.solve(gram, (changes @ design).mT).mT @ design.mT
+        squares = (errors**2).sum(axis=1)
+        slope = (changes @ errors[:, :, None])[:, :, 0] / squares[:, None]
+        return np.log(squares) / 2, slope, changes @ changes.mT / squares[:, None, None]
+
+    def _slow_states(self, system: _System, seed: np.ndarray, errors: np.ndarray):
+        """The trend and the ARMA error of every period; no other state feeds into them."""
+        own, n = [1, *range(-self.n_lags, 0)], errors.shape[1]
+        transition = np.ascontiguousarray(system.transition[:, own][:, :, own].mT)
+        responses, _ = _orbit(np.ascontiguousarray(system.gain[:, own]), transition, n)
+        paths = _carried_forward(responses.mT[:, :2], errors[:, None])
+        fading = seed[:, 1:2] * transition[:, 0, :1] ** np.arange(n)
+        return paths[:, 0] + fading, paths[:, 1] + errors
 
     def _results(self, points: np.ndarray, converged: np.ndarray, steps: int) -> list[Fit]:
         n_rows, n = self.values.shape
         values = self._parameters(points, np.arange(n_rows))
-        seed, errors = self._errors(points, np.arange(n_rows))
-        readout, transition, gain = self._system(values)
+        system = readout, transition, gain = self._system(values)
+        series = self._transformed(values["box_cox_lambda"], np.arange(n_rows))
+        seed, errors, *_ = self._filter(system, series)
         states = [np.pad(seed, ((0, 0), (0, self.n_lags)))]
         for error in np.pad(errors, ((0, 0), (0, steps - 1))).T:
             states.append(np.einsum("bij,bj->bi", transition, states[-1]) + gain * error[:, None])

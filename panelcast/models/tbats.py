@@ -135,9 +135,12 @@ class Tbats(Model):
             params.box_cox AS box_cox, params.trend AS trend, params.damped AS damped,
             params.harmonics AS harmonics,
             params.p + move % 2 AS p, params.q + int(move > 1) AS q) AS params))"""
+        # A series' settings stay in one task, where they are fitted as one batch.
+        turn = F.expr("shiftright(search, 33) + search % shiftleft(1L, 33)")
         while True:
             tasks = frontier.withColumns(exprs(work=moved)).drop("params", "moves")
-            fits = materialize(model.fit_lists(tasks.repartition(n_tasks)))
+            tasks = tasks.repartitionById(n_tasks, (turn % n_tasks).cast("int"))
+            fits = materialize(model.fit_lists(tasks))
             passes.append(fits)
             frontier, (n_growing,) = materialize_measuring(
                 fits.where(f"{_SCORE} < score")

@@ -12,7 +12,7 @@ from panelcast import Fit, FitTask, Sarima, Tbats
 from panelcast.kernels import arma
 from panelcast.kernels import polynomials as poly
 from panelcast.kernels.likelihood import Likelihoods
-from panelcast.kernels.tbats import fit_tbats
+from panelcast.kernels.tbats import TbatsBatch, fit_tbats
 from panelcast.models.grids import sarima_grid
 from tests.dense_gaussian import Order, best_nudge, evaluate, is_allowed
 
@@ -171,6 +171,20 @@ def test_a_fit_is_the_same_to_the_last_bit_in_any_batch(kernel, grid):
         assert list(kernel([single])[0].forecast) == list(together.forecast)
 
 
+@pytest.mark.parametrize("n_periods", [17, 64, 300])
+@pytest.mark.parametrize("params", [*STRUCTURES[1::3], PLAIN_TREND | {"trend": 0, "q": 2}])
+def test_the_tbats_slope_is_that_of_central_differences(params, n_periods):
+    history = 40 + 0.1 * np.arange(n_periods) + simulate(n_periods, ar=0.6)
+    batch = TbatsBatch([task(history, params)], {3: (1,), 12: (1, 2)}, n_lags=2)
+    free = batch.free[0]
+    point = free * np.r_[0.7, 0.2, 0.6, 0.4, 0.15, 0.1, 0.1, -0.1, 0.3, -0.2, 0.2, 0.1]
+    steps = 1e-5 * np.diag(free)
+    points = np.vstack([point, point + steps, point - steps])
+    values, slopes, _ = batch.shape(points, np.zeros(len(points), int))
+    above, below = np.split(values[1:], 2)
+    assert slopes[0] == pytest.approx((above - below) / 2e-5, abs=1e-6)
+
+
 def test_tbats_continues_a_trend_with_two_seasons():
     time = np.arange(75)
     signal = 1000 + 5 * time + 80 * np.sin(time * np.pi / 6) + 30 * np.cos(time * np.pi / 1.5)
