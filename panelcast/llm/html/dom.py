@@ -45,7 +45,7 @@ _MAX_DEPTH = 100
 """Deeper elements become siblings of their parents, as in browsers. Their text stays."""
 
 
-@dataclass(eq=False)
+@dataclass(eq=False, slots=True)
 class Node:
     """A block element. One that holds nothing but ``text`` is a leaf; bare text has no tag."""
 
@@ -89,7 +89,7 @@ class _TreeBuilder:
 
     def add_text(self, text: str) -> None:
         if not self._muted:
-            self._run.append(unescape(text))
+            self._run.append(unescape(text) if "&" in text else text)
             if self._in_link:
                 self._link_chars += len(self._run[-1].strip())
 
@@ -138,7 +138,7 @@ class _TreeBuilder:
 
     def _end_run(self) -> None:
         if self._run:
-            if text := " ".join("".join(self._run).split()):
+            if text := _collapsed("".join(self._run)):
                 leaf = Node("", text=text, is_link=2 * self._link_chars > len(text))
                 self._open[-1].children.append(leaf)
             self._run, self._link_chars = [], 0
@@ -154,9 +154,14 @@ class _TreeBuilder:
             self._muted, self._in_link = [], False
 
 
+def _collapsed(text: str) -> str:
+    """With single spaces between its words. The space is the only printable white space."""
+    return text.strip() if text.isprintable() and "  " not in text else " ".join(text.split())
+
+
 def _describe(tag: str, attributes: str) -> tuple[str, str, Doubt]:
     """The role that an element declares, the words of its names, and what those suggest."""
-    if not _TELLING_ATTRIBUTE.search(attributes):
+    if not attributes or not _TELLING_ATTRIBUTE.search(attributes):
         return _role(tag, []), "", Doubt.FURNITURE if tag == "form" else Doubt.NONE
     names, is_hidden = [], False
     for name, value in _ATTRIBUTE.findall(attributes):

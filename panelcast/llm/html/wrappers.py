@@ -9,7 +9,7 @@ a host together.
 
 import json
 import zlib
-from collections.abc import Callable
+from collections.abc import Callable, Hashable, Sequence
 
 import xxhash
 from pyspark.sql import Column, DataFrame
@@ -82,7 +82,7 @@ def extract_main_text(
             .agg(F.sort_array(F.collect_set("wrapper")).alias("wrappers"))
         )
         wrapped = join_group_facts(signed.select("row", _kind()), own_wrappers, ["kind"], "count")
-    text = batched(_decoding(_templates, _extract), "string")("wrappers", html)
+    text = batched(_extractor(), "string")("wrappers", html)
     return unpacked(wrapped.withColumn("text", text), "text")
 
 
@@ -163,7 +163,7 @@ def _constants(members: DataFrame, pivots: DataFrame, min_share: float) -> DataF
     """Per ``layout`` and ``pivot``, the ``nodes`` that win the vote of the layout's stories."""
     is_rare = f"level != {BY_HOST} AND if(level = {BY_TAGS}, n_versions, n_stories) <= 2 AS is_rare"
     facts = pivots.selectExpr("layout", "trees", "n_pages", is_rare)
-    ballot = batched(_decoding(_pivot_shapes, _ballot), "array<array<int>>")
+    ballot = batched(_voter(), "array<array<int>>")
     ballots = materialize(
         join_group_facts(members.select("layout", "story", "tree"), facts, ["layout"], "n_pages")
         .select("layout", "story", ballot("trees", "tree", "is_rare").alias("agreed"))
@@ -183,19 +183,29 @@ def _constants(members: DataFrame, pivots: DataFrame, min_share: float) -> DataF
     )
 
 
-def _decoding(decode: Callable, function: Callable) -> Callable:
-    """Decode a group's trees, the first argument, once per task and not once per page."""
+def _remembering(decode: Callable, capacity: int) -> Callable:
+    """Decode a value that keeps coming up once per task, and not once per row."""
     decoded = {}
 
-    def apply(trees: list, *page: object) -> object:
-        key = tuple(trees)
-        if key not in decoded:
-            if len(decoded) == _CACHED_GROUPS:
+    def recall(value: Hashable) -> object:
+        if value not in decoded:
+            if len(decoded) == capacity:
                 decoded.clear()
-            decoded[key] = decode(trees)
-        return function(decoded[key], *page)
+            decoded[value] = decode(value)
+        return decoded[value]
 
-    return apply
+    return recall
+
+
+def _voter() -> Callable:
+    """A page's ballots in its layouts follow each other, so its tree is decoded once for all."""
+    pivots, page = _remembering(_pivot_shapes, _CACHED_GROUPS), _remembering(_page_shape, 1)
+    return lambda trees, tree, is_rare: _ballot(pivots(tuple(trees)), *page(tree), is_rare)
+
+
+def _extractor() -> Callable:
+    templates = _remembering(_templates, _CACHED_GROUPS)
+    return lambda wrappers, html: _extract(templates(tuple(wrappers)), html)
 
 
 def _digest(html: bytes | None) -> tuple | None:
@@ -225,15 +235,20 @@ def _opened(tree: bytes) -> list:
     return json.loads(zlib.decompress(tree))
 
 
-def _pivot_shapes(trees: list[bytes]) -> list[Shape]:
-    return [Shape.of_outline(_opened(tree)[0]) for tree in trees]
+def _page_shape(tree: bytes) -> tuple[Shape, list[int], bool]:
+    outline, sizes, is_declared = _opened(tree)
+    return Shape.of_outline(outline), sizes, is_declared
+
 
+def _pivot_shapes(trees: Sequence[bytes]) -> list[Shape]:
+    return [_page_shape(tree)[0] for tree in trees]
 
-def _ballot(pivots: list[Shape], tree: bytes, is_rare: bool) -> list[list[int] | None]:
+
+def _ballot(
+    pivots: list[Shape], page: Shape, sizes: list[int], is_declared: bool, is_rare: bool
+) -> list[list[int] | None]:
     """Per pivot the nodes that a page shares; null where it has no say."""
-    outline, sizes, is_declared = _opened(tree)
-    page, n_own = Shape.of_outline(outline), sum(sizes)
-    agreed = []
+    agreed, n_own = [], sum(sizes)
     for pivot in pivots:
         shared = dict(equal_texts(pivot, page))
         n_shared = sum(sizes[number] for number in shared.values())
@@ -251,7 +266,7 @@ def _signatures(html: bytes | None) -> list[int] | None:
     return signatures(root) if any(node.text for node in root.walk()) else None
 
 
-def _templates(wrappers: list[str]) -> list[Shape]:
+def _templates(wrappers: Sequence[str]) -> list[Shape]:
     shapes = (Shape.of_outline(outline) for wrapper in wrappers for outline in json.loads(wrapper))
     return list({shape.identity: shape for shape in shapes}.values())
 

@@ -248,3 +248,9 @@ def test_the_query_returns_each_whole_article(spark, larger_tables):
         text = " ".join(html.unescape(re.sub("<[^>]*>", " ", article)).split())
         expected.add((page_id, url, text, len(text)))
     assert set(map(tuple, queries.page_texts(spark, larger_tables).collect())) == expected
+
+
+@pytest.mark.parametrize("gap", [" ", "  ", "\t", "\r\n", "\u00a0", "\u2003 ", "&nbsp;", "&#32; "])
+def test_any_white_space_in_a_block_becomes_one_space(gap):
+    page = f"<article><p>{gap}one{gap}two &amp; three{gap}</p></article>"
+    assert main_text(parse(page.encode())) == "one two & three"
