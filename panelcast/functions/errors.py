@@ -7,9 +7,12 @@ def ape(actual: str, predicted: str) -> str:
 
 
 def apes(actuals: str, predictions: str) -> str:
-    """The absolute percentage errors that exist between two arrays of one length."""
-    error = ape("actual", "predicted")
-    return f"array_compact(zip_with({actuals}, {predictions}, (actual, predicted) -> {error}))"
+    """The absolute percentage errors that exist between two arrays of one length.
+
+    Missing ones are marked -1, since Spark compiles the removal of a value but not that of nulls.
+    """
+    error = f"coalesce({ape('actual', 'predicted')}, -1)"
+    return f"array_remove(zip_with({actuals}, {predictions}, (actual, predicted) -> {error}), -1)"
 
 
 def to_two_places(value: str) -> str:

@@ -16,7 +16,7 @@ from panelcast.functions.sql import exprs, named
 from panelcast.operators.densify import pack_values
 from panelcast.operators.holidays import HOLIDAY_COLUMNS, with_holiday_counts
 from panelcast.settings import ForecastSpec, PanelSpec
-from panelcast.workspace import materialize
+from panelcast.workspace import materialize_measuring
 
 BACKTEST = "backtest"
 REFIT = "refit"
@@ -42,8 +42,8 @@ class SeriesSet:
         """The same series, computed once and counted."""
         if self.count is not None:
             return self
-        frame = materialize(self.frame)
-        count, mean_length = frame.selectExpr("count(*)", "coalesce(avg(size(y)), 0)").first()
+        sizes = F.count("*"), F.expr("coalesce(avg(size(y)), 0)")
+        frame, (count, mean_length) = materialize_measuring(self.frame, *sizes)
         return replace(self, frame=frame, count=count, mean_length=mean_length)
 
     def only(self, chosen: DataFrame) -> "SeriesSet":

@@ -11,6 +11,7 @@ from panelcast.functions.sql import exprs, named, quoted
 from panelcast.operators.joins import join_group_facts
 from panelcast.operators.postings import measure_names, roll_up
 from panelcast.settings import PanelSpec
+from panelcast.workspace import full_width
 
 _months_between = Grain.MONTHLY.distance
 
@@ -100,7 +101,8 @@ def trimmed_sums(sums: DataFrame, bounds: DataFrame, spec: PanelSpec) -> DataFra
     is_kept = "first_day >= start_date AND first_day <= end_date"
     period = named(ds=grain.period_end(f"if({is_kept}, first_day, start_date)"))
     values = {name: f"coalesce(sum(if({is_kept}, {quoted(name)}, 0)), 0)" for name in measures}
-    joined = sums.repartition(*keys).join(bounds, keys)
+    # Filling and modelling series is heavy for their bytes, so these partitions are not merged.
+    joined = sums.repartition(full_width(sums.sparkSession), *keys).join(bounds, keys)
     return joined.groupBy(*bounds.columns, *period).agg(*named(**values))
 
 

@@ -18,6 +18,7 @@ from panelcast.operators.quantiles import exact_quantiles
 from panelcast.queries import planning
 from panelcast.queries.inputs import CHARGES, prepared_billing, read_table
 from panelcast.sources.csv_exports import first_and_last_lines
+from panelcast.workspace import full_width
 from tests.building import panel_of, rows_of
 
 
@@ -73,6 +74,12 @@ def test_the_closed_form_search_adds_no_shuffle_and_no_python(spark, small_table
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", after)
 
 
+def test_series_are_modelled_on_all_cores_however_few_bytes_they_have(spark, small_tables):
+    series = prepared_billing(spark, small_tables).series().materialized()
+    assert series.frame.rdd.getNumPartitions() == full_width(spark)
+    assert series.count == series.frame.count()
+
+
 @pytest.mark.parametrize("query", [planning.plan_requested_runs, planning.candidate_grid])
 def test_expanding_all_needs_no_cross_join(spark, small_tables, plan_of, query):
     assert not re.search("Cartesian|NestedLoop", plan_of(query(spark, small_tables)))
