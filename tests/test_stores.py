@@ -217,3 +217,34 @@ def test_the_slots_of_many_runs_are_read_in_one_scan(spark, tmp_path):
     assert rows_of(rows, "*") == [("a", 0), ("b", 1), ("c", 0), ("d", 3), ("e", 3)]
     with pytest.raises(ValueError, match="year"):
         store.read("rows", year="2019")
+
+
+def save_slots(store: SlotStore, datasets: range, value: int, selection: str = "All") -> None:
+    """One run with two series of one value in each of the numbered datasets."""
+    records = store.spark.range(datasets.start, datasets.stop, numPartitions=1).selectExpr(
+        "'set ' || id AS dataset",
+        f"'{selection}' AS selection",
+        "if(id % 2 = 0, 'May-2020', 'June-2020') AS as_of",
+        "2 AS n_rows",
+    )
+    rows = records.selectExpr(*store.slot, "explode(array('A', 'B')) AS series_id", f"{value} AS y")
+    store.save(records, {"panel": rows})
+
+
+def test_many_datasets_share_files_and_are_still_replaced_one_by_one(spark, tmp_path):
+    store = SnapshotStore(spark, str(tmp_path))
+    save_slots(store, range(0, 2), value=1)
+    save_slots(store, range(1, 300), value=2)
+    save_slots(store, range(2, 3), value=3)
+    save_slots(store, range(150, 300), value=4)
+    assert len(list(tmp_path.rglob("*.parquet"))) < 150
+
+    latest = [1, 2, 3, *[2] * 147, *[4] * 150]
+    expected = sorted((f"set {n}", name, y) for n, y in enumerate(latest) for name in "AB")
+    assert rows_of(store.read("panel"), "dataset", "series_id", "y") == expected
+    for n in (0, 1, 2, 3, 299):
+        found = store.read("panel", dataset=f"set {n}")
+        assert rows_of(found, "dataset", "y") == [(f"set {n}", latest[n])] * 2
+        (record,) = store.latest_records(["dataset"], dataset=f"set {n}").collect()
+        assert int(record.run.split("_")[0]) == latest[n]
+    assert store.read("panel", dataset="set 300").isEmpty()
