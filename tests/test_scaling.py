@@ -4,6 +4,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +18,8 @@ from panelcast.operators.postings import roll_up, target_postings
 from panelcast.operators.quantiles import exact_quantiles
 from panelcast.queries import planning
 from panelcast.queries.inputs import CHARGES, prepared_billing, read_table
-from panelcast.sources.csv_exports import first_and_last_lines
+from panelcast.sources.commits import CommitLog
+from panelcast.sources.csv_exports import POSTINGS, first_and_last_lines, ingested
 from panelcast.workspace import full_width
 from tests.building import panel_of, rows_of
 
@@ -138,3 +140,44 @@ def test_headers_are_found_without_sorting_the_lines(spark, tmp_path, plan_of):
     plan = plan_of(first_and_last_lines(CsvExports(spark, str(tmp_path)).lines()))
     on_every_line = plan[plan.rindex("Exchange") :]
     assert "partial_min_by" in on_every_line and "Sort" not in on_every_line
+
+
+@pytest.fixture(scope="module")
+def many_exports(spark, tmp_path_factory) -> CsvExports:
+    """100 folders for each core, with one made-up posting in each."""
+    root = tmp_path_factory.mktemp("exports")
+    for number in range(100 * spark.sparkContext.defaultParallelism):
+        (root / f"site {number}").mkdir()
+        text = "posted_date,billing_entity,total_charge\n2020-01-01,A,1.50\n"
+        (root / f"site {number}" / "charges.csv").write_text(text)
+    return CsvExports(spark, str(root))
+
+
+def test_small_exports_are_ingested_into_a_few_files_per_core(spark, many_exports, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    saved = many_exports.ingest(many_exports.lines(), CommitLog(spark, str(tmp_path)), "all")
+    postings = ingested([saved], POSTINGS)
+    assert postings.count() == 100 * cores and len(postings.inputFiles()) <= 2 * cores
+
+
+@pytest.fixture
+def widest_stage(spark):
+    """A function that gives the most tasks of any stage since the test began."""
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+
+    def new_stage() -> int:
+        return context.range(1, numSlices=1).map(lambda _: TaskContext.get().stageId()).first()
+
+    def most_tasks() -> int:
+        stages = map(tracker.getStageInfo, range(first, new_stage()))
+        return max(stage.numTasks for stage in stages if stage)
+
+    first = new_stage()
+    return most_tasks
+
+
+def test_export_folders_are_not_listed_by_a_task_each(spark, many_exports, widest_stage):
+    cores = spark.sparkContext.defaultParallelism
+    lines, folders = many_exports.lines(), many_exports.folders()
+    assert widest_stage() <= 2 * cores
+    assert (lines.count(), folders.count()) == (200 * cores, 100 * cores)
