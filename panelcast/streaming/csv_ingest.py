@@ -9,7 +9,13 @@ from panelcast.functions.sql import column
 from panelcast.operators.densify import stack
 from panelcast.operators.postings import exact_measure, measure_names, sum_each
 from panelcast.sources.commits import CommitLog
-from panelcast.sources.csv_exports import POSTINGS, QUARANTINE, CsvExports, ingested
+from panelcast.sources.csv_exports import (
+    POSTINGS,
+    QUARANTINE,
+    CsvExports,
+    ingested,
+    packing_small_files,
+)
 from panelcast.streaming.job import StreamJob
 
 
@@ -21,6 +27,10 @@ class CsvIngest(StreamJob):
         self.exports = exports
         self.log = CommitLog(exports.spark, f"{folder}/ingested")
 
+    def catch_up(self) -> None:
+        with packing_small_files(self.spark):
+            super().catch_up()
+
     def writers(self) -> dict[str, DataStreamWriter]:
         def on_batch(lines: DataFrame, batch: int) -> None:
             if not self.log.find(f"batch-{batch}"):

@@ -5,7 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from panelcast.workspace import scratch_tables
+from panelcast.workspace import listing_in_bulk, scratch_tables
 
 
 class StreamJob(ABC):
@@ -26,13 +26,14 @@ class StreamJob(ABC):
 
     def catch_up(self) -> None:
         """Process everything that has arrived, then stop."""
-        queries = self.start(availableNow=True)
-        try:
-            for query in queries:
-                query.awaitTermination()
-        finally:
-            for query in queries:
-                query.stop()
+        with listing_in_bulk(self.spark):
+            queries = self.start(availableNow=True)
+            try:
+                for query in queries:
+                    query.awaitTermination()
+            finally:
+                for query in queries:
+                    query.stop()
 
     @abstractmethod
     def writers(self) -> dict[str, DataStreamWriter]:

@@ -20,6 +20,7 @@ from panelcast.queries import planning
 from panelcast.queries.inputs import CHARGES, prepared_billing, read_table
 from panelcast.sources.commits import CommitLog
 from panelcast.sources.csv_exports import POSTINGS, first_and_last_lines, ingested
+from panelcast.streaming.csv_ingest import CsvIngest
 from panelcast.workspace import full_width
 from tests.building import panel_of, rows_of
 
@@ -181,3 +182,12 @@ def test_export_folders_are_not_listed_by_a_task_each(spark, many_exports, wides
     lines, folders = many_exports.lines(), many_exports.folders()
     assert widest_stage() <= 2 * cores
     assert (lines.count(), folders.count()) == (200 * cores, 100 * cores)
+
+
+def test_arriving_exports_are_not_listed_by_a_task_each(
+    spark, many_exports, widest_stage, tmp_path
+):
+    job, settings = CsvIngest(many_exports, str(tmp_path)), spark.conf.getAll
+    job.catch_up()
+    assert widest_stage() <= 2 * full_width(spark) and spark.conf.getAll == settings
+    assert job.table(POSTINGS).count() == 100 * spark.sparkContext.defaultParallelism
