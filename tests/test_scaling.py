@@ -13,6 +13,7 @@ from panelcast.models import grid_search, single_fit
 from panelcast.models.families import closed_form_family, standard_families
 from panelcast.models.fitting import candidate_array, fit_candidates, share_out
 from panelcast.models.grids import sarima_grid
+from panelcast.operators.densify import attach_sides
 from panelcast.operators.joins import join_group_facts
 from panelcast.operators.postings import roll_up, target_postings
 from panelcast.operators.quantiles import exact_quantiles
@@ -191,3 +192,17 @@ def test_arriving_exports_are_not_listed_by_a_task_each(
     job.catch_up()
     assert widest_stage() <= 2 * full_width(spark) and spark.conf.getAll == settings
     assert job.table(POSTINGS).count() == 100 * spark.sparkContext.defaultParallelism
+
+
+def test_sources_are_combined_in_more_tasks_as_they_grow(spark):
+    def n_tasks(n_rows: int) -> int:
+        days = spark.range(n_rows).where("id < 1000").selectExpr(
+            "string(id % 50) AS series_id", "date_add(DATE'2020-01-01', int(id / 50)) AS ds"
+        )
+        target, side = (days.withColumn(name, F.lit(1)) for name in ("y", "visit_count"))
+        combined = attach_sides(target, [side], ["series_id"])
+        assert tuple(combined.agg(F.count("*"), F.sum("visit_count")).first()) == (1000, 1000)
+        return combined.rdd.getNumPartitions()
+
+    n_rows = 2**19 * spark.sparkContext.defaultParallelism
+    assert n_tasks(3 * n_rows) == 3 * n_tasks(n_rows)
