@@ -17,8 +17,8 @@ from panelcast.operators.densify import attach_sides
 from panelcast.operators.joins import join_group_facts
 from panelcast.operators.postings import roll_up, target_postings
 from panelcast.operators.quantiles import exact_quantiles
-from panelcast.queries import planning
-from panelcast.queries.inputs import CHARGES, prepared_billing, read_table
+from panelcast.queries import planning, quality
+from panelcast.queries.inputs import CHARGES, PAYMENTS, VISITS, prepared_billing, read_table
 from panelcast.sources.commits import CommitLog
 from panelcast.sources.csv_exports import POSTINGS, first_and_last_lines, ingested
 from panelcast.streaming.csv_ingest import CsvIngest
@@ -206,3 +206,24 @@ def test_sources_are_combined_in_more_tasks_as_they_grow(spark):
 
     n_rows = 2**19 * spark.sparkContext.defaultParallelism
     assert n_tasks(3 * n_rows) == 3 * n_tasks(n_rows)
+
+
+def test_judged_postings_are_filed_by_status_without_a_sort(spark, tmp_path, monkeypatch):
+    rows = spark.range(3).selectExpr(
+        "if(id = 0, 'soon', '2020-01-01') AS posted_date", "if(id = 1, '', 'A') AS billing_entity"
+    )
+    for spec in (CHARGES, PAYMENTS, VISITS):
+        source = rows.withColumn(spec.value_column, F.lit(2))
+        source.write.parquet(f"{tmp_path}/{spec.target}.parquet")
+    open_files, write = [], type(rows.write).parquet
+
+    def watched(*arguments, **options):
+        open_files.append(int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")))
+        write(*arguments, **options)
+
+    monkeypatch.setattr(type(rows.write), "parquet", watched)
+    settings = spark.conf.getAll
+    totals = quality.validate_postings(spark, str(tmp_path))
+    assert rows_of(totals, "n_rows", "amount") == [(1, 2)] * 9
+    # Spark sorts a task's rows unless it may keep more files open than there are folders.
+    assert len(open_files) == 3 and min(open_files) > 3 and spark.conf.getAll == settings
