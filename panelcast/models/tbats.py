@@ -135,12 +135,9 @@ class Tbats(Model):
             params.box_cox AS box_cox, params.trend AS trend, params.damped AS damped,
             params.harmonics AS harmonics,
             params.p + move % 2 AS p, params.q + int(move > 1) AS q) AS params))"""
-        # A series' settings stay in one task, where they are fitted as one batch.
-        turn = F.expr("shiftright(search, 33) + search % shiftleft(1L, 33)")
         while True:
             tasks = frontier.withColumns(exprs(work=moved)).drop("params", "moves")
-            tasks = tasks.repartitionById(n_tasks, (turn % n_tasks).cast("int"))
-            fits = materialize(model.fit_lists(tasks))
+            fits = materialize(model.fit_lists(_alike_together(tasks, n_tasks)))
             passes.append(fits)
             frontier, (n_growing,) = materialize_measuring(
                 fits.where(f"{_SCORE} < score")
@@ -156,6 +153,16 @@ class Tbats(Model):
             n_tasks = min(n_tasks, n_growing)
 
 
+def _alike_together(tasks: DataFrame, n_tasks: int) -> DataFrame:
+    """Only fits of one length and structure share a batch, and a small batch is mostly overhead.
+
+    The longest series come first, so that the last tasks to start are short ones.
+    """
+    n_lags = F.greatest("params.p", "params.q")
+    order = (F.desc("n_obs"), F.col("params.harmonics"), n_lags, F.col("search"))
+    return tasks.repartitionByRange(n_tasks, *order).sortWithinPartitions(*order)
+
+
 @dataclass(frozen=True)
 class _Structure(ArrowModel):
     """TBATS with everything but its smoothing parameters given."""

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from panelcast import CsvExports, Grain, Sarima
 from panelcast.models import grid_search, single_fit
 from panelcast.models.families import closed_form_family, standard_families
-from panelcast.models.fitting import candidate_array, fit_candidates, share_out
+from panelcast.models.fitting import ArrowModel, candidate_array, fit_candidates, share_out
 from panelcast.models.grids import sarima_grid
+from panelcast.models.tbats import Tbats
 from panelcast.operators.densify import attach_sides
 from panelcast.operators.joins import join_group_facts
 from panelcast.operators.postings import roll_up, target_postings
@@ -227,3 +228,23 @@ def test_judged_postings_are_filed_by_status_without_a_sort(spark, tmp_path, mon
     assert rows_of(totals, "n_rows", "amount") == [(1, 2)] * 9
     # Spark sorts a task's rows unless it may keep more files open than there are folders.
     assert len(open_files) == 3 and min(open_files) > 3 and spark.conf.getAll == settings
+
+
+def test_tbats_fits_of_one_length_meet_in_a_task(spark, monkeypatch):
+    passes, fit_lists = [], ArrowModel.fit_lists
+
+    def watched(model, lists):
+        passes.append(lists.select(F.spark_partition_id(), "n_obs").distinct().collect())
+        return fit_lists(model, lists)
+
+    monkeypatch.setattr(ArrowModel, "fit_lists", watched)
+    tasks = spark.range(0, 64, numPartitions=4).selectExpr(
+        "id",
+        "transform(sequence(1, 40), t -> double(100 + t + pmod(hash(id, t), 9))) AS y",
+        "int(30 + id % 16 / 4) AS n_obs",
+        "3 AS steps",
+        "struct(0 AS arma_errors, 0 AS box_cox, 1 AS trend, 0 AS damped) AS params",
+    )
+    assert Tbats().fit(tasks).where("error IS NULL").count() == 64
+    (batches,) = passes
+    assert len({task for task, _ in batches}) == 4 and len(batches) < 8
