@@ -248,3 +248,18 @@ def test_many_datasets_share_files_and_are_still_replaced_one_by_one(spark, tmp_
         (record,) = store.latest_records(["dataset"], dataset=f"set {n}").collect()
         assert int(record.run.split("_")[0]) == latest[n]
     assert store.read("panel", dataset="set 300").isEmpty()
+
+
+def test_results_of_many_datasets_share_files_by_selection_and_month(spark, tmp_path):
+    store = ResultStore(spark, str(tmp_path))
+    save_slots(store, range(200), value=1)
+    save_slots(store, range(200), value=2, selection="A")
+    save_slots(store, range(1), value=3)
+    assert len(list(tmp_path.glob("results/0*/panel/*/*/*"))) == 2 + 2 + 1
+
+    for dataset, y in (("set 0", 3), ("set 2", 1)):
+        found = store.read("panel", dataset=dataset, selection="All", as_of="May-2020")
+        assert rows_of(found, "dataset", "y") == [(dataset, y)] * 2
+    found = store.read("panel", dataset="set 1")
+    assert rows_of(found, "selection", "y") == [("A", 2)] * 2 + [("All", 1)] * 2
+    assert rows_of(store.read("panel", selection="A", as_of="June-2020"), "y") == [(2,)] * 200
