@@ -1,7 +1,10 @@
 """The arithmetic of single fits, on series generated from known models."""
 
+import resource
+from concurrent.futures import ProcessPoolExecutor
 from functools import partial
 from itertools import product
+from multiprocessing import get_context
 
 import numpy as np
 import pytest
@@ -200,3 +203,16 @@ def test_box_cox_takes_logarithms_of_steady_growth_but_leaves_zeros_alone():
     assert positive.estimates["box_cox_lambda"] < 0.05
     assert positive.forecast == pytest.approx(growth[60:], rel=0.03)
     assert "box_cox_lambda" not in mixed.estimates
+
+
+def page_faults_per_fit() -> float:
+    params = Order(2, 1, 2, 2, 0, 1, 12)._asdict()
+    tasks = [task(50 + simulate(69, ar=0.6, seed=seed), params) for seed in range(600)]
+    before = resource.getrusage(resource.RUSAGE_SELF).ru_minflt
+    Sarima().kernel()(tasks)
+    return (resource.getrusage(resource.RUSAGE_SELF).ru_minflt - before) / len(tasks)
+
+
+def test_the_steps_of_a_search_reuse_their_memory():
+    with ProcessPoolExecutor(1, get_context("spawn")) as new_process:
+        assert new_process.submit(page_faults_per_fit).result() < 50
