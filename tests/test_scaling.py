@@ -22,6 +22,7 @@ from panelcast.queries import planning, quality
 from panelcast.queries.inputs import CHARGES, PAYMENTS, VISITS, prepared_billing, read_table
 from panelcast.sources.commits import CommitLog
 from panelcast.sources.csv_exports import POSTINGS, first_and_last_lines, ingested
+from panelcast.sources.slots import SlotStore
 from panelcast.streaming.csv_ingest import CsvIngest
 from panelcast.workspace import full_width
 from tests.building import panel_of, rows_of
@@ -248,3 +249,14 @@ def test_tbats_fits_of_one_length_meet_in_a_task(spark, monkeypatch):
     assert Tbats().fit(tasks).where("error IS NULL").count() == 64
     (batches,) = passes
     assert len({task for task, _ in batches}) == 4 and len(batches) < 8
+
+
+def test_the_slots_of_one_run_are_read_without_a_file_name_for_each_row(spark, tmp_path, plan_of):
+    store = SlotStore(spark, str(tmp_path), ["dataset", "as_of"], filed_by=["dataset"])
+    rows = spark.range(3).selectExpr(
+        "string(id) AS dataset", "string(id % 2) AS as_of", "'A' AS series_id", "1L AS n_rows"
+    )
+    store.save(rows.drop("series_id"), {"panel": rows.drop("n_rows")})
+    chosen = store.read("panel", as_of="0")
+    assert "file_path" not in plan_of(chosen, "formatted")
+    assert rows_of(chosen, "*") == [("0", "0", "A"), ("2", "0", "A")]
