@@ -221,8 +221,9 @@ def _reflect(series: np.ndarray, partials: np.ndarray, lags: range) -> None:
 
 def _delayed_responses(ar: np.ndarray, ma: np.ndarray, count: int) -> list[np.ndarray]:
     """For each term, the impulse response of its factor, beginning at the term's lag."""
-    responses = []
-    for terms, sign in ((ar, 1), (ma, -1)):
-        padded = np.vstack([0 * terms, sign * poly.response(terms, count)])
+    responses, reach = [], max(len(ar), len(ma))
+    both = poly.response(np.hstack([poly.resized(ar, reach), poly.resized(ma, reach)]), count)
+    for terms, sign, own in zip((ar, ma), (1, -1), np.hsplit(both, 2)):
+        padded = np.vstack([0 * terms, sign * own])
         responses += [padded[start : start + count] for start in reversed(range(len(terms)))]
     return responses

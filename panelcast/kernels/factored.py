@@ -42,6 +42,7 @@ class Factored:
 
     def __init__(self, process: arma.Process, data: np.ndarray, length: np.ndarray):
         (ar, ma, seasonal_ar, _), season = process.factors, int(process.season[0])
+        self.is_seasonal = bool(process.orders[2:].any())
         self.process, self.length, self.years = process, length, -(-length.max() // season)
         self.structure = gains, yearly, profiles, prior = _structure(process, self.years)
         periods, self.reach, n_start = self.years * season, max(len(ar), len(ma)), len(prior)
@@ -49,18 +50,19 @@ class Factored:
         self.data = poly.resized(data, periods)
         pulse = poly.resized(np.ones((1, 1, len(length))), periods)
         self.inverted = poly.undo(ma, np.hstack([pulse, poly.apply(ar, self.data)]))
-        cross = _cross_covariances(yearly, profiles, periods + self.reach)
         self.columns = np.zeros((periods, n_start + data.shape[1], len(length)))
         self.columns[:, n_start:] = self.inverted[:, 1:]
         for lag in range(self.reach):
             self.columns[lag:, lag] = self.inverted[: periods - lag, 0]
-        for lag in range(n_start - self.reach):
-            self.columns[:, self.reach + lag] = cross[lag + 1 : lag + 1 + periods]
 
-        n_columns = self.columns.shape[1]
-        errors = poly.apply(np.tile(seasonal_ar, n_columns), self._by_year(self.columns))
-        for year, later, weight in self._weights(n_columns):
-            errors[later] -= weight * errors[year]
+        errors, n_columns = self.columns, self.columns.shape[1]
+        if self.is_seasonal:
+            cross = _cross_covariances(yearly, profiles, periods + self.reach)
+            for lag in range(n_start - self.reach):
+                self.columns[:, self.reach + lag] = cross[lag + 1 : lag + 1 + periods]
+            errors = poly.apply(np.tile(seasonal_ar, n_columns), self._by_year(self.columns))
+            for year, later, weight in self._weights(n_columns):
+                errors[later] -= weight * errors[year]
         self.errors, variance = errors.reshape(self.columns.shape), gains[:, 0].repeat(season, 0)
         observed = np.arange(periods)[:, None] < length
         self.precision = observed / variance
@@ -88,25 +90,26 @@ class Factored:
         n_start, reach, periods = len(prior), self.reach, len(self.data)
         starts, start_values = slice(n_start), poly.times(self.start_values, mix[:, None])[:, 0]
         whole_mix = np.vstack([-start_values, mix])
-        columns, errors = (
-            np.hstack([part[:, starts], _mixed(part, whole_mix)[:, None]])
-            for part in (self.columns, self.errors)
-        )
 
+        def condensed(part: np.ndarray) -> np.ndarray:
+            return np.hstack([part[:, starts], _mixed(part, whole_mix)[:, None]])
+
+        errors = condensed(self.errors)
         by_errors = np.empty(errors.shape)
         np.einsum("ijb,tjb->tib", self.posterior, errors[:, starts], out=by_errors[:, starts])
         by_errors[:, n_start] = errors[:, n_start] / sigma2
         by_errors *= self.precision[:, None]
-        by_columns, by_gains, by_seasonal_ar = self._back_across_years(by_errors, errors, columns)
+        by_columns, by_seasonal_ar = by_errors, 0 * seasonal_ar
+        if self.is_seasonal:
+            by_columns, by_gains, by_seasonal_ar = self._back_across_years(
+                by_errors, errors, condensed(self.columns)
+            )
 
         by_columns[:, starts] -= start_values * by_columns[:, n_start:]
         by_inverted = np.zeros((periods, 2, len(sigma2)))
         by_inverted[:, 1] = by_columns[:, n_start]
-        by_cross = np.zeros((periods + reach, len(sigma2)))
         for lag in range(reach):
             by_inverted[: periods - lag, 0] += by_columns[lag:, lag]
-        for lag in range(n_start - reach):
-            by_cross[lag + 1 : lag + 1 + periods] += by_columns[:, reach + lag]
         by_inverted = poly.undo(ma, by_inverted[::-1])[::-1]
         inverted = np.stack([self.inverted[:, 0], _mixed(self.inverted[:, 1:], mix)], axis=1)
         by_ar = -poly.lagged_dots(by_inverted[:, 1], _mixed(self.data, mix), len(ar))
@@ -115,13 +118,20 @@ class Factored:
         gram, left = self.gram[starts, starts], poly.times(self.gram[starts], whole_mix[:, None])
         by_prior = gram - poly.times(gram, poly.times(self.posterior, gram))
         by_prior = (by_prior - left * left[:, 0] / sigma2) / 2
-        by_structure = _flat((by_gains, *_cross_slopes(yearly, profiles, by_cross), by_prior))
-        slope = complex_step(
-            lambda moved, at: poly.dot(
-                _flat(_structure(moved, self.years)).imag, by_structure.take(at, axis=1)
-            ),
-            self.process,
-        )
+        by_structure = _flat((by_prior,))
+        if self.is_seasonal:
+            by_cross = np.zeros((periods + reach, len(sigma2)))
+            for lag in range(n_start - reach):
+                by_cross[lag + 1 : lag + 1 + periods] += by_columns[:, reach + lag]
+            by_structure = _flat((by_gains, *_cross_slopes(yearly, profiles, by_cross), by_prior))
+
+        def imaginary_part(moved: arma.Process, at: np.ndarray) -> np.ndarray:
+            """Without seasonal terms only the prior moves, and it needs no more than one year."""
+            structure = _structure(moved, self.years if self.is_seasonal else 1)
+            parts = structure if self.is_seasonal else (structure.prior,)
+            return poly.dot(_flat(parts).imag, by_structure.take(at, axis=1))
+
+        slope = complex_step(imaginary_part, self.process)
         slope[: len(ar) + len(ma) + len(seasonal_ar)] += np.vstack([by_ar, by_ma, by_seasonal_ar])
         return slope
 

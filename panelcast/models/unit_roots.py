@@ -33,18 +33,18 @@ def with_differencing_order(stages: DataFrame, season: int | None = None) -> Dat
     differenced seasonally first.
     """
     values = f"if(sd = 1, {difference(_CENTS, season)}, {_CENTS})" if season else _CENTS
-    levels = [f"_differenced_{d}" for d in range(MAX_DIFFERENCES + 1)]
+    levels = [f"_differenced_{d}" for d in range(MAX_DIFFERENCES + 2)]
     frame = stages
     for level in levels:
         frame, values = _with_once(frame, **{level: values}), difference(level)
     tests = ", ".join(
         f"""struct({d} AS d, _regressions[{d}].ratio AS statistic,
                    {_adf_critical_value(f"size({level}) - 1")} AS critical_value)"""
-        for d, level in enumerate(levels)
+        for d, level in enumerate(levels[:-1])
     )
     goes_on = f"test.d < {MAX_DIFFERENCES} AND (test.statistic > test.critical_value) <=> true"
     return (
-        _with_regressions(frame, [_adf_table(level) for level in levels])
+        _with_regressions(frame, [_adf_table(*pair) for pair in pairwise(levels)])
         .withColumns(exprs(_last=f"filter(array({tests}), test -> NOT ({goes_on}))[0]"))
         .select(*stages.columns, "_last.*")
     )
@@ -95,11 +95,11 @@ def _lagged(values: str, lag: str, length: str) -> str:
     return f"slice({values}, greatest(size({values}) - ({lag}) - {length} + 1, 1), {length})"
 
 
-def _adf_table(values: str) -> str:
+def _adf_table(values: str, changes: str) -> str:
     """Changes, then their regressors: the previous value, a constant, a trend, earlier changes."""
     n_lags = f"greatest(int(cbrt(size({values}) - 0.5D)), 1)"
     n_rows = f"greatest(size({values}) - 1 - {n_lags}, 0)"
-    previous, changes = _lagged(values, "1", n_rows), difference(values)
+    previous = _lagged(values, "1", n_rows)
     return f"""concat(
         array(
             {_lagged(changes, "0", n_rows)},

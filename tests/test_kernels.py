@@ -216,3 +216,18 @@ def page_faults_per_fit() -> float:
 def test_the_steps_of_a_search_reuse_their_memory():
     with ProcessPoolExecutor(1, get_context("spawn")) as new_process:
         assert new_process.submit(page_faults_per_fit).result() < 50
+
+
+def test_the_slope_of_a_plain_order_is_not_carried_across_the_years(monkeypatch):
+    batch = Likelihoods([task(simulate(800, ar=0.6), Order(1, 0, 1)._asdict())], arma.Process)
+    years, gains = [], arma.gains
+
+    def watched(covariances, periods):
+        years.extend([periods] if np.iscomplexobj(covariances.numerator) else [])
+        return gains(covariances, periods)
+
+    monkeypatch.setattr(arma, "gains", watched)
+    terms, steps, rows = np.array([[0.4], [0.1]]), 1e-6 * np.eye(2), np.zeros(2, int)
+    _, slope, _ = batch.local_shape(terms, rows[:1])
+    expected = (batch.loglik(terms - steps, rows) - batch.loglik(terms + steps, rows)) / 2e-6
+    assert slope[:, 0] == pytest.approx(expected, rel=1e-5) and years == [1]
