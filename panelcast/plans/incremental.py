@@ -78,7 +78,7 @@ class IncrementalPanel:
             lambda: save(self._moved_bounds(batch, added)),
         )
         cells = save(self._changed_periods(added, moves))
-        sums = self.sums.read(cells).join(cells, [*keys, "period"])
+        sums = save(self._sums_of(cells, measures))
         update_total = partial(self._update_total, batch, added, sums, moves, measures, save)
         _, _, *total = self._together(
             lambda: self.spans.merge(batch, moves.select(*keys, "new.first_day", "new.last_day")),
@@ -118,6 +118,19 @@ class IncrementalPanel:
         )
         return passed.unionByName(added.select(passed.columns)).distinct().join(moves, keys)
 
+    def _sums_of(self, cells: DataFrame, measures: list[str]) -> DataFrame:
+        """The stored sums of the changed periods, with the days that count alike added up.
+
+        ``_is_kept`` marks those within their series' bounds, ``_is_gained`` those new to the total.
+        """
+        keys = [*self.spec.keys, "period"]
+        kinds = named(
+            _slice_end=slice_end(self.spec.grain, "first_day"),
+            _is_kept="first_day BETWEEN start_date AND end_date",
+            _is_gained=f"{_counts('new')} AND NOT {_counts('old')}",
+        )
+        return spans(self.sums.read(cells).join(cells, keys), [*keys, *kinds], *sum_each(measures))
+
     def _rebuild_members(
         self, batch: int, sums: DataFrame, cells: DataFrame, measures: list[str]
     ) -> None:
@@ -125,12 +138,12 @@ class IncrementalPanel:
         shown = cells.where(f"period BETWEEN start_date AND {period_end('end_date')}")
         values = named(**{name: f"coalesce(sum({quoted(name)}), 0)" for name in measures})
         periods = (
-            stack([sums.where("first_day BETWEEN start_date AND end_date"), shown])
+            stack([sums.where("_is_kept"), shown])
             .where(self._is_member)
             .groupBy(*keys, F.col("period").alias("ds"))
             .agg(*values)
         )
-        self.members.merge(batch, self._as_panel(periods), shown.selectExpr(*keys, "period AS ds"))
+        self.members.merge(batch, self._as_panel(periods))
 
     def _update_total(
         self,
@@ -143,15 +156,8 @@ class IncrementalPanel:
     ) -> DataFrame:
         """The total is one short series per dataset, so its panel rows are made anew."""
         spec = self.spec
-
-        def counts(span: str) -> str:
-            return f"(is_target OR (ds BETWEEN {span}.first_day AND {span}.last_day) <=> true)"
-
         gains = stack(
-            [
-                added.join(moves, spec.keys).where(counts("old")),
-                sums.where(f"{counts('new')} AND NOT {counts('old')}"),
-            ]
+            [added.join(moves, spec.keys).where(_counts("old")), sums.where("_is_gained")]
         ).select(*spec.scope, "first_day", "last_day", *map(quoted, measures))
         coverage = covered_months(moves.where("NOT new <=> old").select(*spec.scope, "new.*"), spec)
         months = named(ds="month_start", first_day="opens", last_day="closes", is_span="true")
@@ -171,5 +177,10 @@ class IncrementalPanel:
         return with_holiday_counts(in_dollars(periods), self.spec.grain, self.spec.count_observed)
 
 
+def _counts(span: str) -> str:
+    """Whether a sum counts into the total, given its entity's ``old`` or ``new`` span."""
+    return f"(is_target OR (ds BETWEEN {span}.first_day AND {span}.last_day) <=> true)"
+
+
 def _combined(keys: list[str], measures: list[str], rows: DataFrame) -> DataFrame:
     return spans(rows, keys, *sum_each(measures))

@@ -135,13 +135,14 @@ class KeyedTable:
         reader = self.spark.read.schema(StructType([*schema, *bookkeeping]))
         versions = reader.option("basePath", f"{self.root}/rows").parquet(*self._folders(near))
         is_marked = F.col("write").isin([name.removesuffix(".json") for name in markers])
-        values = [column(name) for name in (*schema.names, "is_present") if name not in self.keys]
+        values = [name for name in (*schema.names, "is_present") if name not in self.keys]
+        # Spark keeps numbers and dates in a hash table; for a struct or a name it sorts all rows.
+        number = F.substring_index("write", "_", 1).cast("long")
         return (
             versions.where(is_marked)
             .groupBy(self.keys)
-            .agg(F.max_by(F.struct(*values), "write").alias("latest"))
-            .where("latest.is_present")
-            .select(*self.keys, "latest.*")
+            .agg(*(F.max_by(column(name), number).alias(name) for name in values))
+            .where("is_present")
             .select(*map(column, schema.names))
         )
 

@@ -22,6 +22,7 @@ from panelcast.queries import planning, quality
 from panelcast.queries.inputs import CHARGES, PAYMENTS, VISITS, prepared_billing, read_table
 from panelcast.sources.commits import CommitLog
 from panelcast.sources.csv_exports import POSTINGS, first_and_last_lines, ingested
+from panelcast.sources.keyed_table import KeyedTable
 from panelcast.sources.slots import SlotStore
 from panelcast.streaming.csv_ingest import CsvIngest
 from panelcast.workspace import full_width
@@ -260,3 +261,12 @@ def test_the_slots_of_one_run_are_read_without_a_file_name_for_each_row(spark, t
     chosen = store.read("panel", as_of="0")
     assert "file_path" not in plan_of(chosen, "formatted")
     assert rows_of(chosen, "*") == [("0", "0", "A"), ("2", "0", "A")]
+
+
+def test_the_latest_stored_sums_are_found_without_a_sort(spark, tmp_path, plan_of):
+    table = KeyedTable(spark, str(tmp_path), ["id"])
+    for batch, (n_keys, cents) in enumerate([(3, 5), (2, 7), (1, None)]):
+        rows = spark.range(n_keys).withColumn("y_cents", F.lit(cents).cast("decimal(38, 0)"))
+        table.merge(batch, rows)
+    assert "Sort" not in plan_of(table.read())
+    assert rows_of(table.read(), "*") == [(0, None), (1, 7), (2, 5)]
