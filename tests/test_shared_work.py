@@ -1,9 +1,16 @@
 """Work that the fits of a batch share, or must not repeat."""
 
+from itertools import product
+
 import numpy as np
 import pyarrow as pa
 
+from panelcast import Sarima
+from panelcast.kernels import arma
+from panelcast.kernels.likelihood import Likelihoods
 from panelcast.models import fitting
+from tests.dense_gaussian import Order
+from tests.test_kernels import holiday_counts, simulate, task
 
 
 def test_a_long_task_list_is_one_call_whose_fits_share_their_series():
@@ -21,3 +28,14 @@ def test_a_long_task_list_is_one_call_whose_fits_share_their_series():
     assert all(one.history is tasks[0].history for one in tasks)
     (call,) = fitting._similar_lengths(tasks, list(np.arange(len(tasks))))
     assert len(call) == len(work)
+
+
+def test_each_history_is_differenced_once_for_all_orders_that_difference_it_alike():
+    y, counts = 50 + simulate(60, ar=0.6), holiday_counts()
+    cuts = [(y[:n], counts[: n + 3]) for n in (59, 60)]
+    orders = [Order(p, d, 1, 0, sd, 0, s) for p, d, sd, s in product(*[(0, 1)] * 3, (3, 6))]
+    tasks = [task(history, order._asdict(), own) for history, own in cuts for order in orders]
+    assert Likelihoods(tasks, arma.Process).data.size == 2 * 6 * 63 * 4
+    apart = [one._replace(history=one.history.copy()) for one in tasks]
+    for shared, alone in zip(*map(Sarima().kernel(), (tasks, apart))):
+        assert [shared.loglik, *shared.forecast] == [alone.loglik, *alone.forecast]
