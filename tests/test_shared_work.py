@@ -39,3 +39,24 @@ def test_each_history_is_differenced_once_for_all_orders_that_difference_it_alik
     apart = [one._replace(history=one.history.copy()) for one in tasks]
     for shared, alone in zip(*map(Sarima().kernel(), (tasks, apart))):
         assert [shared.loglik, *shared.forecast] == [alone.loglik, *alone.forecast]
+
+
+def largest_orders(n_tasks: int) -> tuple[Likelihoods, np.ndarray, np.ndarray]:
+    """Holiday regressions with ten terms each, some terms for them, and their rows."""
+    one = task(50 + simulate(60, ar=0.6), Order(3, 0, 3, 2, 0, 2, 12)._asdict(), holiday_counts())
+    terms = np.tile(np.linspace(0.3, -0.2, 10)[:, None], n_tasks)
+    return Likelihoods([one] * n_tasks, arma.Process), terms, np.arange(n_tasks)
+
+
+def test_the_seasonal_filter_is_differentiated_in_its_own_terms_only(monkeypatch):
+    (batch, terms, rows), copies, gains = largest_orders(10), [], arma.gains
+
+    def watched(covariances, periods):
+        copies.extend(covariances.ar.T if np.iscomplexobj(covariances.ar) else [])
+        return gains(covariances, periods)
+
+    monkeypatch.setattr(arma, "gains", watched)
+    (_, slope, _), steps = batch.local_shape(terms, rows), 1e-6 * np.eye(10)
+    expected = (batch.loglik(terms - steps, rows) - batch.loglik(terms + steps, rows)) / 2e-6
+    np.testing.assert_allclose(slope[:, 0], expected, rtol=1e-5)
+    assert len(copies) == (4 + 1) * len(rows)
