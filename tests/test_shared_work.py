@@ -1,5 +1,6 @@
 """Work that the fits of a batch share, or must not repeat."""
 
+import tracemalloc
 from itertools import product
 
 import numpy as np
@@ -7,6 +8,7 @@ import pyarrow as pa
 
 from panelcast import Sarima
 from panelcast.kernels import arma
+from panelcast.kernels.factored import Factored
 from panelcast.kernels.likelihood import Likelihoods
 from panelcast.models import fitting
 from tests.dense_gaussian import Order
@@ -60,3 +62,16 @@ def test_the_seasonal_filter_is_differentiated_in_its_own_terms_only(monkeypatch
     expected = (batch.loglik(terms - steps, rows) - batch.loglik(terms + steps, rows)) / 2e-6
     np.testing.assert_allclose(slope[:, 0], expected, rtol=1e-5)
     assert len(copies) == (4 + 1) * len(rows)
+
+
+def test_the_slope_of_a_regression_needs_little_memory_beside_its_columns(monkeypatch):
+    batch, terms, rows = largest_orders(500)
+    factored = Factored(batch._process(terms, rows), batch._columns(rows), batch.length)
+    monkeypatch.setattr("panelcast.kernels.factored.complex_step", lambda *_: 0 * terms)
+    tracemalloc.start()
+    try:
+        factored.slope(np.ones((4, len(rows))), np.ones(len(rows)))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 3 * factored.columns.nbytes
