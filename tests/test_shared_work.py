@@ -2,6 +2,7 @@
 
 import tracemalloc
 from itertools import product
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -75,3 +76,18 @@ def test_the_slope_of_a_regression_needs_little_memory_beside_its_columns(monkey
     finally:
         tracemalloc.stop()
     assert peak < 3 * factored.columns.nbytes
+
+
+def test_earlier_fits_are_laid_out_for_all_tasks_at_once(monkeypatch):
+    y, params = 50 + simulate(60, ar=0.6), Order(1, 0, 1)._asdict()
+
+    def array_steps(n_tasks: int) -> int:
+        stored = [[0.5, ma] for ma in np.linspace(0.1, 0.3, n_tasks)]
+        starts = [[{"params": params, "coefficients": own}] for own in stored]
+        tasks = [task(y, params)._replace(starts=own, search=False) for own in starts]
+        with monkeypatch.context() as patch:
+            patch.setattr(np, "where", where := Mock(wraps=np.where))
+            assert [list(fit.coefficients) for fit in Sarima().kernel()(tasks)] == stored
+        return where.call_count
+
+    assert array_steps(200) == array_steps(10)
