@@ -12,6 +12,8 @@ from panelcast.kernels import arma
 from panelcast.kernels.factored import Factored
 from panelcast.kernels.likelihood import Likelihoods
 from panelcast.models import fitting
+from panelcast.models.stepwise import StepwiseSearch
+from tests.building import panel_of
 from tests.dense_gaussian import Order
 from tests.test_kernels import holiday_counts, simulate, task
 
@@ -91,3 +93,25 @@ def test_earlier_fits_are_laid_out_for_all_tasks_at_once(monkeypatch):
         return where.call_count
 
     assert array_steps(200) == array_steps(10)
+
+
+def test_a_stepwise_pass_sends_each_series_once_with_all_its_next_orders(spark, monkeypatch):
+    passes, fit_lists = [], fitting.ArrowModel.fit_lists
+
+    def watched(model, lists):
+        passes.append(lists.selectExpr("series_id", "stage", "size(work) AS n_orders").collect())
+        return fit_lists(model, lists)
+
+    monkeypatch.setattr(fitting.ArrowModel, "fit_lists", watched)
+    series = panel_of(spark, {"A": 500 + 10 * simulate(60, ar=0.5, ma=0.5)}).series()
+    result = StepwiseSearch("small", highest=(1, 1, 0, 0)).run(series)
+    assert all(len({row[:2] for row in rows}) == len(rows) for rows in passes)
+    n_orders = [row.n_orders for rows in passes for row in rows]
+    assert max(n_orders) > 1 and result.candidates.count() == sum(n_orders)
+
+
+def test_a_stepwise_search_ends_when_its_best_order_has_no_untried_neighbour(spark):
+    y = 500 + simulate(120, ar=0.8).cumsum().cumsum().cumsum()
+    result = StepwiseSearch("tiny", highest=(1, 0, 0, 0)).run(panel_of(spark, {"A": y}).series())
+    chosen = result.chosen.select("params.p", "params.d", "n_candidates").collect()
+    assert set(map(tuple, chosen)) == {(1, 2, 2)}
